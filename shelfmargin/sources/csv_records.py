@@ -1,0 +1,238 @@
+"""Reading a CSV file in parallel even though quoted fields may hold line breaks.
+
+Spark's ``multiLine`` option gives each file to a single task. Here a file is read as ordinary
+splittable text. A first scan works out whether each split begins inside a quoted field; the
+lines of each record are then put together again. A file without quoted line breaks needs no
+shuffle at all.
+
+The dialect: commas separate fields; a field that starts with a double quote runs to the closing
+quote, with ``""`` for a quote inside; other quotes and backslashes are ordinary characters.
+A "file" may also be a folder of ``part-*`` files that each start with the same header, which is
+how Spark writes CSV.
+"""
+
+import codecs
+import csv
+import io
+import re
+import uuid
+from contextlib import closing
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from shelfmargin.scratch import materialize_measuring
+from shelfmargin.sources.files import FileSystem, without_wildcards
+
+# Field contents that stand for a missing value, as in pandas' read_csv.
+NULL_TOKENS = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}(?!")'
+_LONGEST_HEADER = 2**20
+
+
+class CsvFormatError(ValueError):
+    """A file's header or shape rules out loading it."""
+
+
+@dataclass(frozen=True)
+class Header:
+    """A file's first record as it is written, without the line feed."""
+
+    text: str
+
+    @property
+    def columns(self) -> list[str]:
+        return next(csv.reader(io.StringIO(self.text, newline="")))
+
+    @property
+    def has_carriage_return(self) -> bool:
+        return self.text.endswith("\r")
+
+
+@dataclass(frozen=True)
+class CsvFile:
+    """A file's column names and its records, blank ones included.
+
+    ``records`` has the raw ``record_text``, its still quoted ``fields``, and a ``position``
+    that sorts in file order.
+    """
+
+    columns: list[str]
+    records: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "CsvFile":
+        files, path = FileSystem(spark), str(path).rstrip("/")
+        parts = part_files(files, path) if files.is_folder(path) else [path]
+        if not parts or not files.exists(path):
+            raise FileNotFoundError(path)
+        return cls.from_lines(with_split(_read_lines(spark, path)), read_header(files, parts[0]))
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame, header: Header) -> "CsvFile":
+        """From all lines of some files that share a header, as :func:`with_split` gives them."""
+        text = F.col("record_text")
+        same_header = F.assert_true(text == header.text, F.concat(F.lit("The headers differ: "), text))
+        records = _records(lines).where(F.when(F.col("is_header"), same_header.isNotNull()).otherwise(True))
+        if header.has_carriage_return:
+            records = records.withColumn("record_text", F.regexp_replace(text, r"\r\z", ""))
+        return cls(header.columns, records.select("record_text", "position", computed_once(_fields(text)).alias("fields")))
+
+
+def part_files(files: FileSystem, folder: str) -> list[str]:
+    return [entry.path for entry in files.list(folder) if entry.name.startswith("part-") and not entry.is_folder]
+
+
+def read_header(files: FileSystem, path: str) -> Header:
+    """Fetch just enough of a file for its first record."""
+    decoder = codecs.getincrementaldecoder("utf-8-sig")(errors="replace")
+    text, end = "", -1
+    with closing(files.read_chunks(path)) as chunks:
+        for chunk in chunks:
+            text += decoder.decode(chunk)
+            line_ends = (match.start() for match in re.finditer("\n", text))
+            end = next((at for at in line_ends if not re.match(_ENDS_INSIDE_QUOTES, text[:at])), -1)
+            if end >= 0:
+                break
+            if len(text) > _LONGEST_HEADER:
+                raise CsvFormatError(f"The header of {path} does not end")
+    header = text[:end] if end >= 0 else text
+    if not header.rstrip("\r"):
+        raise CsvFormatError(f"{path} has no header")
+    return Header(header)
+
+
+def with_split(text: DataFrame) -> DataFrame:
+    """Tag the lines of a text source, batch or streaming, with their file and split."""
+    return text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
+
+
+def field_text(field: Column) -> Column:
+    """The text of one of a record's ``fields``: without its quotes, and null if it is missing."""
+    enclosed = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+    inner = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inner, F.regexp_extract(field, enclosed, 2))
+    missing = field.isin(*NULL_TOKENS, *[f'"{token}"' for token in NULL_TOKENS])
+    return F.when(missing, None).when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def computed_once(value: Column) -> Column:
+    """The value itself, behind a generator so that Spark copies it into no later filter."""
+    return F.explode(F.array(value))
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.option("lineSep", "\n")
+    if not path.rpartition("/")[2].startswith(("_", ".")):
+        return reader.text(without_wildcards(path))
+    # Spark skips such names as hidden. A Hadoop view shows the same file under another name.
+    view = f"csv-{uuid.uuid4().hex}"
+    reader = reader.option(f"fs.viewfs.mounttable.{view}.link./file", FileSystem(spark).uri(path))
+    return reader.text(f"viewfs://{view}/file")
+
+
+def _fields(record: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_FIELD}|[^,]*+),"), 1)
+    without_quotes = F.split(record, ",")
+    return F.when(record.contains('"'), with_quotes).otherwise(without_quotes)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Whole records with ``position`` and ``is_header``.
+
+    What a line does to the quoting is told by two flags: whether it ends inside quotes if it
+    starts outside (``opens``), and if it starts inside (``stays``). A file scan numbers its
+    lines the same way every time, so both scans and any repeated task agree on ``number``.
+    """
+    line = F.col("line")
+    lines = lines.withColumns(
+        {
+            "number": F.monotonically_increasing_id(),
+            "opens": line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES),
+            "stays": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES),
+        }
+    )
+    splits, found = materialize_measuring(_summarize_splits(lines), has_breaks=F.bool_or("has_breaks"))
+    if found["has_breaks"]:
+        records = _join_lines(lines, splits)
+    else:
+        records = lines.join(splits.select("file", "split", "first_line"), ["file", "split"])
+    return records.select(
+        line.alias("record_text"),
+        F.struct(F.length("file").alias("name_length"), "file", "split", "number").alias("position"),
+        ((F.col("split") == 0) & (F.col("number") == F.col("first_line"))).alias("is_header"),
+    )
+
+
+def _summarize_splits(lines: DataFrame) -> DataFrame:
+    """One row per split, with the ``opens`` and ``stays`` of all its lines taken together.
+
+    A line with equal flags settles the state, one that only opens flips it, and the others
+    leave it alone. The list of flips is bounded by the size of a split.
+    """
+    number, opens, stays = F.col("number"), F.col("opens"), F.col("stays")
+    splits = lines.groupBy("file", "split").agg(
+        F.min(number).alias("first_line"),
+        F.min(F.when(~stays, number)).alias("first_closing_line"),
+        F.bool_or(opens).alias("has_breaks"),
+        F.max(F.when(opens & stays, number).otherwise(-1)).alias("settled_inside"),
+        F.max(F.when(~opens & ~stays, number).otherwise(-1)).alias("settled_outside"),
+        F.collect_list(F.when(opens & ~stays, number)).alias("flips"),
+    )
+    inside, outside = F.col("settled_inside"), F.col("settled_outside")
+    flipped = F.size(F.filter("flips", lambda flip: flip > F.greatest(inside, outside))) % 2 == 1
+    flags = {"opens": (inside > outside) != flipped, "stays": (inside >= outside) != flipped}
+    return splits.withColumns(flags).drop("settled_inside", "settled_outside", "flips")
+
+
+def _with_start_state(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``starts_inside`` to consecutive lines or splits, of which the first starts outside."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
+    settled = F.last(F.when(opens == stays, flips + opens.cast("int")), ignorenulls=True).over(earlier)
+    return steps.withColumn("flips", F.count(F.when(opens & ~stays, 1)).over(earlier)).withColumn(
+        "starts_inside", (flips + F.coalesce(settled, F.lit(0))) % 2 == 1
+    )
+
+
+def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Send each line to the split in which its record starts, and join the lines there."""
+    in_file = Window.partitionBy("file").orderBy("split")
+    leaves_quotes = ~F.col("starts_inside") | F.col("first_closing_line").isNotNull()
+    previous_home = F.last(F.when(leaves_quotes, F.col("first_line")), ignorenulls=True)
+    splits = _with_start_state(splits, in_file).select(
+        "file",
+        "split",
+        "first_line",
+        "first_closing_line",
+        F.col("starts_inside").alias("continues"),
+        previous_home.over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("previous_home"),
+    )
+    left_over = F.col("continues") & (F.col("number") <= F.coalesce("first_closing_line", "number"))
+    home = F.when(left_over, F.col("previous_home")).otherwise(F.col("first_line"))
+    in_home = Window.partitionBy("home").orderBy("split", "number")
+    lines = _with_start_state(lines.join(splits, ["file", "split"]).withColumn("home", home), in_home)
+
+    so_far = in_home.rowsBetween(Window.unboundedPreceding, 0)
+    records = (
+        lines.withColumn("record", F.count(F.when(~F.col("starts_inside"), 1)).over(so_far))
+        .groupBy("home", "record", "file")
+        .agg(F.sort_array(F.collect_list(F.struct("split", "number", "first_line", "line"))).alias("lines"))
+    )
+    first = F.col("lines")[0]
+    return records.select(
+        "file",
+        *[first[name].alias(name) for name in ("split", "number", "first_line")],
+        F.array_join("lines.line", "\n").alias("line"),
+    )
