@@ -1,0 +1,184 @@
+"""Models of prices, freight, demand and slow stock, fitted on all rows."""
+
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfmargin.functions.numbers import flush_to_zero, money_or_zero
+from shelfmargin.operators.inference import varies
+from shelfmargin.operators.regression import least_absolute_deviations, linear_prediction
+from shelfmargin.operators.skew import salted_join
+from shelfmargin.plans.trends import monthly_sales
+from shelfmargin.schemas import SUMMARY_KEY
+from shelfmargin.scratch import materialize, materialize_measuring
+
+_NOISE = 1e-9
+
+_PURCHASE_FACTS = [
+    "purchase_price",
+    "actual_price",
+    "volume",
+    "total_purchase_quantity",
+    "total_purchase_dollars",
+    "total_additional_charges",
+]
+# A vendor's own share of slow rows counts as much as the overall share once it has this many.
+_PRIOR_ROWS = 20
+
+
+def bulk_discounts(purchases: DataFrame) -> DataFrame:
+    """Per vendor, the slope of log unit price on log quantity, within its brands.
+
+    Centring each brand on its own means is the same as fitting one constant per brand, so the
+    slope is a ratio of sums of the brands' moments.
+    """
+    lines = purchases.dropna(subset=SUMMARY_KEY).where((F.col("quantity") > 0) & (F.col("purchase_price") > 0))
+    logs = lines.withColumns({"x": F.log("quantity"), "y": F.log("purchase_price")})
+    brands = logs.groupBy(SUMMARY_KEY).agg(
+        F.count("*").alias("lines"),
+        F.when(varies("x"), F.regr_sxx("y", "x")).alias("sxx"),
+        F.when(varies("x") & varies("y"), F.regr_sxy("y", "x")).otherwise(0).alias("sxy"),
+    )
+    vendors = brands.groupBy("vendor_number").agg(
+        F.sum("lines").alias("line_count"),
+        F.count("*").alias("brand_count"),
+        flush_to_zero(F.try_divide(F.sum("sxy"), F.sum("sxx")), _NOISE).alias("slope"),
+    )
+    return vendors.withColumn("doubling_percent", 100 * F.expm1(F.col("slope") * F.log(F.lit(2.0))))
+
+
+def price_elasticities(sales: DataFrame) -> DataFrame:
+    """Per brand sold at several prices, the slope of log quantity per sale on log price.
+
+    Lines are first reduced to one row per brand and price; the fit weighs those by their lines.
+    """
+    lines = sales.where(F.col("brand").isNotNull() & (F.col("sales_quantity") > 0) & (F.col("sales_price") > 0))
+    logs = lines.withColumns({"x": F.log("sales_price"), "y": F.log("sales_quantity")})
+    brands = logs.groupBy("brand").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("sales_price").alias("price_count"),
+        F.when(varies("y"), F.covar_pop("x", "y")).alias("covariance"),
+        F.var_pop("x").alias("x_variance"),
+        F.var_pop("y").alias("y_variance"),
+    )
+    slope = F.try_divide("covariance", "x_variance")
+    explained = slope * F.try_divide("covariance", "y_variance")
+    return brands.where(F.col("price_count") > 1).select(
+        "brand",
+        "line_count",
+        "price_count",
+        flush_to_zero(F.coalesce(slope, F.lit(0.0)), _NOISE).alias("elasticity"),
+        flush_to_zero(F.when(explained > 1, 1.0).otherwise(explained), _NOISE).alias("r_squared"),
+    )
+
+
+def freight_expectations(invoices: DataFrame, suspicious_factor: float = 3) -> DataFrame:
+    """Each invoice with the freight that is usual for its size, flagged if it is far above."""
+    usable = invoices.where((F.col("quantity") > 0) & (F.col("dollars") > 0) & (F.col("freight") > 0))
+    sizes = ["quantity", "dollars"]
+    coefficients = least_absolute_deviations(usable, sizes, "freight")
+    expected = linear_prediction(coefficients, sizes)
+    return usable.select(
+        "vendor_number",
+        "po_number",
+        *sizes,
+        "freight",
+        *[F.lit(value).alias(name) for name, value in zip(["base_charge", "per_bottle", "per_dollar"], coefficients)],
+        expected.alias("expected_freight"),
+        (F.col("freight") > suspicious_factor * expected).alias("suspicious"),
+    )
+
+
+def sales_forecast(sales: DataFrame, start: date, months: int = 3, memory: float = 0.9) -> DataFrame:
+    """Forecast each vendor's sales for the months from ``start``, using only earlier months.
+
+    A single vendor's months are too noisy to show a season. So the whole market is forecast, as
+    the same month a year ago times the yearly growth, and each vendor gets its recent share of
+    it. A month weighs ``memory`` times as much in that share as the month after it. The actual
+    sales and a plain monthly average are returned for comparison.
+    """
+    first = start.replace(day=1)
+    offset, dollars = F.col("offset"), F.col("sales_dollars")
+    history = materialize(
+        monthly_sales(sales.dropna(subset="vendor_no"), "vendor_no")
+        .select("vendor_no", F.months_between("sales_month", F.lit(first)).cast("int").alias("offset"), dollars)
+        .where(offset < months)
+    )
+    market = dict(history.where(offset < 0).groupBy(offset).agg(F.sum(dollars).cast("double")).collect())
+    latest = max(market, default=0)
+    # Whole-number weights keep the vendors' sums exact, so that reruns give identical forecasts.
+    weights = {past: round(10**6 * memory ** (latest - past)) for past in sorted(market)}
+    weighted_market = sum(weight * market[past] for past, weight in weights.items())
+    weight = F.try_element_at(F.map_from_arrays(F.lit([0, *weights]), F.lit([0, *weights.values()])), offset)
+
+    outlook = [_market_forecast(market, ahead) / weighted_market if weighted_market > 0 else 0.0 for ahead in range(months)]
+    vendors = history.groupBy("vendor_no").agg(
+        F.sum(F.when(offset < 0, dollars)).cast("double").alias("past"),
+        F.sum(weight * dollars).cast("double").alias("weighted"),
+        F.array([money_or_zero(F.sum(F.when(offset == ahead, dollars))) for ahead in range(months)]).alias("actual"),
+    )
+    return (
+        vendors.where(F.col("past").isNotNull())
+        .select("*", F.posexplode("actual").alias("ahead", "actual_dollars"))
+        .select(
+            "vendor_no",
+            F.add_months(F.lit(first), "ahead").alias("forecast_month"),
+            "actual_dollars",
+            F.try_divide("past", F.lit(len(market))).alias("baseline_dollars"),
+            (F.greatest("weighted", F.lit(0.0)) * F.get(F.lit(outlook), "ahead")).alias("forecast_dollars"),
+        )
+    )
+
+
+def slow_mover_scores(summary: DataFrame, held_out: Column) -> DataFrame:
+    """The probability that goods sell less than was bought, from purchase-side facts alone.
+
+    A logistic regression is trained on the rows that are not ``held_out``. Its inputs are the
+    logarithms of the facts and the vendor's share of slow rows. In training that share leaves
+    out the row's own outcome, which the model could otherwise read off it.
+    """
+    trains, is_slow = ~F.col("held_out"), F.col("is_slow")
+    rows, found = materialize_measuring(
+        summary.where(F.col("total_purchase_quantity") > 0).select(
+            *SUMMARY_KEY,
+            (F.col("total_sales_quantity") < F.col("total_purchase_quantity")).alias("is_slow"),
+            held_out.alias("held_out"),
+            *[(F.signum(name) * F.log1p(F.abs(name))).alias(name) for name in _PURCHASE_FACTS],
+        ),
+        trained=F.count_if(trains),
+        slow=F.count_if(trains & is_slow),
+    )
+    overall = found["slow"] / found["trained"] if found["trained"] else 0.5
+    result = [*SUMMARY_KEY, "is_slow", "held_out"]
+    if found["slow"] in (0, found["trained"]):
+        return rows.select(*result, F.lit(overall).alias("slow_probability"))
+
+    vendors = rows.where(trains).groupBy("vendor_number").agg(F.count("*").alias("known"), F.count_if(is_slow).alias("slow"))
+    rows = salted_join(rows, vendors, ["vendor_number"], spread_by="brand").fillna({"known": 0, "slow": 0})
+
+    def vendor_share(slow: Column, known: Column) -> Column:
+        return (slow + _PRIOR_ROWS * overall) / (known + _PRIOR_ROWS)
+
+    inputs = [*_PURCHASE_FACTS, "vendor_share"]
+    label = is_slow.cast("int")
+    training = rows.where(trains).withColumns(
+        {"label": label, "vendor_share": vendor_share(F.col("slow") - label, F.col("known") - 1)}
+    )
+    examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
+    model = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=25).fit(examples)
+
+    log_odds = linear_prediction([model.intercept, *model.coefficients.toArray().tolist()], inputs)
+    scored = rows.withColumn("vendor_share", vendor_share(F.col("slow"), F.col("known")))
+    return scored.select(*result, (1 / (1 + F.exp(-log_odds))).alias("slow_probability"))
+
+
+def _market_forecast(market: dict[int, float], ahead: int) -> float:
+    """All vendors' sales in a coming month; without that month's last year, their average."""
+    if ahead - 12 not in market:
+        return max(sum(sorted(market.values())) / len(market), 0.0)
+    compared = sorted(past for past in market if past - 12 in market)[-12:]
+    now, before = sum(market[past] for past in compared), sum(market[past - 12] for past in compared)
+    return max(market[ahead - 12] * (now / before if before > 0 else 1), 0.0)
