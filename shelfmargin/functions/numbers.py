@@ -12,7 +12,6 @@ from shelfmargin.schemas import MONEY_SUM
 OnZero = Literal["zero", "null", "infinity"]
 
 _UNITS_PER_DOLLAR = 10_000
-_UNITS_PER_THOUSAND = 1000 * _UNITS_PER_DOLLAR
 
 
 def finite(number: Column) -> Column:
@@ -25,16 +24,15 @@ def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
     return F.call_function("div", numerator, F.lit(denominator))
 
 
-def sum_money(amount: Column | str) -> Column:
+def sum_money(column: str) -> Column:
     """The exact sum of a ``decimal(15,4)`` column; the same as ``F.sum``, but faster.
 
     Spark sums wide decimals through objects on the heap, which dominates a scan of sale lines.
     Two 64-bit counters, for whole thousands and for the rest, stay in primitive arithmetic.
     """
-    units = _units(F.col(amount) if isinstance(amount, str) else amount).cast("long")
-    thousands = F.sum(whole_quotient(units, _UNITS_PER_THOUSAND)).cast("decimal(19,0)")
-    rest = F.sum(units % _UNITS_PER_THOUSAND).cast("decimal(19,0)")
-    return (thousands * 1000 + rest * F.expr("0.0001BD")).cast(MONEY_SUM)
+    units = f"bigint(rint(double(`{column}`) * {_UNITS_PER_DOLLAR}))"
+    thousands, rest = (f"sum({units} {operator} {1000 * _UNITS_PER_DOLLAR})" for operator in ("div", "%"))
+    return F.expr(f"cast({thousands} * 1000BD + {rest} * 0.0001BD AS {MONEY_SUM.simpleString()})")
 
 
 def money_or_zero(amount: Column | str) -> Column:

@@ -18,4 +18,4 @@ def strip(text: Column) -> Column:
 
 def collapse(text: Column) -> Column:
     """Remove white space from both ends and turn each inner run into one blank."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))

@@ -1,4 +1,4 @@
-"""Stacking and aligning tables."""
+"""Small building blocks for putting tables together."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -22,6 +22,15 @@ def side_by_side(totals: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, list(keys), "full"), totals)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator, for columns that are costly and then filtered on.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it.
+    That repeats their work, and can grow a stage's code beyond what the JVM will compile.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine partial totals: sum every column but the keys, keeping the columns' types."""
     measures = [field for field in totals.schema if field.name not in keys]

@@ -6,17 +6,16 @@ wanted rank are then split further until each is down to a single value: usually
 one more for each factor of several thousand in a cell's size.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from shelfmargin.functions.numbers import finite, whole_quotient
+from shelfmargin.functions.numbers import finite
 from shelfmargin.operators.skew import hot_key_join
 from shelfmargin.scratch import materialize_measuring
 
@@ -49,21 +48,22 @@ def exact_quantiles(
     repeat counts. ``fan_out`` is the number of parts into which one scan splits a cell.
     """
     by = list(by)
-    shares = {name: Fraction(str(p)) for name, p in probabilities.items()}
+    shares = {name: Fraction(p).limit_denominator(10**9) for name, p in probabilities.items()}
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError("Probabilities must lie between 0 and 1")
     ranks = {name: _Rank(share) for name, share in shares.items()}
-    wanted = reduce(or_, [_holds(rank.lower) | _holds(rank.upper) for rank in ranks.values()])
+    wanted = " OR ".join(f"{rank.has_lower} OR {rank.has_upper}" for rank in ranks.values())
 
     values = _values(rows, column, by, weight)
     cells = _first_cells(values, by)
-    while True:
-        cells, found = materialize_measuring(
-            cells.where(wanted), cells=F.count("*"), undecided=F.count_if(F.col("_min") < F.col("_max"))
-        )
-        if not found["undecided"]:
-            break
-        cells = _split_cells(values, cells, by, fan_out, found["cells"] <= _BROADCAST_CELLS)
+    # The size of the largest cell that still holds different values.
+    largest = math.inf
+    while largest > fan_out:
+        undecided = F.when(F.col("_min") < F.col("_max"), F.col("_rows"))
+        cells, found = materialize_measuring(cells.where(wanted), cells=F.count("*"), largest=F.max(undecided))
+        largest = found["largest"] or 0
+        if largest:
+            cells = _split_cells(values, cells, by, fan_out, found["cells"] <= _BROADCAST_CELLS)
 
     return cells.groupBy(by).agg(
         F.coalesce(F.max("_total"), F.lit(0)).alias("value_count"),
@@ -85,18 +85,19 @@ def quantile_buckets(rows: DataFrame, column: str, buckets: int) -> Column:
 
 
 class _Rank:
-    """The position ``p * (n - 1)`` in integer arithmetic, over a cell's ``_total``."""
-
-    def __init__(self, share: Fraction):
-        scaled = (F.col("_total") - 1).cast("decimal(19,0)") * share.numerator
-        rest = scaled % share.denominator
-        self.lower = whole_quotient(scaled, share.denominator)
-        self.upper = self.lower + (rest > 0).cast("long")
-        self.fraction = rest.cast("double") / share.denominator
+    """SQL that tells whether a cell holds the values on either side of rank ``p * (n - 1)``.
 
+    A cell has ``_rows`` values, with ``_before`` smaller ones in a group of ``_total``. The
+    rank is worked out in integers, in two parts so that no product overflows.
+    """
 
-def _holds(rank: Column) -> Column:
-    return (rank - F.col("_before")).between(0, F.col("_rows") - 1)
+    def __init__(self, share: Fraction):
+        top, bottom = share.numerator, share.denominator
+        leftover = f"(_total - 1) % {bottom} * {top}"
+        offset = f"(_total - 1) div {bottom} * {top} - _before"
+        self.has_lower = f"{offset} + {leftover} div {bottom} BETWEEN 0 AND _rows - 1"
+        self.has_upper = f"{offset} + ({leftover} + {bottom - 1}) div {bottom} BETWEEN 0 AND _rows - 1"
+        self.fraction = f"{leftover} % {bottom} / {bottom}"
 
 
 def _values(rows: DataFrame, column: str, by: list[str], weight: str | None) -> DataFrame:
@@ -157,9 +158,9 @@ def _split_cells(
 
 
 def _interpolate(rank: _Rank) -> Column:
-    lower = F.max(F.when(_holds(rank.lower), F.col("_min")))
-    upper = F.max(F.when(_holds(rank.upper), F.col("_min")))
-    fraction = F.max(rank.fraction)
+    lower = F.expr(f"max(_min) FILTER (WHERE {rank.has_lower})")
+    upper = F.expr(f"max(_min) FILTER (WHERE {rank.has_upper})")
+    fraction = F.expr(f"max({rank.fraction})")
     value = lower.cast("double") + (upper.cast("double") - lower.cast("double")) * fraction
     return F.struct(
         value.alias("value"), lower.alias("lower"), upper.alias("upper"), fraction.alias("fraction")

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmargin.scratch import materialize
+from shelfmargin.scratch import materialize_measuring
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -31,7 +31,7 @@ def with_running_totals(
     rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add running sums along an order without ties. The running sum of 1 is the row number."""
-    ranged = _cut_into_ranges(rows, order)
+    ranged, range_count = _cut_into_ranges(rows, order)
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_range")
@@ -47,7 +47,7 @@ def with_running_totals(
         name: F.coalesce(f"_ahead.{name}", zero) + F.coalesce(F.sum(value).over(so_far), zero)
         for name, value in totals.items()
     }
-    return ranged.join(F.broadcast(offsets), "_range").withColumns(running).drop("_range", "_ahead")
+    return _by_range(ranged, range_count, offsets).withColumns(running).drop("_range", "_ahead")
 
 
 def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -56,7 +56,7 @@ def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     Tied rows may run on over several ranges, so that a frequent value is no burden on one task.
     """
     descending = F.col(column).desc_nulls_last()
-    ranged = _cut_into_ranges(rows, [descending, F.xxhash64(*rows.columns)])
+    ranged, range_count = _cut_into_ranges(rows, [descending, F.xxhash64(*rows.columns)])
     ranges = (
         ranged.groupBy("_range", F.col(column).alias("value"))
         .count()
@@ -73,9 +73,16 @@ def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     )
     tied = F.when(F.col(column).eqNullSafe(F.col("_value_ahead")), F.col("_ties_ahead")).otherwise(0)
     rank = F.col("_ahead") - tied + F.rank().over(Window.partitionBy("_range").orderBy(descending))
-    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, rank.alias(name))
+    return _by_range(ranged, range_count, offsets).select(*rows.columns, rank.alias(name))
 
 
-def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Number even ranges of the order. Their borders are sampled, so they are fixed by storing."""
-    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    stored, found = materialize_measuring(ranged, last=F.max("_range"))
+    return stored, (found["last"] or 0) + 1
+
+
+def _by_range(ranged: DataFrame, range_count: int, offsets: DataFrame) -> DataFrame:
+    """One task per range, each with its row of ``offsets``."""
+    return ranged.repartitionById(range_count, "_range").join(F.broadcast(offsets), "_range")

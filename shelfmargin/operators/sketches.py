@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfmargin.functions.numbers import count_or_zero
 
-# The quantile sketch's rank error is at most the inverse of its accuracy.
-QUANTILE_ACCURACY = 4_000
+# A KLL sketch of this size misses a rank by less than 0.04% of the rows in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 8192
 # 2^15 registers give distinct counts a standard error of 0.6%.
 _REGISTER_BITS = 15
 # Counts of frequent values are off by at most 3.5 / 16,384 of the rows.
@@ -19,7 +19,12 @@ _TRACKED_VALUES = 10_000
 def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row per column and percent, with a value of the column at about that rank."""
     shares = [percent / 100 for percent in percents]
-    sketched = _sketch(rows, columns, lambda value: F.percentile_approx(value.cast("double"), shares, QUANTILE_ACCURACY))
+
+    def estimates(value: Column) -> Column:
+        sketch = F.kll_sketch_agg_double(value.cast("double"), _QUANTILE_SKETCH_SIZE)
+        return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(shares)))
+
+    sketched = _sketch(rows, columns, estimates)
     return sketched.select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent")).select(
         "column_name", "percent", "value_count", F.get("sketch", "index").alias("estimate")
     )

@@ -1,5 +1,7 @@
 """Checks that explain the summary: what is repeated, what is lost, and what disagrees."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,19 +73,25 @@ def volume_readings(prices: DataFrame, strict: bool = False) -> DataFrame:
 
 def coverage(sources: Sources) -> DataFrame:
     """Which purchase and sale lines reach the published summary, and why the others don't."""
-
-    def lines(table: DataFrame, name: str, quantity: str, dollars: str) -> DataFrame:
-        return table.groupBy(SUMMARY_KEY).agg(F.struct(_line_totals("row_count", "", quantity, dollars)).alias(name))
+    totals = Totals.of(sources, F.count("*").alias("lines"))
+    totals = replace(totals, purchased=materialize(totals.purchased), sold=materialize(totals.sold))
+
+    def lines(table: DataFrame, name: str, side: str) -> DataFrame:
+        figures = F.struct(
+            F.sum("lines").alias("row_count"),
+            count_or_zero(F.sum(f"total_{side}_quantity")).alias("quantity"),
+            money_or_zero(F.sum(f"total_{side}_dollars")).alias("dollars"),
+        )
+        return table.groupBy(SUMMARY_KEY).agg(figures.alias(name))
 
     def marked(table: DataFrame, name: str) -> DataFrame:
         return table.select(*SUMMARY_KEY, F.lit(True).alias(name))
 
-    bought = lines(sources.purchases, "purchases", "quantity", "dollars")
-    sold = lines(with_vendor_number(sources.retail_sales), "retail_sales", "sales_quantity", "sales_dollars")
+    bought, sold = lines(totals.purchased, "purchases", "purchase"), lines(totals.sold, "retail_sales", "sales")
     keys = (
         side_by_side([bought, sold], SUMMARY_KEY)
         .join(marked(sources.purchase_prices, "is_listed").distinct(), SUMMARY_KEY, "left")
-        .join(marked(published_summary(Totals.of(sources)), "is_published"), SUMMARY_KEY, "left")
+        .join(marked(published_summary(totals), "is_published"), SUMMARY_KEY, "left")
     )
     outcome = (
         F.when(F.col("vendor_number").isNull() | F.col("brand").isNull(), "null_key")
@@ -141,9 +149,9 @@ def reconcile_invoices(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     return side_by_side([received, invoiced], order).fillna(0).withColumn("status", status)
 
 
-def _line_totals(count: str, prefix: str, quantity: str = "quantity", dollars: str = "dollars") -> list[Column]:
+def _line_totals(count: str, prefix: str) -> list[Column]:
     return [
         F.count("*").alias(count),
-        count_or_zero(F.sum(quantity)).alias(f"{prefix}quantity"),
-        money_or_zero(sum_money(dollars)).alias(f"{prefix}dollars"),
+        F.sum("quantity").alias(f"{prefix}quantity"),
+        sum_money("dollars").alias(f"{prefix}dollars"),
     ]

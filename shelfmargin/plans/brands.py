@@ -3,7 +3,7 @@
 The functions take summary rows; the reports pass the profitable ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.numbers import compact_amount, percent, ratio, sum_money
@@ -11,12 +11,15 @@ from shelfmargin.operators.clustering import k_means
 from shelfmargin.operators.inference import varies
 from shelfmargin.operators.quantiles import exact_quantiles
 from shelfmargin.operators.ranking import top_k, with_running_totals
-from shelfmargin.operators.sketches import QUANTILE_ACCURACY
 from shelfmargin.schemas import MONEY_WIDE
 from shelfmargin.scratch import materialize, materialize_measuring
+from shelfmargin.session import run_concurrently
 
 NEEDS_PROMOTION = "Needs Promotion"
 
+# The rank error of an approximate percentile is at most the inverse of its accuracy.
+_SKETCH_ACCURACY = 4000
+
 
 def brand_performance(rows: DataFrame) -> DataFrame:
     """Each brand's sales and the unweighted mean of its rows' margins, across vendors."""
@@ -32,8 +35,12 @@ def promotion_flags(rows: DataFrame, low: float = 0.15, high: float = 0.85, sale
     ``below_sales_cap`` marks the brands of a close-up chart and has no effect on the flags.
     """
     brands = materialize(brand_performance(rows))
-    sales = exact_quantiles(brands, "total_sales_dollars", {"threshold": low}).first()["threshold"]
-    margin = exact_quantiles(brands, "mean_margin", {"threshold": high}).first()["threshold"]
+    shares = {"total_sales_dollars": low, "mean_margin": high}
+
+    def threshold(column: str) -> Row:
+        return exact_quantiles(brands, column, {"threshold": shares[column]}).first()["threshold"]
+
+    sales, margin = run_concurrently(brands.sparkSession, threshold, shares)
     needs_promotion = (F.col("total_sales_dollars") <= sales["lower"]) & (F.col("mean_margin") >= margin["upper"])
     flags = _flagged(brands, sales["value"], margin["value"], needs_promotion)
     return flags.withColumn("below_sales_cap", F.col("total_sales_dollars") < sales_cap)
@@ -44,8 +51,8 @@ def approximate_promotion_flags(rows: DataFrame, low: float = 0.15, high: float
     brands = materialize(brand_performance(rows))
     sales, margin = F.col("total_sales_dollars").cast("double"), F.col("mean_margin")
     low_sales, high_margin = brands.agg(
-        F.percentile_approx(sales, low, QUANTILE_ACCURACY),
-        F.percentile_approx(margin, high, QUANTILE_ACCURACY),
+        F.percentile_approx(sales, low, _SKETCH_ACCURACY),
+        F.percentile_approx(margin, high, _SKETCH_ACCURACY),
     ).first()
     return _flagged(brands, low_sales, high_margin, (sales <= low_sales) & (margin >= high_margin))
 

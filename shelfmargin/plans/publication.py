@@ -4,15 +4,12 @@ A row is rejected if another row has its key, if its text is too long, or if a n
 fit its column.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.measures import is_profitable
 from shelfmargin.operators.cleaning import fill_missing
-from shelfmargin.operators.combining import union_all
+from shelfmargin.operators.combining import computed_once, union_all
 from shelfmargin.operators.quality import primary_key_violations
 from shelfmargin.operators.skew import hot_key_join
 from shelfmargin.plans.summary import SUMMARY_COLUMNS, attach_freight, tidy_listed
@@ -26,24 +23,51 @@ from shelfmargin.plans.totals import (
 )
 from shelfmargin.schemas import MONEY, SUMMARY_KEY, SUMMARY_SCHEMA, SUMMARY_TEXT_LENGTH
 
+_DECIMALS = [column.name for column in SUMMARY_SCHEMA if column.dataType == MONEY]
+_ROW_FAULTS = {
+    "text_too_long": " OR ".join(f"char_length({name}) > {SUMMARY_TEXT_LENGTH}" for name in PURCHASE_LABELS),
+    "number_out_of_range": " OR ".join(f"{name} IS NULL" for name in _DECIMALS),
+}
+
 
 def published_summary(totals: Totals) -> DataFrame:
     """The rows of the published summary: one per vendor and brand, without nulls."""
     rows = tidy_listed(fill_missing(attach_freight(_unambiguous_keys(totals), totals.freight)))
-    return declared(rows.where(~reduce(or_, _row_faults().values())))
+    return computed_once(declared(rows)).where(f"NOT ({' OR '.join(_ROW_FAULTS.values())})")
 
 
 def with_rejection_reasons(kpi_rows: DataFrame) -> DataFrame:
-    """Add ``reasons`` to cleaned summary rows; it is empty for those that get published."""
-    repeated = primary_key_violations(kpi_rows, SUMMARY_KEY)
-    faults = {"duplicate_key": F.col("row_count").isNotNull(), **_row_faults()}
-    reasons = F.concat_ws(",", *[F.when(fault, reason) for reason, fault in faults.items()])
-    return hot_key_join(kpi_rows, repeated, SUMMARY_KEY).select(*kpi_rows.columns, reasons.alias("reasons"))
+    """Cleaned summary rows under the published schema, with their ``original`` values too.
+
+    ``reasons`` lists why a row is rejected, and is empty for the rows that get published.
+    """
+    rows = hot_key_join(kpi_rows, primary_key_violations(kpi_rows, SUMMARY_KEY), SUMMARY_KEY)
+    rows = computed_once(declared(rows, F.struct(kpi_rows.columns).alias("original"), "row_count"))
+    faults = {"duplicate_key": "row_count IS NOT NULL", **_ROW_FAULTS}
+    reasons = F.concat_ws(",", *[F.when(F.expr(fault), reason) for reason, fault in faults.items()])
+    return rows.withColumn("reasons", reasons).drop("row_count")
+
+
+def declared(rows: DataFrame, *more: Column | str) -> DataFrame:
+    """Put cleaned summary rows under the published schema; a number that doesn't fit is null.
 
+    The ratios are divided as narrow decimals, for which Spark keeps enough digits that rounding
+    to four places, halves away from zero, is that of the exact quotient.
+    """
 
-def declared(rows: DataFrame) -> DataFrame:
-    """Put cleaned summary rows under the published schema."""
-    return rows.select([value.alias(name) for name, value in _declared_values().items()])
+    def fit(number: str) -> str:
+        return f"try_cast({number} AS {MONEY.simpleString()})"
+
+    def quotient(numerator: str, denominator: str) -> str:
+        return f"if({denominator} = 0, 0, {fit(f'{numerator} / {denominator}')})"
+
+    values = {name: fit(name) if name in _DECIMALS else name for name in SUMMARY_COLUMNS}
+    spent, earned = values["total_purchase_dollars"], values["total_sales_dollars"]
+    values["gross_profit"] = profit = fit("total_sales_dollars - total_purchase_dollars")
+    values["profit_margin"] = quotient(f"cast({profit} * 100 AS decimal(17,4))", earned)
+    values["stock_turnover"] = quotient("cast(total_sales_quantity AS decimal(19,0))", "total_purchase_quantity")
+    values["sales_to_purchase_ratio"] = quotient(earned, spent)
+    return rows.select(*[F.expr(f"{value} AS {name}") for name, value in values.items()], *more)
 
 
 def profitable_rows(summary: DataFrame) -> DataFrame:
@@ -82,35 +106,3 @@ def _unambiguous_keys(totals: Totals) -> DataFrame:
         & (F.col("one_sales") | F.col("sales").isNull())
     )
     return count_once_per_listing(single.select(*SUMMARY_KEY, "purchase.*", "entry.*", "sales.*", "times_listed"))
-
-
-def _declared_values() -> dict[str, Column]:
-    """The published columns; a number that doesn't fit is null.
-
-    The ratios are divided as narrow decimals, for which Spark keeps enough digits that rounding
-    to four places, halves away from zero, is that of the exact quotient.
-    """
-    values = {name: F.col(name).try_cast(SUMMARY_SCHEMA[name].dataType) for name in SUMMARY_COLUMNS}
-    spent, earned = values["total_purchase_dollars"], values["total_sales_dollars"]
-    bought, sold = values["total_purchase_quantity"], values["total_sales_quantity"]
-    profit = (earned - spent).try_cast(MONEY)
-
-    def quotient(numerator: Column, denominator: Column) -> Column:
-        return F.when(denominator == 0, 0).otherwise((numerator / denominator).try_cast(MONEY))
-
-    return {
-        **values,
-        "gross_profit": profit,
-        "profit_margin": quotient((profit * 100).cast("decimal(17,4)"), earned),
-        "stock_turnover": quotient(sold.cast("decimal(19,0)"), bought.cast("decimal(19,0)")),
-        "sales_to_purchase_ratio": quotient(earned, spent),
-    }
-
-
-def _row_faults() -> dict[str, Column]:
-    longest = F.greatest(*[F.char_length(name) for name in PURCHASE_LABELS])
-    numbers = [value for name, value in _declared_values().items() if SUMMARY_SCHEMA[name].dataType == MONEY]
-    return {
-        "text_too_long": longest > SUMMARY_TEXT_LENGTH,
-        "number_out_of_range": reduce(or_, [number.isNull() for number in numbers]),
-    }

@@ -7,7 +7,7 @@ Text is grouped exactly as it is written, and sums are null where they have no v
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.numbers import sum_money
@@ -21,21 +21,23 @@ SALES_TOTALS = ["total_sales_quantity", "total_sales_dollars", "total_excise_tax
 PURCHASE_COLUMNS = ["vendor_number", *PURCHASE_LABELS, "brand", *LIST_TERMS, *PURCHASE_TOTALS]
 
 
-def purchase_totals(purchases: DataFrame, by: list[str]) -> DataFrame:
+def purchase_totals(purchases: DataFrame, by: list[str], *more: Column) -> DataFrame:
     """Bottles and dollars bought."""
     return purchases.groupBy(by).agg(
         F.sum("quantity").alias("total_purchase_quantity"),
         sum_money("dollars").alias("total_purchase_dollars"),
+        *more,
     )
 
 
-def sales_totals(sales: DataFrame, by: list[str]) -> DataFrame:
+def sales_totals(sales: DataFrame, by: list[str], *more: Column) -> DataFrame:
     """Bottles sold, revenue and excise tax. ``total_sales_price`` adds up unit prices."""
     return sales.groupBy(by).agg(
         F.sum("sales_quantity").alias("total_sales_quantity"),
         sum_money("sales_dollars").alias("total_sales_dollars"),
         sum_money("excise_tax").alias("total_excise_tax"),
         sum_money("sales_price").alias("total_sales_price"),
+        *more,
     )
 
 
@@ -88,10 +90,12 @@ class Totals:
     freight: DataFrame
 
     @classmethod
-    def of(cls, sources: Sources) -> "Totals":
+    def of(cls, sources: Sources, *more: Column) -> "Totals":
+        """``more`` are further aggregates for the purchases and the sales."""
+        sales = with_vendor_number(sources.retail_sales)
         return cls(
-            purchased=purchase_totals(sources.purchases, [*SUMMARY_KEY, *PURCHASE_LABELS]),
+            purchased=purchase_totals(sources.purchases, [*SUMMARY_KEY, *PURCHASE_LABELS], *more),
             listed=listings(sources.purchase_prices, [*SUMMARY_KEY, *LIST_TERMS]),
-            sold=sales_totals(with_vendor_number(sources.retail_sales), [*SUMMARY_KEY, "vendor_name"]),
+            sold=sales_totals(sales, [*SUMMARY_KEY, "vendor_name"], *more),
             freight=freight_totals(sources.vendor_invoice),
         )

@@ -36,11 +36,12 @@ def daily_vendor_sales(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Totals per vendor and day of sale, with the part that was loaded late. Batch or stream."""
     is_late = F.datediff(F.col("loaded_at").cast("date"), "sales_date") > late_after_days
     day = ["vendor_no", "sales_date"]
-    return sales.dropna(subset=day).groupBy(day).agg(
+    lines = sales.dropna(subset=day).withColumn("late_dollars", F.when(is_late, F.col("sales_dollars")))
+    return lines.groupBy(day).agg(
         *_line_totals(),
         money_or_zero(sum_money("excise_tax")).alias("excise_tax"),
         F.count_if(is_late).alias("late_lines"),
-        money_or_zero(sum_money(F.when(is_late, F.col("sales_dollars")))).alias("late_dollars"),
+        money_or_zero(sum_money("late_dollars")).alias("late_dollars"),
     )
 
 

@@ -1,9 +1,9 @@
 """Reading a CSV file in parallel even though quoted fields may hold line breaks.
 
-Spark's ``multiLine`` option gives each file to a single task. Here a file is read as ordinary
-splittable text. A first scan works out whether each split begins inside a quoted field; the
-lines of each record are then put together again. A file without quoted line breaks needs no
-shuffle at all.
+Spark's ``multiLine`` option gives each file to a single task. Here a file is read once as
+ordinary splittable text, and its lines are numbered and stored. If any line ends inside quotes,
+a table with one row per split tells which splits begin inside a field, and the lines of each
+record are put together again. Otherwise there is no shuffle at all.
 
 The dialect: commas separate fields; a field that starts with a double quote runs to the closing
 quote, with ``""`` for a quote inside; other quotes and backslashes are ordinary characters.
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfmargin.scratch import materialize_measuring
+from shelfmargin.scratch import materialize, materialize_measuring
 from shelfmargin.sources.files import FileSystem, without_wildcards
 
 # Field contents that stand for a missing value, as in pandas' read_csv.
@@ -60,7 +60,7 @@ class Header:
 class CsvFile:
     """A file's column names and its records, blank ones included.
 
-    ``records`` has the raw ``record_text``, its still quoted ``fields``, and a ``position``
+    ``records`` has the raw ``record_text``, its unquoted ``fields``, and a ``position``
     that sorts in file order.
     """
 
@@ -83,7 +83,7 @@ class CsvFile:
         records = _records(lines).where(F.when(F.col("is_header"), same_header.isNotNull()).otherwise(True))
         if header.has_carriage_return:
             records = records.withColumn("record_text", F.regexp_replace(text, r"\r\z", ""))
-        return cls(header.columns, records.select("record_text", "position", computed_once(_fields(text)).alias("fields")))
+        return cls(header.columns, records.select(text, "position", _fields(text).alias("fields")))
 
 
 def part_files(files: FileSystem, folder: str) -> list[str]:
@@ -119,17 +119,8 @@ def with_split(text: DataFrame) -> DataFrame:
 
 
 def field_text(field: Column) -> Column:
-    """The text of one of a record's ``fields``: without its quotes, and null if it is missing."""
-    enclosed = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
-    inner = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inner, F.regexp_extract(field, enclosed, 2))
-    missing = field.isin(*NULL_TOKENS, *[f'"{token}"' for token in NULL_TOKENS])
-    return F.when(missing, None).when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def computed_once(value: Column) -> Column:
-    """The value itself, behind a generator so that Spark copies it into no later filter."""
-    return F.explode(F.array(value))
+    """One of a record's ``fields``, or null if it stands for a missing value."""
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -143,35 +134,39 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_FIELD}|[^,]*+),"), 1)
-    without_quotes = F.split(record, ",")
-    return F.when(record.contains('"'), with_quotes).otherwise(without_quotes)
+    def unquote(field: Column) -> Column:
+        enclosed = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+        inner = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
+        unquoted = F.concat(inner, F.regexp_extract(field, enclosed, 2))
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_FIELD}|[^,]*+),"), 1)
+    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(record, ","))
 
 
 def _records(lines: DataFrame) -> DataFrame:
     """Whole records with ``position`` and ``is_header``.
 
     What a line does to the quoting is told by two flags: whether it ends inside quotes if it
-    starts outside (``opens``), and if it starts inside (``stays``). A file scan numbers its
-    lines the same way every time, so both scans and any repeated task agree on ``number``.
+    starts outside (``opens``), and if it starts inside (``stays``). The lines are stored because
+    a second scan could cut the file differently, if executors have come or gone meanwhile.
     """
     line = F.col("line")
-    lines = lines.withColumns(
+    flagged = lines.withColumns(
         {
             "number": F.monotonically_increasing_id(),
             "opens": line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES),
             "stays": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES),
         }
     )
-    splits, found = materialize_measuring(_summarize_splits(lines), has_breaks=F.bool_or("has_breaks"))
-    if found["has_breaks"]:
-        records = _join_lines(lines, splits)
-    else:
-        records = lines.join(splits.select("file", "split", "first_line"), ["file", "split"])
-    return records.select(
+    lines, found = materialize_measuring(flagged, has_breaks=F.bool_or("opens"))
+    records = _join_lines(lines) if found["has_breaks"] else lines
+    headers = lines.where(F.col("split") == 0).groupBy("file").agg(F.min("number").alias("header"))
+    one_per_file = F.broadcast(headers.select("header"))
+    return records.join(one_per_file, F.col("number") == F.col("header"), "left").select(
         line.alias("record_text"),
         F.struct(F.length("file").alias("name_length"), "file", "split", "number").alias("position"),
-        ((F.col("split") == 0) & (F.col("number") == F.col("first_line"))).alias("is_header"),
+        F.col("header").isNotNull().alias("is_header"),
     )
 
 
@@ -185,7 +180,6 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy("file", "split").agg(
         F.min(number).alias("first_line"),
         F.min(F.when(~stays, number)).alias("first_closing_line"),
-        F.bool_or(opens).alias("has_breaks"),
         F.max(F.when(opens & stays, number).otherwise(-1)).alias("settled_inside"),
         F.max(F.when(~opens & ~stays, number).otherwise(-1)).alias("settled_outside"),
         F.collect_list(F.when(opens & ~stays, number)).alias("flips"),
@@ -206,12 +200,12 @@ def _with_start_state(steps: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame) -> DataFrame:
     """Send each line to the split in which its record starts, and join the lines there."""
     in_file = Window.partitionBy("file").orderBy("split")
     leaves_quotes = ~F.col("starts_inside") | F.col("first_closing_line").isNotNull()
     previous_home = F.last(F.when(leaves_quotes, F.col("first_line")), ignorenulls=True)
-    splits = _with_start_state(splits, in_file).select(
+    splits = _with_start_state(_summarize_splits(lines), in_file).select(
         "file",
         "split",
         "first_line",
@@ -221,18 +215,20 @@ def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     )
     left_over = F.col("continues") & (F.col("number") <= F.coalesce("first_closing_line", "number"))
     home = F.when(left_over, F.col("previous_home")).otherwise(F.col("first_line"))
+    homed = lines.join(materialize(splits), ["file", "split"]).withColumn("home", home)
     in_home = Window.partitionBy("home").orderBy("split", "number")
-    lines = _with_start_state(lines.join(splits, ["file", "split"]).withColumn("home", home), in_home)
+    lines = _with_start_state(homed, in_home)
 
     so_far = in_home.rowsBetween(Window.unboundedPreceding, 0)
     records = (
         lines.withColumn("record", F.count(F.when(~F.col("starts_inside"), 1)).over(so_far))
         .groupBy("home", "record", "file")
-        .agg(F.sort_array(F.collect_list(F.struct("split", "number", "first_line", "line"))).alias("lines"))
+        .agg(F.sort_array(F.collect_list(F.struct("split", "number", "line"))).alias("lines"))
     )
     first = F.col("lines")[0]
     return records.select(
         "file",
-        *[first[name].alias(name) for name in ("split", "number", "first_line")],
+        first["split"].alias("split"),
+        first["number"].alias("number"),
         F.array_join("lines.line", "\n").alias("line"),
     )

@@ -122,6 +122,13 @@ class Database:
             reason = str(error.java_exception.getMessage()).replace(settings.url, "the URL")
             raise ConnectionError(f"Could not connect to the database: {reason}") from None
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> "Database":
+        settings = DatabaseSettings.from_session(spark)
+        if settings is None:
+            raise RuntimeError(f"Set {_SETTINGS_PREFIX}url to a database that all executors can reach")
+        return cls(spark, settings)
+
     def exists(self, table: str) -> bool:
         with closing(self._connect()) as connection:
             found = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), None, None)
@@ -248,11 +255,9 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     In local mode without such settings, an in-memory Derby database stands in. It opens no
     port, only this process sees it, and it is gone when the block ends.
     """
-    if settings := DatabaseSettings.from_session(spark):
-        yield Database(spark, settings)
+    if DatabaseSettings.from_session(spark) or not is_local(spark):
+        yield Database.from_session(spark)
         return
-    if not is_local(spark):
-        raise RuntimeError(f"Set {_SETTINGS_PREFIX}url to a database that all executors can reach")
 
     # Without this Derby writes a log file into the working directory.
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")

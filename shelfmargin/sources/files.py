@@ -54,6 +54,11 @@ class FileSystem:
             entries.append(Entry(f"{folder.rstrip('/')}/{name}", name, status.isDirectory()))
         return sorted(entries)
 
+    def names_descending(self, folder: str) -> Iterator[str]:
+        """The names in a folder, if it exists, fetched only as far as the caller iterates."""
+        system, pattern = self._locate(f"{without_wildcards(folder)}/*")
+        return (status.getPath().getName() for status in reversed(system.globStatus(pattern) or []))
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)

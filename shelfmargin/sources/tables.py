@@ -2,10 +2,10 @@
 
 import re
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -87,10 +87,11 @@ class Sources:
         return {table: getattr(self, table) for table in SOURCE_SCHEMAS}
 
     def split_at(self, day: date) -> tuple["Sources", "Sources"]:
-        """The rows loaded before a day began, and the rest. The price list counts as earlier."""
+        """The rows loaded before a day began, and the rest. Both have the whole price list."""
         is_earlier = F.col("loaded_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
-        earlier, later = {}, {}
-        for table, rows in self.by_name().items():
-            before = is_earlier if "loaded_at" in rows.columns else F.lit(True)
-            earlier[table], later[table] = rows.where(before), rows.where(~before | before.isNull())
-        return Sources(**earlier), Sources(**later)
+
+        def part(condition: Column) -> "Sources":
+            dated = {name: rows for name, rows in self.by_name().items() if "loaded_at" in rows.columns}
+            return replace(self, **{name: rows.where(condition) for name, rows in dated.items()})
+
+        return part(is_earlier), part(~is_earlier | F.col("loaded_at").isNull())

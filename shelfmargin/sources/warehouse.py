@@ -1,20 +1,14 @@
 """A namespace of Parquet tables in one folder, where a write shows whole or not at all.
 
 Spark's overwrite mode deletes the old rows before the new ones exist, and its append mode
-doubles rows when a job is repeated. Here every write goes to a new folder instead::
-
-    <root>/<table>/<number>.<mode>.<load>/
-
-It counts once ``_table.json`` is in it. A table is its last ``full`` write, plus the later
-``append`` writes, with the partitions of later ``partitions`` writes swapped in. Nothing is
-ever deleted, so running readers are not disturbed. One job may write to a table at a time.
+doubles rows when a job is repeated. So every write goes to a new folder, ``<table>/<number>``.
+It counts once ``_table.json`` is in it, which names the folders that now make up the table.
+Nothing is deleted, so running readers are not disturbed. One job may write to a table at a time.
 """
 
 import json
-import re
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import asdict, dataclass, field
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +22,6 @@ from shelfmargin.sources.store import TableExistsError, match_columns
 
 _MARKER = "_table.json"
 _PARTITION = "_partition"
-_WRITE_FOLDER = re.compile(r"(\d+)\.(full|append|partitions)\.(.*)")
 
 
 @dataclass(frozen=True)
@@ -40,14 +33,24 @@ class Layout:
     """
 
     partition_by: str | None = None
-    cluster_by: tuple[str, ...] = ()
+    cluster_by: list[str] = field(default_factory=list)
 
 
-class _Write(NamedTuple):
-    number: int
-    mode: str
-    load: str
-    path: str
+@dataclass(frozen=True)
+class _Version:
+    """A table after one of its writes: its folders, and the write that brought each load."""
+
+    schema: StructType
+    layout: Layout
+    folders: list[str] = field(default_factory=list)
+    loads: dict[str, str] = field(default_factory=dict)
+
+    def folders_touched_by(self, rows: DataFrame) -> list[str]:
+        """The folders of the rows' partitions; a table without partitions is all of one piece."""
+        if self.layout.partition_by is None:
+            return self.folders
+        values = {value for (value,) in rows.select(_partition_value(self.layout)).distinct().collect()}
+        return [path for path in self.folders if path.rpartition("=")[2] in values]
 
 
 class Warehouse:
@@ -68,26 +71,34 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def tables(self) -> list[str]:
-        entries = self._files.list(self.root) if self._files.exists(self.root) else []
-        names = [_unescape(entry.name) for entry in entries if entry.is_folder]
-        return [name for name in names if self.exists(name)]
+        names = [_unescape(name) for name in self._files.names_descending(self.root)]
+        return sorted(name for name in names if self.exists(name))
 
     def exists(self, table: str) -> bool:
-        return bool(self._current_writes(table))
+        return self._find(table) is not None
 
-    def has_load(self, table: str, load: str) -> bool:
-        return any(write.load == load and self._is_complete(write) for write in self._writes(table))
+    def has_load(self, table: str, load: str | None) -> bool:
+        version = self._find(table)
+        return version is not None and load in version.loads
 
     def layout(self, table: str) -> Layout:
-        return self._definition(table)[1]
+        return self._current(table).layout
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now; the result does not change with later writes."""
-        return self._read(table, partitions=None)
+        current = self._current(table)
+        return self._read(table, current.schema, current.folders)
 
     def read_partitions_of(self, table: str, rows: DataFrame) -> DataFrame:
         """Only those partitions of the table into which the given rows would fall."""
-        return self._read(table, _partitions_of(rows, self.layout(table)))
+        current = self._current(table)
+        return self._read(table, current.schema, current.folders_touched_by(rows))
+
+    def read_load(self, table: str, load: str) -> DataFrame:
+        """The rows that were appended under a load."""
+        current = self._current(table)
+        write = current.loads[load]
+        return self._read(table, current.schema, [path for path in current.folders if path.startswith(write)])
 
     def create(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Store a new table, refusing to touch an existing one."""
@@ -95,34 +106,30 @@ class Warehouse:
             raise TableExistsError(table)
         self.replace(table, rows, layout)
 
-    def replace(
-        self, table: str, rows: DataFrame, layout: Layout | None = None, load: str = ""
-    ) -> None:
-        """Make the rows the table's whole content."""
-        if not (load and self.has_load(table, load)):
-            self._write(table, rows, layout or Layout(), "full", load)
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Start the table afresh with these rows, forgetting its earlier loads."""
+        empty = _Version(rows.schema, layout or Layout())
+        self._write(table, rows, empty, load=None)
 
-    def append(self, table: str, rows: DataFrame, load: str = "") -> None:
+    def append(self, table: str, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, matching columns by name. The first rows of a table create it."""
-        if not self.exists(table):
-            self.replace(table, rows, load=load)
-        elif not (load and self.has_load(table, load)):
-            schema, layout = self._definition(table)
-            self._write(table, match_columns(rows, schema), layout, "append", load)
+        current = self._find(table) or _Version(rows.schema, Layout())
+        if load not in current.loads:
+            self._write(table, match_columns(rows, current.schema), current, load)
 
-    def replace_partitions(self, table: str, rows: DataFrame, load: str = "") -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, load: str | None = None) -> None:
         """Replace the partitions that the rows fall into; the files of the others stay."""
-        if not (load and self.has_load(table, load)):
-            schema, layout = self._definition(table)
-            mode = "partitions" if layout.partition_by else "full"
-            self._write(table, match_columns(rows, schema), layout, mode, load)
+        current = self._current(table)
+        if load not in current.loads:
+            replaced = current.folders_touched_by(rows)
+            self._write(table, match_columns(rows, current.schema), current, load, replaced)
 
     def merge(
         self,
         table: str,
         changes: DataFrame,
         keys: Sequence[str],
-        load: str = "",
+        load: str | None = None,
         delete: Column | None = None,
     ) -> None:
         """Insert or replace rows by key, rewriting only the partitions that the changes touch.
@@ -130,96 +137,71 @@ class Warehouse:
         Null is a key like any other. A change for which ``delete`` holds removes its key.
         If the table is partitioned, a row's key must determine its partition.
         """
-        if load and self.has_load(table, load):
+        current = self._current(table)
+        if load in current.loads:
             return
-        schema, layout = self._definition(table)
-        touched = _partitions_of(changes, layout)
-        stored = self._read(table, touched).alias("stored")
+        touched = current.folders_touched_by(changes)
+        stored = self._read(table, current.schema, touched).alias("stored")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"change.{key}")) for key in keys]
         kept = stored.join(changes.alias("change"), same_key, "left_anti")
-        added = changes if delete is None else changes.where(~delete)
-        merged = kept.unionByName(match_columns(added.select(schema.names), schema))
-        mode = "partitions" if layout.partition_by else "full"
-        self._write(table, merged, layout, mode, load, touched or ())
-
-    def current_folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table's rows; Parquet files elsewhere are superseded."""
-        writes = self._current_writes(table)
-        if self.layout(table).partition_by is None:
-            return [write.path for write in writes]
-        folders: dict[str, list[str]] = {}
-        for write in writes:
-            for entry in self._files.list(write.path):
-                if entry.is_folder and (partitions is None or entry.name in partitions):
-                    earlier = folders.get(entry.name, []) if write.mode == "append" else []
-                    folders[entry.name] = [*earlier, entry.path]
-        return [path for paths in folders.values() for path in paths]
-
-    def _read(self, table: str, partitions: Collection[str] | None) -> DataFrame:
-        paths = [without_wildcards(path) for path in self.current_folders(table, partitions)]
-        return self.spark.read.schema(self._definition(table)[0]).parquet(*paths)
+        added = changes if delete is None else changes.where(~delete.eqNullSafe(True))
+        merged = kept.unionByName(match_columns(added.select(kept.columns), current.schema))
+        self._write(table, merged, current, load, touched)
+
+    def _read(self, table: str, schema: StructType, folders: list[str]) -> DataFrame:
+        paths = [without_wildcards(f"{self._folder(table)}/{folder}") for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(
         self,
         table: str,
         rows: DataFrame,
-        layout: Layout,
-        mode: str,
-        load: str,
-        replaced_partitions: Collection[str] = (),
+        current: _Version,
+        load: str | None,
+        replaced: Collection[str] = (),
     ) -> None:
-        number = max((write.number for write in self._writes(table)), default=0) + 1
-        path = f"{self._folder(table)}/{number:08d}.{mode}.{_escape(load)}"
-        _write_files(rows, layout, path)
-        # A partition that lost all its rows needs an empty folder to hide the earlier one.
-        for partition in replaced_partitions:
-            self._files.make_folder(f"{path}/{partition}")
-        self._complete(path, {"schema": rows.schema.jsonValue(), **vars(layout)})
-
-    def _complete(self, path: str, definition: dict) -> None:
-        self._files.write_text(f"{path}/{_MARKER}.pending", json.dumps(definition))
+        name = f"{int(next(self._write_names(table), 0)) + 1:010d}"
+        path = f"{self._folder(table)}/{name}"
+        _write_files(rows, current.layout, path)
+
+        written = [name]
+        if current.layout.partition_by:
+            written = [f"{name}/{entry.name}" for entry in self._files.list(path) if entry.is_folder]
+        marker = {
+            "schema": current.schema.jsonValue(),
+            "layout": asdict(current.layout),
+            "folders": sorted(set(current.folders).difference(replaced).union(written)),
+            "loads": current.loads if load is None else {**current.loads, load: name},
+        }
+        self._complete(path, marker)
+
+    def _complete(self, path: str, marker: dict) -> None:
+        self._files.write_text(f"{path}/{_MARKER}.pending", json.dumps(marker))
         self._files.move(f"{path}/{_MARKER}.pending", f"{path}/{_MARKER}")
 
-    def _definition(self, table: str) -> tuple[StructType, Layout]:
-        last = next(filter(self._is_complete, reversed(self._writes(table))), None)
-        if last is None:
+    def _current(self, table: str) -> _Version:
+        version = self._find(table)
+        if version is None:
             raise LookupError(f"No table {table} in {self.root}")
-        stored = json.loads(self._files.read_text(f"{last.path}/{_MARKER}"))
-        layout = Layout(stored["partition_by"], tuple(stored["cluster_by"]))
-        return StructType.fromJson(stored["schema"]), layout
-
-    def _current_writes(self, table: str) -> list[_Write]:
-        current = []
-        for write in filter(self._is_complete, reversed(self._writes(table))):
-            current.append(write)
-            if write.mode == "full":
-                break
-        return current[::-1]
-
-    def _writes(self, table: str) -> list[_Write]:
-        folder = self._folder(table)
-        entries = self._files.list(folder) if self._files.exists(folder) else []
-        return sorted(
-            _Write(int(match[1]), match[2], _unescape(match[3]), entry.path)
-            for entry in entries
-            if (match := _WRITE_FOLDER.fullmatch(entry.name))
-        )
-
-    def _is_complete(self, write: _Write) -> bool:
-        return self._files.exists(f"{write.path}/{_MARKER}")
+        return version
+
+    def _find(self, table: str) -> _Version | None:
+        for name in self._write_names(table):
+            path = f"{self._folder(table)}/{name}/{_MARKER}"
+            if self._files.exists(path):
+                marker = json.loads(self._files.read_text(path))
+                schema, layout = StructType.fromJson(marker["schema"]), Layout(**marker["layout"])
+                return _Version(schema, layout, marker["folders"], marker["loads"])
+        return None
+
+    def _write_names(self, table: str) -> Iterator[str]:
+        """The table's writes from the newest back, whether they were completed or not."""
+        return filter(str.isdigit, self._files.names_descending(self._folder(table)))
 
     def _folder(self, table: str) -> str:
         return f"{self.root}/{_escape(table)}"
 
 
-def _partitions_of(rows: DataFrame, layout: Layout) -> set[str] | None:
-    """The names of the partition folders for some rows; None if the table is all of one piece."""
-    if layout.partition_by is None:
-        return None
-    values = rows.select(_partition_value(layout)).distinct().collect()
-    return {f"{_PARTITION}={value}" for (value,) in values}
-
-
 def _write_files(rows: DataFrame, layout: Layout, path: str) -> None:
     partitions = [_PARTITION] if layout.partition_by else []
     if partitions:
@@ -239,9 +221,9 @@ def _partition_value(layout: Layout) -> Column:
 
 
 def _escape(name: str) -> str:
-    """Any text as one visible path element; the empty text becomes a tilde."""
+    """Any table name as one folder name; the empty name becomes a tilde."""
     return quote(name, safe="").replace(".", "%2E").replace("~", "%7E") or "~"
 
 
-def _unescape(element: str) -> str:
-    return unquote(element.replace("~", ""))
+def _unescape(folder_name: str) -> str:
+    return unquote(folder_name.replace("~", ""))
