@@ -23,6 +23,10 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def has_wildcards(path: str) -> bool:
+    return without_wildcards(path) != path
+
+
 class FileSystem:
     """Listings, markers and headers. Table data never goes through this class."""
 

@@ -12,8 +12,8 @@ from shelfmargin.operators.combining import union_all
 from shelfmargin.schemas import delivery_schema
 from shelfmargin.session import small_frame
 from shelfmargin.sources.csv_declared import accepted_records, check_header, rejected_records
-from shelfmargin.sources.csv_records import CsvFile, Header, read_header, with_split
-from shelfmargin.sources.files import FileSystem, without_wildcards
+from shelfmargin.sources.csv_records import CsvFile, read_header, with_split
+from shelfmargin.sources.files import FileSystem, has_wildcards, without_wildcards
 from shelfmargin.sources.store import rejects_table
 from shelfmargin.streaming.feeds import ANY_AGE
 from shelfmargin.streaming.sinks import StreamTarget
@@ -30,7 +30,7 @@ def start_csv_ingest(folder: str, source: str, target: StreamTarget, files_per_b
     target.prepare(small_frame(warehouse.spark, [], schema))
 
     def append(lines: DataFrame, load: str) -> None:
-        files = [CsvFile.from_lines(lines.where(F.col("file").isin(paths)), header) for header, paths in _headers(lines).items()]
+        files = _files_by_header(lines)
         for file in files:
             check_header(file, schema)
         if files:
@@ -42,9 +42,16 @@ def start_csv_ingest(folder: str, source: str, target: StreamTarget, files_per_b
     return target.start(with_split(reader.text(without_wildcards(str(folder)), lineSep="\n")), append)
 
 
-def _headers(lines: DataFrame) -> dict[Header, list[str]]:
-    """The files of a batch, of which there are at most ``files_per_batch``, by their header."""
-    files, grouped = FileSystem(lines.sparkSession), defaultdict(list)
-    for (uri,) in lines.select("file").distinct().collect():
-        grouped[read_header(files, unquote(uri))].append(uri)
-    return grouped
+def _files_by_header(lines: DataFrame) -> list[CsvFile]:
+    """A batch's files, at most ``files_per_batch``, with those of one header taken together."""
+    spark = lines.sparkSession
+    paths = {uri: unquote(uri) for (uri,) in lines.select("file").distinct().collect()}
+    if any(map(has_wildcards, paths.values())):
+        # One such name, like "sales[1].csv", makes Spark's stream deliver the batch repeatedly.
+        exact = [without_wildcards(path) for path in paths.values()]
+        lines = with_split(spark.read.text(exact, lineSep="\n"))
+
+    system, grouped = FileSystem(spark), defaultdict(list)
+    for uri, path in paths.items():
+        grouped[read_header(system, path)].append(uri)
+    return [CsvFile.from_lines(lines.where(F.col("file").isin(uris)), header) for header, uris in grouped.items()]

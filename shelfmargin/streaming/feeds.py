@@ -13,7 +13,7 @@ from shelfmargin.plans import purchasing, trends
 from shelfmargin.schemas import SOURCE_SCHEMAS, SUMMARY_KEY
 from shelfmargin.scratch import materialize
 from shelfmargin.session import small_frame
-from shelfmargin.sources.files import without_wildcards
+from shelfmargin.sources.files import has_wildcards
 from shelfmargin.streaming.sinks import StreamTarget
 
 # By default a file stream skips files that are dated a week before the newest one it has seen.
@@ -22,9 +22,11 @@ ANY_AGE = "36500d"
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of ``<folder>/<table>.parquet``, a file or a growing folder, as a stream."""
+    if has_wildcards(str(folder)):
+        raise ValueError(f"Spark streams files more than once if their path has wildcards: {folder}")
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
     # As a pattern, the path may name a single file; a plain path would have to be a folder.
-    return reader.parquet(f"{without_wildcards(str(folder))}/{{{table}.parquet}}")
+    return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
 
 def start_daily_vendor_sales(sales: DataFrame, target: StreamTarget) -> StreamingQuery:
