@@ -60,7 +60,9 @@ class Commands:
 
     def append(self) -> None:
         """Append a CSV file to a stored source table."""
-        delivery.append_file(self.options.file, self.options.table, self._warehouse(), self.options.load)
+        delivery.append_file(
+            self.options.file, self.options.table, self._warehouse(), self.options.load
+        )
 
     def upsert_prices(self) -> None:
         """Merge a CSV price list into the stored one."""
@@ -78,18 +80,24 @@ class Commands:
     def export(self) -> None:
         """Copy the published summary to the database."""
         table = self.options.summary
-        publish.export_summary(self._warehouse().read(table), Database.from_session(self.spark), table)
+        publish.export_summary(
+            self._warehouse().read(table), Database.from_session(self.spark), table
+        )
 
     def analyze(self) -> None:
         """Store the profile, the business answers and the tests, and print the findings."""
-        analysis.run_analysis(self._warehouse(), self.options.summary).show(vertical=True, truncate=False)
+        analysis.run_analysis(self._warehouse(), self.options.summary).show(
+            vertical=True, truncate=False
+        )
 
     def dashboard(self) -> None:
         """Refresh the five dashboard feeds."""
-        dashboard.refresh_feeds(self._sources().retail_sales, self._warehouse(), self.options.summary)
+        dashboard.refresh_feeds(
+            self._sources().retail_sales, self._warehouse(), self.options.summary
+        )
 
     def update(self) -> None:
-        """Keep the summary and the monthly sales current: rebuild them, or with --load add to them."""
+        """Rebuild the summary and the monthly sales, or with --load add new lines to them."""
         sources, warehouse, load = self._sources(), self._warehouse(), self.options.load
         incremental = IncrementalSummary(warehouse, self.options.summary)
         if load is None:
@@ -113,7 +121,9 @@ class Commands:
             case "daily-sales":
                 query = feeds.start_daily_vendor_sales(arriving("retail_sales"), target)
             case "kpis":
-                query = feeds.start_vendor_brand_kpis(arriving("purchases"), arriving("retail_sales"), target)
+                query = feeds.start_vendor_brand_kpis(
+                    arriving("purchases"), arriving("retail_sales"), target
+                )
             case "freight":
                 query = feeds.start_invoice_freight(arriving("vendor_invoice"), target)
             case _:
@@ -152,12 +162,16 @@ class Commands:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shelfmargin", description="Vendor and brand performance analytics.")
+    parser = argparse.ArgumentParser(
+        "shelfmargin", description="Vendor and brand performance analytics."
+    )
     parser.add_argument("--log-file", help="append the log to this file instead of printing it")
     parser.add_argument("--rows", type=int, default=40, help="how many rows of a table to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(method: Callable, warehouse: bool = True, database: bool = False) -> argparse.ArgumentParser:
+    def command(
+        method: Callable, warehouse: bool = True, database: bool = False
+    ) -> argparse.ArgumentParser:
         name = method.__name__.replace("_", "-")
         added = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
         added.set_defaults(run=method)
@@ -165,16 +179,24 @@ def build_parser() -> argparse.ArgumentParser:
             store = added.add_mutually_exclusive_group(required=True)
             store.add_argument("--warehouse", help="the folder of the stored tables")
             if database:
-                store.add_argument("--database", action="store_true", help="use spark.shelfmargin.jdbc.url")
+                store.add_argument(
+                    "--database", action="store_true", help="use spark.shelfmargin.jdbc.url"
+                )
         return added
 
     def with_summary(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added.add_argument("--summary", default=publish.SUMMARY_TABLE, help="the summary table's name")
+        added.add_argument(
+            "--summary", default=publish.SUMMARY_TABLE, help="the summary table's name"
+        )
         return added
 
     def with_sources(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added.add_argument("--sources", help="a folder of <table>.parquet, instead of the stored tables")
-        added.add_argument("--sales-table", default="retail_sales", help="the stored sales table's name")
+        added.add_argument(
+            "--sources", help="a folder of <table>.parquet, instead of the stored tables"
+        )
+        added.add_argument(
+            "--sales-table", default="retail_sales", help="the stored sales table's name"
+        )
         return added
 
     command(Commands.ingest, database=True).add_argument("folder")
@@ -183,7 +205,9 @@ def build_parser() -> argparse.ArgumentParser:
     append = command(Commands.append)
     append.add_argument("table", choices=list(SOURCE_SCHEMAS))
     append.add_argument("file")
-    append.add_argument("--load", required=True, help="a name under which the file counts only once")
+    append.add_argument(
+        "--load", required=True, help="a name under which the file counts only once"
+    )
     command(Commands.upsert_prices).add_argument("file")
     with_sources(command(Commands.arrange))
     with_summary(with_sources(command(Commands.publish, database=True)))
@@ -191,8 +215,12 @@ def build_parser() -> argparse.ArgumentParser:
     with_summary(command(Commands.analyze))
     with_summary(with_sources(command(Commands.dashboard)))
     update = with_summary(command(Commands.update))
-    update.add_argument("sources", help="a folder of <table>.parquet: the whole price list, and the lines")
-    update.add_argument("--load", help="the folder holds only new lines, to be counted once under this name")
+    update.add_argument(
+        "sources", help="a folder of <table>.parquet: the whole price list, and the lines"
+    )
+    update.add_argument(
+        "--load", help="the folder holds only new lines, to be counted once under this name"
+    )
     stream = command(Commands.stream)
     stream.add_argument("feed", choices=FEEDS)
     stream.add_argument("folder", help="where the CSV files or the <table>.parquet folders grow")
@@ -209,7 +237,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a file failed to load or a record is invalid."""
     options = build_parser().parse_args(arguments)
-    logging.basicConfig(filename=options.log_file, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(
+        filename=options.log_file, format="%(asctime)s %(levelname)s %(name)s: %(message)s"
+    )
     logging.getLogger("shelfmargin").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"shelfmargin {options.command}")
     return 1 if options.run(Commands(spark, options)) else 0

@@ -31,7 +31,9 @@ def sum_money(column: str) -> Column:
     Two 64-bit counters, for whole thousands and for the rest, stay in primitive arithmetic.
     """
     units = f"bigint(rint(double(`{column}`) * {_UNITS_PER_DOLLAR}))"
-    thousands, rest = (f"sum({units} {operator} {1000 * _UNITS_PER_DOLLAR})" for operator in ("div", "%"))
+    thousands, rest = (
+        f"sum({units} {operator} {1000 * _UNITS_PER_DOLLAR})" for operator in ("div", "%")
+    )
     return F.expr(f"cast({thousands} * 1000BD + {rest} * 0.0001BD AS {MONEY_SUM.simpleString()})")
 
 
@@ -90,7 +92,7 @@ def flush_to_zero(number: Column, below: float) -> Column:
 
 
 def compact_amount(amount: Column) -> Column:
-    """Label an amount as ``" 1.23 M"``, ``" 4.50 K"`` or ``"-2500.00"``, rounding halves to even."""
+    """Label an amount as ``" 1.23 M"``, ``" 4.50 K"`` or ``"-2500.00"``; halves go to even."""
 
     def digits(power: int) -> Column:
         return (F.bround(amount, 2 - power) / 10**power).cast(DecimalType(38, 2)).cast("string")

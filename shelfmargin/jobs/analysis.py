@@ -95,7 +95,9 @@ def _findings(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(table).where(F.col("place") == 1).select(value)
 
     unit_prices = [
-        F.when(F.col("order_size") == size, F.col("mean_unit_price")).alias(f"{size.lower()}_unit_price")
+        F.when(F.col("order_size") == size, F.col("mean_unit_price")).alias(
+            f"{size.lower()}_unit_price"
+        )
         for size in purchasing.ORDER_SIZES
     ]
     pieces = union_all(
@@ -105,10 +107,14 @@ def _findings(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
             count(warehouse.read("promotion_candidates"), "promotion_count"),
             leader("top_vendors", F.col("vendor_name").alias("top_vendor")),
             leader("top_brands", F.col("brand").alias("top_brand")),
-            warehouse.read("purchase_pareto").agg(F.max_by("cumulative_share", "place").alias("top_ten_purchase_share")),
+            warehouse.read("purchase_pareto").agg(
+                F.max_by("cumulative_share", "place").alias("top_ten_purchase_share")
+            ),
             warehouse.read("bulk_price_effect").select(unit_prices),
             leader("unsold_capital", F.col("total_unsold_value")),
-            warehouse.read("cohort_margin_test").select("top_mean", "low_mean", "t_statistic", "significant"),
+            warehouse.read("cohort_margin_test").select(
+                "top_mean", "low_mean", "t_statistic", "significant"
+            ),
         ]
     )
     return pieces.agg(*[F.max(name).alias(name) for name in pieces.columns])

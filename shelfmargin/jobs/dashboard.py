@@ -27,7 +27,9 @@ def feed_table(panel: str) -> str:
     return f"feed_{panel}"
 
 
-def refresh_feeds(sales: DataFrame, warehouse: Warehouse, summary_table: str = SUMMARY_TABLE) -> None:
+def refresh_feeds(
+    sales: DataFrame, warehouse: Warehouse, summary_table: str = SUMMARY_TABLE
+) -> None:
     """Replace each panel's feed whole. Those that use the summary share one version of it."""
     summary = warehouse.read(summary_table)
     profitable = profitable_rows(summary)
@@ -38,13 +40,17 @@ def refresh_feeds(sales: DataFrame, warehouse: Warehouse, summary_table: str = S
         "low_vendors": lambda: vendors.low_performing_vendors(summary),
         "profit_margins": lambda: vendors.profit_margins(summary),
     }
-    run_concurrently(warehouse.spark, lambda panel: warehouse.replace(feed_table(panel), feeds[panel]()), feeds)
+    run_concurrently(
+        warehouse.spark, lambda panel: warehouse.replace(feed_table(panel), feeds[panel]()), feeds
+    )
 
 
 def read_panels(warehouse: Warehouse) -> DataFrame:
     """All stored feed rows as ``panel``, ``label`` and ``amount``."""
     panels = {
-        panel: warehouse.read(feed_table(panel)).selectExpr(f"{label} AS label", f"double({amount}) AS amount")
+        panel: warehouse.read(feed_table(panel)).selectExpr(
+            f"{label} AS label", f"double({amount}) AS amount"
+        )
         for panel, (label, amount) in PANELS.items()
     }
     return union_labelled(panels, "panel")
@@ -52,8 +58,12 @@ def read_panels(warehouse: Warehouse) -> DataFrame:
 
 def rebuild_monthly_sales(sales: DataFrame, warehouse: Warehouse) -> None:
     """Store the totals per month and vendor, with one partition per month."""
-    totals = trends.monthly_sales(sales, "vendor_no").withColumn("added_lines", F.lit(0).cast("long"))
-    warehouse.replace(MONTHLY_VENDOR_SALES, _monthly_feed(totals, rewritten=False), Layout("sales_month"))
+    totals = trends.monthly_sales(sales, "vendor_no").withColumn(
+        "added_lines", F.lit(0).cast("long")
+    )
+    warehouse.replace(
+        MONTHLY_VENDOR_SALES, _monthly_feed(totals, rewritten=False), Layout("sales_month")
+    )
 
 
 def backfill_monthly_sales(new_sales: DataFrame, warehouse: Warehouse, load: str) -> None:
@@ -65,11 +75,20 @@ def backfill_monthly_sales(new_sales: DataFrame, warehouse: Warehouse, load: str
         return
     added = materialize(trends.monthly_sales(new_sales, "vendor_no"))
     stored = warehouse.read_partitions_of(MONTHLY_VENDOR_SALES, added).select(added.columns)
-    both = stored.withColumn("added_lines", F.lit(0)).unionByName(added.withColumn("added_lines", F.col("line_count")))
+    both = stored.withColumn("added_lines", F.lit(0)).unionByName(
+        added.withColumn("added_lines", F.col("line_count"))
+    )
     totals = add_up(both, ["sales_month", "vendor_no"])
     warehouse.replace_partitions(MONTHLY_VENDOR_SALES, _monthly_feed(totals, rewritten=True), load)
 
 
 def _monthly_feed(totals: DataFrame, rewritten: bool) -> DataFrame:
-    columns = ["sales_month", "vendor_no", "line_count", "added_lines", "sales_quantity", "sales_dollars"]
+    columns = [
+        "sales_month",
+        "vendor_no",
+        "line_count",
+        "added_lines",
+        "sales_quantity",
+        "sales_dollars",
+    ]
     return totals.select(*columns, F.lit(rewritten).alias("month_rewritten"))

@@ -28,7 +28,11 @@ def k_means(rows: DataFrame, x: str, y: str, k: int, tolerance: float = 0.005) -
     anchors, centres = _settle(points, _starting_centres(points, k), k, tolerance)
     ordered = sorted(centres)
     results = [
-        F.struct(F.lit(ordered.index(centre) + 1).alias("cluster"), F.lit(centre[0]).alias("centre_x"), F.lit(centre[1]).alias("centre_y"))
+        F.struct(
+            F.lit(ordered.index(centre) + 1).alias("cluster"),
+            F.lit(centre[0]).alias("centre_x"),
+            F.lit(centre[1]).alias("centre_y"),
+        )
         for centre in centres
     ]
     result = F.array(results)[_nearest(F.col(x), F.col(y), anchors)]
@@ -36,11 +40,15 @@ def k_means(rows: DataFrame, x: str, y: str, k: int, tolerance: float = 0.005) -
 
 
 def _nearest(x: Column, y: Column, anchors: list[Point]) -> Column:
-    distances = F.array([(x - at_x) * (x - at_x) + (y - at_y) * (y - at_y) for at_x, at_y in anchors])
+    distances = F.array(
+        [(x - at_x) * (x - at_x) + (y - at_y) * (y - at_y) for at_x, at_y in anchors]
+    )
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _settle(points: DataFrame, anchors: list[Point], k: int, tolerance: float) -> tuple[list[Point], list[Point]]:
+def _settle(
+    points: DataFrame, anchors: list[Point], k: int, tolerance: float
+) -> tuple[list[Point], list[Point]]:
     """Run Lloyd's algorithm; return the anchors that define the groups, and the groups' means."""
     x, y, point = F.col("x"), F.col("y"), F.struct("x", "y")
     earlier = None
@@ -56,11 +64,15 @@ def _settle(points: DataFrame, anchors: list[Point], k: int, tolerance: float) -
         groups = sorted(groups.collect())
         if not groups:
             return anchors, anchors
-        if earlier and sum(group.moved for group in groups) <= tolerance * sum(group.size for group in groups):
+        if earlier and sum(group.moved for group in groups) <= tolerance * sum(
+            group.size for group in groups
+        ):
             return earlier, anchors
 
         earlier = [anchors[group.group] for group in groups]
-        anchors = [tuple(group.first if group.first == group.last else group.mean) for group in groups]
+        anchors = [
+            tuple(group.first if group.first == group.last else group.mean) for group in groups
+        ]
         divisible = [index for index, group in enumerate(groups) if group.first != group.last]
         if len(groups) < k and divisible:
             index = max(divisible, key=lambda candidate: groups[candidate].size)
@@ -72,7 +84,9 @@ def _settle(points: DataFrame, anchors: list[Point], k: int, tolerance: float) -
 def _starting_centres(points: DataFrame, k: int) -> list[Point]:
     def cell(name: str) -> Column:
         index = F.rint(F.col(name) * _CELLS_PER_UNIT)
-        return F.greatest(F.lit(-_OUTERMOST_CELL), F.least(index, F.lit(_OUTERMOST_CELL))).alias(f"cell_{name}")
+        return F.greatest(
+            F.lit(-_OUTERMOST_CELL), F.least(index, F.lit(_OUTERMOST_CELL))
+        ).alias(f"cell_{name}")
 
     grid = points.groupBy(cell("x"), cell("y")).agg(F.avg("x"), F.avg("y"), F.count("*")).collect()
     if not grid:
@@ -85,7 +99,9 @@ def _starting_centres(points: DataFrame, k: int) -> list[Point]:
     return sorted(map(tuple, centres.tolist()))
 
 
-def _cluster_grid(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _cluster_grid(
+    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """One weighted k-means++ attempt: its cost and its centres."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
@@ -102,5 +118,7 @@ def _cluster_grid(cells: np.ndarray, weights: np.ndarray, k: int, random: np.ran
         if np.array_equal(before, nearest):
             break
         for group in np.unique(nearest):
-            centres[group] = np.average(cells[nearest == group], axis=0, weights=weights[nearest == group])
+            centres[group] = np.average(
+                cells[nearest == group], axis=0, weights=weights[nearest == group]
+            )
     return float(weights @ distances(centres).min(axis=1)), centres

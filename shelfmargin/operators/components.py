@@ -22,7 +22,10 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 def _downward(edges: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
     """The distinct edges, stored, each leading from its larger to its smaller node."""
-    ends = [F.greatest(one_end, other_end).alias("child"), F.least(one_end, other_end).alias("parent")]
+    ends = [
+        F.greatest(one_end, other_end).alias("child"),
+        F.least(one_end, other_end).alias("parent"),
+    ]
     return materialize(edges.where(one_end != other_end).select(ends).distinct())
 
 
@@ -33,7 +36,9 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's children over to its lowest parent."""
     lowest = _lowest_parents(links).withColumnRenamed("child", "parent")
-    return _downward(hot_key_join(links, lowest, ["parent"]), F.col("child"), F.coalesce("lowest", "parent"))
+    return _downward(
+        hot_key_join(links, lowest, ["parent"]), F.col("child"), F.coalesce("lowest", "parent")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -45,5 +50,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent is on no other edge."""
     ends = links.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
-    nodes = ends.groupBy("node").agg(((F.max("is_child") == 1) & (F.count("*") > 1)).alias("unsettled"))
+    nodes = ends.groupBy("node").agg(
+        ((F.max("is_child") == 1) & (F.count("*") > 1)).alias("unsettled")
+    )
     return nodes.where("unsettled").isEmpty()

@@ -51,7 +51,9 @@ class Series:
         numbers = [_number(rows, name) for name in columns]
         labels = {"column_name": list(columns)}
         if subsets is not None:
-            numbers = [F.when(belongs, number) for belongs in subsets.values() for number in numbers]
+            numbers = [
+                F.when(belongs, number) for belongs in subsets.values() for number in numbers
+            ]
             labels = {
                 subset_label: [subset for subset in subsets for _ in columns],
                 "column_name": list(columns) * len(subsets),
@@ -65,7 +67,9 @@ class Series:
 
     def summarize(self, **aggregates: Column) -> DataFrame:
         """One row of aggregates per series that has values."""
-        return self.values.groupBy("series").agg(*[value.alias(name) for name, value in aggregates.items()])
+        return self.values.groupBy("series").agg(
+            *[value.alias(name) for name, value in aggregates.items()]
+        )
 
     def alongside(self, per_series: DataFrame) -> DataFrame:
         """The values, each next to the one row of its series."""
@@ -164,7 +168,9 @@ def density_curve(series: Series, points: int = 200, bins: int = 30) -> DataFram
     return series.named(
         every_point.join(F.broadcast(sums), ["series", "point_number"], "left"),
         "point_number",
-        (F.col("start").cast("double") + (F.col("point_number") - 1) * width / (points - 1)).alias("x"),
+        (
+            F.col("start").cast("double") + (F.col("point_number") - 1) * width / (points - 1)
+        ).alias("x"),
         flush_to_zero(height, 1e-9).alias("height"),
     )
 
@@ -176,7 +182,9 @@ def fences(series: Series) -> DataFrame:
         found = F.col(name)
         if not series.is_exact:
             return found["value"]
-        return found["lower"] + (found["upper"] - found["lower"]) * found["fraction"].cast("decimal(2,2)")
+        return found["lower"] + (
+            found["upper"] - found["lower"]
+        ) * found["fraction"].cast("decimal(2,2)")
 
     reach = (quartile("q3") - quartile("q1")) * F.lit(WHISKER_REACH)
     return exact_quantiles(series.values, "value", QUARTILES, by=["series"]).select(
@@ -200,7 +208,9 @@ def box_stats(series: Series) -> DataFrame:
         "high_outliers": F.count_if(high),
     }
     boxes = series.alongside(fences(series)).groupBy("series")
-    return series.named(boxes.agg(*[figure.alias(name) for name, figure in figures.items()]), *figures)
+    return series.named(
+        boxes.agg(*[figure.alias(name) for name, figure in figures.items()]), *figures
+    )
 
 
 def outliers(series: Series) -> DataFrame:
@@ -211,7 +221,10 @@ def outliers(series: Series) -> DataFrame:
         *series.values.drop("series", "value").columns,
         value.cast("double").alias("outlier_value"),
         F.when(low, "low").otherwise("high").alias("side"),
-        F.when(low, F.col("lower_fence")).otherwise(F.col("upper_fence")).cast("double").alias("fence"),
+        F.when(low, F.col("lower_fence"))
+        .otherwise(F.col("upper_fence"))
+        .cast("double")
+        .alias("fence"),
     )
 
 
@@ -237,18 +250,28 @@ def _kernel_sums(scaled: DataFrame, points: int) -> DataFrame:
     centre = F.rint(F.col("position") * _CELLS_PER_BANDWIDTH) / _CELLS_PER_BANDWIDTH
     centred = scaled.withColumns({"centre": centre, "d": F.col("position") - centre})
     d = F.col("d")
-    powers = accumulate([d] * (_EXPANSION_TERMS - 1), lambda power, by: power * by, initial=F.col("weight"))
+    powers = accumulate(
+        [d] * (_EXPANSION_TERMS - 1), lambda power, by: power * by, initial=F.col("weight")
+    )
     cells = (
         centred.withColumn("weight", F.exp(-d * d / 2))
         .groupBy("series", "spacing", "centre")
-        .agg(F.array([F.sum(power) / math.factorial(k) for k, power in enumerate(powers)]).alias("terms"))
+        .agg(
+            F.array(
+                [F.sum(power) / math.factorial(k) for k, power in enumerate(powers)]
+            ).alias("terms")
+        )
     )
 
     def point_at(offset: int) -> Column:
         index = F.floor((F.col("centre") + offset) / F.col("spacing"))
         return F.greatest(F.lit(0), F.least(index, F.lit(points - 1))).cast("int") + 1
 
-    near = cells.withColumn("point_number", F.explode(F.sequence(point_at(-_KERNEL_REACH), point_at(_KERNEL_REACH))))
+    near = cells.withColumn(
+        "point_number", F.explode(F.sequence(point_at(-_KERNEL_REACH), point_at(_KERNEL_REACH)))
+    )
     u = (F.col("point_number") - 1) * F.col("spacing") - F.col("centre")
     polynomial = F.aggregate(F.reverse("terms"), F.lit(0.0), lambda total, term: total * u + term)
-    return near.groupBy("series", "point_number").agg(F.sum(F.exp(-u * u / 2) * polynomial).alias("kernel_sum"))
+    return near.groupBy("series", "point_number").agg(
+        F.sum(F.exp(-u * u / 2) * polynomial).alias("kernel_sum")
+    )

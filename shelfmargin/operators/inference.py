@@ -28,17 +28,23 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.array([finite(F.col(name).cast("double")) for name in columns]).alias("numbers")
     ).withColumn("cell", F.explode(F.lit(cells)))
     left, right = (F.col("cell") / width).cast("int"), F.col("cell") % width
-    points = numbers.select("cell", F.get("numbers", left).alias("x"), F.get("numbers", right).alias("y"))
+    points = numbers.select(
+        "cell", F.get("numbers", left).alias("x"), F.get("numbers", right).alias("y")
+    )
 
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    bounded = F.when(left == right, 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(coefficient, F.lit(1.0))))
+    bounded = F.when(left == right, 1.0).otherwise(
+        F.greatest(F.lit(-1.0), F.least(coefficient, F.lit(1.0)))
+    )
     found = points.dropna().groupBy("cell").agg(
         F.count("*").alias("pair_count"),
         F.when(varies("x") & varies("y"), flush_to_zero(bounded, 1e-9)).alias("correlation"),
     )
 
     names = [
-        (x, y, min(i, j) * width + max(i, j)) for i, x in enumerate(columns) for j, y in enumerate(columns)
+        (x, y, min(i, j) * width + max(i, j))
+        for i, x in enumerate(columns)
+        for j, y in enumerate(columns)
     ]
     matrix = small_frame(rows.sparkSession, names, "column_x string, column_y string, cell int")
     return matrix.join(F.broadcast(found), "cell", "left").select(
@@ -56,9 +62,13 @@ def mean_confidence_interval(
         mean(value).alias("mean"),
         F.sqrt(sample_variance(value)).alias("std"),
     )
-    samples = samples.withColumn("t_critical", student_t.critical_value(confidence, F.col("value_count") - 1))
+    samples = samples.withColumn(
+        "t_critical", student_t.critical_value(confidence, F.col("value_count") - 1)
+    )
     reach = F.col("t_critical") * F.try_divide("std", F.sqrt("value_count"))
-    return samples.withColumns({"lower_bound": F.col("mean") - reach, "upper_bound": F.col("mean") + reach})
+    return samples.withColumns(
+        {"lower_bound": F.col("mean") - reach, "upper_bound": F.col("mean") + reach}
+    )
 
 
 def welch_t_test(
@@ -73,7 +83,9 @@ def welch_t_test(
     moments = rows.dropna(subset=[column]).agg(
         *[F.count(value).alias(f"{name}_count") for name, value in samples.items()],
         *[mean(value).alias(f"{name}_mean") for name, value in samples.items()],
-        F.array([F.try_divide(sample_variance(value), F.count(value)) for value in samples.values()]).alias("_errors"),
+        F.array(
+            [F.try_divide(sample_variance(value), F.count(value)) for value in samples.values()]
+        ).alias("_errors"),
     )
     a, b = F.col("_errors")[0], F.col("_errors")[1]
     difference = F.col(f"{first}_mean") - F.col(f"{second}_mean")

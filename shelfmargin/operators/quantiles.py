@@ -60,7 +60,9 @@ def exact_quantiles(
     largest = math.inf
     while largest > fan_out:
         undecided = F.when(F.col("_min") < F.col("_max"), F.col("_rows"))
-        cells, found = materialize_measuring(cells.where(wanted), cells=F.count("*"), largest=F.max(undecided))
+        cells, found = materialize_measuring(
+            cells.where(wanted), cells=F.count("*"), largest=F.max(undecided)
+        )
         largest = found["largest"] or 0
         if largest:
             cells = _split_cells(values, cells, by, fan_out, found["cells"] <= _BROADCAST_CELLS)
@@ -96,7 +98,9 @@ class _Rank:
         leftover = f"(_total - 1) % {bottom} * {top}"
         offset = f"(_total - 1) div {bottom} * {top} - _before"
         self.has_lower = f"{offset} + {leftover} div {bottom} BETWEEN 0 AND _rows - 1"
-        self.has_upper = f"{offset} + ({leftover} + {bottom - 1}) div {bottom} BETWEEN 0 AND _rows - 1"
+        self.has_upper = (
+            f"{offset} + ({leftover} + {bottom - 1}) div {bottom} BETWEEN 0 AND _rows - 1"
+        )
         self.fraction = f"{leftover} % {bottom} / {bottom}"
 
 
@@ -108,7 +112,9 @@ def _values(rows: DataFrame, column: str, by: list[str], weight: str | None) ->
     size = value.cast("double")
     cell = (F.signum(size) * F.log1p(F.abs(size)) * _CELLS_PER_LOG_UNIT).cast("int")
     repeats = F.col(weight) if weight else F.lit(1)
-    selected = rows.select(*by, value.alias("_value"), repeats.alias("_weight"), cell.alias("_cell"))
+    selected = rows.select(
+        *by, value.alias("_value"), repeats.alias("_weight"), cell.alias("_cell")
+    )
     return selected.dropna(subset=[*by, "_value"])
 
 
@@ -125,7 +131,10 @@ def _first_cells(values: DataFrame, by: list[str]) -> DataFrame:
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cells = values.groupBy(*by, "_cell").agg(*_tally())
     return cells.withColumns(
-        {"_before": F.sum("_rows").over(group) - F.col("_rows"), "_total": F.sum("_rows").over(whole)}
+        {
+            "_before": F.sum("_rows").over(group) - F.col("_rows"),
+            "_total": F.sum("_rows").over(whole),
+        }
     )
 
 

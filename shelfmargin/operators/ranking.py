@@ -22,7 +22,7 @@ def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
 def top_k_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
-    """The first ``k`` rows of each group. Spark cuts every partition to ``k`` before it shuffles."""
+    """The first ``k`` rows of each group. Spark drops the others before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
@@ -38,7 +38,9 @@ def with_running_totals(
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
         .select(
             "_range",
-            F.struct([F.sum(name).over(earlier_ranges).alias(name) for name in totals]).alias("_ahead"),
+            F.struct(
+                [F.sum(name).over(earlier_ranges).alias(name) for name in totals]
+            ).alias("_ahead"),
         )
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -71,7 +73,9 @@ def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
         F.lag("last.value").over(in_order).alias("_value_ahead"),
         F.lag("ties", default=0).over(in_order).alias("_ties_ahead"),
     )
-    tied = F.when(F.col(column).eqNullSafe(F.col("_value_ahead")), F.col("_ties_ahead")).otherwise(0)
+    tied = F.when(
+        F.col(column).eqNullSafe(F.col("_value_ahead")), F.col("_ties_ahead")
+    ).otherwise(0)
     rank = F.col("_ahead") - tied + F.rank().over(Window.partitionBy("_range").orderBy(descending))
     return _by_range(ranged, range_count, offsets).select(*rows.columns, rank.alias(name))
 

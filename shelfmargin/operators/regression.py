@@ -39,16 +39,22 @@ class _Trial:
 def linear_prediction(coefficients: Sequence[float], features: Sequence[str]) -> Column:
     """The intercept plus each feature times its coefficient."""
     intercept, *slopes = coefficients
-    terms = (F.col(name).cast("double") * slope for name, slope in zip(features, slopes, strict=True))
+    terms = (
+        F.col(name).cast("double") * slope for name, slope in zip(features, slopes, strict=True)
+    )
     return sum(terms, F.lit(intercept))
 
 
 def least_absolute_deviations(
-    rows: DataFrame, features: Sequence[str], target: str, tolerance: float = 0.005, slack: float = 0.001
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    tolerance: float = 0.005,
+    slack: float = 0.001,
 ) -> list[float]:
     """The intercept and one coefficient per feature; all 0 without complete rows.
 
-    The sum of absolute errors is at most ``1 + tolerance`` times the least possible, plus ``slack``.
+    The absolute errors sum to at most ``1 + tolerance`` times the least possible, plus ``slack``.
     """
     inputs = [F.lit(1.0), *[F.col(name).cast("double") for name in features]]
     named = [value.alias(f"x{index}") for index, value in enumerate(inputs)]
@@ -85,17 +91,25 @@ class _Sums:
     width: int
 
     def dot(self, vector: str) -> str:
-        return "(" + " + ".join(f"x{index} * {vector}[{index}]" for index in range(self.width)) + ")"
+        return (
+            "(" + " + ".join(f"x{index} * {vector}[{index}]" for index in range(self.width)) + ")"
+        )
 
     def inner(self, weight: str) -> Column:
         return F.array([F.expr(f"sum({weight} * x{index})") for index in range(self.width)])
 
     def outer(self, weight: str) -> Column:
-        return F.array([F.expr(f"sum({weight} * x{i} * x{j})") for i, j in zip(*np.triu_indices(self.width))])
+        return F.array(
+            [F.expr(f"sum({weight} * x{i} * x{j})") for i, j in zip(*np.triu_indices(self.width))]
+        )
 
 
 def _try_candidates(
-    points: DataFrame, sums: _Sums, candidates: list[np.ndarray], softness: float, earlier: _Trial | None
+    points: DataFrame,
+    sums: _Sums,
+    candidates: list[np.ndarray],
+    softness: float,
+    earlier: _Trial | None,
 ) -> tuple[_Trial, float]:
     """The best candidate, and the lower bound on all losses that the earlier trial proves.
 
@@ -112,7 +126,9 @@ def _try_candidates(
         F.lit(newton.tolist()).alias("newton"),
     ]
     choices = [
-        F.struct(F.lit(index).alias("choice"), F.lit(candidate.tolist()).alias("candidate"), *shared)
+        F.struct(
+            F.lit(index).alias("choice"), F.lit(candidate.tolist()).alias("candidate"), *shared
+        )
         for index, candidate in enumerate(candidates)
     ]
     errors = points.select("*", F.inline(F.array(choices))).selectExpr(
@@ -138,8 +154,12 @@ def _try_candidates(
 
 
 def _trial(row: Row, coefficients: np.ndarray, softness: float) -> _Trial:
-    matrices = [_symmetric(row[name], len(coefficients)) for name in ("curvature", "safe_curvature")]
-    return _Trial(coefficients, softness, row["loss"], row["smooth_loss"], np.array(row["descent"]), *matrices)
+    matrices = [
+        _symmetric(row[name], len(coefficients)) for name in ("curvature", "safe_curvature")
+    ]
+    return _Trial(
+        coefficients, softness, row["loss"], row["smooth_loss"], np.array(row["descent"]), *matrices
+    )
 
 
 def _symmetric(upper: Sequence[float], width: int) -> np.ndarray:

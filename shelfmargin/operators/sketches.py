@@ -16,7 +16,9 @@ _REGISTER_BITS = 15
 _TRACKED_VALUES = 10_000
 
 
-def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def approximate_quantiles(
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
     """One row per column and percent, with a value of the column at about that rank."""
     shares = [percent / 100 for percent in percents]
 
@@ -25,7 +27,8 @@ def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Seq
         return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(shares)))
 
     sketched = _sketch(rows, columns, estimates)
-    return sketched.select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent")).select(
+    each_percent = F.posexplode(F.lit(list(percents))).alias("index", "percent")
+    return sketched.select("*", each_percent).select(
         "column_name", "percent", "value_count", F.get("sketch", "index").alias("estimate")
     )
 
@@ -35,10 +38,14 @@ def approximate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> Data
 
     def sketch(value: Column) -> Column:
         # The sketch takes few types and skips empty text, so it is fed hashes.
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS))
+        return F.hll_sketch_estimate(
+            F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+        )
 
     estimate = F.least(count_or_zero("sketch"), "value_count")
-    return _sketch(rows, columns, sketch).select("column_name", "value_count", estimate.alias("distinct_estimate"))
+    return _sketch(rows, columns, sketch).select(
+        "column_name", "value_count", estimate.alias("distinct_estimate")
+    )
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
@@ -49,14 +56,24 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     if share < 35 / 16_384:
         raise ValueError("The share is too small for the sketch's error")
     floor = 0.9 * share
-    values = rows.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(math.ceil(2 / floor)), F.lit(_TRACKED_VALUES))
-    sketched = values.groupBy("column_name").agg(F.count("*").alias("value_count"), top.alias("top"))
-    listed = sketched.select("column_name", F.inline("top").alias("text_value", "count_estimate"), "value_count")
+    values = rows.unpivot([], list(columns), "column_name", "value").where(
+        F.col("value").isNotNull()
+    )
+    top = F.call_function(
+        "approx_top_k", F.col("value"), F.lit(math.ceil(2 / floor)), F.lit(_TRACKED_VALUES)
+    )
+    sketched = values.groupBy("column_name").agg(
+        F.count("*").alias("value_count"), top.alias("top")
+    )
+    listed = sketched.select(
+        "column_name", F.inline("top").alias("text_value", "count_estimate"), "value_count"
+    )
     return listed.where(F.col("count_estimate") >= floor * F.col("value_count"))
 
 
-def _sketch(rows: DataFrame, columns: Sequence[str], sketch: Callable[[Column], Column]) -> DataFrame:
+def _sketch(
+    rows: DataFrame, columns: Sequence[str], sketch: Callable[[Column], Column]
+) -> DataFrame:
     results = [
         F.struct(
             F.lit(name).alias("column_name"),

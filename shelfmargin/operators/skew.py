@@ -64,7 +64,9 @@ def hot_key_join(
     salted = rows.withColumn("_salt", _scatter(rows)).join(hot, keys, "left")
     salted = salted.withColumn("_salt", salt).drop("_salts")
     repeated = lookup.join(hot, keys, "left")
-    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    repeated = repeated.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    ).drop("_salts")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

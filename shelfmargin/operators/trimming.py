@@ -30,7 +30,9 @@ class _Remaining:
     total: Decimal | float
 
     def quartile_positions(self) -> list[Decimal]:
-        return [self.start + Decimal(quarters * (self.end - self.start - 1)) / 4 for quarters in (1, 3)]
+        return [
+            self.start + Decimal(quarters * (self.end - self.start - 1)) / 4 for quarters in (1, 3)
+        ]
 
 
 def trim_outliers_repeatedly(series: Series) -> DataFrame:
@@ -56,7 +58,9 @@ def trim_outliers_repeatedly(series: Series) -> DataFrame:
                 mean = float(rest.total / size)
                 _cut(rest, tails.get((index, True)), tails.get((index, False)))
                 removed = size - (rest.end - rest.start)
-                report.append((index, round_number, size, mean, *map(float, limits[index]), removed))
+                report.append(
+                    (index, round_number, size, mean, *map(float, limits[index]), removed)
+                )
                 if not removed:
                     del remaining[index]
 
@@ -65,13 +69,19 @@ def trim_outliers_repeatedly(series: Series) -> DataFrame:
 
 
 def _stretches(ranked: DataFrame, key: Column) -> dict:
-    found = ranked.groupBy(key).agg(F.min("start"), F.max("end"), F.sum(F.col("value") * F.col("rows")))
+    found = ranked.groupBy(key).agg(
+        F.min("start"), F.max("end"), F.sum(F.col("value") * F.col("rows"))
+    )
     return {group: _Remaining(*figures) for group, *figures in found.collect()}
 
 
-def _fences(ranked: DataFrame, remaining: dict[int, _Remaining]) -> dict[int, tuple[Decimal, Decimal]]:
+def _fences(
+    ranked: DataFrame, remaining: dict[int, _Remaining]
+) -> dict[int, tuple[Decimal, Decimal]]:
     positions = [position for rest in remaining.values() for position in rest.quartile_positions()]
-    around = " OR ".join(f"start <= {math.ceil(at)} AND `end` > {math.floor(at)}" for at in positions)
+    around = " OR ".join(
+        f"start <= {math.ceil(at)} AND `end` > {math.floor(at)}" for at in positions
+    )
     found = ranked.where(around).collect()
 
     def value_at(rank: int) -> Decimal:

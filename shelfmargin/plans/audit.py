@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from shelfmargin.functions.numbers import count_or_zero, money_or_zero, sum_money
 from shelfmargin.functions.text import collapse
-from shelfmargin.operators.cleaning import cast_numeric, collapse_whitespace, drop_missing, fill_missing
+from shelfmargin.operators.cleaning import (
+    cast_numeric,
+    collapse_whitespace,
+    drop_missing,
+    fill_missing,
+)
 from shelfmargin.operators.combining import add_up, side_by_side, union_labelled
 from shelfmargin.operators.quality import duplicate_counts, primary_key_violations, value_counts
 from shelfmargin.operators.skew import hot_key_join
 from shelfmargin.plans.publication import published_summary
 from shelfmargin.plans.summary import listed_summary
-from shelfmargin.plans.totals import LIST_TERMS, PURCHASE_LABELS, SALES_TOTALS, Totals, with_vendor_number
+from shelfmargin.plans.totals import LIST_TERMS, PURCHASE_LABELS, SALES_TOTALS, Totals
 from shelfmargin.schemas import MONEY_WIDE, SUMMARY_KEY
 from shelfmargin.scratch import materialize
 from shelfmargin.sources.tables import Sources
@@ -40,16 +45,21 @@ def duplicate_row_counts(sources: Sources) -> DataFrame:
 
 def clean_purchase_lines(purchases: DataFrame) -> DataFrame:
     """Complete, tidy and distinct purchase lines, without their load time."""
-    complete = drop_missing(purchases.drop("loaded_at"), [*SUMMARY_KEY, "po_number", "receiving_date"])
+    complete = drop_missing(
+        purchases.drop("loaded_at"), [*SUMMARY_KEY, "po_number", "receiving_date"]
+    )
     return collapse_whitespace(fill_missing(complete)).dropDuplicates()
 
 
 def spellings(summary: DataFrame) -> DataFrame:
     """Each distinct name and description, its tidy form, and how many share that form."""
     raw = F.col("text_value")
-    values = materialize(value_counts(summary, PURCHASE_LABELS).withColumn("clean_value", collapse(raw)))
+    values = materialize(
+        value_counts(summary, PURCHASE_LABELS).withColumn("clean_value", collapse(raw))
+    )
     form = ["column_name", "clean_value"]
-    return hot_key_join(values, values.groupBy(form).agg(F.count("*").alias("spelling_count")), form).select(
+    forms = values.groupBy(form).agg(F.count("*").alias("spelling_count"))
+    return hot_key_join(values, forms, form).select(
         "column_name",
         raw.alias("raw_value"),
         "clean_value",
@@ -87,7 +97,9 @@ def coverage(sources: Sources) -> DataFrame:
     def marked(table: DataFrame, name: str) -> DataFrame:
         return table.select(*SUMMARY_KEY, F.lit(True).alias(name))
 
-    bought, sold = lines(totals.purchased, "purchases", "purchase"), lines(totals.sold, "retail_sales", "sales")
+    bought, sold = lines(totals.purchased, "purchases", "purchase"), lines(
+        totals.sold, "retail_sales", "sales"
+    )
     keys = (
         side_by_side([bought, sold], SUMMARY_KEY)
         .join(marked(sources.purchase_prices, "is_listed").distinct(), SUMMARY_KEY, "left")
@@ -100,7 +112,9 @@ def coverage(sources: Sources) -> DataFrame:
         .when(F.col("is_published").isNull(), "rejected")
         .otherwise("published")
     )
-    tables = keys.withColumn("outcome", outcome).unpivot("outcome", ["purchases", "retail_sales"], "table_name", "lines")
+    tables = keys.withColumn("outcome", outcome).unpivot(
+        "outcome", ["purchases", "retail_sales"], "table_name", "lines"
+    )
     totals = tables.where(F.col("lines").isNotNull()).select("table_name", "outcome", "lines.*")
     return add_up(totals, ["table_name", "outcome"])
 
@@ -118,14 +132,20 @@ def variant_differences(listed: DataFrame, priced: DataFrame) -> DataFrame:
     def differs(figure: str) -> Column:
         return F.col(f"listed_{figure}") != F.col(f"priced_{figure}")
 
-    both = side_by_side([figures(listed, "listed"), figures(priced, "priced")], SUMMARY_KEY).fillna(0)
+    both = side_by_side(
+        [figures(listed, "listed"), figures(priced, "priced")], SUMMARY_KEY
+    ).fillna(0)
     difference = (
         F.when(F.col("priced_rows") == 0, "only_listed")
         .when(F.col("listed_rows") == 0, "only_priced")
         .when(differs("rows"), "row_count")
         .otherwise("amounts")
     )
-    columns = [f"{variant}_{figure}" for figure in ("rows", "purchases", "sales") for variant in ("listed", "priced")]
+    columns = [
+        f"{variant}_{figure}"
+        for figure in ("rows", "purchases", "sales")
+        for variant in ("listed", "priced")
+    ]
     different = both.where(differs("rows") | differs("purchases") | differs("sales"))
     return different.select(*SUMMARY_KEY, difference.alias("difference"), *columns)
 
@@ -133,7 +153,9 @@ def variant_differences(listed: DataFrame, priced: DataFrame) -> DataFrame:
 def reconcile_invoices(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     """What each purchase order delivered, next to what its vendor invoiced for it."""
     order = ["vendor_number", "po_number"]
-    received = drop_missing(purchases, order).groupBy(order).agg(*_line_totals("line_count", "received_"))
+    received = (
+        drop_missing(purchases, order).groupBy(order).agg(*_line_totals("line_count", "received_"))
+    )
     invoiced = drop_missing(invoices, order).groupBy(order).agg(
         *_line_totals("invoice_count", "invoiced_"), sum_money("freight").alias("freight")
     )

@@ -29,7 +29,9 @@ def brand_performance(rows: DataFrame) -> DataFrame:
     )
 
 
-def promotion_flags(rows: DataFrame, low: float = 0.15, high: float = 0.85, sales_cap: int = 8000) -> DataFrame:
+def promotion_flags(
+    rows: DataFrame, low: float = 0.15, high: float = 0.85, sales_cap: int = 8000
+) -> DataFrame:
     """Flag the brands with sales up to the ``low`` quantile and margins from the ``high`` one.
 
     ``below_sales_cap`` marks the brands of a close-up chart and has no effect on the flags.
@@ -41,12 +43,16 @@ def promotion_flags(rows: DataFrame, low: float = 0.15, high: float = 0.85, sale
         return exact_quantiles(brands, column, {"threshold": shares[column]}).first()["threshold"]
 
     sales, margin = run_concurrently(brands.sparkSession, threshold, shares)
-    needs_promotion = (F.col("total_sales_dollars") <= sales["lower"]) & (F.col("mean_margin") >= margin["upper"])
+    needs_promotion = (F.col("total_sales_dollars") <= sales["lower"]) & (
+        F.col("mean_margin") >= margin["upper"]
+    )
     flags = _flagged(brands, sales["value"], margin["value"], needs_promotion)
     return flags.withColumn("below_sales_cap", F.col("total_sales_dollars") < sales_cap)
 
 
-def approximate_promotion_flags(rows: DataFrame, low: float = 0.15, high: float = 0.85) -> DataFrame:
+def approximate_promotion_flags(
+    rows: DataFrame, low: float = 0.15, high: float = 0.85
+) -> DataFrame:
     """The same flags from thresholds that one scan estimates to within 0.03% of the ranks."""
     brands = materialize(brand_performance(rows))
     sales, margin = F.col("total_sales_dollars").cast("double"), F.col("mean_margin")
@@ -61,7 +67,9 @@ def promotion_candidates(flags: DataFrame) -> DataFrame:
     """The flagged brands, numbered from the lowest sales."""
     flagged = flags.where(F.col("promotion_flag") == NEEDS_PROMOTION)
     candidates = flagged.select("brand", "total_sales_dollars", "mean_margin")
-    return with_running_totals(candidates, ["total_sales_dollars", "brand"], {"place": F.lit(1)}).orderBy("place")
+    return with_running_totals(
+        candidates, ["total_sales_dollars", "brand"], {"place": F.lit(1)}
+    ).orderBy("place")
 
 
 def top_brands_by_sales(rows: DataFrame, k: int = 10) -> DataFrame:
@@ -73,9 +81,12 @@ def top_brands_by_sales(rows: DataFrame, k: int = 10) -> DataFrame:
 def sales_pareto_curve(rows: DataFrame) -> DataFrame:
     """All brands from the best seller down, with running sales and shares."""
     sales = F.col("total_sales_dollars")
-    brands, found = materialize_measuring(brand_performance(rows).drop("mean_margin"), total=F.sum(sales))
+    brands, found = materialize_measuring(
+        brand_performance(rows).drop("mean_margin"), total=F.sum(sales)
+    )
     total = F.lit(found["total"]).cast(MONEY_WIDE)
-    return with_running_totals(brands, _best_first(), {"place": F.lit(1), "running_sales": sales}).withColumns(
+    running = {"place": F.lit(1), "running_sales": sales}
+    return with_running_totals(brands, _best_first(), running).withColumns(
         {
             "running_sales": F.col("running_sales").cast(MONEY_WIDE),
             "sales_share": percent(sales, total, "null"),
@@ -90,21 +101,27 @@ def segments(rows: DataFrame, k: int = 4) -> DataFrame:
     scores = {"sales_score": F.log("total_sales_dollars"), "margin_score": F.col("mean_margin")}
     brands, moments = materialize_measuring(
         selling.withColumns(scores).select("brand", *scores),
-        **{name: F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in scores},
+        **{
+            name: F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in scores
+        },
     )
     standardized = {
         name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in moments.items()
     }
     clusters = k_means(brands.withColumns(standardized), "sales_score", "margin_score", k)
-    return clusters.withColumnsRenamed({"cluster": "segment", "centre_x": "centre_sales", "centre_y": "centre_margin"})
+    return clusters.withColumnsRenamed(
+        {"cluster": "segment", "centre_x": "centre_sales", "centre_y": "centre_margin"}
+    )
 
 
 def _best_first() -> list[Column]:
     return [F.desc("total_sales_dollars"), F.asc("brand")]
 
 
-def _flagged(brands: DataFrame, low_sales: float, high_margin: float, needs_promotion: Column) -> DataFrame:
+def _flagged(
+    brands: DataFrame, low_sales: float, high_margin: float, needs_promotion: Column
+) -> DataFrame:
     return brands.withColumns(
         {
             "low_sales_threshold": F.lit(low_sales).cast("double"),

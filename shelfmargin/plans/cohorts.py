@@ -14,7 +14,9 @@ from shelfmargin.scratch import materialize
 TOP, LOW = "top", "low"
 
 
-def sales_cohorts(rows: DataFrame, members: list[str] = SUMMARY_KEY, low: float = 0.25, high: float = 0.75) -> DataFrame:
+def sales_cohorts(
+    rows: DataFrame, members: list[str] = SUMMARY_KEY, low: float = 0.25, high: float = 0.75
+) -> DataFrame:
     """The rows with sales from the ``high`` quantile up, and those up to the ``low`` one.
 
     ``members`` names the columns that identify a row. Rows tied with a quantile all belong, and
@@ -23,7 +25,9 @@ def sales_cohorts(rows: DataFrame, members: list[str] = SUMMARY_KEY, low: float
     rows = materialize(rows.select(*members, "total_sales_dollars", "profit_margin"))
     found = exact_quantiles(rows, "total_sales_dollars", {TOP: high, LOW: low}).first()
     sales = F.col("total_sales_dollars")
-    cohorts = F.array(F.when(sales >= found[TOP]["upper"], TOP), F.when(sales <= found[LOW]["lower"], LOW))
+    cohorts = F.array(
+        F.when(sales >= found[TOP]["upper"], TOP), F.when(sales <= found[LOW]["lower"], LOW)
+    )
     threshold = F.when(F.col("cohort") == TOP, found[TOP]["value"]).otherwise(found[LOW]["value"])
     return (
         rows.select(F.explode(cohorts).alias("cohort"), "*")
@@ -34,12 +38,16 @@ def sales_cohorts(rows: DataFrame, members: list[str] = SUMMARY_KEY, low: float
 
 def vendor_cohorts(summary: DataFrame) -> DataFrame:
     """The cohorts of whole vendors that sold anything, each with its overall margin."""
-    return sales_cohorts(profit_margins(summary).where(F.col("total_sales_dollars") > 0), ["vendor_name"])
+    return sales_cohorts(
+        profit_margins(summary).where(F.col("total_sales_dollars") > 0), ["vendor_name"]
+    )
 
 
 def margin_intervals(cohorts: DataFrame, confidence: float = 0.95) -> DataFrame:
     intervals = mean_confidence_interval(cohorts, "profit_margin", ["cohort"], confidence)
-    return intervals.withColumnsRenamed({"value_count": "member_count", "mean": "mean_margin", "std": "std_margin"})
+    return intervals.withColumnsRenamed(
+        {"value_count": "member_count", "mean": "mean_margin", "std": "std_margin"}
+    )
 
 
 def margin_test(cohorts: DataFrame, alpha: float = 0.05) -> DataFrame:

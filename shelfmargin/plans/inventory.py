@@ -39,7 +39,9 @@ def unsold_capital(rows: DataFrame, k: int = 10) -> DataFrame:
 
 def never_sold_stock(summary: DataFrame, purchases: DataFrame) -> DataFrame:
     """Goods bought but never sold, which the profitable rows hide, with their receipt dates."""
-    unsold = summary.where((F.col("total_sales_quantity") == 0) & (F.col("total_purchase_quantity") > 0))
+    unsold = summary.where(
+        (F.col("total_sales_quantity") == 0) & (F.col("total_purchase_quantity") > 0)
+    )
     receipts = purchases.where(F.col("quantity") > 0).groupBy(SUMMARY_KEY).agg(
         F.min("receiving_date").alias("first_received"),
         F.max("receiving_date").alias("last_received"),
@@ -67,11 +69,18 @@ def stock_aging(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     )
     sold = with_vendor_number(sales).groupBy(SUMMARY_KEY).agg(F.sum("sales_quantity").alias("sold"))
 
-    received_so_far = F.sum("quantity").over(Window.partitionBy(SUMMARY_KEY).orderBy("receiving_date"))
+    received_so_far = F.sum("quantity").over(
+        Window.partitionBy(SUMMARY_KEY).orderBy("receiving_date")
+    )
     left = F.least("quantity", received_so_far - F.greatest("sold", F.lit(0)))
-    remainders = lots.join(sold, SUMMARY_KEY, "left").withColumn("left", left).where(F.col("left") > 0)
-    return remainders.groupBy("vendor_number", month_of("receiving_date").alias("received_month")).agg(
+    remainders = (
+        lots.join(sold, SUMMARY_KEY, "left").withColumn("left", left).where(F.col("left") > 0)
+    )
+    month = month_of("receiving_date").alias("received_month")
+    return remainders.groupBy("vendor_number", month).agg(
         F.count_distinct("brand").alias("brand_count"),
         F.sum("left").alias("unsold_quantity"),
-        F.sum(F.col("dollars").cast("double") * F.col("left") / F.col("quantity")).alias("unsold_value"),
+        F.sum(
+            F.col("dollars").cast("double") * F.col("left") / F.col("quantity")
+        ).alias("unsold_value"),
     )

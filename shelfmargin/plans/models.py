@@ -35,7 +35,9 @@ def bulk_discounts(purchases: DataFrame) -> DataFrame:
     Centring each brand on its own means is the same as fitting one constant per brand, so the
     slope is a ratio of sums of the brands' moments.
     """
-    lines = purchases.dropna(subset=SUMMARY_KEY).where((F.col("quantity") > 0) & (F.col("purchase_price") > 0))
+    lines = purchases.dropna(subset=SUMMARY_KEY).where(
+        (F.col("quantity") > 0) & (F.col("purchase_price") > 0)
+    )
     logs = lines.withColumns({"x": F.log("quantity"), "y": F.log("purchase_price")})
     brands = logs.groupBy(SUMMARY_KEY).agg(
         F.count("*").alias("lines"),
@@ -55,7 +57,9 @@ def price_elasticities(sales: DataFrame) -> DataFrame:
 
     Lines are first reduced to one row per brand and price; the fit weighs those by their lines.
     """
-    lines = sales.where(F.col("brand").isNotNull() & (F.col("sales_quantity") > 0) & (F.col("sales_price") > 0))
+    lines = sales.where(
+        F.col("brand").isNotNull() & (F.col("sales_quantity") > 0) & (F.col("sales_price") > 0)
+    )
     logs = lines.withColumns({"x": F.log("sales_price"), "y": F.log("sales_quantity")})
     brands = logs.groupBy("brand").agg(
         F.count("*").alias("line_count"),
@@ -77,7 +81,9 @@ def price_elasticities(sales: DataFrame) -> DataFrame:
 
 def freight_expectations(invoices: DataFrame, suspicious_factor: float = 3) -> DataFrame:
     """Each invoice with the freight that is usual for its size, flagged if it is far above."""
-    usable = invoices.where((F.col("quantity") > 0) & (F.col("dollars") > 0) & (F.col("freight") > 0))
+    usable = invoices.where(
+        (F.col("quantity") > 0) & (F.col("dollars") > 0) & (F.col("freight") > 0)
+    )
     sizes = ["quantity", "dollars"]
     coefficients = least_absolute_deviations(usable, sizes, "freight")
     expected = linear_prediction(coefficients, sizes)
@@ -86,13 +92,18 @@ def freight_expectations(invoices: DataFrame, suspicious_factor: float = 3) -> D
         "po_number",
         *sizes,
         "freight",
-        *[F.lit(value).alias(name) for name, value in zip(["base_charge", "per_bottle", "per_dollar"], coefficients)],
+        *[
+            F.lit(value).alias(name)
+            for name, value in zip(["base_charge", "per_bottle", "per_dollar"], coefficients)
+        ],
         expected.alias("expected_freight"),
         (F.col("freight") > suspicious_factor * expected).alias("suspicious"),
     )
 
 
-def sales_forecast(sales: DataFrame, start: date, months: int = 3, memory: float = 0.9) -> DataFrame:
+def sales_forecast(
+    sales: DataFrame, start: date, months: int = 3, memory: float = 0.9
+) -> DataFrame:
     """Forecast each vendor's sales for the months from ``start``, using only earlier months.
 
     A single vendor's months are too noisy to show a season. So the whole market is forecast, as
@@ -104,21 +115,34 @@ def sales_forecast(sales: DataFrame, start: date, months: int = 3, memory: float
     offset, dollars = F.col("offset"), F.col("sales_dollars")
     history = materialize(
         monthly_sales(sales.dropna(subset="vendor_no"), "vendor_no")
-        .select("vendor_no", F.months_between("sales_month", F.lit(first)).cast("int").alias("offset"), dollars)
+        .select(
+            "vendor_no",
+            F.months_between("sales_month", F.lit(first)).cast("int").alias("offset"),
+            dollars,
+        )
         .where(offset < months)
     )
-    market = dict(history.where(offset < 0).groupBy(offset).agg(F.sum(dollars).cast("double")).collect())
+    market = dict(
+        history.where(offset < 0).groupBy(offset).agg(F.sum(dollars).cast("double")).collect()
+    )
     latest = max(market, default=0)
     # Whole-number weights keep the vendors' sums exact, so that reruns give identical forecasts.
     weights = {past: round(10**6 * memory ** (latest - past)) for past in sorted(market)}
     weighted_market = sum(weight * market[past] for past, weight in weights.items())
-    weight = F.try_element_at(F.map_from_arrays(F.lit([0, *weights]), F.lit([0, *weights.values()])), offset)
+    weight = F.try_element_at(
+        F.map_from_arrays(F.lit([0, *weights]), F.lit([0, *weights.values()])), offset
+    )
 
-    outlook = [_market_forecast(market, ahead) / weighted_market if weighted_market > 0 else 0.0 for ahead in range(months)]
+    outlook = [
+        _market_forecast(market, ahead) / weighted_market if weighted_market > 0 else 0.0
+        for ahead in range(months)
+    ]
     vendors = history.groupBy("vendor_no").agg(
         F.sum(F.when(offset < 0, dollars)).cast("double").alias("past"),
         F.sum(weight * dollars).cast("double").alias("weighted"),
-        F.array([money_or_zero(F.sum(F.when(offset == ahead, dollars))) for ahead in range(months)]).alias("actual"),
+        F.array(
+            [money_or_zero(F.sum(F.when(offset == ahead, dollars))) for ahead in range(months)]
+        ).alias("actual"),
     )
     return (
         vendors.where(F.col("past").isNotNull())
@@ -128,7 +152,9 @@ def sales_forecast(sales: DataFrame, start: date, months: int = 3, memory: float
             F.add_months(F.lit(first), "ahead").alias("forecast_month"),
             "actual_dollars",
             F.try_divide("past", F.lit(len(market))).alias("baseline_dollars"),
-            (F.greatest("weighted", F.lit(0.0)) * F.get(F.lit(outlook), "ahead")).alias("forecast_dollars"),
+            (F.greatest("weighted", F.lit(0.0)) * F.get(F.lit(outlook), "ahead")).alias(
+                "forecast_dollars"
+            ),
         )
     )
 
@@ -156,8 +182,14 @@ def slow_mover_scores(summary: DataFrame, held_out: Column) -> DataFrame:
     if found["slow"] in (0, found["trained"]):
         return rows.select(*result, F.lit(overall).alias("slow_probability"))
 
-    vendors = rows.where(trains).groupBy("vendor_number").agg(F.count("*").alias("known"), F.count_if(is_slow).alias("slow"))
-    rows = salted_join(rows, vendors, ["vendor_number"], spread_by="brand").fillna({"known": 0, "slow": 0})
+    vendors = (
+        rows.where(trains)
+        .groupBy("vendor_number")
+        .agg(F.count("*").alias("known"), F.count_if(is_slow).alias("slow"))
+    )
+    rows = salted_join(rows, vendors, ["vendor_number"], spread_by="brand").fillna(
+        {"known": 0, "slow": 0}
+    )
 
     def vendor_share(slow: Column, known: Column) -> Column:
         return (slow + _PRIOR_ROWS * overall) / (known + _PRIOR_ROWS)
@@ -180,5 +212,7 @@ def _market_forecast(market: dict[int, float], ahead: int) -> float:
     if ahead - 12 not in market:
         return max(sum(sorted(market.values())) / len(market), 0.0)
     compared = sorted(past for past in market if past - 12 in market)[-12:]
-    now, before = sum(market[past] for past in compared), sum(market[past - 12] for past in compared)
+    now, before = sum(market[past] for past in compared), sum(
+        market[past - 12] for past in compared
+    )
     return max(market[ahead - 12] * (now / before if before > 0 else 1), 0.0)

@@ -25,7 +25,9 @@ from shelfmargin.schemas import MONEY, SUMMARY_KEY, SUMMARY_SCHEMA, SUMMARY_TEXT
 
 _DECIMALS = [column.name for column in SUMMARY_SCHEMA if column.dataType == MONEY]
 _ROW_FAULTS = {
-    "text_too_long": " OR ".join(f"char_length({name}) > {SUMMARY_TEXT_LENGTH}" for name in PURCHASE_LABELS),
+    "text_too_long": " OR ".join(
+        f"char_length({name}) > {SUMMARY_TEXT_LENGTH}" for name in PURCHASE_LABELS
+    ),
     "number_out_of_range": " OR ".join(f"{name} IS NULL" for name in _DECIMALS),
 }
 
@@ -65,7 +67,9 @@ def declared(rows: DataFrame, *more: Column | str) -> DataFrame:
     spent, earned = values["total_purchase_dollars"], values["total_sales_dollars"]
     values["gross_profit"] = profit = fit("total_sales_dollars - total_purchase_dollars")
     values["profit_margin"] = quotient(f"cast({profit} * 100 AS decimal(17,4))", earned)
-    values["stock_turnover"] = quotient("cast(total_sales_quantity AS decimal(19,0))", "total_purchase_quantity")
+    values["stock_turnover"] = quotient(
+        "cast(total_sales_quantity AS decimal(19,0))", "total_purchase_quantity"
+    )
     values["sales_to_purchase_ratio"] = quotient(earned, spent)
     return rows.select(*[F.expr(f"{value} AS {name}") for name, value in values.items()], *more)
 
@@ -88,7 +92,9 @@ def _unambiguous_keys(totals: Totals) -> DataFrame:
         "sales": (totals.sold, SALES_TOTALS, []),
     }
     variants = union_all(
-        fill_missing(rows.dropna(subset=SUMMARY_KEY)).select(*SUMMARY_KEY, F.struct(columns).alias(side), *more)
+        fill_missing(rows.dropna(subset=SUMMARY_KEY)).select(
+            *SUMMARY_KEY, F.struct(columns).alias(side), *more
+        )
         for side, (rows, columns, more) in sides.items()
     )
     parts = [*sides, "times_listed"]
@@ -105,4 +111,6 @@ def _unambiguous_keys(totals: Totals) -> DataFrame:
         & (F.col("one_times_listed") | nothing_to_scale)
         & (F.col("one_sales") | F.col("sales").isNull())
     )
-    return count_once_per_listing(single.select(*SUMMARY_KEY, "purchase.*", "entry.*", "sales.*", "times_listed"))
+    return count_once_per_listing(
+        single.select(*SUMMARY_KEY, "purchase.*", "entry.*", "sales.*", "times_listed")
+    )

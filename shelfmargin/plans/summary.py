@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.measures import kpis
-from shelfmargin.operators.cleaning import cast_numeric, collapse_whitespace, fill_missing, trim_strings
+from shelfmargin.operators.cleaning import (
+    cast_numeric,
+    collapse_whitespace,
+    fill_missing,
+    trim_strings,
+)
 from shelfmargin.operators.ranking import with_rank
 from shelfmargin.operators.skew import arrange_by_key, salted_join
 from shelfmargin.plans.totals import (
@@ -62,7 +67,9 @@ def priced_summary(sources: Sources) -> DataFrame:
     """The uncleaned priced variant. A brand's sales repeat in full for each price paid."""
     purchased = priced_purchase_totals(sources.purchases, sources.purchase_prices, PURCHASE_LABELS)
     sold = sales_totals(with_vendor_number(sources.retail_sales), SUMMARY_KEY)
-    return attach_freight(purchased.join(sold, SUMMARY_KEY, "left"), freight_totals(sources.vendor_invoice))
+    return attach_freight(
+        purchased.join(sold, SUMMARY_KEY, "left"), freight_totals(sources.vendor_invoice)
+    )
 
 
 def priced_kpis(summary: DataFrame) -> DataFrame:

@@ -17,7 +17,12 @@ from shelfmargin.sources.tables import Sources
 PURCHASE_LABELS = ["vendor_name", "description"]
 PURCHASE_TOTALS = ["total_purchase_quantity", "total_purchase_dollars"]
 LIST_TERMS = ["purchase_price", "actual_price", "volume"]
-SALES_TOTALS = ["total_sales_quantity", "total_sales_dollars", "total_excise_tax", "total_sales_price"]
+SALES_TOTALS = [
+    "total_sales_quantity",
+    "total_sales_dollars",
+    "total_excise_tax",
+    "total_sales_price",
+]
 PURCHASE_COLUMNS = ["vendor_number", *PURCHASE_LABELS, "brand", *LIST_TERMS, *PURCHASE_TOTALS]
 
 
@@ -43,7 +48,9 @@ def sales_totals(sales: DataFrame, by: list[str], *more: Column) -> DataFrame:
 
 def freight_totals(invoices: DataFrame) -> DataFrame:
     """The freight that each vendor has invoiced, repeated invoices included."""
-    return invoices.groupBy("vendor_number").agg(sum_money("freight").alias("total_additional_charges"))
+    return invoices.groupBy("vendor_number").agg(
+        sum_money("freight").alias("total_additional_charges")
+    )
 
 
 def listings(prices: DataFrame, by: list[str]) -> DataFrame:

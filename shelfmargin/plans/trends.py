@@ -20,7 +20,9 @@ def monthly_sales_trend(sales: DataFrame) -> DataFrame:
     """Monthly sales with growth on the calendar month before, and an index of the season."""
     dollars, month = F.col("sales_dollars"), F.col("sales_month")
     in_order = Window.orderBy(month)
-    previous = F.when(F.lag(month).over(in_order) == F.add_months(month, -1), F.lag(dollars).over(in_order))
+    previous = F.when(
+        F.lag(month).over(in_order) == F.add_months(month, -1), F.lag(dollars).over(in_order)
+    )
 
     season, always = Window.partitionBy(F.month(month)), Window.partitionBy()
     seasonal_index = ratio(
@@ -28,7 +30,10 @@ def monthly_sales_trend(sales: DataFrame) -> DataFrame:
         F.sum(dollars).over(always) * F.count("*").over(season),
         "null",
     )
-    trend = {"growth_percent": percent(dollars - previous, previous, "null"), "seasonal_index": seasonal_index}
+    trend = {
+        "growth_percent": percent(dollars - previous, previous, "null"),
+        "seasonal_index": seasonal_index,
+    }
     return monthly_sales(sales).withColumns(trend).orderBy(month)
 
 
@@ -36,7 +41,9 @@ def daily_vendor_sales(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Totals per vendor and day of sale, with the part that was loaded late. Batch or stream."""
     is_late = F.datediff(F.col("loaded_at").cast("date"), "sales_date") > late_after_days
     day = ["vendor_no", "sales_date"]
-    lines = sales.dropna(subset=day).withColumn("late_dollars", F.when(is_late, F.col("sales_dollars")))
+    lines = sales.dropna(subset=day).withColumn(
+        "late_dollars", F.when(is_late, F.col("sales_dollars"))
+    )
     return lines.groupBy(day).agg(
         *_line_totals(),
         money_or_zero(sum_money("excise_tax")).alias("excise_tax"),
@@ -48,7 +55,9 @@ def daily_vendor_sales(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
 def vendor_monthly_kpis(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     """Each vendor's monthly purchases and sales, with profit, margin and turnover to date."""
     lines = _movements(purchases, sales).dropna(subset=["vendor_number", "day"])
-    months = lines.groupBy("vendor_number", month_of("day").alias("kpi_month")).agg(*_movement_totals())
+    months = lines.groupBy("vendor_number", month_of("day").alias("kpi_month")).agg(
+        *_movement_totals()
+    )
 
     def to_date(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("vendor_number").orderBy("kpi_month"))
@@ -68,7 +77,9 @@ def running_kpis(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     One aggregation over both kinds of line replaces a join, so a sale may arrive first.
     """
     lines = _movements(purchases, sales).dropna(subset=SUMMARY_KEY)
-    totals = lines.groupBy(SUMMARY_KEY).agg(*_movement_totals(), F.bool_or("is_purchase").alias("was_bought"))
+    totals = lines.groupBy(SUMMARY_KEY).agg(
+        *_movement_totals(), F.bool_or("is_purchase").alias("was_bought")
+    )
     return totals.where("was_bought").drop("was_bought").withColumns(kpis(prefix=""))
 
 
@@ -89,7 +100,9 @@ def _movements(purchases: DataFrame, sales: DataFrame) -> DataFrame:
         F.col("dollars").alias("purchase_dollars"),
         F.lit(True).alias("is_purchase"),
     )
-    sold = with_vendor_number(sales).select(*SUMMARY_KEY, F.col("sales_date").alias("day"), "sales_quantity", "sales_dollars")
+    sold = with_vendor_number(sales).select(
+        *SUMMARY_KEY, F.col("sales_date").alias("day"), "sales_quantity", "sales_dollars"
+    )
     return union_all([bought, sold])
 
 

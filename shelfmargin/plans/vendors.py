@@ -30,12 +30,16 @@ def vendor_totals(rows: DataFrame) -> DataFrame:
 
 def top_vendors_by_sales(rows: DataFrame, k: int = 10) -> DataFrame:
     top = top_k(vendor_totals(rows), [F.desc("total_sales_dollars"), "vendor_name"], k)
-    return top.select("vendor_name", "total_sales_dollars", _label("total_sales_dollars", "sales"), "place")
+    return top.select(
+        "vendor_name", "total_sales_dollars", _label("total_sales_dollars", "sales"), "place"
+    )
 
 
 def low_performing_vendors(rows: DataFrame, k: int = 10) -> DataFrame:
     lowest = top_k(vendor_totals(rows), ["total_sales_dollars", "vendor_name"], k)
-    return lowest.select("vendor_name", "total_sales_dollars", "total_purchase_dollars", "gross_profit", "place")
+    return lowest.select(
+        "vendor_name", "total_sales_dollars", "total_purchase_dollars", "gross_profit", "place"
+    )
 
 
 def profit_margins(rows: DataFrame) -> DataFrame:
@@ -48,7 +52,9 @@ def purchase_shares(rows: DataFrame) -> DataFrame:
     """Vendor totals with each one's percentage of all purchases, at two decimals."""
     spent = F.col("total_purchase_dollars")
     vendors, found = materialize_measuring(vendor_totals(rows), total=F.sum(spent))
-    return vendors.withColumn("purchase_share", rounded_percent(spent, F.lit(found["total"]).cast(MONEY_WIDE)))
+    return vendors.withColumn(
+        "purchase_share", rounded_percent(spent, F.lit(found["total"]).cast(MONEY_WIDE))
+    )
 
 
 def purchase_pareto(shares: DataFrame, k: int = 10) -> DataFrame:
@@ -85,7 +91,9 @@ def procurement_concentration(pareto: DataFrame) -> DataFrame:
 
 def scorecard(summary: DataFrame, promotion_flags: DataFrame) -> DataFrame:
     """One row per vendor number with its sales, profit, freight, stock and promotion needs."""
-    promoted = promotion_flags.where(F.col("promotion_flag") == NEEDS_PROMOTION).select("brand", "promotion_flag")
+    promoted = promotion_flags.where(F.col("promotion_flag") == NEEDS_PROMOTION).select(
+        "brand", "promotion_flag"
+    )
     figures = {
         "brand_count": F.count("*"),
         "profitable_brands": F.count_if(is_profitable()),
@@ -99,10 +107,15 @@ def scorecard(summary: DataFrame, promotion_flags: DataFrame) -> DataFrame:
     by_spelling = (
         hot_key_join(summary, promoted, ["brand"])
         .groupBy("vendor_number", "vendor_name")
-        .agg(F.max("total_additional_charges").alias("freight"), *[figure.alias(name) for name, figure in figures.items()])
+        .agg(
+            F.max("total_additional_charges").alias("freight"),
+            *[figure.alias(name) for name, figure in figures.items()],
+        )
     )
     vendors = by_spelling.groupBy("vendor_number").agg(
-        F.min_by("vendor_name", F.struct(-F.col("brand_count"), "vendor_name")).alias("vendor_name"),
+        F.min_by(
+            "vendor_name", F.struct(-F.col("brand_count"), "vendor_name")
+        ).alias("vendor_name"),
         F.max("freight").alias("freight"),
         *[F.sum(name).cast(by_spelling.schema[name].dataType).alias(name) for name in figures],
     )
@@ -132,11 +145,15 @@ def identity_groups(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     columns = ["vendor_number", "vendor_name"]
     written = purchases.select(columns).union(with_vendor_number(sales).select(columns))
     name = F.nullif(F.lower(collapse(F.col("vendor_name"))), F.lit("")).alias("name")
-    names = materialize(written.dropna(subset="vendor_number").distinct().select("vendor_number", name).distinct())
+    names = materialize(
+        written.dropna(subset="vendor_number").distinct().select("vendor_number", name).distinct()
+    )
 
     named = names.dropna()
     first_users = named.groupBy("name").agg(F.min("vendor_number").alias("first_user"))
-    roots = connected_components(hot_key_join(named, first_users, ["name"]), "vendor_number", "first_user")
+    roots = connected_components(
+        hot_key_join(named, first_users, ["name"]), "vendor_number", "first_user"
+    )
 
     vendors = materialize(
         names.groupBy("vendor_number")
@@ -144,7 +161,9 @@ def identity_groups(purchases: DataFrame, sales: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("node", "vendor_number"), "vendor_number", "left")
         .withColumn("group_id", F.coalesce("root", "vendor_number"))
     )
-    groups = vendors.groupBy("group_id").agg(F.count("*").alias("group_size"), F.min("first_name").alias("group_name"))
+    groups = vendors.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.min("first_name").alias("group_name")
+    )
     return hot_key_join(vendors, groups, ["group_id"]).select(
         "vendor_number", "group_id", "group_size", "name_count", "group_name"
     )

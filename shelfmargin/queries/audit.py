@@ -24,19 +24,25 @@ def source_catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return profile_tables(catalog_tables(spark, database), Warehouse.scratch(spark))
 
 
-def vendor_drilldown(spark: SparkSession, data_dir: str, vendor: int = SPOT_CHECK_VENDOR) -> DataFrame:
+def vendor_drilldown(
+    spark: SparkSession, data_dir: str, vendor: int = SPOT_CHECK_VENDOR
+) -> DataFrame:
     """One vendor's purchases, sales and list prices side by side for each brand."""
     return exploration.vendor_drilldown(Sources.from_folder(spark, data_dir), vendor)
 
 
-def vendor_invoice_slice(spark: SparkSession, data_dir: str, vendor: int = SPOT_CHECK_VENDOR) -> DataFrame:
+def vendor_invoice_slice(
+    spark: SparkSession, data_dir: str, vendor: int = SPOT_CHECK_VENDOR
+) -> DataFrame:
     """All invoices of one vendor as they are stored, repeats included."""
     invoices = exploration.vendor_slice(read_table(spark, data_dir, "vendor_invoice"), vendor)
-    return invoices.select("vendor_number", "po_number", "invoice_date", "quantity", "dollars", "freight")
+    return invoices.select(
+        "vendor_number", "po_number", "invoice_date", "quantity", "dollars", "freight"
+    )
 
 
 def summary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that cannot be published because they repeat, and what differs between their rows."""
+    """The repeated keys, which cannot be published, and what differs between their rows."""
     return audit.key_violations(summary_kpis(spark, data_dir))
 
 
@@ -58,7 +64,9 @@ def purchase_lines_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_values_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """What tidying white space does to each name and description of the priced summary."""
     sources = Sources.from_folder(spark, data_dir)
-    return audit.spellings(priced_purchase_totals(sources.purchases, sources.purchase_prices, PURCHASE_LABELS))
+    return audit.spellings(
+        priced_purchase_totals(sources.purchases, sources.purchase_prices, PURCHASE_LABELS)
+    )
 
 
 def volume_cast_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -118,7 +118,9 @@ def unsold_capital_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def never_sold_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published goods that were bought but never sold."""
-    return inventory.never_sold_stock(published_rows(spark, data_dir), read_table(spark, data_dir, "purchases"))
+    return inventory.never_sold_stock(
+        published_rows(spark, data_dir), read_table(spark, data_dir, "purchases")
+    )
 
 
 def unsold_stock_aging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,15 @@ def _half_even(top: str, bottom: str) -> str:
 
 
 def _label(amount: str) -> str:
-    return f"""CASE WHEN {amount} >= 1000000 THEN ' ' || {_half_even(units(amount), "100000000")} || ' M'
+    return f"""CASE
+    WHEN {amount} >= 1000000 THEN ' ' || {_half_even(units(amount), "100000000")} || ' M'
     WHEN {amount} >= 1000 THEN ' ' || {_half_even(units(amount), "100000")} || ' K'
     ELSE {_half_even(units(amount), "100")}::VARCHAR END"""
 
 
 def _first_ten(rows: str, order: str) -> str:
-    return f"SELECT *, row_number() OVER (ORDER BY {order})::INT AS place FROM ({rows}) QUALIFY place <= 10"
+    place = f"row_number() OVER (ORDER BY {order})::INT"
+    return f"SELECT *, {place} AS place FROM ({rows}) QUALIFY place <= 10"
 
 
 def _vendor_totals(rows: str) -> str:
@@ -98,12 +100,14 @@ FROM (
     FROM ({_vendor_totals(PROFITABLE_ROWS)}))
 """
 
+_BY_SHARE = "purchase_share DESC, total_purchase_dollars DESC, vendor_name"
+
 PURCHASE_PARETO = f"""
 SELECT vendor_name, place, total_purchase_dollars, purchase_share,
     sum(purchase_share) OVER (ORDER BY place)::DECIMAL(12,2) AS cumulative_share,
     {_label("total_purchase_dollars")} AS purchase_label, {_label("gross_profit")} AS profit_label,
     {_label("total_sales_dollars")} AS sales_label
-FROM ({_first_ten(VENDOR_PURCHASE_SHARES, "purchase_share DESC, total_purchase_dollars DESC, vendor_name")})
+FROM ({_first_ten(VENDOR_PURCHASE_SHARES, _BY_SHARE)})
 """
 
 PROCUREMENT_CONCENTRATION = f"""
@@ -198,7 +202,8 @@ LOW_TURNOVER_VENDORS = _first_ten(
 )
 
 _UNSOLD_BY_VENDOR = f"""
-SELECT vendor_name, sum({_UNSOLD}) AS unsold_value, sum(sum({_UNSOLD})) OVER () AS total_unsold_value
+SELECT vendor_name, sum({_UNSOLD}) AS unsold_value,
+    sum(sum({_UNSOLD})) OVER () AS total_unsold_value
 FROM ({PROFITABLE_ROWS}) GROUP BY vendor_name
 """
 
@@ -246,7 +251,9 @@ SELECT cohort, vendor_number, brand, total_sales_dollars, profit_margin, thresho
 WHERE if(cohort = 'top', total_sales_dollars >= threshold, total_sales_dollars <= threshold)
 """
 
-_MARGINS = f"SELECT cohort, profit_margin AS value, {units('profit_margin')} AS units FROM ({SALES_COHORTS})"
+_MARGINS = f"""
+SELECT cohort, profit_margin AS value, {units("profit_margin")} AS units FROM ({SALES_COHORTS})
+"""
 
 COHORT_MARGIN_DISTRIBUTIONS = f"""
 SELECT cohort, 'histogram' AS series, bin_number AS point_number, (bin_low + bin_high) / 2 AS x,

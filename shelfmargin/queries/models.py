@@ -27,14 +27,18 @@ def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.freight_expectations(read_table(spark, data_dir, "vendor_invoice"))
 
 
-def vendor_sales_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def vendor_sales_forecast(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START
+) -> DataFrame:
     """Each vendor's forecast for a quarter, next to a plain average and the actual sales."""
     return models.sales_forecast(read_table(spark, data_dir, "retail_sales"), start)
 
 
 def slow_mover_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's chance of selling less than was bought; each fifth brand is kept from training."""
-    return models.slow_mover_scores(published_rows(spark, data_dir), held_out=F.col("brand") % 5 == 0)
+    """Every row's chance of selling less than was bought; each fifth brand is held out."""
+    return models.slow_mover_scores(
+        published_rows(spark, data_dir), held_out=F.col("brand") % 5 == 0
+    )
 
 
 def brand_segments(spark: SparkSession, data_dir: str) -> DataFrame:

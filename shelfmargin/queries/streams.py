@@ -17,14 +17,18 @@ def stream_csv_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived sales delivery, arriving as several CSV files that are each appended once."""
     parts = max(spark.sparkContext.defaultParallelism, 4)
     folder = restore_delivery(spark, data_dir, ["retail_sales.csv"], parts) + "/retail_sales.csv"
-    return _run(spark, "retail_sales", lambda target: start_csv_ingest(folder, "retail_sales", target))
+    return _run(
+        spark, "retail_sales", lambda target: start_csv_ingest(folder, "retail_sales", target)
+    )
 
 
 def stream_vendor_brand_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and turnover per vendor and brand, kept current from purchases and sales."""
     purchases = feeds.read_table_stream(spark, data_dir, "purchases")
     sales = feeds.read_table_stream(spark, data_dir, "retail_sales")
-    return _run(spark, "live_kpis", lambda target: feeds.start_vendor_brand_kpis(purchases, sales, target))
+    return _run(
+        spark, "live_kpis", lambda target: feeds.start_vendor_brand_kpis(purchases, sales, target)
+    )
 
 
 def stream_daily_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +47,14 @@ def stream_purchase_price_alerts(spark: SparkSession, data_dir: str) -> DataFram
     """The arriving purchase lines that are unlisted, unpriced or dearer than listed."""
     purchases = feeds.read_table_stream(spark, data_dir, "purchases")
     prices = read_table(spark, data_dir, "purchase_prices")
-    return _run(spark, "price_alerts", lambda target: feeds.start_price_alerts(purchases, prices, target))
+    return _run(
+        spark, "price_alerts", lambda target: feeds.start_price_alerts(purchases, prices, target)
+    )
 
 
-def _run(spark: SparkSession, table: str, start: Callable[[StreamTarget], StreamingQuery]) -> DataFrame:
+def _run(
+    spark: SparkSession, table: str, start: Callable[[StreamTarget], StreamingQuery]
+) -> DataFrame:
     target = StreamTarget(Warehouse.scratch(spark), table)
     start(target).awaitTermination()
     return target.read()

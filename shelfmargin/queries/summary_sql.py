@@ -1,5 +1,7 @@
 """The summary reports in DuckDB SQL, written the plain way: join the lines, then group."""
 
+from collections.abc import Callable
+
 WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -14,7 +16,8 @@ def collapsed(text: str) -> str:
 
 def as_number(text: str) -> str:
     value = f"TRY_CAST({stripped(text)} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({stripped(text)}, '{NUMBER}') AND isfinite({value}) THEN {value} END"
+    is_number = f"regexp_full_match({stripped(text)}, '{NUMBER}')"
+    return f"CASE WHEN {is_number} AND isfinite({value}) THEN {value} END"
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:
@@ -32,13 +35,15 @@ def _unguarded_ratio(numerator: str, denominator: str) -> str:
 
 def _rounded_ratio(numerator: str, denominator: str) -> str:
     top, bottom = units(numerator), units(denominator)
-    whole = f"sign({top}) * sign({bottom}) * ((20000 * abs({top}) + abs({bottom})) // (2 * abs({bottom})))"
-    return f"TRY_CAST((CASE WHEN {bottom} = 0 THEN 0 ELSE {whole} END)::DECIMAL(33,0) * 0.0001 AS DECIMAL(15,4))"
+    size = f"(20000 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))"
+    whole = f"if({bottom} = 0, 0, sign({top}) * sign({bottom}) * ({size}))"
+    return f"TRY_CAST({whole}::DECIMAL(33,0) * 0.0001 AS DECIMAL(15,4))"
 
 
-def _ratios(divide) -> str:
+def _ratios(divide: Callable[[str, str], str]) -> str:
+    profit = "total_sales_dollars - total_purchase_dollars"
     return f"""
-    {divide("100 * (total_sales_dollars - total_purchase_dollars)", "total_sales_dollars")} AS profit_margin,
+    {divide(f"100 * ({profit})", "total_sales_dollars")} AS profit_margin,
     {divide("total_sales_quantity", "total_purchase_quantity")} AS stock_turnover,
     {divide("total_sales_dollars", "total_purchase_dollars")} AS sales_to_purchase_ratio"""
 
@@ -120,7 +125,8 @@ ORDER BY total_purchase_dollars DESC NULLS LAST
 """
 
 SUMMARY_KPIS = f"""
-SELECT * REPLACE ({stripped("vendor_name")} AS vendor_name, {stripped("description")} AS description,
+SELECT * REPLACE ({stripped("vendor_name")} AS vendor_name,
+        {stripped("description")} AS description,
         coalesce({as_number("volume")}, 0) AS volume),
     (total_sales_dollars - total_purchase_dollars)::DECIMAL(25,4) AS gross_profit,
     {_ratios(ratio_or_zero)}

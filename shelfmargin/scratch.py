@@ -32,7 +32,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(without_wildcards(path))
 
 
-def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also evaluating aggregates over the rows as they are written."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]

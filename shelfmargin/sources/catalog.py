@@ -27,7 +27,9 @@ def register_parquet(spark: SparkSession, database: str, table: str, path: str)
     spark.catalog.createTable(qualified(database, table), path=path, source="parquet")
 
 
-def write_bucketed(rows: DataFrame, database: str, table: str, keys: Sequence[str], buckets: int) -> None:
+def write_bucketed(
+    rows: DataFrame, database: str, table: str, keys: Sequence[str], buckets: int
+) -> None:
     """Create a bucketed table, which Spark can group and join by the keys without a shuffle.
 
     Several tasks share the writing of a large bucket. Reading without a shuffle gives each
@@ -42,7 +44,9 @@ def write_bucketed(rows: DataFrame, database: str, table: str, keys: Sequence[st
 def temporary_database(spark: SparkSession) -> Iterator[str]:
     """A new, empty database that is dropped again afterwards."""
     name = f"shelfmargin_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=scratch_folder(spark, "database"))
+    spark.sql(
+        f"CREATE DATABASE {name} LOCATION {{folder}}", folder=scratch_folder(spark, "database")
+    )
     try:
         yield name
     finally:

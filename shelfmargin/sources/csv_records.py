@@ -79,15 +79,23 @@ class CsvFile:
     def from_lines(cls, lines: DataFrame, header: Header) -> "CsvFile":
         """From all lines of some files that share a header, as :func:`with_split` gives them."""
         text = F.col("record_text")
-        same_header = F.assert_true(text == header.text, F.concat(F.lit("The headers differ: "), text))
-        records = _records(lines).where(F.when(F.col("is_header"), same_header.isNotNull()).otherwise(True))
+        same_header = F.assert_true(
+            text == header.text, F.concat(F.lit("The headers differ: "), text)
+        )
+        records = _records(lines).where(
+            F.when(F.col("is_header"), same_header.isNotNull()).otherwise(True)
+        )
         if header.has_carriage_return:
             records = records.withColumn("record_text", F.regexp_replace(text, r"\r\z", ""))
         return cls(header.columns, records.select(text, "position", _fields(text).alias("fields")))
 
 
 def part_files(files: FileSystem, folder: str) -> list[str]:
-    return [entry.path for entry in files.list(folder) if entry.name.startswith("part-") and not entry.is_folder]
+    return [
+        entry.path
+        for entry in files.list(folder)
+        if entry.name.startswith("part-") and not entry.is_folder
+    ]
 
 
 def read_header(files: FileSystem, path: str) -> Header:
@@ -140,8 +148,12 @@ def _fields(record: Column) -> Column:
         unquoted = F.concat(inner, F.regexp_extract(field, enclosed, 2))
         return F.when(field.startswith('"'), unquoted).otherwise(field)
 
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_FIELD}|[^,]*+),"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(record, ","))
+    as_written = F.regexp_extract_all(
+        F.concat(record, F.lit(",")), F.lit(rf"({_FIELD}|[^,]*+),"), 1
+    )
+    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(
+        F.split(record, ",")
+    )
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -165,7 +177,9 @@ def _records(lines: DataFrame) -> DataFrame:
     one_per_file = F.broadcast(headers.select("header"))
     return records.join(one_per_file, F.col("number") == F.col("header"), "left").select(
         line.alias("record_text"),
-        F.struct(F.length("file").alias("name_length"), "file", "split", "number").alias("position"),
+        F.struct(
+            F.length("file").alias("name_length"), "file", "split", "number"
+        ).alias("position"),
         F.col("header").isNotNull().alias("is_header"),
     )
 
@@ -194,7 +208,9 @@ def _with_start_state(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Add ``starts_inside`` to consecutive lines or splits, of which the first starts outside."""
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
-    settled = F.last(F.when(opens == stays, flips + opens.cast("int")), ignorenulls=True).over(earlier)
+    settled = F.last(
+        F.when(opens == stays, flips + opens.cast("int")), ignorenulls=True
+    ).over(earlier)
     return steps.withColumn("flips", F.count(F.when(opens & ~stays, 1)).over(earlier)).withColumn(
         "starts_inside", (flips + F.coalesce(settled, F.lit(0))) % 2 == 1
     )
@@ -211,7 +227,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         "first_line",
         "first_closing_line",
         F.col("starts_inside").alias("continues"),
-        previous_home.over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("previous_home"),
+        previous_home.over(
+            in_file.rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("previous_home"),
     )
     left_over = F.col("continues") & (F.col("number") <= F.coalesce("first_closing_line", "number"))
     home = F.when(left_over, F.col("previous_home")).otherwise(F.col("first_line"))

@@ -73,10 +73,18 @@ class Dialect:
         if url.startswith("jdbc:derby:"):
             return cls(long_text="CLOB", rename="RENAME TABLE {old} TO {new}")
         if url.startswith("jdbc:sqlserver:"):
-            return cls("NVARCHAR(MAX)", "NVARCHAR", "BIT", "DATETIME2", "EXEC sp_rename '{old}', N{new_text}")
+            return cls(
+                "NVARCHAR(MAX)",
+                "NVARCHAR",
+                "BIT",
+                "DATETIME2",
+                "EXEC sp_rename '{old}', N{new_text}",
+            )
         return cls()
 
-    def create_table(self, table: str, schema: T.StructType, not_null: Sequence[str], text_length: int | None) -> str:
+    def create_table(
+        self, table: str, schema: T.StructType, not_null: Sequence[str], text_length: int | None
+    ) -> str:
         columns = [
             f"{_identifier(column.name)} {self._type(column.dataType, text_length)}"
             + (" NOT NULL" if column.name in not_null else "")
@@ -126,12 +134,16 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database":
         settings = DatabaseSettings.from_session(spark)
         if settings is None:
-            raise RuntimeError(f"Set {_SETTINGS_PREFIX}url to a database that all executors can reach")
+            raise RuntimeError(
+                f"Set {_SETTINGS_PREFIX}url to a database that all executors can reach"
+            )
         return cls(spark, settings)
 
     def exists(self, table: str) -> bool:
         with closing(self._connect()) as connection:
-            found = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), None, None)
+            found = connection.getMetaData().getTables(
+                connection.getCatalog(), connection.getSchema(), None, None
+            )
             return any(found.getString("TABLE_NAME") == table for _ in iter(found.next, False))
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
@@ -150,12 +162,17 @@ class Database:
             self.execute(self._dialect.rename_table(staging, table))
 
     def replace(
-        self, table: str, rows: DataFrame, primary_key: Sequence[str] = (), text_length: int | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        primary_key: Sequence[str] = (),
+        text_length: int | None = None,
     ) -> None:
         """Make the rows the table's whole content; ``text_length`` is in code points."""
         with self._staged(rows, primary_key, text_length) as staging:
             if primary_key:
-                self.execute(f"ALTER TABLE {_identifier(staging)} ADD PRIMARY KEY ({_identifiers(primary_key)})")
+                constraint = f"PRIMARY KEY ({_identifiers(primary_key)})"
+                self.execute(f"ALTER TABLE {_identifier(staging)} ADD {constraint}")
             drop = [f"DROP TABLE {_identifier(table)}"] if self.exists(table) else []
             self.execute(*drop, self._dialect.rename_table(staging, table))
 
@@ -164,7 +181,10 @@ class Database:
         rows = match_columns(rows, self._reader(_identifier(table)).load().schema)
         columns = _identifiers(rows.columns)
         with self._staged(rows) as staging:
-            self.execute(f"INSERT INTO {_identifier(table)} ({columns}) SELECT {columns} FROM {_identifier(staging)}")
+            self.execute(
+                f"INSERT INTO {_identifier(table)} ({columns}) "
+                f"SELECT {columns} FROM {_identifier(staging)}"
+            )
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
@@ -180,7 +200,9 @@ class Database:
                 raise
 
     @contextmanager
-    def _staged(self, rows: DataFrame, not_null: Sequence[str] = (), text_length: int | None = None) -> Iterator[str]:
+    def _staged(
+        self, rows: DataFrame, not_null: Sequence[str] = (), text_length: int | None = None
+    ) -> Iterator[str]:
         """A new table that holds each of the rows exactly once.
 
         Every task commits on its own. If an executor is lost just after that, the task runs
@@ -192,7 +214,9 @@ class Database:
         try:
             for _ in range(_STAGING_ATTEMPTS):
                 self._insert(table, rows)
-                (stored,) = self._first(f"SELECT SUM(CAST(1 AS BIGINT)) AS n FROM {_identifier(table)}")
+                (stored,) = self._first(
+                    f"SELECT SUM(CAST(1 AS BIGINT)) AS n FROM {_identifier(table)}"
+                )
                 if (stored or 0) == expected["rows"]:
                     break
                 log.warning("Staged %s rows instead of %s; starting over", stored, expected["rows"])
@@ -218,14 +242,23 @@ class Database:
         """Spark's first and last range are open and the first takes nulls, so no row is missed."""
         reader = self._reader(relation)
         if split_by is None:
-            integers = (column.name for column in reader.load().schema if isinstance(column.dataType, T.IntegralType))
+            integers = (
+                column.name
+                for column in reader.load().schema
+                if isinstance(column.dataType, T.IntegralType)
+            )
             split_by = next(integers, None)
         if split_by is not None:
             column = _identifier(split_by)
-            low, high = self._first(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}")
+            low, high = self._first(
+                f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}"
+            )
             if low is not None:
                 reader = reader.options(
-                    partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.settings.connections
+                    partitionColumn=split_by,
+                    lowerBound=low,
+                    upperBound=high,
+                    numPartitions=self.settings.connections,
                 )
         return reader.load()
 
@@ -260,7 +293,9 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
         return
 
     # Without this Derby writes a log file into the working directory.
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.java.lang.System.getProperties().putIfAbsent(
+        "derby.stream.error.method", "java.io.Writer.nullWriter"
+    )
     url = f"jdbc:derby:memory:shelfmargin_{uuid.uuid4().hex}"
     connect = spark._jvm.java.sql.DriverManager.getConnection
     connect(f"{url};create=true").close()

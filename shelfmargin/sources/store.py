@@ -42,5 +42,8 @@ def match_columns(rows: DataFrame, schema: StructType) -> DataFrame:
         raise ValueError(f"The table has no columns {unknown}")
     given = {name: F.col(quoted(name)) for name in rows.columns}
     return rows.select(
-        [given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
+        [
+            given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in schema
+        ]
     )

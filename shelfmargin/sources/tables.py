@@ -13,7 +13,14 @@ from shelfmargin.schemas import SOURCE_SCHEMAS
 from shelfmargin.sources.files import without_wildcards
 
 # Source columns that the summary can be built without.
-OPTIONAL_COLUMNS = ("po_number", "store", "receiving_date", "sales_date", "invoice_date", "loaded_at")
+OPTIONAL_COLUMNS = (
+    "po_number",
+    "store",
+    "receiving_date",
+    "sales_date",
+    "invoice_date",
+    "loaded_at",
+)
 
 
 def table_path(folder: str, table: str) -> str:
@@ -91,7 +98,9 @@ class Sources:
         is_earlier = F.col("loaded_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
 
         def part(condition: Column) -> "Sources":
-            dated = {name: rows for name, rows in self.by_name().items() if "loaded_at" in rows.columns}
+            dated = {
+                name: rows for name, rows in self.by_name().items() if "loaded_at" in rows.columns
+            }
             return replace(self, **{name: rows.where(condition) for name, rows in dated.items()})
 
         return part(is_earlier), part(~is_earlier | F.col("loaded_at").isNull())

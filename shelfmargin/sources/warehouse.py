@@ -49,7 +49,9 @@ class _Version:
         """The folders of the rows' partitions; a table without partitions is all of one piece."""
         if self.layout.partition_by is None:
             return self.folders
-        values = {value for (value,) in rows.select(_partition_value(self.layout)).distinct().collect()}
+        values = {
+            value for (value,) in rows.select(_partition_value(self.layout)).distinct().collect()
+        }
         return [path for path in self.folders if path.rpartition("=")[2] in values]
 
 
@@ -98,7 +100,9 @@ class Warehouse:
         """The rows that were appended under a load."""
         current = self._current(table)
         write = current.loads[load]
-        return self._read(table, current.schema, [path for path in current.folders if path.startswith(write)])
+        return self._read(
+            table, current.schema, [path for path in current.folders if path.startswith(write)]
+        )
 
     def create(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Store a new table, refusing to touch an existing one."""
@@ -166,7 +170,9 @@ class Warehouse:
 
         written = [name]
         if current.layout.partition_by:
-            written = [f"{name}/{entry.name}" for entry in self._files.list(path) if entry.is_folder]
+            written = [
+                f"{name}/{entry.name}" for entry in self._files.list(path) if entry.is_folder
+            ]
         marker = {
             "schema": current.schema.jsonValue(),
             "layout": asdict(current.layout),

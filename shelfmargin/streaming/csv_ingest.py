@@ -19,7 +19,9 @@ from shelfmargin.streaming.feeds import ANY_AGE
 from shelfmargin.streaming.sinks import StreamTarget
 
 
-def start_csv_ingest(folder: str, source: str, target: StreamTarget, files_per_batch: int = 1000) -> StreamingQuery:
+def start_csv_ingest(
+    folder: str, source: str, target: StreamTarget, files_per_batch: int = 1000
+) -> StreamingQuery:
     """Append the files' accepted records to the target, and the others to its rejects table.
 
     ``source`` names the source table whose schema applies. Each file may order its columns in
@@ -38,8 +40,12 @@ def start_csv_ingest(folder: str, source: str, target: StreamTarget, files_per_b
             warehouse.append(rejects_table(target.table), rejected_records(judged), load)
             warehouse.append(target.table, accepted_records(judged).drop("position"), load)
 
-    reader = warehouse.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    return target.start(with_split(reader.text(without_wildcards(str(folder)), lineSep="\n")), append)
+    reader = warehouse.spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
+    )
+    return target.start(
+        with_split(reader.text(without_wildcards(str(folder)), lineSep="\n")), append
+    )
 
 
 def _files_by_header(lines: DataFrame) -> list[CsvFile]:
@@ -54,4 +60,7 @@ def _files_by_header(lines: DataFrame) -> list[CsvFile]:
     system, grouped = FileSystem(spark), defaultdict(list)
     for uri, path in paths.items():
         grouped[read_header(system, path)].append(uri)
-    return [CsvFile.from_lines(lines.where(F.col("file").isin(uris)), header) for header, uris in grouped.items()]
+    return [
+        CsvFile.from_lines(lines.where(F.col("file").isin(uris)), header)
+        for header, uris in grouped.items()
+    ]

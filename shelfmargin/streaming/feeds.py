@@ -20,11 +20,17 @@ from shelfmargin.streaming.sinks import StreamTarget
 ANY_AGE = "36500d"
 
 
-def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The rows of ``<folder>/<table>.parquet``, a file or a growing folder, as a stream."""
     if has_wildcards(str(folder)):
-        raise ValueError(f"Spark streams files more than once if their path has wildcards: {folder}")
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+        raise ValueError(
+            f"Spark streams files more than once if their path has wildcards: {folder}"
+        )
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
+    )
     # As a pattern, the path may name a single file; a plain path would have to be a folder.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
@@ -35,13 +41,19 @@ def start_daily_vendor_sales(sales: DataFrame, target: StreamTarget) -> Streamin
     return target.start_upserts(totals, ["vendor_no", "sales_date"], "trunc(sales_date, 'month')")
 
 
-def start_vendor_brand_kpis(purchases: DataFrame, sales: DataFrame, target: StreamTarget, partitions: int = 8) -> StreamingQuery:
+def start_vendor_brand_kpis(
+    purchases: DataFrame, sales: DataFrame, target: StreamTarget, partitions: int = 8
+) -> StreamingQuery:
     """Profit and turnover per vendor and brand, in a table of so many hash partitions."""
     totals = trends.running_kpis(purchases, sales)
-    return target.start_upserts(totals, SUMMARY_KEY, f"pmod(hash(vendor_number, brand), {partitions})")
+    return target.start_upserts(
+        totals, SUMMARY_KEY, f"pmod(hash(vendor_number, brand), {partitions})"
+    )
 
 
-def start_invoice_freight(invoices: DataFrame, target: StreamTarget, partitions: int = 8) -> StreamingQuery:
+def start_invoice_freight(
+    invoices: DataFrame, target: StreamTarget, partitions: int = 8
+) -> StreamingQuery:
     """Totals per vendor in which rows that differ only in their load time count once."""
     totals = invoices.drop("loaded_at").dropDuplicates().groupBy("vendor_number").agg(
         F.count("*").alias("invoice_count"),
@@ -49,15 +61,23 @@ def start_invoice_freight(invoices: DataFrame, target: StreamTarget, partitions:
         money_or_zero(sum_money("dollars")).alias("dollars"),
         money_or_zero(sum_money("freight")).alias("freight"),
     )
-    return target.start_upserts(totals, ["vendor_number"], f"pmod(hash(vendor_number), {partitions})")
+    return target.start_upserts(
+        totals, ["vendor_number"], f"pmod(hash(vendor_number), {partitions})"
+    )
 
 
-def start_price_alerts(purchases: DataFrame, prices: DataFrame, target: StreamTarget) -> StreamingQuery:
+def start_price_alerts(
+    purchases: DataFrame, prices: DataFrame, target: StreamTarget
+) -> StreamingQuery:
     """Append the lines that disagree with the price list as it is when the stream starts."""
     costs = materialize(purchasing.list_costs(prices))
-    target.prepare(purchasing.price_alerts(small_frame(prices.sparkSession, [], purchases.schema), costs))
+    target.prepare(
+        purchasing.price_alerts(small_frame(prices.sparkSession, [], purchases.schema), costs)
+    )
 
     def append(lines: DataFrame, load: str) -> None:
         target.warehouse.append(target.table, purchasing.price_alerts(lines, costs), load)
 
-    return target.start(purchases.drop("vendor_name", "description", "dollars", "loaded_at"), append)
+    return target.start(
+        purchases.drop("vendor_name", "description", "dollars", "loaded_at"), append
+    )

@@ -17,7 +17,9 @@ from shelfmargin.sources.warehouse import Layout, Warehouse
 
 # No row is ever too late, so state is never evicted and has to live on disk, not on the heap.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _settings_lock = threading.Lock()
@@ -44,9 +46,13 @@ class StreamTarget:
     def prepare(self, like: DataFrame, layout: Layout | None = None) -> None:
         """Create the table empty, so that it can be read before any row has arrived."""
         if not self.warehouse.exists(self.table):
-            self.warehouse.create(self.table, small_frame(self.warehouse.spark, [], like.schema), layout)
+            self.warehouse.create(
+                self.table, small_frame(self.warehouse.spark, [], like.schema), layout
+            )
 
-    def start(self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``store`` with each batch, computed only once, and the batch's load name."""
 
         def handle(batch: DataFrame, number: int) -> None:
@@ -61,7 +67,9 @@ class StreamTarget:
         with _defaults(rows.sparkSession, _STATE_SETTINGS):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def start_upserts(self, totals: DataFrame, keys: Sequence[str], partition_by: str) -> StreamingQuery:
+    def start_upserts(
+        self, totals: DataFrame, keys: Sequence[str], partition_by: str
+    ) -> StreamingQuery:
         """Keep one current row per key of a streaming aggregate; only changed keys are written."""
 
         def upsert(changes: DataFrame, load: str) -> None:

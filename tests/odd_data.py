@@ -6,14 +6,61 @@ from pathlib import Path
 
 from tests.support import write_archive, write_sources
 
-NAMES = ["ACME", " ACME\t", "acme", "A  CME", "0", "", "　", "ÉTÉ", "été", "😀 Ltd", "～", None]
-DESCRIPTIONS = ["Gin", " Gin ", "Dry  Gin", 'a "b",\nc', "", "0", None, "😀" * 255, "x" * 256, " " * 300]
-VOLUMES = ["750", " 750 ", "750.0", "1e3", ".5", "5.", "750mL", "NaN", "1e999", "1e20", "", "0", None]
+NAMES = [
+    "ACME",
+    " ACME\t",
+    "acme",
+    "A\u00a0 CME",
+    "0",
+    "",
+    "\u3000",
+    "ÉTÉ",
+    "été",
+    "😀 Ltd",
+    "～",
+    None,
+]
+DESCRIPTIONS = [
+    "Gin",
+    " Gin ",
+    "Dry  Gin",
+    'a "b",\nc',
+    "",
+    "0",
+    None,
+    "😀" * 255,
+    "x" * 256,
+    " " * 300,
+]
+VOLUMES = [
+    "750",
+    " 750 ",
+    "750.0",
+    "1e3",
+    ".5",
+    "5.",
+    "750mL",
+    "NaN",
+    "1e999",
+    "1e20",
+    "",
+    "0",
+    None,
+]
 AMOUNTS = [0, 0.0001, 0.5, 1, 2.5, 10, 1000, -7.25, 99_999_999_999.9999, None]
 
+PURCHASES_HEADER = (
+    "brand,vendor_number,description,vendor_name,"
+    "quantity,dollars,purchase_price,po_number,receiving_date"
+)
+SALES_HEADER = (
+    "store,vendor_no,brand,vendor_name,"
+    "sales_quantity,sales_price,sales_dollars,excise_tax,sales_date"
+)
+
 FILES = {
     "purchases.csv": [
-        "brand,vendor_number,description,vendor_name,quantity,dollars,purchase_price,po_number,receiving_date",
+        PURCHASES_HEADER,
         '1,7,"Gin, ""dry""\n\nsecond line",ACME ,10,50,5,1,2026-01-31',
         '2,7,12" tray\\,ACME,+4,8.1234,2,1,2026-01-31',
         '2,7,12" tray\\,ACME,+4,8.1234,2,1,2026-01-31',
@@ -26,7 +73,7 @@ FILES = {
         "4,7,Rum,ACME,9223372036854775808,1,1,1,2026-2-3",
         "4,7,Rum,ACME,1,123456789012,1,1,2026-02-03",
         "4,7,Rum,ACME,1,1,1,1,2026-02-03,",
-        "brand,vendor_number,description,vendor_name,quantity,dollars,purchase_price,po_number,receiving_date",
+        PURCHASES_HEADER,
     ],
     "purchase_prices.csv": [
         '"volume",price,purchase_price,brand,vendor_number',
@@ -40,14 +87,20 @@ FILES = {
         "1,1,1,,1",
     ],
     "retail_sales.csv": [
-        "store,vendor_no,brand,vendor_name,sales_quantity,sales_price,sales_dollars,excise_tax,sales_date",
+        SALES_HEADER,
         "1,7,1,ACME,8,10,80,0.5,2026-02-01",
         '1,7,2,"ACME,\nInc",1,4,4,0,2025-11-30',
         "1,7,2,ACME,1,4,5,0,",
         "1,7,2,ACME,1, 4,5,0,2026-02-01",
     ],
     "vendor_invoice.csv": ["vendor_number,quantity,dollars,freight,po_number,invoice_date"],
-    "_hidden [1] 100%.csv": ["a b,c.d,`e`,f,g,h", " 1 ,1,TRUE,1,,1e3", "-2,2.5,false,true", "", "NA,3,,x,,9223372036854775808"],
+    "_hidden [1] 100%.csv": [
+        "a b,c.d,`e`,f,g,h",
+        " 1 ,1,TRUE,1,,1e3",
+        "-2,2.5,false,true",
+        "",
+        "NA,3,,x,,9223372036854775808",
+    ],
     ".csv": ["only", "x", "null"],
     "ragged.csv": ["a,b", "1,2", "1,2,"],
     "empty.csv": [],
@@ -64,8 +117,12 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         return chance.choice(others) if chance.random() < odds else value
 
     def dates(column: str) -> dict:
-        day = date(2024, 1, 1) + timedelta(days=chance.choice([0, 0, 31, 95, 370, 400, 640, 690, 720]))
-        loaded = datetime.combine(day, datetime.min.time()) + timedelta(days=chance.choice([0, 7, 8, 10]))
+        day = date(2024, 1, 1) + timedelta(
+            days=chance.choice([0, 0, 31, 95, 370, 400, 640, 690, 720])
+        )
+        loaded = datetime.combine(day, datetime.min.time()) + timedelta(
+            days=chance.choice([0, 7, 8, 10])
+        )
         return {column: usually(day), "loaded_at": loaded}
 
     tables = {"purchases": [], "purchase_prices": [], "retail_sales": [], "vendor_invoice": []}
@@ -76,7 +133,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     for item in range(260):
         vendor, brand = usually(item % 23, [1], 0.3), item % 211
         name = NAMES[vendor] if vendor < len(NAMES) else f"Vendor {vendor % 20}"
-        description, cost = usually(f"Wine {item % 40}", DESCRIPTIONS, 0.2), chance.choice([1, 2, 2, 5, 8])
+        description, cost = usually(f"Wine {item % 40}", DESCRIPTIONS, 0.2), chance.choice(
+            [1, 2, 2, 5, 8]
+        )
         for _ in range(usually(1, [0, 2], 0.1)):
             add(
                 "purchase_prices",
@@ -104,7 +163,12 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
                 **dates("receiving_date"),
             )
             if vendor % 5 and chance.random() < 0.7:
-                add("vendor_invoice", freight=usually(1 + quantity / 4, [0, 90, None]), **line, **dates("invoice_date"))
+                add(
+                    "vendor_invoice",
+                    freight=usually(1 + quantity / 4, [0, 90, None]),
+                    **line,
+                    **dates("invoice_date"),
+                )
         for _ in range(chance.choice([0, 1, 2, 4, 6])):
             quantity = chance.choice([-1, 0, 1, 1, 2, 5, 9])
             add(

@@ -81,16 +81,22 @@ def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
 def write_archive(folder: Path, files: Mapping[str, list[str]]) -> str:
     """Archive CSV files, each given as its header and records."""
     folder.mkdir(parents=True, exist_ok=True)
-    headers = [{"file_path": path, "header_line": next(iter(lines), None)} for path, lines in files.items()]
+    headers = [
+        {"file_path": path, "header_line": next(iter(lines), None)} for path, lines in files.items()
+    ]
     texts = [(path, text) for path, lines in files.items() for text in lines[1:]]
     records = [
         {"record_id": 3 * number, "file_path": path, "record_text": text}
         for number, (path, text) in enumerate(texts)
     ]
     file_schema = pa.schema({"file_path": pa.string(), "header_line": pa.string()})
-    record_schema = pa.schema({"record_id": pa.int64(), "file_path": pa.string(), "record_text": pa.string()})
+    record_schema = pa.schema(
+        {"record_id": pa.int64(), "file_path": pa.string(), "record_text": pa.string()}
+    )
     pq.write_table(pa.Table.from_pylist(headers, file_schema), folder / "csv_files.parquet")
-    pq.write_table(pa.Table.from_pylist(records[::-1], record_schema), folder / "csv_records.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(records[::-1], record_schema), folder / "csv_records.parquet"
+    )
     return str(folder)
 
 

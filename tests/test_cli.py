@@ -10,21 +10,39 @@ from tests.support import assert_matches_sql, data_folder, settings, write_files
 
 def test_from_exported_files_through_a_database_to_the_summary(spark, tmp_path, capsys):
     exports = {
-        "purchases.csv": ["VendorNumber,VendorName,Brand,Description,PurchasePrice,Quantity,Dollars", "1,ACME ,2,Gin,5.0,10,50.0"],
-        "purchase_prices.csv": ["Brand,Price,Volume,PurchasePrice,VendorNumber", "2,9.99,750,5.0,1"],
-        "sales.csv": ["VendorNo,VendorName,Brand,SalesQuantity,SalesPrice,SalesDollars,ExciseTax", "1,ACME,2,8,10,80,0.79"],
+        "purchases.csv": [
+            "VendorNumber,VendorName,Brand,Description,PurchasePrice,Quantity,Dollars",
+            "1,ACME ,2,Gin,5.0,10,50.0",
+        ],
+        "purchase_prices.csv": [
+            "Brand,Price,Volume,PurchasePrice,VendorNumber",
+            "2,9.99,750,5.0,1",
+        ],
+        "sales.csv": [
+            "VendorNo,VendorName,Brand,SalesQuantity,SalesPrice,SalesDollars,ExciseTax",
+            "1,ACME,2,8,10,80,0.79",
+        ],
         "vendor_invoice.csv": ["VendorNumber,Quantity,Dollars,Freight", "1,10,50.0,3.47"],
     }
-    with session_database(spark) as database, settings(spark, {"spark.shelfmargin.jdbc.url": database.settings.url}):
+    with session_database(spark) as database, settings(
+        spark, {"spark.shelfmargin.jdbc.url": database.settings.url}
+    ):
         assert main(["ingest", write_files(tmp_path, exports), "--database"]) == 0
         assert main(["publish", "--database", "--sales-table", "sales"]) == 0
         (row,) = database.read(SUMMARY_TABLE).collect()
-    assert (row.vendor_name, row.volume, row.profit_margin, str(row.total_additional_charges)) == ("ACME", 750, 37.5, "3.4700")
+    assert (row.vendor_name, row.volume, row.profit_margin, str(row.total_additional_charges)) == (
+        "ACME",
+        750,
+        37.5,
+        "3.4700",
+    )
     assert capsys.readouterr().out.count("loaded") == 4
 
 
 def test_faults_show_in_the_exit_status(spark, tmp_path, warehouse, capsys):
-    folder = write_files(tmp_path / "in", {name: FILES[name] for name in ("ragged.csv", "retail_sales.csv")})
+    folder = write_files(
+        tmp_path / "in", {name: FILES[name] for name in ("ragged.csv", "retail_sales.csv")}
+    )
     assert main(["ingest", folder, "--warehouse", warehouse.root]) == 1
     assert main(["validate", folder]) == 1
     assert "retail_sales.csv\tbad_value\tsales_price\t1" in capsys.readouterr().out
@@ -35,7 +53,9 @@ def test_stored_tables_from_parquet_sources(spark, warehouse, capsys):
     assert main(["update", folder, *store]) == 0
     assert main(["stream", "freight", folder, "live_freight", *store]) == 0
     assert main(["show", *store]) == 0
-    assert {"live_freight", "monthly_vendor_sales", SUMMARY_TABLE} <= set(capsys.readouterr().out.split())
+    assert {"live_freight", "monthly_vendor_sales", SUMMARY_TABLE} <= set(
+        capsys.readouterr().out.split()
+    )
     assert_matches_sql(warehouse.read(SUMMARY_TABLE), PUBLISHED_SUMMARY, folder)
 
 

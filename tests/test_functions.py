@@ -22,7 +22,11 @@ def evaluate(spark, expression, rows, schema):
 
 def test_money_sums_are_exact_over_the_whole_range(spark):
     chance = random.Random(1)
-    amounts = [Decimal(chance.randint(1 - 10**digits, 10**digits - 1)).scaleb(-4) for digits in range(1, 16) for _ in range(300)]
+    amounts = [
+        Decimal(chance.randint(1 - 10**digits, 10**digits - 1)).scaleb(-4)
+        for digits in range(1, 16)
+        for _ in range(300)
+    ]
     amounts += [Decimal("99999999999.9999")] * 20_000
     rows = [(index % 500, amount) for index, amount in enumerate(amounts)] + [(500, None)]
     table = small_frame(spark, rows, "group int, amount decimal(15,4)")
@@ -43,13 +47,17 @@ def test_ratio_with_a_zero_divisor(spark, on_zero, expected):
 
 def test_equal_fractions_give_the_same_ratio(spark):
     rows = [(Decimal("0.1"), 1), (Decimal("0.3"), 3), (Decimal("0.7"), 7)]
-    assert evaluate(spark, numbers.ratio(F.col(A), F.col(B)), rows, "a decimal(25,4), b long") == [0.1] * 3
+    assert evaluate(
+        spark, numbers.ratio(F.col(A), F.col(B)), rows, "a decimal(25,4), b long"
+    ) == [0.1] * 3
 
 
 def test_percentages_round_the_exact_quotient_to_even(spark):
     pairs = [(1, 800), (3, 800), (-1, 800), (3, -800), (1, 3), (0, 5), (10**18 + 1, 8 * 10**20)]
     rows = [(Decimal(part), Decimal(whole)) for part, whole in [*pairs, (1, 0)]]
-    found = evaluate(spark, numbers.rounded_percent(F.col(A), F.col(B)), rows, "a decimal(25,4), b decimal(38,4)")
+    found = evaluate(
+        spark, numbers.rounded_percent(F.col(A), F.col(B)), rows, "a decimal(25,4), b decimal(38,4)"
+    )
     assert found == [*(round(Fraction(100 * part, whole), 2) for part, whole in pairs), None]
 
 
@@ -69,13 +77,17 @@ def test_compact_amounts(spark, kind):
         "-2500000": "-2500000.00",
     }
     rows = [(Decimal(amount),) for amount in labels]
-    assert evaluate(spark, numbers.compact_amount(F.col(A)), rows, f"a {kind}") == list(labels.values())
+    assert evaluate(spark, numbers.compact_amount(F.col(A)), rows, f"a {kind}") == list(
+        labels.values()
+    )
 
 
 def test_strip_and_collapse_agree_on_what_white_space_is(spark):
     characters = [chr(point) for point in range(1, 0x3100)]
     rows = [(f"{each}a{each}{each}b{each}",) for each in characters]
-    found = evaluate(spark, F.struct(text.strip(F.col(A)), text.collapse(F.col(A))), rows, "a string")
+    found = evaluate(
+        spark, F.struct(text.strip(F.col(A)), text.collapse(F.col(A))), rows, "a string"
+    )
     for each, (raw,), tidied in zip(characters, rows, found):
         is_space = each.isspace() and each not in "\x1c\x1d\x1e\x1f"
         assert tuple(tidied) == ((raw[1:-1], "a b") if is_space else (raw, raw))
@@ -84,9 +96,17 @@ def test_strip_and_collapse_agree_on_what_white_space_is(spark):
 @pytest.mark.parametrize(
     ("kind", "fitting", "unfit"),
     [
-        (BIGINT, ["+7", "-007", "9223372036854775807"], [" 7", "7\n", "7.0", "٧", "9223372036854775808"]),
+        (
+            BIGINT,
+            ["+7", "-007", "9223372036854775807"],
+            [" 7", "7\n", "7.0", "٧", "9223372036854775808"],
+        ),
         (MONEY, ["-1", "+99999999999.9999"], [".5", "5.", "1.23456", "100000000000", "1e3"]),
-        (DATE, ["2024-02-29", "1582-10-10", "0001-01-01"], ["2025-02-29", "2025-1-1", "2025", "0000-01-01"]),
+        (
+            DATE,
+            ["2024-02-29", "1582-10-10", "0001-01-01"],
+            ["2025-02-29", "2025-1-1", "2025", "0000-01-01"],
+        ),
         (BooleanType(), ["TRUE", "fAlse"], ["t", "1", "yes", " true", "true false"]),
     ],
 )
@@ -97,9 +117,13 @@ def test_parsing_is_strict(spark, kind, fitting, unfit):
 
 
 def test_measurements(spark):
-    readings = {" 750\t": 750, ".5": 0.5, "5.": 5, "-1E+3": -1000}
-    readings.update(dict.fromkeys(["750mL", "7 50", "NaN", "Infinity", "1e999", "1d", "0x10", ".", ""]))
-    found = evaluate(spark, parse_measurement(F.col(A)), [(value,) for value in readings], "a string")
+    readings = {"\u00a0750\t": 750, ".5": 0.5, "5.": 5, "-1E+3": -1000}
+    readings.update(
+        dict.fromkeys(["750mL", "7 50", "NaN", "Infinity", "1e999", "1d", "0x10", ".", ""])
+    )
+    found = evaluate(
+        spark, parse_measurement(F.col(A)), [(value,) for value in readings], "a string"
+    )
     assert found == list(readings.values())
 
 
@@ -115,7 +139,12 @@ def series_p_value(t: float, degrees: int) -> float:
 
 def test_p_values(spark):
     rows = [(t, degrees) for t in (0.0, -0.3, 2.0, 4.0) for degrees in (2, 10, 500, 2_000_000)]
-    found = evaluate(spark, student_t.two_sided_p(F.col(A), F.col(B)), [*rows, (None, 3), (1.0, 0)], "a double, b long")
+    found = evaluate(
+        spark,
+        student_t.two_sided_p(F.col(A), F.col(B)),
+        [*rows, (None, 3), (1.0, 0)],
+        "a double, b long",
+    )
     assert found[:-2] == pytest.approx([series_p_value(*row) for row in rows], abs=1e-9)
     assert found[-2:] == [None, None]
 
@@ -123,5 +152,7 @@ def test_p_values(spark):
 def test_critical_values(spark):
     rows = [(1,), (4,), (10,), (10**12,), (0,)]
     found = evaluate(spark, student_t.critical_value(0.95, F.col(A)), rows, "a long")
-    assert found[:-1] == pytest.approx([12.706205, 2.776445, 2.228139, NormalDist().inv_cdf(0.975)], abs=1e-6)
+    assert found[:-1] == pytest.approx(
+        [12.706205, 2.776445, 2.228139, NormalDist().inv_cdf(0.975)], abs=1e-6
+    )
     assert found[-1] is None

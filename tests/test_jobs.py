@@ -39,7 +39,12 @@ def statuses(outcomes):
 
 
 def test_a_stopped_folder_load_is_finished_by_running_it_again(spark, tmp_path, warehouse, caplog):
-    files = {"a.csv": ["x", "1", "1"], "b.csv": ["y", "2"], "bad.csv": ["z", "1,2"], "dir.csv/c.csv": ["w"]}
+    files = {
+        "a.csv": ["x", "1", "1"],
+        "b.csv": ["y", "2"],
+        "bad.csv": ["z", "1,2"],
+        "dir.csv/c.csv": ["w"],
+    }
     folder = write_files(tmp_path / "in", files)
     with stopping_before("b"), pytest.raises(Stopped):
         ingest.ingest_folder(spark, folder, warehouse)
@@ -56,14 +61,21 @@ def test_a_stopped_folder_load_is_finished_by_running_it_again(spark, tmp_path,
 
 
 def test_a_folder_without_csv_files_gives_an_empty_report(spark, tmp_path, warehouse):
-    outcomes = ingest.ingest_folder(spark, write_files(tmp_path / "in", {"a.txt": ["x"]}), warehouse)
+    outcomes = ingest.ingest_folder(
+        spark, write_files(tmp_path / "in", {"a.txt": ["x"]}), warehouse
+    )
     assert ingest.ingest_report(spark, outcomes, warehouse).collect() == []
 
 
 def test_a_folder_loads_into_a_database_as_into_a_warehouse(spark, tmp_path, warehouse):
-    folder = write_files(tmp_path / "in", {name: FILES[name] for name in ("retail_sales.csv", "_hidden [1] 100%.csv", "empty.csv")})
+    folder = write_files(
+        tmp_path / "in",
+        {name: FILES[name] for name in ("retail_sales.csv", "_hidden [1] 100%.csv", "empty.csv")},
+    )
     with session_database(spark) as database:
-        assert statuses(ingest.ingest_folder(spark, folder, database)) == statuses(ingest.ingest_folder(spark, folder, warehouse))
+        assert statuses(ingest.ingest_folder(spark, folder, database)) == statuses(
+            ingest.ingest_folder(spark, folder, warehouse)
+        )
         assert len(warehouse.tables()) == 2
         for table in warehouse.tables():
             assert_same_rows(database.read(table).collect(), warehouse.read(table).collect())
@@ -74,16 +86,25 @@ def test_a_delivery_is_published_once_across_a_restart(tmp_path, warehouse):
     with stopping_before("retail_sales"), pytest.raises(Stopped):
         delivery.load_and_publish(folder, warehouse)
     finished = warehouse.read("purchases").inputFiles()
-    assert sorted(row.brand for row in delivery.load_and_publish(folder, warehouse).collect()) == [1, 3]
+    assert sorted(row.brand for row in delivery.load_and_publish(folder, warehouse).collect()) == [
+        1,
+        3,
+    ]
     assert warehouse.read("purchases").inputFiles() == finished
-    assert warehouse.read("retail_sales_rejects").collect() == [("bad_value", "sales_price", FILES["retail_sales.csv"][-1])]
+    assert warehouse.read("retail_sales_rejects").collect() == [
+        ("bad_value", "sales_price", FILES["retail_sales.csv"][-1])
+    ]
     stored = warehouse.read("purchases").count() + warehouse.read("purchases_rejects").count()
     assert stored == len([record for record in FILES["purchases.csv"][1:] if record])
 
 
-@pytest.mark.parametrize(("invoices", "error"), [(None, FileNotFoundError), (["vendor_number"], CsvFormatError)])
+@pytest.mark.parametrize(
+    ("invoices", "error"), [(None, FileNotFoundError), (["vendor_number"], CsvFormatError)]
+)
 def test_an_incomplete_delivery_stores_nothing(tmp_path, warehouse, invoices, error):
-    files = {path: lines for path, lines in {**FILES, "vendor_invoice.csv": invoices}.items() if lines}
+    files = {
+        path: lines for path, lines in {**FILES, "vendor_invoice.csv": invoices}.items() if lines
+    }
     with pytest.raises(error):
         delivery.load_and_publish(write_files(tmp_path / "in", files), warehouse)
     assert warehouse.tables() == []
@@ -91,12 +112,16 @@ def test_an_incomplete_delivery_stores_nothing(tmp_path, warehouse, invoices, er
 
 def test_appending_refuses_unknown_columns_and_repeats(tmp_path, warehouse):
     header, *records = FILES["retail_sales.csv"]
-    folder = write_files(tmp_path / "in", {"good.csv": [header, *records], "wide.csv": [f"{header},till"]})
+    folder = write_files(
+        tmp_path / "in", {"good.csv": [header, *records], "wide.csv": [f"{header},till"]}
+    )
     for _ in range(2):
         delivery.append_file(f"{folder}/good.csv", "retail_sales", warehouse, load="first")
     with pytest.raises(CsvFormatError, match="till"):
         delivery.append_file(f"{folder}/wide.csv", "retail_sales", warehouse, load="second")
-    assert (warehouse.read("retail_sales").count(), warehouse.read("retail_sales_rejects").count()) == (3, 1)
+    assert (
+        warehouse.read("retail_sales").count(), warehouse.read("retail_sales_rejects").count()
+    ) == (3, 1)
 
 
 def test_merging_a_price_list_twice_changes_no_price(spark, tmp_path, warehouse, odd_folder):
@@ -104,9 +129,13 @@ def test_merging_a_price_list_twice_changes_no_price(spark, tmp_path, warehouse,
     path = write_files(tmp_path / "in", FILES) + "/purchase_prices.csv"
     delivery.upsert_price_list(path, warehouse)
     first = warehouse.read("purchase_prices")
-    assert first.where("vendor_number = 1 AND brand = 1").collect() == [(1, 1, None, None, None, "updated")]
+    assert first.where("vendor_number = 1 AND brand = 1").collect() == [
+        (1, 1, None, None, None, "updated")
+    ]
     delivery.upsert_price_list(path, warehouse)
-    assert_same_rows(warehouse.read("purchase_prices").drop("origin").collect(), first.drop("origin").collect())
+    assert_same_rows(
+        warehouse.read("purchase_prices").drop("origin").collect(), first.drop("origin").collect()
+    )
 
 
 def test_merged_loads_equal_a_rebuild_despite_a_stop_and_new_prices(spark, warehouse, odd_folder):
@@ -124,20 +153,27 @@ def test_merged_loads_equal_a_rebuild_despite_a_stop_and_new_prices(spark, wareh
     assert {row.change_kind for row in changes.collect()} == {"inserted", "updated", "deleted"}
     summary.merge(third, "third")
     assert summary.merge(second, "second").isEmpty()
-    assert_same_rows(warehouse.read(SUMMARY_TABLE).collect(), published_summary(Totals.of(everything)).collect())
+    assert_same_rows(
+        warehouse.read(SUMMARY_TABLE).collect(), published_summary(Totals.of(everything)).collect()
+    )
 
 
 def test_a_backfill_leaves_the_files_of_other_months(spark, warehouse):
     folder = data_folder("sf0.001")
     earlier, newer = Sources.from_folder(spark, folder).split_at(date(2025, 12, 1))
     dashboard.rebuild_monthly_sales(earlier.retail_sales, warehouse)
-    before = {path.rpartition("/warehouse/")[2] for path in warehouse.read(dashboard.MONTHLY_VENDOR_SALES).inputFiles()}
+    before = {
+        path.rpartition("/warehouse/")[2]
+        for path in warehouse.read(dashboard.MONTHLY_VENDOR_SALES).inputFiles()
+    }
     for _ in range(2):
         dashboard.backfill_monthly_sales(newer.retail_sales, warehouse, "december")
     feed = warehouse.read(dashboard.MONTHLY_VENDOR_SALES)
     assert_matches_sql(feed, storage_sql.BACKFILLED_MONTHLY_SALES, folder)
     files = feed.select("month_rewritten", F.input_file_name()).distinct().collect()
-    assert {(rewritten, path.rpartition("/warehouse/")[2] in before) for rewritten, path in files} == {(True, False), (False, True)}
+    assert {
+        (rewritten, path.rpartition("/warehouse/")[2] in before) for rewritten, path in files
+    } == {(True, False), (False, True)}
 
 
 def test_arranged_sources_are_whole_and_in_key_order(spark, warehouse, odd_folder):
@@ -147,8 +183,14 @@ def test_arranged_sources_are_whole_and_in_key_order(spark, warehouse, odd_folde
             housekeeping.arrange_sources(sources, warehouse)
     for name, rows in sources.by_name().items():
         assert_same_rows(warehouse.read(name).collect(), rows.collect())
-    files = sorted(path.removeprefix("file://") for path in warehouse.read("retail_sales").inputFiles())
-    stored = [row for path in files for row in pq.read_table(path, columns=["vendor_no", "brand"]).to_pylist()]
+    files = sorted(
+        path.removeprefix("file://") for path in warehouse.read("retail_sales").inputFiles()
+    )
+    stored = [
+        row
+        for path in files
+        for row in pq.read_table(path, columns=["vendor_no", "brand"]).to_pylist()
+    ]
     keys = [[-1 if value is None else value for value in row.values()] for row in stored]
     assert len(files) > 1 and keys == sorted(keys)
 
@@ -157,7 +199,9 @@ def test_findings_come_from_the_stored_answers_and_a_rerun_replaces_them(spark):
     folder = data_folder("sf0.001")
     warehouse = warehouse_with_summary(spark, folder)
     findings = run_analysis(warehouse).first()
-    unit_prices = [f"(SELECT mean_unit_price FROM sizes WHERE size_number = {number})" for number in (1, 2, 3)]
+    unit_prices = [
+        f"(SELECT mean_unit_price FROM sizes WHERE size_number = {number})" for number in (1, 2, 3)
+    ]
     expected = duck(folder).sql(
         f"""
         WITH sizes AS ({business_sql.BULK_PRICE_EFFECT})
@@ -176,16 +220,22 @@ def test_findings_come_from_the_stored_answers_and_a_rerun_replaces_them(spark):
     effect_types = warehouse.read("bulk_price_effect").dtypes
 
     # With one quantity for all rows there are no order sizes, but the other findings remain.
-    uniform = warehouse.read(SUMMARY_TABLE).withColumn("total_purchase_quantity", F.lit(5).cast("long"))
+    uniform = warehouse.read(SUMMARY_TABLE).withColumn(
+        "total_purchase_quantity", F.lit(5).cast("long")
+    )
     warehouse.replace(SUMMARY_TABLE, uniform)
     (again,) = run_analysis(warehouse).collect()
     assert again[:9] == (*findings[:6], None, None, None)
     assert warehouse.read("bulk_price_effect").dtypes == effect_types
-    assert (warehouse.read("bulk_price_effect").count(), warehouse.read("correlations").count()) == (0, 256)
+    assert (
+        warehouse.read("bulk_price_effect").count(), warehouse.read("correlations").count()
+    ) == (0, 256)
 
 
 def test_findings_of_an_empty_summary(spark, tmp_path):
-    assert business.analysis_findings_report(spark, write_sources(tmp_path)).collect() == [(0, 0, 0, *[None] * 11)]
+    assert business.analysis_findings_report(spark, write_sources(tmp_path)).collect() == [
+        (0, 0, 0, *[None] * 11)
+    ]
 
 
 def test_a_second_refresh_leaves_the_same_feeds(spark):

@@ -39,7 +39,9 @@ def test_absolute_deviations_are_within_a_percent_of_the_least(spark, shape):
     if shape == "huge":
         points[0, 2] = 9e10
 
-    table = small_frame(spark, points[:, 1:].tolist(), "quantity double, dollars double, freight double")
+    table = small_frame(
+        spark, points[:, 1:].tolist(), "quantity double, dollars double, freight double"
+    )
     fit = least_absolute_deviations(table, ["quantity", "dollars"], "freight")
     inputs, target = points[:, :3], points[:, 3]
     assert np.abs(target - inputs @ fit).sum() <= 1.01 * least_possible_loss(inputs, target) + 0.01
@@ -51,7 +53,9 @@ def test_freight_model_flags_what_is_far_above_it(spark, sample_or_odd):
         WHERE quantity > 0 AND dollars > 0 AND freight > 0"""
     assert_same_rows([row[:5] for row in invoices], duck(sample_or_odd).sql(usable).fetchall())
     for row in invoices:
-        expected = row.base_charge + row.per_bottle * row.quantity + row.per_dollar * float(row.dollars)
+        expected = (
+            row.base_charge + row.per_bottle * row.quantity + row.per_dollar * float(row.dollars)
+        )
         assert row.expected_freight == pytest.approx(expected)
         assert row.suspicious == (row.freight > 3 * row.expected_freight)
     assert 0 < sum(row.suspicious for row in invoices) < 0.1 * len(invoices)
@@ -94,7 +98,9 @@ def test_forecast_from_less_than_a_year(spark, tmp_path):
         {"vendor_no": 3, "sales_date": date(2025, 10, 1), "sales_dollars": 9},
     ]
     rows = models.vendor_sales_forecast(spark, write_sources(tmp_path, retail_sales=sales))
-    assert_same_rows(rows.select("vendor_no", "forecast_dollars").collect(), [(1, 30.0), (2, 0.0)] * 3)
+    assert_same_rows(
+        rows.select("vendor_no", "forecast_dollars").collect(), [(1, 30.0), (2, 0.0)] * 3
+    )
 
 
 def test_slow_movers_are_told_apart_on_held_out_rows(spark):
@@ -108,7 +114,9 @@ def test_slow_movers_are_told_apart_on_held_out_rows(spark):
 
 
 def test_held_out_sales_do_not_change_any_score(spark):
-    summary, held_out = materialize(published_rows(spark, data_folder("sf0.001"))), F.col("brand") % 5 == 0
+    summary, held_out = materialize(
+        published_rows(spark, data_folder("sf0.001"))
+    ), F.col("brand") % 5 == 0
 
     def scores(sold):
         rows = slow_mover_scores(summary.withColumn("total_sales_quantity", sold), held_out)
@@ -118,7 +126,9 @@ def test_held_out_sales_do_not_change_any_score(spark):
     assert_same_rows(scores(sold), scores(F.when(held_out, 0).otherwise(sold)))
     assert {row.slow_probability for row in scores(F.when(held_out, sold).otherwise(0))} == {1}
     assert {row.slow_probability for row in scores(F.lit(10**9))} == {0}
-    assert {row.slow_probability for row in slow_mover_scores(summary, F.lit(True)).collect()} == {0.5}
+    assert {
+        row.slow_probability for row in slow_mover_scores(summary, F.lit(True)).collect()
+    } == {0.5}
 
 
 def test_brand_segments_are_compact_and_settled(spark, sample_or_odd):
@@ -141,17 +151,29 @@ def test_brand_segments_are_compact_and_settled(spark, sample_or_odd):
 
 @pytest.mark.parametrize(
     ("xs", "groups"),
-    [([0.1] * 3, 1), ([-1.0, 1.0, 1.0], 2), ([0.0, 0.001, 0.002, 0.003, 0.003], 4), ([0.0, 0.01, 0.02, 0.03, 9.0], 4)],
+    [
+        ([0.1] * 3, 1),
+        ([-1.0, 1.0, 1.0], 2),
+        ([0.0, 0.001, 0.002, 0.003, 0.003], 4),
+        ([0.0, 0.01, 0.02, 0.03, 9.0], 4),
+    ],
 )
 def test_few_or_crowded_points_fill_as_many_clusters_as_they_can(spark, xs, groups):
-    found = k_means(small_frame(spark, [(x, 0.0) for x in xs], "x double, y double"), "x", "y", 4).collect()
+    found = k_means(
+        small_frame(spark, [(x, 0.0) for x in xs], "x double, y double"), "x", "y", 4
+    ).collect()
     assert {row.cluster for row in found} == set(range(1, groups + 1))
     assert all(a.cluster <= b.cluster for a, b in product(found, found) if a.x <= b.x)
 
 
 @pytest.mark.parametrize(
     "report",
-    [models.freight_cost_model, models.vendor_sales_forecast, models.slow_mover_classifier, models.brand_segments],
+    [
+        models.freight_cost_model,
+        models.vendor_sales_forecast,
+        models.slow_mover_classifier,
+        models.brand_segments,
+    ],
 )
 def test_models_of_empty_tables_have_no_rows(spark, tmp_path, report):
     assert report(spark, write_sources(tmp_path)).collect() == []

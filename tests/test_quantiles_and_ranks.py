@@ -23,27 +23,45 @@ def values_of(row):
 
 
 @hypothesis_settings(max_examples=12, deadline=None, derandomize=True, database=None)
-@given(strategies.lists(strategies.floats(-1e12, 1e12) | strategies.sampled_from([0.0, 1.0]), min_size=1))
+@given(
+    strategies.lists(
+        strategies.floats(-1e12, 1e12) | strategies.sampled_from([0.0, 1.0]), min_size=1
+    )
+)
 def test_quantiles_equal_numpy(spark, values):
     table = small_frame(spark, [(value,) for value in values], "x double")
     found = exact_quantiles(table, "x", SHARES).first()
-    assert values_of(found) == pytest.approx(np.quantile(values, list(SHARES.values())), rel=1e-9, abs=1e-3)
+    assert values_of(found) == pytest.approx(
+        np.quantile(values, list(SHARES.values())), rel=1e-9, abs=1e-3
+    )
 
 
 def test_crowded_cells_are_split_until_exact(spark):
     values = [2**62 + index**2 for index in range(400)] + [2**62 + 900] * 200
-    found = exact_quantiles(small_frame(spark, [(value,) for value in values], "x long"), "x", SHARES, fan_out=8).first()
+    found = exact_quantiles(
+        small_frame(spark, [(value,) for value in values], "x long"), "x", SHARES, fan_out=8
+    ).first()
     ordered = sorted(values)
     for name, share in SHARES.items():
         rank = share * (len(values) - 1)
-        assert (found[name]["lower"], found[name]["upper"]) == (ordered[math.floor(rank)], ordered[math.ceil(rank)])
+        assert (found[name]["lower"], found[name]["upper"]) == (
+            ordered[math.floor(rank)],
+            ordered[math.ceil(rank)],
+        )
 
 
 @pytest.mark.parametrize("broadcast_cells", [0, 1000])
 def test_weighted_groups_with_and_without_a_broadcast(spark, monkeypatch, broadcast_cells):
     monkeypatch.setattr(quantiles, "_BROADCAST_CELLS", broadcast_cells)
     chance = random.Random(2)
-    rows = [(chance.choice([1, 1, 1, 2, 3]), Decimal(chance.randint(9900, 9990)) / 100, chance.randint(1, 5)) for _ in range(300)]
+    rows = [
+        (
+            chance.choice([1, 1, 1, 2, 3]),
+            Decimal(chance.randint(9900, 9990)) / 100,
+            chance.randint(1, 5),
+        )
+        for _ in range(300)
+    ]
     rows += [(4, Decimal(7), 1), (None, Decimal(1), 1), (5, None, 1)]
     table = small_frame(spark, rows, "g int, x decimal(15,4), n long")
     found = {row.g: row for row in exact_quantiles(table, "x", SHARES, ["g"], "n").collect()}
@@ -51,22 +69,34 @@ def test_weighted_groups_with_and_without_a_broadcast(spark, monkeypatch, broadc
     for group, row in found.items():
         repeated = [float(x) for g, x, n in rows if g == group for _ in range(n)]
         assert row.value_count == len(repeated)
-        assert values_of(row) == pytest.approx(np.quantile(repeated, list(SHARES.values())), rel=1e-12)
+        assert values_of(row) == pytest.approx(
+            np.quantile(repeated, list(SHARES.values())), rel=1e-12
+        )
 
 
 def test_values_that_are_not_finite_are_skipped(spark):
-    table = small_frame(spark, [(x,) for x in [1.0, 2.0, 4.0, 10.0, math.nan, -math.inf, None]], "x double")
-    assert values_of(exact_quantiles(table, "x", SHARES).first()) == pytest.approx([1, 1.45, 2, 3, 7.3, 10])
+    table = small_frame(
+        spark, [(x,) for x in [1.0, 2.0, 4.0, 10.0, math.nan, -math.inf, None]], "x double"
+    )
+    assert values_of(exact_quantiles(table, "x", SHARES).first()) == pytest.approx(
+        [1, 1.45, 2, 3, 7.3, 10]
+    )
     assert values_of(exact_quantiles(table.where("x IS NULL"), "x", SHARES).first()) == [None] * 6
 
 
 @pytest.mark.parametrize(
     ("values", "buckets"),
-    [([1, 2, 3, 4, 5, 6, 7], [1, 1, 1, 2, 2, 3, 3]), ([1, 9], [1, 3]), ([1, 2, 2, 2, 3, 4], [1, 1, 1, 1, 3, 3])],
+    [
+        ([1, 2, 3, 4, 5, 6, 7], [1, 1, 1, 2, 2, 3, 3]),
+        ([1, 9], [1, 3]),
+        ([1, 2, 2, 2, 3, 4], [1, 1, 1, 1, 3, 3]),
+    ],
 )
 def test_buckets_keep_equal_values_together(spark, values, buckets):
     table = small_frame(spark, [(value,) for value in values], "x long")
-    assert [number for (number,) in table.select(quantile_buckets(table, "x", 3)).collect()] == buckets
+    assert [
+        number for (number,) in table.select(quantile_buckets(table, "x", 3)).collect()
+    ] == buckets
 
 
 @pytest.mark.parametrize("values", [[1, 1, 1, 1, 2, 3], [5]])
@@ -80,7 +110,9 @@ def test_running_totals_carry_over_ranges(spark):
     rows = [(key, chance.choice([None, -3, 5, 5, 11])) for key in range(500)]
     with settings(spark, MANY_PARTITIONS):
         table = small_frame(spark, rows, "key long, x long")
-        found = with_running_totals(table, [F.desc("key")], {"place": F.lit(1), "total": F.col("x")}).collect()
+        found = with_running_totals(
+            table, [F.desc("key")], {"place": F.lit(1), "total": F.col("x")}
+        ).collect()
     totals = accumulate(x or 0 for _, x in reversed(rows))
     assert sorted((row.place, row.key, row.total) for row in found) == [
         (place, 500 - place, total) for place, total in enumerate(totals, start=1)
@@ -92,12 +124,16 @@ def test_ties_that_span_several_ranges_share_a_rank(spark):
     with settings(spark, MANY_PARTITIONS):
         table = small_frame(spark, enumerate(values), "key long, x long")
         found = [row.place for row in sorted(with_rank(table, "x", "place").collect())]
-    assert found == pd.Series(values, dtype=float).rank(method="min", ascending=False, na_option="bottom").tolist()
+    assert found == pd.Series(values, dtype=float).rank(
+        method="min", ascending=False, na_option="bottom"
+    ).tolist()
 
 
 def test_top_k_never_sorts_everything(spark):
     table = spark.range(1000).withColumn("g", F.col("id") % 2)
-    overall, per_group = top_k(table, [F.desc("g"), "id"], 2), top_k_per_group(table, ["g"], [F.desc("id")], 1)
+    overall, per_group = top_k(table, [F.desc("g"), "id"], 2), top_k_per_group(
+        table, ["g"], [F.desc("id")], 1
+    )
     assert overall.collect() == [(1, 1, 1), (3, 1, 2)]
     assert sorted(per_group.collect()) == [(998, 0, 1), (999, 1, 1)]
     assert "TakeOrderedAndProject" in physical_plan(overall)

@@ -20,7 +20,7 @@ from shelfmargin.queries import (
     summary,
     summary_sql,
 )
-from tests.support import assert_matches_sql, data_folder, write_sources
+from tests.support import assert_matches_sql, write_sources
 
 REPORTS = [
     (summary.freight_by_vendor, summary_sql.FREIGHT_BY_VENDOR),
@@ -150,4 +150,6 @@ def test_report_matches_sql_on_empty_tables(spark, tmp_path, report):
 )
 def test_ordered_reports_treat_null_as_smallest(spark, folder, report, column, descending):
     values = [row[column] for row in report(spark, folder).collect()]
-    assert values == sorted(values, key=lambda value: (value is not None, value), reverse=descending)
+    assert values == sorted(
+        values, key=lambda value: (value is not None, value), reverse=descending
+    )

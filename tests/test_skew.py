@@ -10,7 +10,14 @@ from shelfmargin.operators.components import connected_components
 from shelfmargin.operators.skew import arrange_by_key, hot_key_join, salted_join
 from shelfmargin.queries import audit, business, summary
 from shelfmargin.session import small_frame
-from tests.support import MANY_PARTITIONS, assert_same_rows, data_folder, physical_plan, settings, write_sources
+from tests.support import (
+    MANY_PARTITIONS,
+    assert_same_rows,
+    data_folder,
+    physical_plan,
+    settings,
+    write_sources,
+)
 
 NO_BROADCASTS = {**MANY_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -29,7 +36,9 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_hot_keys_and_equal_rows_are_spread(spark, how):
-    rows, lookup = skewed(spark).drop("other"), spark.range(10_000).selectExpr("id div 2 AS key", "id AS found")
+    rows, lookup = skewed(spark).drop("other"), spark.range(10_000).selectExpr(
+        "id div 2 AS key", "id AS found"
+    )
     with settings(spark, NO_BROADCASTS):
         joined = hot_key_join(rows, lookup, ["key"], how, rows_per_task=100)
         assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
@@ -46,7 +55,11 @@ def test_a_salted_join_spreads_a_hot_key(spark):
 
 def test_sorting_splits_a_hot_key(spark):
     with settings(spark, MANY_PARTITIONS):
-        partitions = arrange_by_key(skewed(spark).drop("other"), ["key"]).select(F.spark_partition_id()).collect()
+        partitions = (
+            arrange_by_key(skewed(spark).drop("other"), ["key"])
+            .select(F.spark_partition_id())
+            .collect()
+        )
     assert max(map(partitions.count, set(partitions))) < 0.2 * len(partitions)
 
 
@@ -56,18 +69,34 @@ def test_a_key_with_very_many_variants_is_rejected_without_pairing_them(spark, t
         tmp_path,
         purchases=[{"vendor_number": 1, "brand": 1, "description": str(n)} for n in variants],
         purchase_prices=[{"vendor_number": 1, "brand": 1, "price": n} for n in variants],
-        retail_sales=[{"vendor_no": 1, "brand": 1, "vendor_name": str(n), "sales_quantity": n} for n in variants],
+        retail_sales=[
+            {"vendor_no": 1, "brand": 1, "vendor_name": str(n), "sales_quantity": n}
+            for n in variants
+        ],
     )
     assert summary.published_rows(spark, folder).collect() == []
 
 
 def test_components_of_a_long_chain_and_a_hub_take_few_steps(spark, monkeypatch):
     chain = random.Random(8).sample(range(10, 310), 300)
-    edges = [*zip(chain, chain[1:]), *[(900, spoke) for spoke in range(500, 700)], (1, 1), (2, 3), (3, 2), (4, None)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *[(900, spoke) for spoke in range(500, 700)],
+        (1, 1),
+        (2, 3),
+        (3, 2),
+        (4, None),
+    ]
     steps, large_star = [], components._large_star
-    monkeypatch.setattr(components, "_large_star", lambda links: steps.append(1) or large_star(links))
+    monkeypatch.setattr(
+        components, "_large_star", lambda links: steps.append(1) or large_star(links)
+    )
     found = connected_components(small_frame(spark, edges, "a long, b long"), "a", "b").collect()
-    assert sorted(found) == [(3, 2), *[(node, 10) for node in range(11, 310)], *[(node, 500) for node in [*range(501, 700), 900]]]
+    assert sorted(found) == [
+        (3, 2),
+        *[(node, 10) for node in range(11, 310)],
+        *[(node, 500) for node in [*range(501, 700), 900]],
+    ]
     assert len(steps) <= 10
 
 
@@ -92,6 +121,8 @@ def test_filters_and_column_lists_reach_the_scans(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         drilldown = physical_plan(audit.vendor_drilldown(spark, data_folder("sf0.001")))
         priced = physical_plan(summary.priced_vendor_brand_summary(spark, data_folder("sf0.001")))
-    assert drilldown.count("EqualTo(vendor_number,4466)") == 2 and "EqualTo(vendor_no,4466)" in drilldown
+    assert drilldown.count(
+        "EqualTo(vendor_number,4466)"
+    ) == 2 and "EqualTo(vendor_no,4466)" in drilldown
     assert "GreaterThan(purchase_price,0.0000)" in priced
     assert "vendor_name" not in drilldown and "loaded_at" not in priced

@@ -7,11 +7,14 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmargin.operators import distributions
 from shelfmargin.operators.distributions import Series
-from shelfmargin.operators.inference import correlation_matrix, mean_confidence_interval, welch_t_test
+from shelfmargin.operators.inference import (
+    correlation_matrix,
+    mean_confidence_interval,
+    welch_t_test,
+)
 from shelfmargin.operators.trimming import trim_outliers_repeatedly
 from shelfmargin.queries import business, business_sql, profile, summary_sql
 from shelfmargin.session import small_frame
@@ -20,11 +23,15 @@ from tests.support import assert_same_rows, data_folder, duck
 
 def series_of(spark, values, kind="decimal(15,4)"):
     convert = Decimal if kind.startswith("decimal") else lambda value: value
-    return Series.of(small_frame(spark, [(convert(value),) for value in values], f"x {kind}"), ["x"])
+    return Series.of(
+        small_frame(spark, [(convert(value),) for value in values], f"x {kind}"), ["x"]
+    )
 
 
 def test_values_on_bin_edges_go_to_the_upper_bin(spark):
-    bins = distributions.histogram(series_of(spark, [f"{tenth / 10:.1f}" for tenth in range(1, 32)]))
+    bins = distributions.histogram(
+        series_of(spark, [f"{tenth / 10:.1f}" for tenth in range(1, 32)])
+    )
     assert [row.row_count for row in bins.orderBy("bin_number").collect()] == [1] * 29 + [2]
 
 
@@ -42,17 +49,28 @@ def test_histogram_and_density_of_doubles_equal_numpy(spark):
     bins = distributions.histogram(series).orderBy("bin_number").collect()
     assert [row.row_count for row in bins] == np.histogram(values, 30)[0].tolist()
 
-    grid, bandwidth = np.linspace(values.min(), values.max(), 200), values.std(ddof=1) * len(values) ** -0.2
+    grid, bandwidth = np.linspace(values.min(), values.max(), 200), values.std(
+        ddof=1
+    ) * len(values) ** -0.2
     kernels = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).sum(axis=1)
     heights = kernels * np.ptp(values) / 30 / (bandwidth * math.sqrt(math.tau))
     curve = distributions.density_curve(series).orderBy("point_number").collect()
-    assert [row.height for row in curve] == pytest.approx(np.where(heights < 1e-9, 0, heights), rel=1e-10, abs=0)
+    assert [row.height for row in curve] == pytest.approx(
+        np.where(heights < 1e-9, 0, heights), rel=1e-10, abs=0
+    )
 
 
 def test_a_value_exactly_on_a_fence_is_inside(spark):
-    series = series_of(spark, ["-0.2001", "-0.2", "0.1", "0.1", "0.2", "0.3", "0.3", "0.6", "0.6001"])
-    assert_same_rows(distributions.box_stats(series).collect(), [("x", 0.1, 0.2, 0.3, -0.2, 0.6, 1, 1)])
-    assert_same_rows(distributions.outliers(series).collect(), [("x", -0.2001, "low", -0.2), ("x", 0.6001, "high", 0.6)])
+    series = series_of(
+        spark, ["-0.2001", "-0.2", "0.1", "0.1", "0.2", "0.3", "0.3", "0.6", "0.6001"]
+    )
+    assert_same_rows(
+        distributions.box_stats(series).collect(), [("x", 0.1, 0.2, 0.3, -0.2, 0.6, 1, 1)]
+    )
+    assert_same_rows(
+        distributions.outliers(series).collect(),
+        [("x", -0.2001, "low", -0.2), ("x", 0.6001, "high", 0.6)],
+    )
 
 
 def trim_by_brute_force(name, values):
@@ -87,14 +105,18 @@ def test_repeated_trimming_of_the_summary(spark):
     expected = [
         row
         for name in ("gross_profit", "profit_margin", "total_sales_quantity")
-        for row in trim_by_brute_force(name, [value for (value,) in summary.select(name).fetchall()])
+        for row in trim_by_brute_force(
+            name, [value for (value,) in summary.select(name).fetchall()]
+        )
     ]
     assert_same_rows(profile.iterative_outlier_trim(spark, folder).collect(), expected)
 
 
 def test_correlations_skip_missing_values_pairwise(spark):
     chance = random.Random(5)
-    rows = [(1e9 + x, chance.choice([None, x + chance.random() * 40]), 0.1, -2.0 * x) for x in range(60)]
+    rows = [
+        (1e9 + x, chance.choice([None, x + chance.random() * 40]), 0.1, -2.0 * x) for x in range(60)
+    ]
     names = ["shifted", "patchy", "constant", "opposite"]
     table = small_frame(spark, rows, ", ".join(f"{name} double" for name in names)).repartition(5)
     expected = pd.DataFrame(rows, columns=names).corr()
@@ -109,7 +131,9 @@ def test_correlations_skip_missing_values_pairwise(spark):
 def two_sided_p(t, degrees):
     """By integrating the density."""
     x = np.linspace(0, abs(t), 200_001)
-    scale = math.exp(math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)) / math.sqrt(degrees * math.pi)
+    scale = math.exp(math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)) / math.sqrt(
+        degrees * math.pi
+    )
     return 1 - 2 * np.trapezoid(scale * (1 + x * x / degrees) ** (-(degrees + 1) / 2), x)
 
 
@@ -118,7 +142,9 @@ def assert_is_welch_test(found, top, low):
     t = (top.mean() - low.mean()) / math.sqrt(a + b)
     degrees = (a + b) ** 2 / (a * a / (len(top) - 1) + b * b / (len(low) - 1))
     p = two_sided_p(t, degrees)
-    assert found[:-1] == pytest.approx((len(top), len(low), top.mean(), low.mean(), t, degrees, p), abs=1e-9)
+    assert found[:-1] == pytest.approx(
+        (len(top), len(low), top.mean(), low.mean(), t, degrees, p), abs=1e-9
+    )
     assert found.significant == (p < 0.05)
 
 
@@ -127,7 +153,9 @@ def test_cohort_intervals_and_test(spark):
     margins = duck(folder).sql(business_sql.SALES_COHORTS).df().groupby("cohort").profit_margin
     top, low = (margins.get_group(name).astype(float) for name in ("top", "low"))
     assert_is_welch_test(business.cohort_margin_test(spark, folder).first(), top, low)
-    for row, sample in zip(sorted(business.cohort_margin_intervals(spark, folder).collect()), (low, top), strict=True):
+    for row, sample in zip(
+        sorted(business.cohort_margin_intervals(spark, folder).collect()), (low, top), strict=True
+    ):
         reach = row.t_critical * sample.sem()
         assert two_sided_p(row.t_critical, len(sample) - 1) == pytest.approx(0.05)
         assert row[1:4] == pytest.approx((len(sample), sample.mean(), sample.std()))
@@ -136,18 +164,26 @@ def test_cohort_intervals_and_test(spark):
 
 def test_margin_test_between_whole_vendors(spark):
     folder = data_folder("sf0.001")
-    vendors = duck(folder).sql(business_sql.VENDOR_PROFIT_MARGINS).df().query("total_sales_dollars > 0")
+    vendors = (
+        duck(folder).sql(business_sql.VENDOR_PROFIT_MARGINS).df().query("total_sales_dollars > 0")
+    )
     sales, margins = vendors.total_sales_dollars.astype(float), vendors.profit_margin
     found = business.vendor_quartile_margin_test(spark, folder).first()
-    assert_is_welch_test(found, margins[sales >= sales.quantile(0.75)], margins[sales <= sales.quantile(0.25)])
+    assert_is_welch_test(
+        found, margins[sales >= sales.quantile(0.75)], margins[sales <= sales.quantile(0.25)]
+    )
 
 
 def welch(spark, first, second):
     rows = [("a", x) for x in first] + [("b", x) for x in second]
-    return welch_t_test(small_frame(spark, rows, "g string, x double").repartition(3), "x", "g", "a", "b").first()
+    return welch_t_test(
+        small_frame(spark, rows, "g string, x double").repartition(3), "x", "g", "a", "b"
+    ).first()
 
 
-@pytest.mark.parametrize(("first", "second"), [([], []), ([1.0], [1.0, 2.0]), ([0.1] * 7, [0.7] * 9)])
+@pytest.mark.parametrize(
+    ("first", "second"), [([], []), ([1.0], [1.0, 2.0]), ([0.1] * 7, [0.7] * 9)]
+)
 def test_tiny_or_constant_groups_give_no_verdict(spark, first, second):
     assert welch(spark, first, second)[4:] == (None,) * 4
 
@@ -156,7 +192,11 @@ def test_swapping_the_groups_negates_t(spark):
     one, other = [1.0, 1.0, 1.0], [1000.0, 1000.1, 1000.2] * 9
     forward, backward = welch(spark, one, other), welch(spark, other, one)
     assert forward.t_statistic == pytest.approx(-backward.t_statistic)
-    assert (forward.p_value, forward.significant) == (backward.p_value, backward.significant) == (0, True)
+    assert (
+        (forward.p_value, forward.significant)
+        == (backward.p_value, backward.significant)
+        == (0, True)
+    )
 
 
 def test_a_single_value_has_no_interval(spark):
@@ -171,7 +211,9 @@ def assert_near_rank(values, estimate, share):
 
 def test_approximate_quantiles_are_near_their_ranks(spark):
     folder = data_folder("sf0.1")
-    sales = duck(folder).sql("SELECT COLUMNS('sales_[qpd][uro]|tax')::DOUBLE FROM retail_sales").df()
+    sales = (
+        duck(folder).sql("SELECT COLUMNS('sales_[qpd][uro]|tax')::DOUBLE FROM retail_sales").df()
+    )
     found = profile.approx_sales_quantiles(spark, folder).collect()
     assert len(found) == 20
     for row in found:
@@ -183,12 +225,16 @@ def test_approximate_quantiles_are_near_their_ranks(spark):
 def test_approximate_promotion_flags_follow_their_thresholds(spark):
     folder = data_folder("sf0.1")
     flags = business.approx_promotion_flags(spark, folder).collect()
-    assert_same_rows([row[:3] for row in flags], duck(folder).sql(business_sql.BRAND_PERFORMANCE).fetchall())
+    assert_same_rows(
+        [row[:3] for row in flags], duck(folder).sql(business_sql.BRAND_PERFORMANCE).fetchall()
+    )
     ((low, high),) = {row[3:5] for row in flags}
     sales, margins = np.array([row[1:3] for row in flags], dtype=float).T
     assert_near_rank(sales, low, 0.15)
     assert_near_rank(margins, high, 0.85)
-    assert [row.promotion_flag != "Normal" for row in flags] == ((sales <= low) & (margins >= high)).tolist()
+    assert [row.promotion_flag != "Normal" for row in flags] == (
+        (sales <= low) & (margins >= high)
+    ).tolist()
 
 
 def test_approximate_distinct_counts(spark, sample_or_odd):
@@ -196,15 +242,25 @@ def test_approximate_distinct_counts(spark, sample_or_odd):
     found = profile.approx_distinct_counts(spark, sample_or_odd).collect()
     assert len(found) == 29
     for table, column, value_count, estimate in found:
-        ((values, distinct),) = tables.sql(f"SELECT count({column}), count(DISTINCT {column}) FROM {table}").fetchall()
+        ((values, distinct),) = tables.sql(
+            f"SELECT count({column}), count(DISTINCT {column}) FROM {table}"
+        ).fetchall()
         assert value_count == values
         assert abs(estimate - distinct) <= max(0.05 * distinct, 2) and 0 < estimate <= values
 
 
 def test_frequent_values(spark, sample_or_odd):
     found = profile.approx_frequent_values(spark, sample_or_odd).collect()
-    for table, column in [("retail_sales", "vendor_name"), ("purchases", "vendor_name"), ("purchases", "description")]:
-        values = duck(sample_or_odd).sql(f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL").fetchall()
+    for table, column in [
+        ("retail_sales", "vendor_name"),
+        ("purchases", "vendor_name"),
+        ("purchases", "description"),
+    ]:
+        values = (
+            duck(sample_or_odd)
+            .sql(f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL")
+            .fetchall()
+        )
         counts, size = Counter(value for (value,) in values), len(values)
         reported = {row.text_value: row for row in found if row[:2] == (table, column)}
         assert {value for value, count in counts.items() if count >= 0.005 * size} <= set(reported)

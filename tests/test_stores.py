@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmargin import scratch
 from shelfmargin.session import small_frame
 from shelfmargin.sources.catalog import catalog_tables, temporary_database, write_bucketed
-from shelfmargin.sources.database import Database, DatabaseSettings, Dialect, session_database
+from shelfmargin.sources.database import DatabaseSettings, Dialect, session_database
 from shelfmargin.sources.store import TableExistsError
 from shelfmargin.sources.warehouse import Layout, Warehouse
 from tests.support import assert_same_rows, physical_plan, settings
@@ -34,8 +34,18 @@ def pairs(spark, *rows):
 
 
 def test_values_survive_a_round_trip(spark, store):
-    schema = "id long, `a b` string, money decimal(15,4), x double, flag boolean, day date, at timestamp_ntz"
-    full = (2**63 - 1, " é😀\n" * 9000, Decimal("-99999999999.9999"), 0.1, True, date(2024, 2, 29), datetime(2024, 3, 31, 2, 30))
+    schema = (
+        "id long, `a b` string, money decimal(15,4), x double, flag boolean, day date, at timestamp_ntz"
+    )
+    full = (
+        2**63 - 1,
+        " é😀\n" * 9000,
+        Decimal("-99999999999.9999"),
+        0.1,
+        True,
+        date(2024, 2, 29),
+        datetime(2024, 3, 31, 2, 30),
+    )
     rows = [full, full, (-(2**63), "", *[None] * 5), (None,) * 7]
     store.create("odd name.1", small_frame(spark, rows, schema))
     assert_same_rows(store.read("odd name.1").collect(), rows)
@@ -93,18 +103,24 @@ def test_table_names_cannot_leave_the_root(spark, tmp_path):
 
 
 def test_merge_rewrites_only_the_touched_partitions(spark, warehouse):
-    warehouse.create("t", pairs(spark, (0, "a"), (3, "b"), (1, "c"), (2, "d"), (None, "e")), Layout("key % 3"))
+    warehouse.create(
+        "t", pairs(spark, (0, "a"), (3, "b"), (1, "c"), (2, "d"), (None, "e")), Layout("key % 3")
+    )
     before = set(warehouse.read("t").inputFiles())
     changes = pairs(spark, (3, "B"), (6, "new"), (1, "gone"), (None, None))
     warehouse.merge("t", changes, ["key"], delete=F.col("text") == "gone")
-    assert_same_rows(warehouse.read("t").collect(), [(0, "a"), (3, "B"), (6, "new"), (2, "d"), (None, None)])
+    assert_same_rows(
+        warehouse.read("t").collect(), [(0, "a"), (3, "B"), (6, "new"), (2, "d"), (None, None)]
+    )
     (untouched,) = before & set(warehouse.read("t").inputFiles())
     assert "_partition=2" in untouched
 
 
 def test_a_bucketed_table_is_grouped_without_a_shuffle(spark):
     with temporary_database(spark) as name:
-        write_bucketed(spark.range(100).withColumn("key", F.col("id") % 10), name, "t", ["key"], buckets=4)
+        write_bucketed(
+            spark.range(100).withColumn("key", F.col("id") % 10), name, "t", ["key"], buckets=4
+        )
         counts = catalog_tables(spark, name)["t"].groupBy("key").count()
         assert "Exchange" not in physical_plan(counts)
         assert sorted(counts.collect()) == [(key, 10) for key in range(10)]
@@ -118,7 +134,9 @@ def test_the_database_enforces_the_primary_key_and_keeps_the_old_table(spark, da
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.execute("""INSERT INTO "t" VALUES (1, 'again')""")
     assert database.read("t").collect() == [(1, "😀" * 5)]
-    assert database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").collect() == [("t",)]
+    assert database.query(
+        "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
+    ).collect() == [("t",)]
 
 
 def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, monkeypatch):
@@ -143,7 +161,9 @@ def test_database_reads_are_parallel(spark, database):
 def test_a_failed_connection_stops_the_job_without_showing_the_login(spark):
     # The login is made up for the test.
     values = {"url": "jdbc:unknown:db;password=made-up", "user": "nobody", "password": "made-up"}
-    with settings(spark, {f"spark.shelfmargin.jdbc.{name}": value for name, value in values.items()}):
+    with settings(
+        spark, {f"spark.shelfmargin.jdbc.{name}": value for name, value in values.items()}
+    ):
         assert "made-up" not in repr(DatabaseSettings.from_session(spark))
         with pytest.raises(ConnectionError) as failure, session_database(spark):
             pass
@@ -152,8 +172,12 @@ def test_a_failed_connection_stops_the_job_without_showing_the_login(spark):
 
 def test_sql_server_statements(spark):
     dialect = Dialect.for_url("jdbc:sqlserver://example.invalid")
-    assert dialect.create_table("t", pairs(spark).schema, ["key"], 255) == 'CREATE TABLE "t" ("key" BIGINT NOT NULL, "text" NVARCHAR(510))'
-    assert dialect.rename_table("staging", "o'clock") == """EXEC sp_rename '"staging"', N'o''clock'"""
+    assert dialect.create_table(
+        "t", pairs(spark).schema, ["key"], 255
+    ) == 'CREATE TABLE "t" ("key" BIGINT NOT NULL, "text" NVARCHAR(510))'
+    assert dialect.rename_table(
+        "staging", "o'clock"
+    ) == """EXEC sp_rename '"staging"', N'o''clock'"""
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):

@@ -25,10 +25,14 @@ def start_feed(spark, feed, arrivals, fixed, target):
         case "daily":
             return feeds.start_daily_vendor_sales(arriving("retail_sales"), target)
         case "kpis":
-            return feeds.start_vendor_brand_kpis(arriving("purchases"), arriving("retail_sales"), target)
+            return feeds.start_vendor_brand_kpis(
+                arriving("purchases"), arriving("retail_sales"), target
+            )
         case "freight":
             return feeds.start_invoice_freight(arriving("vendor_invoice"), target)
-    return feeds.start_price_alerts(arriving("purchases"), read_table(spark, fixed, "purchase_prices"), target)
+    return feeds.start_price_alerts(
+        arriving("purchases"), read_table(spark, fixed, "purchase_prices"), target
+    )
 
 
 def deliver_piece(source: str, arrivals: Path, piece: int) -> None:
@@ -51,7 +55,9 @@ def deliver_piece(source: str, arrivals: Path, piece: int) -> None:
         pytest.param("alerts", streams_sql.PURCHASE_PRICE_ALERTS, id="alerts"),
     ],
 )
-def test_feeds_survive_stops_before_and_after_a_write(spark, tmp_path, warehouse, odd_folder, feed, sql):
+def test_feeds_survive_stops_before_and_after_a_write(
+    spark, tmp_path, warehouse, odd_folder, feed, sql
+):
     arrivals, target = tmp_path / "arrivals", StreamTarget(warehouse, "live")
 
     def run():
@@ -68,7 +74,9 @@ def test_feeds_survive_stops_before_and_after_a_write(spark, tmp_path, warehouse
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_csv_files_are_appended_once_whatever_their_column_order(spark, tmp_path, warehouse, odd_folder):
+def test_csv_files_are_appended_once_whatever_their_column_order(
+    spark, tmp_path, warehouse, odd_folder
+):
     header, first, *others = FILES["retail_sales.csv"]
     folder, target = tmp_path / "drop [zone]", StreamTarget(warehouse, "sales")
 

@@ -21,7 +21,14 @@ def bought(brand, quantity=10, dollars=50, **others):
 
 
 def listed(brand, **others):
-    return {"vendor_number": 1, "brand": brand, "price": 10, "purchase_price": 5, "volume": "750", **others}
+    return {
+        "vendor_number": 1,
+        "brand": brand,
+        "price": 10,
+        "purchase_price": 5,
+        "volume": "750",
+        **others,
+    }
 
 
 def sold(brand, quantity=8, dollars=80, **others):
@@ -41,8 +48,16 @@ def test_the_two_variants_on_unsold_free_and_unlisted_goods(spark, tmp_path):
         retail_sales=[sold(1), sold(3, 2, 20), sold(4), sold(5)],
     )
     ordinary = (30, 37.5, 0.8, 1.6)
-    assert kpis_by_brand(summary.summary_kpis(spark, folder)) == {1: ordinary, 2: (-50, 0, 0, 0), 3: (20, 100, 0.2, 0)}
-    assert kpis_by_brand(summary.priced_summary_kpis(spark, folder)) == {1: ordinary, 2: (-50, -math.inf, 0, 0), 4: ordinary}
+    assert kpis_by_brand(summary.summary_kpis(spark, folder)) == {
+        1: ordinary,
+        2: (-50, 0, 0, 0),
+        3: (20, 100, 0.2, 0),
+    }
+    assert kpis_by_brand(summary.priced_summary_kpis(spark, folder)) == {
+        1: ordinary,
+        2: (-50, -math.inf, 0, 0),
+        4: ordinary,
+    }
 
 
 @pytest.fixture
@@ -65,7 +80,9 @@ def borderline(tmp_path):
         ([bought(16, vendor_name="x" * 256)], [listed(16, volume="1e11")], []),
     ]
     purchases, prices, sales = (sum(side, []) for side in zip(*cases))
-    return write_sources(tmp_path / "sources", purchases=purchases, purchase_prices=prices, retail_sales=sales)
+    return write_sources(
+        tmp_path / "sources", purchases=purchases, purchase_prices=prices, retail_sales=sales
+    )
 
 
 def test_publishing_rejects_rows_with_their_reasons(spark, borderline, warehouse, caplog):
@@ -81,7 +98,12 @@ def test_publishing_rejects_rows_with_their_reasons(spark, borderline, warehouse
         (15, "number_out_of_range"),
         (16, "text_too_long,number_out_of_range"),
     ]
-    nulls = audit.summary_null_counts(spark, borderline).where("column_name = '(all)'").first().null_cells
+    nulls = (
+        audit.summary_null_counts(spark, borderline)
+        .where("column_name = '(all)'")
+        .first()
+        .null_cells
+    )
     assert (statistics.nulls_filled, statistics.duplicates_removed) == (nulls, 4)
     assert (statistics.rows_stored, statistics.rows_rejected) == (6, 10)
     assert "rows_stored=6" in caplog.text
@@ -90,7 +112,11 @@ def test_publishing_rejects_rows_with_their_reasons(spark, borderline, warehouse
 
 def test_published_halves_round_away_from_zero(spark, borderline):
     row = summary.published_rows(spark, borderline).where("brand = 6").first()
-    assert (row.volume, row.stock_turnover, row.sales_to_purchase_ratio) == (Decimal("0.0001"), Decimal("0.0001"), Decimal("-0.0002"))
+    assert (row.volume, row.stock_turnover, row.sales_to_purchase_ratio) == (
+        Decimal("0.0001"),
+        Decimal("0.0001"),
+        Decimal("-0.0002"),
+    )
 
 
 def test_a_second_run_replaces_and_a_failed_run_leaves_the_summary(spark, borderline, warehouse):
@@ -106,7 +132,11 @@ def test_a_second_run_replaces_and_a_failed_run_leaves_the_summary(spark, border
 
 def test_strict_volumes_name_the_bad_value(spark, tmp_path):
     good = [listed(1, volume=" 750 "), listed(2, volume=None)]
-    assert len(audit.volume_cast_check(spark, write_sources(tmp_path / "good", purchase_prices=good), strict=True).collect()) == 2
+    assert len(
+        audit.volume_cast_check(
+            spark, write_sources(tmp_path / "good", purchase_prices=good), strict=True
+        ).collect()
+    ) == 2
     folder = write_sources(tmp_path / "bad", purchase_prices=[*good, listed(3, volume="750mL")])
     with pytest.raises(PySparkException, match="volume is not a number: '750mL'"):
         audit.volume_cast_check(spark, folder, strict=True).collect()
@@ -119,11 +149,16 @@ def test_sources_with_other_names_and_inferred_types(spark):
         rows = getattr(sources, "retail_sales" if name == "sales" else name).drop("loaded_at")
         loose = {"decimal(15,4)": "double", "date": "string"}
         return rows.select(
-            [F.col(column).cast(loose.get(kind, kind)).alias(column.title().replace("_", "")) for column, kind in rows.dtypes]
+            [
+                F.col(column).cast(loose.get(kind, kind)).alias(column.title().replace("_", ""))
+                for column, kind in rows.dtypes
+            ]
         )
 
     conformed = Sources.from_tables(as_exported, {"retail_sales": "sales"})
     for name, rows in conformed.by_name().items():
-        assert_same_rows(rows.drop("loaded_at").collect(), getattr(sources, name).drop("loaded_at").collect())
+        assert_same_rows(
+            rows.drop("loaded_at").collect(), getattr(sources, name).drop("loaded_at").collect()
+        )
     with pytest.raises(ValueError, match="No column for brand"):
         Sources.from_tables(lambda name: as_exported(name).drop("Brand"))
