@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmargin.jobs import analysis, dashboard, delivery, housekeeping, ingest, publish
+from shelfmargin.jobs import analysis, backfill, dashboard, delivery, housekeeping, ingest, publish
 from shelfmargin.jobs.incremental import IncrementalSummary
 from shelfmargin.queries import audit, business, loading, models, profile, storage, streams, summary
 from shelfmargin.schemas import SOURCE_SCHEMAS
@@ -102,10 +102,10 @@ class Commands:
         incremental = IncrementalSummary(warehouse, self.options.summary)
         if load is None:
             incremental.rebuild(sources)
-            dashboard.rebuild_monthly_sales(sources.retail_sales, warehouse)
+            backfill.rebuild_monthly_sales(sources.retail_sales, warehouse)
         else:
             incremental.merge(sources, load)
-            dashboard.backfill_monthly_sales(sources.retail_sales, warehouse, load)
+            backfill.backfill_monthly_sales(sources.retail_sales, warehouse, load)
 
     def stream(self) -> None:
         """Run a live feed into a table, over what has arrived or with --interval for good."""

@@ -11,7 +11,7 @@ from shelfmargin.schemas import MONEY_SUM
 
 OnZero = Literal["zero", "null", "infinity"]
 
-_UNITS_PER_DOLLAR = 10_000
+UNITS_PER_DOLLAR = 10_000
 
 
 def finite(number: Column) -> Column:
@@ -24,17 +24,14 @@ def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
     return F.call_function("div", numerator, F.lit(denominator))
 
 
-def sum_money(column: str) -> Column:
-    """The exact sum of a ``decimal(15,4)`` column; the same as ``F.sum``, but faster.
+def clamp(number: Column, least: float, greatest: float) -> Column:
+    """The number moved into a range; null stays null."""
+    return F.when(number < least, least).when(number > greatest, greatest).otherwise(number)
 
-    Spark sums wide decimals through objects on the heap, which dominates a scan of sale lines.
-    Two 64-bit counters, for whole thousands and for the rest, stay in primitive arithmetic.
-    """
-    units = f"bigint(rint(double(`{column}`) * {_UNITS_PER_DOLLAR}))"
-    thousands, rest = (
-        f"sum({units} {operator} {1000 * _UNITS_PER_DOLLAR})" for operator in ("div", "%")
-    )
-    return F.expr(f"cast({thousands} * 1000BD + {rest} * 0.0001BD AS {MONEY_SUM.simpleString()})")
+
+def each_from_one_to(count: int) -> Column:
+    """Repeat a row for each number from 1 to ``count``."""
+    return F.explode(F.sequence(F.lit(1), F.lit(count)))
 
 
 def money_or_zero(amount: Column | str) -> Column:
@@ -86,7 +83,7 @@ def rounded_percent(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, rounded.cast(DecimalType(12, 2)))
 
 
-def flush_to_zero(number: Column, below: float) -> Column:
+def flush_to_zero(number: Column, below: float = 1e-9) -> Column:
     """Report 0 for a value so small that it is only rounding noise."""
     return F.when(F.abs(number) < below, 0.0).otherwise(number)
 
@@ -106,4 +103,4 @@ def compact_amount(amount: Column) -> Column:
 
 def _units(amount: Column) -> Column:
     """An amount in whole ten-thousandths; a double holds these exactly up to 15 digits."""
-    return F.rint(amount.cast("double") * _UNITS_PER_DOLLAR)
+    return F.rint(amount.cast("double") * UNITS_PER_DOLLAR)

@@ -12,6 +12,7 @@ from shelfmargin.operators.combining import union_all
 from shelfmargin.operators.quantiles import EqualEdgesError
 from shelfmargin.plans import brands, cohorts, inventory, profile, purchasing, vendors
 from shelfmargin.plans.publication import profitable_rows
+from shelfmargin.scratch import scratch_scope
 from shelfmargin.session import run_concurrently, small_frame
 from shelfmargin.sources.warehouse import Warehouse
 
@@ -52,7 +53,8 @@ def run_analysis(warehouse: Warehouse, summary_table: str = SUMMARY_TABLE) -> Da
         lambda: store("top_vendors", vendors.top_vendors_by_sales(profitable)),
         lambda: store("top_brands", brands.top_brands_by_sales(profitable)),
     ]
-    run_concurrently(warehouse.spark, lambda step: step(), steps)
+    with scratch_scope(warehouse.spark):
+        run_concurrently(warehouse.spark, lambda step: step(), steps)
     findings = store(FINDINGS_TABLE, _findings(summary, warehouse))
     log.info("Analysed %s in %.2f s", summary_table, time.monotonic() - started)
     return findings

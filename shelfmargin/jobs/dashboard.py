@@ -1,17 +1,14 @@
 """The stored feeds behind the dashboard's panels."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmargin.jobs.publish import SUMMARY_TABLE
-from shelfmargin.operators.combining import add_up, union_labelled
+from shelfmargin.operators.combining import union_labelled
 from shelfmargin.plans import brands, trends, vendors
 from shelfmargin.plans.publication import profitable_rows
-from shelfmargin.scratch import materialize
+from shelfmargin.scratch import scratch_scope
 from shelfmargin.session import run_concurrently
-from shelfmargin.sources.warehouse import Layout, Warehouse
-
-MONTHLY_VENDOR_SALES = "monthly_vendor_sales"
+from shelfmargin.sources.warehouse import Warehouse
 
 # Per panel, the SQL for the label and the amount that it shows of each feed row.
 PANELS = {
@@ -40,55 +37,18 @@ def refresh_feeds(
         "low_vendors": lambda: vendors.low_performing_vendors(summary),
         "profit_margins": lambda: vendors.profit_margins(summary),
     }
-    run_concurrently(
-        warehouse.spark, lambda panel: warehouse.replace(feed_table(panel), feeds[panel]()), feeds
-    )
+
+    def refresh(panel: str) -> None:
+        warehouse.replace(feed_table(panel), feeds[panel]())
+
+    with scratch_scope(warehouse.spark):
+        run_concurrently(warehouse.spark, refresh, feeds)
 
 
 def read_panels(warehouse: Warehouse) -> DataFrame:
     """All stored feed rows as ``panel``, ``label`` and ``amount``."""
-    panels = {
-        panel: warehouse.read(feed_table(panel)).selectExpr(
-            f"{label} AS label", f"double({amount}) AS amount"
-        )
-        for panel, (label, amount) in PANELS.items()
-    }
+    panels = {}
+    for panel, (label, amount) in PANELS.items():
+        feed = warehouse.read(feed_table(panel))
+        panels[panel] = feed.selectExpr(f"{label} AS label", f"double({amount}) AS amount")
     return union_labelled(panels, "panel")
-
-
-def rebuild_monthly_sales(sales: DataFrame, warehouse: Warehouse) -> None:
-    """Store the totals per month and vendor, with one partition per month."""
-    totals = trends.monthly_sales(sales, "vendor_no").withColumn(
-        "added_lines", F.lit(0).cast("long")
-    )
-    warehouse.replace(
-        MONTHLY_VENDOR_SALES, _monthly_feed(totals, rewritten=False), Layout("sales_month")
-    )
-
-
-def backfill_monthly_sales(new_sales: DataFrame, warehouse: Warehouse, load: str) -> None:
-    """Add a load of sales, late lines included, rewriting only the months that it touches.
-
-    ``added_lines`` counts a row's lines from the last load that rewrote its month.
-    """
-    if warehouse.has_load(MONTHLY_VENDOR_SALES, load):
-        return
-    added = materialize(trends.monthly_sales(new_sales, "vendor_no"))
-    stored = warehouse.read_partitions_of(MONTHLY_VENDOR_SALES, added).select(added.columns)
-    both = stored.withColumn("added_lines", F.lit(0)).unionByName(
-        added.withColumn("added_lines", F.col("line_count"))
-    )
-    totals = add_up(both, ["sales_month", "vendor_no"])
-    warehouse.replace_partitions(MONTHLY_VENDOR_SALES, _monthly_feed(totals, rewritten=True), load)
-
-
-def _monthly_feed(totals: DataFrame, rewritten: bool) -> DataFrame:
-    columns = [
-        "sales_month",
-        "vendor_no",
-        "line_count",
-        "added_lines",
-        "sales_quantity",
-        "sales_dollars",
-    ]
-    return totals.select(*columns, F.lit(rewritten).alias("month_rewritten"))

@@ -9,6 +9,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmargin.functions.aggregates import varies
+from shelfmargin.functions.numbers import clamp
+from shelfmargin.scratch import materialize_measuring
+
 Point = tuple[float, float]
 
 # The grid has at most 61 by 61 cells, a fifth of a standard deviation wide.
@@ -18,6 +22,18 @@ _ATTEMPTS = 12
 _MOST_PASSES = 200
 
 
+def standardize(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Store the rows, and scale columns to mean 0 and variance 1; a constant one becomes 0."""
+
+    def moments(name: str) -> Column:
+        return F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name)))
+
+    rows, found = materialize_measuring(rows, **{name: moments(name) for name in columns})
+    for name, (mean, deviation) in found.items():
+        rows = rows.withColumn(name, (F.col(name) - mean) / deviation if deviation else F.lit(0.0))
+    return rows
+
+
 def k_means(rows: DataFrame, x: str, y: str, k: int, tolerance: float = 0.005) -> DataFrame:
     """Add ``cluster``, numbered from 1 in the order of the centres, ``centre_x`` and ``centre_y``.
 
@@ -64,9 +80,8 @@ def _settle(
         groups = sorted(groups.collect())
         if not groups:
             return anchors, anchors
-        if earlier and sum(group.moved for group in groups) <= tolerance * sum(
-            group.size for group in groups
-        ):
+        moved = sum(group.moved for group in groups) / sum(group.size for group in groups)
+        if earlier and moved <= tolerance:
             return earlier, anchors
 
         earlier = [anchors[group.group] for group in groups]
@@ -84,9 +99,7 @@ def _settle(
 def _starting_centres(points: DataFrame, k: int) -> list[Point]:
     def cell(name: str) -> Column:
         index = F.rint(F.col(name) * _CELLS_PER_UNIT)
-        return F.greatest(
-            F.lit(-_OUTERMOST_CELL), F.least(index, F.lit(_OUTERMOST_CELL))
-        ).alias(f"cell_{name}")
+        return clamp(index, -_OUTERMOST_CELL, _OUTERMOST_CELL).alias(f"cell_{name}")
 
     grid = points.groupBy(cell("x"), cell("y")).agg(F.avg("x"), F.avg("y"), F.count("*")).collect()
     if not grid:
@@ -118,7 +131,6 @@ def _cluster_grid(
         if np.array_equal(before, nearest):
             break
         for group in np.unique(nearest):
-            centres[group] = np.average(
-                cells[nearest == group], axis=0, weights=weights[nearest == group]
-            )
+            members = nearest == group
+            centres[group] = np.average(cells[members], axis=0, weights=weights[members])
     return float(weights @ distances(centres).min(axis=1)), centres

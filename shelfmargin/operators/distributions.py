@@ -1,115 +1,39 @@
-"""The numbers behind distribution charts: statistics, histograms, density curves and box plots.
+"""The numbers behind distribution charts: descriptive statistics, histograms and box plots."""
 
-All operators take a :class:`Series`, so many columns and subsets share each scan. They read
-the rows more than once, which should therefore come from a stored table.
-"""
-
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from decimal import Decimal
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
 
-from shelfmargin.functions.numbers import count_or_zero, finite, flush_to_zero, whole_quotient
+from shelfmargin.functions.aggregates import aliased, mean, sample_variance
+from shelfmargin.functions.numbers import count_or_zero, each_from_one_to, whole_quotient
 from shelfmargin.operators.quantiles import QUARTILES, exact_quantiles
+from shelfmargin.operators.series import Series
 
 WHISKER_REACH = Decimal("1.5")
 
-# The kernel sum is expanded around cells an eighth of a bandwidth wide. Twelve terms leave an
-# error near that of a double, and beyond twelve bandwidths a kernel is below 1e-31.
-_CELLS_PER_BANDWIDTH = 8
-_EXPANSION_TERMS = 12
-_KERNEL_REACH = 12
-
-
-@dataclass(frozen=True)
-class Series:
-    """A fixed list of value series in long form: the columns ``series`` and ``value``.
-
-    The caller's arguments set the number of series and the data does not, so a table with one
-    row per series can always be broadcast. Values stay exact decimals unless a column is a
-    float. Nulls, NaN and infinities are left out.
-    """
-
-    values: DataFrame
-    labels: Mapping[str, list[str]]
-
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        columns: Sequence[str],
-        subsets: Mapping[str, Column] | None = None,
-        subset_label: str = "subset",
-        keep: Sequence[str] = (),
-    ) -> "Series":
-        """One series per column or, given named and possibly overlapping conditions, per both."""
-        numbers = [_number(rows, name) for name in columns]
-        labels = {"column_name": list(columns)}
-        if subsets is not None:
-            numbers = [
-                F.when(belongs, number) for belongs in subsets.values() for number in numbers
-            ]
-            labels = {
-                subset_label: [subset for subset in subsets for _ in columns],
-                "column_name": list(columns) * len(subsets),
-            }
-        values = rows.select(F.posexplode(F.array(numbers)).alias("series", "value"), *keep)
-        return cls(values.where(F.col("value").isNotNull()), labels)
-
-    @property
-    def is_exact(self) -> bool:
-        return isinstance(self.values.schema["value"].dataType, DecimalType)
-
-    def summarize(self, **aggregates: Column) -> DataFrame:
-        """One row of aggregates per series that has values."""
-        return self.values.groupBy("series").agg(
-            *[value.alias(name) for name, value in aggregates.items()]
-        )
-
-    def alongside(self, per_series: DataFrame) -> DataFrame:
-        """The values, each next to the one row of its series."""
-        return self.values.join(F.broadcast(per_series), "series")
-
-    def named(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """Select result columns, led by the names of each row's series."""
-        names = [F.lit(texts)[F.col("series")].alias(label) for label, texts in self.labels.items()]
-        return rows.select(*names, *columns)
-
-
-def mean(value: Column) -> Column:
-    """The mean as a double, from an exact sum where the values are decimals."""
-    return F.sum(value).cast("double") / F.nullif(F.count(value), F.lit(0))
-
-
-def sample_variance(value: Column) -> Column:
-    """The variance with divisor n - 1, free of rounding noise for constant values."""
-    constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return F.when(constant, 0.0).otherwise(F.var_samp(value))
+# Doubles this close to a fence, relative to the quartiles, differ from it only by rounding.
+_FENCE_TOLERANCE = 1e-14
 
 
 def describe(series: Series) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of every series."""
-    value = F.col("value")
-    moments = series.summarize(mean=mean(value), std=F.sqrt(sample_variance(value.cast("double"))))
-    positions = {"min_value": 0, **QUARTILES, "max_value": 1}
-    quantiles = exact_quantiles(series.values, "value", positions, by=["series"])
-    every = series.values.sparkSession.range(len(series.labels["column_name"]), numPartitions=1)
+    value = F.col("value").cast("double")
+    moments = series.summarize(
+        mean=mean(F.col("value")),
+        std=F.sqrt(sample_variance(value)),
+        min_value=F.min(value),
+        max_value=F.max(value),
+    )
+    quartiles = exact_quantiles(series.values, "value", QUARTILES, by=["series"])
     rows = (
-        every.select(F.col("id").cast("int").alias("series"))
+        series.numbers()
         .join(F.broadcast(moments), "series", "left")
-        .join(F.broadcast(quantiles), "series", "left")
+        .join(F.broadcast(quartiles), "series", "left")
+        .fillna({"value_count": 0})
     )
     return series.named(
-        rows,
-        count_or_zero("value_count").alias("value_count"),
-        "mean",
-        "std",
-        *[F.col(f"{name}.value").alias(name) for name in positions],
+        rows, "value_count", "mean", "std", "min_value", *_quartile_values(), "max_value"
     )
 
 
@@ -121,7 +45,7 @@ def histogram(series: Series, bins: int = 30) -> DataFrame:
     """
     least, greatest = F.min("value"), F.max("value")
     margin = F.when(least == greatest, F.lit(Decimal("0.5"))).otherwise(0)
-    ranges = series.summarize(start=least - margin, width=greatest - least + margin + margin)
+    ranges = series.summarize(start=least - margin, width=greatest - least + 2 * margin)
 
     offset, width = (F.col("value") - F.col("start")) * bins, F.col("width")
     position = whole_quotient(offset, width) if series.is_exact else F.floor(offset / width)
@@ -131,7 +55,7 @@ def histogram(series: Series, bins: int = 30) -> DataFrame:
     def edge(index: Column) -> Column:
         return (F.col("start") * bins + index * width).cast("double") / bins
 
-    every_bin = ranges.withColumn("bin_number", _one_to(bins))
+    every_bin = ranges.withColumn("bin_number", each_from_one_to(bins))
     return series.named(
         every_bin.join(F.broadcast(counts), ["series", "bin_number"], "left"),
         "bin_number",
@@ -141,137 +65,56 @@ def histogram(series: Series, bins: int = 30) -> DataFrame:
     )
 
 
-def density_curve(series: Series, points: int = 200, bins: int = 30) -> DataFrame:
-    """A Gaussian kernel density with Scott's bandwidth, scaled to the counts of a histogram.
-
-    Every value contributes, yet none is evaluated at every point: as in the fast Gauss
-    transform (Greengard and Strain, 1991), values are summed into a few moments per narrow
-    cell, and only the cells meet the points near them. A constant series has no curve.
-    """
-    value = F.col("value")
-    shapes = series.summarize(
-        start=F.min(value),
-        width=(F.max(value) - F.min(value)).cast("double"),
-        bandwidth=F.stddev_samp(value) * F.pow(F.count(value), -0.2),
-    ).where((F.col("width") > 0) & (F.col("bandwidth") > 0))
-    width, bandwidth = F.col("width"), F.col("bandwidth")
-
-    scaled = series.alongside(shapes).select(
-        "series",
-        (width / (points - 1) / bandwidth).alias("spacing"),
-        ((value - F.col("start")).cast("double") / bandwidth).alias("position"),
-    )
-    sums = _kernel_sums(scaled, points)
-
-    height = F.coalesce("kernel_sum", F.lit(0.0)) * width / bins / (bandwidth * math.sqrt(math.tau))
-    every_point = shapes.withColumn("point_number", _one_to(points))
-    return series.named(
-        every_point.join(F.broadcast(sums), ["series", "point_number"], "left"),
-        "point_number",
-        (
-            F.col("start").cast("double") + (F.col("point_number") - 1) * width / (points - 1)
-        ).alias("x"),
-        flush_to_zero(height, 1e-9).alias("height"),
-    )
-
-
-def fences(series: Series) -> DataFrame:
-    """Per series, the quartiles and the two limits beyond which a value is an outlier."""
-
-    def quartile(name: str) -> Column:
-        found = F.col(name)
-        if not series.is_exact:
-            return found["value"]
-        return found["lower"] + (
-            found["upper"] - found["lower"]
-        ) * found["fraction"].cast("decimal(2,2)")
-
-    reach = (quartile("q3") - quartile("q1")) * F.lit(WHISKER_REACH)
-    return exact_quantiles(series.values, "value", QUARTILES, by=["series"]).select(
-        "series",
-        *[F.col(f"{name}.value").alias(name) for name in QUARTILES],
-        (quartile("q1") - reach).alias("lower_fence"),
-        (quartile("q3") + reach).alias("upper_fence"),
-    )
-
-
 def box_stats(series: Series) -> DataFrame:
-    """Quartiles, whiskers and outlier counts per series."""
-    value = F.col("value")
-    low, high = value < F.col("lower_fence"), value > F.col("upper_fence")
-    inside = F.when(~low & ~high, value.cast("double"))
+    """Quartiles, whiskers and outlier counts per series. A value on a fence is inside."""
+    side = F.col("side")
+    inside = F.when(side.isNull(), F.col("value").cast("double"))
     figures = {
         **{name: F.max(name) for name in QUARTILES},
         "whisker_low": F.min(inside),
         "whisker_high": F.max(inside),
-        "low_outliers": F.count_if(low),
-        "high_outliers": F.count_if(high),
+        "low_outliers": F.count_if(side == "low"),
+        "high_outliers": F.count_if(side == "high"),
     }
-    boxes = series.alongside(fences(series)).groupBy("series")
-    return series.named(
-        boxes.agg(*[figure.alias(name) for name, figure in figures.items()]), *figures
-    )
+    return series.named(_against_fences(series).groupBy("series").agg(*aliased(figures)), *figures)
 
 
 def outliers(series: Series) -> DataFrame:
     """Every value strictly outside its fences, with the columns that the series kept."""
-    value, low = F.col("value"), F.col("value") < F.col("lower_fence")
+    fence = F.when(F.col("side") == "low", F.col("lower_fence")).otherwise(F.col("upper_fence"))
     return series.named(
-        series.alongside(fences(series)).where(low | (value > F.col("upper_fence"))),
+        _against_fences(series).where(F.col("side").isNotNull()),
         *series.values.drop("series", "value").columns,
-        value.cast("double").alias("outlier_value"),
-        F.when(low, "low").otherwise("high").alias("side"),
-        F.when(low, F.col("lower_fence"))
-        .otherwise(F.col("upper_fence"))
-        .cast("double")
-        .alias("fence"),
+        F.col("value").cast("double").alias("outlier_value"),
+        "side",
+        fence.cast("double").alias("fence"),
     )
 
 
-def _number(rows: DataFrame, name: str) -> Column:
-    match rows.schema[name].dataType:
-        case DecimalType():
-            return F.col(name)
-        case IntegralType():
-            return F.col(name).cast("decimal(19,0)")
-    return finite(F.col(name).cast("double"))
-
+def _against_fences(series: Series) -> DataFrame:
+    """The values with their quartiles and fences, and the ``side`` on which they lie outside."""
 
-def _one_to(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(1), F.lit(count)))
-
-
-def _kernel_sums(scaled: DataFrame, points: int) -> DataFrame:
-    """Per point, the sum of ``exp(-(point - position)^2 / 2)``, all measured in bandwidths.
-
-    With ``u`` from a cell's centre to the point and ``d`` from there to a value, the kernel is
-    ``exp(-u^2/2) * exp(-d^2/2) * exp(u*d)``. The power series of the last factor separates the two.
-    """
-    centre = F.rint(F.col("position") * _CELLS_PER_BANDWIDTH) / _CELLS_PER_BANDWIDTH
-    centred = scaled.withColumns({"centre": centre, "d": F.col("position") - centre})
-    d = F.col("d")
-    powers = accumulate(
-        [d] * (_EXPANSION_TERMS - 1), lambda power, by: power * by, initial=F.col("weight")
-    )
-    cells = (
-        centred.withColumn("weight", F.exp(-d * d / 2))
-        .groupBy("series", "spacing", "centre")
-        .agg(
-            F.array(
-                [F.sum(power) / math.factorial(k) for k, power in enumerate(powers)]
-            ).alias("terms")
-        )
+    def quartile(name: str) -> Column:
+        found = F.col(name)
+        if not series.is_exact:
+            return found["value"]
+        fraction = found["fraction"].cast("decimal(2,2)")
+        return found["lower"] + (found["upper"] - found["lower"]) * fraction
+
+    q1, q3 = quartile("q1"), quartile("q3")
+    reach = (q3 - q1) * F.lit(WHISKER_REACH)
+    if not series.is_exact:
+        reach += (F.abs(q1) + F.abs(q3)) * _FENCE_TOLERANCE
+    fences = exact_quantiles(series.values, "value", QUARTILES, by=["series"]).select(
+        "series",
+        *_quartile_values(),
+        (q1 - reach).alias("lower_fence"),
+        (q3 + reach).alias("upper_fence"),
     )
+    value = F.col("value")
+    side = F.when(value < F.col("lower_fence"), "low").when(value > F.col("upper_fence"), "high")
+    return series.alongside(fences).withColumn("side", side)
 
-    def point_at(offset: int) -> Column:
-        index = F.floor((F.col("centre") + offset) / F.col("spacing"))
-        return F.greatest(F.lit(0), F.least(index, F.lit(points - 1))).cast("int") + 1
 
-    near = cells.withColumn(
-        "point_number", F.explode(F.sequence(point_at(-_KERNEL_REACH), point_at(_KERNEL_REACH)))
-    )
-    u = (F.col("point_number") - 1) * F.col("spacing") - F.col("centre")
-    polynomial = F.aggregate(F.reverse("terms"), F.lit(0.0), lambda total, term: total * u + term)
-    return near.groupBy("series", "point_number").agg(
-        F.sum(F.exp(-u * u / 2) * polynomial).alias("kernel_sum")
-    )
+def _quartile_values() -> list[Column]:
+    return [F.col(name)["value"].alias(name) for name in QUARTILES]

@@ -1,55 +1,45 @@
 """Correlations, confidence intervals and Welch's t-test, each from one aggregation."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions import student_t
-from shelfmargin.functions.numbers import count_or_zero, finite, flush_to_zero
-from shelfmargin.operators.distributions import mean, sample_variance
+from shelfmargin.functions.aggregates import mean, sample_variance, varies
+from shelfmargin.functions.numbers import clamp, finite, flush_to_zero
 from shelfmargin.session import small_frame
 
 
-def varies(value: Column | str) -> Column:
-    """An aggregate that tells exactly, unlike a computed variance, whether the values differ."""
-    return F.min(value) < F.max(value)
-
-
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns, over the rows that have both.
 
-    It is null where either column is constant. Each pair is computed once and mirrored.
+    It is null where either column is constant. Only the upper half of the matrix is computed;
+    the lower half mirrors it.
     """
     width = len(columns)
-    cells = [left * width + right for left, right in combinations_with_replacement(range(width), 2)]
-    numbers = rows.select(
-        F.array([finite(F.col(name).cast("double")) for name in columns]).alias("numbers")
-    ).withColumn("cell", F.explode(F.lit(cells)))
+    matrix = [
+        (columns[i], columns[j], min(i, j) * width + max(i, j))
+        for i, j in product(range(width), repeat=2)
+    ]
     left, right = (F.col("cell") / width).cast("int"), F.col("cell") % width
-    points = numbers.select(
-        "cell", F.get("numbers", left).alias("x"), F.get("numbers", right).alias("y")
+    numbers = F.array([finite(F.col(name).cast("double")) for name in columns])
+    points = (
+        rows.select(numbers.alias("numbers"))
+        .withColumn("cell", F.explode(F.lit(sorted({cell for *_, cell in matrix}))))
+        .select("cell", F.get("numbers", left).alias("x"), F.get("numbers", right).alias("y"))
+        .dropna()
     )
 
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    bounded = F.when(left == right, 1.0).otherwise(
-        F.greatest(F.lit(-1.0), F.least(coefficient, F.lit(1.0)))
-    )
-    found = points.dropna().groupBy("cell").agg(
+    tidy = F.when(left == right, 1.0).otherwise(flush_to_zero(clamp(coefficient, -1, 1)))
+    found = points.groupBy("cell").agg(
         F.count("*").alias("pair_count"),
-        F.when(varies("x") & varies("y"), flush_to_zero(bounded, 1e-9)).alias("correlation"),
-    )
-
-    names = [
-        (x, y, min(i, j) * width + max(i, j))
-        for i, x in enumerate(columns)
-        for j, y in enumerate(columns)
-    ]
-    matrix = small_frame(rows.sparkSession, names, "column_x string, column_y string, cell int")
-    return matrix.join(F.broadcast(found), "cell", "left").select(
-        "column_x", "column_y", count_or_zero("pair_count").alias("pair_count"), "correlation"
+        F.when(varies("x") & varies("y"), tidy).alias("correlation"),
     )
+    names = small_frame(rows.sparkSession, matrix, "column_x string, column_y string, cell int")
+    return names.join(F.broadcast(found), "cell", "left").drop("cell").fillna({"pair_count": 0})
 
 
 def mean_confidence_interval(
@@ -57,17 +47,17 @@ def mean_confidence_interval(
 ) -> DataFrame:
     """The mean of a column with its t interval, which is null for fewer than two values."""
     value = F.col(column)
-    samples = rows.dropna(subset=[column]).groupBy(*by).agg(
-        F.count(value).alias("value_count"),
-        mean(value).alias("mean"),
-        F.sqrt(sample_variance(value)).alias("std"),
-    )
-    samples = samples.withColumn(
-        "t_critical", student_t.critical_value(confidence, F.col("value_count") - 1)
-    )
     reach = F.col("t_critical") * F.try_divide("std", F.sqrt("value_count"))
-    return samples.withColumns(
-        {"lower_bound": F.col("mean") - reach, "upper_bound": F.col("mean") + reach}
+    return (
+        rows.dropna(subset=column)
+        .groupBy(*by)
+        .agg(
+            F.count(value).alias("value_count"),
+            mean(value).alias("mean"),
+            F.sqrt(sample_variance(value)).alias("std"),
+        )
+        .withColumn("t_critical", student_t.critical_value(confidence, F.col("value_count") - 1))
+        .withColumns({"lower_bound": F.col("mean") - reach, "upper_bound": F.col("mean") + reach})
     )
 
 
@@ -79,22 +69,18 @@ def welch_t_test(
     The test is two-sided. Its four columns are null if a group has fewer than two values or if
     both are constant. Counts and means are named after the groups.
     """
-    samples = {name: F.when(F.col(group) == name, F.col(column)) for name in (first, second)}
-    moments = rows.dropna(subset=[column]).agg(
-        *[F.count(value).alias(f"{name}_count") for name, value in samples.items()],
-        *[mean(value).alias(f"{name}_mean") for name, value in samples.items()],
-        F.array(
-            [F.try_divide(sample_variance(value), F.count(value)) for value in samples.values()]
-        ).alias("_errors"),
+    one, other = (F.when(F.col(group) == name, F.col(column)) for name in (first, second))
+    # The squared standard errors of the two means.
+    a, b = (F.try_divide(sample_variance(sample), F.count(sample)) for sample in (one, other))
+    degrees = (a + b) ** 2 / (a**2 / (F.count(one) - 1) + b**2 / (F.count(other) - 1))
+    test = rows.dropna(subset=column).agg(
+        F.count(one).alias(f"{first}_count"),
+        F.count(other).alias(f"{second}_count"),
+        mean(one).alias(f"{first}_mean"),
+        mean(other).alias(f"{second}_mean"),
+        F.when(a + b > 0, (mean(one) - mean(other)) / F.sqrt(a + b)).alias("t_statistic"),
+        F.when(a + b > 0, degrees).alias("degrees_of_freedom"),
     )
-    a, b = F.col("_errors")[0], F.col("_errors")[1]
-    difference = F.col(f"{first}_mean") - F.col(f"{second}_mean")
-    spread = a * a / (F.col(f"{first}_count") - 1) + b * b / (F.col(f"{second}_count") - 1)
     p_value = student_t.two_sided_p(F.col("t_statistic"), F.col("degrees_of_freedom"))
-    return (
-        moments.withColumn("t_statistic", F.when(a + b > 0, difference / F.sqrt(a + b)))
-        .withColumn("degrees_of_freedom", F.when(a + b > 0, (a + b) * (a + b) / spread))
-        .withColumn("p_value", flush_to_zero(p_value, 1e-12))
-        .withColumn("significant", F.col("p_value") < alpha)
-        .drop("_errors")
-    )
+    test = test.withColumn("p_value", flush_to_zero(p_value, below=1e-12))
+    return test.withColumn("significant", F.col("p_value") < alpha)

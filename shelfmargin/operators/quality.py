@@ -38,21 +38,10 @@ def schema_profile(rows: DataFrame) -> DataFrame:
     return profile.withColumn("null_rows", F.col("table_rows") - F.col("non_null_rows"))
 
 
-def missing_cells(rows: DataFrame) -> Column:
-    """An aggregate that counts the missing values in all columns."""
-    missing = F.array([F.count_if(_value(field).isNull()) for field in rows.schema])
-    return F.aggregate(missing, F.lit(0).cast("long"), lambda total, count: total + count)
-
-
-def null_counts(rows: DataFrame) -> DataFrame:
-    """Missing and filled cells per column, and for the whole table under the name ``(all)``."""
-    name = F.explode(F.array("column_name", F.lit("(all)")))
-    return (
-        schema_profile(rows)
-        .withColumn("column_name", name)
-        .groupBy("column_name")
-        .agg(F.sum("null_rows").alias("null_cells"), F.sum("non_null_rows").alias("filled_cells"))
-    )
+def missing_in_row(rows: DataFrame) -> Column:
+    """The number of missing values in each row."""
+    marks = F.array([_value(field).isNull() for field in rows.schema])
+    return F.size(F.array_remove(marks, False))
 
 
 def duplicate_counts(rows: DataFrame, load_time: str | None = None) -> DataFrame:
@@ -74,10 +63,11 @@ def duplicate_counts(rows: DataFrame, load_time: str | None = None) -> DataFrame
     )
 
 
-def primary_key_violations(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
-    """The keys that are repeated or hold a null, with their row count and any other aggregates."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *details)
-    return counted.where(reduce(or_, [F.col(key).isNull() for key in keys], F.col("row_count") > 1))
+def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that are repeated or hold a null, with their number of rows."""
+    has_null = reduce(or_, [F.col(key).isNull() for key in keys])
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return counted.where(has_null | (F.col("row_count") > 1))
 
 
 def key_distribution(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,10 +4,13 @@ Spark's exact ``percentile`` gathers all of a group's distinct values in one tas
 values are only counted into cells, which combines before the shuffle. The few cells that hold a
 wanted rank are then split further until each is down to a single value: usually two scans, and
 one more for each factor of several thousand in a cell's size.
+
+A cell has ``_rows`` values from ``_min`` to ``_max``, and ``_before`` smaller ones precede it in
+a group of ``_total``.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
@@ -23,6 +26,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _CELLS_PER_LOG_UNIT = 128
 _BROADCAST_CELLS = 200_000
+_HOLDS_RANK = "_rank - _before BETWEEN 0 AND _rows - 1"
 
 
 class EqualEdgesError(ValueError):
@@ -51,26 +55,34 @@ def exact_quantiles(
     shares = {name: Fraction(p).limit_denominator(10**9) for name, p in probabilities.items()}
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError("Probabilities must lie between 0 and 1")
-    ranks = {name: _Rank(share) for name, share in shares.items()}
-    wanted = " OR ".join(f"{rank.has_lower} OR {rank.has_upper}" for rank in ranks.values())
+    ranks = _wanted_ranks(shares.values())
 
     values = _values(rows, column, by, weight)
     cells = _first_cells(values, by)
-    # The size of the largest cell that still holds different values.
-    largest = math.inf
-    while largest > fan_out:
-        undecided = F.when(F.col("_min") < F.col("_max"), F.col("_rows"))
+    largest_mixed_cell = math.inf
+    while largest_mixed_cell > fan_out:
         cells, found = materialize_measuring(
-            cells.where(wanted), cells=F.count("*"), largest=F.max(undecided)
+            cells.where(f"exists({ranks}, _rank -> {_HOLDS_RANK})"),
+            cells=F.count("*"),
+            largest=F.max(F.when(F.col("_min") < F.col("_max"), F.col("_rows"))),
         )
-        largest = found["largest"] or 0
-        if largest:
+        largest_mixed_cell = found["largest"] or 0
+        if largest_mixed_cell:
             cells = _split_cells(values, cells, by, fan_out, found["cells"] <= _BROADCAST_CELLS)
 
-    return cells.groupBy(by).agg(
-        F.coalesce(F.max("_total"), F.lit(0)).alias("value_count"),
-        *[_interpolate(rank).alias(name) for name, rank in ranks.items()],
+    groups = (
+        cells.selectExpr("*", f"posexplode({ranks}) AS (_index, _rank)")
+        .where(_HOLDS_RANK)
+        .groupBy(by)
+        .agg(
+            F.coalesce(F.max("_total"), F.lit(0)).alias("value_count"),
+            F.map_from_entries(F.collect_list(F.struct("_index", "_min"))).alias("_found"),
+        )
     )
+    quantiles = [
+        _interpolate(index, share).alias(name) for index, (name, share) in enumerate(shares.items())
+    ]
+    return groups.select(*by, "value_count", *quantiles)
 
 
 def quantile_buckets(rows: DataFrame, column: str, buckets: int) -> Column:
@@ -86,22 +98,19 @@ def quantile_buckets(rows: DataFrame, column: str, buckets: int) -> Column:
     return sum(((F.col(column) > edge["lower"]).cast("int") for edge in edges[1:-1]), F.lit(1))
 
 
-class _Rank:
-    """SQL that tells whether a cell holds the values on either side of rank ``p * (n - 1)``.
+def _wanted_ranks(shares: Iterable[Fraction]) -> str:
+    """SQL for an array with the whole ranks below and above each ``p * (n - 1)``.
 
-    A cell has ``_rows`` values, with ``_before`` smaller ones in a group of ``_total``. The
-    rank is worked out in integers, in two parts so that no product overflows.
+    They are worked out in integers, in two parts so that no product overflows.
     """
-
-    def __init__(self, share: Fraction):
-        top, bottom = share.numerator, share.denominator
-        leftover = f"(_total - 1) % {bottom} * {top}"
-        offset = f"(_total - 1) div {bottom} * {top} - _before"
-        self.has_lower = f"{offset} + {leftover} div {bottom} BETWEEN 0 AND _rows - 1"
-        self.has_upper = (
-            f"{offset} + ({leftover} + {bottom - 1}) div {bottom} BETWEEN 0 AND _rows - 1"
-        )
-        self.fraction = f"{leftover} % {bottom} / {bottom}"
+    sides = ", ".join(
+        f"named_struct('top', {share.numerator}, 'bottom', {share.denominator}, 'up', {up})"
+        for share in shares
+        for up in (0, share.denominator - 1)
+    )
+    whole = "(_total - 1) div p.bottom * p.top"
+    rest = "((_total - 1) % p.bottom * p.top + p.up) div p.bottom"
+    return f"transform(array({sides}), p -> {whole} + {rest})"
 
 
 def _values(rows: DataFrame, column: str, by: list[str], weight: str | None) -> DataFrame:
@@ -109,13 +118,10 @@ def _values(rows: DataFrame, column: str, by: list[str], weight: str | None) ->
     value = F.col(column)
     if isinstance(rows.schema[column].dataType, (FloatType, DoubleType)):
         value = finite(value)
-    size = value.cast("double")
-    cell = (F.signum(size) * F.log1p(F.abs(size)) * _CELLS_PER_LOG_UNIT).cast("int")
     repeats = F.col(weight) if weight else F.lit(1)
-    selected = rows.select(
-        *by, value.alias("_value"), repeats.alias("_weight"), cell.alias("_cell")
-    )
-    return selected.dropna(subset=[*by, "_value"])
+    cell = F.expr(f"int(signum(_value) * log1p(abs(double(_value))) * {_CELLS_PER_LOG_UNIT})")
+    selected = rows.select(*by, value.alias("_value"), repeats.alias("_weight"))
+    return selected.dropna(subset=[*by, "_value"]).withColumn("_cell", cell)
 
 
 def _tally() -> list[Column]:
@@ -129,13 +135,11 @@ def _tally() -> list[Column]:
 def _first_cells(values: DataFrame, by: list[str]) -> DataFrame:
     group = Window.partitionBy(*by).orderBy("_cell")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = values.groupBy(*by, "_cell").agg(*_tally())
-    return cells.withColumns(
-        {
-            "_before": F.sum("_rows").over(group) - F.col("_rows"),
-            "_total": F.sum("_rows").over(whole),
-        }
-    )
+    places = {
+        "_before": F.sum("_rows").over(group) - F.col("_rows"),
+        "_total": F.sum("_rows").over(whole),
+    }
+    return values.groupBy(*by, "_cell").agg(*_tally()).withColumns(places)
 
 
 def _split_cells(
@@ -147,17 +151,16 @@ def _split_cells(
         joined = values.join(F.broadcast(cells), keys)
     else:
         joined = hot_key_join(values, cells, keys, "inner")
-    value, low, high = F.col("_value"), F.col("_min"), F.col("_max")
-    is_small = (F.col("_rows") <= fan_out) | (low == high)
-    part = F.floor((value - low).cast("double") / (high - low).cast("double") * fan_out)
+    is_small = f"_rows <= {fan_out} OR _min = _max"
+    part = f"floor(double(_value - _min) / double(_max - _min) * {fan_out})"
     parts = (
-        joined.where(value.between(low, high))
+        joined.where("_value BETWEEN _min AND _max")
         .groupBy(
             *keys,
             "_before",
             "_total",
-            F.when(is_small, value).alias("_single"),
-            F.when(~is_small, part).alias("_part"),
+            F.expr(f"if({is_small}, _value, NULL) AS _single"),
+            F.expr(f"if({is_small}, NULL, {part}) AS _part"),
         )
         .agg(*_tally())
         .drop("_single", "_part")
@@ -166,11 +169,9 @@ def _split_cells(
     return parts.withColumn("_before", F.col("_before") + through - F.col("_rows"))
 
 
-def _interpolate(rank: _Rank) -> Column:
-    lower = F.expr(f"max(_min) FILTER (WHERE {rank.has_lower})")
-    upper = F.expr(f"max(_min) FILTER (WHERE {rank.has_upper})")
-    fraction = F.expr(f"max({rank.fraction})")
-    value = lower.cast("double") + (upper.cast("double") - lower.cast("double")) * fraction
-    return F.struct(
-        value.alias("value"), lower.alias("lower"), upper.alias("upper"), fraction.alias("fraction")
-    )
+def _interpolate(index: int, share: Fraction) -> Column:
+    lower, upper = f"_found[{2 * index}]", f"_found[{2 * index + 1}]"
+    top, bottom = share.numerator, share.denominator
+    fraction = f"(value_count - 1) % {bottom} * {top} % {bottom} / {bottom}"
+    value = f"double({lower}) + (double({upper}) - double({lower})) * ({fraction})"
+    return F.expr(f"({value} AS value, {lower} AS lower, {upper} AS upper, {fraction} AS fraction)")

@@ -12,73 +12,66 @@ from shelfmargin.functions.numbers import count_or_zero
 _QUANTILE_SKETCH_SIZE = 8192
 # 2^15 registers give distinct counts a standard error of 0.6%.
 _REGISTER_BITS = 15
-# Counts of frequent values are off by at most 3.5 / 16,384 of the rows.
+# Tracking this many values, counts are never off by more than this share of the rows.
 _TRACKED_VALUES = 10_000
+_COUNT_ERROR = 3.5 / 16_384
 
 
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """One row per column and percent, with a value of the column at about that rank."""
-    shares = [percent / 100 for percent in percents]
+    shares = F.lit([percent / 100 for percent in percents])
 
-    def estimates(value: Column) -> Column:
+    def quantiles(value: Column) -> Column:
         sketch = F.kll_sketch_agg_double(value.cast("double"), _QUANTILE_SKETCH_SIZE)
-        return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(shares)))
+        return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, shares))
 
-    sketched = _sketch(rows, columns, estimates)
-    each_percent = F.posexplode(F.lit(list(percents))).alias("index", "percent")
-    return sketched.select("*", each_percent).select(
-        "column_name", "percent", "value_count", F.get("sketch", "index").alias("estimate")
+    return (
+        _per_column(rows, columns, quantiles)
+        .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
+        .select("column_name", "percent", "value_count", F.get("found", "index").alias("estimate"))
     )
 
 
-def approximate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def approximate_distinct_counts(rows: DataFrame) -> DataFrame:
     """One row per column, with about the number of its distinct non-null values."""
 
-    def sketch(value: Column) -> Column:
+    def distinct(value: Column) -> Column:
         # The sketch takes few types and skips empty text, so it is fed hashes.
-        return F.hll_sketch_estimate(
-            F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
-        )
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS))
 
-    estimate = F.least(count_or_zero("sketch"), "value_count")
-    return _sketch(rows, columns, sketch).select(
-        "column_name", "value_count", estimate.alias("distinct_estimate")
-    )
+    estimate = F.least(count_or_zero("found"), "value_count").alias("distinct_estimate")
+    return _per_column(rows, rows.columns, distinct).select("column_name", "value_count", estimate)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
     """The values that make up at least ``share`` of a text column, with about their counts.
 
-    Values slightly below the share are reported too, so that none at or above it is missed.
+    Values up to a tenth below the share are reported too, so that none at or above it is missed.
     """
-    if share < 35 / 16_384:
+    if share / 10 < _COUNT_ERROR:
         raise ValueError("The share is too small for the sketch's error")
-    floor = 0.9 * share
-    values = rows.unpivot([], list(columns), "column_name", "value").where(
-        F.col("value").isNotNull()
-    )
-    top = F.call_function(
-        "approx_top_k", F.col("value"), F.lit(math.ceil(2 / floor)), F.lit(_TRACKED_VALUES)
-    )
-    sketched = values.groupBy("column_name").agg(
-        F.count("*").alias("value_count"), top.alias("top")
-    )
-    listed = sketched.select(
-        "column_name", F.inline("top").alias("text_value", "count_estimate"), "value_count"
+    top = F.expr(f"approx_top_k(value, {math.ceil(2 / share)}, {_TRACKED_VALUES})")
+    return (
+        rows.unpivot([], list(columns), "column_name", "value")
+        .dropna()
+        .groupBy("column_name")
+        .agg(F.count("*").alias("value_count"), top.alias("top"))
+        .select("column_name", F.inline("top").alias("text_value", "count_estimate"), "value_count")
+        .where(F.col("count_estimate") >= 0.9 * share * F.col("value_count"))
     )
-    return listed.where(F.col("count_estimate") >= floor * F.col("value_count"))
 
 
-def _sketch(
-    rows: DataFrame, columns: Sequence[str], sketch: Callable[[Column], Column]
+def _per_column(
+    rows: DataFrame, columns: Sequence[str], aggregate: Callable[[Column], Column]
 ) -> DataFrame:
     results = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
-            sketch(F.col(name)).alias("sketch"),
+            aggregate(F.col(name)).alias("found"),
         )
         for name in columns
     ]

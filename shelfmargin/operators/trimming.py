@@ -1,16 +1,22 @@
-"""Repeated removal of box-plot outliers until none are left."""
+"""Repeated removal of box-plot outliers until none are left.
+
+What remains of a series is always one stretch of its sorted values. So the distinct values are
+sorted and ranked once. A pass then reads only the parts of that table that hold its quartiles
+and its two tails, and fetches a handful of numbers per series.
+"""
 
 import math
-from dataclasses import dataclass
 from decimal import Context, Decimal, localcontext
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.distributions import WHISKER_REACH, Series
+from shelfmargin.operators.distributions import WHISKER_REACH
 from shelfmargin.operators.ranking import with_running_totals
+from shelfmargin.operators.series import Series
 from shelfmargin.scratch import materialize
 from shelfmargin.session import small_frame
 
@@ -20,98 +26,93 @@ _REPORT = (
 )
 _EXACT = Context(prec=80)
 
+Number = Decimal | float
+Fences = tuple[Number, Number]
 
-@dataclass
-class _Remaining:
-    """What is left of a series: the ranks from ``start`` up to ``end``, and their sum."""
 
-    start: int
-    end: int
-    total: Decimal | float
+class _Stretch(NamedTuple):
+    """The values with the ranks from ``first`` to ``last``, and their sum."""
 
-    def quartile_positions(self) -> list[Decimal]:
-        return [
-            self.start + Decimal(quarters * (self.end - self.start - 1)) / 4 for quarters in (1, 3)
-        ]
+    first: int
+    last: int
+    total: Number
 
+    @property
+    def size(self) -> int:
+        return self.last - self.first + 1
 
-def trim_outliers_repeatedly(series: Series) -> DataFrame:
-    """One row per series and pass, ending with the pass that removes nothing.
+    def quartile_ranks(self) -> list[Decimal]:
+        return [self.first + Decimal(quarters * (self.size - 1)) / 4 for quarters in (1, 3)]
+
+    def without(self, tail: "_Stretch") -> "_Stretch":
+        if tail.first == self.first:
+            return _Stretch(tail.last + 1, self.last, self.total - tail.total)
+        return _Stretch(self.first, tail.first - 1, self.total - tail.total)
 
-    What remains is always one stretch of the sorted values. So they are sorted and ranked once,
-    and a pass reads only the parts of that table that hold its quartiles and its two tails.
-    """
-    counts = series.values.groupBy("series", "value").agg(F.count("*").alias("rows"))
-    ranked = with_running_totals(counts, ["series", "value"], {"end": F.col("rows")})
-    ranked = materialize(ranked.withColumn("start", F.col("end") - F.col("rows")))
 
-    report = []
+def trim_outliers_repeatedly(series: Series) -> DataFrame:
+    """One row per series and pass, ending with the pass that removes nothing."""
+    counts = series.values.groupBy("series", "value").count()
+    ranked = with_running_totals(counts, ["series", "value"], {"last": F.col("count")})
+    ranked = materialize(ranked.withColumn("first", F.col("last") - F.col("count") + 1))
+
+    report, number = [], 0
     remaining = _stretches(ranked, F.col("series"))
-    round_number = 0
     with localcontext(_EXACT):
         while remaining:
-            round_number += 1
-            limits = _fences(ranked, remaining)
-            tails = _tails(ranked, remaining, limits, series.is_exact)
-            for index, rest in list(remaining.items()):
-                size = rest.end - rest.start
-                mean = float(rest.total / size)
-                _cut(rest, tails.get((index, True)), tails.get((index, False)))
-                removed = size - (rest.end - rest.start)
-                report.append(
-                    (index, round_number, size, mean, *map(float, limits[index]), removed)
-                )
-                if not removed:
-                    del remaining[index]
+            number += 1
+            fences = _fences(ranked, remaining)
+            kept = _inside(ranked, remaining, fences)
+            for index, before in remaining.items():
+                figures = map(float, (before.total / before.size, *fences[index]))
+                removed = before.size - kept[index].size
+                report.append((index, number, before.size, *figures, removed))
+            remaining = {index: rest for index, rest in kept.items() if rest != remaining[index]}
 
     rows = small_frame(ranked.sparkSession, report, _REPORT)
     return series.named(rows, *rows.columns[1:])
 
 
 def _stretches(ranked: DataFrame, key: Column) -> dict:
-    found = ranked.groupBy(key).agg(
-        F.min("start"), F.max("end"), F.sum(F.col("value") * F.col("rows"))
-    )
-    return {group: _Remaining(*figures) for group, *figures in found.collect()}
+    total = F.sum(F.col("value") * F.col("count"))
+    found = ranked.groupBy(key).agg(F.min("first"), F.max("last"), total)
+    return {group: _Stretch(*figures) for group, *figures in found.collect()}
 
 
-def _fences(
-    ranked: DataFrame, remaining: dict[int, _Remaining]
-) -> dict[int, tuple[Decimal, Decimal]]:
-    positions = [position for rest in remaining.values() for position in rest.quartile_positions()]
-    around = " OR ".join(
-        f"start <= {math.ceil(at)} AND `end` > {math.floor(at)}" for at in positions
-    )
-    found = ranked.where(around).collect()
+def _fences(ranked: DataFrame, remaining: dict[int, _Stretch]) -> dict[int, Fences]:
+    ranks = [rank for rest in remaining.values() for rank in rest.quartile_ranks()]
+    around = [f"`first` <= {math.ceil(rank)} AND `last` >= {math.floor(rank)}" for rank in ranks]
+    found = ranked.where(" OR ".join(around)).collect()
+    as_in_data = type(found[0]["value"])
 
-    def value_at(rank: int) -> Decimal:
-        return next(Decimal(row["value"]) for row in found if row["start"] <= rank < row["end"])
+    fences = {}
+    for index, rest in remaining.items():
+        q1, q3 = (_interpolate(found, rank) for rank in rest.quartile_ranks())
+        reach = WHISKER_REACH * (q3 - q1)
+        fences[index] = (as_in_data(q1 - reach), as_in_data(q3 + reach))
+    return fences
 
-    def quantile(position: Decimal) -> Decimal:
-        lower, upper = value_at(math.floor(position)), value_at(math.ceil(position))
-        return lower + (upper - lower) * (position % 1)
 
-    limits = {}
-    for index, rest in remaining.items():
-        q1, q3 = map(quantile, rest.quartile_positions())
-        limits[index] = (q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1))
-    return limits
+def _interpolate(rows: list[Row], rank: Decimal) -> Decimal:
+    lower, upper = (
+        next(Decimal(row["value"]) for row in rows if row["first"] <= whole <= row["last"])
+        for whole in (math.floor(rank), math.ceil(rank))
+    )
+    return lower + (upper - lower) * (rank % 1)
 
 
-def _tails(ranked: DataFrame, remaining: dict[int, _Remaining], limits: dict, exact: bool) -> dict:
-    """The stretches outside the fences, by series and by whether they lie below."""
+def _inside(
+    ranked: DataFrame, remaining: dict[int, _Stretch], fences: dict[int, Fences]
+) -> dict[int, _Stretch]:
+    """The stretches without their tails beyond the fences."""
     below, above = [], []
-    for index, rest in remaining.items():
-        lower, upper = limits[index] if exact else map(float, limits[index])
-        is_left = F.col("start").between(rest.start, rest.end - 1)
+    for index, (lower, upper) in fences.items():
+        is_left = F.col("first").between(remaining[index].first, remaining[index].last)
         below.append(is_left & (F.col("value") < lower))
         above.append(is_left & (F.col("value") > upper))
-    is_below = reduce(or_, below)
-    return _stretches(ranked.where(reduce(or_, above, is_below)), F.struct("series", is_below))
-
+    tails = ranked.where(reduce(or_, below + above))
 
-def _cut(rest: _Remaining, below: _Remaining | None, above: _Remaining | None) -> None:
-    if below:
-        rest.start, rest.total = below.end, rest.total - below.total
-    if above:
-        rest.end, rest.total = above.start, rest.total - above.total
+    kept = dict(remaining)
+    for (index, _), tail in _stretches(tails, F.struct("series", reduce(or_, below))).items():
+        kept[index] = kept[index].without(tail)
+    return kept

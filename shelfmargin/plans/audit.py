@@ -1,12 +1,12 @@
-"""Checks that explain the summary: what is repeated, what is lost, and what disagrees."""
+"""Checks of the source lines: what is repeated, what is lost, and what disagrees."""
 
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.numbers import count_or_zero, money_or_zero, sum_money
-from shelfmargin.functions.text import collapse
+from shelfmargin.functions.aggregates import sum_money
+from shelfmargin.functions.numbers import count_or_zero, money_or_zero
 from shelfmargin.operators.cleaning import (
     cast_numeric,
     collapse_whitespace,
@@ -14,58 +14,32 @@ from shelfmargin.operators.cleaning import (
     fill_missing,
 )
 from shelfmargin.operators.combining import add_up, side_by_side, union_labelled
-from shelfmargin.operators.quality import duplicate_counts, primary_key_violations, value_counts
-from shelfmargin.operators.skew import hot_key_join
+from shelfmargin.operators.quality import duplicate_counts
 from shelfmargin.plans.publication import published_summary
-from shelfmargin.plans.summary import listed_summary
-from shelfmargin.plans.totals import LIST_TERMS, PURCHASE_LABELS, SALES_TOTALS, Totals
-from shelfmargin.schemas import MONEY_WIDE, SUMMARY_KEY
+from shelfmargin.plans.summary_checks import repeated_rows
+from shelfmargin.plans.totals import Totals
+from shelfmargin.schemas import SUMMARY_KEY
 from shelfmargin.scratch import materialize
 from shelfmargin.sources.tables import Sources
 
-
-def key_violations(kpi_rows: DataFrame) -> DataFrame:
-    """The repeated keys of the cleaned summary, with the number of variants of each part."""
-    return primary_key_violations(
-        kpi_rows,
-        SUMMARY_KEY,
-        F.count_distinct("vendor_name").alias("name_count"),
-        F.count_distinct("description").alias("description_count"),
-        F.count_distinct(*LIST_TERMS).alias("price_count"),
-        F.count_distinct(*SALES_TOTALS).alias("sales_total_count"),
-    )
+_ORDER = ["vendor_number", "po_number"]
 
 
 def duplicate_row_counts(sources: Sources) -> DataFrame:
-    """Repeated and re-sent rows of each source table and of the filled summary."""
-    tables = {**sources.by_name(), "summary": fill_missing(listed_summary(Totals.of(sources)))}
-    counts = {name: duplicate_counts(rows, load_time="loaded_at") for name, rows in tables.items()}
-    return union_labelled(counts, "table_name")
+    """Repeated and re-sent rows of each source table, and repeated rows of the filled summary."""
+    counts = {name: duplicate_counts(rows, "loaded_at") for name, rows in sources.by_name().items()}
+    counts["summary"] = repeated_rows(Totals.of(sources))
+    return union_labelled(counts, "table_name").fillna({"resent_rows": 0})
 
 
 def clean_purchase_lines(purchases: DataFrame) -> DataFrame:
     """Complete, tidy and distinct purchase lines, without their load time."""
-    complete = drop_missing(
-        purchases.drop("loaded_at"), [*SUMMARY_KEY, "po_number", "receiving_date"]
-    )
-    return collapse_whitespace(fill_missing(complete)).dropDuplicates()
-
-
-def spellings(summary: DataFrame) -> DataFrame:
-    """Each distinct name and description, its tidy form, and how many share that form."""
-    raw = F.col("text_value")
-    values = materialize(
-        value_counts(summary, PURCHASE_LABELS).withColumn("clean_value", collapse(raw))
-    )
-    form = ["column_name", "clean_value"]
-    forms = values.groupBy(form).agg(F.count("*").alias("spelling_count"))
-    return hot_key_join(values, forms, form).select(
-        "column_name",
-        raw.alias("raw_value"),
-        "clean_value",
-        (raw != F.col("clean_value")).alias("changed"),
-        "row_count",
-        "spelling_count",
+    return (
+        purchases.drop("loaded_at")
+        .transform(drop_missing, [*SUMMARY_KEY, "po_number", "receiving_date"])
+        .transform(fill_missing)
+        .transform(collapse_whitespace)
+        .dropDuplicates()
     )
 
 
@@ -86,25 +60,11 @@ def coverage(sources: Sources) -> DataFrame:
     totals = Totals.of(sources, F.count("*").alias("lines"))
     totals = replace(totals, purchased=materialize(totals.purchased), sold=materialize(totals.sold))
 
-    def lines(table: DataFrame, name: str, side: str) -> DataFrame:
-        figures = F.struct(
-            F.sum("lines").alias("row_count"),
-            count_or_zero(F.sum(f"total_{side}_quantity")).alias("quantity"),
-            money_or_zero(F.sum(f"total_{side}_dollars")).alias("dollars"),
-        )
-        return table.groupBy(SUMMARY_KEY).agg(figures.alias(name))
-
     def marked(table: DataFrame, name: str) -> DataFrame:
         return table.select(*SUMMARY_KEY, F.lit(True).alias(name))
 
-    bought, sold = lines(totals.purchased, "purchases", "purchase"), lines(
-        totals.sold, "retail_sales", "sales"
-    )
-    keys = (
-        side_by_side([bought, sold], SUMMARY_KEY)
-        .join(marked(sources.purchase_prices, "is_listed").distinct(), SUMMARY_KEY, "left")
-        .join(marked(published_summary(totals), "is_published"), SUMMARY_KEY, "left")
-    )
+    bought = totals.purchased.groupBy(SUMMARY_KEY).agg(_lines("purchase").alias("purchases"))
+    sold = totals.sold.groupBy(SUMMARY_KEY).agg(_lines("sales").alias("retail_sales"))
     outcome = (
         F.when(F.col("vendor_number").isNull() | F.col("brand").isNull(), "null_key")
         .when(F.col("purchases").isNull(), "never_bought")
@@ -112,68 +72,46 @@ def coverage(sources: Sources) -> DataFrame:
         .when(F.col("is_published").isNull(), "rejected")
         .otherwise("published")
     )
-    tables = keys.withColumn("outcome", outcome).unpivot(
-        "outcome", ["purchases", "retail_sales"], "table_name", "lines"
-    )
-    totals = tables.where(F.col("lines").isNotNull()).select("table_name", "outcome", "lines.*")
-    return add_up(totals, ["table_name", "outcome"])
-
-
-def variant_differences(listed: DataFrame, priced: DataFrame) -> DataFrame:
-    """The keys for which the two uncleaned variants differ in rows, purchases or sales."""
-
-    def figures(summary: DataFrame, variant: str) -> DataFrame:
-        return drop_missing(summary, ["vendor_number"]).groupBy(SUMMARY_KEY).agg(
-            F.count("*").alias(f"{variant}_rows"),
-            F.sum("total_purchase_dollars").cast(MONEY_WIDE).alias(f"{variant}_purchases"),
-            F.sum("total_sales_dollars").cast(MONEY_WIDE).alias(f"{variant}_sales"),
-        )
-
-    def differs(figure: str) -> Column:
-        return F.col(f"listed_{figure}") != F.col(f"priced_{figure}")
-
-    both = side_by_side(
-        [figures(listed, "listed"), figures(priced, "priced")], SUMMARY_KEY
-    ).fillna(0)
-    difference = (
-        F.when(F.col("priced_rows") == 0, "only_listed")
-        .when(F.col("listed_rows") == 0, "only_priced")
-        .when(differs("rows"), "row_count")
-        .otherwise("amounts")
+    return (
+        side_by_side([bought, sold], SUMMARY_KEY)
+        .join(marked(sources.purchase_prices, "is_listed").distinct(), SUMMARY_KEY, "left")
+        .join(marked(published_summary(totals), "is_published"), SUMMARY_KEY, "left")
+        .withColumn("outcome", outcome)
+        .unpivot("outcome", ["purchases", "retail_sales"], "table_name", "lines")
+        .dropna(subset="lines")
+        .select("table_name", "outcome", "lines.*")
+        .transform(add_up, ["table_name", "outcome"])
     )
-    columns = [
-        f"{variant}_{figure}"
-        for figure in ("rows", "purchases", "sales")
-        for variant in ("listed", "priced")
-    ]
-    different = both.where(differs("rows") | differs("purchases") | differs("sales"))
-    return different.select(*SUMMARY_KEY, difference.alias("difference"), *columns)
 
 
 def reconcile_invoices(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     """What each purchase order delivered, next to what its vendor invoiced for it."""
-    order = ["vendor_number", "po_number"]
-    received = (
-        drop_missing(purchases, order).groupBy(order).agg(*_line_totals("line_count", "received_"))
-    )
-    invoiced = drop_missing(invoices, order).groupBy(order).agg(
-        *_line_totals("invoice_count", "invoiced_"), sum_money("freight").alias("freight")
-    )
-    agrees = (F.col("received_quantity") == F.col("invoiced_quantity")) & (
-        F.col("received_dollars") == F.col("invoiced_dollars")
-    )
+    received = _order_totals(purchases, "line_count", "received")
+    freight = sum_money("freight").alias("freight")
+    invoiced = _order_totals(invoices, "invoice_count", "invoiced", freight)
+    agrees = F.expr("received_quantity = invoiced_quantity AND received_dollars = invoiced_dollars")
     status = (
         F.when(F.col("invoice_count") == 0, "not_invoiced")
         .when(F.col("line_count") == 0, "not_received")
         .when(agrees, "matched")
         .otherwise("mismatch")
     )
-    return side_by_side([received, invoiced], order).fillna(0).withColumn("status", status)
+    return side_by_side([received, invoiced], _ORDER).fillna(0).withColumn("status", status)
+
 
+def _lines(side: str) -> Column:
+    return F.struct(
+        F.sum("lines").alias("row_count"),
+        count_or_zero(F.sum(f"total_{side}_quantity")).alias("quantity"),
+        money_or_zero(F.sum(f"total_{side}_dollars")).alias("dollars"),
+    )
 
-def _line_totals(count: str, prefix: str) -> list[Column]:
-    return [
+
+def _order_totals(lines: DataFrame, count: str, side: str, *more: Column) -> DataFrame:
+    orders = drop_missing(lines, _ORDER).groupBy(_ORDER)
+    return orders.agg(
         F.count("*").alias(count),
-        F.sum("quantity").alias(f"{prefix}quantity"),
-        sum_money("dollars").alias(f"{prefix}dollars"),
-    ]
+        F.sum("quantity").alias(f"{side}_quantity"),
+        sum_money("dollars").alias(f"{side}_dollars"),
+        *more,
+    )

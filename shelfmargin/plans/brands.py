@@ -6,9 +6,9 @@ The functions take summary rows; the reports pass the profitable ones.
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.numbers import compact_amount, percent, ratio, sum_money
-from shelfmargin.operators.clustering import k_means
-from shelfmargin.operators.inference import varies
+from shelfmargin.functions.aggregates import aliased, sum_money
+from shelfmargin.functions.numbers import compact_amount, percent, ratio
+from shelfmargin.operators.clustering import k_means, standardize
 from shelfmargin.operators.quantiles import exact_quantiles
 from shelfmargin.operators.ranking import top_k, with_running_totals
 from shelfmargin.schemas import MONEY_WIDE
@@ -43,10 +43,9 @@ def promotion_flags(
         return exact_quantiles(brands, column, {"threshold": shares[column]}).first()["threshold"]
 
     sales, margin = run_concurrently(brands.sparkSession, threshold, shares)
-    needs_promotion = (F.col("total_sales_dollars") <= sales["lower"]) & (
-        F.col("mean_margin") >= margin["upper"]
-    )
-    flags = _flagged(brands, sales["value"], margin["value"], needs_promotion)
+    sells_little = F.col("total_sales_dollars") <= sales["lower"]
+    earns_well = F.col("mean_margin") >= margin["upper"]
+    flags = _flagged(brands, sales["value"], margin["value"], sells_little & earns_well)
     return flags.withColumn("below_sales_cap", F.col("total_sales_dollars") < sales_cap)
 
 
@@ -63,13 +62,15 @@ def approximate_promotion_flags(
     return _flagged(brands, low_sales, high_margin, (sales <= low_sales) & (margin >= high_margin))
 
 
+def flagged_brands(flags: DataFrame) -> DataFrame:
+    return flags.where(F.col("promotion_flag") == NEEDS_PROMOTION)
+
+
 def promotion_candidates(flags: DataFrame) -> DataFrame:
     """The flagged brands, numbered from the lowest sales."""
-    flagged = flags.where(F.col("promotion_flag") == NEEDS_PROMOTION)
-    candidates = flagged.select("brand", "total_sales_dollars", "mean_margin")
-    return with_running_totals(
-        candidates, ["total_sales_dollars", "brand"], {"place": F.lit(1)}
-    ).orderBy("place")
+    candidates = flagged_brands(flags).select("brand", "total_sales_dollars", "mean_margin")
+    order = ["total_sales_dollars", "brand"]
+    return with_running_totals(candidates, order, {"place": F.lit(1)}).orderBy("place")
 
 
 def top_brands_by_sales(rows: DataFrame, k: int = 10) -> DataFrame:
@@ -81,9 +82,8 @@ def top_brands_by_sales(rows: DataFrame, k: int = 10) -> DataFrame:
 def sales_pareto_curve(rows: DataFrame) -> DataFrame:
     """All brands from the best seller down, with running sales and shares."""
     sales = F.col("total_sales_dollars")
-    brands, found = materialize_measuring(
-        brand_performance(rows).drop("mean_margin"), total=F.sum(sales)
-    )
+    brands = brand_performance(rows).select("brand", sales)
+    brands, found = materialize_measuring(brands, total=F.sum(sales))
     total = F.lit(found["total"]).cast(MONEY_WIDE)
     running = {"place": F.lit(1), "running_sales": sales}
     return with_running_totals(brands, _best_first(), running).withColumns(
@@ -99,20 +99,9 @@ def segments(rows: DataFrame, k: int = 4) -> DataFrame:
     """Cluster the brands by standardized log sales and margin, instead of by fixed thresholds."""
     selling = brand_performance(rows).where(F.col("total_sales_dollars") > 0)
     scores = {"sales_score": F.log("total_sales_dollars"), "margin_score": F.col("mean_margin")}
-    brands, moments = materialize_measuring(
-        selling.withColumns(scores).select("brand", *scores),
-        **{
-            name: F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in scores
-        },
-    )
-    standardized = {
-        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in moments.items()
-    }
-    clusters = k_means(brands.withColumns(standardized), "sales_score", "margin_score", k)
-    return clusters.withColumnsRenamed(
-        {"cluster": "segment", "centre_x": "centre_sales", "centre_y": "centre_margin"}
-    )
+    brands = standardize(selling.select("brand", *aliased(scores)), list(scores))
+    names = {"cluster": "segment", "centre_x": "centre_sales", "centre_y": "centre_margin"}
+    return k_means(brands, *scores, k).withColumnsRenamed(names)
 
 
 def _best_first() -> list[Column]:

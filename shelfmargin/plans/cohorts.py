@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.operators.combining import union_labelled
-from shelfmargin.operators.distributions import Series, density_curve, histogram
+from shelfmargin.operators.density import density_curve
+from shelfmargin.operators.distributions import histogram
 from shelfmargin.operators.inference import mean_confidence_interval, welch_t_test
 from shelfmargin.operators.quantiles import exact_quantiles
+from shelfmargin.operators.series import Series
 from shelfmargin.plans.vendors import profit_margins
 from shelfmargin.schemas import SUMMARY_KEY
 from shelfmargin.scratch import materialize
@@ -38,9 +40,8 @@ def sales_cohorts(
 
 def vendor_cohorts(summary: DataFrame) -> DataFrame:
     """The cohorts of whole vendors that sold anything, each with its overall margin."""
-    return sales_cohorts(
-        profit_margins(summary).where(F.col("total_sales_dollars") > 0), ["vendor_name"]
-    )
+    vendors = profit_margins(summary).where(F.col("total_sales_dollars") > 0)
+    return sales_cohorts(vendors, members=["vendor_name"])
 
 
 def margin_intervals(cohorts: DataFrame, confidence: float = 0.95) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.numbers import sum_money
+from shelfmargin.functions.aggregates import sum_money
 from shelfmargin.operators.combining import side_by_side
 from shelfmargin.sources.tables import Sources
 

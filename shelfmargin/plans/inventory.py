@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmargin.functions.aggregates import sum_money, total_money, total_quantity
 from shelfmargin.functions.measures import month_of, unsold_value
-from shelfmargin.functions.numbers import compact_amount, money_or_zero, ratio, sum_money
+from shelfmargin.functions.numbers import compact_amount, ratio
 from shelfmargin.operators.ranking import top_k
 from shelfmargin.plans.totals import with_vendor_number
 from shelfmargin.schemas import MONEY_WIDE, SUMMARY_KEY
@@ -13,7 +14,8 @@ from shelfmargin.scratch import materialize_measuring
 
 def low_turnover_vendors(rows: DataFrame, k: int = 10) -> DataFrame:
     """The vendor names whose rows with a turnover below 1 have the lowest mean turnover."""
-    vendors = rows.where(F.col("stock_turnover") < 1).groupBy("vendor_name").agg(
+    slow = rows.where(F.col("stock_turnover") < 1)
+    vendors = slow.groupBy("vendor_name").agg(
         ratio(sum_money("stock_turnover"), F.count("*")).alias("mean_turnover"),
         F.count("*").alias("slow_rows"),
     )
@@ -39,10 +41,9 @@ def unsold_capital(rows: DataFrame, k: int = 10) -> DataFrame:
 
 def never_sold_stock(summary: DataFrame, purchases: DataFrame) -> DataFrame:
     """Goods bought but never sold, which the profitable rows hide, with their receipt dates."""
-    unsold = summary.where(
-        (F.col("total_sales_quantity") == 0) & (F.col("total_purchase_quantity") > 0)
-    )
-    receipts = purchases.where(F.col("quantity") > 0).groupBy(SUMMARY_KEY).agg(
+    unsold = summary.where("total_sales_quantity = 0 AND total_purchase_quantity > 0")
+    received = purchases.where(F.col("quantity") > 0)
+    receipts = received.groupBy(SUMMARY_KEY).agg(
         F.min("receiving_date").alias("first_received"),
         F.max("receiving_date").alias("last_received"),
     )
@@ -64,23 +65,21 @@ def stock_aging(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     spans no more rows than the calendar has days.
     """
     lot = [*SUMMARY_KEY, "receiving_date"]
-    lots = purchases.dropna(subset=lot).where(F.col("quantity") > 0).groupBy(lot).agg(
-        F.sum("quantity").alias("quantity"), money_or_zero(sum_money("dollars")).alias("dollars")
-    )
+    receipts = purchases.dropna(subset=lot).where(F.col("quantity") > 0)
+    lots = receipts.groupBy(lot).agg(total_quantity("quantity"), total_money("dollars"))
     sold = with_vendor_number(sales).groupBy(SUMMARY_KEY).agg(F.sum("sales_quantity").alias("sold"))
 
-    received_so_far = F.sum("quantity").over(
-        Window.partitionBy(SUMMARY_KEY).orderBy("receiving_date")
-    )
-    left = F.least("quantity", received_so_far - F.greatest("sold", F.lit(0)))
-    remainders = (
-        lots.join(sold, SUMMARY_KEY, "left").withColumn("left", left).where(F.col("left") > 0)
-    )
-    month = month_of("receiving_date").alias("received_month")
-    return remainders.groupBy("vendor_number", month).agg(
-        F.count_distinct("brand").alias("brand_count"),
-        F.sum("left").alias("unsold_quantity"),
-        F.sum(
-            F.col("dollars").cast("double") * F.col("left") / F.col("quantity")
-        ).alias("unsold_value"),
+    oldest_first = Window.partitionBy(SUMMARY_KEY).orderBy("receiving_date")
+    beyond_sales = F.sum("quantity").over(oldest_first) - F.greatest("sold", F.lit(0))
+    worth = F.col("dollars").cast("double") * F.col("remainder") / F.col("quantity")
+    return (
+        lots.join(sold, SUMMARY_KEY, "left")
+        .withColumn("remainder", F.least("quantity", beyond_sales))
+        .where(F.col("remainder") > 0)
+        .groupBy("vendor_number", month_of("receiving_date").alias("received_month"))
+        .agg(
+            F.count_distinct("brand").alias("brand_count"),
+            F.sum("remainder").alias("unsold_quantity"),
+            F.sum(worth).alias("unsold_value"),
+        )
     )

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from shelfmargin.functions.measures import is_profitable
 from shelfmargin.operators import distributions
 from shelfmargin.operators.cleaning import numeric_columns, text_columns
-from shelfmargin.operators.distributions import Series
+from shelfmargin.operators.density import density_curve
 from shelfmargin.operators.inference import correlation_matrix
 from shelfmargin.operators.quality import value_counts
 from shelfmargin.operators.ranking import top_k_per_group
+from shelfmargin.operators.series import Series
 from shelfmargin.operators.trimming import trim_outliers_repeatedly
 from shelfmargin.plans.publication import profitable_rows
 from shelfmargin.schemas import SUMMARY_KEY
@@ -26,7 +27,7 @@ def histograms(summary: DataFrame, bins: int = 30) -> DataFrame:
 
 
 def density_curves(summary: DataFrame, points: int = 200, bins: int = 30) -> DataFrame:
-    return distributions.density_curve(_both_populations(summary), points, bins)
+    return density_curve(_both_populations(summary), points, bins)
 
 
 def box_stats(summary: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ fit its column.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmargin.functions.aggregates import varies
 from shelfmargin.functions.measures import is_profitable
 from shelfmargin.operators.cleaning import fill_missing
 from shelfmargin.operators.combining import computed_once, union_all
@@ -25,9 +26,7 @@ from shelfmargin.schemas import MONEY, SUMMARY_KEY, SUMMARY_SCHEMA, SUMMARY_TEXT
 
 _DECIMALS = [column.name for column in SUMMARY_SCHEMA if column.dataType == MONEY]
 _ROW_FAULTS = {
-    "text_too_long": " OR ".join(
-        f"char_length({name}) > {SUMMARY_TEXT_LENGTH}" for name in PURCHASE_LABELS
-    ),
+    "text_too_long": f"greatest(length(vendor_name), length(description)) > {SUMMARY_TEXT_LENGTH}",
     "number_out_of_range": " OR ".join(f"{name} IS NULL" for name in _DECIMALS),
 }
 
@@ -67,9 +66,8 @@ def declared(rows: DataFrame, *more: Column | str) -> DataFrame:
     spent, earned = values["total_purchase_dollars"], values["total_sales_dollars"]
     values["gross_profit"] = profit = fit("total_sales_dollars - total_purchase_dollars")
     values["profit_margin"] = quotient(f"cast({profit} * 100 AS decimal(17,4))", earned)
-    values["stock_turnover"] = quotient(
-        "cast(total_sales_quantity AS decimal(19,0))", "total_purchase_quantity"
-    )
+    sold = "cast(total_sales_quantity AS decimal(19,0))"
+    values["stock_turnover"] = quotient(sold, "total_purchase_quantity")
     values["sales_to_purchase_ratio"] = quotient(earned, spent)
     return rows.select(*[F.expr(f"{value} AS {name}") for name, value in values.items()], *more)
 
@@ -86,31 +84,26 @@ def _unambiguous_keys(totals: Totals) -> DataFrame:
     There is one exactly if each of the three has one variant, that is, if its least variant is
     also its greatest. One aggregation decides that, and the combinations are never built.
     """
-    sides = {
-        "purchase": (totals.purchased, [*PURCHASE_LABELS, *PURCHASE_TOTALS], []),
-        "entry": (totals.listed, LIST_TERMS, ["times_listed"]),
-        "sales": (totals.sold, SALES_TOTALS, []),
-    }
-    variants = union_all(
-        fill_missing(rows.dropna(subset=SUMMARY_KEY)).select(
-            *SUMMARY_KEY, F.struct(columns).alias(side), *more
-        )
-        for side, (rows, columns, more) in sides.items()
-    )
-    parts = [*sides, "times_listed"]
-    keys = variants.groupBy(SUMMARY_KEY).agg(
-        *[F.min(part).alias(part) for part in parts],
-        *[(F.min(part) == F.max(part)).alias(f"one_{part}") for part in parts],
-    )
-    nothing_to_scale = (F.col("purchase.total_purchase_quantity") == 0) & (
-        F.col("purchase.total_purchase_dollars") == 0
-    )
-    single = keys.where(
-        F.col("one_purchase")
-        & F.col("one_entry")
-        & (F.col("one_times_listed") | nothing_to_scale)
-        & (F.col("one_sales") | F.col("sales").isNull())
-    )
-    return count_once_per_listing(
-        single.select(*SUMMARY_KEY, "purchase.*", "entry.*", "sales.*", "times_listed")
+
+    def variants(rows: DataFrame, side: str, columns: list[str], *more: str) -> DataFrame:
+        filled = fill_missing(rows.dropna(subset=SUMMARY_KEY))
+        return filled.select(*SUMMARY_KEY, F.struct(columns).alias(side), *more)
+
+    sides = [
+        variants(totals.purchased, "purchase", [*PURCHASE_LABELS, *PURCHASE_TOTALS]),
+        variants(totals.listed, "entry", LIST_TERMS, "times_listed"),
+        variants(totals.sold, "sales", SALES_TOTALS),
+    ]
+    parts = ["purchase", "entry", "sales", "times_listed"]
+    least = [F.min(part).alias(part) for part in parts]
+    several = [varies(part).alias(f"{part}_varies") for part in parts]
+    nothing_to_scale = " AND ".join(f"purchase.{name} = 0" for name in PURCHASE_TOTALS)
+    return (
+        union_all(sides)
+        .groupBy(SUMMARY_KEY)
+        .agg(*least, *several)
+        .where("NOT purchase_varies AND NOT entry_varies AND (NOT sales_varies OR sales IS NULL)")
+        .where(f"NOT times_listed_varies OR {nothing_to_scale}")
+        .select(*SUMMARY_KEY, "purchase.*", "entry.*", "sales.*", "times_listed")
+        .transform(count_once_per_listing)
     )

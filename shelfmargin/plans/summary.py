@@ -16,6 +16,7 @@ from shelfmargin.operators.cleaning import (
     fill_missing,
     trim_strings,
 )
+from shelfmargin.operators.quality import missing_in_row
 from shelfmargin.operators.ranking import with_rank
 from shelfmargin.operators.skew import arrange_by_key, salted_join
 from shelfmargin.plans.totals import (
@@ -50,12 +51,21 @@ def listed_summary(totals: Totals) -> DataFrame:
 
 
 def listed_kpis(summary: DataFrame) -> DataFrame:
-    """Clean the listed variant and add the KPIs, with 0 for a ratio whose divisor is 0.
+    """Clean the listed variant and add the KPIs, with 0 for a ratio whose divisor is 0."""
+    return listed_kpis_with_repairs(summary).drop("nulls_filled", "duplicates_removed")
+
+
+def listed_kpis_with_repairs(summary: DataFrame) -> DataFrame:
+    """:func:`listed_kpis`, with the number of nulls filled and repeats removed for each row.
 
     Repeats go before text is trimmed, so rows that differ only in padding stay and show up as
     key violations rather than being merged silently.
     """
-    return tidy_listed(fill_missing(summary).dropDuplicates()).withColumns(kpis())
+    filled = fill_missing(summary.withColumn("nulls", missing_in_row(summary)))
+    distinct = filled.groupBy(summary.columns).agg(
+        F.sum("nulls").alias("nulls_filled"), (F.count("*") - 1).alias("duplicates_removed")
+    )
+    return tidy_listed(distinct).withColumns(kpis())
 
 
 def tidy_listed(rows: DataFrame) -> DataFrame:
@@ -67,9 +77,8 @@ def priced_summary(sources: Sources) -> DataFrame:
     """The uncleaned priced variant. A brand's sales repeat in full for each price paid."""
     purchased = priced_purchase_totals(sources.purchases, sources.purchase_prices, PURCHASE_LABELS)
     sold = sales_totals(with_vendor_number(sources.retail_sales), SUMMARY_KEY)
-    return attach_freight(
-        purchased.join(sold, SUMMARY_KEY, "left"), freight_totals(sources.vendor_invoice)
-    )
+    freight = freight_totals(sources.vendor_invoice)
+    return attach_freight(purchased.join(sold, SUMMARY_KEY, "left"), freight)
 
 
 def priced_kpis(summary: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.numbers import sum_money
+from shelfmargin.functions.aggregates import sum_money
 from shelfmargin.schemas import MONEY_SUM, SUMMARY_KEY
 from shelfmargin.sources.tables import Sources
 
@@ -48,9 +48,8 @@ def sales_totals(sales: DataFrame, by: list[str], *more: Column) -> DataFrame:
 
 def freight_totals(invoices: DataFrame) -> DataFrame:
     """The freight that each vendor has invoiced, repeated invoices included."""
-    return invoices.groupBy("vendor_number").agg(
-        sum_money("freight").alias("total_additional_charges")
-    )
+    freight = sum_money("freight").alias("total_additional_charges")
+    return invoices.groupBy("vendor_number").agg(freight)
 
 
 def listings(prices: DataFrame, by: list[str]) -> DataFrame:
@@ -79,12 +78,21 @@ def listed_purchase_totals(purchased: DataFrame, listed: DataFrame) -> DataFrame
     return count_once_per_listing(purchased.join(listed, SUMMARY_KEY)).select(PURCHASE_COLUMNS)
 
 
-def priced_purchase_totals(purchases: DataFrame, prices: DataFrame, labels: list[str]) -> DataFrame:
-    """Totals per price paid, without free goods, paired with the brand's entries of any vendor."""
+def paid_totals(purchases: DataFrame, labels: list[str]) -> DataFrame:
+    """Purchase totals per vendor, brand and price paid, without free goods."""
     paid = purchases.where(F.col("purchase_price") > 0)
-    purchased = purchase_totals(paid, [*SUMMARY_KEY, *labels, "purchase_price"])
-    listed = listings(prices, ["brand", "actual_price", "volume"])
-    return count_once_per_listing(purchased.join(listed, "brand"))
+    return purchase_totals(paid, [*SUMMARY_KEY, *labels, "purchase_price"])
+
+
+def brand_listings(prices: DataFrame) -> DataFrame:
+    """Each brand's distinct list prices and volumes, whichever vendor lists them."""
+    return listings(prices, ["brand", "actual_price", "volume"])
+
+
+def priced_purchase_totals(purchases: DataFrame, prices: DataFrame, labels: list[str]) -> DataFrame:
+    """The totals per price paid, paired with each of their brand's listings."""
+    paired = paid_totals(purchases, labels).join(brand_listings(prices), "brand")
+    return count_once_per_listing(paired)
 
 
 @dataclass(frozen=True)

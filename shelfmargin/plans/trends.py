@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmargin.functions.aggregates import total_money, total_quantity
 from shelfmargin.functions.measures import kpis, month_of
-from shelfmargin.functions.numbers import count_or_zero, money_or_zero, percent, ratio, sum_money
+from shelfmargin.functions.numbers import percent, ratio
 from shelfmargin.operators.combining import union_all
 from shelfmargin.plans.totals import with_vendor_number
 from shelfmargin.schemas import MONEY_WIDE, SUMMARY_KEY
@@ -20,54 +21,58 @@ def monthly_sales_trend(sales: DataFrame) -> DataFrame:
     """Monthly sales with growth on the calendar month before, and an index of the season."""
     dollars, month = F.col("sales_dollars"), F.col("sales_month")
     in_order = Window.orderBy(month)
-    previous = F.when(
-        F.lag(month).over(in_order) == F.add_months(month, -1), F.lag(dollars).over(in_order)
-    )
+    follows_directly = F.lag(month).over(in_order) == F.add_months(month, -1)
+    previous = F.when(follows_directly, F.lag(dollars).over(in_order))
 
     season, always = Window.partitionBy(F.month(month)), Window.partitionBy()
     seasonal_index = ratio(
         F.sum(dollars).over(season) * F.count("*").over(always),
         F.sum(dollars).over(always) * F.count("*").over(season),
-        "null",
+        on_zero="null",
+    )
+    return (
+        monthly_sales(sales)
+        .withColumn("growth_percent", percent(dollars - previous, previous, on_zero="null"))
+        .withColumn("seasonal_index", seasonal_index)
+        .orderBy(month)
     )
-    trend = {
-        "growth_percent": percent(dollars - previous, previous, "null"),
-        "seasonal_index": seasonal_index,
-    }
-    return monthly_sales(sales).withColumns(trend).orderBy(month)
 
 
 def daily_vendor_sales(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Totals per vendor and day of sale, with the part that was loaded late. Batch or stream."""
     is_late = F.datediff(F.col("loaded_at").cast("date"), "sales_date") > late_after_days
     day = ["vendor_no", "sales_date"]
-    lines = sales.dropna(subset=day).withColumn(
-        "late_dollars", F.when(is_late, F.col("sales_dollars"))
-    )
-    return lines.groupBy(day).agg(
-        *_line_totals(),
-        money_or_zero(sum_money("excise_tax")).alias("excise_tax"),
-        F.count_if(is_late).alias("late_lines"),
-        money_or_zero(sum_money("late_dollars")).alias("late_dollars"),
+    return (
+        sales.dropna(subset=day)
+        .withColumn("late_dollars", F.when(is_late, F.col("sales_dollars")))
+        .groupBy(day)
+        .agg(
+            *_line_totals(),
+            total_money("excise_tax"),
+            F.count_if(is_late).alias("late_lines"),
+            total_money("late_dollars"),
+        )
     )
 
 
 def vendor_monthly_kpis(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     """Each vendor's monthly purchases and sales, with profit, margin and turnover to date."""
-    lines = _movements(purchases, sales).dropna(subset=["vendor_number", "day"])
-    months = lines.groupBy("vendor_number", month_of("day").alias("kpi_month")).agg(
-        *_movement_totals()
-    )
 
     def to_date(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("vendor_number").orderBy("kpi_month"))
 
-    return months.withColumn("gross_profit", kpis(prefix="")["gross_profit"]).withColumns(
-        {
-            "profit_to_date": to_date("gross_profit").cast(MONEY_WIDE),
-            "margin_to_date": percent(to_date("gross_profit"), to_date("sales_dollars")),
-            "turnover_to_date": ratio(to_date("sales_quantity"), to_date("purchase_quantity")),
-        }
+    so_far = {
+        "profit_to_date": to_date("gross_profit").cast(MONEY_WIDE),
+        "margin_to_date": percent(to_date("gross_profit"), to_date("sales_dollars")),
+        "turnover_to_date": ratio(to_date("sales_quantity"), to_date("purchase_quantity")),
+    }
+    return (
+        _movements(purchases, sales)
+        .dropna(subset=["vendor_number", "day"])
+        .groupBy("vendor_number", month_of("day").alias("kpi_month"))
+        .agg(*_movement_totals())
+        .withColumn("gross_profit", kpis(prefix="")["gross_profit"])
+        .withColumns(so_far)
     )
 
 
@@ -76,19 +81,20 @@ def running_kpis(purchases: DataFrame, sales: DataFrame) -> DataFrame:
 
     One aggregation over both kinds of line replaces a join, so a sale may arrive first.
     """
-    lines = _movements(purchases, sales).dropna(subset=SUMMARY_KEY)
-    totals = lines.groupBy(SUMMARY_KEY).agg(
-        *_movement_totals(), F.bool_or("is_purchase").alias("was_bought")
+    return (
+        _movements(purchases, sales)
+        .dropna(subset=SUMMARY_KEY)
+        .groupBy(SUMMARY_KEY)
+        .agg(*_movement_totals(), F.bool_or("is_purchase").alias("was_bought"))
+        .where("was_bought")
+        .drop("was_bought")
+        .withColumns(kpis(prefix=""))
     )
-    return totals.where("was_bought").drop("was_bought").withColumns(kpis(prefix=""))
 
 
 def _line_totals() -> list[Column]:
-    return [
-        F.count("*").alias("line_count"),
-        count_or_zero(F.sum("sales_quantity")).alias("sales_quantity"),
-        money_or_zero(sum_money("sales_dollars")).alias("sales_dollars"),
-    ]
+    lines = F.count("*").alias("line_count")
+    return [lines, total_quantity("sales_quantity"), total_money("sales_dollars")]
 
 
 def _movements(purchases: DataFrame, sales: DataFrame) -> DataFrame:
@@ -108,10 +114,8 @@ def _movements(purchases: DataFrame, sales: DataFrame) -> DataFrame:
 
 def _movement_totals() -> list[Column]:
     return [
-        total
-        for side in ("purchase", "sales")
-        for total in (
-            count_or_zero(F.sum(f"{side}_quantity")).alias(f"{side}_quantity"),
-            money_or_zero(sum_money(f"{side}_dollars")).alias(f"{side}_dollars"),
-        )
+        total_quantity("purchase_quantity"),
+        total_money("purchase_dollars"),
+        total_quantity("sales_quantity"),
+        total_money("sales_dollars"),
     ]

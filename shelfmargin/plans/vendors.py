@@ -8,13 +8,14 @@ is first in code point order.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmargin.functions.aggregates import aliased, sum_money
 from shelfmargin.functions.measures import is_profitable, kpis, unsold_value
-from shelfmargin.functions.numbers import compact_amount, percent, rounded_percent, sum_money
+from shelfmargin.functions.numbers import compact_amount, percent, rounded_percent
 from shelfmargin.functions.text import collapse
 from shelfmargin.operators.components import connected_components
 from shelfmargin.operators.ranking import top_k, with_rank
 from shelfmargin.operators.skew import hot_key_join
-from shelfmargin.plans.brands import NEEDS_PROMOTION
+from shelfmargin.plans.brands import flagged_brands
 from shelfmargin.plans.totals import with_vendor_number
 from shelfmargin.schemas import MONEY_WIDE
 from shelfmargin.scratch import materialize, materialize_measuring
@@ -30,9 +31,8 @@ def vendor_totals(rows: DataFrame) -> DataFrame:
 
 def top_vendors_by_sales(rows: DataFrame, k: int = 10) -> DataFrame:
     top = top_k(vendor_totals(rows), [F.desc("total_sales_dollars"), "vendor_name"], k)
-    return top.select(
-        "vendor_name", "total_sales_dollars", _label("total_sales_dollars", "sales"), "place"
-    )
+    label = _label("total_sales_dollars", "sales")
+    return top.select("vendor_name", "total_sales_dollars", label, "place")
 
 
 def low_performing_vendors(rows: DataFrame, k: int = 10) -> DataFrame:
@@ -52,9 +52,8 @@ def purchase_shares(rows: DataFrame) -> DataFrame:
     """Vendor totals with each one's percentage of all purchases, at two decimals."""
     spent = F.col("total_purchase_dollars")
     vendors, found = materialize_measuring(vendor_totals(rows), total=F.sum(spent))
-    return vendors.withColumn(
-        "purchase_share", rounded_percent(spent, F.lit(found["total"]).cast(MONEY_WIDE))
-    )
+    total = F.lit(found["total"]).cast(MONEY_WIDE)
+    return vendors.withColumn("purchase_share", rounded_percent(spent, total))
 
 
 def purchase_pareto(shares: DataFrame, k: int = 10) -> DataFrame:
@@ -91,9 +90,7 @@ def procurement_concentration(pareto: DataFrame) -> DataFrame:
 
 def scorecard(summary: DataFrame, promotion_flags: DataFrame) -> DataFrame:
     """One row per vendor number with its sales, profit, freight, stock and promotion needs."""
-    promoted = promotion_flags.where(F.col("promotion_flag") == NEEDS_PROMOTION).select(
-        "brand", "promotion_flag"
-    )
+    promoted = flagged_brands(promotion_flags).select("brand", "promotion_flag")
     figures = {
         "brand_count": F.count("*"),
         "profitable_brands": F.count_if(is_profitable()),
@@ -107,15 +104,11 @@ def scorecard(summary: DataFrame, promotion_flags: DataFrame) -> DataFrame:
     by_spelling = (
         hot_key_join(summary, promoted, ["brand"])
         .groupBy("vendor_number", "vendor_name")
-        .agg(
-            F.max("total_additional_charges").alias("freight"),
-            *[figure.alias(name) for name, figure in figures.items()],
-        )
+        .agg(F.max("total_additional_charges").alias("freight"), *aliased(figures))
     )
+    usual_name = F.min_by("vendor_name", F.struct(-F.col("brand_count"), "vendor_name"))
     vendors = by_spelling.groupBy("vendor_number").agg(
-        F.min_by(
-            "vendor_name", F.struct(-F.col("brand_count"), "vendor_name")
-        ).alias("vendor_name"),
+        usual_name.alias("vendor_name"),
         F.max("freight").alias("freight"),
         *[F.sum(name).cast(by_spelling.schema[name].dataType).alias(name) for name in figures],
     )
@@ -151,9 +144,8 @@ def identity_groups(purchases: DataFrame, sales: DataFrame) -> DataFrame:
 
     named = names.dropna()
     first_users = named.groupBy("name").agg(F.min("vendor_number").alias("first_user"))
-    roots = connected_components(
-        hot_key_join(named, first_users, ["name"]), "vendor_number", "first_user"
-    )
+    links = hot_key_join(named, first_users, ["name"])
+    roots = connected_components(links, "vendor_number", "first_user")
 
     vendors = materialize(
         names.groupBy("vendor_number")

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmargin.jobs.housekeeping import profile_tables
-from shelfmargin.operators.quality import null_counts
-from shelfmargin.plans import audit, exploration
-from shelfmargin.plans.summary import priced_summary
-from shelfmargin.plans.totals import PURCHASE_LABELS, priced_purchase_totals
-from shelfmargin.queries.summary import summary_kpis, vendor_brand_summary
+from shelfmargin.plans import audit, exploration, summary_checks
+from shelfmargin.plans.totals import Totals
 from shelfmargin.schemas import SOURCE_SCHEMAS
 from shelfmargin.sources.catalog import catalog_tables, register_parquet, temporary_database
 from shelfmargin.sources.tables import Sources, read_table, table_path
@@ -43,12 +40,12 @@ def vendor_invoice_slice(
 
 def summary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys, which cannot be published, and what differs between their rows."""
-    return audit.key_violations(summary_kpis(spark, data_dir))
+    return summary_checks.key_violations(Totals.of(Sources.from_folder(spark, data_dir)))
 
 
 def summary_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of the uncleaned summary, which cleaning will fill."""
-    return null_counts(vendor_brand_summary(spark, data_dir))
+    return summary_checks.null_counts(Totals.of(Sources.from_folder(spark, data_dir)))
 
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +60,8 @@ def purchase_lines_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_values_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """What tidying white space does to each name and description of the priced summary."""
-    sources = Sources.from_folder(spark, data_dir)
-    return audit.spellings(
-        priced_purchase_totals(sources.purchases, sources.purchase_prices, PURCHASE_LABELS)
-    )
+    purchases = read_table(spark, data_dir, "purchases")
+    return summary_checks.spellings(purchases, read_table(spark, data_dir, "purchase_prices"))
 
 
 def volume_cast_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -81,8 +76,7 @@ def summary_coverage_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 
 def summary_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors and brands for which the listed and the priced summary disagree."""
-    priced = priced_summary(Sources.from_folder(spark, data_dir))
-    return audit.variant_differences(vendor_brand_summary(spark, data_dir), priced)
+    return summary_checks.variant_differences(Sources.from_folder(spark, data_dir))
 
 
 def invoice_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

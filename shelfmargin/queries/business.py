@@ -25,6 +25,11 @@ def dashboard_feeds_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_panels(warehouse)
 
 
+def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's sales and mean margin, across its vendors."""
+    return brands.brand_performance(profitable_rows(spark, data_dir))
+
+
 def brand_promotion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand, flagged if it sells little at a high margin."""
     return brands.promotion_flags(profitable_rows(spark, data_dir))

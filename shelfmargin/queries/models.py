@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmargin.plans import brands, models
+from shelfmargin.plans import brands, pricing
+from shelfmargin.plans.forecast import sales_forecast
+from shelfmargin.plans.slow_movers import slow_mover_scores
 from shelfmargin.queries.summary import profitable_rows, published_rows
 from shelfmargin.sources.tables import read_table
 
@@ -14,29 +16,29 @@ FORECAST_START = date(2025, 10, 1)
 
 def bulk_discount_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each vendor's unit price changes when the quantity of a line doubles."""
-    return models.bulk_discounts(read_table(spark, data_dir, "purchases"))
+    return pricing.bulk_discounts(read_table(spark, data_dir, "purchases"))
 
 
 def brand_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each brand's quantity per sale responds to its price."""
-    return models.price_elasticities(read_table(spark, data_dir, "retail_sales"))
+    return pricing.price_elasticities(read_table(spark, data_dir, "retail_sales"))
 
 
 def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable invoice with its usual freight, flagged if it charges over three times that."""
-    return models.freight_expectations(read_table(spark, data_dir, "vendor_invoice"))
+    return pricing.freight_expectations(read_table(spark, data_dir, "vendor_invoice"))
 
 
 def vendor_sales_forecast(
     spark: SparkSession, data_dir: str, start: date = FORECAST_START
 ) -> DataFrame:
     """Each vendor's forecast for a quarter, next to a plain average and the actual sales."""
-    return models.sales_forecast(read_table(spark, data_dir, "retail_sales"), start)
+    return sales_forecast(read_table(spark, data_dir, "retail_sales"), start)
 
 
 def slow_mover_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's chance of selling less than was bought; each fifth brand is held out."""
-    return models.slow_mover_scores(
+    return slow_mover_scores(
         published_rows(spark, data_dir), held_out=F.col("brand") % 5 == 0
     )
 

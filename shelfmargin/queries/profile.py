@@ -56,9 +56,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 15th, 25th, 75th and 85th percentile of each vendor's sale amounts."""
     percentiles = {"p15": 0.15, "p25": 0.25, "p75": 0.75, "p85": 0.85}
-    amounts = materialize(
-        read_table(spark, data_dir, "retail_sales").groupBy("vendor_no", "sales_dollars").count()
-    )
+    sales = read_table(spark, data_dir, "retail_sales")
+    amounts = materialize(sales.groupBy("vendor_no", "sales_dollars").count())
     found = exact_quantiles(amounts, "sales_dollars", percentiles, by=["vendor_no"], weight="count")
     return found.withColumns({name: F.col(f"{name}.value") for name in percentiles})
 
@@ -66,20 +65,15 @@ def vendor_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the four measures of a sale line."""
     measures = ["sales_quantity", "sales_price", "sales_dollars", "excise_tax"]
-    return sketches.approximate_quantiles(
-        read_table(spark, data_dir, "retail_sales"), measures, [15, 25, 50, 75, 85]
-    )
+    sales = read_table(spark, data_dir, "retail_sales")
+    return sketches.approximate_quantiles(sales, measures, percents=[15, 25, 50, 75, 85])
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in each source column."""
-    tables = {
-        name: rows.drop("loaded_at")
-        for name, rows in Sources.from_folder(spark, data_dir).by_name().items()
-    }
     estimates = {
-        name: sketches.approximate_distinct_counts(rows, rows.columns)
-        for name, rows in tables.items()
+        table: sketches.approximate_distinct_counts(rows.drop("loaded_at"))
+        for table, rows in Sources.from_folder(spark, data_dir).by_name().items()
     }
     return union_labelled(estimates, "table_name")
 

@@ -7,6 +7,7 @@ from shelfmargin.jobs.publish import SUMMARY_TABLE, publish_summary
 from shelfmargin.operators.skew import arrange_by_key
 from shelfmargin.plans import publication, summary, totals
 from shelfmargin.plans.totals import Totals
+from shelfmargin.sources.store import rejects_table
 from shelfmargin.sources.tables import Sources, read_table
 from shelfmargin.sources.warehouse import Warehouse
 
@@ -34,6 +35,11 @@ def sales_by_vendor_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrange_by_key(sold, [F.col("total_sales_dollars").asc_nulls_first()])
 
 
+def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales totals per vendor, brand and spelling of the vendor's name."""
+    return Totals.of(Sources.from_folder(spark, data_dir)).sold
+
+
 def vendor_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, list terms, sales and freight per vendor and brand, before any cleaning."""
     return summary.listed_summary(Totals.of(Sources.from_folder(spark, data_dir)))
@@ -63,6 +69,13 @@ def summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(SUMMARY_TABLE)
 
 
+def summary_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows that the publishing job sets aside, with the reasons to be put right."""
+    warehouse = Warehouse.scratch(spark)
+    publish_summary(Sources.from_folder(spark, data_dir), warehouse)
+    return warehouse.read(rejects_table(SUMMARY_TABLE))
+
+
 def published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the publishing job would store, without storing anything."""
     return publication.published_summary(Totals.of(Sources.from_folder(spark, data_dir)))

@@ -82,6 +82,10 @@ SELECT vendor_no, brand, {_SALES_SUMS}
 FROM retail_sales GROUP BY ALL ORDER BY total_sales_dollars NULLS FIRST
 """
 
+SALES_SUMMARY = f"""
+SELECT vendor_no AS vendor_number, brand, vendor_name, {_SALES_SUMS} FROM retail_sales GROUP BY ALL
+"""
+
 LISTED_PURCHASE_TOTALS = f"""
 SELECT vendor_number, vendor_name, description, brand, l.purchase_price, l.price AS actual_price,
     volume, {_PURCHASE_SUMS}
@@ -162,6 +166,15 @@ SELECT * FROM (
 WHERE COLUMNS(*) IS NOT NULL AND length(vendor_name) <= 255 AND length(description) <= 255
 """
 
+SUMMARY_REJECTED_ROWS = f"""
+SELECT *, concat_ws(',',
+    if(count(*) OVER (PARTITION BY vendor_number, brand) > 1, 'duplicate_key', NULL),
+    if(length(vendor_name) > 255 OR length(description) > 255, 'text_too_long', NULL),
+    if(list_max([abs(x) FOR x IN [*COLUMNS('price|volume|dollars|tax|charges|profit|over|ratio')]])
+        >= 99999999999.99995, 'number_out_of_range', NULL)) AS reasons
+FROM ({SUMMARY_KPIS}) QUALIFY reasons <> ''
+"""
+
 PROFITABLE = "gross_profit > 0 AND profit_margin > 0 AND total_sales_quantity > 0"
 
 PROFITABLE_ROWS = f"SELECT * FROM ({PUBLISHED_SUMMARY}) WHERE {PROFITABLE}"

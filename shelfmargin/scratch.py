@@ -8,6 +8,9 @@ removed when the application exits.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,11 +20,23 @@ from shelfmargin.sources.files import FileSystem, without_wildcards
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet and that every executor can reach."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of a block when it ends, for jobs that store their own."""
+    with FileSystem(spark).temporary_subfolder(_application_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,7 +66,5 @@ def _application_folder(spark: SparkSession) -> str:
     with _lock:
         if key not in _application_folders:
             parent = shared or f"file://{tempfile.gettempdir()}"
-            folder = f"{parent.rstrip('/')}/shelfmargin-{uuid.uuid4().hex}"
-            FileSystem(spark).make_temporary_folder(folder)
-            _application_folders[key] = folder
+            _application_folders[key] = FileSystem(spark).subfolder_until_exit(parent)
         return _application_folders[key]

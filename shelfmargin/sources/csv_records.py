@@ -64,6 +64,7 @@ class CsvFile:
     that sorts in file order.
     """
 
+    name: str
     columns: list[str]
     records: DataFrame
 
@@ -73,10 +74,11 @@ class CsvFile:
         parts = part_files(files, path) if files.is_folder(path) else [path]
         if not parts or not files.exists(path):
             raise FileNotFoundError(path)
-        return cls.from_lines(with_split(_read_lines(spark, path)), read_header(files, parts[0]))
+        header = read_header(files, parts[0])
+        return cls.from_lines(path, header, with_split(_read_lines(spark, path)))
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, header: Header) -> "CsvFile":
+    def from_lines(cls, name: str, header: Header, lines: DataFrame) -> "CsvFile":
         """From all lines of some files that share a header, as :func:`with_split` gives them."""
         text = F.col("record_text")
         same_header = F.assert_true(
@@ -87,7 +89,8 @@ class CsvFile:
         )
         if header.has_carriage_return:
             records = records.withColumn("record_text", F.regexp_replace(text, r"\r\z", ""))
-        return cls(header.columns, records.select(text, "position", _fields(text).alias("fields")))
+        fields = _fields(text).alias("fields")
+        return cls(name, header.columns, records.select(text, "position", fields))
 
 
 def part_files(files: FileSystem, folder: str) -> list[str]:
@@ -137,8 +140,11 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         return reader.text(without_wildcards(path))
     # Spark skips such names as hidden. A Hadoop view shows the same file under another name.
     view = f"csv-{uuid.uuid4().hex}"
-    reader = reader.option(f"fs.viewfs.mounttable.{view}.link./file", FileSystem(spark).uri(path))
-    return reader.text(f"viewfs://{view}/file")
+    mount = {
+        f"fs.viewfs.mounttable.{view}.link./file": FileSystem(spark).uri(path),
+        "fs.viewfs.impl.disable.cache": True,
+    }
+    return reader.options(**mount).text(f"viewfs://{view}/file")
 
 
 def _fields(record: Column) -> Column:

@@ -1,8 +1,9 @@
 """File metadata through Hadoop, so that local, HDFS and object-store paths all work."""
 
 import re
+import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -67,13 +68,22 @@ class FileSystem:
         system, location = self._locate(path)
         system.mkdirs(location)
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Make a new folder that goes away with the process; an existing one is refused."""
-        system, location = self._locate(path)
-        if system.exists(location):
-            raise FileExistsError(path)
-        system.mkdirs(location)
+    def subfolder_until_exit(self, parent: str) -> str:
+        """Make a subfolder with a new name, which is removed when the process exits."""
+        folder = self._new_subfolder(parent)
+        system, location = self._locate(folder)
         system.deleteOnExit(location)
+        return folder
+
+    @contextmanager
+    def temporary_subfolder(self, parent: str) -> Iterator[str]:
+        """Make a subfolder with a new name, which is removed when the block ends."""
+        folder = self._new_subfolder(parent)
+        try:
+            yield folder
+        finally:
+            system, location = self._locate(folder)
+            system.delete(location, True)
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a new path; an existing target is refused."""
@@ -100,6 +110,11 @@ class FileSystem:
             while chunk := stream.readNBytes(_CHUNK_BYTES):
                 yield bytes(chunk)
 
+    def _new_subfolder(self, parent: str) -> str:
+        folder = f"{parent.rstrip('/')}/shelfmargin-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        return folder
+
     def _locate(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._configuration), location

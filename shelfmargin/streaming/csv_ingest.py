@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmargin.jobs.delivery import judge_and_log
 from shelfmargin.operators.combining import union_all
 from shelfmargin.schemas import delivery_schema
 from shelfmargin.session import small_frame
-from shelfmargin.sources.csv_declared import accepted_records, check_header, rejected_records
+from shelfmargin.sources.csv_declared import check_header, check_records
 from shelfmargin.sources.csv_records import CsvFile, read_header, with_split
 from shelfmargin.sources.files import FileSystem, has_wildcards, without_wildcards
 from shelfmargin.sources.store import rejects_table
@@ -35,10 +34,10 @@ def start_csv_ingest(
         files = _files_by_header(lines)
         for file in files:
             check_header(file, schema)
-        if files:
-            judged = union_all(judge_and_log(file, source) for file in files)
-            warehouse.append(rejects_table(target.table), rejected_records(judged), load)
-            warehouse.append(target.table, accepted_records(judged).drop("position"), load)
+        if checked := [check_records(file, schema) for file in files]:
+            rejected = union_all(records.rejected for records in checked)
+            warehouse.append(rejects_table(target.table), rejected, load)
+            warehouse.append(target.table, union_all(records.accepted for records in checked), load)
 
     reader = warehouse.spark.readStream.options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
@@ -61,6 +60,6 @@ def _files_by_header(lines: DataFrame) -> list[CsvFile]:
     for uri, path in paths.items():
         grouped[read_header(system, path)].append(uri)
     return [
-        CsvFile.from_lines(lines.where(F.col("file").isin(uris)), header)
+        CsvFile.from_lines(paths[uris[0]], header, lines.where(F.col("file").isin(uris)))
         for header, uris in grouped.items()
     ]

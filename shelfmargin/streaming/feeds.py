@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmargin.functions.numbers import count_or_zero, money_or_zero, sum_money
+from shelfmargin.functions.aggregates import sum_money
+from shelfmargin.functions.numbers import count_or_zero, money_or_zero
+from shelfmargin.operators.combining import add_up
 from shelfmargin.plans import purchasing, trends
 from shelfmargin.schemas import SOURCE_SCHEMAS, SUMMARY_KEY
 from shelfmargin.scratch import materialize
 from shelfmargin.session import small_frame
 from shelfmargin.sources.files import has_wildcards
+from shelfmargin.sources.warehouse import Layout
 from shelfmargin.streaming.sinks import StreamTarget
 
 # By default a file stream skips files that are dated a week before the newest one it has seen.
@@ -55,15 +58,26 @@ def start_invoice_freight(
     invoices: DataFrame, target: StreamTarget, partitions: int = 8
 ) -> StreamingQuery:
     """Totals per vendor in which rows that differ only in their load time count once."""
-    totals = invoices.drop("loaded_at").dropDuplicates().groupBy("vendor_number").agg(
-        F.count("*").alias("invoice_count"),
-        count_or_zero(F.sum("quantity")).alias("quantity"),
-        money_or_zero(sum_money("dollars")).alias("dollars"),
-        money_or_zero(sum_money("freight")).alias("freight"),
-    )
-    return target.start_upserts(
-        totals, ["vendor_number"], f"pmod(hash(vendor_number), {partitions})"
-    )
+    warehouse, key = target.warehouse, ["vendor_number"]
+
+    def add_to_totals(new_invoices: DataFrame, load: str) -> None:
+        added = materialize(_invoice_totals(new_invoices))
+        stored = warehouse.read_partitions_of(target.table, added)
+        warehouse.replace_partitions(target.table, add_up(stored.unionByName(added), key), load)
+
+    target.prepare(_invoice_totals(invoices), Layout(f"pmod(hash(vendor_number), {partitions})"))
+    return target.start(first_sightings(invoices.drop("loaded_at")), add_to_totals, "update")
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """In update mode, each distinct row of a stream just once: in the batch that first has it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them
+    before the shuffle, and a row is new if its first batch is also its last.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(rows.columns).agg(is_new).where("is_new").drop("is_new")
 
 
 def start_price_alerts(
@@ -71,13 +85,20 @@ def start_price_alerts(
 ) -> StreamingQuery:
     """Append the lines that disagree with the price list as it is when the stream starts."""
     costs = materialize(purchasing.list_costs(prices))
-    target.prepare(
-        purchasing.price_alerts(small_frame(prices.sparkSession, [], purchases.schema), costs)
-    )
+    lines = purchases.drop("vendor_name", "description", "dollars", "loaded_at")
+
+    def append(batch: DataFrame, load: str) -> None:
+        target.warehouse.append(target.table, purchasing.price_alerts(batch, costs), load)
+
+    no_lines = small_frame(prices.sparkSession, [], lines.schema)
+    target.prepare(purchasing.price_alerts(no_lines, costs))
+    return target.start(lines, append)
 
-    def append(lines: DataFrame, load: str) -> None:
-        target.warehouse.append(target.table, purchasing.price_alerts(lines, costs), load)
 
-    return target.start(
-        purchases.drop("vendor_name", "description", "dollars", "loaded_at"), append
+def _invoice_totals(invoices: DataFrame) -> DataFrame:
+    return invoices.groupBy("vendor_number").agg(
+        F.count("*").alias("invoice_count"),
+        count_or_zero(F.sum("quantity")).alias("quantity"),
+        money_or_zero(sum_money("dollars")).alias("dollars"),
+        money_or_zero(sum_money("freight")).alias("freight"),
     )

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmargin.scratch import scratch_scope
 from shelfmargin.session import small_frame
 from shelfmargin.sources.warehouse import Layout, Warehouse
 
@@ -58,7 +59,8 @@ class StreamTarget:
         def handle(batch: DataFrame, number: int) -> None:
             batch.persist()
             try:
-                store(batch, f"batch-{number}")
+                with scratch_scope(self.warehouse.spark):
+                    store(batch, f"batch-{number}")
             finally:
                 batch.unpersist()
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from shelfmargin.functions import numbers, student_t, text
+from shelfmargin.functions.aggregates import sum_money
 from shelfmargin.functions.parsing import parse, parse_measurement
 from shelfmargin.schemas import BIGINT, DATE, MONEY
 from shelfmargin.session import small_frame
@@ -30,7 +31,7 @@ def test_money_sums_are_exact_over_the_whole_range(spark):
     amounts += [Decimal("99999999999.9999")] * 20_000
     rows = [(index % 500, amount) for index, amount in enumerate(amounts)] + [(500, None)]
     table = small_frame(spark, rows, "group int, amount decimal(15,4)")
-    sums = table.rollup("group").agg(numbers.sum_money("amount"), F.sum("amount"))
+    sums = table.rollup("group").agg(sum_money("amount"), F.sum("amount"))
     assert sums.dtypes[1][1] == "decimal(25,4)"
     assert all(fast == plain for _, fast, plain in sums.collect())
 

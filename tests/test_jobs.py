@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmargin.jobs import dashboard, delivery, housekeeping, ingest
+from shelfmargin.jobs import backfill, dashboard, delivery, housekeeping, ingest
 from shelfmargin.jobs.analysis import run_analysis
 from shelfmargin.jobs.incremental import IncrementalSummary
 from shelfmargin.jobs.publish import SUMMARY_TABLE
@@ -161,14 +161,14 @@ def test_merged_loads_equal_a_rebuild_despite_a_stop_and_new_prices(spark, wareh
 def test_a_backfill_leaves_the_files_of_other_months(spark, warehouse):
     folder = data_folder("sf0.001")
     earlier, newer = Sources.from_folder(spark, folder).split_at(date(2025, 12, 1))
-    dashboard.rebuild_monthly_sales(earlier.retail_sales, warehouse)
+    backfill.rebuild_monthly_sales(earlier.retail_sales, warehouse)
     before = {
         path.rpartition("/warehouse/")[2]
-        for path in warehouse.read(dashboard.MONTHLY_VENDOR_SALES).inputFiles()
+        for path in warehouse.read(backfill.MONTHLY_SALES_TABLE).inputFiles()
     }
     for _ in range(2):
-        dashboard.backfill_monthly_sales(newer.retail_sales, warehouse, "december")
-    feed = warehouse.read(dashboard.MONTHLY_VENDOR_SALES)
+        backfill.backfill_monthly_sales(newer.retail_sales, warehouse, "december")
+    feed = warehouse.read(backfill.MONTHLY_SALES_TABLE)
     assert_matches_sql(feed, storage_sql.BACKFILLED_MONTHLY_SALES, folder)
     files = feed.select("month_rewritten", F.input_file_name()).distinct().collect()
     assert {

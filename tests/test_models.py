@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfmargin.operators.clustering import k_means
 from shelfmargin.operators.regression import least_absolute_deviations
-from shelfmargin.plans.models import sales_forecast, slow_mover_scores
+from shelfmargin.plans.forecast import sales_forecast
+from shelfmargin.plans.slow_movers import slow_mover_scores
 from shelfmargin.queries import models
 from shelfmargin.queries.business_sql import BRAND_PERFORMANCE
 from shelfmargin.queries.summary import published_rows

@@ -27,11 +27,14 @@ REPORTS = [
     (summary.listed_purchase_totals, summary_sql.LISTED_PURCHASE_TOTALS),
     (summary.purchase_ranking, summary_sql.PURCHASE_RANKING),
     (summary.sales_by_vendor_brand, summary_sql.SALES_BY_VENDOR_BRAND),
+    (summary.sales_summary, summary_sql.SALES_SUMMARY),
     (summary.vendor_brand_summary, summary_sql.VENDOR_BRAND_SUMMARY),
     (summary.summary_kpis, summary_sql.SUMMARY_KPIS),
     (summary.priced_vendor_brand_summary, summary_sql.PRICED_VENDOR_BRAND_SUMMARY),
     (summary.priced_summary_kpis, summary_sql.PRICED_SUMMARY_KPIS),
     (summary.summary_publish, summary_sql.PUBLISHED_SUMMARY),
+    (summary.summary_rejected_rows, summary_sql.SUMMARY_REJECTED_ROWS),
+    (summary.published_rows, summary_sql.PUBLISHED_SUMMARY),
     (summary.profitable_rows, summary_sql.PROFITABLE_ROWS),
     (audit.source_catalog_profile, audit_sql.SOURCE_CATALOG_PROFILE),
     (audit.vendor_drilldown, audit_sql.VENDOR_DRILLDOWN),
@@ -54,6 +57,7 @@ REPORTS = [
     (profile.correlation_matrix, profile_sql.CORRELATION_MATRIX),
     (profile.vendor_sales_quantiles, profile_sql.VENDOR_SALES_QUANTILES),
     (business.dashboard_feeds_refresh, business_sql.DASHBOARD_PANELS),
+    (business.brand_performance, business_sql.BRAND_PERFORMANCE),
     (business.brand_promotion_flags, business_sql.BRAND_PROMOTION_FLAGS),
     (business.promotion_candidates, business_sql.PROMOTION_CANDIDATES),
     (business.top_brands_by_sales, business_sql.TOP_BRANDS_BY_SALES),

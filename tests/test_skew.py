@@ -63,7 +63,9 @@ def test_sorting_splits_a_hot_key(spark):
     assert max(map(partitions.count, set(partitions))) < 0.2 * len(partitions)
 
 
-def test_a_key_with_very_many_variants_is_rejected_without_pairing_them(spark, tmp_path):
+def test_a_key_with_very_many_variants_is_rejected_and_counted_without_pairing_them(
+    spark, tmp_path
+):
     variants = range(5000)
     folder = write_sources(
         tmp_path,
@@ -74,7 +76,11 @@ def test_a_key_with_very_many_variants_is_rejected_without_pairing_them(spark, t
             for n in variants
         ],
     )
+    combinations = len(variants) ** 3
     assert summary.published_rows(spark, folder).collect() == []
+    assert audit.summary_key_violations(spark, folder).first().row_count == combinations
+    assert audit.summary_variant_diff(spark, folder).first().listed_rows == combinations
+    assert ("volume", combinations, 0) in audit.summary_null_counts(spark, folder).collect()
 
 
 def test_components_of_a_long_chain_and_a_hub_take_few_steps(spark, monkeypatch):

@@ -9,12 +9,13 @@ import pandas as pd
 import pytest
 
 from shelfmargin.operators import distributions
-from shelfmargin.operators.distributions import Series
+from shelfmargin.operators.density import density_curve
 from shelfmargin.operators.inference import (
     correlation_matrix,
     mean_confidence_interval,
     welch_t_test,
 )
+from shelfmargin.operators.series import Series
 from shelfmargin.operators.trimming import trim_outliers_repeatedly
 from shelfmargin.queries import business, business_sql, profile, summary_sql
 from shelfmargin.session import small_frame
@@ -39,7 +40,7 @@ def test_a_constant_series_has_a_histogram_but_no_curve(spark):
     series = series_of(spark, ["0.1"] * 3)
     filled = distributions.histogram(series).where("row_count > 0")
     assert_same_rows(filled.collect(), [("x", 16, 0.1, 0.1 + 1 / 30, 3)])
-    assert distributions.density_curve(series).isEmpty()
+    assert density_curve(series).isEmpty()
     assert distributions.describe(series).first().std == 0
 
 
@@ -54,7 +55,7 @@ def test_histogram_and_density_of_doubles_equal_numpy(spark):
     ) * len(values) ** -0.2
     kernels = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).sum(axis=1)
     heights = kernels * np.ptp(values) / 30 / (bandwidth * math.sqrt(math.tau))
-    curve = distributions.density_curve(series).orderBy("point_number").collect()
+    curve = density_curve(series).orderBy("point_number").collect()
     assert [row.height for row in curve] == pytest.approx(
         np.where(heights < 1e-9, 0, heights), rel=1e-10, abs=0
     )

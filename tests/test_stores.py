@@ -35,7 +35,8 @@ def pairs(spark, *rows):
 
 def test_values_survive_a_round_trip(spark, store):
     schema = (
-        "id long, `a b` string, money decimal(15,4), x double, flag boolean, day date, at timestamp_ntz"
+        "id long, `a b` string, money decimal(15,4), x double, "
+        "flag boolean, day date, at timestamp_ntz"
     )
     full = (
         2**63 - 1,

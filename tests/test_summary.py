@@ -9,10 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfmargin.jobs.publish import SUMMARY_TABLE, publish_summary
-from shelfmargin.queries import audit, summary
+from shelfmargin.queries import audit, audit_sql, summary
 from shelfmargin.schemas import SUMMARY_SCHEMA
 from shelfmargin.sources.tables import Sources
-from tests.support import assert_same_rows, data_folder, write_sources
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, write_sources
 
 
 def bought(brand, quantity=10, dollars=50, **others):
@@ -110,6 +110,20 @@ def test_publishing_rejects_rows_with_their_reasons(spark, borderline, warehouse
     assert_same_rows(summary.published_rows(spark, borderline).collect(), stored.collect())
 
 
+@pytest.mark.parametrize(
+    ("report", "sql"),
+    [
+        (audit.summary_key_violations, audit_sql.SUMMARY_KEY_VIOLATIONS),
+        (audit.summary_null_counts, audit_sql.SUMMARY_NULL_COUNTS),
+        (audit.duplicate_row_counts, audit_sql.DUPLICATE_ROW_COUNTS),
+        (audit.summary_variant_diff, audit_sql.SUMMARY_VARIANT_DIFF),
+    ],
+    ids=["keys", "nulls", "repeats", "variants"],
+)
+def test_checks_count_rows_that_become_equal_by_filling(spark, borderline, report, sql):
+    assert_matches_sql(report(spark, borderline), sql, borderline)
+
+
 def test_published_halves_round_away_from_zero(spark, borderline):
     row = summary.published_rows(spark, borderline).where("brand = 6").first()
     assert (row.volume, row.stock_turnover, row.sales_to_purchase_ratio) == (
