@@ -1,8 +1,8 @@
 """The command line: ``python -m shelfmargin <command>``, or the same through ``spark-submit``."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmargin.jobs import analysis, backfill, dashboard, delivery, housekeeping, ingest, publish
 from shelfmargin.jobs.incremental import IncrementalSummary
 from shelfmargin.queries import audit, business, loading, models, profile, storage, streams, summary
-from shelfmargin.schemas import SOURCE_SCHEMAS
+from shelfmargin.schemas import SOURCE_SCHEMAS, SUMMARY_SCHEMA
+from shelfmargin.scratch import materialize
 from shelfmargin.session import build_session
 from shelfmargin.sources.csv_declared import ACCEPTED, BLANK
+from shelfmargin.sources.csv_records import CsvFormatError
 from shelfmargin.sources.database import Database
-from shelfmargin.sources.store import TableStore
-from shelfmargin.sources.tables import Sources, read_table
+from shelfmargin.sources.store import TableError, TableStore
+from shelfmargin.sources.tables import Sources, conform, read_table
 from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming import feeds
 from shelfmargin.streaming.csv_ingest import start_csv_ingest
 from shelfmargin.streaming.sinks import StreamTarget
 
+log = logging.getLogger(__name__)
+
 REPORTS = {
     name: function
     for module in (summary, audit, profile, business, models, loading, storage, streams)
@@ -30,216 +34,221 @@ REPORTS = {
     and not name.startswith("_")
 }
 
-FEEDS = ("csv-sales", "daily-sales", "kpis", "freight", "price-alerts")
-
-
-class Commands:
-    """One method per command. A method returns True if it found something wrong."""
-
-    def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        self.spark = spark
-        self.options = options
-
-    def ingest(self) -> bool:
-        """Load each CSV file of a folder into a new table, inferring its types."""
-        target = self._store()
-        outcomes = ingest.ingest_folder(self.spark, self.options.folder, target)
-        self._show(ingest.ingest_report(self.spark, outcomes, target))
-        return any(outcome.status == ingest.FAILED for outcome in outcomes)
-
-    def validate(self) -> bool:
-        """Count a delivery's records by verdict without loading it."""
-        counts = sorted(delivery.validate_delivery(self.spark, self.options.folder).collect())
-        for row in counts:
-            print(*row, sep="\t")
-        return any(row.verdict not in (ACCEPTED, BLANK) for row in counts)
-
-    def load(self) -> None:
-        """Load a delivery's four files under their schemas and publish its summary."""
-        delivery.load_and_publish(self.options.folder, self._warehouse())
-
-    def append(self) -> None:
-        """Append a CSV file to a stored source table."""
-        delivery.append_file(
-            self.options.file, self.options.table, self._warehouse(), self.options.load
-        )
-
-    def upsert_prices(self) -> None:
-        """Merge a CSV price list into the stored one."""
-        delivery.upsert_price_list(self.options.file, self._warehouse())
-
-    def arrange(self) -> None:
-        """Store the source tables sorted by their join keys."""
-        housekeeping.arrange_sources(self._sources(), self._warehouse())
-        self._show(housekeeping.layout_report(self._warehouse()))
-
-    def publish(self) -> None:
-        """Rebuild the summary table from the source tables."""
-        publish.publish_summary(self._sources(), self._store(), self.options.summary)
-
-    def export(self) -> None:
-        """Copy the published summary to the database."""
-        table = self.options.summary
-        publish.export_summary(
-            self._warehouse().read(table), Database.from_session(self.spark), table
-        )
-
-    def analyze(self) -> None:
-        """Store the profile, the business answers and the tests, and print the findings."""
-        analysis.run_analysis(self._warehouse(), self.options.summary).show(
-            vertical=True, truncate=False
-        )
-
-    def dashboard(self) -> None:
-        """Refresh the five dashboard feeds."""
-        dashboard.refresh_feeds(
-            self._sources().retail_sales, self._warehouse(), self.options.summary
-        )
-
-    def update(self) -> None:
-        """Rebuild the summary and the monthly sales, or with --load add new lines to them."""
-        sources, warehouse, load = self._sources(), self._warehouse(), self.options.load
-        incremental = IncrementalSummary(warehouse, self.options.summary)
-        if load is None:
-            incremental.rebuild(sources)
-            backfill.rebuild_monthly_sales(sources.retail_sales, warehouse)
-        else:
-            incremental.merge(sources, load)
-            backfill.backfill_monthly_sales(sources.retail_sales, warehouse, load)
-
-    def stream(self) -> None:
-        """Run a live feed into a table, over what has arrived or with --interval for good."""
-        spark, folder = self.spark, self.options.folder
-        target = StreamTarget(self._warehouse(), self.options.table, self.options.interval)
-
-        def arriving(table: str) -> DataFrame:
-            return feeds.read_table_stream(spark, folder, table)
-
-        match self.options.feed:
-            case "csv-sales":
-                query = start_csv_ingest(folder, "retail_sales", target)
-            case "daily-sales":
-                query = feeds.start_daily_vendor_sales(arriving("retail_sales"), target)
-            case "kpis":
-                query = feeds.start_vendor_brand_kpis(
-                    arriving("purchases"), arriving("retail_sales"), target
-                )
-            case "freight":
-                query = feeds.start_invoice_freight(arriving("vendor_invoice"), target)
-            case _:
-                prices = read_table(spark, folder, "purchase_prices")
-                query = feeds.start_price_alerts(arriving("purchases"), prices, target)
-        query.awaitTermination()
-
-    def show(self) -> None:
-        """Print a stored table, or without a name the list of tables."""
-        if self.options.table is None:
-            print(*self._warehouse().tables(), sep="\n")
-        else:
-            self._show(self._warehouse().read(self.options.table))
-
-    def report(self) -> None:
-        """Print a ready-made report, or write it to a new Parquet folder."""
-        rows = REPORTS[self.options.name](self.spark, self.options.sources)
-        if self.options.output:
-            rows.write.parquet(self.options.output)
-        else:
-            self._show(rows)
-
-    def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse)
-
-    def _store(self) -> TableStore:
-        return self._warehouse() if self.options.warehouse else Database.from_session(self.spark)
-
-    def _sources(self) -> Sources:
-        if self.options.sources:
-            return Sources.from_folder(self.spark, self.options.sources)
-        return Sources.from_tables(self._store().read, {"retail_sales": self.options.sales_table})
-
-    def _show(self, rows: DataFrame) -> None:
-        rows.show(self.options.rows, truncate=60)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        "shelfmargin", description="Vendor and brand performance analytics."
-    )
+_ARGUMENTS = {
+    "folder": {"help": "the folder to read"},
+    "file": {"help": "the CSV file to read"},
+    "source": {"choices": list(SOURCE_SCHEMAS)},
+    "feed": {"choices": ["csv_sales", "daily_sales", "live_kpis", "live_freight", "price_alerts"]},
+    "table": {"nargs": "?", "help": "a stored table"},
+    "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
+    "--warehouse": {"required": True, "help": "the folder of the stored tables"},
+    "--database": {"action": "store_true", "help": "keep the tables in the database instead"},
+    "--from-database": {"action": "store_true", "help": "read the input from the database"},
+    "--sources": {"help": "read the sources from <folder>/<table>.parquet"},
+    "--sales-table": {"default": "retail_sales", "help": "the name of the stored sales"},
+    "--summary": {"default": publish.SUMMARY_TABLE, "help": "the name of the summary table"},
+    "--load": {"help": "a name under which the new rows count only once"},
+    "--interval": {"help": "keep running, and look for new files this often, as in '1 minute'"},
+    "--output": {"help": "write the result to this new Parquet folder"},
+}
+_EITHER_STORE = ("--warehouse", "--database")
+_SOURCE_OPTIONS = ["--sources", "--from-database", "--sales-table"]
+
+# A command returns True if it found something wrong with its input.
+Command = Callable[[SparkSession, Namespace], bool | None]
+_COMMANDS: dict[str, tuple[Command, tuple]] = {}
+
+
+def _command(name: str, *arguments: str | tuple[str, ...]) -> Callable[[Command], Command]:
+    """Register a command with its arguments; of those in a tuple, exactly one must be given."""
+
+    def register(function: Command) -> Command:
+        _COMMANDS[name] = (function, arguments)
+        return function
+
+    return register
+
+
+@_command("ingest", "folder", _EITHER_STORE)
+def _ingest(spark: SparkSession, options: Namespace) -> bool:
+    """Load each CSV file of a folder into a new table, inferring its types."""
+    target = _store(spark, options)
+    outcomes = ingest.ingest_folder(spark, options.folder, target)
+    _print(ingest.ingest_report(spark, outcomes, target), options)
+    return any(outcome.status == ingest.FAILED for outcome in outcomes)
+
+
+@_command("validate", "folder")
+def _validate(spark: SparkSession, options: Namespace) -> bool:
+    """Count a delivery's records by verdict without loading it."""
+    counts = materialize(delivery.validate_delivery(spark, options.folder))
+    _print(counts.orderBy(counts.columns), options)
+    return not counts.where(~counts.verdict.isin(ACCEPTED, BLANK)).isEmpty()
+
+
+@_command("load", "folder", "--warehouse")
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Load a delivery's four files under their schemas and publish its summary."""
+    delivery.load_and_publish(options.folder, Warehouse(spark, options.warehouse))
+
+
+@_command("append", "source", "file", "--warehouse", "--load")
+def _append(spark: SparkSession, options: Namespace) -> None:
+    """Append a CSV file to a source table, once per load name or else once per path."""
+    warehouse = Warehouse(spark, options.warehouse)
+    delivery.append_file(options.file, options.source, warehouse, options.load)
+
+
+@_command("upsert-prices", "file", "--warehouse")
+def _upsert_prices(spark: SparkSession, options: Namespace) -> None:
+    """Merge a CSV price list into the stored one."""
+    delivery.upsert_price_list(options.file, Warehouse(spark, options.warehouse))
+
+
+@_command("arrange", "--warehouse", *_SOURCE_OPTIONS)
+def _arrange(spark: SparkSession, options: Namespace) -> None:
+    """Store the source tables sorted by their join keys."""
+    warehouse = Warehouse(spark, options.warehouse)
+    housekeeping.arrange_sources(_sources(spark, options), warehouse)
+    _print(housekeeping.layout_report(warehouse), options)
+
+
+@_command("publish", _EITHER_STORE, "--summary", *_SOURCE_OPTIONS)
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the summary table from the source tables."""
+    publish.publish_summary(_sources(spark, options), _store(spark, options), options.summary)
+
+
+@_command("update", "folder", "--warehouse", "--summary", "--load")
+def _update(spark: SparkSession, options: Namespace) -> None:
+    """Build the summary and the monthly sales from a folder of Parquet sources.
+
+    With --load, the folder holds the price list and only new lines, which are merged in.
+    """
+    sources = Sources.from_folder(spark, options.folder)
+    warehouse = Warehouse(spark, options.warehouse)
+    incremental = IncrementalSummary(warehouse, options.summary)
+    if options.load is None:
+        incremental.rebuild(sources)
+        backfill.rebuild_monthly_sales(sources.retail_sales, warehouse)
+    else:
+        incremental.merge(sources, options.load)
+        backfill.backfill_monthly_sales(sources.retail_sales, warehouse, options.load)
+
+
+@_command("analyze", "--warehouse", "--summary", "--from-database")
+def _analyze(spark: SparkSession, options: Namespace) -> None:
+    """Store the profile, the business answers and the tests, and print the findings."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.from_database:
+        rows = Database.from_session(spark).read(options.summary)
+        warehouse.replace(options.summary, conform(rows, SUMMARY_SCHEMA))
+    analysis.run_analysis(warehouse, options.summary).show(vertical=True, truncate=False)
+
+
+@_command("dashboard", "--warehouse", "--summary", *_SOURCE_OPTIONS)
+def _dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Refresh the five dashboard feeds."""
+    sales = _sources(spark, options).retail_sales
+    dashboard.refresh_feeds(sales, Warehouse(spark, options.warehouse), options.summary)
+
+
+@_command("export", "--warehouse", "--summary")
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Copy the published summary to the database."""
+    rows = Warehouse(spark, options.warehouse).read(options.summary)
+    publish.export_summary(rows, Database.from_session(spark), options.summary)
+
+
+@_command("stream", "feed", "folder", "table", "--warehouse", "--interval")
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Take the files that have arrived in a folder into a table, by default named as the feed."""
+    warehouse, folder = Warehouse(spark, options.warehouse), options.folder
+    target = StreamTarget(warehouse, options.table or options.feed, options.interval)
+
+    def arriving(table: str) -> DataFrame:
+        return feeds.read_table_stream(spark, folder, table)
+
+    match options.feed:
+        case "csv_sales":
+            query = start_csv_ingest(folder, "retail_sales", target)
+        case "daily_sales":
+            query = feeds.start_daily_vendor_sales(arriving("retail_sales"), target)
+        case "live_kpis":
+            sales = arriving("retail_sales")
+            query = feeds.start_vendor_brand_kpis(arriving("purchases"), sales, target)
+        case "live_freight":
+            query = feeds.start_invoice_freight(arriving("vendor_invoice"), target)
+        case _:
+            prices = read_table(spark, folder, "purchase_prices")
+            query = feeds.start_price_alerts(arriving("purchases"), prices, target)
+    query.awaitTermination()
+
+
+@_command("show", "table", "--warehouse")
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Print a stored table, or without a name the list of tables."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.table is None:
+        print(*warehouse.tables(), sep="\n")
+    else:
+        _print(warehouse.read(options.table), options)
+
+
+@_command("report", "name", "folder", "--output")
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Run a report on a folder of Parquet sources."""
+    rows = REPORTS[options.name](spark, options.folder)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _print(rows, options)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser("shelfmargin", description="Vendor and brand performance analytics.")
     parser.add_argument("--log-file", help="append the log to this file instead of printing it")
     parser.add_argument("--rows", type=int, default=40, help="how many rows of a table to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    def command(
-        method: Callable, warehouse: bool = True, database: bool = False
-    ) -> argparse.ArgumentParser:
-        name = method.__name__.replace("_", "-")
-        added = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
-        added.set_defaults(run=method)
-        if warehouse:
-            store = added.add_mutually_exclusive_group(required=True)
-            store.add_argument("--warehouse", help="the folder of the stored tables")
-            if database:
-                store.add_argument(
-                    "--database", action="store_true", help="use spark.shelfmargin.jdbc.url"
-                )
-        return added
-
-    def with_summary(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added.add_argument(
-            "--summary", default=publish.SUMMARY_TABLE, help="the summary table's name"
-        )
-        return added
-
-    def with_sources(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added.add_argument(
-            "--sources", help="a folder of <table>.parquet, instead of the stored tables"
-        )
-        added.add_argument(
-            "--sales-table", default="retail_sales", help="the stored sales table's name"
-        )
-        return added
-
-    command(Commands.ingest, database=True).add_argument("folder")
-    command(Commands.validate, warehouse=False).add_argument("folder")
-    command(Commands.load).add_argument("folder")
-    append = command(Commands.append)
-    append.add_argument("table", choices=list(SOURCE_SCHEMAS))
-    append.add_argument("file")
-    append.add_argument(
-        "--load", required=True, help="a name under which the file counts only once"
-    )
-    command(Commands.upsert_prices).add_argument("file")
-    with_sources(command(Commands.arrange))
-    with_summary(with_sources(command(Commands.publish, database=True)))
-    with_summary(command(Commands.export))
-    with_summary(command(Commands.analyze))
-    with_summary(with_sources(command(Commands.dashboard)))
-    update = with_summary(command(Commands.update))
-    update.add_argument(
-        "sources", help="a folder of <table>.parquet: the whole price list, and the lines"
-    )
-    update.add_argument(
-        "--load", help="the folder holds only new lines, to be counted once under this name"
-    )
-    stream = command(Commands.stream)
-    stream.add_argument("feed", choices=FEEDS)
-    stream.add_argument("folder", help="where the CSV files or the <table>.parquet folders grow")
-    stream.add_argument("table", help="the table to keep current")
-    stream.add_argument("--interval", help="how often to look for new files, such as '1 minute'")
-    command(Commands.show).add_argument("table", nargs="?")
-    report = command(Commands.report, warehouse=False)
-    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
-    report.add_argument("sources", help="a folder of <table>.parquet")
-    report.add_argument("--output")
+    for name, (function, arguments) in _COMMANDS.items():
+        about = inspect.getdoc(function)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(run=function)
+        for argument in arguments:
+            if isinstance(argument, str):
+                command.add_argument(argument, **_ARGUMENTS[argument])
+                continue
+            choice = command.add_mutually_exclusive_group(required=True)
+            for option in argument:
+                choice.add_argument(option, **{**_ARGUMENTS[option], "required": False})
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a file failed to load or a record is invalid."""
+    """Run a command. The exit status is 1 if something is wrong with the input."""
     options = build_parser().parse_args(arguments)
-    logging.basicConfig(
-        filename=options.log_file, format="%(asctime)s %(levelname)s %(name)s: %(message)s"
-    )
+    logging.basicConfig(filename=options.log_file, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfmargin").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"shelfmargin {options.command}")
-    return 1 if options.run(Commands(spark, options)) else 0
+    try:
+        return 1 if options.run(spark, options) else 0
+    except (ConnectionError, CsvFormatError, FileNotFoundError, TableError) as error:
+        log.error("%s: %s", type(error).__name__, error)
+        return 1
+
+
+def _store(spark: SparkSession, options: Namespace) -> TableStore:
+    if options.warehouse:
+        return Warehouse(spark, options.warehouse)
+    return Database.from_session(spark)
+
+
+def _sources(spark: SparkSession, options: Namespace) -> Sources:
+    if options.sources:
+        return Sources.from_folder(spark, options.sources)
+    store = Database.from_session(spark) if options.from_database else _store(spark, options)
+    return Sources.from_tables(store.read, {"retail_sales": options.sales_table})
+
+
+def _print(rows: DataFrame, options: Namespace) -> None:
+    rows.show(options.rows, truncate=60)

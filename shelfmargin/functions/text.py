@@ -13,7 +13,7 @@ WHITE_SPACE = (
 
 def strip(text: Column) -> Column:
     """Remove white space from both ends."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def collapse(text: Column) -> Column:

@@ -9,9 +9,16 @@ from pyspark.sql.types import StructType
 from shelfmargin.sources.tables import quoted
 
 
-class TableExistsError(Exception):
-    """A table that was to be created is already there."""
+class TableError(Exception):
+    """A table is not in the state that a job needs."""
 
+
+class NoSuchTableError(TableError):
+    def __init__(self, table: str, place: str):
+        super().__init__(f"No table {table} in {place}")
+
+
+class TableExistsError(TableError):
     def __init__(self, table: str):
         super().__init__(f"Table {table} already exists")
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from shelfmargin.operators.skew import arrange_by_key
 from shelfmargin.scratch import scratch_folder
 from shelfmargin.sources.files import FileSystem, without_wildcards
-from shelfmargin.sources.store import TableExistsError, match_columns
+from shelfmargin.sources.store import NoSuchTableError, TableExistsError, match_columns
 
 _MARKER = "_table.json"
 _PARTITION = "_partition"
@@ -188,7 +188,7 @@ class Warehouse:
     def _current(self, table: str) -> _Version:
         version = self._find(table)
         if version is None:
-            raise LookupError(f"No table {table} in {self.root}")
+            raise NoSuchTableError(table, self.root)
         return version
 
     def _find(self, table: str) -> _Version | None:

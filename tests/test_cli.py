@@ -51,7 +51,7 @@ def test_faults_show_in_the_exit_status(spark, tmp_path, warehouse, capsys):
 def test_stored_tables_from_parquet_sources(spark, warehouse, capsys):
     folder, store = data_folder("sf0.001"), ["--warehouse", warehouse.root]
     assert main(["update", folder, *store]) == 0
-    assert main(["stream", "freight", folder, "live_freight", *store]) == 0
+    assert main(["stream", "live_freight", folder, *store]) == 0
     assert main(["show", *store]) == 0
     assert {"live_freight", "monthly_vendor_sales", SUMMARY_TABLE} <= set(
         capsys.readouterr().out.split()
