@@ -14,7 +14,7 @@ from shelfmargin.schemas import SOURCE_SCHEMAS, SUMMARY_SCHEMA
 from shelfmargin.scratch import materialize
 from shelfmargin.session import build_session
 from shelfmargin.sources.csv_declared import ACCEPTED, BLANK
-from shelfmargin.sources.csv_records import CsvFormatError
+from shelfmargin.sources.csv_file import CsvFormatError
 from shelfmargin.sources.database import Database
 from shelfmargin.sources.store import TableError, TableStore
 from shelfmargin.sources.tables import Sources, conform, read_table

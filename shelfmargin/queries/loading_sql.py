@@ -2,7 +2,7 @@
 
 from shelfmargin.queries.summary_sql import NUMBER, PUBLISHED_SUMMARY
 from shelfmargin.schemas import SOURCE_SCHEMAS, delivery_schema
-from shelfmargin.sources.csv_records import NULL_TOKENS
+from shelfmargin.sources.csv_file import NULL_TOKENS
 
 _FITTING_TEXT = {
     "bigint": "[+-]?[0-9]+",

@@ -67,6 +67,12 @@ SOURCE_SCHEMAS = {
     ),
 }
 
+# A CSV delivery archived as tables: each file's header, and each record with its place.
+ARCHIVE_SCHEMAS = {
+    "csv_files": _schema(file_path=TEXT, header_line=TEXT),
+    "csv_records": _schema(record_id=BIGINT, file_path=TEXT, record_text=TEXT),
+}
+
 # The columns on which the summary joins each source table.
 SOURCE_KEYS = {
     "purchases": ["vendor_number", "brand"],

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmargin.schemas import SOURCE_SCHEMAS
+from shelfmargin.schemas import ARCHIVE_SCHEMAS, SOURCE_SCHEMAS
 from shelfmargin.sources.files import without_wildcards
 
 # Source columns that the summary can be built without.
@@ -29,9 +29,9 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a Parquet table, under its declared schema if it has one."""
-    reader = spark.read.schema(SOURCE_SCHEMAS[table]) if table in SOURCE_SCHEMAS else spark.read
-    return reader.parquet(table_path(folder, table))
+    """Read a source or archive table under its declared schema."""
+    schema = (SOURCE_SCHEMAS | ARCHIVE_SCHEMAS)[table]
+    return spark.read.schema(schema).parquet(table_path(folder, table))
 
 
 def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:

@@ -11,7 +11,8 @@ from shelfmargin.operators.combining import union_all
 from shelfmargin.schemas import delivery_schema
 from shelfmargin.session import small_frame
 from shelfmargin.sources.csv_declared import check_header, check_records
-from shelfmargin.sources.csv_records import CsvFile, read_header, with_split
+from shelfmargin.sources.csv_file import CsvFile, read_header
+from shelfmargin.sources.csv_lines import with_split
 from shelfmargin.sources.files import FileSystem, has_wildcards, without_wildcards
 from shelfmargin.sources.store import rejects_table
 from shelfmargin.streaming.feeds import ANY_AGE

@@ -16,7 +16,7 @@ from shelfmargin.plans.publication import published_summary
 from shelfmargin.plans.totals import Totals
 from shelfmargin.queries import business, business_sql, storage_sql, summary_sql
 from shelfmargin.queries.summary import warehouse_with_summary
-from shelfmargin.sources.csv_records import CsvFormatError
+from shelfmargin.sources.csv_file import CsvFormatError
 from shelfmargin.sources.database import session_database
 from shelfmargin.sources.tables import Sources
 from tests.odd_data import FILES
