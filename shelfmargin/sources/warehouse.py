@@ -170,9 +170,8 @@ class Warehouse:
 
         written = [name]
         if current.layout.partition_by:
-            written = [
-                f"{name}/{entry.name}" for entry in self._files.list(path) if entry.is_folder
-            ]
+            names = self._files.names_descending(path)
+            written = [f"{name}/{part}" for part in names if part.startswith(f"{_PARTITION}=")]
         marker = {
             "schema": current.schema.jsonValue(),
             "layout": asdict(current.layout),
