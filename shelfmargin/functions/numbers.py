@@ -3,9 +3,9 @@
 import math
 from typing import Literal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from shelfmargin.schemas import MONEY_SUM
 
@@ -19,6 +19,12 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def finite_in(rows: DataFrame, name: str) -> Column:
+    """:func:`finite` of a column, if its type can hold anything else."""
+    is_float = isinstance(rows.schema[name].dataType, (FloatType, DoubleType))
+    return finite(F.col(name)) if is_float else F.col(name)
+
+
 def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
     """Exact division of integers or decimals, cut off toward zero."""
     return F.call_function("div", numerator, F.lit(denominator))
@@ -29,7 +35,7 @@ def clamp(number: Column, least: float, greatest: float) -> Column:
     return F.when(number < least, least).when(number > greatest, greatest).otherwise(number)
 
 
-def each_from_one_to(count: int) -> Column:
+def each_from_one_to(count: Column | int) -> Column:
     """Repeat a row for each number from 1 to ``count``."""
     return F.explode(F.sequence(F.lit(1), F.lit(count)))
 

@@ -17,9 +17,8 @@ _BISECTIONS = 60
 def two_sided_p(t: Column, degrees: Column) -> Column:
     """The probability of a value at least as far from 0 as ``t``."""
     degrees, square = degrees.cast("double"), t * t
-    exact = _special(
-        "Beta", "regularizedBeta", degrees / (degrees + square), degrees / 2, F.lit(0.5)
-    )
+    share = degrees / (degrees + square)
+    exact = _special("Beta", "regularizedBeta", share, degrees / 2, F.lit(0.5))
     # Abramowitz and Stegun, Handbook of Mathematical Functions, 26.7.8.
     z = F.abs(t) * (1 - 0.25 / degrees) / F.sqrt(1 + square / (2 * degrees))
     normal = _special("Erf", "erfc", z / math.sqrt(2))

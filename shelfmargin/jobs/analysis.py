@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.jobs.publish import SUMMARY_TABLE
@@ -89,34 +89,22 @@ def _compare_cohorts(profitable: DataFrame, store: Store) -> None:
 
 def _findings(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One row picked from the stored tables; a table without rows gives null findings."""
-
-    def count(rows: DataFrame, name: str) -> DataFrame:
-        return rows.agg(F.count("*").alias(name))
-
-    def leader(table: str, value: Column) -> DataFrame:
-        return warehouse.read(table).where(F.col("place") == 1).select(value)
-
+    read = warehouse.read
     unit_prices = [
-        F.when(F.col("order_size") == size, F.col("mean_unit_price")).alias(
-            f"{size.lower()}_unit_price"
-        )
+        f"if(order_size = '{size}', mean_unit_price, NULL) AS {size.lower()}_unit_price"
         for size in purchasing.ORDER_SIZES
     ]
-    pieces = union_all(
-        [
-            count(summary, "summary_count"),
-            count(profitable_rows(summary), "profitable_count"),
-            count(warehouse.read("promotion_candidates"), "promotion_count"),
-            leader("top_vendors", F.col("vendor_name").alias("top_vendor")),
-            leader("top_brands", F.col("brand").alias("top_brand")),
-            warehouse.read("purchase_pareto").agg(
-                F.max_by("cumulative_share", "place").alias("top_ten_purchase_share")
-            ),
-            warehouse.read("bulk_price_effect").select(unit_prices),
-            leader("unsold_capital", F.col("total_unsold_value")),
-            warehouse.read("cohort_margin_test").select(
-                "top_mean", "low_mean", "t_statistic", "significant"
-            ),
-        ]
-    )
-    return pieces.agg(*[F.max(name).alias(name) for name in pieces.columns])
+    last_share = "max_by(cumulative_share, place) AS top_ten_purchase_share"
+    pieces = [
+        summary.selectExpr("count(*) AS summary_count"),
+        profitable_rows(summary).selectExpr("count(*) AS profitable_count"),
+        read("promotion_candidates").selectExpr("count(*) AS promotion_count"),
+        read("top_vendors").selectExpr("min_by(vendor_name, place) AS top_vendor"),
+        read("top_brands").selectExpr("min_by(brand, place) AS top_brand"),
+        read("purchase_pareto").selectExpr(last_share),
+        read("bulk_price_effect").selectExpr(unit_prices),
+        read("unsold_capital").select("total_unsold_value"),
+        read("cohort_margin_test").select("top_mean", "low_mean", "t_statistic", "significant"),
+    ]
+    findings = union_all(pieces)
+    return findings.agg(*[F.max(name).alias(name) for name in findings.columns])

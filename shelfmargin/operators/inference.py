@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmargin.functions import student_t
 from shelfmargin.functions.aggregates import mean, sample_variance, varies
-from shelfmargin.functions.numbers import clamp, finite, flush_to_zero
+from shelfmargin.functions.numbers import clamp, finite_in, flush_to_zero
 from shelfmargin.session import small_frame
 
 
@@ -24,7 +24,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for i, j in product(range(width), repeat=2)
     ]
     left, right = (F.col("cell") / width).cast("int"), F.col("cell") % width
-    numbers = F.array([finite(F.col(name).cast("double")) for name in columns])
+    numbers = F.array([finite_in(rows, name).cast("double") for name in columns])
     points = (
         rows.select(numbers.alias("numbers"))
         .withColumn("cell", F.explode(F.lit(sorted({cell for *_, cell in matrix}))))

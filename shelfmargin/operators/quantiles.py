@@ -16,9 +16,8 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from shelfmargin.functions.numbers import finite
+from shelfmargin.functions.numbers import finite_in
 from shelfmargin.operators.skew import hot_key_join
 from shelfmargin.scratch import materialize_measuring
 
@@ -115,9 +114,7 @@ def _wanted_ranks(shares: Iterable[Fraction]) -> str:
 
 def _values(rows: DataFrame, column: str, by: list[str], weight: str | None) -> DataFrame:
     """Each value with its logarithmic cell; the range of doubles bounds the number of cells."""
-    value = F.col(column)
-    if isinstance(rows.schema[column].dataType, (FloatType, DoubleType)):
-        value = finite(value)
+    value = finite_in(rows, column)
     repeats = F.col(weight) if weight else F.lit(1)
     cell = F.expr(f"int(signum(_value) * log1p(abs(double(_value))) * {_CELLS_PER_LOG_UNIT})")
     selected = rows.select(*by, value.alias("_value"), repeats.alias("_weight"))

@@ -33,15 +33,11 @@ def with_running_totals(
     """Add running sums along an order without ties. The running sum of 1 is the row number."""
     ranged, range_count = _cut_into_ranges(rows, order)
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.struct([F.sum(name).over(earlier_ranges).alias(name) for name in totals])
     offsets = (
         ranged.groupBy("_range")
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(
-            "_range",
-            F.struct(
-                [F.sum(name).over(earlier_ranges).alias(name) for name in totals]
-            ).alias("_ahead"),
-        )
+        .select("_range", ahead.alias("_ahead"))
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     zero = F.lit(0)
@@ -65,6 +61,7 @@ def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
         .groupBy("_range")
         .agg(F.sum("count").alias("rows"), F.min(F.struct("value", "count")).alias("last"))
     )
+    # Per range: the rows ahead of it, the value on which they end, and how many have that value.
     in_order = Window.orderBy("_range")
     ties = F.sum("last.count").over(Window.partitionBy("last.value").orderBy("_range"))
     offsets = ranges.withColumn("ties", ties).select(
@@ -73,9 +70,8 @@ def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
         F.lag("last.value").over(in_order).alias("_value_ahead"),
         F.lag("ties", default=0).over(in_order).alias("_ties_ahead"),
     )
-    tied = F.when(
-        F.col(column).eqNullSafe(F.col("_value_ahead")), F.col("_ties_ahead")
-    ).otherwise(0)
+    continues_tie = F.col(column).eqNullSafe(F.col("_value_ahead"))
+    tied = F.when(continues_tie, F.col("_ties_ahead")).otherwise(0)
     rank = F.col("_ahead") - tied + F.rank().over(Window.partitionBy("_range").orderBy(descending))
     return _by_range(ranged, range_count, offsets).select(*rows.columns, rank.alias(name))
 

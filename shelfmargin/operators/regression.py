@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmargin.functions.aggregates import aliased
 from shelfmargin.scratch import materialize_measuring
 
 # From a reweighted least squares step, which always descends, to a full Newton step.
@@ -20,29 +21,12 @@ _DAMPINGS = (1, 0.25, 0.06, 0.015, 0.002, 0)
 _MOST_PASSES = 200
 
 
-@dataclass(frozen=True)
-class _Trial:
-    """The loss and its derivatives at one choice of coefficients."""
-
-    coefficients: np.ndarray
-    softness: float
-    loss: float
-    smooth_loss: float
-    descent: np.ndarray
-    curvature: np.ndarray
-    safe_curvature: np.ndarray
-
-    def step(self, damping: float) -> np.ndarray:
-        return _solve((1 - damping) * self.curvature + damping * self.safe_curvature, self.descent)
-
-
 def linear_prediction(coefficients: Sequence[float], features: Sequence[str]) -> Column:
     """The intercept plus each feature times its coefficient."""
-    intercept, *slopes = coefficients
-    terms = (
-        F.col(name).cast("double") * slope for name, slope in zip(features, slopes, strict=True)
-    )
-    return sum(terms, F.lit(intercept))
+    prediction = F.lit(coefficients[0])
+    for name, slope in zip(features, coefficients[1:], strict=True):
+        prediction += F.col(name).cast("double") * slope
+    return prediction
 
 
 def least_absolute_deviations(
@@ -56,118 +40,132 @@ def least_absolute_deviations(
 
     The absolute errors sum to at most ``1 + tolerance`` times the least possible, plus ``slack``.
     """
-    inputs = [F.lit(1.0), *[F.col(name).cast("double") for name in features]]
-    named = [value.alias(f"x{index}") for index, value in enumerate(inputs)]
-    sums = _Sums(len(inputs))
+    inputs = _Inputs(width=len(features) + 1)
+    numbers = [F.col(name).cast("double") for name in [*features, target]]
     points, start = materialize_measuring(
-        rows.select(*named, F.col(target).cast("double").alias("y")).dropna(),
+        rows.select(F.lit(1.0), *numbers).toDF(*inputs.names, "y").dropna(),
         count=F.count("*"),
         size=F.avg(F.abs("y")),
-        gram=sums.outer("1"),
-        moment=sums.inner("y"),
+        gram=inputs.outer_sum("1"),
+        moment=inputs.sum("y"),
     )
     if not start["size"]:
-        return [0.0] * len(inputs)
+        return [0.0] * inputs.width
 
-    candidates = [_solve(_symmetric(start["gram"], len(inputs)), np.array(start["moment"]))]
-    softness, floor, best = start["size"] / 10, 0.0, None
+    least_squares = _solve(inputs.matrix(start["gram"]), np.array(start["moment"]))
+    candidates, softness, floor, best = [least_squares], start["size"] / 10, 0.0, None
     # No loss can be told from 0 below the rounding error of the predictions.
     slack = max(slack, 1e-13 * start["size"] * start["count"])
     for _ in range(_MOST_PASSES):
-        best, bound = _try_candidates(points, sums, candidates, softness, best)
-        floor = max(floor, bound)
-        if best.loss <= (1 + tolerance) * floor + slack:
+        best = _try_candidates(points, inputs, candidates, softness, earlier=best)
+        floor = max(floor, best.lower_bound)
+        # A huge error dwarfs the rest of the loss, so the ordinary rows must be in focus too.
+        in_focus = softness <= max(best.typical_error / 4, slack)
+        if in_focus and best.loss <= (1 + tolerance) * floor + slack:
             return best.coefficients.tolist()
         candidates = [best.coefficients + best.step(damping) for damping in _DAMPINGS]
-        typical_error = best.loss / start["count"]
-        softness = max(min(softness, typical_error) / 4, 2 * tolerance * typical_error)
+        softness = max(softness / 4, 2 * tolerance * best.typical_error)
     raise ArithmeticError(f"The fit of {target} did not converge in {_MOST_PASSES} passes")
 
 
 @dataclass(frozen=True)
-class _Sums:
+class _Inputs:
     """Vector arithmetic on the input columns ``x0``, ``x1`` and so on."""
 
     width: int
 
+    @property
+    def names(self) -> list[str]:
+        return [f"x{index}" for index in range(self.width)]
+
     def dot(self, vector: str) -> str:
-        return (
-            "(" + " + ".join(f"x{index} * {vector}[{index}]" for index in range(self.width)) + ")"
-        )
+        products = (f"x{index} * {vector}[{index}]" for index in range(self.width))
+        return f"({' + '.join(products)})"
+
+    def sum(self, weight: str) -> Column:
+        return F.array([F.expr(f"sum({weight} * {name})") for name in self.names])
 
-    def inner(self, weight: str) -> Column:
-        return F.array([F.expr(f"sum({weight} * x{index})") for index in range(self.width)])
+    def outer_sum(self, weight: str) -> Column:
+        """The upper half of a symmetric matrix, which :meth:`matrix` completes."""
+        cells = zip(*np.triu_indices(self.width))
+        return F.array([F.expr(f"sum({weight} * x{i} * x{j})") for i, j in cells])
 
-    def outer(self, weight: str) -> Column:
-        return F.array(
-            [F.expr(f"sum({weight} * x{i} * x{j})") for i, j in zip(*np.triu_indices(self.width))]
-        )
+    def matrix(self, upper_half: Sequence[float]) -> np.ndarray:
+        upper = np.zeros((self.width, self.width))
+        upper[np.triu_indices(self.width)] = upper_half
+        return upper + np.triu(upper, 1).T
+
+
+@dataclass(frozen=True)
+class _Trial:
+    """The loss and its derivatives at one choice of coefficients."""
+
+    coefficients: np.ndarray
+    softness: float
+    loss: float
+    lower_bound: float
+    typical_error: float
+    descent: np.ndarray
+    curvature: np.ndarray
+    safe_curvature: np.ndarray
+
+    def step(self, damping: float) -> np.ndarray:
+        return _solve((1 - damping) * self.curvature + damping * self.safe_curvature, self.descent)
 
 
 def _try_candidates(
     points: DataFrame,
-    sums: _Sums,
+    inputs: _Inputs,
     candidates: list[np.ndarray],
     softness: float,
     earlier: _Trial | None,
-) -> tuple[_Trial, float]:
-    """The best candidate, and the lower bound on all losses that the earlier trial proves.
+) -> _Trial:
+    """The best candidate, with the lower bound on all losses that the earlier trial proves.
 
     Take the earlier trial's smoothed signs ``u``, moved along its Newton step. They are
     orthogonal to every input, so ``sum(r * u) / max|u|`` is the same for the residuals ``r`` of
     any coefficients, and it never exceeds their loss.
     """
-    origin = earlier.coefficients if earlier else candidates[0]
-    newton = earlier.step(0) if earlier else 0 * origin
-    shared = [
-        F.lit(softness).alias("softness"),
-        F.lit(earlier.softness if earlier else softness).alias("old_softness"),
-        F.lit(origin.tolist()).alias("origin"),
-        F.lit(newton.tolist()).alias("newton"),
-    ]
+    shared = {
+        "softness": F.lit(softness),
+        "old_softness": F.lit(earlier.softness if earlier else softness),
+        "origin": F.lit((earlier.coefficients if earlier else candidates[0]).tolist()),
+        "newton": F.lit(earlier.step(0).tolist() if earlier else [0.0] * inputs.width),
+    }
     choices = [
-        F.struct(
-            F.lit(index).alias("choice"), F.lit(candidate.tolist()).alias("candidate"), *shared
-        )
-        for index, candidate in enumerate(candidates)
+        F.struct(aliased({"choice": F.lit(index), "tried": F.lit(tried.tolist()), **shared}))
+        for index, tried in enumerate(candidates)
     ]
     errors = points.select("*", F.inline(F.array(choices))).selectExpr(
         "*",
-        f"y - {sums.dot('candidate')} AS r",
-        f"y - {sums.dot('origin')} AS old_r",
+        f"y - {inputs.dot('tried')} AS r",
+        f"y - {inputs.dot('origin')} AS old_r",
         "sqrt(r * r + softness * softness) AS smooth",
         "sqrt(old_r * old_r + old_softness * old_softness) AS old_smooth",
-        "softness * softness / (smooth * smooth * smooth) AS bend",
-        f"(old_r - pow(old_softness / old_smooth, 2) * {sums.dot('newton')}) / old_smooth AS u",
+        f"(old_r - pow(old_softness / old_smooth, 2) * {inputs.dot('newton')}) / old_smooth AS u",
     )
     found = errors.groupBy("choice").agg(
-        F.sum(F.abs("r")).alias("loss"),
-        F.sum("smooth").alias("smooth_loss"),
-        sums.inner("r / smooth").alias("descent"),
-        sums.outer("bend").alias("curvature"),
-        sums.outer("1 / smooth").alias("safe_curvature"),
-        F.expr("try_divide(sum(old_r * u), max(abs(u)))").alias("bound"),
+        F.expr("sum(smooth) AS smooth_loss"),
+        F.expr("sum(abs(r)) AS loss"),
+        F.expr("coalesce(try_divide(sum(old_r * u), max(abs(u))), 0) AS lower_bound"),
+        F.expr("exp(avg(ln(smooth))) AS typical_error"),
+        inputs.sum("r / smooth").alias("descent"),
+        inputs.outer_sum("softness * softness / (smooth * smooth * smooth)").alias("curvature"),
+        inputs.outer_sum("1 / smooth").alias("safe_curvature"),
     )
-    best = min(found.collect(), key=lambda row: (row["smooth_loss"], row["choice"]))
-    bound = (best["bound"] or 0.0) if earlier else 0.0
-    return _trial(best, candidates[best["choice"]], softness), bound
-
-
-def _trial(row: Row, coefficients: np.ndarray, softness: float) -> _Trial:
-    matrices = [
-        _symmetric(row[name], len(coefficients)) for name in ("curvature", "safe_curvature")
-    ]
+    best = min(found.collect(), key=lambda row: (row.smooth_loss, row.choice))
     return _Trial(
-        coefficients, softness, row["loss"], row["smooth_loss"], np.array(row["descent"]), *matrices
+        coefficients=candidates[best.choice],
+        softness=softness,
+        loss=best.loss,
+        lower_bound=best.lower_bound if earlier else 0.0,
+        typical_error=best.typical_error,
+        descent=np.array(best.descent),
+        curvature=inputs.matrix(best.curvature),
+        safe_curvature=inputs.matrix(best.safe_curvature),
     )
 
 
-def _symmetric(upper: Sequence[float], width: int) -> np.ndarray:
-    matrix = np.zeros((width, width))
-    matrix[np.triu_indices(width)] = upper
-    return matrix + np.triu(matrix, 1).T
-
-
 def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
     """Solve normal equations whose inputs may differ widely in scale or repeat one another."""
     scale = np.sqrt(np.diag(matrix))

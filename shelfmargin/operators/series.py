@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from shelfmargin.functions.aggregates import aliased
-from shelfmargin.functions.numbers import finite
+from shelfmargin.functions.numbers import finite_in
 
 
 @dataclass(frozen=True)
@@ -37,16 +37,22 @@ class Series:
 
         Most operators read the rows more than once, so they should come from a stored table.
         """
-        numbers = [_number(rows, name) for name in columns]
         labels = {"column_name": list(columns)}
+        first_series = F.lit(0)
         if subsets is not None:
-            numbers = [F.when(*pair) for pair in product(subsets.values(), numbers)]
             labels = {
                 subset_label: [subset for subset, _ in product(subsets, columns)],
                 "column_name": [column for _, column in product(subsets, columns)],
             }
-        values = rows.select(F.posexplode(F.array(numbers)).alias("series", "value"), *keep)
-        return cls(values.where(F.col("value").isNotNull()), labels)
+            memberships = F.posexplode(F.array(*subsets.values())).alias("_subset", "_belongs")
+            rows = rows.select("*", memberships).where("_belongs")
+            first_series = F.col("_subset") * len(columns)
+
+        numbers = F.posexplode(F.array([_number(rows, name) for name in columns]))
+        values = rows.select(numbers.alias("_column", "value"), first_series.alias("_first"), *keep)
+        value = finite_in(values, "value").alias("value")
+        values = values.select(F.expr("_first + _column AS series"), value, *keep)
+        return cls(values.dropna(subset="value"), labels)
 
     @property
     def is_exact(self) -> bool:
@@ -72,9 +78,5 @@ class Series:
 
 
 def _number(rows: DataFrame, name: str) -> Column:
-    match rows.schema[name].dataType:
-        case DecimalType():
-            return F.col(name)
-        case IntegralType():
-            return F.col(name).cast("decimal(19,0)")
-    return finite(F.col(name).cast("double"))
+    is_integer = isinstance(rows.schema[name].dataType, IntegralType)
+    return F.col(name).cast("decimal(19,0)") if is_integer else F.col(name)

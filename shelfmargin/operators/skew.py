@@ -4,6 +4,7 @@ Salts depend only on a row's values and on the partition it is in, never on chan
 order, so a task that is run again sends every row to the same place.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -11,10 +12,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmargin.functions.numbers import each_from_one_to
 from shelfmargin.session import small_frame
 
-ROWS_PER_TASK = 500_000
-_MOST_HOT_KEYS = 10_000
+# A key with fewer rows than this is never worth splitting.
+_LEAST_HOT_ROWS = 5_000
+# Salts are hashed to partitions, so they have to be small for their collisions to even out.
+_SALTS_PER_SHARE = 8
 _NULL_KEY_SALTS = 2**20
 
 
@@ -32,41 +36,30 @@ def salted_join(
     Spark still broadcasts the lookup if it finds it small. Otherwise both sides get shuffles of
     their own, which is what adaptive execution needs to split a large share further.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)) + 1)
+    repeated = lookup.withColumn("_salt", each_from_one_to(salts))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_key_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    rows_per_task: int = ROWS_PER_TASK,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Inner or left join with a table too large to repeat: only the hot keys are salted.
 
-    A first pass counts the keys of ``rows``, which should therefore be cheap to read. Each of
-    the most frequent keys gets one salt per ``rows_per_task``; all others join as usual.
+    A first pass counts the keys of ``rows``, which should therefore be cheap to read.
     """
     keys = list(keys)
-    counts = rows.groupBy(keys).count().where(F.col("count") > rows_per_task)
-    hottest = counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    hottest = hottest.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_salts"))
-    found = hottest.collect()
-    if not found:
+    hot = _hot_keys(rows, keys)
+    if hot is None:
         return rows.join(lookup, keys, how)
 
-    hot = F.broadcast(small_frame(rows.sparkSession, found, hottest.schema))
     salts = F.coalesce("_salts", F.lit(1))
     matches_nothing = reduce(or_, [F.col(key).isNull() for key in keys])
-    salt = F.pmod("_salt", F.when(matches_nothing, _NULL_KEY_SALTS).otherwise(salts))
-    salted = rows.withColumn("_salt", _scatter(rows)).join(hot, keys, "left")
-    salted = salted.withColumn("_salt", salt).drop("_salts")
-    repeated = lookup.join(hot, keys, "left")
-    repeated = repeated.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    ).drop("_salts")
+    salt = F.pmod("_scatter", F.when(matches_nothing, _NULL_KEY_SALTS).otherwise(salts)) + 1
+    salted = rows.withColumn("_scatter", _scatter(rows)).join(F.broadcast(hot), keys, "left")
+    salted = salted.select(*rows.columns, salt.alias("_salt"))
+    repeated = lookup.join(F.broadcast(hot), keys, "left")
+    repeated = repeated.select(*lookup.columns, each_from_one_to(salts).alias("_salt"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -75,6 +68,23 @@ def arrange_by_key(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_scatter", _scatter(rows)).orderBy(*keys, "_scatter").drop("_scatter")
 
 
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that fill over half a shuffle partition, with salts in proportion to their rows.
+
+    There cannot be more of them than twice the partitions, whatever the size of the table.
+    """
+    shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(keys).count().where(F.col("count") >= _LEAST_HOT_ROWS)
+    largest = counts.orderBy(F.desc("count")).take(shares)
+    share = rows.count() / shares if largest else 0
+    hot = [
+        (*key, math.ceil(_SALTS_PER_SHARE * count / share))
+        for *key, count in largest
+        if count > share
+    ]
+    return small_frame(rows.sparkSession, hot, counts.schema).toDF(*keys, "_salts") if hot else None
+
+
 def _scatter(rows: DataFrame) -> Column:
     """A hash that also tells apart equal rows, if they come from different partitions."""
     return F.xxhash64(rows["*"], F.spark_partition_id())

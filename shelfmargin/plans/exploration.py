@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfmargin.functions.aggregates import sum_money
 from shelfmargin.operators.combining import side_by_side
-from shelfmargin.sources.tables import Sources
 
 
 def vendor_slice(table: DataFrame, vendor: int) -> DataFrame:
@@ -15,7 +14,8 @@ def vendor_slice(table: DataFrame, vendor: int) -> DataFrame:
 
 
 def vendor_purchases_by_brand(purchases: DataFrame, vendor: int) -> DataFrame:
-    return vendor_slice(purchases, vendor).groupBy("brand").agg(
+    brands = vendor_slice(purchases, vendor).groupBy("brand")
+    return brands.agg(
         sum_money("purchase_price").alias("paid_price_sum"),
         F.sum("quantity").alias("purchase_quantity"),
         sum_money("dollars").alias("purchase_dollars"),
@@ -23,7 +23,8 @@ def vendor_purchases_by_brand(purchases: DataFrame, vendor: int) -> DataFrame:
 
 
 def vendor_sales_by_brand(sales: DataFrame, vendor: int) -> DataFrame:
-    return vendor_slice(sales, vendor).groupBy("brand").agg(
+    brands = vendor_slice(sales, vendor).groupBy("brand")
+    return brands.agg(
         F.sum("sales_quantity").alias("sales_quantity"),
         sum_money("sales_price").alias("sales_price_sum"),
         sum_money("excise_tax").alias("excise_tax"),
@@ -32,17 +33,20 @@ def vendor_sales_by_brand(sales: DataFrame, vendor: int) -> DataFrame:
 
 
 def vendor_prices_by_brand(prices: DataFrame, vendor: int) -> DataFrame:
-    return vendor_slice(prices, vendor).groupBy("brand").agg(
+    brands = vendor_slice(prices, vendor).groupBy("brand")
+    return brands.agg(
         sum_money("price").alias("list_price_sum"),
         sum_money("purchase_price").alias("list_cost_sum"),
     )
 
 
-def vendor_drilldown(sources: Sources, vendor: int) -> DataFrame:
+def vendor_drilldown(
+    purchases: DataFrame, sales: DataFrame, prices: DataFrame, vendor: int
+) -> DataFrame:
     """A vendor's purchases, sales and list prices side by side for each of its brands."""
     sides = [
-        vendor_purchases_by_brand(sources.purchases, vendor),
-        vendor_sales_by_brand(sources.retail_sales, vendor),
-        vendor_prices_by_brand(sources.purchase_prices, vendor),
+        vendor_purchases_by_brand(purchases, vendor),
+        vendor_sales_by_brand(sales, vendor),
+        vendor_prices_by_brand(prices, vendor),
     ]
     return side_by_side(sides, ["brand"]).where(F.col("brand").isNotNull())

@@ -73,6 +73,16 @@ def count_once_per_listing(rows: DataFrame) -> DataFrame:
     return rows.withColumns(scaled).drop("times_listed")
 
 
+def labelled_purchases(purchases: DataFrame, *more: Column) -> DataFrame:
+    """Purchase totals per vendor, brand, name and description."""
+    return purchase_totals(purchases, [*SUMMARY_KEY, *PURCHASE_LABELS], *more)
+
+
+def vendor_listings(prices: DataFrame) -> DataFrame:
+    """The distinct list terms of each vendor and brand."""
+    return listings(prices, [*SUMMARY_KEY, *LIST_TERMS])
+
+
 def listed_purchase_totals(purchased: DataFrame, listed: DataFrame) -> DataFrame:
     """The purchase totals that their own vendor lists, with list cost, list price and volume."""
     return count_once_per_listing(purchased.join(listed, SUMMARY_KEY)).select(PURCHASE_COLUMNS)
@@ -109,8 +119,8 @@ class Totals:
         """``more`` are further aggregates for the purchases and the sales."""
         sales = with_vendor_number(sources.retail_sales)
         return cls(
-            purchased=purchase_totals(sources.purchases, [*SUMMARY_KEY, *PURCHASE_LABELS], *more),
-            listed=listings(sources.purchase_prices, [*SUMMARY_KEY, *LIST_TERMS]),
+            purchased=labelled_purchases(sources.purchases, *more),
+            listed=vendor_listings(sources.purchase_prices),
             sold=sales_totals(sales, [*SUMMARY_KEY, "vendor_name"], *more),
             freight=freight_totals(sources.vendor_invoice),
         )

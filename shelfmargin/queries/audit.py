@@ -25,7 +25,9 @@ def vendor_drilldown(
     spark: SparkSession, data_dir: str, vendor: int = SPOT_CHECK_VENDOR
 ) -> DataFrame:
     """One vendor's purchases, sales and list prices side by side for each brand."""
-    return exploration.vendor_drilldown(Sources.from_folder(spark, data_dir), vendor)
+    names = ("purchases", "retail_sales", "purchase_prices")
+    tables = [read_table(spark, data_dir, name) for name in names]
+    return exploration.vendor_drilldown(*tables, vendor)
 
 
 def vendor_invoice_slice(

@@ -17,44 +17,38 @@ def stream_csv_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived sales delivery, arriving as several CSV files that are each appended once."""
     parts = max(spark.sparkContext.defaultParallelism, 4)
     folder = restore_delivery(spark, data_dir, ["retail_sales.csv"], parts) + "/retail_sales.csv"
-    return _run(
-        spark, "retail_sales", lambda target: start_csv_ingest(folder, "retail_sales", target)
-    )
+    return _run(spark, "retail_sales", start_csv_ingest, folder, "retail_sales")
 
 
 def stream_vendor_brand_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and turnover per vendor and brand, kept current from purchases and sales."""
     purchases = feeds.read_table_stream(spark, data_dir, "purchases")
     sales = feeds.read_table_stream(spark, data_dir, "retail_sales")
-    return _run(
-        spark, "live_kpis", lambda target: feeds.start_vendor_brand_kpis(purchases, sales, target)
-    )
+    return _run(spark, "live_kpis", feeds.start_vendor_brand_kpis, purchases, sales)
 
 
 def stream_daily_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per vendor, corrected whenever late lines arrive."""
     sales = feeds.read_table_stream(spark, data_dir, "retail_sales")
-    return _run(spark, "daily_sales", lambda target: feeds.start_daily_vendor_sales(sales, target))
+    return _run(spark, "daily_sales", feeds.start_daily_vendor_sales, sales)
 
 
 def stream_invoice_dedup_freight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight per vendor, with each invoice counted once however often it is sent."""
     invoices = feeds.read_table_stream(spark, data_dir, "vendor_invoice")
-    return _run(spark, "live_freight", lambda target: feeds.start_invoice_freight(invoices, target))
+    return _run(spark, "live_freight", feeds.start_invoice_freight, invoices)
 
 
 def stream_purchase_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving purchase lines that are unlisted, unpriced or dearer than listed."""
     purchases = feeds.read_table_stream(spark, data_dir, "purchases")
     prices = read_table(spark, data_dir, "purchase_prices")
-    return _run(
-        spark, "price_alerts", lambda target: feeds.start_price_alerts(purchases, prices, target)
-    )
+    return _run(spark, "price_alerts", feeds.start_price_alerts, purchases, prices)
 
 
 def _run(
-    spark: SparkSession, table: str, start: Callable[[StreamTarget], StreamingQuery]
+    spark: SparkSession, table: str, start: Callable[..., StreamingQuery], *inputs
 ) -> DataFrame:
     target = StreamTarget(Warehouse.scratch(spark), table)
-    start(target).awaitTermination()
+    start(*inputs, target).awaitTermination()
     return target.read()

@@ -7,6 +7,7 @@ from shelfmargin.jobs.publish import SUMMARY_TABLE, publish_summary
 from shelfmargin.operators.skew import arrange_by_key
 from shelfmargin.plans import publication, summary, totals
 from shelfmargin.plans.totals import Totals
+from shelfmargin.schemas import SUMMARY_KEY
 from shelfmargin.sources.store import rejects_table
 from shelfmargin.sources.tables import Sources, read_table
 from shelfmargin.sources.warehouse import Warehouse
@@ -19,8 +20,9 @@ def freight_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was bought of each vendor and brand that the price list knows, with its list terms."""
-    condensed = Totals.of(Sources.from_folder(spark, data_dir))
-    return totals.listed_purchase_totals(condensed.purchased, condensed.listed)
+    purchased = totals.labelled_purchases(read_table(spark, data_dir, "purchases"))
+    listed = totals.vendor_listings(read_table(spark, data_dir, "purchase_prices"))
+    return totals.listed_purchase_totals(purchased, listed)
 
 
 def purchase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,8 @@ def sales_by_vendor_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales totals per vendor, brand and spelling of the vendor's name."""
-    return Totals.of(Sources.from_folder(spark, data_dir)).sold
+    sales = totals.with_vendor_number(read_table(spark, data_dir, "retail_sales"))
+    return totals.sales_totals(sales, [*SUMMARY_KEY, "vendor_name"])
 
 
 def vendor_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.operators.skew import arrange_by_key
 from shelfmargin.scratch import scratch_folder
+from shelfmargin.sources.files import FileSystem, without_wildcards
 from shelfmargin.sources.tables import quoted
 
 
@@ -24,7 +26,8 @@ def qualified(database: str, table: str) -> str:
 
 def register_parquet(spark: SparkSession, database: str, table: str, path: str) -> None:
     """Make existing Parquet data a catalog table, without copying or owning it."""
-    spark.catalog.createTable(qualified(database, table), path=path, source="parquet")
+    absolute = without_wildcards(unquote(FileSystem(spark).uri(path)))
+    spark.catalog.createTable(qualified(database, table), path=absolute, source="parquet")
 
 
 def write_bucketed(

@@ -13,10 +13,11 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import IntegralType
 
 from shelfmargin.scratch import materialize_measuring
 from shelfmargin.session import is_local
+from shelfmargin.sources.dialects import Dialect, identifier, identifiers, remainder
 from shelfmargin.sources.store import TableExistsError, match_columns
 
 log = logging.getLogger(__name__)
@@ -58,64 +59,6 @@ class DatabaseSettings:
         return {name: value for name, value in given.items() if value is not None}
 
 
-@dataclass(frozen=True)
-class Dialect:
-    """The pieces of DDL in which databases differ. The defaults suit PostgreSQL."""
-
-    long_text: str = "TEXT"
-    short_text: str = "VARCHAR"
-    boolean: str = "BOOLEAN"
-    timestamp: str = "TIMESTAMP"
-    rename: str = "ALTER TABLE {old} RENAME TO {new}"
-
-    @classmethod
-    def for_url(cls, url: str) -> "Dialect":
-        if url.startswith("jdbc:derby:"):
-            return cls(long_text="CLOB", rename="RENAME TABLE {old} TO {new}")
-        if url.startswith("jdbc:sqlserver:"):
-            return cls(
-                "NVARCHAR(MAX)",
-                "NVARCHAR",
-                "BIT",
-                "DATETIME2",
-                "EXEC sp_rename '{old}', N{new_text}",
-            )
-        return cls()
-
-    def create_table(
-        self, table: str, schema: T.StructType, not_null: Sequence[str], text_length: int | None
-    ) -> str:
-        columns = [
-            f"{_identifier(column.name)} {self._type(column.dataType, text_length)}"
-            + (" NOT NULL" if column.name in not_null else "")
-            for column in schema
-        ]
-        return f"CREATE TABLE {_identifier(table)} ({', '.join(columns)})"
-
-    def rename_table(self, old: str, new: str) -> str:
-        new_text = "'" + new.replace("'", "''") + "'"
-        return self.rename.format(old=_identifier(old), new=_identifier(new), new_text=new_text)
-
-    def _type(self, data_type: T.DataType, text_length: int | None) -> str:
-        match data_type:
-            case T.StringType():
-                # Lengths may count UTF-16 units, of which a code point takes up to two.
-                return f"{self.short_text}({2 * text_length})" if text_length else self.long_text
-            case T.IntegralType():
-                return "BIGINT"
-            case T.DecimalType(precision=precision, scale=scale):
-                return f"DECIMAL({precision},{scale})"
-            case T.DoubleType() | T.FloatType():
-                return "DOUBLE PRECISION"
-            case T.BooleanType():
-                return self.boolean
-            case T.DateType():
-                return "DATE"
-            case T.TimestampType() | T.TimestampNTZType():
-                return self.timestamp
-        raise TypeError(f"No column type for {data_type.simpleString()}")
-
-
 class Database:
     """The tables in a connection's default schema. Table and column names keep their case."""
 
@@ -134,8 +77,8 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database":
         settings = DatabaseSettings.from_session(spark)
         if settings is None:
-            raise RuntimeError(
-                f"Set {_SETTINGS_PREFIX}url to a database that all executors can reach"
+            raise ConnectionError(
+                f"Set {_SETTINGS_PREFIX}url to a database that executors can reach"
             )
         return cls(spark, settings)
 
@@ -146,13 +89,13 @@ class Database:
             )
             return any(found.getString("TABLE_NAME") == table for _ in iter(found.next, False))
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a table, in parallel over ranges of an integer column; by default its first."""
-        return self._read(_identifier(table), split_by)
+    def read(self, table: str) -> DataFrame:
+        """Read a whole table."""
+        return self._read(identifier(table))
 
-    def query(self, sql: str, split_by: str | None = None) -> DataFrame:
-        """Read the result of a query that the database evaluates."""
-        return self._read(f"({sql}) AS result", split_by)
+    def query(self, sql: str) -> DataFrame:
+        """Read the result of a query that the database evaluates, once for each connection."""
+        return self._read(f"({sql}) AS result")
 
     def create(self, table: str, rows: DataFrame) -> None:
         """Store a new table, refusing to touch an existing one."""
@@ -171,19 +114,19 @@ class Database:
         """Make the rows the table's whole content; ``text_length`` is in code points."""
         with self._staged(rows, primary_key, text_length) as staging:
             if primary_key:
-                constraint = f"PRIMARY KEY ({_identifiers(primary_key)})"
-                self.execute(f"ALTER TABLE {_identifier(staging)} ADD {constraint}")
-            drop = [f"DROP TABLE {_identifier(table)}"] if self.exists(table) else []
+                constraint = f"PRIMARY KEY ({identifiers(primary_key)})"
+                self.execute(f"ALTER TABLE {identifier(staging)} ADD {constraint}")
+            drop = [f"DROP TABLE {identifier(table)}"] if self.exists(table) else []
             self.execute(*drop, self._dialect.rename_table(staging, table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
-        rows = match_columns(rows, self._reader(_identifier(table)).load().schema)
-        columns = _identifiers(rows.columns)
+        rows = match_columns(rows, self._scan(identifier(table)).schema)
+        columns = identifiers(rows.columns)
         with self._staged(rows) as staging:
             self.execute(
-                f"INSERT INTO {_identifier(table)} ({columns}) "
-                f"SELECT {columns} FROM {_identifier(staging)}"
+                f"INSERT INTO {identifier(table)} ({columns}) "
+                f"SELECT {columns} FROM {identifier(staging)}"
             )
 
     def execute(self, *statements: str) -> None:
@@ -214,64 +157,56 @@ class Database:
         try:
             for _ in range(_STAGING_ATTEMPTS):
                 self._insert(table, rows)
-                (stored,) = self._first(
-                    f"SELECT SUM(CAST(1 AS BIGINT)) AS n FROM {_identifier(table)}"
-                )
-                if (stored or 0) == expected["rows"]:
+                stored = self._count(table)
+                if stored == expected["rows"]:
                     break
                 log.warning("Staged %s rows instead of %s; starting over", stored, expected["rows"])
-                self.execute(f"DELETE FROM {_identifier(table)}")
+                self.execute(f"DELETE FROM {identifier(table)}")
             else:
                 raise RuntimeError(f"The staged rows were miscounted {_STAGING_ATTEMPTS} times")
             yield table
         finally:
             if self.exists(table):
-                self.execute(f"DROP TABLE {_identifier(table)}")
+                self.execute(f"DROP TABLE {identifier(table)}")
 
     def _insert(self, table: str, rows: DataFrame) -> None:
         rows.write.format("jdbc").mode("append").options(
             url=self.settings.url,
-            dbtable=_identifier(table),
+            dbtable=identifier(table),
             batchsize=self.settings.batch_size,
             numPartitions=self.settings.connections,
             isolationLevel="READ_COMMITTED",
             **self.settings.login,
         ).save()
 
-    def _read(self, relation: str, split_by: str | None) -> DataFrame:
-        """Spark's first and last range are open and the first takes nulls, so no row is missed."""
-        reader = self._reader(relation)
-        if split_by is None:
-            integers = (
-                column.name
-                for column in reader.load().schema
-                if isinstance(column.dataType, T.IntegralType)
-            )
-            split_by = next(integers, None)
-        if split_by is not None:
-            column = _identifier(split_by)
-            low, high = self._first(
-                f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}"
-            )
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_by,
-                    lowerBound=low,
-                    upperBound=high,
-                    numPartitions=self.settings.connections,
-                )
-        return reader.load()
-
-    def _first(self, sql: str) -> tuple:
-        return self._reader(f"({sql}) AS answer").load().collect()[0]
-
-    def _reader(self, relation: str):
-        return self.spark.read.format("jdbc").options(
-            url=self.settings.url,
-            dbtable=relation,
-            fetchsize=self.settings.batch_size,
-            preferTimestampNTZ=True,
-            **self.settings.login,
+    def _count(self, table: str) -> int:
+        # COUNT(*) is only 32 bits wide in some databases.
+        counted = f"(SELECT SUM(CAST(1 AS BIGINT)) AS n FROM {identifier(table)}) AS counted"
+        return self._scan(counted).collect()[0][0] or 0
+
+    def _read(self, relation: str) -> DataFrame:
+        """Deal the rows out to the connections by the remainders of all their integer columns.
+
+        Ranges of one column would leave a hot key, or a dense stretch of ids, to one connection.
+        """
+        whole, count = self._scan(relation), self.settings.connections
+        integers = [
+            column.name for column in whole.schema if isinstance(column.dataType, IntegralType)
+        ]
+        if not integers:
+            return whole
+        mixed = " + ".join(
+            f"COALESCE({remainder(identifier(name), count)}, 0)" for name in integers
+        )
+        return self._scan(relation, [f"{remainder(mixed, count)} = {n}" for n in range(count)])
+
+    def _scan(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
+        options = {"fetchsize": str(self.settings.batch_size), "preferTimestampNTZ": "true"}
+        return self.spark.read.jdbc(
+            self.settings.url,
+            relation,
+            predicates=predicates,
+            properties=options | self.settings.login,
         )
 
     def _connect(self):
@@ -305,11 +240,3 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
         # Derby reports a successful drop as an exception.
         with suppress(Py4JJavaError):
             connect(f"{url};drop=true")
-
-
-def _identifier(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _identifiers(names: Sequence[str]) -> str:
-    return ", ".join(map(_identifier, names))

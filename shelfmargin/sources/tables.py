@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,14 +24,13 @@ OPTIONAL_COLUMNS = (
 
 
 def table_path(folder: str, table: str) -> str:
-    """The pattern under which Spark finds ``<folder>/<table>.parquet``."""
-    return without_wildcards(f"{str(folder).rstrip('/')}/{table}.parquet")
+    return f"{str(folder).rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a source or archive table under its declared schema."""
     schema = (SOURCE_SCHEMAS | ARCHIVE_SCHEMAS)[table]
-    return spark.read.schema(schema).parquet(table_path(folder, table))
+    return spark.read.schema(schema).parquet(without_wildcards(table_path(folder, table)))
 
 
 def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
@@ -51,6 +50,12 @@ def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ())
     return rows.select(columns)
 
 
+def split_by_load(rows: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The rows loaded before a day began, and the rest."""
+    loaded_at, start = F.col("loaded_at"), F.lit(day.isoformat()).cast("timestamp_ntz")
+    return rows.where(loaded_at < start), rows.where((loaded_at >= start) | loaded_at.isNull())
+
+
 def quoted(name: str) -> str:
     """A name as a Spark identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
@@ -95,12 +100,7 @@ class Sources:
 
     def split_at(self, day: date) -> tuple["Sources", "Sources"]:
         """The rows loaded before a day began, and the rest. Both have the whole price list."""
-        is_earlier = F.col("loaded_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
-
-        def part(condition: Column) -> "Sources":
-            dated = {
-                name: rows for name, rows in self.by_name().items() if "loaded_at" in rows.columns
-            }
-            return replace(self, **{name: rows.where(condition) for name, rows in dated.items()})
-
-        return part(is_earlier), part(~is_earlier | F.col("loaded_at").isNull())
+        earlier, later = {}, {}
+        for table in ("purchases", "retail_sales", "vendor_invoice"):
+            earlier[table], later[table] = split_by_load(getattr(self, table), day)
+        return replace(self, **earlier), replace(self, **later)

@@ -15,7 +15,7 @@ from shelfmargin.sources.csv_file import CsvFile, read_header
 from shelfmargin.sources.csv_lines import with_split
 from shelfmargin.sources.files import FileSystem, has_wildcards, without_wildcards
 from shelfmargin.sources.store import rejects_table
-from shelfmargin.streaming.feeds import ANY_AGE
+from shelfmargin.streaming.feeds import file_stream
 from shelfmargin.streaming.sinks import StreamTarget
 
 
@@ -40,12 +40,8 @@ def start_csv_ingest(
             warehouse.append(rejects_table(target.table), rejected, load)
             warehouse.append(target.table, union_all(records.accepted for records in checked), load)
 
-    reader = warehouse.spark.readStream.options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
-    )
-    return target.start(
-        with_split(reader.text(without_wildcards(str(folder)), lineSep="\n")), append
-    )
+    reader = file_stream(warehouse.spark, files_per_batch).option("lineSep", "\n")
+    return target.start(with_split(reader.text(without_wildcards(str(folder)))), append)
 
 
 def _files_by_header(lines: DataFrame) -> list[CsvFile]:

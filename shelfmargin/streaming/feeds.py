@@ -6,10 +6,9 @@ repeat however late it arrives.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from shelfmargin.functions.aggregates import sum_money
-from shelfmargin.functions.numbers import count_or_zero, money_or_zero
+from shelfmargin.functions.aggregates import total_money, total_quantity
 from shelfmargin.operators.combining import add_up
 from shelfmargin.plans import purchasing, trends
 from shelfmargin.schemas import SOURCE_SCHEMAS, SUMMARY_KEY
@@ -19,8 +18,10 @@ from shelfmargin.sources.files import has_wildcards
 from shelfmargin.sources.warehouse import Layout
 from shelfmargin.streaming.sinks import StreamTarget
 
-# By default a file stream skips files that are dated a week before the newest one it has seen.
-ANY_AGE = "36500d"
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that, unlike Spark's default, also takes files dated long before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def read_table_stream(
@@ -31,9 +32,7 @@ def read_table_stream(
         raise ValueError(
             f"Spark streams files more than once if their path has wildcards: {folder}"
         )
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
-    )
+    reader = file_stream(spark, files_per_batch).schema(SOURCE_SCHEMAS[table])
     # As a pattern, the path may name a single file; a plain path would have to be a folder.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
@@ -98,7 +97,7 @@ def start_price_alerts(
 def _invoice_totals(invoices: DataFrame) -> DataFrame:
     return invoices.groupBy("vendor_number").agg(
         F.count("*").alias("invoice_count"),
-        count_or_zero(F.sum("quantity")).alias("quantity"),
-        money_or_zero(sum_money("dollars")).alias("dollars"),
-        money_or_zero(sum_money("freight")).alias("freight"),
+        total_quantity("quantity"),
+        total_money("dollars"),
+        total_money("freight"),
     )

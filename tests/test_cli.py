@@ -45,7 +45,7 @@ def test_faults_show_in_the_exit_status(spark, tmp_path, warehouse, capsys):
     )
     assert main(["ingest", folder, "--warehouse", warehouse.root]) == 1
     assert main(["validate", folder]) == 1
-    assert "retail_sales.csv\tbad_value\tsales_price\t1" in capsys.readouterr().out
+    assert "|retail_sales.csv|bad_value|sales_price|1|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_stored_tables_from_parquet_sources(spark, warehouse, capsys):

@@ -48,6 +48,13 @@ def test_absolute_deviations_are_within_a_percent_of_the_least(spark, shape):
     assert np.abs(target - inputs @ fit).sum() <= 1.01 * least_possible_loss(inputs, target) + 0.01
 
 
+def test_one_absurd_charge_does_not_move_the_fit(spark):
+    noise = np.random.default_rng(9).normal(0, 0.05, 300)
+    rows = [(float(x), 2 + 0.5 * x + error) for x, error in enumerate(noise)] + [(150.0, 1e11)]
+    fit = least_absolute_deviations(small_frame(spark, rows, "x double, y double"), ["x"], "y")
+    assert fit == pytest.approx([2, 0.5], rel=0.02)
+
+
 def test_freight_model_flags_what_is_far_above_it(spark, sample_or_odd):
     invoices = models.freight_cost_model(spark, sample_or_odd).collect()
     usable = """SELECT vendor_number, po_number, quantity, dollars, freight FROM vendor_invoice

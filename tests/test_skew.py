@@ -40,7 +40,7 @@ def test_hot_keys_and_equal_rows_are_spread(spark, how):
         "id div 2 AS key", "id AS found"
     )
     with settings(spark, NO_BROADCASTS):
-        joined = hot_key_join(rows, lookup, ["key"], how, rows_per_task=100)
+        joined = hot_key_join(rows, lookup, ["key"], how)
         assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
         assert largest_share(joined) < 0.3 < largest_share(rows.join(lookup, "key", how))
 

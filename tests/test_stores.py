@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shelfmargin import scratch
 from shelfmargin.session import small_frame
 from shelfmargin.sources.catalog import catalog_tables, temporary_database, write_bucketed
-from shelfmargin.sources.database import DatabaseSettings, Dialect, session_database
+from shelfmargin.sources.database import DatabaseSettings, session_database
+from shelfmargin.sources.dialects import Dialect
 from shelfmargin.sources.store import TableExistsError
 from shelfmargin.sources.warehouse import Layout, Warehouse
 from tests.support import assert_same_rows, physical_plan, settings
@@ -192,5 +193,5 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(cluster, "step")
-    with pytest.raises(RuntimeError, match="jdbc.url"), session_database(cluster):
+    with pytest.raises(ConnectionError, match="jdbc.url"), session_database(cluster):
         pass
