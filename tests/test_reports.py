@@ -1,5 +1,7 @@
 """Every report that SQL can state, against DuckDB on the sample tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfmargin.queries import (
@@ -20,86 +22,86 @@ from shelfmargin.queries import (
     summary,
     summary_sql,
 )
-from tests.support import assert_matches_sql, write_sources
-
-REPORTS = [
-    (summary.freight_by_vendor, summary_sql.FREIGHT_BY_VENDOR),
-    (summary.listed_purchase_totals, summary_sql.LISTED_PURCHASE_TOTALS),
-    (summary.purchase_ranking, summary_sql.PURCHASE_RANKING),
-    (summary.sales_by_vendor_brand, summary_sql.SALES_BY_VENDOR_BRAND),
-    (summary.sales_summary, summary_sql.SALES_SUMMARY),
-    (summary.vendor_brand_summary, summary_sql.VENDOR_BRAND_SUMMARY),
-    (summary.summary_kpis, summary_sql.SUMMARY_KPIS),
-    (summary.priced_vendor_brand_summary, summary_sql.PRICED_VENDOR_BRAND_SUMMARY),
-    (summary.priced_summary_kpis, summary_sql.PRICED_SUMMARY_KPIS),
-    (summary.summary_publish, summary_sql.PUBLISHED_SUMMARY),
-    (summary.summary_rejected_rows, summary_sql.SUMMARY_REJECTED_ROWS),
-    (summary.published_rows, summary_sql.PUBLISHED_SUMMARY),
-    (summary.profitable_rows, summary_sql.PROFITABLE_ROWS),
-    (audit.source_catalog_profile, audit_sql.SOURCE_CATALOG_PROFILE),
-    (audit.vendor_drilldown, audit_sql.VENDOR_DRILLDOWN),
-    (audit.vendor_invoice_slice, audit_sql.VENDOR_INVOICE_SLICE),
-    (audit.summary_key_violations, audit_sql.SUMMARY_KEY_VIOLATIONS),
-    (audit.summary_null_counts, audit_sql.SUMMARY_NULL_COUNTS),
-    (audit.duplicate_row_counts, audit_sql.DUPLICATE_ROW_COUNTS),
-    (audit.purchase_lines_cleaned, audit_sql.PURCHASE_LINES_CLEANED),
-    (audit.text_values_before_after, audit_sql.TEXT_VALUES_BEFORE_AFTER),
-    (audit.volume_cast_check, audit_sql.VOLUME_CAST_CHECK),
-    (audit.summary_coverage_reconciliation, audit_sql.SUMMARY_COVERAGE_RECONCILIATION),
-    (audit.summary_variant_diff, audit_sql.SUMMARY_VARIANT_DIFF),
-    (audit.invoice_order_reconciliation, audit_sql.INVOICE_ORDER_RECONCILIATION),
-    (profile.summary_describe, profile_sql.SUMMARY_DESCRIBE),
-    (profile.summary_histograms, profile_sql.SUMMARY_HISTOGRAMS),
-    (profile.summary_density_curves, profile_sql.SUMMARY_DENSITY_CURVES),
-    (profile.summary_box_stats, profile_sql.SUMMARY_BOX_STATS),
-    (profile.summary_outliers, profile_sql.SUMMARY_OUTLIERS),
-    (profile.top_value_counts, profile_sql.TOP_VALUE_COUNTS),
-    (profile.correlation_matrix, profile_sql.CORRELATION_MATRIX),
-    (profile.vendor_sales_quantiles, profile_sql.VENDOR_SALES_QUANTILES),
-    (business.dashboard_feeds_refresh, business_sql.DASHBOARD_PANELS),
-    (business.brand_performance, business_sql.BRAND_PERFORMANCE),
-    (business.brand_promotion_flags, business_sql.BRAND_PROMOTION_FLAGS),
-    (business.promotion_candidates, business_sql.PROMOTION_CANDIDATES),
-    (business.top_brands_by_sales, business_sql.TOP_BRANDS_BY_SALES),
-    (business.brand_sales_pareto_curve, business_sql.BRAND_SALES_PARETO_CURVE),
-    (business.top_vendors_by_sales, business_sql.TOP_VENDORS_BY_SALES),
-    (business.vendor_purchase_shares, business_sql.VENDOR_PURCHASE_SHARES),
-    (business.purchase_pareto, business_sql.PURCHASE_PARETO),
-    (business.procurement_concentration, business_sql.PROCUREMENT_CONCENTRATION),
-    (business.low_performing_vendors, business_sql.LOW_PERFORMING_VENDORS),
-    (business.vendor_profit_margins, business_sql.VENDOR_PROFIT_MARGINS),
-    (business.vendor_scorecard, business_sql.VENDOR_SCORECARD),
-    (business.vendor_identity_groups, business_sql.VENDOR_IDENTITY_GROUPS),
-    (business.order_size_buckets, business_sql.ORDER_SIZE_BUCKETS),
-    (business.bulk_price_effect, business_sql.BULK_PRICE_EFFECT),
-    (business.freight_allocation, business_sql.FREIGHT_ALLOCATION),
-    (business.low_turnover_vendors, business_sql.LOW_TURNOVER_VENDORS),
-    (business.unsold_capital_by_vendor, business_sql.UNSOLD_CAPITAL_BY_VENDOR),
-    (business.never_sold_stock, business_sql.NEVER_SOLD_STOCK),
-    (business.unsold_stock_aging, business_sql.UNSOLD_STOCK_AGING),
-    (business.sales_cohorts, business_sql.SALES_COHORTS),
-    (business.cohort_margin_distributions, business_sql.COHORT_MARGIN_DISTRIBUTIONS),
-    (business.monthly_sales_trend, business_sql.MONTHLY_SALES_TREND),
-    (business.vendor_monthly_kpis, business_sql.VENDOR_MONTHLY_KPIS),
-    (models.bulk_discount_regression, models_sql.BULK_DISCOUNT_REGRESSION),
-    (models.brand_price_elasticity, models_sql.BRAND_PRICE_ELASTICITY),
-    (loading.csv_schema_inference, loading_sql.INFERRED_COLUMNS),
-    (loading.csv_validation_report, loading_sql.RECORD_VERDICTS),
-    (loading.csv_typed_read, loading_sql.DELIVERED_PURCHASES),
-    (loading.csv_to_published_summary, loading_sql.DELIVERY_SUMMARY),
-    (loading.sales_delivery_append, loading_sql.APPENDED_SALES_BY_MONTH),
-    (loading.price_list_upsert, loading_sql.MERGED_PRICE_LIST),
-    (storage.source_key_layout, storage_sql.KEY_DISTRIBUTIONS),
-    (storage.summary_incremental_merge, storage_sql.SUMMARY_CHANGES),
-    (storage.late_sales_backfill, storage_sql.BACKFILLED_MONTHLY_SALES),
-    (storage.summary_database_export, summary_sql.PUBLISHED_SUMMARY),
-    (storage.database_source_read, storage_sql.VENDOR_PURCHASES_AND_FREIGHT),
-    (streams.stream_csv_sales_ingest, streams_sql.DELIVERED_SALES),
-    (streams.stream_vendor_brand_kpis, streams_sql.VENDOR_BRAND_KPIS),
-    (streams.stream_daily_vendor_sales, streams_sql.DAILY_VENDOR_SALES),
-    (streams.stream_invoice_dedup_freight, streams_sql.DISTINCT_INVOICE_TOTALS),
-    (streams.stream_purchase_price_alerts, streams_sql.PURCHASE_PRICE_ALERTS),
-]
+from tests.support import assert_matches_sql, data_folder, write_sources
+
+REPORTS = {
+    summary.freight_by_vendor: summary_sql.FREIGHT_BY_VENDOR,
+    summary.listed_purchase_totals: summary_sql.LISTED_PURCHASE_TOTALS,
+    summary.purchase_ranking: summary_sql.PURCHASE_RANKING,
+    summary.sales_by_vendor_brand: summary_sql.SALES_BY_VENDOR_BRAND,
+    summary.sales_summary: summary_sql.SALES_SUMMARY,
+    summary.vendor_brand_summary: summary_sql.VENDOR_BRAND_SUMMARY,
+    summary.summary_kpis: summary_sql.SUMMARY_KPIS,
+    summary.priced_vendor_brand_summary: summary_sql.PRICED_VENDOR_BRAND_SUMMARY,
+    summary.priced_summary_kpis: summary_sql.PRICED_SUMMARY_KPIS,
+    summary.summary_publish: summary_sql.PUBLISHED_SUMMARY,
+    summary.summary_rejected_rows: summary_sql.SUMMARY_REJECTED_ROWS,
+    summary.published_rows: summary_sql.PUBLISHED_SUMMARY,
+    summary.profitable_rows: summary_sql.PROFITABLE_ROWS,
+    audit.source_catalog_profile: audit_sql.SOURCE_CATALOG_PROFILE,
+    audit.vendor_drilldown: audit_sql.VENDOR_DRILLDOWN,
+    audit.vendor_invoice_slice: audit_sql.VENDOR_INVOICE_SLICE,
+    audit.summary_key_violations: audit_sql.SUMMARY_KEY_VIOLATIONS,
+    audit.summary_null_counts: audit_sql.SUMMARY_NULL_COUNTS,
+    audit.duplicate_row_counts: audit_sql.DUPLICATE_ROW_COUNTS,
+    audit.purchase_lines_cleaned: audit_sql.PURCHASE_LINES_CLEANED,
+    audit.text_values_before_after: audit_sql.TEXT_VALUES_BEFORE_AFTER,
+    audit.volume_cast_check: audit_sql.VOLUME_CAST_CHECK,
+    audit.summary_coverage_reconciliation: audit_sql.SUMMARY_COVERAGE_RECONCILIATION,
+    audit.summary_variant_diff: audit_sql.SUMMARY_VARIANT_DIFF,
+    audit.invoice_order_reconciliation: audit_sql.INVOICE_ORDER_RECONCILIATION,
+    profile.summary_describe: profile_sql.SUMMARY_DESCRIBE,
+    profile.summary_histograms: profile_sql.SUMMARY_HISTOGRAMS,
+    profile.summary_density_curves: profile_sql.SUMMARY_DENSITY_CURVES,
+    profile.summary_box_stats: profile_sql.SUMMARY_BOX_STATS,
+    profile.summary_outliers: profile_sql.SUMMARY_OUTLIERS,
+    profile.top_value_counts: profile_sql.TOP_VALUE_COUNTS,
+    profile.correlation_matrix: profile_sql.CORRELATION_MATRIX,
+    profile.vendor_sales_quantiles: profile_sql.VENDOR_SALES_QUANTILES,
+    business.dashboard_feeds_refresh: business_sql.DASHBOARD_PANELS,
+    business.brand_performance: business_sql.BRAND_PERFORMANCE,
+    business.brand_promotion_flags: business_sql.BRAND_PROMOTION_FLAGS,
+    business.promotion_candidates: business_sql.PROMOTION_CANDIDATES,
+    business.top_brands_by_sales: business_sql.TOP_BRANDS_BY_SALES,
+    business.brand_sales_pareto_curve: business_sql.BRAND_SALES_PARETO_CURVE,
+    business.top_vendors_by_sales: business_sql.TOP_VENDORS_BY_SALES,
+    business.vendor_purchase_shares: business_sql.VENDOR_PURCHASE_SHARES,
+    business.purchase_pareto: business_sql.PURCHASE_PARETO,
+    business.procurement_concentration: business_sql.PROCUREMENT_CONCENTRATION,
+    business.low_performing_vendors: business_sql.LOW_PERFORMING_VENDORS,
+    business.vendor_profit_margins: business_sql.VENDOR_PROFIT_MARGINS,
+    business.vendor_scorecard: business_sql.VENDOR_SCORECARD,
+    business.vendor_identity_groups: business_sql.VENDOR_IDENTITY_GROUPS,
+    business.order_size_buckets: business_sql.ORDER_SIZE_BUCKETS,
+    business.bulk_price_effect: business_sql.BULK_PRICE_EFFECT,
+    business.freight_allocation: business_sql.FREIGHT_ALLOCATION,
+    business.low_turnover_vendors: business_sql.LOW_TURNOVER_VENDORS,
+    business.unsold_capital_by_vendor: business_sql.UNSOLD_CAPITAL_BY_VENDOR,
+    business.never_sold_stock: business_sql.NEVER_SOLD_STOCK,
+    business.unsold_stock_aging: business_sql.UNSOLD_STOCK_AGING,
+    business.sales_cohorts: business_sql.SALES_COHORTS,
+    business.cohort_margin_distributions: business_sql.COHORT_MARGIN_DISTRIBUTIONS,
+    business.monthly_sales_trend: business_sql.MONTHLY_SALES_TREND,
+    business.vendor_monthly_kpis: business_sql.VENDOR_MONTHLY_KPIS,
+    models.bulk_discount_regression: models_sql.BULK_DISCOUNT_REGRESSION,
+    models.brand_price_elasticity: models_sql.BRAND_PRICE_ELASTICITY,
+    loading.csv_schema_inference: loading_sql.INFERRED_COLUMNS,
+    loading.csv_validation_report: loading_sql.RECORD_VERDICTS,
+    loading.csv_typed_read: loading_sql.DELIVERED_PURCHASES,
+    loading.csv_to_published_summary: loading_sql.DELIVERY_SUMMARY,
+    loading.sales_delivery_append: loading_sql.APPENDED_SALES_BY_MONTH,
+    loading.price_list_upsert: loading_sql.MERGED_PRICE_LIST,
+    storage.source_key_layout: storage_sql.KEY_DISTRIBUTIONS,
+    storage.summary_incremental_merge: storage_sql.SUMMARY_CHANGES,
+    storage.late_sales_backfill: storage_sql.BACKFILLED_MONTHLY_SALES,
+    storage.summary_database_export: summary_sql.PUBLISHED_SUMMARY,
+    storage.database_source_read: storage_sql.VENDOR_PURCHASES_AND_FREIGHT,
+    streams.stream_csv_sales_ingest: streams_sql.DELIVERED_SALES,
+    streams.stream_vendor_brand_kpis: streams_sql.VENDOR_BRAND_KPIS,
+    streams.stream_daily_vendor_sales: streams_sql.DAILY_VENDOR_SALES,
+    streams.stream_invoice_dedup_freight: streams_sql.DISTINCT_INVOICE_TOTALS,
+    streams.stream_purchase_price_alerts: streams_sql.PURCHASE_PRICE_ALERTS,
+}
 
 # The reports that still have rows, or need care, when the tables have none.
 WITHOUT_ROWS = [
@@ -120,27 +122,34 @@ WITHOUT_ROWS = [
     streams.stream_daily_vendor_sales,
 ]
 
+CASES = [(tables, report) for tables in ("sample", "odd") for report in REPORTS]
+CASES += [("empty", report) for report in WITHOUT_ROWS]
 
-@pytest.fixture
-def folder(sample_or_odd):
-    return sample_or_odd
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_folder, tmp_path_factory):
+    """The outcomes of all selected cases, which mostly wait for Spark and so run side by side."""
+    empty = write_sources(tmp_path_factory.mktemp("empty"))
+    folders = {"sample": data_folder("sf0.01"), "odd": odd_folder, "empty": empty}
 
-@pytest.mark.parametrize(("report", "sql"), REPORTS, ids=[report.__name__ for report, _ in REPORTS])
-def test_report_matches_sql(spark, folder, report, sql):
-    assert_matches_sql(report(spark, folder), sql, folder)
+    def compare(tables, report):
+        assert_matches_sql(report(spark, folders[tables]), REPORTS[report], folders[tables])
 
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [test.callspec.params["case"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(compare, *case) for case in cases}
 
-def test_folder_ingest_matches_sql(spark, folder):
-    report = loading.csv_folder_ingest(spark, folder)
-    assert_matches_sql(report.drop("error_text"), loading_sql.FOLDER_OUTCOMES, folder)
-    assert all((row.status == "loaded") == (row.error_text is None) for row in report.collect())
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0]}-{case[1].__name__}")
+def test_report_matches_sql(comparisons, case):
+    comparisons[case].result()
 
 
-@pytest.mark.parametrize("report", WITHOUT_ROWS, ids=lambda report: report.__name__)
-def test_report_matches_sql_on_empty_tables(spark, tmp_path, report):
-    empty = write_sources(tmp_path)
-    assert_matches_sql(report(spark, empty), dict(REPORTS)[report], empty)
+def test_folder_ingest_matches_sql(spark, sample_or_odd):
+    report = loading.csv_folder_ingest(spark, sample_or_odd)
+    assert_matches_sql(report.drop("error_text"), loading_sql.FOLDER_OUTCOMES, sample_or_odd)
+    assert all((row.status == "loaded") == (row.error_text is None) for row in report.collect())
 
 
 @pytest.mark.parametrize(
@@ -152,8 +161,8 @@ def test_report_matches_sql_on_empty_tables(spark, tmp_path, report):
         (summary.priced_summary_kpis, "total_purchase_dollars", True),
     ],
 )
-def test_ordered_reports_treat_null_as_smallest(spark, folder, report, column, descending):
-    values = [row[column] for row in report(spark, folder).collect()]
+def test_ordered_reports_treat_null_as_smallest(spark, odd_folder, report, column, descending):
+    values = [row[column] for row in report(spark, odd_folder).collect()]
     assert values == sorted(
         values, key=lambda value: (value is not None, value), reverse=descending
     )
