@@ -26,7 +26,7 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: Sequence[str],
     how: str = "left",
     salts: int = 16,
 ) -> DataFrame:
@@ -36,20 +36,25 @@ def salted_join(
     Spark still broadcasts the lookup if it finds it small. Otherwise both sides get shuffles of
     their own, which is what adaptive execution needs to split a large share further.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)) + 1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)) + 1)
     repeated = lookup.withColumn("_salt", each_from_one_to(salts))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_key_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join with a table too large to repeat: only the hot keys are salted.
 
-    A first pass counts the keys of ``rows``, which should therefore be cheap to read.
+    A first pass counts the keys of ``rows``, which should therefore be cheap to read. If they
+    are not, ``count_in`` names the stored table that they come from.
     """
     keys = list(keys)
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows if count_in is None else count_in, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
 

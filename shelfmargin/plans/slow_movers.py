@@ -55,7 +55,7 @@ def _fit_and_score(examples: DataFrame, overall: float) -> DataFrame:
         (count_or_zero(F.sum("label")) + _PRIOR_ROWS * overall).alias("slow"),
         (F.count("label") + _PRIOR_ROWS).alias("known"),
     )
-    examples = salted_join(examples, vendors, ["vendor_number"], spread_by="brand")
+    examples = salted_join(examples, vendors, ["vendor_number"], spread_by=["brand"])
     slow, known = F.col("slow"), F.col("known")
 
     training = (

@@ -18,12 +18,13 @@ from shelfmargin.operators.cleaning import (
 )
 from shelfmargin.operators.quality import missing_in_row
 from shelfmargin.operators.ranking import with_rank
-from shelfmargin.operators.skew import arrange_by_key, salted_join
+from shelfmargin.operators.skew import arrange_by_key, hot_key_join, salted_join
 from shelfmargin.plans.totals import (
     PURCHASE_LABELS,
     Totals,
     freight_totals,
     listed_purchase_totals,
+    paid_totals,
     priced_purchase_totals,
     sales_totals,
     with_vendor_number,
@@ -36,7 +37,8 @@ SUMMARY_COLUMNS = SUMMARY_SCHEMA.names[: SUMMARY_SCHEMA.names.index("gross_profi
 
 def attach_freight(rows: DataFrame, freight: DataFrame) -> DataFrame:
     """Complete summary rows with their vendor's freight."""
-    return salted_join(rows, freight, ["vendor_number"], spread_by="brand").select(SUMMARY_COLUMNS)
+    details = ["brand", *PURCHASE_LABELS, "purchase_price"]
+    return salted_join(rows, freight, ["vendor_number"], spread_by=details).select(SUMMARY_COLUMNS)
 
 
 def listed_summary(totals: Totals) -> DataFrame:
@@ -45,9 +47,8 @@ def listed_summary(totals: Totals) -> DataFrame:
     Goods never sold stay, and goods never bought drop out. Sales are totalled per spelling of
     the vendor's name but matched without it, so a second spelling gives a second row.
     """
-    purchased = listed_purchase_totals(totals.purchased, totals.listed)
-    sold = totals.sold.drop("vendor_name")
-    return attach_freight(purchased.join(sold, SUMMARY_KEY, "left"), totals.freight)
+    entries = totals.listed.join(totals.sold.drop("vendor_name"), SUMMARY_KEY, "left")
+    return attach_freight(listed_purchase_totals(totals.purchased, entries), totals.freight)
 
 
 def listed_kpis(summary: DataFrame) -> DataFrame:
@@ -75,10 +76,11 @@ def tidy_listed(rows: DataFrame) -> DataFrame:
 
 def priced_summary(sources: Sources) -> DataFrame:
     """The uncleaned priced variant. A brand's sales repeat in full for each price paid."""
-    purchased = priced_purchase_totals(sources.purchases, sources.purchase_prices, PURCHASE_LABELS)
+    paid = paid_totals(sources.purchases, PURCHASE_LABELS)
+    purchased = priced_purchase_totals(paid, sources.purchase_prices)
     sold = sales_totals(with_vendor_number(sources.retail_sales), SUMMARY_KEY)
-    freight = freight_totals(sources.vendor_invoice)
-    return attach_freight(purchased.join(sold, SUMMARY_KEY, "left"), freight)
+    rows = hot_key_join(purchased, sold, SUMMARY_KEY, count_in=paid)
+    return attach_freight(rows, freight_totals(sources.vendor_invoice))
 
 
 def priced_kpis(summary: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def largest_purchases_first(rows: DataFrame) -> DataFrame:
 
 def purchase_ranking(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     """Rank what was bought for a price by money spent, per vendor, brand and price paid."""
-    totals = priced_purchase_totals(purchases, prices, ["vendor_name"]).select(
+    totals = priced_purchase_totals(paid_totals(purchases, ["vendor_name"]), prices).select(
         "vendor_number",
         "vendor_name",
         "brand",

@@ -43,7 +43,7 @@ def null_counts(totals: Totals) -> DataFrame:
         "sold": SALES_TOTALS,
     }
     counts = {side: {name: F.count(name) for name in names} for side, names in sides.items()}
-    keys = salted_join(_per_key(totals, **counts), totals.freight, ["vendor_number"], "brand")
+    keys = salted_join(_per_key(totals, **counts), totals.freight, ["vendor_number"], ["brand"])
 
     rows = _combinations()
     filled = dict.fromkeys(SUMMARY_KEY, rows)
@@ -99,10 +99,10 @@ def variant_differences(sources: Sources) -> DataFrame:
     entries = {"listings": F.sum("times_listed")}
     totals = Totals.of(sources)
     listed = _side(totals, "purchased", spent).join(_side(totals, "listed", entries), SUMMARY_KEY)
-    paid = _condense(
-        paid_totals(sources.purchases, PURCHASE_LABELS), SUMMARY_KEY, "purchased", spent
-    )
-    priced = paid.join(_brand_entries(sources.purchase_prices, entries), "brand")
+    paid = paid_totals(sources.purchases, PURCHASE_LABELS)
+    paid_keys = _condense(paid, SUMMARY_KEY, "purchased", spent)
+    brands = _brand_entries(sources.purchase_prices, entries)
+    priced = hot_key_join(paid_keys, brands, ["brand"], "inner", count_in=paid)
 
     def figures(keys: DataFrame, variant: str) -> DataFrame:
         return keys.dropna(subset=SUMMARY_KEY).select(
@@ -141,9 +141,10 @@ def variant_differences(sources: Sources) -> DataFrame:
 
 def spellings(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     """Each name and description of the priced variant, its tidy form, and how many share that."""
-    paid = paid_totals(purchases, PURCHASE_LABELS).join(_brand_entries(prices, {}), "brand")
+    paid = paid_totals(purchases, PURCHASE_LABELS)
     values = materialize(
-        paid.unpivot("listed", PURCHASE_LABELS, "column_name", "raw_value")
+        hot_key_join(paid, _brand_entries(prices, {}), ["brand"], "inner")
+        .unpivot("listed", PURCHASE_LABELS, "column_name", "raw_value")
         .dropna()
         .groupBy("column_name", "raw_value")
         .agg(F.sum("listed").alias("row_count"))

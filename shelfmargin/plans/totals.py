@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.aggregates import sum_money
+from shelfmargin.operators.skew import hot_key_join
 from shelfmargin.schemas import MONEY_SUM, SUMMARY_KEY
+from shelfmargin.scratch import materialize
 from shelfmargin.sources.tables import Sources
 
 PURCHASE_LABELS = ["vendor_name", "description"]
@@ -84,14 +86,19 @@ def vendor_listings(prices: DataFrame) -> DataFrame:
 
 
 def listed_purchase_totals(purchased: DataFrame, listed: DataFrame) -> DataFrame:
-    """The purchase totals that their own vendor lists, with list cost, list price and volume."""
-    return count_once_per_listing(purchased.join(listed, SUMMARY_KEY)).select(PURCHASE_COLUMNS)
+    """The purchase totals that their own vendor lists, paired with each of the key's entries."""
+    paired = hot_key_join(materialize(purchased), listed, SUMMARY_KEY, "inner")
+    paired = count_once_per_listing(paired)
+    return paired.select(*PURCHASE_COLUMNS, *paired.drop(*PURCHASE_COLUMNS).columns)
 
 
 def paid_totals(purchases: DataFrame, labels: list[str]) -> DataFrame:
-    """Purchase totals per vendor, brand and price paid, without free goods."""
+    """Purchase totals per vendor, brand and price paid, without free goods.
+
+    They are stored, since a brand bought at very many prices is a hot key that joins look for.
+    """
     paid = purchases.where(F.col("purchase_price") > 0)
-    return purchase_totals(paid, [*SUMMARY_KEY, *labels, "purchase_price"])
+    return materialize(purchase_totals(paid, [*SUMMARY_KEY, *labels, "purchase_price"]))
 
 
 def brand_listings(prices: DataFrame) -> DataFrame:
@@ -99,10 +106,9 @@ def brand_listings(prices: DataFrame) -> DataFrame:
     return listings(prices, ["brand", "actual_price", "volume"])
 
 
-def priced_purchase_totals(purchases: DataFrame, prices: DataFrame, labels: list[str]) -> DataFrame:
-    """The totals per price paid, paired with each of their brand's listings."""
-    paired = paid_totals(purchases, labels).join(brand_listings(prices), "brand")
-    return count_once_per_listing(paired)
+def priced_purchase_totals(paid: DataFrame, prices: DataFrame) -> DataFrame:
+    """The :func:`paid_totals`, paired with each of their brand's listings."""
+    return count_once_per_listing(hot_key_join(paid, brand_listings(prices), ["brand"], "inner"))
 
 
 @dataclass(frozen=True)

@@ -133,9 +133,8 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     for item in range(260):
         vendor, brand = usually(item % 23, [1], 0.3), item % 211
         name = NAMES[vendor] if vendor < len(NAMES) else f"Vendor {vendor % 20}"
-        description, cost = usually(f"Wine {item % 40}", DESCRIPTIONS, 0.2), chance.choice(
-            [1, 2, 2, 5, 8]
-        )
+        description = usually(f"Wine {item % 40}", DESCRIPTIONS, 0.2)
+        cost = chance.choice([1, 2, 2, 5, 8])
         for _ in range(usually(1, [0, 2], 0.1)):
             add(
                 "purchase_prices",

@@ -48,9 +48,8 @@ def test_ratio_with_a_zero_divisor(spark, on_zero, expected):
 
 def test_equal_fractions_give_the_same_ratio(spark):
     rows = [(Decimal("0.1"), 1), (Decimal("0.3"), 3), (Decimal("0.7"), 7)]
-    assert evaluate(
-        spark, numbers.ratio(F.col(A), F.col(B)), rows, "a decimal(25,4), b long"
-    ) == [0.1] * 3
+    found = evaluate(spark, numbers.ratio(F.col(A), F.col(B)), rows, "a decimal(25,4), b long")
+    assert found == [0.1] * 3
 
 
 def test_percentages_round_the_exact_quotient_to_even(spark):

@@ -18,6 +18,7 @@ from shelfmargin.queries import business, business_sql, storage_sql, summary_sql
 from shelfmargin.queries.summary import warehouse_with_summary
 from shelfmargin.sources.csv_file import CsvFormatError
 from shelfmargin.sources.database import session_database
+from shelfmargin.sources.store import TableExistsError
 from shelfmargin.sources.tables import Sources
 from tests.odd_data import FILES
 from tests.support import (
@@ -73,9 +74,8 @@ def test_a_folder_loads_into_a_database_as_into_a_warehouse(spark, tmp_path, war
         {name: FILES[name] for name in ("retail_sales.csv", "_hidden [1] 100%.csv", "empty.csv")},
     )
     with session_database(spark) as database:
-        assert statuses(ingest.ingest_folder(spark, folder, database)) == statuses(
-            ingest.ingest_folder(spark, folder, warehouse)
-        )
+        stored = [ingest.ingest_folder(spark, folder, target) for target in (database, warehouse)]
+        assert statuses(stored[0]) == statuses(stored[1])
         assert len(warehouse.tables()) == 2
         for table in warehouse.tables():
             assert_same_rows(database.read(table).collect(), warehouse.read(table).collect())
@@ -86,16 +86,17 @@ def test_a_delivery_is_published_once_across_a_restart(tmp_path, warehouse):
     with stopping_before("retail_sales"), pytest.raises(Stopped):
         delivery.load_and_publish(folder, warehouse)
     finished = warehouse.read("purchases").inputFiles()
-    assert sorted(row.brand for row in delivery.load_and_publish(folder, warehouse).collect()) == [
-        1,
-        3,
-    ]
+    summary = delivery.load_and_publish(folder, warehouse)
+    delivery.append_file(f"{folder}/purchases.csv", "purchases", warehouse)
+    assert sorted(row.brand for row in summary.collect()) == [1, 3]
     assert warehouse.read("purchases").inputFiles() == finished
     assert warehouse.read("retail_sales_rejects").collect() == [
         ("bad_value", "sales_price", FILES["retail_sales.csv"][-1])
     ]
     stored = warehouse.read("purchases").count() + warehouse.read("purchases_rejects").count()
     assert stored == len([record for record in FILES["purchases.csv"][1:] if record])
+    with pytest.raises(TableExistsError):
+        delivery.load_and_publish(write_files(tmp_path / "another", FILES), warehouse)
 
 
 @pytest.mark.parametrize(
@@ -119,9 +120,8 @@ def test_appending_refuses_unknown_columns_and_repeats(tmp_path, warehouse):
         delivery.append_file(f"{folder}/good.csv", "retail_sales", warehouse, load="first")
     with pytest.raises(CsvFormatError, match="till"):
         delivery.append_file(f"{folder}/wide.csv", "retail_sales", warehouse, load="second")
-    assert (
-        warehouse.read("retail_sales").count(), warehouse.read("retail_sales_rejects").count()
-    ) == (3, 1)
+    assert warehouse.read("retail_sales").count() == 3
+    assert warehouse.read("retail_sales_rejects").count() == 1
 
 
 def test_merging_a_price_list_twice_changes_no_price(spark, tmp_path, warehouse, odd_folder):
@@ -162,18 +162,14 @@ def test_a_backfill_leaves_the_files_of_other_months(spark, warehouse):
     folder = data_folder("sf0.001")
     earlier, newer = Sources.from_folder(spark, folder).split_at(date(2025, 12, 1))
     backfill.rebuild_monthly_sales(earlier.retail_sales, warehouse)
-    before = {
-        path.rpartition("/warehouse/")[2]
-        for path in warehouse.read(backfill.MONTHLY_SALES_TABLE).inputFiles()
-    }
+    before = warehouse.read(backfill.MONTHLY_SALES_TABLE).inputFiles()
     for _ in range(2):
         backfill.backfill_monthly_sales(newer.retail_sales, warehouse, "december")
     feed = warehouse.read(backfill.MONTHLY_SALES_TABLE)
     assert_matches_sql(feed, storage_sql.BACKFILLED_MONTHLY_SALES, folder)
     files = feed.select("month_rewritten", F.input_file_name()).distinct().collect()
-    assert {
-        (rewritten, path.rpartition("/warehouse/")[2] in before) for rewritten, path in files
-    } == {(True, False), (False, True)}
+    outcomes = {(rewritten, path in before) for rewritten, path in files}
+    assert outcomes == {(True, False), (False, True)}
 
 
 def test_arranged_sources_are_whole_and_in_key_order(spark, warehouse, odd_folder):
@@ -227,9 +223,8 @@ def test_findings_come_from_the_stored_answers_and_a_rerun_replaces_them(spark):
     (again,) = run_analysis(warehouse).collect()
     assert again[:9] == (*findings[:6], None, None, None)
     assert warehouse.read("bulk_price_effect").dtypes == effect_types
-    assert (
-        warehouse.read("bulk_price_effect").count(), warehouse.read("correlations").count()
-    ) == (0, 256)
+    assert warehouse.read("bulk_price_effect").isEmpty()
+    assert warehouse.read("correlations").count() == 256
 
 
 def test_findings_of_an_empty_summary(spark, tmp_path):

@@ -134,9 +134,8 @@ def test_held_out_sales_do_not_change_any_score(spark):
     assert_same_rows(scores(sold), scores(F.when(held_out, 0).otherwise(sold)))
     assert {row.slow_probability for row in scores(F.when(held_out, sold).otherwise(0))} == {1}
     assert {row.slow_probability for row in scores(F.lit(10**9))} == {0}
-    assert {
-        row.slow_probability for row in slow_mover_scores(summary, F.lit(True)).collect()
-    } == {0.5}
+    untrained = slow_mover_scores(summary, held_out=F.lit(True))
+    assert {row.slow_probability for row in untrained.collect()} == {0.5}
 
 
 def test_brand_segments_are_compact_and_settled(spark, sample_or_odd):

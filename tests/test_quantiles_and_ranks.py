@@ -38,9 +38,8 @@ def test_quantiles_equal_numpy(spark, values):
 
 def test_crowded_cells_are_split_until_exact(spark):
     values = [2**62 + index**2 for index in range(400)] + [2**62 + 900] * 200
-    found = exact_quantiles(
-        small_frame(spark, [(value,) for value in values], "x long"), "x", SHARES, fan_out=8
-    ).first()
+    table = small_frame(spark, [(value,) for value in values], "x long")
+    found = exact_quantiles(table, "x", SHARES, fan_out=8).first()
     ordered = sorted(values)
     for name, share in SHARES.items():
         rank = share * (len(values) - 1)
@@ -94,9 +93,8 @@ def test_values_that_are_not_finite_are_skipped(spark):
 )
 def test_buckets_keep_equal_values_together(spark, values, buckets):
     table = small_frame(spark, [(value,) for value in values], "x long")
-    assert [
-        number for (number,) in table.select(quantile_buckets(table, "x", 3)).collect()
-    ] == buckets
+    found = table.select(quantile_buckets(table, "x", 3)).collect()
+    assert [number for (number,) in found] == buckets
 
 
 @pytest.mark.parametrize("values", [[1, 1, 1, 1, 2, 3], [5]])
@@ -124,16 +122,14 @@ def test_ties_that_span_several_ranges_share_a_rank(spark):
     with settings(spark, MANY_PARTITIONS):
         table = small_frame(spark, enumerate(values), "key long, x long")
         found = [row.place for row in sorted(with_rank(table, "x", "place").collect())]
-    assert found == pd.Series(values, dtype=float).rank(
-        method="min", ascending=False, na_option="bottom"
-    ).tolist()
+    ranks = pd.Series(values, dtype=float).rank(method="min", ascending=False, na_option="bottom")
+    assert found == ranks.tolist()
 
 
 def test_top_k_never_sorts_everything(spark):
     table = spark.range(1000).withColumn("g", F.col("id") % 2)
-    overall, per_group = top_k(table, [F.desc("g"), "id"], 2), top_k_per_group(
-        table, ["g"], [F.desc("id")], 1
-    )
+    overall = top_k(table, [F.desc("g"), "id"], 2)
+    per_group = top_k_per_group(table, ["g"], [F.desc("id")], 1)
     assert overall.collect() == [(1, 1, 1), (3, 1, 2)]
     assert sorted(per_group.collect()) == [(998, 0, 1), (999, 1, 1)]
     assert "TakeOrderedAndProject" in physical_plan(overall)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from shelfmargin.operators import components
 from shelfmargin.operators.components import connected_components
 from shelfmargin.operators.skew import arrange_by_key, hot_key_join, salted_join
+from shelfmargin.plans import totals
+from shelfmargin.plans.summary import listed_summary, priced_summary
 from shelfmargin.queries import audit, business, summary
 from shelfmargin.session import small_frame
+from shelfmargin.sources.tables import Sources, read_table
 from tests.support import (
     MANY_PARTITIONS,
     assert_same_rows,
@@ -36,9 +39,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_hot_keys_and_equal_rows_are_spread(spark, how):
-    rows, lookup = skewed(spark).drop("other"), spark.range(10_000).selectExpr(
-        "id div 2 AS key", "id AS found"
-    )
+    rows = skewed(spark).drop("other")
+    lookup = spark.range(10_000).selectExpr("id div 2 AS key", "id AS found")
     with settings(spark, NO_BROADCASTS):
         joined = hot_key_join(rows, lookup, ["key"], how)
         assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
@@ -48,7 +50,7 @@ def test_hot_keys_and_equal_rows_are_spread(spark, how):
 def test_a_salted_join_spreads_a_hot_key(spark):
     rows, lookup = skewed(spark), spark.range(10).selectExpr("id AS key", "id AS found")
     with settings(spark, NO_BROADCASTS):
-        joined = salted_join(rows, lookup, ["key"], spread_by="other")
+        joined = salted_join(rows, lookup, ["key"], spread_by=["other"])
         assert_same_rows(joined.collect(), rows.join(lookup, "key", "left").collect())
         assert largest_share(joined) < 0.3
 
@@ -83,6 +85,23 @@ def test_a_key_with_very_many_variants_is_rejected_and_counted_without_pairing_t
     assert ("volume", combinations, 0) in audit.summary_null_counts(spark, folder).collect()
 
 
+def test_the_rows_of_a_key_with_very_many_descriptions_are_spread(spark, tmp_path):
+    key = {"vendor_number": 1, "brand": 1, "purchase_price": 1}
+    folder = write_sources(
+        tmp_path,
+        purchases=[{**key, "description": str(n)} for n in range(8000)],
+        purchase_prices=[key],
+        retail_sales=[{"vendor_no": 1, "brand": 1, "sales_quantity": 3}],
+        vendor_invoice=[{"vendor_number": 1, "freight": 2}],
+    )
+    sources = Sources.from_folder(spark, folder)
+    with settings(spark, NO_BROADCASTS):
+        for rows in (listed_summary(totals.Totals.of(sources)), priced_summary(sources)):
+            attached = rows.groupBy("total_sales_quantity", "total_additional_charges").count()
+            assert attached.collect() == [(3, 2, 8000)]
+            assert largest_share(rows) < 0.3
+
+
 def test_components_of_a_long_chain_and_a_hub_take_few_steps(spark, monkeypatch):
     chain = random.Random(8).sample(range(10, 310), 300)
     edges = [
@@ -126,9 +145,13 @@ def test_plans_have_no_cross_join_and_no_python(spark, report):
 def test_filters_and_column_lists_reach_the_scans(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         drilldown = physical_plan(audit.vendor_drilldown(spark, data_folder("sf0.001")))
-        priced = physical_plan(summary.priced_vendor_brand_summary(spark, data_folder("sf0.001")))
-    assert drilldown.count(
-        "EqualTo(vendor_number,4466)"
-    ) == 2 and "EqualTo(vendor_no,4466)" in drilldown
-    assert "GreaterThan(purchase_price,0.0000)" in priced
-    assert "vendor_name" not in drilldown and "loaded_at" not in priced
+        published = physical_plan(summary.published_rows(spark, data_folder("sf0.001")))
+    assert drilldown.count("EqualTo(vendor_number,4466)") == 2
+    assert "EqualTo(vendor_no,4466)" in drilldown and "vendor_name" not in drilldown
+    assert published.count("FileScan") == 4 and "loaded_at" not in published
+
+
+def test_free_goods_are_dropped_in_the_scan(spark, monkeypatch):
+    monkeypatch.setattr(totals, "materialize", lambda rows: rows)
+    paid = totals.paid_totals(read_table(spark, data_folder("sf0.001"), "purchases"), [])
+    assert "GreaterThan(purchase_price,0.0000)" in physical_plan(paid)

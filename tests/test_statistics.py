@@ -50,9 +50,8 @@ def test_histogram_and_density_of_doubles_equal_numpy(spark):
     bins = distributions.histogram(series).orderBy("bin_number").collect()
     assert [row.row_count for row in bins] == np.histogram(values, 30)[0].tolist()
 
-    grid, bandwidth = np.linspace(values.min(), values.max(), 200), values.std(
-        ddof=1
-    ) * len(values) ** -0.2
+    grid = np.linspace(values.min(), values.max(), 200)
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
     kernels = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).sum(axis=1)
     heights = kernels * np.ptp(values) / 30 / (bandwidth * math.sqrt(math.tau))
     curve = density_curve(series).orderBy("point_number").collect()
@@ -177,9 +176,8 @@ def test_margin_test_between_whole_vendors(spark):
 
 def welch(spark, first, second):
     rows = [("a", x) for x in first] + [("b", x) for x in second]
-    return welch_t_test(
-        small_frame(spark, rows, "g string, x double").repartition(3), "x", "g", "a", "b"
-    ).first()
+    table = small_frame(spark, rows, "g string, x double").repartition(3)
+    return welch_t_test(table, "x", "g", "a", "b").first()
 
 
 @pytest.mark.parametrize(
@@ -233,9 +231,8 @@ def test_approximate_promotion_flags_follow_their_thresholds(spark):
     sales, margins = np.array([row[1:3] for row in flags], dtype=float).T
     assert_near_rank(sales, low, 0.15)
     assert_near_rank(margins, high, 0.85)
-    assert [row.promotion_flag != "Normal" for row in flags] == (
-        (sales <= low) & (margins >= high)
-    ).tolist()
+    expected = (sales <= low) & (margins >= high)
+    assert [row.promotion_flag != "Normal" for row in flags] == expected.tolist()
 
 
 def test_approximate_distinct_counts(spark, sample_or_odd):
@@ -243,9 +240,8 @@ def test_approximate_distinct_counts(spark, sample_or_odd):
     found = profile.approx_distinct_counts(spark, sample_or_odd).collect()
     assert len(found) == 29
     for table, column, value_count, estimate in found:
-        ((values, distinct),) = tables.sql(
-            f"SELECT count({column}), count(DISTINCT {column}) FROM {table}"
-        ).fetchall()
+        exact = f"SELECT count({column}), count(DISTINCT {column}) FROM {table}"
+        ((values, distinct),) = tables.sql(exact).fetchall()
         assert value_count == values
         assert abs(estimate - distinct) <= max(0.05 * distinct, 2) and 0 < estimate <= values
 

@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfmargin import scratch
-from shelfmargin.session import small_frame
+from shelfmargin.session import run_concurrently, small_frame
 from shelfmargin.sources.catalog import catalog_tables, temporary_database, write_bucketed
 from shelfmargin.sources.database import DatabaseSettings, session_database
 from shelfmargin.sources.dialects import Dialect
+from shelfmargin.sources.files import FileSystem
 from shelfmargin.sources.store import TableExistsError
 from shelfmargin.sources.warehouse import Layout, Warehouse
 from tests.support import assert_same_rows, physical_plan, settings
@@ -136,9 +137,8 @@ def test_the_database_enforces_the_primary_key_and_keeps_the_old_table(spark, da
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.execute("""INSERT INTO "t" VALUES (1, 'again')""")
     assert database.read("t").collect() == [(1, "😀" * 5)]
-    assert database.query(
-        "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
-    ).collect() == [("t",)]
+    tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert tables.collect() == [("t",)]
 
 
 def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, monkeypatch):
@@ -174,12 +174,10 @@ def test_a_failed_connection_stops_the_job_without_showing_the_login(spark):
 
 def test_sql_server_statements(spark):
     dialect = Dialect.for_url("jdbc:sqlserver://example.invalid")
-    assert dialect.create_table(
-        "t", pairs(spark).schema, ["key"], 255
-    ) == 'CREATE TABLE "t" ("key" BIGINT NOT NULL, "text" NVARCHAR(510))'
-    assert dialect.rename_table(
-        "staging", "o'clock"
-    ) == """EXEC sp_rename '"staging"', N'o''clock'"""
+    create = dialect.create_table("t", pairs(spark).schema, ["key"], 255)
+    rename = dialect.rename_table("staging", "o'clock")
+    assert create == 'CREATE TABLE "t" ("key" BIGINT NOT NULL, "text" NVARCHAR(510))'
+    assert rename == """EXEC sp_rename '"staging"', N'o''clock'"""
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
@@ -187,6 +185,17 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    def store(_=None):
+        return scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()[0]
+
+    files, before = FileSystem(spark), store()
+    with scratch.scratch_scope(spark):
+        within = [store(), *run_concurrently(spark, store, range(2))]
+        assert all(map(files.exists, within))
+    assert files.exists(before) and files.exists(store()) and not any(map(files.exists, within))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

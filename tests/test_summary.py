@@ -146,11 +146,8 @@ def test_a_second_run_replaces_and_a_failed_run_leaves_the_summary(spark, border
 
 def test_strict_volumes_name_the_bad_value(spark, tmp_path):
     good = [listed(1, volume=" 750 "), listed(2, volume=None)]
-    assert len(
-        audit.volume_cast_check(
-            spark, write_sources(tmp_path / "good", purchase_prices=good), strict=True
-        ).collect()
-    ) == 2
+    folder = write_sources(tmp_path / "good", purchase_prices=good)
+    assert len(audit.volume_cast_check(spark, folder, strict=True).collect()) == 2
     folder = write_sources(tmp_path / "bad", purchase_prices=[*good, listed(3, volume="750mL")])
     with pytest.raises(PySparkException, match="volume is not a number: '750mL'"):
         audit.volume_cast_check(spark, folder, strict=True).collect()
