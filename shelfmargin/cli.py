@@ -185,6 +185,14 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     query.awaitTermination()
 
 
+@_command("inspect", "table", "--warehouse")
+def _inspect(spark: SparkSession, options: Namespace) -> None:
+    """Print the columns, row count and missing values of a stored table, or of all of them."""
+    warehouse = Warehouse(spark, options.warehouse)
+    names = warehouse.tables() if options.table is None else [options.table]
+    _print(housekeeping.profile_tables({name: warehouse.read(name) for name in names}), options)
+
+
 @_command("show", "table", "--warehouse")
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Print a stored table, or without a name the list of tables."""

@@ -10,6 +10,7 @@ from shelfmargin.schemas import MONEY_SUM
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmargin.functions.numbers import count_or_zero
-from shelfmargin.sources.tables import quoted
+from shelfmargin.schemas import quoted
 
 _TYPE_FAMILIES = (
     (T.IntegralType, "integer"),

@@ -56,6 +56,7 @@ class Series:
 
     @property
     def is_exact(self) -> bool:
+        """Whether the values are decimals, so that edges and fences are judged without rounding."""
         return isinstance(self.values.schema["value"].dataType, DecimalType)
 
     def numbers(self) -> DataFrame:

@@ -63,6 +63,7 @@ def approximate_promotion_flags(
 
 
 def flagged_brands(flags: DataFrame) -> DataFrame:
+    """The rows of :func:`promotion_flags` that need promotion."""
     return flags.where(F.col("promotion_flag") == NEEDS_PROMOTION)
 
 
@@ -74,6 +75,7 @@ def promotion_candidates(flags: DataFrame) -> DataFrame:
 
 
 def top_brands_by_sales(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The best-selling brands with short labels; ties go to the smaller brand."""
     top = top_k(brand_performance(rows), _best_first(), k)
     label = compact_amount(F.col("total_sales_dollars")).alias("sales_label")
     return top.select("brand", "total_sales_dollars", label, "place")

@@ -45,6 +45,7 @@ def vendor_cohorts(summary: DataFrame) -> DataFrame:
 
 
 def margin_intervals(cohorts: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Each cohort's unweighted mean margin with its confidence interval."""
     intervals = mean_confidence_interval(cohorts, "profit_margin", ["cohort"], confidence)
     return intervals.withColumnsRenamed(
         {"value_count": "member_count", "mean": "mean_margin", "std": "std_margin"}
@@ -52,6 +53,7 @@ def margin_intervals(cohorts: DataFrame, confidence: float = 0.95) -> DataFrame:
 
 
 def margin_test(cohorts: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Welch's t-test of the top cohort's mean margin against the low cohort's."""
     return welch_t_test(cohorts, "profit_margin", "cohort", TOP, LOW, alpha)
 
 

@@ -14,6 +14,7 @@ def vendor_slice(table: DataFrame, vendor: int) -> DataFrame:
 
 
 def vendor_purchases_by_brand(purchases: DataFrame, vendor: int) -> DataFrame:
+    """What was bought from a vendor. The price sum adds unit prices, unweighted."""
     brands = vendor_slice(purchases, vendor).groupBy("brand")
     return brands.agg(
         sum_money("purchase_price").alias("paid_price_sum"),
@@ -23,6 +24,7 @@ def vendor_purchases_by_brand(purchases: DataFrame, vendor: int) -> DataFrame:
 
 
 def vendor_sales_by_brand(sales: DataFrame, vendor: int) -> DataFrame:
+    """What was sold of a vendor's brands. The price sum adds unit prices, unweighted."""
     brands = vendor_slice(sales, vendor).groupBy("brand")
     return brands.agg(
         F.sum("sales_quantity").alias("sales_quantity"),
@@ -33,6 +35,7 @@ def vendor_sales_by_brand(sales: DataFrame, vendor: int) -> DataFrame:
 
 
 def vendor_prices_by_brand(prices: DataFrame, vendor: int) -> DataFrame:
+    """A vendor's list prices and costs; a sum above the price shows a repeated entry."""
     brands = vendor_slice(prices, vendor).groupBy("brand")
     return brands.agg(
         sum_money("price").alias("list_price_sum"),

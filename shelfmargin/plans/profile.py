@@ -19,18 +19,22 @@ KEY_MEASURES = ["gross_profit", "profit_margin", "total_sales_quantity"]
 
 
 def statistics(summary: DataFrame) -> DataFrame:
+    """Descriptive statistics of every numeric column, the two ids included."""
     return distributions.describe(Series.of(summary, numeric_columns(summary)))
 
 
 def histograms(summary: DataFrame, bins: int = 30) -> DataFrame:
+    """A histogram per numeric column, for all rows and for the profitable ones."""
     return distributions.histogram(_both_populations(summary), bins)
 
 
 def density_curves(summary: DataFrame, points: int = 200, bins: int = 30) -> DataFrame:
+    """The curve over each of the :func:`histograms`, on the same scale."""
     return density_curve(_both_populations(summary), points, bins)
 
 
 def box_stats(summary: DataFrame) -> DataFrame:
+    """The box plot of every numeric column, over all rows."""
     return distributions.box_stats(Series.of(summary, numeric_columns(summary)))
 
 

@@ -90,6 +90,7 @@ def priced_kpis(summary: DataFrame) -> DataFrame:
 
 
 def largest_purchases_first(rows: DataFrame) -> DataFrame:
+    """Sort by money spent, with the rows that have no amount last."""
     return arrange_by_key(rows, [F.col("total_purchase_dollars").desc_nulls_last()])
 
 

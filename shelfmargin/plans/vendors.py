@@ -30,12 +30,14 @@ def vendor_totals(rows: DataFrame) -> DataFrame:
 
 
 def top_vendors_by_sales(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The best-selling vendors, with short labels for the amounts."""
     top = top_k(vendor_totals(rows), [F.desc("total_sales_dollars"), "vendor_name"], k)
     label = _label("total_sales_dollars", "sales")
     return top.select("vendor_name", "total_sales_dollars", label, "place")
 
 
 def low_performing_vendors(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The vendors with the lowest sales, which may be zero or negative."""
     lowest = top_k(vendor_totals(rows), ["total_sales_dollars", "vendor_name"], k)
     return lowest.select(
         "vendor_name", "total_sales_dollars", "total_purchase_dollars", "gross_profit", "place"

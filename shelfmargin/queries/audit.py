@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmargin.jobs.housekeeping import profile_tables
+from shelfmargin.jobs.housekeeping import profile_tables, store_previews
 from shelfmargin.plans import audit, exploration, summary_checks
 from shelfmargin.plans.totals import Totals
 from shelfmargin.schemas import SOURCE_SCHEMAS
@@ -14,11 +14,13 @@ SPOT_CHECK_VENDOR = 4466
 
 
 def source_catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts, column types and missing values of the tables that the catalog lists."""
+    """Row counts, types and missing values of the catalog's tables, storing a preview of each."""
     with temporary_database(spark) as database:
         for table in SOURCE_SCHEMAS:
             register_parquet(spark, database, table, table_path(data_dir, table))
-        return profile_tables(catalog_tables(spark, database), Warehouse.scratch(spark))
+        tables = catalog_tables(spark, database)
+        store_previews(tables, Warehouse.scratch(spark))
+        return profile_tables(tables)
 
 
 def vendor_drilldown(

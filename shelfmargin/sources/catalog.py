@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmargin.operators.skew import arrange_by_key
+from shelfmargin.schemas import quoted
 from shelfmargin.scratch import scratch_folder
 from shelfmargin.sources.files import FileSystem, without_wildcards
-from shelfmargin.sources.tables import quoted
 
 
 def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:

@@ -3,10 +3,9 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmargin.sources.tables import quoted
+from shelfmargin.schemas import quoted
 
 
 class TableError(Exception):
@@ -47,10 +46,8 @@ def match_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     unknown = [name for name in rows.columns if name not in schema.names]
     if unknown:
         raise ValueError(f"The table has no columns {unknown}")
-    given = {name: F.col(quoted(name)) for name in rows.columns}
-    return rows.select(
-        [
-            given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in schema
-        ]
-    )
+    columns = []
+    for field in schema:
+        value = quoted(field.name) if field.name in rows.columns else "NULL"
+        columns.append(f"cast({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}")
+    return rows.selectExpr(columns)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmargin.schemas import ARCHIVE_SCHEMAS, SOURCE_SCHEMAS
+from shelfmargin.schemas import ARCHIVE_SCHEMAS, SOURCE_SCHEMAS, quoted
 from shelfmargin.sources.files import without_wildcards
 
 # Source columns that the summary can be built without.
@@ -56,11 +56,6 @@ def split_by_load(rows: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     return rows.where(loaded_at < start), rows.where((loaded_at >= start) | loaded_at.isNull())
 
 
-def quoted(name: str) -> str:
-    """A name as a Spark identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _letters(name: str) -> str:
     return re.sub(r"[\W_]", "", name).lower()
 

@@ -73,6 +73,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def tables(self) -> list[str]:
+        """The tables that have at least one complete write."""
         names = [_unescape(name) for name in self._files.names_descending(self.root)]
         return sorted(name for name in names if self.exists(name))
 
@@ -80,6 +81,7 @@ class Warehouse:
         return self._find(table) is not None
 
     def has_load(self, table: str, load: str | None) -> bool:
+        """Whether the table has taken in the load since it was last replaced."""
         version = self._find(table)
         return version is not None and load in version.loads
 

@@ -8,7 +8,7 @@ from tests.odd_data import FILES
 from tests.support import assert_matches_sql, data_folder, settings, write_files
 
 
-def test_from_exported_files_through_a_database_to_the_summary(spark, tmp_path, capsys):
+def test_from_exported_files_through_a_database_to_the_summary(spark, tmp_path, warehouse, capsys):
     exports = {
         "purchases.csv": [
             "VendorNumber,VendorName,Brand,Description,PurchasePrice,Quantity,Dollars",
@@ -30,6 +30,10 @@ def test_from_exported_files_through_a_database_to_the_summary(spark, tmp_path,
         assert main(["ingest", write_files(tmp_path, exports), "--database"]) == 0
         assert main(["publish", "--database", "--sales-table", "sales"]) == 0
         (row,) = database.read(SUMMARY_TABLE).collect()
+        copy = ["--warehouse", warehouse.root, "--summary", "copy"]
+        assert main(["publish", "--from-database", "--sales-table", "sales", *copy]) == 0
+        assert main(["export", *copy]) == 0
+        assert database.read("copy").collect() == [row]
     assert (row.vendor_name, row.volume, row.profit_margin, str(row.total_additional_charges)) == (
         "ACME",
         750,
@@ -45,6 +49,7 @@ def test_faults_show_in_the_exit_status(spark, tmp_path, warehouse, capsys):
     )
     assert main(["ingest", folder, "--warehouse", warehouse.root]) == 1
     assert main(["validate", folder]) == 1
+    assert main(["show", "absent", "--warehouse", warehouse.root]) == 1
     assert "|retail_sales.csv|bad_value|sales_price|1|" in capsys.readouterr().out.replace(" ", "")
 
 
@@ -56,6 +61,8 @@ def test_stored_tables_from_parquet_sources(spark, warehouse, capsys):
     assert {"live_freight", "monthly_vendor_sales", SUMMARY_TABLE} <= set(
         capsys.readouterr().out.split()
     )
+    assert main(["inspect", "live_freight", *store]) == 0
+    assert "invoice_count" in capsys.readouterr().out
     assert_matches_sql(warehouse.read(SUMMARY_TABLE), PUBLISHED_SUMMARY, folder)
 
 

@@ -172,6 +172,11 @@ def test_a_backfill_leaves_the_files_of_other_months(spark, warehouse):
     assert outcomes == {(True, False), (False, True)}
 
 
+def test_previews_hold_a_few_whole_rows(spark, warehouse):
+    housekeeping.store_previews({"long": spark.range(90), "short": spark.range(2)}, warehouse)
+    assert [warehouse.read(table).count() for table in warehouse.tables()] == [5, 2]
+
+
 def test_arranged_sources_are_whole_and_in_key_order(spark, warehouse, odd_folder):
     sources = Sources.from_folder(spark, odd_folder)
     with settings(spark, MANY_PARTITIONS):

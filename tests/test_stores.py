@@ -1,5 +1,6 @@
 """The warehouse, the catalog and the database, which is an in-memory Derby in this process."""
 
+import tempfile
 from datetime import date, datetime
 from decimal import Decimal
 from unittest.mock import Mock
@@ -185,6 +186,13 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_local_mode_needs_no_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default=None: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    assert scratch.scratch_folder(spark, "step").startswith(f"file://{tmp_path}/")
+
+
 def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
     def store(_=None):
         return scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()[0]

@@ -39,11 +39,12 @@ def deliver_piece(source: str, arrivals: Path, piece: int) -> None:
     """Every third row, in a file that is dated a month before the previous piece."""
     for table in ("purchases", "retail_sales", "vendor_invoice"):
         rows = pq.read_table(f"{source}/{table}.parquet")
-        path = arrivals / f"{table}.parquet" / f"piece-{piece}.parquet"
+        path = arrivals / f"{table}.parquet" / "_arriving"
         path.parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(rows.take(np.arange(piece, len(rows), 3)), path)
         written = path.stat().st_mtime - piece * 30 * 86_400
         os.utime(path, (written, written))
+        path.rename(path.with_name(f"piece-{piece}.parquet"))
 
 
 @pytest.mark.parametrize(
@@ -74,6 +75,20 @@ def test_feeds_survive_stops_before_and_after_a_write(
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_running_feed_takes_in_files_as_they_arrive(spark, tmp_path, warehouse, odd_folder):
+    target = StreamTarget(warehouse, "live", interval="100 milliseconds")
+    deliver_piece(odd_folder, tmp_path, 0)
+    query = start_feed(spark, "freight", str(tmp_path), odd_folder, target)
+    try:
+        for piece in (1, 2):
+            query.processAllAvailable()
+            deliver_piece(odd_folder, tmp_path, piece)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(target.read(), streams_sql.DISTINCT_INVOICE_TOTALS, odd_folder)
+
+
 def test_csv_files_are_appended_once_whatever_their_column_order(
     spark, tmp_path, warehouse, odd_folder
 ):
