@@ -109,10 +109,19 @@ def _upsert_prices(spark: SparkSession, options: Namespace) -> None:
 def _arrange(spark: SparkSession, options: Namespace) -> None:
     """Store the source tables sorted by their join keys."""
     warehouse = Warehouse(spark, options.warehouse)
-    housekeeping.arrange_sources(_sources(spark, options), warehouse)
+    in_place = not (options.sources or options.from_database)
+    housekeeping.arrange_sources(_sources(spark, options), warehouse, in_place)
     _print(housekeeping.layout_report(warehouse), options)
 
 
+@_command("compact", "table", "--warehouse")
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files that appends and streams leave, of one table or of all."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for name in _chosen_tables(warehouse, options):
+        warehouse.compact(name)
+
+
 @_command("publish", _EITHER_STORE, "--summary", *_SOURCE_OPTIONS)
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the summary table from the source tables."""
@@ -189,7 +198,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _inspect(spark: SparkSession, options: Namespace) -> None:
     """Print the columns, row count and missing values of a stored table, or of all of them."""
     warehouse = Warehouse(spark, options.warehouse)
-    names = warehouse.tables() if options.table is None else [options.table]
+    names = _chosen_tables(warehouse, options)
     _print(housekeeping.profile_tables({name: warehouse.read(name) for name in names}), options)
 
 
@@ -258,5 +267,9 @@ def _sources(spark: SparkSession, options: Namespace) -> Sources:
     return Sources.from_tables(store.read, {"retail_sales": options.sales_table})
 
 
+def _chosen_tables(warehouse: Warehouse, options: Namespace) -> list[str]:
+    return warehouse.tables() if options.table is None else [options.table]
+
+
 def _print(rows: DataFrame, options: Namespace) -> None:
     rows.show(options.rows, truncate=60)

@@ -183,6 +183,7 @@ def _combinations(without: str | None = None) -> Column:
 
 def _filled(totals: Totals) -> Totals:
     keyed = {side: getattr(totals, side).dropna(subset=SUMMARY_KEY) for side in _SIDES}
+    keyed["purchased"] = materialize(keyed["purchased"])
     return replace(totals, **{side: fill_missing(rows) for side, rows in keyed.items()})
 
 
@@ -204,6 +205,7 @@ def _distinct_pairs(filled: Totals) -> DataFrame:
     equal by filling may be listed a different number of times, and then scale the purchase totals
     differently. So entries are pooled by their set of factors, and just the pools are paired.
     """
+    # Each of the three terms can be null or zero, so a set has at most eight factors.
     factors = F.sort_array(F.collect_set("times_listed"))
     pools = (
         filled.listed.groupBy(*SUMMARY_KEY, *LIST_TERMS)
@@ -212,5 +214,6 @@ def _distinct_pairs(filled: Totals) -> DataFrame:
         .agg(F.count("*").alias("entries"))
         .withColumn("times_listed", F.explode("factors"))
     )
-    scaled = count_once_per_listing(filled.purchased.join(pools, SUMMARY_KEY)).distinct()
+    paired = hot_key_join(filled.purchased, pools, SUMMARY_KEY, "inner")
+    scaled = count_once_per_listing(paired).distinct()
     return scaled.groupBy(SUMMARY_KEY).agg(F.sum("entries").alias("pairs"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from shelfmargin.operators.skew import arrange_by_key
 from shelfmargin.scratch import scratch_folder
 from shelfmargin.sources.files import FileSystem, without_wildcards
-from shelfmargin.sources.store import NoSuchTableError, TableExistsError, match_columns
+from shelfmargin.sources.store import NoSuchTableError, TableError, TableExistsError, match_columns
 
 _MARKER = "_table.json"
 _PARTITION = "_partition"
@@ -49,9 +49,8 @@ class _Version:
         """The folders of the rows' partitions; a table without partitions is all of one piece."""
         if self.layout.partition_by is None:
             return self.folders
-        values = {
-            value for (value,) in rows.select(_partition_value(self.layout)).distinct().collect()
-        }
+        partitions = rows.select(_partition_value(self.layout)).distinct()
+        values = {value for (value,) in partitions.collect()}
         return [path for path in self.folders if path.rpartition("=")[2] in values]
 
 
@@ -102,9 +101,8 @@ class Warehouse:
         """The rows that were appended under a load."""
         current = self._current(table)
         write = current.loads[load]
-        return self._read(
-            table, current.schema, [path for path in current.folders if path.startswith(write)]
-        )
+        folders = [path for path in current.folders if path.startswith(write)]
+        return self._read(table, current.schema, folders)
 
     def create(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Store a new table, refusing to touch an existing one."""
@@ -112,10 +110,18 @@ class Warehouse:
             raise TableExistsError(table)
         self.replace(table, rows, layout)
 
-    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Start the table afresh with these rows, forgetting its earlier loads."""
-        empty = _Version(rows.schema, layout or Layout())
-        self._write(table, rows, empty, load=None)
+    def replace(
+        self, table: str, rows: DataFrame, layout: Layout | None = None, keep_loads: bool = False
+    ) -> None:
+        """Make these the table's only rows; ``keep_loads`` says that they include its loads."""
+        loads = self._current(table).loads if keep_loads and self.exists(table) else {}
+        self._write(table, rows, _Version(rows.schema, layout or Layout(), [], loads), load=None)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small writes have built as one folder of well-sized files."""
+        rows, layout = self.read(table), self.layout(table)
+        balanced = rows.hint("rebalance") if layout == Layout() else rows
+        self.replace(table, balanced, layout, keep_loads=True)
 
     def append(self, table: str, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, matching columns by name. The first rows of a table create it."""
@@ -168,7 +174,10 @@ class Warehouse:
     ) -> None:
         name = f"{int(next(self._write_names(table), 0)) + 1:010d}"
         path = f"{self._folder(table)}/{name}"
+        before = self._find(table)
         _write_files(rows, current.layout, path)
+        if self._find(table) != before:
+            raise TableError(f"Another job wrote to {table} meanwhile")
 
         written = [name]
         if current.layout.partition_by:

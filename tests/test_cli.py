@@ -53,6 +53,25 @@ def test_faults_show_in_the_exit_status(spark, tmp_path, warehouse, capsys):
     assert "|retail_sales.csv|bad_value|sales_price|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_life_of_a_warehouse(spark, tmp_path, warehouse):
+    folder, store = write_files(tmp_path / "in", FILES), ["--warehouse", warehouse.root]
+    append = ["append", "retail_sales", f"{folder}/retail_sales.csv", "--load", "again"]
+    upsert = ["upsert-prices", f"{folder}/purchase_prices.csv"]
+    for command in (
+        ["load", folder],
+        append,
+        upsert,
+        ["arrange"],
+        append,
+        ["compact", "purchases"],
+    ):
+        assert main([*command, *store]) == 0
+    assert warehouse.read("retail_sales").count() == 6
+    assert warehouse.layout("purchases").cluster_by == ["vendor_number", "brand"]
+    assert main(["publish", *store]) == main(["dashboard", *store]) == 0
+    assert warehouse.read("feed_top_vendors").collect() == [("ACME", 160, "160.00", 1)]
+
+
 def test_stored_tables_from_parquet_sources(spark, warehouse, capsys):
     folder, store = data_folder("sf0.001"), ["--warehouse", warehouse.root]
     assert main(["update", folder, *store]) == 0

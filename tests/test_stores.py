@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfmargin import scratch
@@ -16,7 +17,7 @@ from shelfmargin.sources.catalog import catalog_tables, temporary_database, writ
 from shelfmargin.sources.database import DatabaseSettings, session_database
 from shelfmargin.sources.dialects import Dialect
 from shelfmargin.sources.files import FileSystem
-from shelfmargin.sources.store import TableExistsError
+from shelfmargin.sources.store import TableError, TableExistsError
 from shelfmargin.sources.warehouse import Layout, Warehouse
 from tests.support import assert_same_rows, physical_plan, settings
 
@@ -89,6 +90,29 @@ def test_a_load_counts_once_even_for_another_process(spark, warehouse):
     assert again.read_load("t", "tuesday").collect() == [(2, "b")]
 
 
+def test_compacting_keeps_rows_and_loads(spark, warehouse):
+    for load in "abc":
+        warehouse.append("t", spark.range(4), load)
+    warehouse.compact("t")
+    warehouse.append("t", spark.range(4), "a")
+    assert (warehouse.read("t").count(), len(warehouse.read("t").inputFiles())) == (12, 1)
+
+
+def test_a_write_that_another_one_overtook_is_refused(spark, warehouse, monkeypatch):
+    write_files = DataFrameWriter.parquet
+
+    def overtaken(writer, *arguments, **options):
+        monkeypatch.undo()
+        write_files(writer, *arguments, **options)
+        warehouse.append("t", spark.range(5), "quick")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(TableError, match="meanwhile"):
+        warehouse.append("t", spark.range(2), "slow")
+    warehouse.append("t", spark.range(2), "slow")
+    assert warehouse.read("t").count() == 7
+
+
 def test_a_reader_keeps_its_version(spark, warehouse):
     warehouse.create("t", spark.range(2))
     earlier = warehouse.read("t")
