@@ -8,7 +8,7 @@ long chain takes only a logarithmic number of steps, and the edges never grow in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.operators.skew import hot_key_join
+from shelfmargin.operators.skew import Lookup, hot_key_join
 from shelfmargin.scratch import materialize
 
 
@@ -36,15 +36,15 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's children over to its lowest parent."""
     lowest = _lowest_parents(links).withColumnRenamed("child", "parent")
-    return _downward(
-        hot_key_join(links, lowest, ["parent"]), F.col("child"), F.coalesce("lowest", "parent")
-    )
+    joined = hot_key_join(links, Lookup(lowest, ["parent"]))
+    return _downward(joined, F.col("child"), F.coalesce("lowest", "parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and its other parents to its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    return _downward(hot_key_join(links, _lowest_parents(links), ["child"]), moved, F.col("lowest"))
+    joined = hot_key_join(links, Lookup(_lowest_parents(links), ["child"]))
+    return _downward(joined, moved, F.col("lowest"))
 
 
 def _all_stars(links: DataFrame) -> bool:

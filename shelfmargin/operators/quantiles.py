@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.numbers import finite_in
-from shelfmargin.operators.skew import hot_key_join
+from shelfmargin.operators.skew import Lookup, hot_key_join
 from shelfmargin.scratch import materialize_measuring
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -147,7 +147,7 @@ def _split_cells(
     if broadcast:
         joined = values.join(F.broadcast(cells), keys)
     else:
-        joined = hot_key_join(values, cells, keys, "inner")
+        joined = hot_key_join(values, Lookup(cells, keys, "inner"))
     is_small = f"_rows <= {fan_out} OR _min = _max"
     part = f"floor(double(_value - _min) / double(_max - _min) * {fan_out})"
     parts = (

@@ -8,11 +8,13 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.numbers import each_from_one_to
+from shelfmargin.scratch import materialize
 from shelfmargin.session import small_frame
 
 # A key with fewer rows than this is never worth splitting.
@@ -41,38 +43,51 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    count_in: DataFrame | None = None,
-) -> DataFrame:
-    """Inner or left join with a table too large to repeat: only the hot keys are salted.
+class Lookup(NamedTuple):
+    """A table to join, with its keys; ``how`` is ``"left"`` or ``"inner"``."""
 
-    A first pass counts the keys of ``rows``, which should therefore be cheap to read. If they
-    are not, ``count_in`` names the stored table that they come from.
+    table: DataFrame
+    keys: list[str]
+    how: str = "left"
+
+    def is_broadcast(self) -> bool:
+        """Whether Spark's own size check will broadcast the table, so that no key is shuffled."""
+        settings = self.table.sparkSession._jsparkSession.sessionState().conf()
+        size = self.table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return size <= settings.autoBroadcastJoinThreshold()
+
+
+def hot_key_join(rows: DataFrame, *lookups: Lookup, store: bool = False) -> DataFrame:
+    """Join tables that are too large to repeat: only the hot keys are salted.
+
+    Finding them takes a pass over ``rows``, so rows that are costly to compute ask to ``store``
+    them first. Neither happens where Spark broadcasts the lookups.
     """
-    keys = list(keys)
-    hot = _hot_keys(rows if count_in is None else count_in, keys)
-    if hot is None:
-        return rows.join(lookup, keys, how)
+    shuffled = [not lookup.is_broadcast() for lookup in lookups]
+    joined = rows = materialize(rows) if store and any(shuffled) else rows
+    for lookup, is_shuffled in zip(lookups, shuffled):
+        hot = _hot_keys(rows, lookup.keys) if is_shuffled else None
+        joined = joined.join(*lookup) if hot is None else _join_salting(joined, lookup, hot)
+    return joined
+
 
+def arrange_by_key(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Sort by the keys into even partitions; a hot key runs on over neighbouring ones."""
+    return rows.withColumn("_scatter", _scatter(rows)).orderBy(*keys, "_scatter").drop("_scatter")
+
+
+def _join_salting(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
+    table, keys, how = lookup
     salts = F.coalesce("_salts", F.lit(1))
     matches_nothing = reduce(or_, [F.col(key).isNull() for key in keys])
     salt = F.pmod("_scatter", F.when(matches_nothing, _NULL_KEY_SALTS).otherwise(salts)) + 1
     salted = rows.withColumn("_scatter", _scatter(rows)).join(F.broadcast(hot), keys, "left")
     salted = salted.select(*rows.columns, salt.alias("_salt"))
-    repeated = lookup.join(F.broadcast(hot), keys, "left")
-    repeated = repeated.select(*lookup.columns, each_from_one_to(salts).alias("_salt"))
+    repeated = table.join(F.broadcast(hot), keys, "left")
+    repeated = repeated.select(*table.columns, each_from_one_to(salts).alias("_salt"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def arrange_by_key(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Sort by the keys into even partitions; a hot key runs on over neighbouring ones."""
-    return rows.withColumn("_scatter", _scatter(rows)).orderBy(*keys, "_scatter").drop("_scatter")
-
-
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys that fill over half a shuffle partition, with salts in proportion to their rows.
 

@@ -12,7 +12,7 @@ from shelfmargin.functions.measures import is_profitable
 from shelfmargin.operators.cleaning import fill_missing
 from shelfmargin.operators.combining import computed_once, union_all
 from shelfmargin.operators.quality import primary_key_violations
-from shelfmargin.operators.skew import hot_key_join
+from shelfmargin.operators.skew import Lookup, hot_key_join
 from shelfmargin.plans.summary import SUMMARY_COLUMNS, attach_freight, tidy_listed
 from shelfmargin.plans.totals import (
     LIST_TERMS,
@@ -42,7 +42,8 @@ def with_rejection_reasons(kpi_rows: DataFrame) -> DataFrame:
 
     ``reasons`` lists why a row is rejected, and is empty for the rows that get published.
     """
-    rows = hot_key_join(kpi_rows, primary_key_violations(kpi_rows, SUMMARY_KEY), SUMMARY_KEY)
+    repeated = primary_key_violations(kpi_rows, SUMMARY_KEY)
+    rows = hot_key_join(kpi_rows, Lookup(repeated, SUMMARY_KEY))
     rows = computed_once(declared(rows, F.struct(kpi_rows.columns).alias("original"), "row_count"))
     faults = {"duplicate_key": "row_count IS NOT NULL", **_ROW_FAULTS}
     reasons = F.concat_ws(",", *[F.when(F.expr(fault), reason) for reason, fault in faults.items()])

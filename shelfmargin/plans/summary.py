@@ -18,7 +18,7 @@ from shelfmargin.operators.cleaning import (
 )
 from shelfmargin.operators.quality import missing_in_row
 from shelfmargin.operators.ranking import with_rank
-from shelfmargin.operators.skew import arrange_by_key, hot_key_join, salted_join
+from shelfmargin.operators.skew import Lookup, arrange_by_key, salted_join
 from shelfmargin.plans.totals import (
     PURCHASE_LABELS,
     Totals,
@@ -47,8 +47,9 @@ def listed_summary(totals: Totals) -> DataFrame:
     Goods never sold stay, and goods never bought drop out. Sales are totalled per spelling of
     the vendor's name but matched without it, so a second spelling gives a second row.
     """
-    entries = totals.listed.join(totals.sold.drop("vendor_name"), SUMMARY_KEY, "left")
-    return attach_freight(listed_purchase_totals(totals.purchased, entries), totals.freight)
+    sold = Lookup(totals.sold.drop("vendor_name"), SUMMARY_KEY)
+    rows = listed_purchase_totals(totals.purchased, totals.listed, sold)
+    return attach_freight(rows, totals.freight)
 
 
 def listed_kpis(summary: DataFrame) -> DataFrame:
@@ -77,9 +78,8 @@ def tidy_listed(rows: DataFrame) -> DataFrame:
 def priced_summary(sources: Sources) -> DataFrame:
     """The uncleaned priced variant. A brand's sales repeat in full for each price paid."""
     paid = paid_totals(sources.purchases, PURCHASE_LABELS)
-    purchased = priced_purchase_totals(paid, sources.purchase_prices)
     sold = sales_totals(with_vendor_number(sources.retail_sales), SUMMARY_KEY)
-    rows = hot_key_join(purchased, sold, SUMMARY_KEY, count_in=paid)
+    rows = priced_purchase_totals(paid, sources.purchase_prices, Lookup(sold, SUMMARY_KEY))
     return attach_freight(rows, freight_totals(sources.vendor_invoice))
 
 

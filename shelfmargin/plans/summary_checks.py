@@ -16,7 +16,7 @@ from shelfmargin.functions.parsing import parse_measurement
 from shelfmargin.functions.text import collapse, strip
 from shelfmargin.operators.cleaning import fill_missing
 from shelfmargin.operators.combining import side_by_side
-from shelfmargin.operators.skew import hot_key_join, salted_join
+from shelfmargin.operators.skew import Lookup, hot_key_join, salted_join
 from shelfmargin.plans.summary import SUMMARY_COLUMNS
 from shelfmargin.plans.totals import (
     LIST_TERMS,
@@ -102,7 +102,7 @@ def variant_differences(sources: Sources) -> DataFrame:
     paid = paid_totals(sources.purchases, PURCHASE_LABELS)
     paid_keys = _condense(paid, SUMMARY_KEY, "purchased", spent)
     brands = _brand_entries(sources.purchase_prices, entries)
-    priced = hot_key_join(paid_keys, brands, ["brand"], "inner", count_in=paid)
+    priced = hot_key_join(paid_keys, Lookup(brands, ["brand"], "inner"), store=True)
 
     def figures(keys: DataFrame, variant: str) -> DataFrame:
         return keys.dropna(subset=SUMMARY_KEY).select(
@@ -142,8 +142,9 @@ def variant_differences(sources: Sources) -> DataFrame:
 def spellings(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     """Each name and description of the priced variant, its tidy form, and how many share that."""
     paid = paid_totals(purchases, PURCHASE_LABELS)
+    brands = Lookup(_brand_entries(prices, {}), ["brand"], "inner")
     values = materialize(
-        hot_key_join(paid, _brand_entries(prices, {}), ["brand"], "inner")
+        hot_key_join(paid, brands, store=True)
         .unpivot("listed", PURCHASE_LABELS, "column_name", "raw_value")
         .dropna()
         .groupBy("column_name", "raw_value")
@@ -153,7 +154,7 @@ def spellings(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     form = ["column_name", "clean_value"]
     forms = values.groupBy(form).agg(F.count("*").alias("spelling_count"))
     changed = (F.col("raw_value") != F.col("clean_value")).alias("changed")
-    return hot_key_join(values, forms, form).select(
+    return hot_key_join(values, Lookup(forms, form)).select(
         "column_name", "raw_value", "clean_value", changed, "row_count", "spelling_count"
     )
 
@@ -214,6 +215,6 @@ def _distinct_pairs(filled: Totals) -> DataFrame:
         .agg(F.count("*").alias("entries"))
         .withColumn("times_listed", F.explode("factors"))
     )
-    paired = hot_key_join(filled.purchased, pools, SUMMARY_KEY, "inner")
+    paired = hot_key_join(filled.purchased, Lookup(pools, SUMMARY_KEY, "inner"))
     scaled = count_once_per_listing(paired).distinct()
     return scaled.groupBy(SUMMARY_KEY).agg(F.sum("entries").alias("pairs"))

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.aggregates import sum_money
-from shelfmargin.operators.skew import hot_key_join
+from shelfmargin.operators.skew import Lookup, hot_key_join
 from shelfmargin.schemas import MONEY_SUM, SUMMARY_KEY
-from shelfmargin.scratch import materialize
 from shelfmargin.sources.tables import Sources
 
 PURCHASE_LABELS = ["vendor_name", "description"]
@@ -85,20 +84,16 @@ def vendor_listings(prices: DataFrame) -> DataFrame:
     return listings(prices, [*SUMMARY_KEY, *LIST_TERMS])
 
 
-def listed_purchase_totals(purchased: DataFrame, listed: DataFrame) -> DataFrame:
+def listed_purchase_totals(purchased: DataFrame, listed: DataFrame, *more: Lookup) -> DataFrame:
     """The purchase totals that their own vendor lists, paired with each of the key's entries."""
-    paired = hot_key_join(materialize(purchased), listed, SUMMARY_KEY, "inner")
-    paired = count_once_per_listing(paired)
-    return paired.select(*PURCHASE_COLUMNS, *paired.drop(*PURCHASE_COLUMNS).columns)
+    paired = hot_key_join(purchased, Lookup(listed, SUMMARY_KEY, "inner"), *more, store=True)
+    return count_once_per_listing(paired)
 
 
 def paid_totals(purchases: DataFrame, labels: list[str]) -> DataFrame:
-    """Purchase totals per vendor, brand and price paid, without free goods.
-
-    They are stored, since a brand bought at very many prices is a hot key that joins look for.
-    """
+    """Purchase totals per vendor, brand and price paid, without free goods."""
     paid = purchases.where(F.col("purchase_price") > 0)
-    return materialize(purchase_totals(paid, [*SUMMARY_KEY, *labels, "purchase_price"]))
+    return purchase_totals(paid, [*SUMMARY_KEY, *labels, "purchase_price"])
 
 
 def brand_listings(prices: DataFrame) -> DataFrame:
@@ -106,9 +101,10 @@ def brand_listings(prices: DataFrame) -> DataFrame:
     return listings(prices, ["brand", "actual_price", "volume"])
 
 
-def priced_purchase_totals(paid: DataFrame, prices: DataFrame) -> DataFrame:
+def priced_purchase_totals(paid: DataFrame, prices: DataFrame, *more: Lookup) -> DataFrame:
     """The :func:`paid_totals`, paired with each of their brand's listings."""
-    return count_once_per_listing(hot_key_join(paid, brand_listings(prices), ["brand"], "inner"))
+    listed = Lookup(brand_listings(prices), ["brand"], "inner")
+    return count_once_per_listing(hot_key_join(paid, listed, *more, store=True))
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ def listed_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was bought of each vendor and brand that the price list knows, with its list terms."""
     purchased = totals.labelled_purchases(read_table(spark, data_dir, "purchases"))
     listed = totals.vendor_listings(read_table(spark, data_dir, "purchase_prices"))
-    return totals.listed_purchase_totals(purchased, listed)
+    return totals.listed_purchase_totals(purchased, listed).select(totals.PURCHASE_COLUMNS)
 
 
 def purchase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

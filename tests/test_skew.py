@@ -5,16 +5,26 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmargin.operators import components
+from shelfmargin.operators import components, skew
 from shelfmargin.operators.components import connected_components
-from shelfmargin.operators.skew import arrange_by_key, hot_key_join, salted_join
+from shelfmargin.operators.skew import Lookup, arrange_by_key, hot_key_join, salted_join
 from shelfmargin.plans import totals
 from shelfmargin.plans.summary import listed_summary, priced_summary
-from shelfmargin.queries import audit, business, summary
+from shelfmargin.queries import (
+    audit,
+    business,
+    business_sql,
+    streams,
+    streams_sql,
+    summary,
+    summary_sql,
+)
 from shelfmargin.session import small_frame
-from shelfmargin.sources.tables import Sources, read_table
+from shelfmargin.sources.tables import Sources
 from tests.support import (
     MANY_PARTITIONS,
+    NO_BROADCASTS,
+    assert_matches_sql,
     assert_same_rows,
     data_folder,
     physical_plan,
@@ -22,8 +32,6 @@ from tests.support import (
     write_sources,
 )
 
-NO_BROADCASTS = {**MANY_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": -1}
-
 
 def largest_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -42,11 +50,18 @@ def test_hot_keys_and_equal_rows_are_spread(spark, how):
     rows = skewed(spark).drop("other")
     lookup = spark.range(10_000).selectExpr("id div 2 AS key", "id AS found")
     with settings(spark, NO_BROADCASTS):
-        joined = hot_key_join(rows, lookup, ["key"], how)
+        joined = hot_key_join(rows, Lookup(lookup, ["key"], how))
         assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
         assert largest_share(joined) < 0.3 < largest_share(rows.join(lookup, "key", how))
 
 
+def test_a_lookup_counts_as_broadcast_only_if_spark_finds_it_small(spark):
+    small, large = spark.range(10), spark.range(10**15)
+    assert Lookup(small, ["id"]).is_broadcast()
+    assert not Lookup(large, ["id"]).is_broadcast()
+    assert not Lookup(large.join(large, "id"), ["id"]).is_broadcast()
+
+
 def test_a_salted_join_spreads_a_hot_key(spark):
     rows, lookup = skewed(spark), spark.range(10).selectExpr("id AS key", "id AS found")
     with settings(spark, NO_BROADCASTS):
@@ -102,6 +117,27 @@ def test_the_rows_of_a_key_with_very_many_descriptions_are_spread(spark, tmp_pat
             assert largest_share(rows) < 0.3
 
 
+@pytest.mark.parametrize(
+    ("report", "sql"),
+    [
+        (summary.summary_publish, summary_sql.PUBLISHED_SUMMARY),
+        (summary.priced_summary_kpis, summary_sql.PRICED_SUMMARY_KPIS),
+        (business.vendor_identity_groups, business_sql.VENDOR_IDENTITY_GROUPS),
+        (streams.stream_purchase_price_alerts, streams_sql.PURCHASE_PRICE_ALERTS),
+    ],
+    ids=["published", "priced", "groups", "alerts"],
+)
+def test_results_stay_the_same_when_every_key_is_salted(
+    spark, odd_folder, monkeypatch, report, sql
+):
+    def every_key(rows, keys):
+        return rows.select(keys).distinct().withColumn("_salts", F.lit(3))
+
+    monkeypatch.setattr(skew, "_hot_keys", every_key)
+    with settings(spark, NO_BROADCASTS):
+        assert_matches_sql(report(spark, odd_folder), sql, odd_folder)
+
+
 def test_components_of_a_long_chain_and_a_hub_take_few_steps(spark, monkeypatch):
     chain = random.Random(8).sample(range(10, 310), 300)
     edges = [
@@ -146,12 +182,8 @@ def test_filters_and_column_lists_reach_the_scans(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         drilldown = physical_plan(audit.vendor_drilldown(spark, data_folder("sf0.001")))
         published = physical_plan(summary.published_rows(spark, data_folder("sf0.001")))
+        priced = physical_plan(summary.priced_vendor_brand_summary(spark, data_folder("sf0.001")))
+    assert "GreaterThan(purchase_price,0.0000)" in priced
     assert drilldown.count("EqualTo(vendor_number,4466)") == 2
     assert "EqualTo(vendor_no,4466)" in drilldown and "vendor_name" not in drilldown
     assert published.count("FileScan") == 4 and "loaded_at" not in published
-
-
-def test_free_goods_are_dropped_in_the_scan(spark, monkeypatch):
-    monkeypatch.setattr(totals, "materialize", lambda rows: rows)
-    paid = totals.paid_totals(read_table(spark, data_folder("sf0.001"), "purchases"), [])
-    assert "GreaterThan(purchase_price,0.0000)" in physical_plan(paid)
