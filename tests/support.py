@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmargin.schemas import MONEY, SOURCE_SCHEMAS
-from shelfmargin.sources.warehouse import Warehouse
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 NO_BROADCASTS = {**MANY_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -109,33 +107,6 @@ def write_files(folder: Path, files: Mapping[str, list[str]]) -> str:
     return str(folder)
 
 
-class Stopped(Exception):
-    """Stands for the sudden end of a job."""
-
-
-def stopping_before(table: str):
-    """Stop the job when a write to the table has its data files but is not yet complete."""
-    return _stopping(table, completes=False)
-
-
-def stopping_after(table: str):
-    """Stop the job as soon as a write to the table is complete."""
-    return _stopping(table, completes=True)
-
-
-def _stopping(table: str, completes: bool):
-    complete = Warehouse._complete
-
-    def complete_or_stop(warehouse: Warehouse, path: str, marker: dict) -> None:
-        stops = Path(path).parent.name == table
-        if completes or not stops:
-            complete(warehouse, path, marker)
-        if stops:
-            raise Stopped(path)
-
-    return patch.object(Warehouse, "_complete", complete_or_stop)
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a block."""

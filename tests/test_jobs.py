@@ -20,16 +20,15 @@ from shelfmargin.sources.csv_file import CsvFormatError
 from shelfmargin.sources.database import session_database
 from shelfmargin.sources.store import TableExistsError
 from shelfmargin.sources.tables import Sources
+from tests.interruptions import Stopped, stopping_before
 from tests.odd_data import FILES
 from tests.support import (
     MANY_PARTITIONS,
-    Stopped,
     assert_matches_sql,
     assert_same_rows,
     data_folder,
     duck,
     settings,
-    stopping_before,
     write_files,
     write_sources,
 )

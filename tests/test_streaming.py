@@ -13,8 +13,9 @@ from shelfmargin.sources.tables import read_table
 from shelfmargin.streaming import feeds
 from shelfmargin.streaming.csv_ingest import start_csv_ingest
 from shelfmargin.streaming.sinks import StreamTarget
+from tests.interruptions import stopping_after, stopping_before
 from tests.odd_data import FILES
-from tests.support import assert_matches_sql, stopping_after, stopping_before, write_files
+from tests.support import assert_matches_sql, write_files
 
 
 def start_feed(spark, feed, arrivals, fixed, target):
