@@ -79,10 +79,13 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self._find(table) is not None
 
-    def has_load(self, table: str, load: str | None) -> bool:
-        """Whether the table has taken in the load since it was last replaced."""
+    def loads(self, table: str) -> list[str]:
+        """The loads that the table has taken in, oldest first; none if it does not exist."""
         version = self._find(table)
-        return version is not None and load in version.loads
+        return list(version.loads) if version else []
+
+    def has_load(self, table: str, load: str) -> bool:
+        return load in self.loads(table)
 
     def layout(self, table: str) -> Layout:
         return self._current(table).layout

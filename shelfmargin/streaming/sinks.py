@@ -14,8 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmargin.scratch import scratch_scope
 from shelfmargin.session import small_frame
+from shelfmargin.sources.files import FileSystem
+from shelfmargin.sources.store import TableError
 from shelfmargin.sources.warehouse import Layout, Warehouse
 
+_BATCH = "micro-batch-"
+
 # No row is ever too late, so state is never evicted and has to live on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,11 +49,19 @@ class StreamTarget:
         return self.warehouse.read(self.table)
 
     def prepare(self, like: DataFrame, layout: Layout | None = None) -> None:
-        """Create the table empty, so that it can be read before any row has arrived."""
+        """Create the table empty, so that it can be read before any row has arrived.
+
+        A table and a checkpoint only work as a pair: either one alone would lose rows silently.
+        """
+        spark = self.warehouse.spark
+        has_checkpoint = FileSystem(spark).exists(self.checkpoint)
+        has_batches = any(load.startswith(_BATCH) for load in self.warehouse.loads(self.table))
+        if has_batches and not has_checkpoint:
+            raise TableError(f"{self.table} was streamed to, but {self.checkpoint} is gone")
         if not self.warehouse.exists(self.table):
-            self.warehouse.create(
-                self.table, small_frame(self.warehouse.spark, [], like.schema), layout
-            )
+            if has_checkpoint:
+                raise TableError(f"{self.checkpoint} belongs to a table that is gone")
+            self.warehouse.create(self.table, small_frame(spark, [], like.schema), layout)
 
     def start(
         self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
@@ -60,7 +72,7 @@ class StreamTarget:
             batch.persist()
             try:
                 with scratch_scope(self.warehouse.spark):
-                    store(batch, f"batch-{number}")
+                    store(batch, f"{_BATCH}{number}")
             finally:
                 batch.unpersist()
 

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from shelfmargin.cli import REPORTS, main
@@ -96,3 +98,8 @@ def test_help_lists_every_report(capsys):
         main(["report", "--help"])
     shown = capsys.readouterr().out
     assert all(name in shown and report.__doc__ for name, report in REPORTS.items())
+
+
+def test_the_documentation_lists_every_report():
+    documented = (Path(__file__).parents[1] / "docs" / "reports.md").read_text()
+    assert [name for name in REPORTS if f"`{name}`" not in documented] == []

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfmargin.queries import streams_sql
+from shelfmargin.sources.store import TableError
 from shelfmargin.sources.tables import read_table
 from shelfmargin.streaming import feeds
 from shelfmargin.streaming.csv_ingest import start_csv_ingest
@@ -119,3 +120,12 @@ def test_csv_files_are_appended_once_whatever_their_column_order(
 def test_a_table_folder_that_spark_would_stream_twice_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="wildcards"):
         feeds.read_table_stream(spark, str(tmp_path / "copy[1]"), "purchases")
+
+
+def test_a_table_and_its_checkpoint_are_only_used_together(spark, warehouse):
+    warehouse.append("streamed", spark.range(1), load="micro-batch-3")
+    orphaned = StreamTarget(warehouse, "absent")
+    Path(orphaned.checkpoint).mkdir(parents=True)
+    for target in (StreamTarget(warehouse, "streamed"), orphaned):
+        with pytest.raises(TableError, match="is gone"):
+            target.prepare(spark.range(1))
