@@ -36,14 +36,14 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's children over to its lowest parent."""
     lowest = _lowest_parents(links).withColumnRenamed("child", "parent")
-    joined = hot_key_join(links, Lookup(lowest, ["parent"]))
+    joined = hot_key_join(links, Lookup(lowest, ["parent"], unique=True))
     return _downward(joined, F.col("child"), F.coalesce("lowest", "parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and its other parents to its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    joined = hot_key_join(links, Lookup(_lowest_parents(links), ["child"]))
+    joined = hot_key_join(links, Lookup(_lowest_parents(links), ["child"], unique=True))
     return _downward(joined, moved, F.col("lowest"))
 
 

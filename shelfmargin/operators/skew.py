@@ -10,14 +10,15 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.numbers import each_from_one_to
 from shelfmargin.scratch import materialize
-from shelfmargin.session import small_frame
+from shelfmargin.session import broadcast_limit, shuffle_partitions, small_frame
+from shelfmargin.sources.files import FileSystem
 
-# A key with fewer rows than this is never worth splitting.
+# A key that makes fewer rows than this is never worth splitting.
 _LEAST_HOT_ROWS = 5_000
 # Salts are hashed to partitions, so they have to be small for their collisions to even out.
 _SALTS_PER_SHARE = 8
@@ -44,30 +45,42 @@ def salted_join(
 
 
 class Lookup(NamedTuple):
-    """A table to join, with its keys; ``how`` is ``"left"`` or ``"inner"``."""
+    """A table to join, with its keys; ``how`` is ``"left"`` or ``"inner"``.
+
+    Two promises make hot keys cheaper to find. ``unique`` says that no key is repeated in the
+    table. ``row_counts`` names a column of such a table that counts the key's rows on the other
+    side.
+    """
 
     table: DataFrame
     keys: list[str]
     how: str = "left"
+    unique: bool = False
+    row_counts: str | None = None
 
-    def is_broadcast(self) -> bool:
-        """Whether Spark's own size check will broadcast the table, so that no key is shuffled."""
-        settings = self.table.sparkSession._jsparkSession.sessionState().conf()
-        size = self.table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return size <= settings.autoBroadcastJoinThreshold()
+    def is_small(self) -> bool:
+        """Whether the table comes from files that together stay under the broadcast limit."""
+        spark = self.table.sparkSession
+        files, room = FileSystem(spark), broadcast_limit(spark)
+        uris = self.table.inputFiles()
+        return bool(uris) and all((room := room - files.size_at(uri)) >= 0 for uri in uris)
 
 
 def hot_key_join(rows: DataFrame, *lookups: Lookup, store: bool = False) -> DataFrame:
-    """Join tables that are too large to repeat: only the hot keys are salted.
+    """Join tables that are too large to repeat, splitting the keys that are hot on either side.
 
     Finding them takes a pass over ``rows``, so rows that are costly to compute ask to ``store``
-    them first. Neither happens where Spark broadcasts the lookups.
+    them first. Neither happens for lookups that are small enough for Spark to broadcast.
     """
-    shuffled = [not lookup.is_broadcast() for lookup in lookups]
-    joined = rows = materialize(rows) if store and any(shuffled) else rows
+    shuffled = [not lookup.is_small() for lookup in lookups]
+    joined = counted = materialize(rows) if store and any(shuffled) else rows
     for lookup, is_shuffled in zip(lookups, shuffled):
-        hot = _hot_keys(rows, lookup.keys) if is_shuffled else None
-        joined = joined.join(*lookup) if hot is None else _join_salting(joined, lookup, hot)
+        hot = _hot_keys(counted, lookup) if is_shuffled else None
+        if hot is None:
+            joined = joined.join(lookup.table, lookup.keys, lookup.how)
+        else:
+            joined = _join_on_grid(joined, lookup, hot)
+        counted = counted if lookup.unique else joined
     return joined
 
 
@@ -76,35 +89,81 @@ def arrange_by_key(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_scatter", _scatter(rows)).orderBy(*keys, "_scatter").drop("_scatter")
 
 
-def _join_salting(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
-    table, keys, how = lookup
-    salts = F.coalesce("_salts", F.lit(1))
-    matches_nothing = reduce(or_, [F.col(key).isNull() for key in keys])
-    salt = F.pmod("_scatter", F.when(matches_nothing, _NULL_KEY_SALTS).otherwise(salts)) + 1
-    salted = rows.withColumn("_scatter", _scatter(rows)).join(F.broadcast(hot), keys, "left")
-    salted = salted.select(*rows.columns, salt.alias("_salt"))
-    repeated = table.join(F.broadcast(hot), keys, "left")
-    repeated = repeated.select(*table.columns, each_from_one_to(salts).alias("_salt"))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+def _join_on_grid(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
+    """Cut both sides of each hot key into slices, and let every two slices meet once."""
+    keys = lookup.keys
 
+    def sliced(side: DataFrame, own: str, other: str) -> DataFrame:
+        slices = F.when(_has_null(keys), _NULL_KEY_SALTS).otherwise(F.col(f"{own}s"))
+        return (
+            side.withColumn("_scatter", _scatter(side))
+            .join(F.broadcast(hot), keys, "left")
+            .fillna(1, [f"{own}s", f"{other}s"])
+            .withColumn(own, F.pmod("_scatter", slices) + 1)
+            .withColumn(other, each_from_one_to(F.col(f"{other}s")))
+            .drop("_scatter", "_row_slices")
+        )
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys that fill over half a shuffle partition, with salts in proportion to their rows.
+    left = sliced(rows, "_row_slice", "_lookup_slice")
+    right = sliced(lookup.table, "_lookup_slice", "_row_slice")
+    right = right.withColumnRenamed("_lookup_slices", "_found")
+    joined = left.join(right, [*keys, "_row_slice", "_lookup_slice"], lookup.how)
+    # A key with several slices has matches, so a row that met an empty one is not unmatched.
+    wanted = F.col("_found").isNotNull() | (F.col("_lookup_slices") == 1)
+    return joined.where(wanted).drop("_row_slice", "_lookup_slice", "_lookup_slices", "_found")
 
-    There cannot be more of them than twice the partitions, whatever the size of the table.
+
+def _hot_keys(rows: DataFrame, lookup: Lookup) -> DataFrame | None:
+    """The keys whose pairs fill over half a shuffle partition, with the slices of each side.
+
+    There cannot be more of them than twice the partitions, whatever the size of the tables.
     """
-    shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(keys).count().where(F.col("count") >= _LEAST_HOT_ROWS)
-    largest = counts.orderBy(F.desc("count")).take(shares)
-    share = rows.count() / shares if largest else 0
+    spark, keys = rows.sparkSession, lookup.keys
+    shares = 2 * shuffle_partitions(spark)
+    counts = _key_counts(rows, lookup)
+    pairs = F.greatest("_rows", F.lit(1.0)) * F.greatest("_matches", F.lit(1.0))
+    whole = Observation()
+    loads = counts.withColumn("_pairs", pairs).observe(whole, F.sum("_pairs").alias("pairs"))
+    largest = loads.where(F.col("_pairs") >= _LEAST_HOT_ROWS).orderBy(F.desc("_pairs")).take(shares)
+    share = whole.get["pairs"] / shares if largest else 0
     hot = [
-        (*key, math.ceil(_SALTS_PER_SHARE * count / share))
-        for *key, count in largest
-        if count > share
+        (*key, *_grid(math.ceil(_SALTS_PER_SHARE * load / share), row_count, match_count))
+        for *key, row_count, match_count, load in largest
+        if load > share
     ]
-    return small_frame(rows.sparkSession, hot, counts.schema).toDF(*keys, "_salts") if hot else None
+    if not hot:
+        return None
+    return small_frame(spark, hot, counts.schema).toDF(*keys, "_row_slices", "_lookup_slices")
+
+
+def _key_counts(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """Each key with its ``_rows`` on the one side and its ``_matches`` in the lookup."""
+    keys = lookup.keys
+    single = F.lit(1).cast("long").alias("_matches")
+    if lookup.row_counts:
+        return lookup.table.select(*keys, F.col(lookup.row_counts).alias("_rows"), single)
+    if lookup.unique:
+        return rows.groupBy(keys).agg(F.count("*").alias("_rows"), single)
+    offered = lookup.table.where(~_has_null(keys)).select(*keys, F.lit(False).alias("_is_row"))
+    both = rows.select(*keys, F.lit(True).alias("_is_row")).unionByName(offered)
+    return both.groupBy(keys).agg(
+        F.count_if("_is_row").alias("_rows"), F.count_if(~F.col("_is_row")).alias("_matches")
+    )
+
+
+def _grid(cells: int, row_count: int, match_count: int) -> tuple[int, int]:
+    """Slices for both sides that give this many cells and repeat the fewest rows."""
+    lookup_slices = round(math.sqrt(cells * match_count / max(row_count, 1)))
+    lookup_slices = max(1, min(lookup_slices, cells, match_count))
+    return math.ceil(cells / lookup_slices), lookup_slices
+
+
+def _has_null(keys: Sequence[str]) -> Column:
+    return reduce(or_, [F.col(key).isNull() for key in keys])
 
 
 def _scatter(rows: DataFrame) -> Column:
     """A hash that also tells apart equal rows, if they come from different partitions."""
-    return F.xxhash64(rows["*"], F.spark_partition_id())
+    hashable = not any("map<" in kind or "variant" in kind for _, kind in rows.dtypes)
+    values = rows["*"] if hashable else F.struct(rows["*"]).cast("string")
+    return F.xxhash64(values, F.spark_partition_id())

@@ -37,8 +37,8 @@ SUMMARY_COLUMNS = SUMMARY_SCHEMA.names[: SUMMARY_SCHEMA.names.index("gross_profi
 
 def attach_freight(rows: DataFrame, freight: DataFrame) -> DataFrame:
     """Complete summary rows with their vendor's freight."""
-    details = ["brand", *PURCHASE_LABELS, "purchase_price"]
-    return salted_join(rows, freight, ["vendor_number"], spread_by=details).select(SUMMARY_COLUMNS)
+    joined = salted_join(rows, freight, ["vendor_number"], spread_by=rows.columns)
+    return joined.select(SUMMARY_COLUMNS)
 
 
 def listed_summary(totals: Totals) -> DataFrame:
@@ -79,7 +79,8 @@ def priced_summary(sources: Sources) -> DataFrame:
     """The uncleaned priced variant. A brand's sales repeat in full for each price paid."""
     paid = paid_totals(sources.purchases, PURCHASE_LABELS)
     sold = sales_totals(with_vendor_number(sources.retail_sales), SUMMARY_KEY)
-    rows = priced_purchase_totals(paid, sources.purchase_prices, Lookup(sold, SUMMARY_KEY))
+    sales = Lookup(sold, SUMMARY_KEY, unique=True)
+    rows = priced_purchase_totals(paid, sources.purchase_prices, sales)
     return attach_freight(rows, freight_totals(sources.vendor_invoice))
 
 

@@ -25,13 +25,13 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet and that every executor can reach."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate results of a block when it ends, for jobs that store their own."""
-    with FileSystem(spark).temporary_subfolder(_application_folder(spark)) as folder:
+    with FileSystem(spark).temporary_subfolder(application_folder(spark)) as folder:
         token = _scope_folder.set(folder)
         try:
             yield
@@ -57,7 +57,8 @@ def materialize_measuring(
     return stored, observation.get
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The shared folder that lasts as long as the application."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared and not is_local(spark):

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,11 @@ class FileSystem:
         system, location = self._locate(path)
         return system.makeQualified(location).toUri().toString()
 
+    def size_at(self, uri: str) -> int:
+        """The bytes of the file with this percent-encoded URI."""
+        system, location = self._locate(unquote(uri))
+        return system.getFileStatus(location).getLen()
+
     def list(self, folder: str) -> list[Entry]:
         """The folder's entries by name, hidden and empty ones included."""
         system, location = self._locate(folder)
@@ -95,10 +101,13 @@ class FileSystem:
             raise OSError(f"Could not move {source} to {target}")
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file; an existing one is refused."""
         system, location = self._locate(path)
         with closing(system.create(location, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_text(self, path: str) -> str:
         return b"".join(self.read_chunks(path)).decode()

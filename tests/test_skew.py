@@ -19,6 +19,7 @@ from shelfmargin.queries import (
     summary,
     summary_sql,
 )
+from shelfmargin.scratch import materialize
 from shelfmargin.session import small_frame
 from shelfmargin.sources.tables import Sources
 from tests.support import (
@@ -55,11 +56,35 @@ def test_hot_keys_and_equal_rows_are_spread(spark, how):
         assert largest_share(joined) < 0.3 < largest_share(rows.join(lookup, "key", how))
 
 
-def test_a_lookup_counts_as_broadcast_only_if_spark_finds_it_small(spark):
-    small, large = spark.range(10), spark.range(10**15)
-    assert Lookup(small, ["id"]).is_broadcast()
-    assert not Lookup(large, ["id"]).is_broadcast()
-    assert not Lookup(large.join(large, "id"), ["id"]).is_broadcast()
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(("hot_rows", "hot_matches"), [(1, 20_000), (150, 150), (0, 20_000)])
+def test_a_key_that_is_hot_in_the_lookup_or_in_the_product_is_spread(
+    spark, how, hot_rows, hot_matches
+):
+    rows = spark.range(-hot_rows, 300).selectExpr("nullif(greatest(id, -1), 7) AS key", "id AS a")
+    lookup = spark.range(-hot_matches, 200).selectExpr("greatest(id, -1) AS key", "id AS b")
+    with settings(spark, NO_BROADCASTS):
+        joined = hot_key_join(rows, Lookup(lookup, ["key"], how))
+        assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
+        assert largest_share(joined) < 0.3
+
+
+def test_equal_rows_of_a_hot_lookup_leave_no_row_unmatched(spark):
+    rows = spark.range(2).selectExpr("id AS key", "map(id, id) AS extra")
+    lookup = spark.range(6000, numPartitions=1).selectExpr("0L AS key", "1 AS found")
+    with settings(spark, NO_BROADCASTS):
+        joined = hot_key_join(rows, Lookup(lookup, ["key"]))
+        counts = joined.groupBy("key", "found").count().collect()
+    assert sorted(counts) == [(0, 1, 6000), (1, None, 1)]
+
+
+def test_a_lookup_is_small_only_if_its_files_are(spark):
+    stored = Lookup(materialize(spark.range(10_000)), ["id"])
+    assert stored.is_small()
+    assert not Lookup(spark.range(10**15), ["id"]).is_small()
+    for limit in ("2k", "-1"):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert not stored.is_small()
 
 
 def test_a_salted_join_spreads_a_hot_key(spark):
@@ -117,6 +142,32 @@ def test_the_rows_of_a_key_with_very_many_descriptions_are_spread(spark, tmp_pat
             assert largest_share(rows) < 0.3
 
 
+@pytest.mark.parametrize(("prices", "spellings"), [(10_000, 1), (1, 10_000)])
+def test_the_pairs_of_a_key_with_very_many_prices_or_spellings_are_spread(
+    spark, tmp_path, prices, spellings
+):
+    key = {"vendor_number": 1, "brand": 1, "purchase_price": 1}
+    folder = write_sources(
+        tmp_path,
+        purchases=[{**key, "description": str(n)} for n in range(100)],
+        purchase_prices=[{**key, "price": n} for n in range(prices)],
+        retail_sales=[
+            {"vendor_no": 1, "brand": 1, "vendor_name": str(n), "sales_quantity": n}
+            for n in range(spellings)
+        ],
+    )
+    sources = Sources.from_folder(spark, folder)
+    parts = totals.Totals.of(sources)
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": 16}):
+        sold = Lookup(parts.sold.drop("vendor_name"), ["vendor_number", "brand"])
+        listed = totals.listed_purchase_totals(parts.purchased, parts.listed, sold)
+        assert listed.count() == 1_000_000 and largest_share(listed) < 0.3
+        if prices > 1:
+            paid = totals.paid_totals(sources.purchases, totals.PURCHASE_LABELS)
+            by_brand = totals.priced_purchase_totals(paid, sources.purchase_prices)
+            assert by_brand.count() == 1_000_000 and largest_share(by_brand) < 0.3
+
+
 @pytest.mark.parametrize(
     ("report", "sql"),
     [
@@ -130,8 +181,9 @@ def test_the_rows_of_a_key_with_very_many_descriptions_are_spread(spark, tmp_pat
 def test_results_stay_the_same_when_every_key_is_salted(
     spark, odd_folder, monkeypatch, report, sql
 ):
-    def every_key(rows, keys):
-        return rows.select(keys).distinct().withColumn("_salts", F.lit(3))
+    def every_key(rows, lookup):
+        keys = lookup.table.select(lookup.keys).distinct()
+        return keys.withColumns({"_row_slices": F.lit(3), "_lookup_slices": F.lit(2)})
 
     monkeypatch.setattr(skew, "_hot_keys", every_key)
     with settings(spark, NO_BROADCASTS):
