@@ -29,7 +29,7 @@ def data_folder(name: str) -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in [*SOURCE_SCHEMAS, "csv_files", "csv_records"]:
+    for table in [*SOURCE_SCHEMAS, "csv_files", "csv_records", "pages"]:
         path = Path(folder) / f"{table}.parquet"
         if path.exists():
             connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
