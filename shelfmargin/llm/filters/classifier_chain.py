@@ -5,7 +5,7 @@ Each model sees the terms and the probabilities of the categories before it (Rea
 predicted out of fold, so that a later model trusts an earlier one only as far as it deserves on
 documents it has not seen.
 
-No weight is negative. Harmless words therefore never outweigh abuse, however many there are.
+No weight is negative, so there are no friendly words with which abuse could be offset.
 """
 
 from dataclasses import dataclass
@@ -16,18 +16,19 @@ import numpy as np
 _STEPS = 120
 
 
-class Occurrences(NamedTuple):
-    """A sparse matrix of ones: document ``rows[i]`` contains term ``columns[i]``."""
+class Features(NamedTuple):
+    """A sparse matrix: in document ``rows[i]``, term ``columns[i]`` has ``values[i]``."""
 
     rows: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
     shape: tuple[int, int]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns], self.shape[0])
+        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
-    def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, values[self.rows], self.shape[1])
+    def transposed_times(self, factors: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * factors[self.rows], self.shape[1])
 
 
 class Link(NamedTuple):
@@ -37,7 +38,7 @@ class Link(NamedTuple):
     earlier_weights: np.ndarray
     term_weights: np.ndarray
 
-    def probabilities(self, terms: Occurrences, earlier: np.ndarray) -> np.ndarray:
+    def probabilities(self, terms: Features, earlier: np.ndarray) -> np.ndarray:
         score = self.bias + earlier @ self.earlier_weights + terms.times(self.term_weights)
         return 0.5 + 0.5 * np.tanh(score / 2)
 
@@ -49,7 +50,7 @@ class Chain:
     links: tuple[Link, ...]
 
     @classmethod
-    def fit(cls, terms: Occurrences, labels: np.ndarray, folds: int, penalty: float) -> "Chain":
+    def fit(cls, terms: Features, labels: np.ndarray, folds: int, penalty: float) -> "Chain":
         """``labels`` has a column of 0, 1 or NaN (unknown) for each category."""
         fold_of = np.arange(len(labels)) % folds
         out_of_fold = np.zeros(labels.shape)
@@ -64,7 +65,7 @@ class Chain:
                 out_of_fold[held_out, place] = link.probabilities(terms, earlier)[held_out]
         return cls(tuple(links))
 
-    def probabilities(self, terms: Occurrences) -> np.ndarray:
+    def probabilities(self, terms: Features) -> np.ndarray:
         """One row per document and one column per category."""
         found = np.zeros((terms.shape[0], len(self.links)))
         for place, link in enumerate(self.links):
@@ -73,7 +74,7 @@ class Chain:
 
 
 def _fit_link(
-    terms: Occurrences, earlier: np.ndarray, label: np.ndarray, used: np.ndarray, penalty: float
+    terms: Features, earlier: np.ndarray, label: np.ndarray, used: np.ndarray, penalty: float
 ) -> Link:
     """Minimise log loss under an elastic-net penalty by resilient propagation.
 

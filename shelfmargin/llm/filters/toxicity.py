@@ -4,7 +4,6 @@ Spark draws a bounded sample of the labelled documents and picks the terms that
 the labels. The chain is fitted on that small matrix, and then scores the corpus without a shuffle.
 """
 
-import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from shelfmargin.llm.base.rows import doc_id, unwrap, whole_text, wrap
 from shelfmargin.llm.base.steps import store, store_measuring
-from shelfmargin.llm.base.tasks import Batches, in_slices, map_batches, run_starts
-from shelfmargin.llm.base.texts import ASCII_SPACES, Texts, owners
-from shelfmargin.llm.filters.classifier_chain import Chain, Occurrences
+from shelfmargin.llm.base.tasks import Batches, in_slices, map_batches
+from shelfmargin.llm.filters.classifier_chain import Chain, Features
+from shelfmargin.llm.filters.terms import Terms
 
 # Everyday English words that mark a kind of abuse. They only sort documents that are already
 # labelled toxic into categories; what makes a document toxic is learned from the labels.
@@ -29,12 +28,9 @@ CATEGORY_SEEDS = {
     "contempt": "disgusting filth garbage pathetic scum trash vermin worthless",
 }
 
-_SEPARATORS = ASCII_SPACES + string.punctuation.encode()
-_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
-_TERM_BITS = 44
 _SLICE_BYTES = 2**20
-# Documents that agree in this many of their lowest term hashes count as copies in training.
-_SKETCH_TERMS = 4
+# Documents that agree in this many of their lowest word hashes count as copies in training.
+_SKETCH_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -47,7 +43,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per category."""
-        return self.chain.probabilities(_occurrences(_distinct_terms(texts), self.terms))
+        return self.chain.probabilities(Terms.of(texts).features(self.terms))
 
 
 def train_toxicity(
@@ -56,7 +52,7 @@ def train_toxicity(
     categories: Sequence[str] = ("toxic",),
     seeds: Mapping[str, str] | None = None,
     max_rows: int = 20_000,
-    max_terms: int = 1024,
+    max_terms: int = 512,
     folds: int = 3,
     penalty: float = 0.2,
 ) -> ToxicityModel:
@@ -84,15 +80,11 @@ def train_toxicity(
     )
     texts = documents.select(doc_id(), whole_text()).join(F.broadcast(store(chosen)), "doc_id")
     sample, found = store_measuring(
-        _without_copies(_with_terms(texts)),
-        rows=F.count("*"),
-        positives=F.count_if(F.array_max("labels") == 1),
+        _without_copies(texts), rows=F.count("*"), positives=F.count_if("is_positive")
     )
     terms = _telling_terms(sample, found["rows"], found["positives"], max_terms)
-    seeded = [_seeded_label(words) for words in seeds.values()]
-    sample = sample.withColumn("labels", F.concat(F.array(seeded).cast("array<double>"), "labels"))
-    known, label_matrix = _collect_matrix(sample, terms, len(seeds) + len(categories))
-    chain = Chain.fit(known, label_matrix, folds, penalty)
+    features, label_matrix = _training_matrix(sample, terms, list(seeds.values()), len(categories))
+    chain = Chain.fit(features, label_matrix, folds, penalty)
     return ToxicityModel((*seeds, *categories), terms, chain)
 
 
@@ -128,75 +120,65 @@ def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_batches(wrapped, score, StructType([*wrapped.schema, *scores]))
 
 
-def _distinct_terms(texts: pa.Array) -> pa.ListArray:
-    """For each text, the sorted hashes of its different words in lower case."""
-    plain = Texts.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
-    words = plain.words(_SEPARATORS)
-    hashes = (plain.word_hashes(words) >> (64 - _TERM_BITS)).view(np.int64)
-    pairs = np.sort(owners(words.offsets) << _TERM_BITS | hashes)
-    pairs = pairs[run_starts(pairs)]
-    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << _TERM_BITS)
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), pairs & (2**_TERM_BITS - 1))
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """One text per id and per set of near copies, whose ordinary words would else look telling."""
 
-
-def _occurrences(term_lists: pa.ListArray, terms: np.ndarray) -> Occurrences:
-    columns = pc.index_in(term_lists.flatten(), pa.array(terms))
-    rows = pc.list_parent_indices(term_lists).filter(columns.is_valid())
-    shape = (len(term_lists), len(terms))
-    return Occurrences(rows.to_numpy(), columns.drop_null().to_numpy().astype(np.int64), shape)
-
-
-def _with_terms(texts: DataFrame) -> DataFrame:
-    """The labels and terms of each id; of several texts under one id, one stands for all."""
-
-    def read(batches: Batches) -> Iterator[list]:
+    def sketch(batches: Batches) -> Iterator[list]:
         for batch in in_slices(batches, "text", _SLICE_BYTES):
-            yield [batch["doc_id"], batch["labels"], _distinct_terms(batch["text"])]
+            rows, hashes = Terms.of(batch["text"], with_stems=False).distinct()
+            lowest = np.arange(len(rows)) - np.searchsorted(rows, rows) < _SKETCH_WORDS
+            sums = np.bincount(rows[lowest], hashes[lowest], len(batch))
+            yield [sums.astype(np.int64), batch["labels"], batch["text"]]
 
-    rows = map_batches(texts, read, "doc_id long, labels array<double>, terms array<long>")
-    worded = rows.where(F.size("terms") > 0)
-    return worded.groupBy("doc_id", "labels").agg(F.min("terms").alias("terms"))
-
-
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """One of each set of near copies, whose ordinary words would otherwise look telling."""
-    sketch = F.xxhash64(F.slice("terms", 1, _SKETCH_TERMS), F.col("labels").cast("string"))
-    return sample.groupBy(sketch.alias("sketch"), "labels").agg(F.min("terms").alias("terms"))
+    one_text = F.max("text").alias("text")
+    named = texts.groupBy("doc_id", "labels").agg(one_text)
+    sketched = map_batches(named, sketch, "sketch long, labels array<double>, text string")
+    distinct = sketched.where(F.col("sketch") > 0).groupBy("sketch", "labels").agg(one_text)
+    key = F.xxhash64("sketch", F.col("labels").cast("string"))
+    return distinct.withColumns({"sketch": key, "is_positive": F.array_max("labels") == 1})
 
 
 def _telling_terms(sample: DataFrame, rows: int, positives: int, max_terms: int) -> np.ndarray:
     """The terms that are most over-represented in toxic documents, by the chi-squared statistic."""
-    share = positives / max(rows, 1)
+
+    def count(batches: Batches) -> Iterator[list]:
+        for batch in in_slices(batches, "text", _SLICE_BYTES):
+            texts, hashes = Terms.of(batch["text"]).distinct()
+            is_positive = batch["is_positive"].to_numpy(zero_copy_only=False)[texts]
+            for label in (False, True):
+                terms, counts = np.unique(hashes[is_positive == label], return_counts=True)
+                yield [terms, counts, counts * label]
+
     counts = (
-        sample.select(F.explode("terms").alias("term"), (F.array_max("labels") == 1).alias("toxic"))
+        map_batches(sample, count, "term long, rows long, positives long")
         .groupBy("term")
-        .agg(F.count("*").alias("rows"), F.count_if("toxic").alias("positives"))
+        .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
     )
-    excess = F.col("positives") - share * F.col("rows")
+    excess = F.col("positives") - F.col("rows") * (positives / max(rows, 1))
     strength = excess * excess / (F.col("rows") * (rows + 1 - F.col("rows")))
     best = counts.where((excess > 0) & (F.col("positives") > 1)).orderBy(strength.desc(), "term")
     return np.sort(np.array([row.term for row in best.take(max_terms)], np.int64))
 
 
-def _seeded_label(words: str) -> Column:
-    hashes = _distinct_terms(pa.array([words]))[0].as_py()
-    has_seed = F.arrays_overlap("terms", F.lit(hashes).cast("array<long>"))
-    return F.element_at("labels", -1) * has_seed.cast("int")
-
+def _training_matrix(
+    sample: DataFrame, terms: np.ndarray, seeds: list[str], given_labels: int
+) -> tuple[Features, np.ndarray]:
+    """Fetch the sample's values of the chosen terms, and its seeded and given labels."""
+    seed_hashes = [Terms.of(pa.array([words]), with_stems=False).hashes for words in seeds]
 
-def _collect_matrix(
-    sample: DataFrame, terms: np.ndarray, label_count: int
-) -> tuple[Occurrences, np.ndarray]:
-    """Fetch the sample's labels and, of its words, only the chosen terms."""
-
-    def narrow(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            rows, columns, _ = _occurrences(batch["terms"], terms)
+    def describe(batches: Batches) -> Iterator[list]:
+        for batch in in_slices(batches, "text", _SLICE_BYTES):
+            found, given = Terms.of(batch["text"]), np.array(batch["labels"].to_pylist(), float)
+            has_seed = [found.features(seed).times(np.ones(len(seed))) > 0 for seed in seed_hashes]
+            labels = np.column_stack([*(has * given[:, -1] for has in has_seed), given])
+            rows, *entries, _ = found.features(terms)
             offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-            kept = pa.ListArray.from_arrays(offsets, terms[columns])
-            yield [batch["sketch"], batch["labels"], kept]
-
-    schema = "sketch long, labels array<double>, terms array<long>"
-    table = map_batches(sample, narrow, schema).toArrow().sort_by("sketch")
-    labels = np.array(table["labels"].to_pylist(), float).reshape(-1, label_count)
-    return _occurrences(table["terms"].combine_chunks(), terms), labels
+            lists = [pa.ListArray.from_arrays(offsets, values) for values in entries]
+            yield [batch["sketch"], labels.tolist(), *lists]
+
+    schema = "sketch long, labels array<double>, columns array<int>, values array<double>"
+    table = map_batches(sample, describe, schema).toArrow().sort_by("sketch")
+    labels, columns, values = (pc.list_flatten(lists).to_numpy() for lists in table.columns[1:])
+    rows = pc.list_parent_indices(table["columns"]).to_numpy()
+    features = Features(rows, columns.astype(np.int64), values, (len(table), len(terms)))
+    return features, labels.reshape(-1, len(seeds) + given_labels)
