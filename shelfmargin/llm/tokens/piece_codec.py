@@ -135,10 +135,14 @@ class PieceCodec:
         return starts
 
     def _prefix_length(self, ids: np.ndarray) -> int:
-        """1 if the text begins with a marker that encoding would have put there, else 0."""
-        pieces = (self._model.pieces[number] for number in ids)
-        first = next((piece.text for piece in pieces if piece.kind != Kind.CONTROL), "")
-        return int(self._model.dummy_prefix and first.startswith(MARKER))
+        """How many markers at the start of a text stand for no space of its own."""
+        model, length = self._model, 0
+        pieces = (model.pieces[number] for number in ids)
+        for text in (piece.text for piece in pieces if piece.kind != Kind.CONTROL):
+            length += text.startswith(MARKER) and (model.dummy_prefix or model.squeeze_spaces)
+            if text != MARKER or not model.squeeze_spaces:
+                break
+        return length
 
 
 @lru_cache(maxsize=1)

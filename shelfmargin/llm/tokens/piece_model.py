@@ -79,8 +79,9 @@ class PieceModel:
             steps.append(normalizers.Prepend(MARKER))
         tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
         restoring = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
-        unprefix = decoders.Strip(" ", left=int(self.dummy_prefix))
-        tokenizer.decoder = decoders.Sequence([*restoring, unprefix])
+        if self.squeeze_spaces or self.dummy_prefix:
+            restoring.append(decoders.Replace(Regex(r"\A +" if self.squeeze_spaces else r"\A "), ""))
+        tokenizer.decoder = decoders.Sequence(restoring)
         return tokenizer
 
     def surfaces(self) -> list[bytes]:
