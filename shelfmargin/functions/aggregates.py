@@ -5,7 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.numbers import UNITS_PER_DOLLAR, count_or_zero, money_or_zero
+from shelfmargin.functions.numbers import (
+    UNITS_PER_DOLLAR,
+    count_or_zero,
+    money_or_zero,
+    whole_quotient,
+)
 from shelfmargin.schemas import MONEY_SUM
 
 
@@ -41,6 +46,14 @@ def mean(value: Column) -> Column:
     return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
+def mean_of_longs(value: Column) -> Column:
+    """:func:`mean` of 64-bit integers, summed in three parts so that none can overflow."""
+    base = 2**21
+    parts = [value % base, whole_quotient(value, base) % base, whole_quotient(value, base**2)]
+    total = sum(F.sum(part).cast("decimal(20,0)") * base**place for place, part in enumerate(parts))
+    return F.try_divide(total.cast("double"), F.count(value))
+
+
 def varies(value: Column | str) -> Column:
     """Whether the values differ, which a computed variance cannot tell exactly."""
     return F.min(value) < F.max(value)

@@ -25,22 +25,28 @@ def density_curve(series: Series, points: int = 200, bins: int = 30) -> DataFram
 
     A constant series has no curve.
     """
-    value, width, bandwidth = F.col("value"), F.col("width"), F.col("bandwidth")
-    shapes = series.summarize(
-        start=F.min(value),
-        width=(F.max(value) - F.min(value)).cast("double"),
-        bandwidth=F.stddev_samp(value) * F.pow(F.count(value), -0.2),
+    least, width, bandwidth = F.col("least"), F.col("width"), F.col("bandwidth")
+
+    def above_least(value: Column) -> Column:
+        wide = series.exact(value) - series.exact(least)
+        return F.coalesce(F.try_subtract(value, least).cast("double"), wide.cast("double"))
+
+    shapes = series.spreads.select(
+        "series",
+        least,
+        above_least(F.col("greatest")).alias("width"),
+        (F.col("deviation") * F.pow("count", -0.2)).alias("bandwidth"),
     ).where((width > 0) & (bandwidth > 0))
 
     spacing = width / (points - 1)
     in_bandwidths = series.alongside(shapes).select(
         "series",
         (spacing / bandwidth).alias("spacing"),
-        ((value - F.col("start")).cast("double") / bandwidth).alias("position"),
+        (above_least(F.col("value")) / bandwidth).alias("position"),
     )
     sums = _kernel_sums(_cell_moments(in_bandwidths), points)
 
-    x = F.col("start").cast("double") + (F.col("point_number") - 1) * spacing
+    x = series.amount(least.cast("double") + (F.col("point_number") - 1) * spacing)
     density = F.coalesce("kernel_sum", F.lit(0.0)) / (bandwidth * math.sqrt(math.tau))
     every_point = shapes.withColumn("point_number", each_from_one_to(points))
     return series.named(

@@ -5,9 +5,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmargin.functions.aggregates import aliased, mean, sample_variance
+from shelfmargin.functions.aggregates import aliased, mean, mean_of_longs, sample_variance
 from shelfmargin.functions.numbers import count_or_zero, each_from_one_to, whole_quotient
-from shelfmargin.operators.quantiles import QUARTILES, exact_quantiles
+from shelfmargin.operators.quantiles import QUARTILES
 from shelfmargin.operators.series import Series
 
 WHISKER_REACH = Decimal("1.5")
@@ -18,22 +18,22 @@ _FENCE_TOLERANCE = 1e-14
 
 def describe(series: Series) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of every series."""
-    value = F.col("value").cast("double")
-    moments = series.summarize(
-        mean=mean(F.col("value")),
-        std=F.sqrt(sample_variance(value)),
-        min_value=F.min(value),
-        max_value=F.max(value),
-    )
-    quartiles = exact_quantiles(series.values, "value", QUARTILES, by=["series"])
+    value = F.col("value")
+    figures = {
+        "mean": mean_of_longs(value) if series.is_whole else mean(value),
+        "std": F.sqrt(sample_variance(value)),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+    }
+    moments = series.summarize(**{name: series.amount(figures[name]) for name in figures})
     rows = (
         series.numbers()
         .join(F.broadcast(moments), "series", "left")
-        .join(F.broadcast(quartiles), "series", "left")
+        .join(F.broadcast(series.quartiles), "series", "left")
         .fillna({"value_count": 0})
     )
     return series.named(
-        rows, "value_count", "mean", "std", "min_value", *_quartile_values(), "max_value"
+        rows, "value_count", "mean", "std", "min_value", *_quartile_values(series), "max_value"
     )
 
 
@@ -43,21 +43,25 @@ def histogram(series: Series, bins: int = 30) -> DataFrame:
     A bin includes its lower edge, and the last one the maximum too. The range of a constant
     series is widened by 0.5 each way.
     """
-    least, greatest = F.min("value"), F.max("value")
-    margin = F.when(least == greatest, F.lit(Decimal("0.5"))).otherwise(0)
-    ranges = series.summarize(start=least - margin, width=greatest - least + 2 * margin)
-
-    offset, width = (F.col("value") - F.col("start")) * bins, F.col("width")
+    value, least, greatest = F.col("value"), F.col("least"), F.col("greatest")
+    start = series.exact(least)
+    offset, width = (series.exact(value) - start) * bins, series.exact(greatest) - start
     position = whole_quotient(offset, width) if series.is_exact else F.floor(offset / width)
-    number = F.least(position + 1, F.lit(bins)).cast("int")
-    counts = series.alongside(ranges).groupBy("series", number.alias("bin_number")).count()
+    if series.is_whole:
+        fits_64_bits = (least > -(2**62 // bins)) & (greatest < 2**62 // bins)
+        narrow = whole_quotient((value - least) * bins, greatest - least)
+        position = F.when(fits_64_bits, narrow).otherwise(position)
+    is_constant = least == greatest
+    number = F.least(F.when(is_constant, bins // 2).otherwise(position) + 1, F.lit(bins))
+    counts = series.alongside(series.spreads).groupBy("series", number.cast("int").alias("bin_number"))
 
     def edge(index: Column) -> Column:
-        return (F.col("start") * bins + index * width).cast("double") / bins
+        widening = F.when(is_constant, index / bins - 0.5).otherwise(0)
+        return series.amount(start * bins + index * width) / bins + widening
 
-    every_bin = ranges.withColumn("bin_number", each_from_one_to(bins))
+    every_bin = series.spreads.drop("count").withColumn("bin_number", each_from_one_to(bins))
     return series.named(
-        every_bin.join(F.broadcast(counts), ["series", "bin_number"], "left"),
+        every_bin.join(F.broadcast(counts.count()), ["series", "bin_number"], "left"),
         "bin_number",
         edge(F.col("bin_number") - 1).alias("bin_low"),
         edge(F.col("bin_number")).alias("bin_high"),
@@ -68,11 +72,11 @@ def histogram(series: Series, bins: int = 30) -> DataFrame:
 def box_stats(series: Series) -> DataFrame:
     """Quartiles, whiskers and outlier counts per series. A value on a fence is inside."""
     side = F.col("side")
-    inside = F.when(side.isNull(), F.col("value").cast("double"))
+    inside = F.when(side.isNull(), F.col("value"))
     figures = {
         **{name: F.max(name) for name in QUARTILES},
-        "whisker_low": F.min(inside),
-        "whisker_high": F.max(inside),
+        "whisker_low": series.amount(F.min(inside)),
+        "whisker_high": series.amount(F.max(inside)),
         "low_outliers": F.count_if(side == "low"),
         "high_outliers": F.count_if(side == "high"),
     }
@@ -85,9 +89,9 @@ def outliers(series: Series) -> DataFrame:
     return series.named(
         _against_fences(series).where(F.col("side").isNotNull()),
         *series.values.drop("series", "value").columns,
-        F.col("value").cast("double").alias("outlier_value"),
+        series.amount(F.col("value")).alias("outlier_value"),
         "side",
-        fence.cast("double").alias("fence"),
+        fence.alias("fence"),
     )
 
 
@@ -98,23 +102,29 @@ def _against_fences(series: Series) -> DataFrame:
         found = F.col(name)
         if not series.is_exact:
             return found["value"]
-        fraction = found["fraction"].cast("decimal(2,2)")
-        return found["lower"] + (found["upper"] - found["lower"]) * fraction
+        lower, upper = series.exact(found["lower"]), series.exact(found["upper"])
+        return lower + (upper - lower) * found["fraction"].cast("decimal(2,2)")
 
     q1, q3 = quartile("q1"), quartile("q3")
     reach = (q3 - q1) * F.lit(WHISKER_REACH)
     if not series.is_exact:
         reach += (F.abs(q1) + F.abs(q3)) * _FENCE_TOLERANCE
-    fences = exact_quantiles(series.values, "value", QUARTILES, by=["series"]).select(
+    lowest, highest = q1 - reach, q3 + reach
+    if series.is_whole:
+        # A fence beyond 64 bits becomes null, and rightly has no value outside it.
+        lowest, highest = F.ceil(lowest).try_cast("long"), F.floor(highest).try_cast("long")
+    fences = series.quartiles.select(
         "series",
-        *_quartile_values(),
-        (q1 - reach).alias("lower_fence"),
-        (q3 + reach).alias("upper_fence"),
+        *_quartile_values(series),
+        series.amount(q1 - reach).alias("lower_fence"),
+        series.amount(q3 + reach).alias("upper_fence"),
+        lowest.alias("lowest"),
+        highest.alias("highest"),
     )
     value = F.col("value")
-    side = F.when(value < F.col("lower_fence"), "low").when(value > F.col("upper_fence"), "high")
+    side = F.when(value < F.col("lowest"), "low").when(value > F.col("highest"), "high")
     return series.alongside(fences).withColumn("side", side)
 
 
-def _quartile_values() -> list[Column]:
-    return [F.col(name)["value"].alias(name) for name in QUARTILES]
+def _quartile_values(series: Series) -> list[Column]:
+    return [series.amount(F.col(name)["value"]).alias(name) for name in QUARTILES]

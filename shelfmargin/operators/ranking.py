@@ -52,6 +52,7 @@ def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a larger value; nulls come last and ties share a rank.
 
     Tied rows may run on over several ranges, so that a frequent value is no burden on one task.
+    The ranges are the result's partitions, so it is in rank order without another shuffle.
     """
     descending = F.col(column).desc_nulls_last()
     ranged, range_count = _cut_into_ranges(rows, [descending, F.xxhash64(*rows.columns)])
@@ -73,7 +74,8 @@ def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     continues_tie = F.col(column).eqNullSafe(F.col("_value_ahead"))
     tied = F.when(continues_tie, F.col("_ties_ahead")).otherwise(0)
     rank = F.col("_ahead") - tied + F.rank().over(Window.partitionBy("_range").orderBy(descending))
-    return _by_range(ranged, range_count, offsets).select(*rows.columns, rank.alias(name))
+    ranked = _by_range(ranged, range_count, offsets).withColumn(name, rank)
+    return ranked.sortWithinPartitions("_range", descending).select(*rows.columns, name)
 
 
 def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:

@@ -2,14 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from shelfmargin.functions.aggregates import aliased
 from shelfmargin.functions.numbers import finite_in
+from shelfmargin.operators.quantiles import QUARTILES, exact_quantiles
+from shelfmargin.session import small_frame
+
+# A double holds every number with this many digits exactly.
+_DOUBLE_DIGITS = 15
 
 
 @dataclass(frozen=True)
@@ -17,12 +23,16 @@ class Series:
     """A fixed list of value series: ``values`` has each ``value`` with its ``series`` number.
 
     The caller's arguments set the number of series and the data does not, so a table with one
-    row per series can always be broadcast. Values stay exact decimals unless a column is a
-    float. Nulls, NaN and infinities are left out.
+    row per series can always be broadcast. Nulls, NaN and infinities are left out.
+
+    Values stay exact unless a column is a float. Where all columns allow it they are 64-bit counts
+    of their last decimal place, which Spark computes with far faster than with wide decimals; a
+    series' entry in ``units`` says how many of those make 1.
     """
 
     values: DataFrame
     labels: Mapping[str, list[str]]
+    units: list[int]
 
     @classmethod
     def of(
@@ -37,8 +47,9 @@ class Series:
 
         Most operators read the rows more than once, so they should come from a stored table.
         """
+        numbers, units = _numbers(rows, columns)
         labels = {"column_name": list(columns)}
-        first_series = F.lit(0)
+        rows, first_series = rows.withColumn("_numbers", F.array(numbers)), F.lit(0)
         if subsets is not None:
             labels = {
                 subset_label: [subset for subset, _ in product(subsets, columns)],
@@ -46,18 +57,42 @@ class Series:
             }
             memberships = F.posexplode(F.array(*subsets.values())).alias("_subset", "_belongs")
             rows = rows.select("*", memberships).where("_belongs")
-            first_series = F.col("_subset") * len(columns)
+            first_series, units = F.col("_subset") * len(columns), units * len(subsets)
 
-        numbers = F.posexplode(F.array([_number(rows, name) for name in columns]))
-        values = rows.select(numbers.alias("_column", "value"), first_series.alias("_first"), *keep)
+        each = F.posexplode_outer("_numbers").alias("_column", "value")
+        values = rows.select(each, first_series.alias("_first"), *keep)
         value = finite_in(values, "value").alias("value")
         values = values.select(F.expr("_first + _column AS series"), value, *keep)
-        return cls(values.dropna(subset="value"), labels)
+        return cls(values.dropna(subset="value"), labels, units)
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether the values are 64-bit counts of units."""
+        return isinstance(self.values.schema["value"].dataType, IntegralType)
 
     @property
     def is_exact(self) -> bool:
-        """Whether the values are decimals, so that edges and fences are judged without rounding."""
-        return isinstance(self.values.schema["value"].dataType, DecimalType)
+        """Whether edges and fences can be judged without rounding."""
+        return self.is_whole or isinstance(self.values.schema["value"].dataType, DecimalType)
+
+    @cached_property
+    def quartiles(self) -> DataFrame:
+        """The exact quartiles of each series that has values, found once for all who need them."""
+        return _fetched(exact_quantiles(self.values, "value", QUARTILES, by=["series"]))
+
+    @cached_property
+    def spreads(self) -> DataFrame:
+        """Likewise its ``count``, its ``least`` and ``greatest`` value, and their ``deviation``."""
+        figures = {"count": F.count, "least": F.min, "greatest": F.max, "deviation": F.stddev_samp}
+        return _fetched(self.summarize(**{name: of("value") for name, of in figures.items()}))
+
+    def exact(self, value: Column) -> Column:
+        """A value in a type in which sums and differences cannot overflow."""
+        return value.cast("decimal(20,0)") if self.is_whole else value
+
+    def amount(self, value: Column) -> Column:
+        """A value of the row's series as a double, on the scale of its column."""
+        return value.cast("double") / F.lit(self.units)[F.col("series")]
 
     def numbers(self) -> DataFrame:
         """One row per series, even if it has no values."""
@@ -78,6 +113,21 @@ class Series:
         return rows.select(*aliased(names), *columns)
 
 
-def _number(rows: DataFrame, name: str) -> Column:
-    is_integer = isinstance(rows.schema[name].dataType, IntegralType)
-    return F.col(name).cast("decimal(19,0)") if is_integer else F.col(name)
+def _numbers(rows: DataFrame, columns: Sequence[str]) -> tuple[list[Column], list[int]]:
+    """The columns in a common type, each with its units."""
+    scales = {name: _scale(rows.schema[name].dataType) for name in columns}
+    if None in scales.values():
+        numbers = [f"cast(`{n}` AS decimal(19,0))" if scales[n] == 0 else f"`{n}`" for n in columns]
+        return list(map(F.expr, numbers)), [1] * len(columns)
+    numbers = [f"rint(double(`{n}`) * 1e{scales[n]})" if scales[n] else f"`{n}`" for n in columns]
+    return [F.expr(f"bigint({number})") for number in numbers], [10 ** scales[n] for n in columns]
+
+
+def _scale(data_type: DataType) -> int | None:
+    if isinstance(data_type, DecimalType) and data_type.precision <= _DOUBLE_DIGITS:
+        return data_type.scale
+    return 0 if isinstance(data_type, IntegralType) else None
+
+
+def _fetched(per_series: DataFrame) -> DataFrame:
+    return small_frame(per_series.sparkSession, per_series.collect(), per_series.schema)

@@ -53,6 +53,7 @@ class _Stretch(NamedTuple):
 def trim_outliers_repeatedly(series: Series) -> DataFrame:
     """One row per series and pass, ending with the pass that removes nothing."""
     counts = series.values.groupBy("series", "value").count()
+    counts = counts.withColumn("value", series.exact(F.col("value")))
     ranked = with_running_totals(counts, ["series", "value"], {"last": F.col("count")})
     ranked = materialize(ranked.withColumn("first", F.col("last") - F.col("count") + 1))
 
@@ -64,7 +65,8 @@ def trim_outliers_repeatedly(series: Series) -> DataFrame:
             fences = _fences(ranked, remaining)
             kept = _inside(ranked, remaining, fences)
             for index, before in remaining.items():
-                figures = map(float, (before.total / before.size, *fences[index]))
+                in_units = (before.total / before.size, *fences[index])
+                figures = [float(figure / series.units[index]) for figure in in_units]
                 removed = before.size - kept[index].size
                 report.append((index, number, before.size, *figures, removed))
             remaining = {index: rest for index, rest in kept.items() if rest != remaining[index]}
