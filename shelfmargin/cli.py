@@ -4,19 +4,21 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmargin.jobs import analysis, backfill, dashboard, delivery, housekeeping, ingest, publish
+from shelfmargin.jobs.exploration import explore, findings_by_vendor
 from shelfmargin.jobs.incremental import IncrementalSummary
 from shelfmargin.queries import audit, business, loading, models, profile, storage, streams, summary
 from shelfmargin.schemas import SOURCE_SCHEMAS, SUMMARY_SCHEMA
 from shelfmargin.scratch import materialize
 from shelfmargin.session import build_session
 from shelfmargin.sources.csv_declared import ACCEPTED, BLANK
-from shelfmargin.sources.csv_file import CsvFormatError
+from shelfmargin.sources.csv_lines import CsvFormatError
 from shelfmargin.sources.database import Database
-from shelfmargin.sources.store import TableError, TableStore
+from shelfmargin.sources.store import TableError
 from shelfmargin.sources.tables import Sources, conform, read_table
 from shelfmargin.sources.warehouse import Warehouse
 from shelfmargin.streaming import feeds
@@ -45,12 +47,28 @@ _ARGUMENTS = {
     "--database": {"action": "store_true", "help": "keep the tables in the database instead"},
     "--from-database": {"action": "store_true", "help": "read the input from the database"},
     "--sources": {"help": "read the sources from <folder>/<table>.parquet"},
-    "--sales-table": {"default": "retail_sales", "help": "the name of the stored sales"},
+    "--sales-table": {"help": "the name of the stored sales, if not retail_sales"},
     "--summary": {"default": publish.SUMMARY_TABLE, "help": "the name of the summary table"},
     "--load": {"help": "a name under which the new rows count only once"},
     "--interval": {"help": "keep running, and look for new files this often, as in '1 minute'"},
     "--output": {"help": "write the result to this new Parquet folder"},
+    "--as-exported": {
+        "action": "store_true",
+        "help": "accept sales.csv, column names like VendorNumber, and further columns",
+    },
+    "--ignore-case": {
+        "action": "store_true",
+        "help": "total texts together that differ only in case or trailing spaces",
+    },
+    "--vendor": {"type": int, "required": True, "help": "the number of the vendor to spot-check"},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a parameter of the report, as in vendor=7",
+    },
 }
+_PARAMETER_TYPES = {int: int, date: date.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
 _EITHER_STORE = ("--warehouse", "--database")
 _SOURCE_OPTIONS = ["--sources", "--from-database", "--sales-table"]
 
@@ -78,31 +96,51 @@ def _ingest(spark: SparkSession, options: Namespace) -> bool:
     return any(outcome.status == ingest.FAILED for outcome in outcomes)
 
 
-@_command("validate", "folder")
+@_command("validate", "folder", "--as-exported")
 def _validate(spark: SparkSession, options: Namespace) -> bool:
-    """Count a delivery's records by verdict without loading it."""
-    counts = materialize(delivery.validate_delivery(spark, options.folder))
+    """Check a delivery's files and headers, and count its records by verdict, without loading it."""
+    counts, faults = delivery.validate_delivery(spark, options.folder, options.as_exported)
+    counts = materialize(counts)
     _print(counts.orderBy(counts.columns), options)
-    return not counts.where(~counts.verdict.isin(ACCEPTED, BLANK)).isEmpty()
+    return bool(faults) or not counts.where(~counts.verdict.isin(ACCEPTED, BLANK)).isEmpty()
 
 
-@_command("load", "folder", "--warehouse")
+@_command("load", "folder", "--warehouse", "--as-exported", "--ignore-case")
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load a delivery's four files under their schemas and publish its summary."""
-    delivery.load_and_publish(options.folder, Warehouse(spark, options.warehouse))
+    """Load a delivery's four files into new tables, publish its summary and print control totals."""
+    warehouse = Warehouse(spark, options.warehouse)
+    delivery.load_and_publish(options.folder, warehouse, options.as_exported, options.ignore_case)
+    _print(delivery.load_report(warehouse), options)
+
 
+@_command("take", "folder", "--warehouse", "--summary", "--as-exported")
+def _take(spark: SparkSession, options: Namespace) -> None:
+    """Add a later delivery to all four source tables, and bring the summary up to date."""
+    warehouse = Warehouse(spark, options.warehouse)
+    delivery.take_delivery(options.folder, warehouse, options.summary, options.as_exported)
 
-@_command("append", "source", "file", "--warehouse", "--load")
+
+@_command("append", "source", "file", "--warehouse", "--load", "--as-exported")
 def _append(spark: SparkSession, options: Namespace) -> None:
-    """Append a CSV file to a source table, once per load name or else once per path."""
+    """Append a CSV file to a source table, once per load name or else once per path and content."""
     warehouse = Warehouse(spark, options.warehouse)
-    delivery.append_file(options.file, options.source, warehouse, options.load)
+    delivery.append_file(options.file, options.source, warehouse, options.load, options.as_exported)
 
 
-@_command("upsert-prices", "file", "--warehouse")
+@_command("upsert-prices", "file", "--warehouse", "--as-exported")
 def _upsert_prices(spark: SparkSession, options: Namespace) -> None:
     """Merge a CSV price list into the stored one."""
-    delivery.upsert_price_list(options.file, Warehouse(spark, options.warehouse))
+    warehouse = Warehouse(spark, options.warehouse)
+    delivery.upsert_price_list(options.file, warehouse, as_exported=options.as_exported)
+
+
+@_command("explore", "--warehouse", "--vendor")
+def _explore(spark: SparkSession, options: Namespace) -> None:
+    """Store a profile of the source tables, one vendor's details and the main totals."""
+    warehouse = Warehouse(spark, options.warehouse)
+    explore(warehouse, options.vendor)
+    findings = findings_by_vendor(warehouse)
+    _print(findings.where(findings.vendor_number == options.vendor), options)
 
 
 @_command("arrange", "--warehouse", *_SOURCE_OPTIONS)
@@ -122,10 +160,20 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
         warehouse.compact(name)
 
 
-@_command("publish", _EITHER_STORE, "--summary", *_SOURCE_OPTIONS)
+@_command("superseded", "table", "--warehouse")
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that a table, or any table, no longer needs, so that you can remove them."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for name in _chosen_tables(warehouse, options):
+        for folder in warehouse.superseded(name):
+            print(folder)
+
+
+@_command("publish", _EITHER_STORE, "--summary", "--ignore-case", *_SOURCE_OPTIONS)
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the summary table from the source tables."""
-    publish.publish_summary(_sources(spark, options), _store(spark, options), options.summary)
+    sources, target = _sources(spark, options), _store(spark, options)
+    publish.publish_summary(sources, target, options.summary, options.ignore_case)
 
 
 @_command("update", "folder", "--warehouse", "--summary", "--load")
@@ -136,12 +184,11 @@ def _update(spark: SparkSession, options: Namespace) -> None:
     """
     sources = Sources.from_folder(spark, options.folder)
     warehouse = Warehouse(spark, options.warehouse)
-    incremental = IncrementalSummary(warehouse, options.summary)
     if options.load is None:
-        incremental.rebuild(sources)
+        publish.publish_summary(sources, warehouse, options.summary)
         backfill.rebuild_monthly_sales(sources.retail_sales, warehouse)
     else:
-        incremental.merge(sources, options.load)
+        IncrementalSummary(warehouse, options.summary).merge(sources, options.load)
         backfill.backfill_monthly_sales(sources.retail_sales, warehouse, options.load)
 
 
@@ -194,28 +241,34 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     query.awaitTermination()
 
 
-@_command("inspect", "table", "--warehouse")
+@_command("inspect", "table", _EITHER_STORE)
 def _inspect(spark: SparkSession, options: Namespace) -> None:
     """Print the columns, row count and missing values of a stored table, or of all of them."""
-    warehouse = Warehouse(spark, options.warehouse)
-    names = _chosen_tables(warehouse, options)
-    _print(housekeeping.profile_tables({name: warehouse.read(name) for name in names}), options)
+    store = _store(spark, options)
+    names = _chosen_tables(store, options)
+    if isinstance(store, Database):
+        _print(housekeeping.profile_database(store, names), options)
+    else:
+        _print(housekeeping.profile_tables({name: store.read(name) for name in names}), options)
 
 
-@_command("show", "table", "--warehouse")
+@_command("show", "table", _EITHER_STORE)
 def _show(spark: SparkSession, options: Namespace) -> None:
-    """Print a stored table, or without a name the list of tables."""
-    warehouse = Warehouse(spark, options.warehouse)
+    """Print a stored table's first rows, or without a name the list of tables."""
+    store = _store(spark, options)
     if options.table is None:
-        print(*warehouse.tables(), sep="\n")
+        print(*store.tables(), sep="\n")
+    elif isinstance(store, Database):
+        _print(store.preview(options.table, options.rows), options)
     else:
-        _print(warehouse.read(options.table), options)
+        _print(store.read(options.table), options)
 
 
-@_command("report", "name", "folder", "--output")
+@_command("report", "name", "folder", "--set", "--output")
 def _report(spark: SparkSession, options: Namespace) -> None:
-    """Run a report on a folder of Parquet sources."""
-    rows = REPORTS[options.name](spark, options.folder)
+    """Run a report on a warehouse or on a folder of Parquet sources."""
+    report = REPORTS[options.name]
+    rows = report(spark, options.folder, **_parameters(report, options.set))
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -254,7 +307,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
 
 
-def _store(spark: SparkSession, options: Namespace) -> TableStore:
+def _store(spark: SparkSession, options: Namespace) -> Warehouse | Database:
     if options.warehouse:
         return Warehouse(spark, options.warehouse)
     return Database.from_session(spark)
@@ -264,11 +317,24 @@ def _sources(spark: SparkSession, options: Namespace) -> Sources:
     if options.sources:
         return Sources.from_folder(spark, options.sources)
     store = Database.from_session(spark) if options.from_database else _store(spark, options)
-    return Sources.from_tables(store.read, {"retail_sales": options.sales_table})
+    if isinstance(store, Warehouse) and not options.sales_table:
+        return Sources.from_warehouse(store)
+    return Sources.from_tables(store.read, {"retail_sales": options.sales_table or "retail_sales"})
+
+
+def _parameters(report: Callable, settings: Sequence[str]) -> dict:
+    """Read settings like ``vendor=7`` by the types of the report's own parameters."""
+    offered = dict(list(inspect.signature(report).parameters.items())[2:])
+    try:
+        pairs = [setting.split("=", 1) for setting in settings]
+        return {name: _PARAMETER_TYPES[offered[name].annotation](text) for name, text in pairs}
+    except (KeyError, ValueError):
+        known = ", ".join(map(str, offered.values())) or "no parameters"
+        raise SystemExit(f"Cannot set {' '.join(settings)}: the report takes {known}") from None
 
 
-def _chosen_tables(warehouse: Warehouse, options: Namespace) -> list[str]:
-    return warehouse.tables() if options.table is None else [options.table]
+def _chosen_tables(store: Warehouse | Database, options: Namespace) -> list[str]:
+    return store.tables() if options.table is None else [options.table]
 
 
 def _print(rows: DataFrame, options: Namespace) -> None:

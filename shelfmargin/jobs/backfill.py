@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfmargin.operators.combining import add_up
 from shelfmargin.plans.trends import monthly_sales
 from shelfmargin.scratch import materialize, scratch_scope
-from shelfmargin.sources.warehouse import Layout, Warehouse
+from shelfmargin.sources.table_log import Layout
+from shelfmargin.sources.warehouse import Warehouse
 
 MONTHLY_SALES_TABLE = "monthly_vendor_sales"
 

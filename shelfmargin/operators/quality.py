@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmargin.functions.numbers import count_or_zero
-from shelfmargin.schemas import quoted
+from shelfmargin.schemas import MONEY_SUM, MONEY_WIDE, quoted
 
 _TYPE_FAMILIES = (
     (T.IntegralType, "integer"),
@@ -22,22 +22,46 @@ _TYPE_FAMILIES = (
 
 def schema_profile(rows: DataFrame) -> DataFrame:
     """One row per column with its position, kind of type and missing values, from one scan."""
-    total = F.count("*")
+    counts = rows.agg(F.count("*"), *[F.count(_value(field)) for field in rows.schema])
+    return profile_of_counts(rows.schema, counts)
+
+
+def profile_of_counts(schema: T.StructType, counts: DataFrame) -> DataFrame:
+    """A :func:`schema_profile` from one row that counts all rows and then each column's values."""
+    counts = counts.toDF(*[f"count_{position}" for position in range(len(schema) + 1)])
     columns = [
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(position).alias("column_position"),
             F.lit(_type_family(field.dataType)).alias("type_family"),
             F.lit(isinstance(field.dataType, T.NumericType)).alias("is_numeric"),
-            total.alias("table_rows"),
-            F.count(_value(field)).alias("non_null_rows"),
+            count_or_zero("count_0").cast("long").alias("table_rows"),
+            count_or_zero(f"count_{position}").cast("long").alias("non_null_rows"),
         )
-        for position, field in enumerate(rows.schema, start=1)
+        for position, field in enumerate(schema, start=1)
     ]
-    profile = rows.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
+    profile = counts.select(F.inline(F.array(columns)))
     return profile.withColumn("null_rows", F.col("table_rows") - F.col("non_null_rows"))
 
 
+def control_totals(rows: DataFrame) -> DataFrame:
+    """Each column's count and sum, with text as its length and a date as its days since 1970."""
+    as_number = {T.StringType: F.length, T.DateType: F.unix_date}
+    columns = []
+    for field in rows.schema:
+        value = _value(field)
+        number = as_number.get(type(field.dataType), F.positive)(value).cast(MONEY_SUM)
+        columns.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.count("*").alias("table_rows"),
+                F.count(value).alias("non_null_rows"),
+                count_or_zero(F.sum(number)).cast(MONEY_WIDE).alias("control_total"),
+            )
+        )
+    return rows.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
+
+
 def missing_in_row(rows: DataFrame) -> Column:
     """The number of missing values in each row."""
     marks = F.array([_value(field).isNull() for field in rows.schema])

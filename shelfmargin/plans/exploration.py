@@ -13,6 +13,20 @@ def vendor_slice(table: DataFrame, vendor: int) -> DataFrame:
     return table.where(F.col(key) == vendor)
 
 
+def vendor_invoices(invoices: DataFrame, vendor: int) -> DataFrame:
+    """All invoices of one vendor as they are stored, repeats included."""
+    return vendor_slice(invoices, vendor).select(
+        "vendor_number", "po_number", "invoice_date", "quantity", "dollars", "freight"
+    )
+
+
+def busiest_vendor(invoices: DataFrame) -> int | None:
+    """The vendor with the most invoices, and of several the smallest; None if there is none."""
+    counts = invoices.dropna(subset="vendor_number").groupBy("vendor_number").count()
+    busiest = counts.orderBy(F.desc("count"), "vendor_number").first()
+    return busiest.vendor_number if busiest else None
+
+
 def vendor_purchases_by_brand(purchases: DataFrame, vendor: int) -> DataFrame:
     """What was bought from a vendor. The price sum adds unit prices, unweighted."""
     brands = vendor_slice(purchases, vendor).groupBy("brand")

@@ -4,16 +4,23 @@ A row is rejected if another row has its key, if its text is too long, or if a n
 fit its column.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.aggregates import varies
-from shelfmargin.functions.measures import is_profitable
+from shelfmargin.functions.measures import is_profitable, kpis
 from shelfmargin.operators.cleaning import fill_missing
 from shelfmargin.operators.combining import computed_once, union_all
-from shelfmargin.operators.quality import primary_key_violations
 from shelfmargin.operators.skew import Lookup, hot_key_join
-from shelfmargin.plans.summary import SUMMARY_COLUMNS, attach_freight, tidy_listed
+from shelfmargin.plans.summary import (
+    SUMMARY_COLUMNS,
+    attach_freight,
+    listed_kpis_with_repairs,
+    listed_summary,
+    tidy_listed,
+)
 from shelfmargin.plans.totals import (
     LIST_TERMS,
     PURCHASE_LABELS,
@@ -24,6 +31,8 @@ from shelfmargin.plans.totals import (
 )
 from shelfmargin.schemas import MONEY, SUMMARY_KEY, SUMMARY_SCHEMA, SUMMARY_TEXT_LENGTH
 
+REPAIRS = ["nulls_filled", "duplicates_removed"]
+
 _DECIMALS = [column.name for column in SUMMARY_SCHEMA if column.dataType == MONEY]
 _ROW_FAULTS = {
     "text_too_long": f"greatest(length(vendor_name), length(description)) > {SUMMARY_TEXT_LENGTH}",
@@ -33,21 +42,34 @@ _ROW_FAULTS = {
 
 def published_summary(totals: Totals) -> DataFrame:
     """The rows of the published summary: one per vendor and brand, without nulls."""
-    rows = tidy_listed(fill_missing(attach_freight(_unambiguous_keys(totals), totals.freight)))
+    keys = _one_row_per_key(totals).where("NOT is_repeated")
+    rows = tidy_listed(fill_missing(attach_freight(keys, totals.freight)))
     return computed_once(declared(rows)).where(f"NOT ({' OR '.join(_ROW_FAULTS.values())})")
 
 
-def with_rejection_reasons(kpi_rows: DataFrame) -> DataFrame:
-    """Cleaned summary rows under the published schema, with their ``original`` values too.
+def judge_keys(totals: Totals) -> DataFrame:
+    """One row per key under the published schema, with the ``reasons`` against it, if any.
 
-    ``reasons`` lists why a row is rejected, and is empty for the rows that get published.
+    Unless it ``is_repeated``, a key also has its :data:`REPAIRS` and, if it is rejected, its
+    ``original`` values.
     """
-    repeated = primary_key_violations(kpi_rows, SUMMARY_KEY)
-    rows = hot_key_join(kpi_rows, Lookup(repeated, SUMMARY_KEY))
-    rows = computed_once(declared(rows, F.struct(kpi_rows.columns).alias("original"), "row_count"))
-    faults = {"duplicate_key": "row_count IS NOT NULL", **_ROW_FAULTS}
-    reasons = F.concat_ws(",", *[F.when(F.expr(fault), reason) for reason, fault in faults.items()])
-    return rows.withColumn("reasons", reasons).drop("row_count")
+    more = ["is_repeated", *REPAIRS]
+    rows = attach_freight(_one_row_per_key(totals), totals.freight, *more)
+    no_freight = F.expr("if(total_additional_charges IS NULL, duplicates_removed + 1, 0)")
+    rows = tidy_listed(fill_missing(rows.withColumn("nulls_filled", rows.nulls_filled + no_freight)))
+    judged = _with_reasons(rows, *more)
+    return judged.withColumn("original", F.when(F.col("reasons") != "", F.col("original")))
+
+
+def rejected_rows(totals: Totals, judged_keys: DataFrame) -> DataFrame:
+    """The cleaned rows of the rejected keys with their KPIs, ``reasons`` and :data:`REPAIRS`."""
+    keys = Lookup(judged_keys.where("is_repeated").select(SUMMARY_KEY), SUMMARY_KEY, "inner", True)
+    variants = replace(totals, purchased=hot_key_join(totals.purchased, keys))
+    paired = listed_kpis_with_repairs(listed_summary(variants))
+    repeated = _with_reasons(paired.withColumn("is_repeated", F.lit(True)), "is_repeated", *REPAIRS)
+    single = judged_keys.where("NOT is_repeated AND reasons != ''")
+    rows = repeated.unionByName(single).select("original.*", "reasons", *REPAIRS)
+    return rows.withColumns(kpis()).select(*SUMMARY_SCHEMA.names, "reasons", *REPAIRS)
 
 
 def declared(rows: DataFrame, *more: Column | str) -> DataFrame:
@@ -78,17 +100,26 @@ def profitable_rows(summary: DataFrame) -> DataFrame:
     return summary.where(is_profitable())
 
 
-def _unambiguous_keys(totals: Totals) -> DataFrame:
-    """The filled summary rows, without freight, of the keys that have just one distinct row.
+def _with_reasons(rows: DataFrame, *more: str) -> DataFrame:
+    rows = computed_once(declared(rows, F.struct(SUMMARY_COLUMNS).alias("original"), *more))
+    faults = {"duplicate_key": "is_repeated", **_ROW_FAULTS}
+    reasons = [F.when(F.expr(fault), reason) for reason, fault in faults.items()]
+    return rows.withColumn("reasons", F.concat_ws(",", *reasons))
+
+
+def _one_row_per_key(totals: Totals) -> DataFrame:
+    """A filled summary row without freight for each key, and whether the key ``is_repeated``.
 
     A key's rows are all combinations of its purchase totals, price entries and sales totals.
-    There is one exactly if each of the three has one variant, that is, if its least variant is
-    also its greatest. One aggregation decides that, and the combinations are never built.
+    There is one distinct row exactly if each of the three has one variant, that is, if its least
+    variant is also its greatest. One aggregation decides that and counts what cleaning would
+    repair; the combinations are never built.
     """
 
     def variants(rows: DataFrame, side: str, columns: list[str], *more: str) -> DataFrame:
-        filled = fill_missing(rows.dropna(subset=SUMMARY_KEY))
-        return filled.select(*SUMMARY_KEY, F.struct(columns).alias(side), *more)
+        nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
+        filled = fill_missing(rows.dropna(subset=SUMMARY_KEY).withColumn(f"{side}_nulls", nulls))
+        return filled.select(*SUMMARY_KEY, F.struct(columns).alias(side), f"{side}_nulls", *more)
 
     sides = [
         variants(totals.purchased, "purchase", [*PURCHASE_LABELS, *PURCHASE_TOTALS]),
@@ -98,13 +129,22 @@ def _unambiguous_keys(totals: Totals) -> DataFrame:
     parts = ["purchase", "entry", "sales", "times_listed"]
     least = [F.min(part).alias(part) for part in parts]
     several = [varies(part).alias(f"{part}_varies") for part in parts]
-    nothing_to_scale = " AND ".join(f"purchase.{name} = 0" for name in PURCHASE_TOTALS)
+    rows = "double(count(purchase)) * count(entry) * greatest(count(sales), 1)"
+    nulls = f"avg(purchase_nulls) + avg(entry_nulls) + nvl(avg(sales_nulls), {len(SALES_TOTALS)})"
+    repairs = [
+        F.expr(f"try_cast(rint({figure}) AS bigint) AS {name}")
+        for name, figure in zip(REPAIRS, [f"{rows} * ({nulls})", f"{rows} - 1"])
+    ]
+    something_to_scale = " OR ".join(f"purchase.{name} != 0" for name in PURCHASE_TOTALS)
+    is_repeated = F.expr(
+        "purchase_varies OR entry_varies OR sales_varies IS TRUE "
+        f"OR times_listed_varies AND ({something_to_scale}) AS is_repeated"
+    )
     return (
         union_all(sides)
         .groupBy(SUMMARY_KEY)
-        .agg(*least, *several)
-        .where("NOT purchase_varies AND NOT entry_varies AND (NOT sales_varies OR sales IS NULL)")
-        .where(f"NOT times_listed_varies OR {nothing_to_scale}")
-        .select(*SUMMARY_KEY, "purchase.*", "entry.*", "sales.*", "times_listed")
+        .agg(*least, *several, *repairs)
+        .where("purchase IS NOT NULL AND entry IS NOT NULL")
+        .select(*SUMMARY_KEY, "purchase.*", "entry.*", "sales.*", parts[-1], is_repeated, *REPAIRS)
         .transform(count_once_per_listing)
     )

@@ -35,10 +35,11 @@ from shelfmargin.sources.tables import Sources
 SUMMARY_COLUMNS = SUMMARY_SCHEMA.names[: SUMMARY_SCHEMA.names.index("gross_profit")]
 
 
-def attach_freight(rows: DataFrame, freight: DataFrame) -> DataFrame:
-    """Complete summary rows with their vendor's freight."""
-    joined = salted_join(rows, freight, ["vendor_number"], spread_by=rows.columns)
-    return joined.select(SUMMARY_COLUMNS)
+def attach_freight(rows: DataFrame, freight: DataFrame, *more: str) -> DataFrame:
+    """Complete summary rows with their vendor's freight, keeping ``more`` columns too."""
+    details = [name for name in SUMMARY_COLUMNS if name in rows.columns]
+    joined = salted_join(rows, freight, ["vendor_number"], spread_by=details)
+    return joined.select(*SUMMARY_COLUMNS, *more)
 
 
 def listed_summary(totals: Totals) -> DataFrame:
@@ -95,6 +96,12 @@ def largest_purchases_first(rows: DataFrame) -> DataFrame:
     return arrange_by_key(rows, [F.col("total_purchase_dollars").desc_nulls_last()])
 
 
+def weakest_sellers_first(sales: DataFrame) -> DataFrame:
+    """Sales totals per vendor and brand, by rising revenue; those without any come first."""
+    sold = sales_totals(sales, ["vendor_no", "brand"])
+    return arrange_by_key(sold, [F.col("total_sales_dollars").asc_nulls_first()])
+
+
 def purchase_ranking(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     """Rank what was bought for a price by money spent, per vendor, brand and price paid."""
     totals = priced_purchase_totals(paid_totals(purchases, ["vendor_name"]), prices).select(
@@ -107,4 +114,4 @@ def purchase_ranking(purchases: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("total_purchase_quantity").alias("total_quantity"),
         "total_purchase_dollars",
     )
-    return largest_purchases_first(with_rank(totals, "total_purchase_dollars", "place"))
+    return with_rank(totals, "total_purchase_dollars", "place")

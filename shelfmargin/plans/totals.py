@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmargin.functions.aggregates import sum_money
+from shelfmargin.operators.cleaning import text_columns
+from shelfmargin.operators.combining import union_labelled
 from shelfmargin.operators.skew import Lookup, hot_key_join
 from shelfmargin.schemas import MONEY_SUM, SUMMARY_KEY
 from shelfmargin.sources.tables import Sources
@@ -26,6 +28,20 @@ SALES_TOTALS = [
 ]
 PURCHASE_COLUMNS = ["vendor_number", *PURCHASE_LABELS, "brand", *LIST_TERMS, *PURCHASE_TOTALS]
 
+# The columns by which each kind of total is grouped, and those that it adds up.
+GRAINS = {
+    "purchased": [*SUMMARY_KEY, *PURCHASE_LABELS],
+    "listed": [*SUMMARY_KEY, *LIST_TERMS],
+    "sold": [*SUMMARY_KEY, "vendor_name"],
+    "freight": ["vendor_number"],
+}
+_MEASURES = {
+    "purchased": PURCHASE_TOTALS,
+    "listed": ["times_listed"],
+    "sold": SALES_TOTALS,
+    "freight": ["total_additional_charges"],
+}
+
 
 def purchase_totals(purchases: DataFrame, by: list[str], *more: Column) -> DataFrame:
     """Bottles and dollars bought."""
@@ -126,3 +142,30 @@ class Totals:
             sold=sales_totals(sales, [*SUMMARY_KEY, "vendor_name"], *more),
             freight=freight_totals(sources.vendor_invoice),
         )
+
+    @classmethod
+    def unstacked(cls, rows: DataFrame) -> "Totals":
+        """The inverse of :meth:`stacked`."""
+        columns = {kind: [*GRAINS[kind], *_MEASURES[kind]] for kind in GRAINS}
+        return cls(**{kind: rows.where(rows.kind == kind).select(columns[kind]) for kind in GRAINS})
+
+    def stacked(self, load: str | None = None) -> DataFrame:
+        """All kinds in one table, so that a single write stores them, tagged with their ``load``."""
+        rows = union_labelled({kind: getattr(self, kind) for kind in GRAINS}, "kind")
+        return rows.withColumn("load", F.lit(load).cast("string"))
+
+    def ignoring_case(self) -> "Totals":
+        """Add up totals whose texts differ only in case or trailing spaces, as many databases do.
+
+        The least spelling stands for the others, so the order of the rows doesn't matter.
+        """
+
+        def merged(kind: str) -> DataFrame:
+            rows = getattr(self, kind)
+            texts = text_columns(rows)
+            folded = [F.lower(F.rtrim(name)) if name in texts else name for name in GRAINS[kind]]
+            sums = [F.sum(name).cast(rows.schema[name].dataType) for name in _MEASURES[kind]]
+            figures = map(Column.alias, [*map(F.min, texts), *sums], [*texts, *_MEASURES[kind]])
+            return rows.groupBy(folded).agg(*figures).select(rows.columns) if texts else rows
+
+        return Totals(**{kind: merged(kind) for kind in GRAINS})

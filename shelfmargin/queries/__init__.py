@@ -1,6 +1,7 @@
 """Ready-made reports, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` holds one Parquet file or folder per source table, named ``<table>.parquet``.
+``data_dir`` holds one Parquet file or folder per source table, named ``<table>.parquet``. The
+batch reports over the source tables also take the folder of a warehouse.
 Reports that store tables put them into the session's scratch folder; to keep the tables, call
 the job behind the report with a warehouse of your own.
 

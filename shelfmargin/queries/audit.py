@@ -36,10 +36,7 @@ def vendor_invoice_slice(
     spark: SparkSession, data_dir: str, vendor: int = SPOT_CHECK_VENDOR
 ) -> DataFrame:
     """All invoices of one vendor as they are stored, repeats included."""
-    invoices = exploration.vendor_slice(read_table(spark, data_dir, "vendor_invoice"), vendor)
-    return invoices.select(
-        "vendor_number", "po_number", "invoice_date", "quantity", "dollars", "freight"
-    )
+    return exploration.vendor_invoices(read_table(spark, data_dir, "vendor_invoice"), vendor)
 
 
 def summary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the CSV jobs in DuckDB SQL, parsed straight from the archived records."""
 
+from shelfmargin.queries import audit_sql, summary_sql
 from shelfmargin.queries.summary_sql import NUMBER, PUBLISHED_SUMMARY
 from shelfmargin.schemas import SOURCE_SCHEMAS, delivery_schema
 from shelfmargin.sources.csv_file import NULL_TOKENS
@@ -90,10 +91,9 @@ RECORD_VERDICTS = " UNION ALL ".join(
 
 DELIVERED_PURCHASES = delivered_rows("purchases")
 
-DELIVERY_SUMMARY = f"""
-WITH {", ".join(f"{table} AS ({delivered_rows(table)})" for table in SOURCE_SCHEMAS)}
-{PUBLISHED_SUMMARY}
-"""
+_DELIVERED_TABLES = ", ".join(f"{table} AS ({delivered_rows(table)})" for table in SOURCE_SCHEMAS)
+
+DELIVERY_SUMMARY = f"WITH {_DELIVERED_TABLES} {PUBLISHED_SUMMARY}"
 
 APPENDED_SALES_BY_MONTH = f"""
 SELECT date_trunc('month', sales_date)::DATE AS sales_month, count(*) AS row_count,
@@ -113,3 +113,58 @@ SELECT *, 'kept' AS origin FROM purchase_prices ANTI JOIN changes USING (vendor_
 UNION ALL SELECT *, 'updated' FROM changes SEMI JOIN purchase_prices USING (vendor_number, brand)
 UNION ALL SELECT *, 'inserted' FROM changes ANTI JOIN purchase_prices USING (vendor_number, brand)
 """
+
+_OLD_AND_NEW = ", ".join(
+    f"o.{name} AS old_{name}, n.{name} AS new_{name}"
+    for name in (
+        "purchase_price",
+        "actual_price",
+        "volume",
+        "total_purchase_dollars",
+        "gross_profit",
+        "profit_margin",
+        "stock_turnover",
+    )
+)
+
+PRICE_CHANGE_EFFECTS = f"""
+SELECT vendor_number, brand,
+    CASE WHEN o.brand IS NULL THEN 'inserted' WHEN n.brand IS NULL THEN 'deleted'
+        ELSE 'updated' END AS change_kind,
+    {_OLD_AND_NEW}
+FROM ({PUBLISHED_SUMMARY}) o
+FULL JOIN (WITH purchase_prices AS ({MERGED_PRICE_LIST}) {PUBLISHED_SUMMARY}) n
+    USING (vendor_number, brand)
+WHERE o IS DISTINCT FROM n
+"""
+
+_CHOSEN = "(FROM chosen)"
+_EXPLORED = [
+    ("vendor_drilldown", audit_sql.VENDOR_DRILLDOWN, _CHOSEN, "sales_dollars"),
+    ("vendor_invoice_slice", audit_sql.VENDOR_INVOICE_SLICE, "vendor_number", "dollars"),
+    ("freight_by_vendor", summary_sql.FREIGHT_BY_VENDOR, "vendor_number", "total_additional_charges"),
+    ("purchase_ranking", summary_sql.PURCHASE_RANKING, "vendor_number", "total_purchase_dollars"),
+    ("sales_by_vendor_brand", summary_sql.SALES_BY_VENDOR_BRAND, "vendor_no", "total_sales_dollars"),
+    ("priced_summary_kpis", summary_sql.PRICED_SUMMARY_KPIS, "vendor_number", "gross_profit"),
+]
+
+EXPLORED_AMOUNTS = f"""
+WITH {_DELIVERED_TABLES}, chosen AS (
+    SELECT coalesce(first(vendor_number ORDER BY invoices DESC, vendor_number), 4466) FROM (
+        SELECT vendor_number, count(*) AS invoices FROM vendor_invoice
+        WHERE vendor_number <> 4466 GROUP BY ALL))
+""" + " UNION ALL ".join(
+    f"""
+    SELECT '{report}' AS report, vendor AS vendor_number, count(*) AS row_count,
+        sum({amount})::DECIMAL(38,4) AS amount
+    FROM (SELECT *, {vendor} AS vendor FROM ({sql.replace("4466", _CHOSEN)})) GROUP BY vendor"""
+    for report, sql, vendor, amount in _EXPLORED
+)
+
+INGESTED_COLUMNS = f"""
+SELECT file_path[:-5] AS table_name, column_name, column_position,
+    CASE inferred_type WHEN 'bigint' THEN 'integer' WHEN 'double' THEN 'float'
+        WHEN 'string' THEN 'text' ELSE inferred_type END AS type_family,
+    non_null_rows + null_rows AS table_rows, non_null_rows
+FROM ({INFERRED_COLUMNS})
+"""

@@ -1,10 +1,8 @@
 """The vendor-by-brand summary, from the totals behind it to its published form."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmargin.jobs.publish import SUMMARY_TABLE, publish_summary
-from shelfmargin.operators.skew import arrange_by_key
 from shelfmargin.plans import publication, summary, totals
 from shelfmargin.plans.totals import Totals
 from shelfmargin.schemas import SUMMARY_KEY
@@ -33,8 +31,7 @@ def purchase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_vendor_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales totals per vendor and brand, weakest sellers first."""
-    sold = totals.sales_totals(read_table(spark, data_dir, "retail_sales"), ["vendor_no", "brand"])
-    return arrange_by_key(sold, [F.col("total_sales_dollars").asc_nulls_first()])
+    return summary.weakest_sellers_first(read_table(spark, data_dir, "retail_sales"))
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +69,13 @@ def summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(SUMMARY_TABLE)
 
 
+def summary_caseless_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish with texts grouped regardless of case and trailing spaces, which saves some keys."""
+    warehouse = Warehouse.scratch(spark)
+    publish_summary(Sources.from_folder(spark, data_dir), warehouse, ignore_case=True)
+    return warehouse.read(SUMMARY_TABLE)
+
+
 def summary_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows that the publishing job sets aside, with the reasons to be put right."""
     warehouse = Warehouse.scratch(spark)

@@ -178,3 +178,24 @@ FROM ({SUMMARY_KPIS}) QUALIFY reasons <> ''
 PROFITABLE = "gross_profit > 0 AND profit_margin > 0 AND total_sales_quantity > 0"
 
 PROFITABLE_ROWS = f"SELECT * FROM ({PUBLISHED_SUMMARY}) WHERE {PROFITABLE}"
+
+
+def _least_spelling(text: str, group: str) -> str:
+    return f"min({text}) OVER (PARTITION BY {group}) AS {text}"
+
+
+_PURCHASE_GROUP = "vendor_number, brand, lower(rtrim(vendor_name, ' ')), lower(rtrim(description, ' '))"
+_PRICE_GROUP = "vendor_number, brand, price, purchase_price, lower(rtrim(volume, ' '))"
+_SALES_GROUP = "vendor_no, brand, lower(rtrim(vendor_name, ' '))"
+
+CASELESS_SUMMARY = f"""
+WITH purchases AS (
+    SELECT * REPLACE ({_least_spelling("vendor_name", _PURCHASE_GROUP)},
+        {_least_spelling("description", _PURCHASE_GROUP)})
+    FROM purchases),
+purchase_prices AS (
+    SELECT * REPLACE ({_least_spelling("volume", _PRICE_GROUP)}) FROM purchase_prices),
+retail_sales AS (
+    SELECT * REPLACE ({_least_spelling("vendor_name", _SALES_GROUP)}) FROM retail_sales)
+{PUBLISHED_SUMMARY}
+"""

@@ -1,5 +1,7 @@
 """Declared schemas of the source tables and of the published summary."""
 
+import re
+
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -67,6 +69,9 @@ SOURCE_SCHEMAS = {
     ),
 }
 
+# What source systems call a table, where that differs.
+EXPORT_NAMES = {"retail_sales": "sales"}
+
 # A CSV delivery archived as tables: each file's header, and each record with its place.
 ARCHIVE_SCHEMAS = {
     "csv_files": _schema(file_path=TEXT, header_line=TEXT),
@@ -110,6 +115,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def name_letters(name: str) -> str:
+    """A name without case and separators, by which ``VendorNo`` is ``vendor_no``."""
+    return re.sub(r"[\W_]", "", name).lower()
+
+
 def delivery_schema(table: str) -> StructType:
     """The columns that a CSV delivery of a source table holds: all but the load time."""
     return StructType([field for field in SOURCE_SCHEMAS[table] if field.name != "loaded_at"])

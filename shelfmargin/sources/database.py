@@ -2,6 +2,10 @@
 
 Executors insert into a staging table, which one transaction then puts in place. Readers never
 see half a table, and a failed write leaves the old one as it was.
+
+Each connection reads one range of an index, so the database touches every row once. That is the
+primary key where it consists of integers. Any other table, and the result of a query, is first
+copied within the database into a staging table that numbers its rows.
 """
 
 import logging
@@ -9,21 +13,25 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
-from shelfmargin.scratch import materialize_measuring
+from shelfmargin.scratch import materialize, materialize_measuring
 from shelfmargin.session import is_local
-from shelfmargin.sources.dialects import Dialect, identifier, identifiers, remainder
-from shelfmargin.sources.store import TableExistsError, match_columns
+from shelfmargin.sources.dialects import Dialect, identifier, identifiers, key_at_least
+from shelfmargin.sources.store import NoSuchTableError, TableExistsError, match_columns
 
 log = logging.getLogger(__name__)
 
 _SETTINGS_PREFIX = "spark.shelfmargin.jdbc."
 _STAGING_ATTEMPTS = 3
+_ROW_NUMBER = "staged_row_number"
+# COUNT(*) is only 32 bits wide in some databases.
+_ONE = "CAST(1 AS BIGINT)"
 
 
 @dataclass(frozen=True)
@@ -82,20 +90,44 @@ class Database:
             )
         return cls(spark, settings)
 
+    def tables(self) -> list[str]:
+        """The tables and views, without those of the database itself."""
+        found = self._catalog("getTables", [None, None], "TABLE_NAME", "TABLE_TYPE")
+        return sorted(name for name, kind in found if kind in ("TABLE", "PARTITIONED TABLE", "VIEW"))
+
     def exists(self, table: str) -> bool:
-        with closing(self._connect()) as connection:
-            found = connection.getMetaData().getTables(
-                connection.getCatalog(), connection.getSchema(), None, None
-            )
-            return any(found.getString("TABLE_NAME") == table for _ in iter(found.next, False))
+        return table in self.tables()
+
+    def schema(self, table: str) -> StructType:
+        if not self.exists(table):
+            raise NoSuchTableError(table, "the database")
+        return self._scan(identifier(table)).schema
 
     def read(self, table: str) -> DataFrame:
         """Read a whole table."""
-        return self._read(identifier(table))
+        schema = self.schema(table)
+        found = self._catalog("getPrimaryKeys", [table], "KEY_SEQ", "COLUMN_NAME")
+        keys = [name for _, name in sorted(found, key=lambda key: int(key[0]))]
+        if keys and all(isinstance(schema[key].dataType, IntegralType) for key in keys):
+            return self._read_by_ranges(table, keys)
+        return self._read_numbered_copy(identifier(table))
 
     def query(self, sql: str) -> DataFrame:
-        """Read the result of a query that the database evaluates, once for each connection."""
-        return self._read(f"({sql}) AS result")
+        """Read the result of a query, which the database evaluates once."""
+        return self._read_numbered_copy(f"({sql}) AS result")
+
+    def preview(self, table: str, rows: int = 5) -> DataFrame:
+        """Any few rows of a table."""
+        first = self._dialect.first_rows.format(table=identifier(table), count=rows)
+        names = self.schema(table).names
+        return self._scan(f"({first}) AS preview").toDF(*names)
+
+    def count_values(self, table: str) -> DataFrame:
+        """One row in which the database counts a table's rows, and then each column's values."""
+        names = self.schema(table).names
+        ones = [_ONE, *(f"CASE WHEN {identifier(n)} IS NULL THEN 0 ELSE {_ONE} END" for n in names)]
+        sums = ", ".join(f"SUM({one}) AS n{number}" for number, one in enumerate(ones))
+        return self._scan(f"(SELECT {sums} FROM {identifier(table)}) AS counted")
 
     def create(self, table: str, rows: DataFrame) -> None:
         """Store a new table, refusing to touch an existing one."""
@@ -180,25 +212,48 @@ class Database:
         ).save()
 
     def _count(self, table: str) -> int:
-        # COUNT(*) is only 32 bits wide in some databases.
-        counted = f"(SELECT SUM(CAST(1 AS BIGINT)) AS n FROM {identifier(table)}) AS counted"
-        return self._scan(counted).collect()[0][0] or 0
+        (count,) = self._first_numbers(f"SELECT SUM({_ONE}) FROM {identifier(table)}", 1)
+        return count
+
+    def _read_by_ranges(self, table: str, keys: list[str]) -> DataFrame:
+        """Give every connection as many rows; a hot first column is split on the next one."""
+        count, parts = self._count(table), self.settings.connections
+        in_order = f"SELECT {identifiers(keys)} FROM {identifier(table)} ORDER BY {identifiers(keys)}"
+        borders = [
+            self._first_numbers(f"{in_order} OFFSET {rank} ROWS FETCH NEXT 1 ROWS ONLY", len(keys))
+            for rank in {count * part // parts for part in range(parts)} - {0}
+        ]
+        reached = ["1 = 1", *(key_at_least(keys, key) for key in sorted(borders) if key), "1 = 0"]
+        ranges = [f"({low}) AND NOT ({high})" for low, high in pairwise(reached)]
+        return self._scan(identifier(table), ranges)
 
-    def _read(self, relation: str) -> DataFrame:
-        """Deal the rows out to the connections by the remainders of all their integer columns.
+    def _read_numbered_copy(self, relation: str) -> DataFrame:
+        whole, staging = self._scan(relation), f"staging_{uuid.uuid4().hex}"
+        try:
+            self.execute(self._dialect.create_table(staging, whole.schema, row_number=_ROW_NUMBER))
+        except (Py4JJavaError, TypeError) as error:
+            # A login that may only read, or a type that no dialect names, still gets its rows.
+            log.warning("Reading through one connection, for want of a staging table: %.200s", error)
+            return materialize(whole)
+        try:
+            columns = identifiers(whole.columns)
+            self.execute(f"INSERT INTO {identifier(staging)} ({columns}) SELECT * FROM {relation}")
+            return materialize(self._read_by_ranges(staging, [_ROW_NUMBER]).drop(_ROW_NUMBER))
+        finally:
+            self.execute(f"DROP TABLE {identifier(staging)}")
 
-        Ranges of one column would leave a hot key, or a dense stretch of ids, to one connection.
-        """
-        whole, count = self._scan(relation), self.settings.connections
-        integers = [
-            column.name for column in whole.schema if isinstance(column.dataType, IntegralType)
-        ]
-        if not integers:
-            return whole
-        mixed = " + ".join(
-            f"COALESCE({remainder(identifier(name), count)}, 0)" for name in integers
-        )
-        return self._scan(relation, [f"{remainder(mixed, count)} = {n}" for n in range(count)])
+    def _first_numbers(self, sql: str, columns: int) -> list[int]:
+        """The integers in a query's first row, with 0 for null; none if it has no row."""
+        with closing(self._connect()) as connection:
+            found = connection.createStatement().executeQuery(sql)
+            return [found.getLong(place + 1) for place in range(columns)] if found.next() else []
+
+    def _catalog(self, listing: str, arguments: list, *columns: str) -> list[list[str]]:
+        """Some columns of one of JDBC's metadata listings, for the default schema."""
+        with closing(self._connect()) as connection:
+            place = connection.getCatalog(), connection.getSchema()
+            found = getattr(connection.getMetaData(), listing)(*place, *arguments)
+            return [list(map(found.getString, columns)) for _ in iter(found.next, False)]
 
     def _scan(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
         options = {"fetchsize": str(self.settings.batch_size), "preferTimestampNTZ": "true"}

@@ -9,6 +9,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+RAW_LOCAL_FILES = "org.apache.hadoop.fs.RawLocalFileSystem"
+
 _CHUNK_BYTES = 16 * 1024
 
 
@@ -29,11 +31,17 @@ def has_wildcards(path: str) -> bool:
     return without_wildcards(path) != path
 
 
+def lacks_checksum_name(path: str) -> bool:
+    """Whether Hadoop's usual local file system fails to name this file's checksum file."""
+    return ":" in path.rpartition("/")[2]
+
+
 class FileSystem:
     """Listings, markers and headers. Table data never goes through this class."""
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -100,13 +108,13 @@ class FileSystem:
         if not system.rename(self._path(source), location):
             raise OSError(f"Could not move {source} to {target}")
 
-    def write_text(self, path: str, text: str) -> None:
-        self.write_bytes(path, text.encode())
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        self.write_bytes(path, text.encode(), overwrite)
 
-    def write_bytes(self, path: str, content: bytes) -> None:
-        """Create a small file; an existing one is refused."""
+    def write_bytes(self, path: str, content: bytes, overwrite: bool = False) -> None:
+        """Create a small file; an existing one is refused unless it may be overwritten."""
         system, location = self._locate(path)
-        with closing(system.create(location, False)) as stream:
+        with closing(system.create(location, overwrite)) as stream:
             stream.write(content)
 
     def read_text(self, path: str) -> str:
@@ -126,4 +134,8 @@ class FileSystem:
 
     def _locate(self, path: str):
         location = self._path(path)
-        return location.getFileSystem(self._configuration), location
+        system = location.getFileSystem(self._configuration)
+        if lacks_checksum_name(path) and system.getScheme() == "file":
+            system = getattr(self._jvm, RAW_LOCAL_FILES)()
+            system.initialize(location.toUri(), self._configuration)
+        return system, location

@@ -1,16 +1,17 @@
 """The four source tables: purchases, price list, sales and invoices."""
 
-import re
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmargin.schemas import ARCHIVE_SCHEMAS, SOURCE_SCHEMAS, quoted
-from shelfmargin.sources.files import without_wildcards
+from shelfmargin.schemas import ARCHIVE_SCHEMAS, EXPORT_NAMES, SOURCE_SCHEMAS, name_letters, quoted
+from shelfmargin.sources.files import FileSystem, without_wildcards
+from shelfmargin.sources.store import TableError
+from shelfmargin.sources.warehouse import Warehouse
 
 # Source columns that the summary can be built without.
 OPTIONAL_COLUMNS = (
@@ -28,9 +29,16 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a source or archive table under its declared schema."""
-    schema = (SOURCE_SCHEMAS | ARCHIVE_SCHEMAS)[table]
-    return spark.read.schema(schema).parquet(without_wildcards(table_path(folder, table)))
+    """Read a source or archive table under its declared schema.
+
+    The folder either holds it as ``<table>.parquet`` or is a warehouse.
+    """
+    schema, path = (SOURCE_SCHEMAS | ARCHIVE_SCHEMAS)[table], table_path(folder, table)
+    if FileSystem(spark).exists(path):
+        return spark.read.schema(schema).parquet(without_wildcards(path))
+    warehouse = Warehouse(spark, folder)
+    stored = warehouse.read(stored_names(warehouse).get(table, table))
+    return conform(stored, schema, OPTIONAL_COLUMNS)
 
 
 def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
@@ -39,14 +47,14 @@ def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ())
     Case and separators in names don't matter, so ``VendorNumber`` fills ``vendor_number``.
     A missing column is an error unless it is optional; then it is null.
     """
-    offered = {_letters(name): name for name in rows.columns}
+    offered = {name_letters(name): name for name in rows.columns}
     columns = []
-    for field in schema:
-        name = offered.get(_letters(field.name))
-        if name is None and field.name not in optional:
-            raise ValueError(f"No column for {field.name} among {rows.columns}")
+    for wanted in schema:
+        name = offered.get(name_letters(wanted.name))
+        if name is None and wanted.name not in optional:
+            raise ValueError(f"No column for {wanted.name} among {rows.columns}")
         value = F.lit(None) if name is None else F.col(quoted(name))
-        columns.append(value.cast(field.dataType).alias(field.name))
+        columns.append(value.cast(wanted.dataType).alias(wanted.name))
     return rows.select(columns)
 
 
@@ -56,22 +64,48 @@ def split_by_load(rows: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     return rows.where(loaded_at < start), rows.where((loaded_at >= start) | loaded_at.isNull())
 
 
-def _letters(name: str) -> str:
-    return re.sub(r"[\W_]", "", name).lower()
+def stored_names(warehouse: Warehouse) -> dict[str, str]:
+    """The name under which a warehouse has each source table: its own, or else that of an export."""
+    names = {table: table for table in SOURCE_SCHEMAS}
+    for table, exported in EXPORT_NAMES.items():
+        if not warehouse.exists(table) and warehouse.exists(exported):
+            names[table] = exported
+    return names
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The source tables under their declared schemas. Nothing about them is assumed unique."""
+    """The source tables under their declared schemas. Nothing about them is assumed unique.
+
+    If they come from a warehouse, ``writes`` has each stored table's last write, by its path.
+    """
 
     purchases: DataFrame
     purchase_prices: DataFrame
     retail_sales: DataFrame
     vendor_invoice: DataFrame
+    writes: Mapping[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def from_warehouse(
+        cls, warehouse: Warehouse, since: Mapping[str, int] | None = None
+    ) -> "Sources":
+        """A warehouse's tables or, ``since`` earlier ``writes``, its prices and its new lines."""
+        tables, writes = {}, {}
+        for table, name in stored_names(warehouse).items():
+            path = f"{warehouse.root}/{name}"
+            writes[path] = warehouse.version(name).number
+            if since is None or table == "purchase_prices":
+                tables[table] = warehouse.read(name)
+            else:
+                tables[table] = warehouse.read_since(name, since.get(path, -1))
+            if warehouse.version(name).number != writes[path]:
+                raise TableError(f"Another job wrote to {name} meanwhile")
+        return replace(cls.from_tables(tables.get), writes=writes)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
-        """Read ``<folder>/<table>.parquet`` for each table."""
+        """Fetch each table with :func:`read_table`."""
         return cls(**{table: read_table(spark, folder, table) for table in SOURCE_SCHEMAS})
 
     @classmethod

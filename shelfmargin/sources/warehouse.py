@@ -1,64 +1,45 @@
 """A namespace of Parquet tables in one folder, where a write shows whole or not at all.
 
 Spark's overwrite mode deletes the old rows before the new ones exist, and its append mode
-doubles rows when a job is repeated. So every write goes to a new folder, ``<table>/<number>``.
-It counts once ``_table.json`` is in it, which names the folders that now make up the table.
-Nothing is deleted, so running readers are not disturbed. One job may write to a table at a time.
+doubles rows when a job is repeated. So every write goes to a new folder, which a marker then makes
+part of the table (see :mod:`~shelfmargin.sources.table_log`). Nothing is deleted, so running
+readers are not disturbed. One job may write to a table at a time.
 """
 
 import json
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from shelfmargin.operators.skew import arrange_by_key
+from shelfmargin.operators.skew import Lookup, arrange_by_key, hot_key_join
 from shelfmargin.scratch import scratch_folder
 from shelfmargin.sources.files import FileSystem, without_wildcards
 from shelfmargin.sources.store import NoSuchTableError, TableError, TableExistsError, match_columns
+from shelfmargin.sources.table_log import (
+    MARKER,
+    Changes,
+    Layout,
+    Load,
+    TableLog,
+    Version,
+    write_name,
+)
 
-_MARKER = "_table.json"
 _PARTITION = "_partition"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are arranged in files. Later writes to the table follow it.
-
-    ``partition_by`` is a SQL expression with few distinct values, such as a month.
-    ``cluster_by`` names key columns; the rows of one key lie together, in key order.
-    """
-
-    partition_by: str | None = None
-    cluster_by: list[str] = field(default_factory=list)
-
-
-@dataclass(frozen=True)
-class _Version:
-    """A table after one of its writes: its folders, and the write that brought each load."""
-
-    schema: StructType
-    layout: Layout
-    folders: list[str] = field(default_factory=list)
-    loads: dict[str, str] = field(default_factory=dict)
-
-    def folders_touched_by(self, rows: DataFrame) -> list[str]:
-        """The folders of the rows' partitions; a table without partitions is all of one piece."""
-        if self.layout.partition_by is None:
-            return self.folders
-        partitions = rows.select(_partition_value(self.layout)).distinct()
-        values = {value for (value,) in partitions.collect()}
-        return [path for path in self.folders if path.rpartition("=")[2] in values]
+_CHANGE_FIELDS = [StructField("_deleted", BooleanType()), StructField("_change", LongType())]
+_MOST_CHANGE_FOLDERS = 32
 
 
 class Warehouse:
     """Parquet tables under one root folder.
 
     A ``load`` names a unit of input, such as a delivery or a micro-batch. A table takes each
-    load once: writing it again does nothing, which is what makes jobs safe to restart.
+    load once: writing it again does nothing, which is what makes jobs safe to restart. ``notes``
+    are stored with a write, and stay until the table is replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -77,35 +58,45 @@ class Warehouse:
         return sorted(name for name in names if self.exists(name))
 
     def exists(self, table: str) -> bool:
-        return self._find(table) is not None
+        return self._log(table).current() is not None
 
-    def loads(self, table: str) -> list[str]:
-        """The loads that the table has taken in, oldest first; none if it does not exist."""
-        version = self._find(table)
-        return list(version.loads) if version else []
+    def version(self, table: str) -> Version:
+        """What is on record about a table."""
+        version = self._log(table).current()
+        if version is None:
+            raise NoSuchTableError(table, self.root)
+        return version
 
-    def has_load(self, table: str, load: str) -> bool:
-        return load in self.loads(table)
+    def has_load(self, table: str, load: Load) -> bool:
+        version = self._log(table).current()
+        return version is not None and version.has_load(load)
 
     def layout(self, table: str) -> Layout:
-        return self._current(table).layout
+        return self.version(table).layout
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now; the result does not change with later writes."""
-        current = self._current(table)
-        return self._read(table, current.schema, current.folders)
+        return self._rows(table, self.version(table))
 
     def read_partitions_of(self, table: str, rows: DataFrame) -> DataFrame:
         """Only those partitions of the table into which the given rows would fall."""
-        current = self._current(table)
-        return self._read(table, current.schema, current.folders_touched_by(rows))
-
-    def read_load(self, table: str, load: str) -> DataFrame:
-        """The rows that were appended under a load."""
-        current = self._current(table)
-        write = current.loads[load]
-        folders = [path for path in current.folders if path.startswith(write)]
-        return self._read(table, current.schema, folders)
+        current = self._unchanged(table, self.version(table))
+        return self._scan(table, current.schema, _folders_touched(current, rows))
+
+    def read_since(self, table: str, number: int) -> DataFrame:
+        """The rows appended after the write with this number; any other write since is an error."""
+        current = self.version(table)
+        if not current.rewritten_at <= number <= current.number:
+            raise TableError(f"{table} has been rewritten since its write {number}")
+        later = [path for path in current.folders if int(path.partition("/")[0]) > number]
+        return self._scan(table, current.schema, later)
+
+    def superseded(self, table: str) -> list[str]:
+        """The folders of earlier writes that only readers of an older version still need."""
+        current, folder = self.version(table), self._log(table).folder
+        used = {path.partition("/")[0] for path in current.folders + current.changes.folders}
+        names = set(filter(str.isdigit, self._files.names_descending(folder))) - used
+        return sorted(f"{folder}/{name}" for name in names if int(name) < current.number)
 
     def create(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Store a new table, refusing to touch an existing one."""
@@ -114,114 +105,175 @@ class Warehouse:
         self.replace(table, rows, layout)
 
     def replace(
-        self, table: str, rows: DataFrame, layout: Layout | None = None, keep_loads: bool = False
+        self,
+        table: str,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        keep_loads: bool = False,
+        load: Load | None = None,
+        notes: Mapping | None = None,
     ) -> None:
         """Make these the table's only rows; ``keep_loads`` says that they include its loads."""
-        loads = self._current(table).loads if keep_loads and self.exists(table) else {}
-        self._write(table, rows, _Version(rows.schema, layout or Layout(), [], loads), load=None)
+        fresh = Version(rows.schema, layout or Layout())
+        if before := keep_loads and self._log(table).current():
+            fresh = replace(_emptied(before), schema=fresh.schema, layout=fresh.layout)
+        if not fresh.has_load(load):
+            self._write(table, rows, fresh, load, notes)
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small writes have built as one folder of well-sized files."""
-        rows, layout = self.read(table), self.layout(table)
-        balanced = rows.hint("rebalance") if layout == Layout() else rows
-        self.replace(table, balanced, layout, keep_loads=True)
+        current = self.version(table)
+        self._write(table, _balanced(self._rows(table, current), current), _emptied(current))
 
-    def append(self, table: str, rows: DataFrame, load: str | None = None) -> None:
+    def append(
+        self, table: str, rows: DataFrame, load: Load | None = None, notes: Mapping | None = None
+    ) -> None:
         """Add rows, matching columns by name. The first rows of a table create it."""
-        current = self._find(table) or _Version(rows.schema, Layout())
-        if load not in current.loads:
-            self._write(table, match_columns(rows, current.schema), current, load)
+        current = self._unchanged(table, self._log(table).current() or Version(rows.schema))
+        if not current.has_load(load):
+            rows = match_columns(rows, current.schema)
+            self._write(table, rows, current, load, notes, only_adds=True)
 
-    def replace_partitions(self, table: str, rows: DataFrame, load: str | None = None) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, load: Load | None = None) -> None:
         """Replace the partitions that the rows fall into; the files of the others stay."""
-        current = self._current(table)
-        if load not in current.loads:
-            replaced = current.folders_touched_by(rows)
-            self._write(table, match_columns(rows, current.schema), current, load, replaced)
+        current = self._unchanged(table, self.version(table))
+        if not current.has_load(load):
+            others = sorted(set(current.folders).difference(_folders_touched(current, rows)))
+            rows = match_columns(rows, current.schema)
+            self._write(table, rows, replace(current, folders=others), load)
 
     def merge(
         self,
         table: str,
         changes: DataFrame,
         keys: Sequence[str],
-        load: str | None = None,
+        load: Load | None = None,
         delete: Column | None = None,
     ) -> None:
-        """Insert or replace rows by key, rewriting only the partitions that the changes touch.
+        """Let the changes stand for all stored rows of their keys, writing only the changes.
 
-        Null is a key like any other. A change for which ``delete`` holds removes its key.
-        If the table is partitioned, a row's key must determine its partition.
+        Null is a key like any other, and a change for which ``delete`` holds leaves no row.
+        Readers pick the latest rows of each key. The table is rewritten only once its changes have
+        as many rows as it has, which on average adds about two written rows to each changed one.
         """
-        current = self._current(table)
-        if load in current.loads:
+        current = self.version(table)
+        if current.has_load(load):
+            return
+        earlier, keys = current.changes, list(keys)
+        if earlier.folders and earlier.keys != keys:
+            raise TableError(f"{table} has changes by {earlier.keys}; compact it first")
+        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
+        schema = _change_schema(current)
+        marked = changes.withColumns({"_deleted": deleted, "_change": F.lit(current.number)})
+        marked = match_columns(marked.select(schema.names), schema)
+        if earlier.rows >= current.rows:
+            rows = _balanced(self._rows(table, current, keys, marked), current)
+            self._write(table, rows, _emptied(current), load)
             return
-        touched = current.folders_touched_by(changes)
-        stored = self._read(table, current.schema, touched).alias("stored")
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"change.{key}")) for key in keys]
-        kept = stored.join(changes.alias("change"), same_key, "left_anti")
-        added = changes if delete is None else changes.where(~delete.eqNullSafe(True))
-        merged = kept.unionByName(match_columns(added.select(kept.columns), current.schema))
-        self._write(table, merged, current, load, touched)
-
-    def _read(self, table: str, schema: StructType, folders: list[str]) -> DataFrame:
-        paths = [without_wildcards(f"{self._folder(table)}/{folder}") for folder in folders]
+        if len(earlier.folders) >= _MOST_CHANGE_FOLDERS:
+            marked = self._scan(table, schema, earlier.folders).unionByName(marked)
+            marked, earlier = _latest(marked, marked, keys), Changes()
+        current = replace(current, changes=replace(earlier, keys=keys))
+        self._write(table, marked.hint("rebalance"), current, load, as_changes=True)
+
+    def _rows(
+        self, table: str, version: Version, keys: Sequence[str] = (), more: DataFrame | None = None
+    ) -> DataFrame:
+        """A version's rows under its stored changes and, if given, ``more`` of them."""
+        if not version.changes.folders and more is None:
+            return self._scan(table, version.schema, version.folders)
+        schema = _change_schema(version)
+        changes = self._scan(table, schema, version.changes.folders)
+        changes = changes if more is None else changes.unionByName(more)
+        rows = self._scan(table, schema, version.folders).unionByName(changes)
+        has_older_rows = version.changes.folders or version.rows != 0
+        latest = _latest(rows, changes, keys or version.changes.keys) if has_older_rows else rows
+        return latest.where(~F.col("_deleted").eqNullSafe(True)).drop("_deleted", "_change")
+
+    def _unchanged(self, table: str, version: Version) -> Version:
+        if version.changes.folders:
+            raise TableError(f"{table} has merged changes; compact it first")
+        return version
+
+    def _scan(self, table: str, schema: StructType, folders: list[str]) -> DataFrame:
+        paths = [without_wildcards(f"{self._log(table).folder}/{folder}") for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(
         self,
         table: str,
         rows: DataFrame,
-        current: _Version,
-        load: str | None,
-        replaced: Collection[str] = (),
+        kept: Version,
+        load: Load | None = None,
+        notes: Mapping | None = None,
+        only_adds: bool = False,
+        as_changes: bool = False,
     ) -> None:
-        name = f"{int(next(self._write_names(table), 0)) + 1:010d}"
-        path = f"{self._folder(table)}/{name}"
-        before = self._find(table)
-        _write_files(rows, current.layout, path)
-        if self._find(table) != before:
+        """Store the rows in a new folder, and make that and what is ``kept`` the table."""
+        log = self._log(table)
+        before, number = log.current(), log.next_number()
+        name = write_name(number)
+        path, layout = f"{log.folder}/{name}", Layout() if as_changes else kept.layout
+        count = _write_files(rows, layout, path)
+        if log.current() != before:
             raise TableError(f"Another job wrote to {table} meanwhile")
 
         written = [name]
-        if current.layout.partition_by:
+        if layout.partition_by:
             names = self._files.names_descending(path)
             written = [f"{name}/{part}" for part in names if part.startswith(f"{_PARTITION}=")]
-        marker = {
-            "schema": current.schema.jsonValue(),
-            "layout": asdict(current.layout),
-            "folders": sorted(set(current.folders).difference(replaced).union(written)),
-            "loads": current.loads if load is None else {**current.loads, load: name},
-        }
-        self._complete(path, marker)
+
+        def grown(part: Version | Changes) -> Version | Changes:
+            return replace(part, folders=part.folders + written, rows=part.rows + count)
+
+        version = replace(
+            replace(kept, changes=grown(kept.changes)) if as_changes else grown(kept),
+            number=number,
+            rewritten_at=kept.rewritten_at if only_adds else number,
+            loads=[*kept.loads, load] if isinstance(load, str) else kept.loads,
+            last_batch=load if isinstance(load, int) else kept.last_batch,
+            notes={**kept.notes, **(notes or {})},
+        )
+        self._complete(path, version.to_marker())
 
     def _complete(self, path: str, marker: dict) -> None:
-        self._files.write_text(f"{path}/{_MARKER}.pending", json.dumps(marker))
-        self._files.move(f"{path}/{_MARKER}.pending", f"{path}/{_MARKER}")
+        self._files.write_text(f"{path}/{MARKER}.pending", json.dumps(marker))
+        self._files.move(f"{path}/{MARKER}.pending", f"{path}/{MARKER}")
+
+    def _log(self, table: str) -> TableLog:
+        return TableLog(self._files, f"{self.root}/{_escape(table)}")
+
+
+def _emptied(version: Version) -> Version:
+    return replace(version, folders=[], rows=0, changes=Changes())
+
+
+def _change_schema(version: Version) -> StructType:
+    return StructType([*version.schema, *_CHANGE_FIELDS])
+
+
+def _latest(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each key's newest change, and those of the keys that have none."""
+    key = F.struct(*keys).alias("_key")
+    newest = changes.groupBy(key).agg(F.max("_change").alias("_newest"))
+    dated = hot_key_join(rows.select("*", key), Lookup(newest, ["_key"], unique=True))
+    return dated.where(F.col("_change").eqNullSafe(F.col("_newest"))).drop("_key", "_newest")
 
-    def _current(self, table: str) -> _Version:
-        version = self._find(table)
-        if version is None:
-            raise NoSuchTableError(table, self.root)
-        return version
 
-    def _find(self, table: str) -> _Version | None:
-        for name in self._write_names(table):
-            path = f"{self._folder(table)}/{name}/{_MARKER}"
-            if self._files.exists(path):
-                marker = json.loads(self._files.read_text(path))
-                schema, layout = StructType.fromJson(marker["schema"]), Layout(**marker["layout"])
-                return _Version(schema, layout, marker["folders"], marker["loads"])
-        return None
+def _balanced(rows: DataFrame, version: Version) -> DataFrame:
+    return rows.hint("rebalance") if version.layout == Layout() else rows
 
-    def _write_names(self, table: str) -> Iterator[str]:
-        """The table's writes from the newest back, whether they were completed or not."""
-        return filter(str.isdigit, self._files.names_descending(self._folder(table)))
 
-    def _folder(self, table: str) -> str:
-        return f"{self.root}/{_escape(table)}"
+def _folders_touched(version: Version, rows: DataFrame) -> list[str]:
+    """The folders of the rows' partitions; a table without partitions is all of one piece."""
+    if version.layout.partition_by is None:
+        return version.folders
+    values = {value for (value,) in rows.select(_partition_value(version.layout)).distinct().collect()}
+    return [path for path in version.folders if path.rpartition("=")[2] in values]
 
 
-def _write_files(rows: DataFrame, layout: Layout, path: str) -> None:
+def _write_files(rows: DataFrame, layout: Layout, path: str) -> int:
+    """Write the rows and return their number."""
     partitions = [_PARTITION] if layout.partition_by else []
     if partitions:
         rows = rows.withColumn(_PARTITION, _partition_value(layout))
@@ -230,7 +282,10 @@ def _write_files(rows: DataFrame, layout: Layout, path: str) -> None:
     elif partitions:
         # Unlike a repartition, a rebalance splits a partition that is too large for one task.
         rows = rows.hint("rebalance", _PARTITION)
-    rows.write.parquet(path, partitionBy=partitions or None)
+    counter = Observation()
+    counted = rows.observe(counter, F.count("*").alias("rows"))
+    counted.write.parquet(path, partitionBy=partitions or None)
+    return counter.get["rows"]
 
 
 def _partition_value(layout: Layout) -> Column:

@@ -13,7 +13,7 @@ from shelfmargin.session import small_frame
 from shelfmargin.sources.csv_declared import check_header, check_records
 from shelfmargin.sources.csv_file import CsvFile, read_header
 from shelfmargin.sources.csv_lines import with_split
-from shelfmargin.sources.files import FileSystem, has_wildcards, without_wildcards
+from shelfmargin.sources.files import has_wildcards, without_wildcards
 from shelfmargin.sources.store import rejects_table
 from shelfmargin.streaming.feeds import file_stream
 from shelfmargin.streaming.sinks import StreamTarget
@@ -31,7 +31,7 @@ def start_csv_ingest(
     warehouse, schema = target.warehouse, delivery_schema(source)
     target.prepare(small_frame(warehouse.spark, [], schema))
 
-    def append(lines: DataFrame, load: str) -> None:
+    def append(lines: DataFrame, load: int) -> None:
         files = _files_by_header(lines)
         for file in files:
             check_header(file, schema)
@@ -53,9 +53,9 @@ def _files_by_header(lines: DataFrame) -> list[CsvFile]:
         exact = [without_wildcards(path) for path in paths.values()]
         lines = with_split(spark.read.text(exact, lineSep="\n"))
 
-    system, grouped = FileSystem(spark), defaultdict(list)
+    grouped = defaultdict(list)
     for uri, path in paths.items():
-        grouped[read_header(system, path)].append(uri)
+        grouped[read_header(spark, path)].append(uri)
     return [
         CsvFile.from_lines(paths[uris[0]], header, lines.where(F.col("file").isin(uris)))
         for header, uris in grouped.items()

@@ -15,7 +15,6 @@ from shelfmargin.schemas import SOURCE_SCHEMAS, SUMMARY_KEY
 from shelfmargin.scratch import materialize
 from shelfmargin.session import small_frame
 from shelfmargin.sources.files import has_wildcards
-from shelfmargin.sources.warehouse import Layout
 from shelfmargin.streaming.sinks import StreamTarget
 
 
@@ -38,33 +37,29 @@ def read_table_stream(
 
 
 def start_daily_vendor_sales(sales: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Totals per vendor and day. A late line corrects its day, rewriting only that month."""
+    """Totals per vendor and day. A late line corrects its day, however long ago that was."""
     totals = trends.daily_vendor_sales(sales)
     return target.start_upserts(totals, ["vendor_no", "sales_date"], "trunc(sales_date, 'month')")
 
 
 def start_vendor_brand_kpis(
-    purchases: DataFrame, sales: DataFrame, target: StreamTarget, partitions: int = 8
+    purchases: DataFrame, sales: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
-    """Profit and turnover per vendor and brand, in a table of so many hash partitions."""
-    totals = trends.running_kpis(purchases, sales)
-    return target.start_upserts(
-        totals, SUMMARY_KEY, f"pmod(hash(vendor_number, brand), {partitions})"
-    )
+    """Profit and turnover per vendor and brand."""
+    return target.start_upserts(trends.running_kpis(purchases, sales), SUMMARY_KEY)
 
 
-def start_invoice_freight(
-    invoices: DataFrame, target: StreamTarget, partitions: int = 8
-) -> StreamingQuery:
+def start_invoice_freight(invoices: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Totals per vendor in which rows that differ only in their load time count once."""
-    warehouse, key = target.warehouse, ["vendor_number"]
+    key = "vendor_number"
 
-    def add_to_totals(new_invoices: DataFrame, load: str) -> None:
-        added = materialize(_invoice_totals(new_invoices))
-        stored = warehouse.read_partitions_of(target.table, added)
-        warehouse.replace_partitions(target.table, add_up(stored.unionByName(added), key), load)
+    def add_to_totals(new_invoices: DataFrame, load: int) -> None:
+        added, stored = materialize(_invoice_totals(new_invoices)), target.read()
+        affected = stored.join(added, stored[key].eqNullSafe(added[key]), "left_semi")
+        totals = add_up(affected.unionByName(added), [key])
+        target.warehouse.merge(target.table, totals, [key], load)
 
-    target.prepare(_invoice_totals(invoices), Layout(f"pmod(hash(vendor_number), {partitions})"))
+    target.prepare(_invoice_totals(invoices))
     return target.start(first_sightings(invoices.drop("loaded_at")), add_to_totals, "update")
 
 
@@ -86,7 +81,7 @@ def start_price_alerts(
     costs = materialize(purchasing.list_costs(prices))
     lines = purchases.drop("vendor_name", "description", "dollars", "loaded_at")
 
-    def append(batch: DataFrame, load: str) -> None:
+    def append(batch: DataFrame, load: int) -> None:
         target.warehouse.append(target.table, purchasing.price_alerts(batch, costs), load)
 
     no_lines = small_frame(prices.sparkSession, [], lines.schema)

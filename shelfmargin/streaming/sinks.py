@@ -1,7 +1,7 @@
 """Exactly-once delivery of micro-batches to warehouse tables.
 
 After a stop Spark repeats the last unfinished batch under the same number. That number is the
-batch's load name in the warehouse, so a table that already has the batch ignores it.
+batch's load in the warehouse, so a table that already has the batch ignores it.
 """
 
 import threading
@@ -16,9 +16,8 @@ from shelfmargin.scratch import scratch_scope
 from shelfmargin.session import small_frame
 from shelfmargin.sources.files import FileSystem
 from shelfmargin.sources.store import TableError
-from shelfmargin.sources.warehouse import Layout, Warehouse
-
-_BATCH = "micro-batch-"
+from shelfmargin.sources.table_log import Layout
+from shelfmargin.sources.warehouse import Warehouse
 
 # No row is ever too late, so state is never evicted and has to live on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -55,8 +54,7 @@ class StreamTarget:
         """
         spark = self.warehouse.spark
         has_checkpoint = FileSystem(spark).exists(self.checkpoint)
-        has_batches = any(load.startswith(_BATCH) for load in self.warehouse.loads(self.table))
-        if has_batches and not has_checkpoint:
+        if self.warehouse.has_load(self.table, 0) and not has_checkpoint:
             raise TableError(f"{self.table} was streamed to, but {self.checkpoint} is gone")
         if not self.warehouse.exists(self.table):
             if has_checkpoint:
@@ -64,15 +62,15 @@ class StreamTarget:
             self.warehouse.create(self.table, small_frame(spark, [], like.schema), layout)
 
     def start(
-        self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
+        self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``store`` with each batch, computed only once, and the batch's load name."""
+        """Call ``store`` with each batch, computed only once, and the batch's number."""
 
         def handle(batch: DataFrame, number: int) -> None:
             batch.persist()
             try:
                 with scratch_scope(self.warehouse.spark):
-                    store(batch, f"{_BATCH}{number}")
+                    store(batch, number)
             finally:
                 batch.unpersist()
 
@@ -82,11 +80,11 @@ class StreamTarget:
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def start_upserts(
-        self, totals: DataFrame, keys: Sequence[str], partition_by: str
+        self, totals: DataFrame, keys: Sequence[str], partition_by: str | None = None
     ) -> StreamingQuery:
         """Keep one current row per key of a streaming aggregate; only changed keys are written."""
 
-        def upsert(changes: DataFrame, load: str) -> None:
+        def upsert(changes: DataFrame, load: int) -> None:
             # A repeated batch must still be computed in full, or its state would not be saved.
             if changes.count():
                 self.warehouse.merge(self.table, changes, keys, load)

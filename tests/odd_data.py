@@ -104,6 +104,8 @@ FILES = {
     ".csv": ["only", "x", "null"],
     "ragged.csv": ["a,b", "1,2", "1,2,"],
     "empty.csv": [],
+    "sales 12:30.csv": ["a", "1"],
+    "old.csv/part-1.txt": ["a", "1"],
     "LOUD.CSV": ["a", "1"],
     "inner/purchases.csv": ["a", "1"],
 }

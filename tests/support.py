@@ -63,7 +63,7 @@ def source_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
         money = {
             name: Decimal(str(value))
             for name, value in row.items()
-            if schema[name].dataType == MONEY and value is not None
+            if name in schema.names and schema[name].dataType == MONEY and value is not None
         }
         records.append({"loaded_at": datetime(2025, 1, 1), **row, **money})
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -5,44 +5,77 @@ import pytest
 from shelfmargin.cli import REPORTS, main
 from shelfmargin.jobs.publish import SUMMARY_TABLE
 from shelfmargin.queries.summary_sql import FREIGHT_BY_VENDOR, PUBLISHED_SUMMARY
+from shelfmargin.schemas import SOURCE_SCHEMAS
 from shelfmargin.sources.database import session_database
 from tests.odd_data import FILES
 from tests.support import assert_matches_sql, data_folder, settings, write_files
 
+EXPORTS = {
+    "purchases.csv": [
+        "VendorNumber,VendorName,Brand,Description,PurchasePrice,Quantity,Dollars",
+        "1,ACME ,2,Gin,5.0,10,50.0",
+    ],
+    "purchase_prices.csv": [
+        "Brand,Price,Volume,PurchasePrice,VendorNumber",
+        "2,9.99,750,5.0,1",
+    ],
+    "sales.csv": [
+        "VendorNo,VendorName,Brand,SalesQuantity,SalesPrice,SalesDollars,ExciseTax",
+        "1,ACME,2,8,10,80,0.79",
+    ],
+    "vendor_invoice.csv": ["VendorNumber,Quantity,Dollars,Freight", "1,10,50.0,3.47"],
+}
+
 
 def test_from_exported_files_through_a_database_to_the_summary(spark, tmp_path, warehouse, capsys):
-    exports = {
-        "purchases.csv": [
-            "VendorNumber,VendorName,Brand,Description,PurchasePrice,Quantity,Dollars",
-            "1,ACME ,2,Gin,5.0,10,50.0",
-        ],
-        "purchase_prices.csv": [
-            "Brand,Price,Volume,PurchasePrice,VendorNumber",
-            "2,9.99,750,5.0,1",
-        ],
-        "sales.csv": [
-            "VendorNo,VendorName,Brand,SalesQuantity,SalesPrice,SalesDollars,ExciseTax",
-            "1,ACME,2,8,10,80,0.79",
-        ],
-        "vendor_invoice.csv": ["VendorNumber,Quantity,Dollars,Freight", "1,10,50.0,3.47"],
-    }
     with session_database(spark) as database, settings(
         spark, {"spark.shelfmargin.jdbc.url": database.settings.url}
     ):
-        assert main(["ingest", write_files(tmp_path, exports), "--database"]) == 0
+        assert main(["ingest", write_files(tmp_path, EXPORTS), "--database"]) == 0
         assert main(["publish", "--database", "--sales-table", "sales"]) == 0
         (row,) = database.read(SUMMARY_TABLE).collect()
         copy = ["--warehouse", warehouse.root, "--summary", "copy"]
         assert main(["publish", "--from-database", "--sales-table", "sales", *copy]) == 0
         assert main(["export", *copy]) == 0
         assert database.read("copy").collect() == [row]
+        assert main(["inspect", "sales", "--database"]) == main(["show", "sales", "--database"]) == 0
+        assert main(["show", "absent", "--database"]) == 1
     assert (row.vendor_name, row.volume, row.profit_margin, str(row.total_additional_charges)) == (
         "ACME",
         750,
         37.5,
         "3.4700",
     )
-    assert capsys.readouterr().out.count("loaded") == 4
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert shown.count("loaded") == 4
+    assert "|sales|VendorName|2|text|false|1|1|0|" in shown and "|1|ACME|2|8|10|80|0.79|" in shown
+
+
+def test_exports_load_under_the_declared_schemas_and_any_vendor_can_be_examined(
+    spark, tmp_path, warehouse, capsys
+):
+    details = {"purchases.csv": "PONumber,ReceivingDate", "purchase_prices.csv": "Size,verdict"}
+    details |= {"sales.csv": "Store,SalesDate", "vendor_invoice.csv": "PONumber,InvoiceDate"}
+    files = {
+        name: [f"{header},{details[name]}", f"{record},3,2026-01-31"]
+        for name, (header, record) in EXPORTS.items()
+    }
+    folder = write_files(tmp_path / "in", files)
+    assert (main(["validate", folder]), main(["validate", folder, "--as-exported"])) == (1, 0)
+    assert main(["load", folder, "--as-exported", "--warehouse", warehouse.root]) == 0
+    assert warehouse.read("purchase_prices").select("Size", "verdict").first() == ("3", "2026-01-31")
+    assert main(["report", "vendor_drilldown", warehouse.root, "--set", "vendor=1"]) == 0
+    assert "|2|5.0000|10|50.0000|8|10.0000|" in capsys.readouterr().out.replace(" ", "")
+    with pytest.raises(SystemExit, match="takes vendor"):
+        main(["report", "vendor_drilldown", warehouse.root, "--set", "brand=1"])
+
+
+def test_validation_fails_where_loading_would(spark, tmp_path):
+    headers = {f"{table}.csv": FILES[f"{table}.csv"][:1] for table in SOURCE_SCHEMAS}
+    narrow = {**headers, "purchases.csv": ["VendorNumber,Quantity", "abc,12 cs"]}
+    assert main(["validate", write_files(tmp_path / "good", headers)]) == 0
+    assert main(["validate", write_files(tmp_path / "narrow", narrow)]) == 1
+    assert main(["validate", str(tmp_path / "absent")]) == 1
 
 
 def test_faults_show_in_the_exit_status(spark, tmp_path, warehouse, capsys):

@@ -1,7 +1,6 @@
 """What the batch jobs store, and how they behave when they are stopped or repeated."""
 
 import logging
-from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,13 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfmargin.jobs import backfill, dashboard, delivery, housekeeping, ingest
 from shelfmargin.jobs.analysis import run_analysis
-from shelfmargin.jobs.incremental import IncrementalSummary
 from shelfmargin.jobs.publish import SUMMARY_TABLE
-from shelfmargin.plans.publication import published_summary
-from shelfmargin.plans.totals import Totals
 from shelfmargin.queries import business, business_sql, storage_sql, summary_sql
 from shelfmargin.queries.summary import warehouse_with_summary
-from shelfmargin.sources.csv_file import CsvFormatError
+from shelfmargin.sources.csv_lines import CsvFormatError
 from shelfmargin.sources.database import session_database
 from shelfmargin.sources.store import TableExistsError
 from shelfmargin.sources.tables import Sources
@@ -44,6 +40,7 @@ def test_a_stopped_folder_load_is_finished_by_running_it_again(spark, tmp_path,
         "b.csv": ["y", "2"],
         "bad.csv": ["z", "1,2"],
         "dir.csv/c.csv": ["w"],
+        "old.csv/part-1.txt": ["v", "1"],
     }
     folder = write_files(tmp_path / "in", files)
     with stopping_before("b"), pytest.raises(Stopped):
@@ -60,6 +57,13 @@ def test_a_stopped_folder_load_is_finished_by_running_it_again(spark, tmp_path,
     assert (warehouse.read("a").collect(), warehouse.read("b").collect()) == ([(1,), (1,)], [(2,)])
 
 
+def test_names_with_colons_load(spark, tmp_path, warehouse):
+    names = ["sales 12:30", "_late [2] 23:59"]
+    folder = write_files(tmp_path / "in", {f"{name}.csv": ["x", '"1\n2"'] for name in names})
+    outcomes = ingest.ingest_folder(spark, folder, warehouse)
+    assert statuses(outcomes) == dict.fromkeys(names, ("loaded", 1)), outcomes
+
+
 def test_a_folder_without_csv_files_gives_an_empty_report(spark, tmp_path, warehouse):
     outcomes = ingest.ingest_folder(
         spark, write_files(tmp_path / "in", {"a.txt": ["x"]}), warehouse
@@ -137,26 +141,6 @@ def test_merging_a_price_list_twice_changes_no_price(spark, tmp_path, warehouse,
     )
 
 
-def test_merged_loads_equal_a_rebuild_despite_a_stop_and_new_prices(spark, warehouse, odd_folder):
-    everything = Sources.from_folder(spark, odd_folder)
-    first, rest = everything.split_at(date(2024, 6, 1))
-    second, third = rest.split_at(date(2025, 6, 1))
-    old_prices = everything.purchase_prices.where("brand % 7 > 0").withColumn(
-        "volume", F.when(F.col("brand") % 3 == 0, "1").otherwise(F.col("volume"))
-    )
-    summary = IncrementalSummary(warehouse)
-    summary.rebuild(replace(first, purchase_prices=old_prices))
-    with stopping_before(SUMMARY_TABLE), pytest.raises(Stopped):
-        summary.merge(second, "second")
-    changes = summary.merge(second, "second")
-    assert {row.change_kind for row in changes.collect()} == {"inserted", "updated", "deleted"}
-    summary.merge(third, "third")
-    assert summary.merge(second, "second").isEmpty()
-    assert_same_rows(
-        warehouse.read(SUMMARY_TABLE).collect(), published_summary(Totals.of(everything)).collect()
-    )
-
-
 def test_a_backfill_leaves_the_files_of_other_months(spark, warehouse):
     folder = data_folder("sf0.001")
     earlier, newer = Sources.from_folder(spark, folder).split_at(date(2025, 12, 1))

@@ -35,6 +35,7 @@ REPORTS = {
     summary.priced_vendor_brand_summary: summary_sql.PRICED_VENDOR_BRAND_SUMMARY,
     summary.priced_summary_kpis: summary_sql.PRICED_SUMMARY_KPIS,
     summary.summary_publish: summary_sql.PUBLISHED_SUMMARY,
+    summary.summary_caseless_publish: summary_sql.CASELESS_SUMMARY,
     summary.summary_rejected_rows: summary_sql.SUMMARY_REJECTED_ROWS,
     summary.published_rows: summary_sql.PUBLISHED_SUMMARY,
     summary.profitable_rows: summary_sql.PROFITABLE_ROWS,
@@ -91,6 +92,8 @@ REPORTS = {
     loading.csv_to_published_summary: loading_sql.DELIVERY_SUMMARY,
     loading.sales_delivery_append: loading_sql.APPENDED_SALES_BY_MONTH,
     loading.price_list_upsert: loading_sql.MERGED_PRICE_LIST,
+    loading.summary_price_change_merge: loading_sql.PRICE_CHANGE_EFFECTS,
+    loading.loaded_delivery_exploration: loading_sql.EXPLORED_AMOUNTS,
     storage.source_key_layout: storage_sql.KEY_DISTRIBUTIONS,
     storage.summary_incremental_merge: storage_sql.SUMMARY_CHANGES,
     storage.late_sales_backfill: storage_sql.BACKFILLED_MONTHLY_SALES,
@@ -152,6 +155,12 @@ def test_folder_ingest_matches_sql(spark, sample_or_odd):
     assert all((row.status == "loaded") == (row.error_text is None) for row in report.collect())
 
 
+def test_the_profile_of_a_loaded_database_matches_sql(spark):
+    folder = data_folder("sf0.001")
+    found = loading.database_ingest_profile(spark, folder)
+    assert_matches_sql(found, loading_sql.INGESTED_COLUMNS, folder)
+
+
 @pytest.mark.parametrize(
     ("report", "column", "descending"),
     [

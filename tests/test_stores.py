@@ -1,8 +1,10 @@
 """The warehouse, the catalog and the database, which is an in-memory Derby in this process."""
 
+import shutil
 import tempfile
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -12,14 +14,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfmargin import scratch
+from shelfmargin.operators.quality import primary_key_violations
 from shelfmargin.session import run_concurrently, small_frame
-from shelfmargin.sources.catalog import catalog_tables, temporary_database, write_bucketed
 from shelfmargin.sources.database import DatabaseSettings, session_database
 from shelfmargin.sources.dialects import Dialect
 from shelfmargin.sources.files import FileSystem
 from shelfmargin.sources.store import TableError, TableExistsError
-from shelfmargin.sources.warehouse import Layout, Warehouse
-from tests.support import assert_same_rows, physical_plan, settings
+from shelfmargin.sources.table_log import Layout
+from shelfmargin.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, settings
 
 
 @pytest.fixture
@@ -87,7 +90,22 @@ def test_a_load_counts_once_even_for_another_process(spark, warehouse):
     again.append("t", pairs(spark, (1, "a"), (1, "a")), load="monday")
     again.append("t", pairs(spark, (2, "b")), load="tuesday")
     assert again.read("t").count() == 3
-    assert again.read_load("t", "tuesday").collect() == [(2, "b")]
+    assert again.read_since("t", 1).collect() == [(2, "b")]
+    again.compact("t")
+    with pytest.raises(TableError, match="rewritten"):
+        again.read_since("t", 1)
+
+
+def test_the_marker_does_not_grow_with_the_batches_and_needs_no_listing(spark, warehouse, monkeypatch):
+    warehouse.append("t", spark.range(1, numPartitions=1), load=0)
+    monkeypatch.setattr(FileSystem, "names_descending", None)
+    for batch in (1, 2, 2, 3, 4):
+        warehouse.append("t", spark.range(1, numPartitions=1), load=batch)
+    assert len({path.stat().st_size for path in Path(warehouse.root).glob("t/*/_table.json")}) == 1
+    assert warehouse.read("t").count() == 5
+    monkeypatch.undo()
+    Path(warehouse.root, "t", "_newest").write_text("000")
+    assert warehouse.read("t").count() == 5
 
 
 def test_compacting_keeps_rows_and_loads(spark, warehouse):
@@ -130,29 +148,34 @@ def test_table_names_cannot_leave_the_root(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["a [root]"]
 
 
-def test_merge_rewrites_only_the_touched_partitions(spark, warehouse):
-    warehouse.create(
-        "t", pairs(spark, (0, "a"), (3, "b"), (1, "c"), (2, "d"), (None, "e")), Layout("key % 3")
-    )
+def test_merge_leaves_the_stored_files_and_replaces_all_rows_of_a_key(spark, warehouse):
+    stored = [(0, "a"), (3, "b"), (3, "b2"), (1, "c"), (2, "d"), (None, "e")]
+    warehouse.create("t", pairs(spark, *stored), Layout("key % 3"))
     before = set(warehouse.read("t").inputFiles())
-    changes = pairs(spark, (3, "B"), (6, "new"), (1, "gone"), (None, None))
+    changes = pairs(spark, (3, "B"), (6, "new"), (6, "too"), (1, "gone"), (None, None))
     warehouse.merge("t", changes, ["key"], delete=F.col("text") == "gone")
-    assert_same_rows(
-        warehouse.read("t").collect(), [(0, "a"), (3, "B"), (6, "new"), (2, "d"), (None, None)]
-    )
-    (untouched,) = before & set(warehouse.read("t").inputFiles())
-    assert "_partition=2" in untouched
-
-
-def test_a_bucketed_table_is_grouped_without_a_shuffle(spark):
-    with temporary_database(spark) as name:
-        write_bucketed(
-            spark.range(100).withColumn("key", F.col("id") % 10), name, "t", ["key"], buckets=4
-        )
-        counts = catalog_tables(spark, name)["t"].groupBy("key").count()
-        assert "Exchange" not in physical_plan(counts)
-        assert sorted(counts.collect()) == [(key, 10) for key in range(10)]
-    assert not spark.catalog.databaseExists(name)
+    expected = [(0, "a"), (3, "B"), (6, "new"), (6, "too"), (2, "d"), (None, None)]
+    assert_same_rows(warehouse.read("t").collect(), expected)
+    assert before < set(warehouse.read("t").inputFiles())
+    violations = primary_key_violations(warehouse.read("t"), ["key"])
+    assert_same_rows(violations.collect(), [(6, 2), (None, 1)])
+    with pytest.raises(TableError, match="compact"):
+        warehouse.append("t", changes)
+
+
+def test_changes_are_folded_and_superseded_folders_can_go(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("shelfmargin.sources.warehouse._MOST_CHANGE_FOLDERS", 2)
+    expected, change_folders = dict.fromkeys(range(4), "first"), []
+    warehouse.create("t", pairs(spark, *expected.items()))
+    for key, text in [(0, None), (1, "a"), (1, "b"), (0, "back"), (7, "c"), (2, None), (3, "d")]:
+        warehouse.merge("t", pairs(spark, (key, text)), ["key"], delete=F.col("text").isNull())
+        expected[key] = text
+        for folder in warehouse.superseded("t"):
+            shutil.rmtree(folder)
+        assert_same_rows(warehouse.read("t").collect(), [row for row in expected.items() if row[1]])
+        change_folders.append(len(warehouse.version("t").changes.folders))
+    assert change_folders == [1, 2, 1, 2, 1, 2, 0]
+    assert len(list(Path(warehouse.root).glob("t/0*"))) == 1
 
 
 def test_the_database_enforces_the_primary_key_and_keeps_the_old_table(spark, database):
@@ -162,8 +185,7 @@ def test_the_database_enforces_the_primary_key_and_keeps_the_old_table(spark, da
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.execute("""INSERT INTO "t" VALUES (1, 'again')""")
     assert database.read("t").collect() == [(1, "😀" * 5)]
-    tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
-    assert tables.collect() == [("t",)]
+    assert database.tables() == ["t"]
 
 
 def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, monkeypatch):
@@ -178,11 +200,28 @@ def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, mon
     assert database.read("t").count() == 2
 
 
-def test_database_reads_are_parallel(spark, database):
-    database.create("t", spark.range(1000))
-    rows = database.read("t")
-    assert rows.select(F.spark_partition_id()).distinct().count() == database.settings.connections
-    assert rows.distinct().count() == rows.count() == 1000
+def rows_per_task(rows):
+    return sorted(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_a_hot_key_is_read_in_even_ranges_of_the_primary_key(spark, database):
+    table = spark.range(800).selectExpr("if(id < 600, 5, id - 700) AS vendor", "-id AS brand")
+    database.replace("t", table, primary_key=["vendor", "brand"])
+    assert rows_per_task(database.read("t")) == [100] * 8
+    assert_same_rows(database.read("t").collect(), table.collect())
+
+
+def test_a_table_of_equal_texts_is_read_in_parallel(spark, database):
+    database.create("t", spark.range(800).selectExpr("'same' AS text"))
+    assert rows_per_task(database.read("t")) == [100] * 8
+
+
+def test_a_query_is_evaluated_once(spark, database):
+    database.create("t", spark.range(100))
+    database.execute("CREATE SEQUENCE evaluations AS BIGINT START WITH 0")
+    rows = database.query('SELECT "id", NEXT VALUE FOR evaluations AS "call" FROM "t"')
+    assert sorted(row.call for row in rows.collect()) == list(range(100)) and rows.count() == 100
+    assert database.tables() == ["t"]
 
 
 def test_a_failed_connection_stops_the_job_without_showing_the_login(spark):

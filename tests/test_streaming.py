@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfmargin.queries import streams_sql
+from shelfmargin.schemas import SOURCE_KEYS
 from shelfmargin.sources.store import TableError
 from shelfmargin.sources.tables import read_table
 from shelfmargin.streaming import feeds
@@ -16,7 +17,7 @@ from shelfmargin.streaming.csv_ingest import start_csv_ingest
 from shelfmargin.streaming.sinks import StreamTarget
 from tests.interruptions import stopping_after, stopping_before
 from tests.odd_data import FILES
-from tests.support import assert_matches_sql, write_files
+from tests.support import assert_matches_sql, source_table, write_files
 
 
 def start_feed(spark, feed, arrivals, fixed, target):
@@ -77,6 +78,21 @@ def test_feeds_survive_stops_before_and_after_a_write(
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("feed", ["kpis", "freight"])
+def test_a_small_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, warehouse, feed):
+    target = StreamTarget(warehouse, "live")
+    for vendors in (range(2000), range(50)):
+        for table, key in SOURCE_KEYS.items():
+            lines = [{key[0]: vendor, "brand": 1, "quantity": len(vendors)} for vendor in vendors]
+            (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            pq.write_table(source_table(table, lines), folder / f"{len(vendors)}.parquet")
+        start_feed(spark, feed, str(tmp_path), None, target).awaitTermination()
+    files = Path(warehouse.root, "live").glob("*/part-*")
+    assert sum(pq.read_metadata(path).num_rows for path in files) == 2050
+    quantity = "quantity" if feed == "freight" else "purchase_quantity"
+    assert dict(target.read().groupBy(quantity).count().collect()) == {2000: 1950, 2050: 50}
+
+
 def test_a_running_feed_takes_in_files_as_they_arrive(spark, tmp_path, warehouse, odd_folder):
     target = StreamTarget(warehouse, "live", interval="100 milliseconds")
     deliver_piece(odd_folder, tmp_path, 0)
@@ -123,7 +139,7 @@ def test_a_table_folder_that_spark_would_stream_twice_is_refused(spark, tmp_path
 
 
 def test_a_table_and_its_checkpoint_are_only_used_together(spark, warehouse):
-    warehouse.append("streamed", spark.range(1), load="micro-batch-3")
+    warehouse.append("streamed", spark.range(1), load=3)
     orphaned = StreamTarget(warehouse, "absent")
     Path(orphaned.checkpoint).mkdir(parents=True)
     for target in (StreamTarget(warehouse, "streamed"), orphaned):
