@@ -181,7 +181,8 @@ def _wavefronts(
         yield edits, furthest
         following = {}
         for diagonal, reach in furthest.items():
-            for moved, to in ((diagonal, reach + 1), (diagonal - 1, reach + 1), (diagonal + 1, reach)):
+            steps = {diagonal: reach + 1, diagonal - 1: reach + 1, diagonal + 1: reach}
+            for moved, to in steps.items():
                 if following.get(moved, -1) < to <= min(len(one), len(other) - moved):
                     following[moved] = to
         furthest = following

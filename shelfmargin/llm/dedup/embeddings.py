@@ -60,11 +60,9 @@ def embedding_components(
     found = store(_compare_in_tiles(distinct, index, min_cosine, tile_side))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = distinct.join(links, "node", "left").fillna({"links": 0})
-    members = store(
-        hot_key_join(usable, Lookup(counted, ["vector"], "inner", True, "copies")).select(
-            "vec_id", "first_id", (F.col("links") + F.col("copies") - 1).alias("n_links")
-        )
-    )
+    same_vector = Lookup(counted, ["vector"], "inner", unique=True, row_counts="copies")
+    n_links = (F.col("links") + F.col("copies") - 1).alias("n_links")
+    members = store(hot_key_join(usable, same_vector).select("vec_id", "first_id", n_links))
     edges = found.select("first_id", "root").union(members.select("vec_id", "first_id"))
     roots = connected_components(edges, "first_id", "root").toDF("vec_id", "root")
     alone = rows.where(F.col("vector").isNull()).select("vec_id", F.lit(0).alias("n_links"))
@@ -90,14 +88,14 @@ def _compare_in_tiles(
     """Partial counts of each node's ``links``, each with the id of a ``root`` that it reaches."""
     partitions = shuffle_partitions(distinct.sparkSession)
     spread = distinct.select("node", "vector").repartition(partitions, "node")
-    hash_vectors = partial(_hash_vectors, index=index)
-    visits = store(map_batches(spread, hash_vectors, "node long, table int, cell long, home boolean"))
+    schema = "node long, table int, cell long, home boolean"
+    visits = store(map_batches(spread, partial(_hash_vectors, index=index), schema))
     cells = visits.groupBy("cell").agg(
         F.count("*").alias("visitors"), F.count_if("home").alias("residents")
     )
     busy = store(cells.where((F.col("visitors") > 1) & (F.col("residents") > 0)))
-    meeting = hot_key_join(visits, Lookup(busy, ["cell"], "inner", True, "visitors"))
-    tiles = _deal_to_tiles(meeting, tile_side).join(distinct, "node")
+    company = Lookup(busy, ["cell"], "inner", unique=True, row_counts="visitors")
+    tiles = _deal_to_tiles(hot_key_join(visits, company), tile_side).join(distinct, "node")
     compare = partial(_compare, index=index, min_cosine=min_cosine)
     return map_batches(
         tiles.repartition(partitions, "tile").sortWithinPartitions("tile"),

@@ -212,7 +212,7 @@ def _anchor_hashes(codes: np.ndarray, positions: np.ndarray, anchor_bytes: int)
 
 
 def _sort_shards(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """For each distinct segment with repeats, its ``digest``, ``copies`` and repeated ``ranges``."""
+    """The ``digest``, ``copies`` and repeated ``ranges`` of each distinct segment that has any."""
     distinct = segments.groupBy("anchor", "digest", "bytes").agg(F.count("*").alias("copies"))
     shards = distinct.repartition(shuffle_partitions(segments.sparkSession), "anchor")
     search = partial(_search_shards, min_bytes=min_bytes)

@@ -138,7 +138,8 @@ def _matches(texts: DataFrame, rules: PassageRules) -> DataFrame:
         )
     )
     shared = store(origins.where(F.col("holders") > 1))
-    joined = hot_key_join(seeds, Lookup(shared, ["seed"], "inner", True, "holders"))
+    origin = Lookup(shared, ["seed"], "inner", unique=True, row_counts="holders")
+    joined = hot_key_join(seeds, origin)
     return joined.where(F.col("source_id") < F.col("doc_id")).select(
         *_DOCUMENT,
         "source_id",
@@ -189,7 +190,8 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
 def _chain(batches: Batches, rules: PassageRules) -> Iterator[list]:
     for batch in batches:
         fields = (field.to_numpy() for field in batch["matches"].flatten().flatten())
-        pairs, matches = _fuse_overlaps(pc.list_parent_indices(batch["matches"]).to_numpy(), *fields)
+        pair_of_seed = pc.list_parent_indices(batch["matches"]).to_numpy()
+        pairs, matches = _fuse_overlaps(pair_of_seed, *fields)
         rows, chains = [], []
         for row, (first, end) in enumerate(pairwise([*run_starts(pairs), len(pairs)])):
             for chain in best_chains(matches[first:end], rules.gap_cost):

@@ -63,7 +63,8 @@ def drop_near_copies(
     It is the one with the smallest id; null ids come last, and a hash of the row breaks a tie.
     """
     digest = F.xxhash64(F.to_json(F.struct(documents["*"])))
-    grouped = _with_first_of_component(_fingerprints(documents, digest, shingle_words), max_distance)
+    signed = _fingerprints(documents, digest, shingle_words)
+    grouped = _with_first_of_component(signed, max_distance)
     is_first = _precedence() == F.col("first")
     # Rows that stay as they are need no entry, which keeps this table as small as the copies.
     affected = store(

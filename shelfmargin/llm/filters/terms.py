@@ -20,7 +20,7 @@ _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 _STEM_BYTES = (4, 5, 6, 7)
 # Short enough to share a 64-bit sort key with the number of a row.
 _HASH_BITS = 44
-_STRETCH_WORDS = 512
+_STRETCH_WORDS, _STRETCH_BITS = 512, 22
 # A term that occurs once has the value 1 in a text of about this many words.
 _USUAL_WORDS, _EXTRA_WORDS = 256, 30
 
@@ -44,7 +44,8 @@ class Terms(NamedTuple):
             hashes.append(scramble(heads[numbers[-1]] << (64 - 8 * size)))
         numbers, hashes = np.concatenate(numbers), np.concatenate(hashes) >> (64 - _HASH_BITS)
         rows = owners(words.offsets)[numbers]
-        return cls(rows, numbers - words.offsets[rows], hashes.view(np.int64), np.diff(words.offsets))
+        places = numbers - words.offsets[rows]
+        return cls(rows, places, hashes.view(np.int64), np.diff(words.offsets))
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """The rows and hashes with each term once per text, sorted."""
@@ -59,9 +60,10 @@ class Terms(NamedTuple):
         found = pc.index_in(self.hashes, pa.array(known))
         hits = pc.indices_nonzero(found.is_valid()).to_numpy()
         cells = self.rows[hits] * len(known) + found.drop_null().to_numpy()
-        keys, counts = np.unique(cells << 22 | self.places[hits] // _STRETCH_WORDS, return_counts=True)
-        firsts = run_starts(keys >> 22)
-        rows, columns = np.divmod(keys[firsts] >> 22, len(known))
+        stretches = self.places[hits] // _STRETCH_WORDS
+        keys, counts = np.unique(cells << _STRETCH_BITS | stretches, return_counts=True)
+        firsts = run_starts(keys >> _STRETCH_BITS)
+        rows, columns = np.divmod(keys[firsts] >> _STRETCH_BITS, len(known))
         words = np.minimum(self.word_counts[rows], _STRETCH_WORDS) + _EXTRA_WORDS
         values = np.maximum.reduceat(counts, firsts) ** 0.5 * (_USUAL_WORDS / words) ** 0.25
         return Features(rows, columns, values, (len(self.word_counts), len(known)))

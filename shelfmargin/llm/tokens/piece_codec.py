@@ -50,7 +50,8 @@ def encode_pieces(
             encoded = codec.encode(texts)
             columns = [batch["doc_id"], np.diff(encoded.offsets), encoded.to_binary()]
             if verify:
-                columns += [codec.has_parity(texts, encoded), pc.equal(codec.decode(encoded), texts)]
+                columns.append(codec.has_parity(texts, encoded))
+                columns.append(pc.equal(codec.decode(encoded), texts))
             yield columns
 
     schema = "doc_id long, n_tokens long, ids binary"

@@ -80,7 +80,8 @@ class PieceModel:
         tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
         restoring = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         if self.squeeze_spaces or self.dummy_prefix:
-            restoring.append(decoders.Replace(Regex(r"\A +" if self.squeeze_spaces else r"\A "), ""))
+            prefix = Regex(r"\A +" if self.squeeze_spaces else r"\A ")
+            restoring.append(decoders.Replace(prefix, ""))
         tokenizer.decoder = decoders.Sequence(restoring)
         return tokenizer
 

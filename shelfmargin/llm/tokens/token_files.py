@@ -77,12 +77,12 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``file`` with its ``n_documents`` and ``n_tokens``, and the ids before it as ``start``."""
+    """Each ``file`` with its ``n_documents``, ``n_tokens`` and ``start`` in the corpus."""
     return spark.read.parquet(without_wildcards(f"{folder}/manifest"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and binary ``ids``."""
+    """Each document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and binary ``ids``."""
     location = FileSystem(spark).uri(folder)
 
     def read(batches: Batches) -> Iterator[list]:

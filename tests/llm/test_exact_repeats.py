@@ -24,7 +24,8 @@ def test_suffixes_are_sorted_to_their_depth_with_their_common_prefixes(data, dep
     prefixes = [data[start : start + depth] for start in suffixes.order]
     assert sorted(suffixes.order) == list(range(len(data)))
     assert prefixes == sorted(prefixes)
-    assert suffixes.adjacent_prefixes().tolist() == [len(commonprefix(p)) for p in pairwise(prefixes)]
+    shared = [len(commonprefix(pair)) for pair in pairwise(prefixes)]
+    assert suffixes.adjacent_prefixes().tolist() == shared
 
 
 def by_brute_force(rows, length):

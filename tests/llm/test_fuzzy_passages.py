@@ -18,7 +18,8 @@ def levenshtein(one, other):
     for row, word in enumerate(one, 1):
         above, costs = costs, [row]
         for column, theirs in enumerate(other):
-            costs.append(min(above[column] + (word != theirs), above[column + 1] + 1, costs[-1] + 1))
+            replacing = above[column] + (word != theirs)
+            costs.append(min(replacing, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

@@ -47,7 +47,8 @@ def unigram_model(squeeze_spaces):
 
 @cache
 def implementations(kind):
-    content = Path(model_path()).read_bytes() if kind == "bpe" else unigram_model(kind == "squeezing")
+    made_up = unigram_model(squeeze_spaces=kind == "squeezing")
+    content = Path(model_path()).read_bytes() if kind == "bpe" else made_up
     rebuilt = PieceModel.parse(content).to_tokenizer()
     return PieceCodec(content), rebuilt, SentencePieceProcessor(model_proto=content)
 
@@ -86,7 +87,8 @@ def test_a_table_is_encoded_verified_and_decoded(spark):
     rows += [*enumerate(AWKWARD_TEXTS), (None, prose(random.Random(4), 30_000)), rows[0]]
     encoded = encode_pieces(documents(spark, rows), model_path())
     found, native = encoded.collect(), implementations("bpe")[2]
-    assert all(row.has_parity and row.round_trips and row.n_tokens * 4 == len(row.ids) for row in found)
+    assert all(row.has_parity and row.round_trips for row in found)
+    assert all(row.n_tokens * 4 == len(row.ids) for row in found)
     texts = [(doc_id, text or "") for doc_id, text in rows]
     expected = [(doc_id, native.encode(text)) for doc_id, text in texts]
     assert_same_rows([(row.doc_id, id_list(row.ids)) for row in found], expected)

@@ -52,8 +52,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     choose = random.Random(8)
     common, long, unnamed = prose(choose, 30), prose(choose, 300_000), prose(choose, 20)
     staying = [(1, common), (2, long), (4, None), (7, "twice"), (8, "own text"), (None, unnamed)]
-    going = [(3, f"{long} more"), (5, " "), (7, "twice"), (8, common), (None, unnamed), (None, common)]
-    going += [(number, common) for number in range(100, 300)]
+    going = [(3, f"{long} more"), (5, " "), (7, "twice"), (8, common), (None, unnamed)]
+    going += [(number, common) for number in [None, *range(100, 300)]]
     table = documents(spark, going + staying)
     kept = drop_near_copies(table)
     rows = kept.collect()

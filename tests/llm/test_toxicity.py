@@ -53,14 +53,15 @@ def test_labelled_categories_and_awkward_rows(spark):
     labels = [(n, *kinds[n % 3][1:]) for n in range(120)]
     labels += [(None, 1, 1, 1), (1, 0, 0, 0), (500, 1, 1, 1), (200, None, 0, None), labels[5]]
     training += [(200, "unsure"), (None, "we"), (0, None), training[7]]
-    model = train_toxicity(
-        documents(spark, training), small_frame(spark, labels, LABELS), ["insult", "threat", "toxic"]
-    )
+    labelled = documents(spark, training), small_frame(spark, labels, LABELS)
+    model = train_toxicity(*labelled, categories=["insult", "threat", "toxic"])
     clean = [(1, None), (2, ""), (None, "we will see"), (3, "fine"), (3, "fine")]
     toxic = [(4, "«nincompoop»"), (5, f"{prose(choose, 200_000)} pülverise.")]
     table = documents(spark, clean + toxic).withColumn("is_toxic", F.lit("unknown"))
     scored = score_toxicity(table, model).collect()
-    flagged = {row.doc_id: (row.p_insult > 0.5, row.p_threat > 0.5) for row in scored if row.is_toxic}
+    flagged = {
+        row.doc_id: (row.p_insult > 0.5, row.p_threat > 0.5) for row in scored if row.is_toxic
+    }
     assert flagged == {4: (True, False), 5: (False, True)}
     assert len(scored) == 7 and keeps_extra_columns(scored)
     kept = drop_toxic(table, model)

@@ -29,7 +29,7 @@ def test_awkward_urls_and_columns(spark):
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
         ("example.net/en/", "", "", None, "allow"),
-        ("http://A.Example.NET/en/X?q=/de/#f", "a.example.net", "/en/X", "example.net/en/", "allow"),
+        ("http://A.Example.NET/en/X?/de/#f", "a.example.net", "/en/X", "example.net/en/", "allow"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://example.net?/en/", "example.net", "", None, "allow"),
@@ -53,7 +53,8 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
         return "/".join([host, *choose.choices(folders, k=choose.randint(0, 3))])
 
     addresses = [address(["a", "ab", "b-a"], ["x", "xy", "y.z", "x+", ""]) for _ in range(400)]
-    patterns = [address(["a", "ab", "b-a", "*", "a*"], ["x", "y.z", "x+", "*", ""]) for _ in range(60)]
+    parts = ["a", "ab", "b-a", "*", "a*"], ["x", "y.z", "x+", "*", ""]
+    patterns = [address(*parts) for _ in range(60)]
     rules = {rule: choose.choice(["allow", "block"]) for rule in patterns}
 
     def fits(rule, address):
@@ -65,7 +66,8 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
         fitting = [rule for rule in rules if fits(rule, address)]
         return max(fitting, key=lambda rule: (len(rule), rules[rule], rule), default=None)
 
-    judged = judge_urls(pages(spark, [f"s://{a}" for a in addresses]), rule_table(spark, rules), "block")
+    urls = pages(spark, [f"s://{a}" for a in addresses])
+    judged = judge_urls(urls, rule_table(spark, rules), default="block")
     assert_same_rows(
         judged.select("url", "rule", "verdict").collect(),
         [(f"s://{a}", best(a), rules.get(best(a), "block")) for a in addresses],
@@ -76,7 +78,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = small_frame(spark, [("com",)] * 5 + [("shop",)] * 3 + [("de",)], "token string")
     rules = dict.fromkeys(["shop.com/de/", "shop.com/de", "de*.com/", "*/ads"], "block")
     index = index_rules(rule_table(spark, {**rules, None: "block", "x": None}), tokens)
-    assert dict(index.select("rule", "token").collect()) == dict(zip(rules, ["de", "shop", "com", ""]))
+    filed_under = dict(index.select("rule", "token").collect())
+    assert filed_under == dict(zip(rules, ["de", "shop", "com", ""]))
 
 
 def test_no_pages_no_rules_and_unknown_verdicts(spark):
