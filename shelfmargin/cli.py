@@ -1,6 +1,7 @@
 """The command line: ``python -m shelfmargin <command>``, or the same through ``spark-submit``."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -68,7 +69,7 @@ _ARGUMENTS = {
         "help": "a parameter of the report, as in vendor=7",
     },
 }
-_PARAMETER_TYPES = {int: int, date: date.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
+_PARAMETER_TYPES = {int: int, date: date.fromisoformat, bool: lambda text: bool(json.loads(text))}
 _EITHER_STORE = ("--warehouse", "--database")
 _SOURCE_OPTIONS = ["--sources", "--from-database", "--sales-table"]
 
@@ -98,7 +99,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> bool:
 
 @_command("validate", "folder", "--as-exported")
 def _validate(spark: SparkSession, options: Namespace) -> bool:
-    """Check a delivery's files and headers, and count its records by verdict, without loading it."""
+    """Check a delivery's files and headers and count its records by verdict, loading nothing."""
     counts, faults = delivery.validate_delivery(spark, options.folder, options.as_exported)
     counts = materialize(counts)
     _print(counts.orderBy(counts.columns), options)
@@ -107,7 +108,7 @@ def _validate(spark: SparkSession, options: Namespace) -> bool:
 
 @_command("load", "folder", "--warehouse", "--as-exported", "--ignore-case")
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load a delivery's four files into new tables, publish its summary and print control totals."""
+    """Load a delivery into four new tables, publish its summary and print control totals."""
     warehouse = Warehouse(spark, options.warehouse)
     delivery.load_and_publish(options.folder, warehouse, options.as_exported, options.ignore_case)
     _print(delivery.load_report(warehouse), options)

@@ -53,7 +53,8 @@ def histogram(series: Series, bins: int = 30) -> DataFrame:
         position = F.when(fits_64_bits, narrow).otherwise(position)
     is_constant = least == greatest
     number = F.least(F.when(is_constant, bins // 2).otherwise(position) + 1, F.lit(bins))
-    counts = series.alongside(series.spreads).groupBy("series", number.cast("int").alias("bin_number"))
+    binned = series.alongside(series.spreads).withColumn("bin_number", number.cast("int"))
+    counts = binned.groupBy("series", "bin_number").count()
 
     def edge(index: Column) -> Column:
         widening = F.when(is_constant, index / bins - 0.5).otherwise(0)
@@ -61,7 +62,7 @@ def histogram(series: Series, bins: int = 30) -> DataFrame:
 
     every_bin = series.spreads.drop("count").withColumn("bin_number", each_from_one_to(bins))
     return series.named(
-        every_bin.join(F.broadcast(counts.count()), ["series", "bin_number"], "left"),
+        every_bin.join(F.broadcast(counts), ["series", "bin_number"], "left"),
         "bin_number",
         edge(F.col("bin_number") - 1).alias("bin_low"),
         edge(F.col("bin_number")).alias("bin_high"),

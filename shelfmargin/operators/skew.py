@@ -49,7 +49,8 @@ class Lookup(NamedTuple):
 
     Two promises make hot keys cheaper to find. ``unique`` says that no key is repeated in the
     table. ``row_counts`` names a column of such a table that counts the key's rows on the other
-    side.
+    side. A table that is much larger than its files, as after an explode, must be stored first:
+    neither :meth:`is_small` nor Spark's own estimate would see its size.
     """
 
     table: DataFrame

@@ -56,16 +56,16 @@ def judge_keys(totals: Totals) -> DataFrame:
     more = ["is_repeated", *REPAIRS]
     rows = attach_freight(_one_row_per_key(totals), totals.freight, *more)
     no_freight = F.expr("if(total_additional_charges IS NULL, duplicates_removed + 1, 0)")
-    rows = tidy_listed(fill_missing(rows.withColumn("nulls_filled", rows.nulls_filled + no_freight)))
-    judged = _with_reasons(rows, *more)
+    rows = rows.withColumn("nulls_filled", rows.nulls_filled + no_freight)
+    judged = _with_reasons(tidy_listed(fill_missing(rows)), *more)
     return judged.withColumn("original", F.when(F.col("reasons") != "", F.col("original")))
 
 
 def rejected_rows(totals: Totals, judged_keys: DataFrame) -> DataFrame:
     """The cleaned rows of the rejected keys with their KPIs, ``reasons`` and :data:`REPAIRS`."""
-    keys = Lookup(judged_keys.where("is_repeated").select(SUMMARY_KEY), SUMMARY_KEY, "inner", True)
-    variants = replace(totals, purchased=hot_key_join(totals.purchased, keys))
-    paired = listed_kpis_with_repairs(listed_summary(variants))
+    keys = judged_keys.where("is_repeated").select(SUMMARY_KEY)
+    purchased = hot_key_join(totals.purchased, Lookup(keys, SUMMARY_KEY, "inner", unique=True))
+    paired = listed_kpis_with_repairs(listed_summary(replace(totals, purchased=purchased)))
     repeated = _with_reasons(paired.withColumn("is_repeated", F.lit(True)), "is_repeated", *REPAIRS)
     single = judged_keys.where("NOT is_repeated AND reasons != ''")
     rows = repeated.unionByName(single).select("original.*", "reasons", *REPAIRS)

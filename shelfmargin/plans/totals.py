@@ -150,7 +150,7 @@ class Totals:
         return cls(**{kind: rows.where(rows.kind == kind).select(columns[kind]) for kind in GRAINS})
 
     def stacked(self, load: str | None = None) -> DataFrame:
-        """All kinds in one table, so that a single write stores them, tagged with their ``load``."""
+        """All kinds in one table, which a single write can store, tagged with their ``load``."""
         rows = union_labelled({kind: getattr(self, kind) for kind in GRAINS}, "kind")
         return rows.withColumn("load", F.lit(load).cast("string"))
 

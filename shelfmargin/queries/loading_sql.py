@@ -140,13 +140,14 @@ WHERE o IS DISTINCT FROM n
 
 _CHOSEN = "(FROM chosen)"
 _EXPLORED = [
-    ("vendor_drilldown", audit_sql.VENDOR_DRILLDOWN, _CHOSEN, "sales_dollars"),
-    ("vendor_invoice_slice", audit_sql.VENDOR_INVOICE_SLICE, "vendor_number", "dollars"),
-    ("freight_by_vendor", summary_sql.FREIGHT_BY_VENDOR, "vendor_number", "total_additional_charges"),
-    ("purchase_ranking", summary_sql.PURCHASE_RANKING, "vendor_number", "total_purchase_dollars"),
-    ("sales_by_vendor_brand", summary_sql.SALES_BY_VENDOR_BRAND, "vendor_no", "total_sales_dollars"),
-    ("priced_summary_kpis", summary_sql.PRICED_SUMMARY_KPIS, "vendor_number", "gross_profit"),
+    ("vendor_drilldown", audit_sql.VENDOR_DRILLDOWN, "sales_dollars"),
+    ("vendor_invoice_slice", audit_sql.VENDOR_INVOICE_SLICE, "dollars"),
+    ("freight_by_vendor", summary_sql.FREIGHT_BY_VENDOR, "total_additional_charges"),
+    ("purchase_ranking", summary_sql.PURCHASE_RANKING, "total_purchase_dollars"),
+    ("sales_by_vendor_brand", summary_sql.SALES_BY_VENDOR_BRAND, "total_sales_dollars"),
+    ("priced_summary_kpis", summary_sql.PRICED_SUMMARY_KPIS, "gross_profit"),
 ]
+_VENDOR_IN = {"vendor_drilldown": _CHOSEN, "sales_by_vendor_brand": "vendor_no"}
 
 EXPLORED_AMOUNTS = f"""
 WITH {_DELIVERED_TABLES}, chosen AS (
@@ -157,8 +158,10 @@ WITH {_DELIVERED_TABLES}, chosen AS (
     f"""
     SELECT '{report}' AS report, vendor AS vendor_number, count(*) AS row_count,
         sum({amount})::DECIMAL(38,4) AS amount
-    FROM (SELECT *, {vendor} AS vendor FROM ({sql.replace("4466", _CHOSEN)})) GROUP BY vendor"""
-    for report, sql, vendor, amount in _EXPLORED
+    FROM (SELECT *, {_VENDOR_IN.get(report, "vendor_number")} AS vendor
+        FROM ({sql.replace("4466", _CHOSEN)}))
+    GROUP BY vendor"""
+    for report, sql, amount in _EXPLORED
 )
 
 INGESTED_COLUMNS = f"""

@@ -184,9 +184,10 @@ def _least_spelling(text: str, group: str) -> str:
     return f"min({text}) OVER (PARTITION BY {group}) AS {text}"
 
 
-_PURCHASE_GROUP = "vendor_number, brand, lower(rtrim(vendor_name, ' ')), lower(rtrim(description, ' '))"
+_NAME = "lower(rtrim(vendor_name, ' '))"
+_PURCHASE_GROUP = f"vendor_number, brand, {_NAME}, lower(rtrim(description, ' '))"
 _PRICE_GROUP = "vendor_number, brand, price, purchase_price, lower(rtrim(volume, ' '))"
-_SALES_GROUP = "vendor_no, brand, lower(rtrim(vendor_name, ' '))"
+_SALES_GROUP = f"vendor_no, brand, {_NAME}"
 
 CASELESS_SUMMARY = f"""
 WITH purchases AS (

@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 _SETTINGS_PREFIX = "spark.shelfmargin.jdbc."
 _STAGING_ATTEMPTS = 3
+_USER_TABLES = ("TABLE", "PARTITIONED TABLE", "VIEW")
 _ROW_NUMBER = "staged_row_number"
 # COUNT(*) is only 32 bits wide in some databases.
 _ONE = "CAST(1 AS BIGINT)"
@@ -93,7 +94,7 @@ class Database:
     def tables(self) -> list[str]:
         """The tables and views, without those of the database itself."""
         found = self._catalog("getTables", [None, None], "TABLE_NAME", "TABLE_TYPE")
-        return sorted(name for name, kind in found if kind in ("TABLE", "PARTITIONED TABLE", "VIEW"))
+        return sorted(name for name, kind in found if kind in _USER_TABLES)
 
     def exists(self, table: str) -> bool:
         return table in self.tables()
@@ -218,7 +219,8 @@ class Database:
     def _read_by_ranges(self, table: str, keys: list[str]) -> DataFrame:
         """Give every connection as many rows; a hot first column is split on the next one."""
         count, parts = self._count(table), self.settings.connections
-        in_order = f"SELECT {identifiers(keys)} FROM {identifier(table)} ORDER BY {identifiers(keys)}"
+        columns = identifiers(keys)
+        in_order = f"SELECT {columns} FROM {identifier(table)} ORDER BY {columns}"
         borders = [
             self._first_numbers(f"{in_order} OFFSET {rank} ROWS FETCH NEXT 1 ROWS ONLY", len(keys))
             for rank in {count * part // parts for part in range(parts)} - {0}
@@ -233,7 +235,7 @@ class Database:
             self.execute(self._dialect.create_table(staging, whole.schema, row_number=_ROW_NUMBER))
         except (Py4JJavaError, TypeError) as error:
             # A login that may only read, or a type that no dialect names, still gets its rows.
-            log.warning("Reading through one connection, for want of a staging table: %.200s", error)
+            log.warning("No staging table, so one connection reads all rows: %.200s", error)
             return materialize(whole)
         try:
             columns = identifiers(whole.columns)

@@ -105,7 +105,8 @@ class TableLog:
         for number in range(self._last_number(), 0, -1):
             path = f"{self.folder}/{write_name(number)}/{MARKER}"
             if self.files.exists(path):
-                return Version.from_marker(json.loads(self.files.read_text(path)) | {"number": number})
+                marker = json.loads(self.files.read_text(path))
+                return Version.from_marker(marker | {"number": number})
         return None
 
     def next_number(self) -> int:

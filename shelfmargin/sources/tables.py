@@ -65,7 +65,7 @@ def split_by_load(rows: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
 
 
 def stored_names(warehouse: Warehouse) -> dict[str, str]:
-    """The name under which a warehouse has each source table: its own, or else that of an export."""
+    """The name under which a warehouse has each source table: its own, or else an export's."""
     names = {table: table for table in SOURCE_SCHEMAS}
     for table, exported in EXPORT_NAMES.items():
         if not warehouse.exists(table) and warehouse.exists(exported):

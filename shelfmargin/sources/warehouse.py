@@ -268,7 +268,8 @@ def _folders_touched(version: Version, rows: DataFrame) -> list[str]:
     """The folders of the rows' partitions; a table without partitions is all of one piece."""
     if version.layout.partition_by is None:
         return version.folders
-    values = {value for (value,) in rows.select(_partition_value(version.layout)).distinct().collect()}
+    partitions = rows.select(_partition_value(version.layout)).distinct()
+    values = {value for (value,) in partitions.collect()}
     return [path for path in version.folders if path.rpartition("=")[2] in values]
 
 

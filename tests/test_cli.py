@@ -38,7 +38,8 @@ def test_from_exported_files_through_a_database_to_the_summary(spark, tmp_path,
         assert main(["publish", "--from-database", "--sales-table", "sales", *copy]) == 0
         assert main(["export", *copy]) == 0
         assert database.read("copy").collect() == [row]
-        assert main(["inspect", "sales", "--database"]) == main(["show", "sales", "--database"]) == 0
+        assert main(["inspect", "sales", "--database"]) == 0
+        assert main(["show", "sales", "--database"]) == 0
         assert main(["show", "absent", "--database"]) == 1
     assert (row.vendor_name, row.volume, row.profit_margin, str(row.total_additional_charges)) == (
         "ACME",
@@ -63,7 +64,8 @@ def test_exports_load_under_the_declared_schemas_and_any_vendor_can_be_examined(
     folder = write_files(tmp_path / "in", files)
     assert (main(["validate", folder]), main(["validate", folder, "--as-exported"])) == (1, 0)
     assert main(["load", folder, "--as-exported", "--warehouse", warehouse.root]) == 0
-    assert warehouse.read("purchase_prices").select("Size", "verdict").first() == ("3", "2026-01-31")
+    entry = warehouse.read("purchase_prices").first()
+    assert (entry.Size, entry.verdict) == ("3", "2026-01-31")
     assert main(["report", "vendor_drilldown", warehouse.root, "--set", "vendor=1"]) == 0
     assert "|2|5.0000|10|50.0000|8|10.0000|" in capsys.readouterr().out.replace(" ", "")
     with pytest.raises(SystemExit, match="takes vendor"):

@@ -96,7 +96,7 @@ def test_a_load_counts_once_even_for_another_process(spark, warehouse):
         again.read_since("t", 1)
 
 
-def test_the_marker_does_not_grow_with_the_batches_and_needs_no_listing(spark, warehouse, monkeypatch):
+def test_batches_neither_grow_the_marker_nor_need_a_listing(spark, warehouse, monkeypatch):
     warehouse.append("t", spark.range(1, numPartitions=1), load=0)
     monkeypatch.setattr(FileSystem, "names_descending", None)
     for batch in (1, 2, 2, 3, 4):
