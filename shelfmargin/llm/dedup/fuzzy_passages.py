@@ -2,7 +2,8 @@
 
 1. *Seeds* are word k-mers that are chosen as minimizers. Short ones survive edits. Long ones are
    certain to lie in every exact passage, and stay distinctive in a corpus so large that most short
-   phrases occur somewhere by chance.
+   phrases occur somewhere by chance. A few are as long as a passage, so that they lead to a true
+   source even where earlier documents have all the shorter ones.
 2. Each seed is joined with its first occurrence only, so a passage in a million documents makes a
    million matches rather than all their pairs.
 3. A document's matches are chained per source, in the order of both, with a cost for gaps.
@@ -36,6 +37,8 @@ _SOURCE = ["source_id", "source_version"]
 _PAIR_SCHEMA = "doc_id long, version int, source_id long, source_version int"
 _SLICE_BYTES = 2**19
 _BLOCK_WORDS = 128
+# Periodic text has the same seed at every turn, of which one in so many words is enough.
+_REPEAT_WORDS = 12
 
 
 @dataclass(frozen=True)
@@ -51,13 +54,6 @@ class PassageRules:
         if not (0 < self.min_identity <= 1 and 1 <= self.seed_words <= self.min_words // 2):
             raise ValueError("Seeds must fit twice into a passage, and the identity be a share")
 
-    @property
-    def seed_shapes(self) -> list[tuple[int, int]]:
-        """The words of a short and of a long seed, and among how many neighbours it is chosen."""
-        long_words = self.min_words // 2 + 1
-        short = self.seed_words, max(self.min_words // 4, 1)
-        return [short, (long_words, self.min_words - long_words + 1)]
-
 
 def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row per passage of ``doc_id`` that ``source_id``, a smaller id, has as well.
@@ -156,24 +152,34 @@ def _sow(batches: Batches, rules: PassageRules) -> Iterator[list]:
         words = texts.words()
         hashes, row_of = texts.word_hashes(words), owners(words.offsets)
         words_left = words.offsets[1:][row_of] - np.arange(len(hashes))
-        ranks = hashes
-        for following in range(1, rules.seed_words):
-            ranks = ranks[:-1] * GOLDEN + hashes[following:]
-        for length, choices in rules.seed_shapes:
-            chosen = window_minima(ranks, choices)
-            chosen = chosen[words_left[: len(chosen)] >= length + choices - 1]
-            chosen = chosen[run_starts(chosen)]
+        for length, chosen in _seed_places(hashes, words_left, rules):
             rows, seeds = row_of[chosen], hash_rows(windows_at(hashes, chosen, length))
             starts = chosen - words.offsets[rows]
-            # Periodic text repeats one seed at every turn, and needs no more than other text.
             order = np.lexsort([seeds, rows])
-            kept = order[run_starts(rows[order], seeds[order], starts[order] // choices)]
+            kept = order[run_starts(rows[order], seeds[order], starts[order] // _REPEAT_WORDS)]
             is_first = np.zeros(len(kept), bool)
             is_first[run_starts(rows[kept], seeds[kept])] = True
             documents = batch.select(_DOCUMENT).take(rows[kept]).columns
             yield [*documents, seeds[kept], starts[kept], np.full(len(kept), length), is_first]
 
 
+def _seed_places(
+    hashes: np.ndarray, words_left: np.ndarray, rules: PassageRules
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For the short, the long and the whole seeds: their length, and the words they start at."""
+    short, long, whole = rules.seed_words, rules.min_words // 2 + 1, rules.min_words
+    ranks = hashes
+    for following in range(1, short):
+        ranks = ranks[:-1] * GOLDEN + hashes[following:]
+    for length, choices in ((short, max(whole // 4, 1)), (long, whole - long + 1)):
+        chosen = window_minima(ranks, choices)
+        chosen = chosen[words_left[: len(chosen)] >= length + choices - 1]
+        yield length, chosen[run_starts(chosen)]
+    chosen = window_minima(ranks, whole - short + 1)
+    leading = np.flatnonzero(chosen == np.arange(len(chosen)))
+    yield whole, leading[words_left[leading] >= whole]
+
+
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     """A numbered ``chain`` for every run of matches that is more than one short seed."""
     pair = [*_DOCUMENT, *_SOURCE]

@@ -87,6 +87,7 @@ def test_only_the_first_document_keeps_a_passage(spark):
         (2, long, long, [], 0),
         (3, f"{long} end", "end", [2], 60_000),
         *[(4, twice, twice, [], 0), (5, twice, "", [4], 70)] * 2,
+        (0, "la " * 49 + "end", "la " * 49 + "end", [], 0),
         (6, "la " * 700, "la " * 700, [], 0),
         (7, "la " * 900, "", [6], 900),
         (None, passage, passage, [], 0),
