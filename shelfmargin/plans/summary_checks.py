@@ -102,7 +102,7 @@ def variant_differences(sources: Sources) -> DataFrame:
     paid = paid_totals(sources.purchases, PURCHASE_LABELS)
     paid_keys = _condense(paid, SUMMARY_KEY, "purchased", spent)
     brands = _brand_entries(sources.purchase_prices, entries)
-    priced = hot_key_join(paid_keys, Lookup(brands, ["brand"], "inner"), store=True)
+    priced = hot_key_join(paid_keys, Lookup(brands, ["brand"], "inner", unique=True), store=True)
 
     def figures(keys: DataFrame, variant: str) -> DataFrame:
         return keys.dropna(subset=SUMMARY_KEY).select(
@@ -142,7 +142,7 @@ def variant_differences(sources: Sources) -> DataFrame:
 def spellings(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     """Each name and description of the priced variant, its tidy form, and how many share that."""
     paid = paid_totals(purchases, PURCHASE_LABELS)
-    brands = Lookup(_brand_entries(prices, {}), ["brand"], "inner")
+    brands = Lookup(_brand_entries(prices, {}), ["brand"], "inner", unique=True)
     values = materialize(
         hot_key_join(paid, brands, store=True)
         .unpivot("listed", PURCHASE_LABELS, "column_name", "raw_value")
@@ -154,7 +154,7 @@ def spellings(purchases: DataFrame, prices: DataFrame) -> DataFrame:
     form = ["column_name", "clean_value"]
     forms = values.groupBy(form).agg(F.count("*").alias("spelling_count"))
     changed = (F.col("raw_value") != F.col("clean_value")).alias("changed")
-    return hot_key_join(values, Lookup(forms, form)).select(
+    return hot_key_join(values, Lookup(forms, form, unique=True)).select(
         "column_name", "raw_value", "clean_value", changed, "row_count", "spelling_count"
     )
 

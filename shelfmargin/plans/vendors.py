@@ -104,7 +104,7 @@ def scorecard(summary: DataFrame, promotion_flags: DataFrame) -> DataFrame:
         "unsold_value": F.sum(unsold_value()).cast(MONEY_WIDE),
     }
     by_spelling = (
-        hot_key_join(summary, Lookup(promoted, ["brand"]))
+        hot_key_join(summary, Lookup(promoted, ["brand"], unique=True))
         .groupBy("vendor_number", "vendor_name")
         .agg(F.max("total_additional_charges").alias("freight"), *aliased(figures))
     )
@@ -146,7 +146,7 @@ def identity_groups(purchases: DataFrame, sales: DataFrame) -> DataFrame:
 
     named = names.dropna()
     first_users = named.groupBy("name").agg(F.min("vendor_number").alias("first_user"))
-    links = hot_key_join(named, Lookup(first_users, ["name"]))
+    links = hot_key_join(named, Lookup(first_users, ["name"], unique=True))
     roots = connected_components(links, "vendor_number", "first_user")
 
     vendors = materialize(
@@ -158,7 +158,7 @@ def identity_groups(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     groups = vendors.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.min("first_name").alias("group_name")
     )
-    return hot_key_join(vendors, Lookup(groups, ["group_id"])).select(
+    return hot_key_join(vendors, Lookup(groups, ["group_id"], unique=True)).select(
         "vendor_number", "group_id", "group_size", "name_count", "group_name"
     )
 

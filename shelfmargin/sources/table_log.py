@@ -79,11 +79,11 @@ class Version:
 
     @classmethod
     def from_marker(cls, marker: dict) -> "Version":
-        writes = [range(first, last + 1) for first, last in marker.pop("writes", [])]
+        writes = [range(first, last + 1) for first, last in marker.pop("writes")]
         parsed = {
             "schema": StructType.fromJson(marker["schema"]),
             "layout": Layout(**marker["layout"]),
-            "changes": Changes(**marker.get("changes", {})),
+            "changes": Changes(**marker["changes"]),
             "folders": marker["folders"] + [write_name(n) for run in writes for n in run],
         }
         return cls(**marker | parsed)
@@ -105,8 +105,7 @@ class TableLog:
         for number in range(self._last_number(), 0, -1):
             path = f"{self.folder}/{write_name(number)}/{MARKER}"
             if self.files.exists(path):
-                marker = json.loads(self.files.read_text(path))
-                return Version.from_marker(marker | {"number": number})
+                return Version.from_marker(json.loads(self.files.read_text(path)))
         return None
 
     def next_number(self) -> int:

@@ -132,4 +132,4 @@ class Sources:
         earlier, later = {}, {}
         for table in ("purchases", "retail_sales", "vendor_invoice"):
             earlier[table], later[table] = split_by_load(getattr(self, table), day)
-        return replace(self, **earlier), replace(self, **later)
+        return replace(self, **earlier, writes={}), replace(self, **later, writes={})

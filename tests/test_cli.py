@@ -64,8 +64,10 @@ def test_exports_load_under_the_declared_schemas_and_any_vendor_can_be_examined(
     folder = write_files(tmp_path / "in", files)
     assert (main(["validate", folder]), main(["validate", folder, "--as-exported"])) == (1, 0)
     assert main(["load", folder, "--as-exported", "--warehouse", warehouse.root]) == 0
+    prices = ["upsert-prices", f"{folder}/purchase_prices.csv", "--as-exported"]
+    assert main([*prices, "--warehouse", warehouse.root]) == 0
     entry = warehouse.read("purchase_prices").first()
-    assert (entry.Size, entry.verdict) == ("3", "2026-01-31")
+    assert (entry.Size, entry.verdict, entry.origin) == ("3", "2026-01-31", "updated")
     assert main(["report", "vendor_drilldown", warehouse.root, "--set", "vendor=1"]) == 0
     assert "|2|5.0000|10|50.0000|8|10.0000|" in capsys.readouterr().out.replace(" ", "")
     with pytest.raises(SystemExit, match="takes vendor"):
