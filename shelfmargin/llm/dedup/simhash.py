@@ -91,13 +91,13 @@ def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
     spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
-    ones = _signatures(spread, max_distance, wildcard_on=1).withColumnRenamed("fingerprint", "one")
-    others = _signatures(spread, max_distance, wildcard_on=0)
-    others = others.withColumnRenamed("fingerprint", "other")
+    # Stored, because Spark would take them for as small as the fingerprints and broadcast them.
+    ones = store(_signatures(spread, max_distance, wildcard_on=1).toDF("one", "signature"))
+    others = store(_signatures(spread, max_distance, wildcard_on=0).toDF("other", "signature"))
     one, other = F.col("one"), F.col("other")
     candidates = hot_key_join(ones, Lookup(others, ["signature"], "inner"))
     verified = F.bit_count(one.bitwiseXOR(other)).between(1, max_distance)
-    return candidates.where(verified).select(one, other)
+    return store(candidates.where(verified).select(one, other))
 
 
 def simhashes(column: pa.Array, shingle_words: int) -> np.ndarray:
