@@ -5,7 +5,7 @@ pieces' squared lengths. Pieces are placed longest first. Each goes to the seque
 can take it under all three limits, that it fills best (Panigrahy and others, "Heuristics for
 Vector Bin Packing", 2011).
 
-Pieces are hashed into shards of a few thousand, which are packed independently after a single
+Pieces are hashed into shards of about 2,000, which are packed independently after a single
 shuffle. Each shard is a fair sample of the lengths, and wastes about half a sequence.
 """
 
@@ -29,7 +29,7 @@ from shelfmargin.llm.tokens.encoding import TokenIds, encoder_for, share_tokeniz
 from shelfmargin.session import shuffle_partitions
 
 _SLICE_BYTES = 2**22
-_SHARD_PIECES = 6_000
+_SHARD_PIECES = 2_000
 _SEQUENCES_PER_PARTITION = 2**40
 
 
@@ -118,7 +118,8 @@ def pack_pieces(
     # A full piece needs no company, so it gets a negative number instead of a shard's.
     shard = F.when(length == limits.tokens, scatter.bitwiseOR(-(2**63)))
     dealt = wrap(pieces, shard=shard.otherwise(F.pmod(scatter, F.lit(shards))), length=length)
-    in_order = dealt.repartition(shuffle_partitions(pieces.sparkSession), "shard")
+    partitions = shuffle_partitions(pieces.sparkSession)
+    in_order = dealt.repartitionById(partitions, F.pmod("shard", F.lit(partitions)).cast("int"))
     in_order = in_order.sortWithinPartitions("shard", F.desc("length"), "row.doc_id", "row.piece")
     places = StructType.fromDDL("sequence_id long, offset long")
     schema = StructType([dealt.schema["row"], *places])
