@@ -65,7 +65,7 @@ class Texts(NamedTuple):
     def word_hashes(self, words: Words) -> np.ndarray:
         """A 64-bit hash of each word. Words of up to 16 bytes take two loads and no loop."""
         starts, ends, _ = words
-        lengths, loads = ends - starts, eight_bytes_at(self.data, "<")
+        lengths, loads = ends - starts, eight_bytes_at(self.data)
         unused_bits = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
         head = loads[starts] << unused_bits
         tail = loads[np.maximum(ends - 8, starts)] << unused_bits
@@ -75,9 +75,9 @@ class Texts(NamedTuple):
         return hashes
 
 
-def eight_bytes_at(data: bytes, byte_order: str) -> np.ndarray:
-    """For each position, the eight bytes from there as one number; zeros follow the end."""
-    return np.ndarray(len(data), f"{byte_order}u8", data + bytes(8), strides=1)
+def eight_bytes_at(data: bytes) -> np.ndarray:
+    """The eight bytes from each position as a little-endian number; zeros follow the end."""
+    return np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -183,7 +183,7 @@ def _anchor_changes(
     texts: Texts, min_bytes: int, anchor_bytes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The windows that begin a text or choose another place than the one before, and the places."""
-    loads = eight_bytes_at(texts.data, "<")
+    loads = eight_bytes_at(texts.data)
     unused_bits = np.uint64(8 * max(8 - anchor_bytes, 0))
     choices, window_count = min_bytes - anchor_bytes + 1, len(texts.data) - min_bytes + 1
     begins_text = np.zeros(len(texts.data) + 1, bool)

@@ -8,7 +8,7 @@ successor first and puts the suffix at the head of its own bucket.
 import numpy as np
 
 from shelfmargin.llm.base.tasks import run_starts
-from shelfmargin.llm.base.texts import counting_up, eight_bytes_at, offsets_of, windows_at
+from shelfmargin.llm.base.texts import counting_up, eight_bytes_at, offsets_of
 
 _COMPARED_BYTES_AT_ONCE = 2**19
 
@@ -19,8 +19,10 @@ class SuffixArray:
     def __init__(self, data: bytes, depth: int):
         self._codes = np.frombuffer(data, np.uint8)
         self._depth = depth
-        self._padded = np.frombuffer(data + bytes(depth + 8), np.uint8)
-        self._heads = eight_bytes_at(data, ">")
+        prefix_bytes = 8 * (depth // 8 + 1)
+        padded = data + bytes(prefix_bytes)
+        self._padded, self._loads = np.frombuffer(padded, np.uint8), eight_bytes_at(padded).copy()
+        self._prefixes = np.ndarray(len(data), f"V{prefix_bytes}", padded, strides=1)
         runs = run_starts(self._codes)
         run_lengths = np.diff(runs, append=len(data))
         run_rises = np.diff(self._codes[runs].astype(np.int16), append=-1) > 0
@@ -33,7 +35,7 @@ class SuffixArray:
 
     def _sort_directly(self, suffixes: np.ndarray) -> np.ndarray:
         """Sort by eight bytes, then split each tie by how its members part from its middle one."""
-        heads = self._heads[suffixes].astype(np.uint64)
+        heads = self._loads[suffixes].byteswap()
         by_head = np.argsort(heads)
         order, keys = suffixes[by_head], heads[by_head]
         places, unsettled = np.arange(len(order)), np.ones(len(order), bool)
@@ -94,18 +96,24 @@ class SuffixArray:
         return order
 
     def _common_prefixes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Compare pairs of suffixes in ever wider pieces, as long as they agree."""
-        shared = np.zeros(len(left), np.int64)
-        agreeing, compared, width = np.arange(len(left)), 0, 16
-        while len(agreeing) and compared < self._depth:
-            width = min(width, self._depth - compared)
-            step = max(_COMPARED_BYTES_AT_ONCE // width, 1)
-            for at in range(0, len(agreeing), step):
-                pairs = agreeing[at : at + step]
-                ours = windows_at(self._padded, left[pairs] + compared, width)
-                differs = ours != windows_at(self._padded, right[pairs] + compared, width)
-                first = differs.argmax(axis=1)
-                shared[pairs] += np.where((first > 0) | differs[:, 0], first, width)
-            compared += width
-            agreeing, width = agreeing[shared[agreeing] == compared], 8 * width
-        return np.minimum(shared, len(self._codes) - np.maximum(left, right))
+        """Compare pairs of suffixes by two loads each, and the few that still agree in full."""
+        shared = _equal_bytes(self._loads[left] ^ self._loads[right])
+        agreeing = np.flatnonzero(shared == 8)
+        differences = self._loads[left[agreeing] + 8] ^ self._loads[right[agreeing] + 8]
+        shared[agreeing] += _equal_bytes(differences)
+        agreeing, size = agreeing[differences == 0], self._prefixes.itemsize
+        step = max(_COMPARED_BYTES_AT_ONCE // size, 1)
+        for at in range(0, len(agreeing), step):
+            pairs = agreeing[at : at + step]
+            ours, theirs = (self._prefixes[side[pairs]].view("<u8") for side in (left, right))
+            differences = (ours ^ theirs).reshape(len(pairs), -1)
+            first = (differences != 0).argmax(axis=1)
+            difference = differences[np.arange(len(pairs)), first]
+            shared[pairs] = np.where(difference != 0, 8 * first + _equal_bytes(difference), size)
+        to_the_end = len(self._codes) - np.maximum(left, right)
+        return np.minimum(np.minimum(shared, to_the_end), self._depth)
+
+
+def _equal_bytes(differences: np.ndarray) -> np.ndarray:
+    """How many of the eight bytes are zero before the first that is not."""
+    return (np.bitwise_count(~differences & (differences - 1)) >> 3).astype(np.int64)

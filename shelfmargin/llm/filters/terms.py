@@ -37,7 +37,7 @@ class Terms(NamedTuple):
     def of(cls, texts: pa.Array, with_stems: bool = True) -> "Terms":
         plain = Texts.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
         words = plain.words(_SEPARATORS)
-        heads, lengths = eight_bytes_at(plain.data, "<")[words.starts], words.ends - words.starts
+        heads, lengths = eight_bytes_at(plain.data)[words.starts], words.ends - words.starts
         numbers, hashes = [np.arange(len(lengths))], [plain.word_hashes(words)]
         for size in _STEM_BYTES if with_stems else ():
             numbers.append(np.flatnonzero(lengths > size))
