@@ -9,14 +9,15 @@ windows with one anchor form a *segment*.
 3. Each shard builds a suffix array. Suffixes that share a window's length with a neighbour are the
    repeats. Hashes only route the bytes; the bytes themselves are compared.
 
-An anchor with too many different segments, as at the edges of a very common passage, has them cut
-again with longer anchors. The longest is the window itself, which no two different windows share.
+An anchor with too many different segments, as at the edges of a very common passage, has one of each
+cut again with longer anchors. The longest is the window itself, which no different window shares.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +56,7 @@ _SHARD_BYTES = 2**18
 _PERIODIC_WINDOWS = 1024
 
 
-def find_repeats(
-    documents: DataFrame, min_bytes: int = 400, max_variants: int = 4096
-) -> DataFrame:
+def find_repeats(documents: DataFrame, min_bytes: int = 400, max_variants: int = 512) -> DataFrame:
     """Add the byte ``spans`` of ``text`` that are repeated, and the ``kept_bytes`` outside them.
 
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts anywhere else: in
@@ -74,7 +73,7 @@ def find_repeats(
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, max_variants: int = 4096
+    documents: DataFrame, min_bytes: int = 400, max_variants: int = 512
 ) -> DataFrame:
     """Cut the spans of :func:`find_repeats` out of ``text``, and drop rows that lose all of it.
 
@@ -118,9 +117,13 @@ def _sharded_segments(strings: DataFrame, min_bytes: int, max_variants: int) ->
         crowded = _crowded_anchors(segments, max_variants) if may_be_crowded else None
         if crowded is None or crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, segments)
-        settled.append(segments.join(crowded, "anchor", "left_anti"))
-        strings = segments.join(crowded, "anchor", "left_semi")
-        strings = strings.select(*_DOCUMENT, "start", "bytes")
+        marked = segments.join(crowded, "anchor", "left")
+        is_crowded = F.col("variants").isNotNull()
+        # Dealt by its content, a segment still meets its copies. One of them goes on to be cut.
+        anchor = F.when(is_crowded, F.xxhash64("digest")).otherwise(F.col("anchor"))
+        settled.append(marked.withColumn("anchor", anchor).drop("variants"))
+        variants = marked.where(is_crowded).dropDuplicates(["digest"])
+        strings = store(variants.select(*_DOCUMENT, "start", "bytes"))
 
 
 def _shared_segments(
@@ -155,11 +158,13 @@ def _shared_segments(
 
 def _crowded_anchors(segments: DataFrame, max_variants: int) -> DataFrame:
     variants = segments.groupBy("anchor").agg(F.count_distinct("digest").alias("variants"))
-    return store(variants.where(F.col("variants") > max_variants).select("anchor"))
+    return store(variants.where(F.col("variants") > max_variants))
 
 
 def _cut_segments(batches: Batches, min_bytes: int, anchor_bytes: int) -> Iterator[list]:
     """Each segment's anchor, its place in its string, and how often the anchor is chosen in it."""
+    # Equal windows that overlap by half are periodic, and make one segment with those between.
+    longest_step = max(min_bytes // 2, 1) if anchor_bytes == min_bytes else 1
     for batch in in_slices(batches, "bytes", _SLICE_BYTES):
         texts = Texts.of(batch["bytes"])
         if len(texts.data) < min_bytes:
@@ -168,11 +173,13 @@ def _cut_segments(batches: Batches, min_bytes: int, anchor_bytes: int) -> Iterat
         rows = np.searchsorted(texts.offsets, firsts, "right") - 1
         last_windows = np.append(firsts[1:] - 1, len(texts.data))
         ends = np.minimum(last_windows + min_bytes, texts.offsets[rows + 1])
-        whole = ends - firsts >= min_bytes
-        rows, firsts, ends = rows[whole], firsts[whole], ends[whole]
-        skips = firsts - texts.offsets[rows]
+        whole = np.flatnonzero(ends - firsts >= min_bytes)
         anchors = _anchor_hashes(texts.codes, positions[whole], anchor_bytes)
-        heads = run_starts(rows, anchors, skips // _PERIODIC_WINDOWS)
+        order = np.lexsort([anchors, rows[whole]])
+        rows, firsts, ends = (column[whole[order]] for column in (rows, firsts, ends))
+        anchors, skips = anchors[order], firsts - texts.offsets[rows]
+        is_apart = firsts - np.roll(ends - min_bytes, 1) > longest_step
+        heads = run_starts(rows, anchors, np.cumsum(is_apart), skips // _PERIODIC_WINDOWS)
         times = np.diff(heads, append=len(rows))
         sizes = ends[heads + times - 1] - firsts[heads]
         places = batch.select([*_DOCUMENT, "start"]).take(rows[heads])
@@ -224,7 +231,7 @@ def _search_shards(batches: Batches, min_bytes: int) -> Iterator[list]:
     for shard in in_whole_groups(in_slices(batches, "bytes", _SHARD_BYTES), "anchor"):
         texts = Texts.of(shard["bytes"])
         segment_of = owners(texts.offsets)
-        windows = _repeated_windows(texts, segment_of, shard["copies"].to_numpy(), min_bytes)
+        windows = _repeated_windows(shard, texts, segment_of, min_bytes)
         heads = run_starts(windows - np.arange(len(windows)), segment_of[windows])
         rows = segment_of[windows[heads]]
         starts = windows[heads] - texts.offsets[rows]
@@ -235,15 +242,20 @@ def _search_shards(batches: Batches, min_bytes: int) -> Iterator[list]:
 
 
 def _repeated_windows(
-    texts: Texts, segment_of: np.ndarray, copies: np.ndarray, min_bytes: int
+    shard: pa.RecordBatch, texts: Texts, segment_of: np.ndarray, min_bytes: int
 ) -> np.ndarray:
-    """Where in a shard a window starts that occurs more than once, in ascending order."""
+    """Where in a shard a window starts that occurs more than once, in ascending order.
+
+    Windows are counted per anchor, because one occurrence can be in segments of different anchors.
+    """
     suffixes = SuffixArray(texts.data, min_bytes)
-    kinds = offsets_of(suffixes.adjacent_prefixes() < min_bytes)
-    segments = segment_of[suffixes.order]
-    is_window = suffixes.order + min_bytes <= texts.offsets[1:][segments]
-    occurrences = np.bincount(kinds, is_window * copies[segments])
-    return np.sort(suffixes.order[is_window & (occurrences[kinds] > 1)])
+    is_window = suffixes.order + min_bytes <= texts.offsets[1:][segment_of[suffixes.order]]
+    windows = suffixes.order[is_window]
+    contents = offsets_of(suffixes.adjacent_prefixes() < min_bytes)[is_window]
+    segments, anchors = segment_of[windows], shard["anchor"].dictionary_encode().indices.to_numpy()
+    kinds = np.unique(contents * len(shard) + anchors[segments], return_inverse=True)[1]
+    occurrences = np.bincount(kinds, shard["copies"].to_numpy()[segments])
+    return np.sort(windows[occurrences[kinds] > 1])
 
 
 def _bytes_of(text: Column) -> Column:

@@ -95,6 +95,15 @@ def test_a_very_common_passage_crowds_no_anchor(spark, monkeypatch):
     assert crowds[0] <= 5
 
 
+def test_crowded_periodic_text_and_copies_are_cut_again_without_error(spark):
+    choose, rows = random.Random(6), []
+    for number in range(300):
+        unit = choose.choice(["a", "ab ", "one two three ", f"{number} "])
+        run = (unit * 200)[choose.randrange(3) : choose.randint(40, 130)]
+        rows += [(number, prose(choose, 3) + run + prose(choose, 3))] * choose.choice([1, 1, 1, 2])
+    assert_like_brute_force(spark, rows, 50, max_variants=1)
+
+
 def test_removal_keeps_text_valid_and_drops_what_is_emptied(spark):
     shared = "0123456789"
     rows = [(1, f"aé{shared}äb"), (2, f"c©{shared}öd"), (3, shared), (4, None), (5, ""), (6, "own")]
