@@ -21,6 +21,7 @@ from shelfmargin.sources.files import FileSystem
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 
 
@@ -28,7 +29,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[list]], schema: str | StructType
 ) -> DataFrame:
     """Run ``work`` on each partition. It yields lists of columns, in the order of the schema."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
@@ -36,13 +37,15 @@ def map_batches(
         for columns in work(batches):
             if len(columns[0]):
                 yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        # A worker outlives its task, and would keep the most memory that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(as_batches, struct)
 
 
 def map_values(function: Callable, return_type: str, *arguments: Column | str) -> Column:
     """A column of ``function`` applied to each row's arguments, which travel in Arrow batches."""
-    _supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.udf(function, return_type, useArrow=True)(*arguments)
 
 
@@ -77,6 +80,17 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Supply the package, and lower the size of Arrow batches unless the session has chosen one.
+
+    A batch is held several times over, outside the heap and in Python, so that Spark's 64 MB cost
+    each task hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the package's sources to the executors, so that it needn't be installed there."""
     context, root = spark.sparkContext, Path(shelfmargin.__file__).parent

@@ -9,8 +9,9 @@ windows with one anchor form a *segment*.
 3. Each shard builds a suffix array. Suffixes that share a window's length with a neighbour are the
    repeats. Hashes only route the bytes; the bytes themselves are compared.
 
-An anchor with too many different segments, as at the edges of a very common passage, has one of each
-cut again with longer anchors. The longest is the window itself, which no different window shares.
+An anchor can have too many different segments, as at the edges of a very common passage. One of
+each is then cut again with longer anchors. The longest is the window itself, which no different
+window shares.
 """
 
 from collections.abc import Iterator
@@ -44,6 +45,7 @@ from shelfmargin.llm.base.texts import (
 )
 from shelfmargin.llm.dedup.spans import merge_spans, outside_spans
 from shelfmargin.llm.dedup.suffix_array import SuffixArray
+from shelfmargin.operators.combining import computed_once
 from shelfmargin.operators.skew import Lookup, hot_key_join
 from shelfmargin.session import shuffle_partitions
 
@@ -81,7 +83,7 @@ def remove_repeats(
     without repeats, null and empty ones too, and all other columns stay as they are.
     """
     marked = _with_spans(documents, min_bytes, max_variants)
-    cut = marked.withColumn("rest", _cut(_kept_text, "string"))
+    cut = computed_once(marked.select("row", _cut(_kept_text, "string").alias("rest")))
     left = cut.where(~F.col("rest").eqNullSafe(""))
     return unwrap(left, text=F.coalesce("rest", "row.text"))
 

@@ -11,7 +11,7 @@ from shelfmargin.llm.dedup import exact_repeats
 from shelfmargin.llm.dedup.exact_repeats import find_repeats, remove_repeats
 from shelfmargin.llm.dedup.suffix_array import SuffixArray
 from tests.llm.corpus import documents, keeps_extra_columns, prose, sample_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 PIECES = [b"a", b"b", b"\x00", b"\xff", b"abracadabra" * 3, b"\x00" * 9, b"ba" * 20]
 REPETITIVE_BYTES = st.lists(st.sampled_from(PIECES), max_size=30).map(b"".join) | st.binary()
@@ -107,7 +107,9 @@ def test_crowded_periodic_text_and_copies_are_cut_again_without_error(spark):
 def test_removal_keeps_text_valid_and_drops_what_is_emptied(spark):
     shared = "0123456789"
     rows = [(1, f"aé{shared}äb"), (2, f"c©{shared}öd"), (3, shared), (4, None), (5, ""), (6, "own")]
-    left = remove_repeats(documents(spark, rows), min_bytes=10).collect()
+    cut = remove_repeats(documents(spark, rows), min_bytes=10)
+    assert physical_plan(cut).count("ArrowEvalPython") == 1
+    left = cut.collect()
     assert {row.doc_id: row.text for row in left} == {1: "ab", 2: "cd", 4: None, 5: "", 6: "own"}
     assert keeps_extra_columns(left)
 
