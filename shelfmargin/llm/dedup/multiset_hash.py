@@ -74,12 +74,10 @@ def with_edits(documents: DataFrame, edited_text: str) -> DataFrame:
     Adds ``edited_fingerprint``, derived from the first by the paragraphs that changed, and the
     :func:`likeness` of the two as ``near_edited``.
     """
-    before = wrap(documents, old=F.col("text"), new=F.col(edited_text))
-    both = before.withColumn("fingerprint", fingerprint("old")).withColumn(
-        "edited_fingerprint", revise("fingerprint", "old", "new")
-    )
-    near = likeness("fingerprint", "edited_fingerprint")
-    return unwrap(both, "fingerprint", "edited_fingerprint", near_edited=near)
+    fields = "fingerprint binary, edited_fingerprint binary, near_edited double"
+    compared = map_values(_compare_versions, fields, _as_binary("text"), _as_binary(edited_text))
+    results = wrap(documents, compared=compared).select("row", "compared.*")
+    return unwrap(results, *results.columns[1:])
 
 
 def collection_fingerprints(documents: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -128,6 +126,12 @@ def _revise(known: bytes | None, old: bytes | None, new: bytes | None) -> bytes:
     return _reduced(_lanes(known) - _vector_sum(deleted) + _vector_sum(inserted))
 
 
+def _compare_versions(old: bytes | None, new: bytes | None) -> tuple[bytes, bytes, float]:
+    before = _revise(None, None, old)
+    after = _revise(before, old, new)
+    return before, after, _likeness(before, after)
+
+
 def _lanes_of_text(text: bytes | None) -> list[int]:
     return _vector_sum(_paragraphs(text)).tolist()
 
