@@ -58,7 +58,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .groupBy(_ADDRESS)
         .agg(F.max(precedence).alias("winner"))
     )
-    judged = hot_key_join(parsed, Lookup(winners, _ADDRESS, unique=True))
+    judged = hot_key_join(parsed, Lookup(winners.hint("shuffle_hash"), _ADDRESS, unique=True))
     verdict = F.coalesce("winner.verdict", F.lit(default))
     return unwrap(judged, *_ADDRESS, rule=F.col("winner.rule"), verdict=verdict)
 
@@ -69,7 +69,7 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     frequencies = tokens.groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return (
-        filed.join(frequencies, "token", "left")
+        filed.join(frequencies.hint("merge"), "token", "left")
         .groupBy("rule", "verdict", "pattern")
         .agg(F.coalesce(F.min(rarity)["token"], F.lit(_ANY_TOKEN)).alias("token"))
     )
