@@ -119,7 +119,7 @@ def _sharded_segments(strings: DataFrame, min_bytes: int, max_variants: int) ->
         crowded = _crowded_anchors(segments, max_variants) if may_be_crowded else None
         if crowded is None or crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, segments)
-        marked = segments.join(crowded, "anchor", "left")
+        marked = hot_key_join(segments, Lookup(crowded, ["anchor"], unique=True))
         is_crowded = F.col("variants").isNotNull()
         # Dealt by its content, a segment still meets its copies. One of them goes on to be cut.
         anchor = F.when(is_crowded, F.xxhash64("digest")).otherwise(F.col("anchor"))

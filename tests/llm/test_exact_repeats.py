@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from shelfmargin.llm.dedup import exact_repeats
 from shelfmargin.llm.dedup.exact_repeats import find_repeats, remove_repeats
 from shelfmargin.llm.dedup.suffix_array import SuffixArray
+from shelfmargin.operators import skew
 from tests.llm.corpus import documents, keeps_extra_columns, prose, sample_rows
 from tests.support import assert_same_rows, physical_plan
 
@@ -104,6 +105,20 @@ def test_crowded_periodic_text_and_copies_are_cut_again_without_error(spark):
     assert_like_brute_force(spark, rows, 50, max_variants=1)
 
 
+def test_an_anchor_with_most_segments_is_split_on_its_way_to_being_cut_again(spark, monkeypatch):
+    choose, split, join_on_grid = random.Random(7), [], skew._join_on_grid
+
+    def recording(rows, lookup, hot):
+        split.append(lookup.table.columns)
+        return join_on_grid(rows, lookup, hot)
+
+    monkeypatch.setattr(skew, "_join_on_grid", recording)
+    monkeypatch.setattr(skew, "_LEAST_HOT_ROWS", 10)
+    rows = [(number, "".join(choose.choices("ab", k=16))) for number in range(300)]
+    assert_like_brute_force(spark, rows, 13, max_variants=5)
+    assert ["anchor", "variants"] in split
+
+
 def test_removal_keeps_text_valid_and_drops_what_is_emptied(spark):
     shared = "0123456789"
     rows = [(1, f"aé{shared}äb"), (2, f"c©{shared}öd"), (3, shared), (4, None), (5, ""), (6, "own")]
