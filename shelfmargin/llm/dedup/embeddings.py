@@ -49,7 +49,7 @@ def embedding_components(
     row links with its repeats, and rows that share an id share a component.
     """
     vec_id = F.col("vec_id").cast("long")
-    vector = F.when(vec_id.isNotNull() & _is_usable(F.col("embedding")), F.col("embedding"))
+    vector = F.when(vec_id.isNotNull() & is_usable(F.col("embedding")), F.col("embedding"))
     rows = embeddings.select(vec_id.alias("vec_id"), vector.alias("vector"))
     usable = rows.where(F.col("vector").isNotNull())
     distinct = store(
@@ -75,7 +75,7 @@ def embedding_components(
     )
 
 
-def _is_usable(vector: Column) -> Column:
+def is_usable(vector: Column) -> Column:
     """Spark orders NaN above infinity, so the two extremes tell whether all values are finite."""
     lowest, highest = F.array_min(vector), F.array_max(vector)
     finite = (lowest > -np.inf) & (highest < np.inf)
@@ -121,7 +121,7 @@ def _deal_to_tiles(visits: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
-def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def units_by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length among the vectors, their row numbers and their matrix of unit vectors."""
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
@@ -135,7 +135,7 @@ def _hash_vectors(batches: Batches, index: LatticeTables) -> Iterator[list]:
     for batch in batches:
         for at in range(0, len(batch), _VECTORS_AT_ONCE):
             some = batch.slice(at, _VECTORS_AT_ONCE)
-            for rows, units in _by_length(some["vector"]):
+            for rows, units in units_by_length(some["vector"]):
                 cells = np.stack([index.cells(units, table) for table in range(index.tables)], 1)
                 row, table, probe = np.indices(cells.shape).reshape(3, -1)
                 yield [some["node"].take(rows[row]), table, cells.ravel(), probe == 0]
@@ -143,7 +143,7 @@ def _hash_vectors(batches: Batches, index: LatticeTables) -> Iterator[list]:
 
 def _compare(batches: Batches, index: LatticeTables, min_cosine: float) -> Iterator[list]:
     for batch in in_whole_groups(batches, "tile"):
-        for rows, units in _by_length(batch["vector"]):
+        for rows, units in units_by_length(batch["vector"]):
             members = batch.drop_columns("vector").take(rows)
             tables, copies = members["table"].to_numpy(), members["copies"].to_numpy()
             for visitors, residents in _close_pairs(members, units, min_cosine):

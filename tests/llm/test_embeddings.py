@@ -1,5 +1,6 @@
 import numpy as np
 
+from shelfmargin.llm.dedup.embedding_recall import exact_link_counts, link_recall
 from shelfmargin.llm.dedup.embeddings import embedding_components
 from shelfmargin.llm.dedup.lattice import LatticeTables, nearest_e8, roots
 from shelfmargin.session import small_frame
@@ -60,6 +61,23 @@ def test_links_match_brute_force_when_cells_are_cut_into_tiles(spark):
     assert_same_rows(found.collect(), expected)
 
 
+def test_recall_is_measured_on_exact_counts_from_blocks(spark):
+    random = np.random.default_rng(3)
+    centres = np.tile(unit(random.normal(size=(7, 16))), (12, 1))
+    vectors = turned(random, centres, 0.975).astype(np.float32)
+    units = unit(vectors.astype(float))
+    exact = [*enumerate(((units @ units.T >= 0.95).sum(axis=1) - 1).tolist())][::5]
+    awkward = [(None, vectors[0].tolist()), (100, None), (105, [0.0] * 16), *[(-5, [1.0])] * 2]
+    table = embeddings(spark, [*enumerate(vectors.tolist()), *awkward])
+    counts = exact_link_counts(table, every=5, block_rows=8)
+    assert_same_rows(counts.collect(), [*exact, (-5, 1), (-5, 1)])
+
+    found = small_frame(spark, [*exact, (1, 1000)], "vec_id long, n_links long")
+    links = sum(count for _, count in exact)
+    assert link_recall(table, found, every=5) == links / (links + 2)
+    assert link_recall(embeddings(spark, []), found) is None
+
+
 def test_awkward_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [-np.inf, 1.0]]
     cases = [
