@@ -17,18 +17,19 @@ _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and return the stored copy."""
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
 def store_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`store`, also evaluating aggregates over the rows as they are written."""
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         return materialize_measuring(rows, **measures)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in a block as soon as it ends."""
     before = spark.conf.get(_CLEANUP)
     spark.conf.set(_CLEANUP, True)
     try:
