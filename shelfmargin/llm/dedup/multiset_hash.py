@@ -7,7 +7,8 @@ subtraction. A paragraph is a line that is not empty; repeated ones count each t
 
 The summands are kept far below the modulus, which makes a fingerprint a random projection of its
 paragraphs as well, and lets :func:`likeness` estimate their overlap. It guards against accidental
-collisions; it is not meant to withstand someone who constructs one.
+collisions; it is not meant to withstand someone who constructs one. Repeats are counted modulo
+2**16 as well, so exactly that many more of a paragraph go unnoticed.
 
 Throughout, a null text is empty, and a null fingerprint is that of the empty text: all zeros.
 """
@@ -54,7 +55,9 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     """From 0 to 1, about the share of their paragraphs that two fingerprints have in common.
 
     It is 1 exactly for equal fingerprints. Otherwise it is an estimate of the Jaccard index, with
-    a standard error of about 0.05.
+    a standard error of about 0.05, in which a repeated paragraph weighs as the square of its count.
+    The estimate comes out too low once sums wrap around: where the texts differ by some tens of
+    thousands of paragraphs, or by some hundreds of repeats of one.
     """
     return map_values(_likeness, "double", _as_binary(one), _as_binary(other))
 
