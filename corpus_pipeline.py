@@ -5,13 +5,17 @@ the last return the columns that they were given. Every stage accepts an empty t
 column, texts of any length, repeated rows and extra columns.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
+
+With ``--keep-stages FOLDER``, a run that was cut off goes on after its last finished stage.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmargin.llm.base.stages import files_version, run_stages
 from shelfmargin.llm.base.steps import store
 from shelfmargin.llm.dedup.exact_repeats import remove_repeats
 from shelfmargin.llm.dedup.simhash import drop_near_copies
@@ -19,6 +23,8 @@ from shelfmargin.llm.filters.toxicity import CATEGORY_SEEDS, drop_toxic, train_t
 from shelfmargin.llm.queries import read_table, tokenizer_file
 from shelfmargin.llm.tokens.packing import SequenceLimits, pack_documents
 from shelfmargin.session import build_session
+from shelfmargin.sources.files import FileSystem
+from shelfmargin.sources.warehouse import Warehouse
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,9 +80,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def resume(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Like :func:`run`, keeping each result in ``stages_dir`` and reusing those that still hold.
+
+    Changed documents or labels are noticed. Other settings or another tokenizer need a new folder.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    kept = Warehouse(spark, stages_dir)
+    return run_stages(STAGES, docs, sf_dir, kept, files_version(docs, labels))
+
+
+def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    parser.add_argument("--keep-stages", metavar="FOLDER", help="where stage results are kept")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfmargin").setLevel(logging.INFO)
+    spark = build_session("corpus pipeline")
+    if FileSystem(spark).exists(arguments.output_dir):
+        parser.error(f"{arguments.output_dir} already exists")
+    if arguments.keep_stages:
+        packed = resume(spark, arguments.data_dir, arguments.keep_stages)
+    else:
+        packed = run(spark, arguments.data_dir)
+    packed.write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
