@@ -2,8 +2,8 @@
 
 1. *Seeds* are word k-mers that are chosen as minimizers. Short ones survive edits. Long ones are
    certain to lie in every exact passage, and stay distinctive in a corpus so large that most short
-   phrases occur somewhere by chance. A few are as long as a passage, so that they lead to a true
-   source even where earlier documents have all the shorter ones.
+   phrases occur somewhere by chance. Every window of a passage's length that can have a copy is a
+   seed too, so an exact passage meets a true source whichever documents hold parts of it.
 2. Each seed is joined with its first occurrence only, so a passage in a million documents makes a
    million matches rather than all their pairs.
 3. A document's matches are chained per source, in the order of both, with a cost for gaps.
@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from shelfmargin.llm.base.rows import doc_id, unwrap, whole_text, wrap
 from shelfmargin.llm.base.steps import store
 from shelfmargin.llm.base.tasks import Batches, in_slices, map_batches, map_values, run_starts
-from shelfmargin.llm.base.texts import GOLDEN, Texts, hash_rows, owners, window_minima, windows_at
+from shelfmargin.llm.base.texts import (
+    GOLDEN,
+    Texts,
+    hash_rows,
+    offsets_of,
+    owners,
+    window_minima,
+    windows_at,
+)
 from shelfmargin.llm.dedup.chaining import Match, align_chain, best_chains
 from shelfmargin.llm.dedup.spans import merge_spans, outside_spans
 from shelfmargin.operators.skew import Lookup, hot_key_join
@@ -37,7 +45,7 @@ _SOURCE = ["source_id", "source_version"]
 _PAIR_SCHEMA = "doc_id long, version int, source_id long, source_version int"
 _SLICE_BYTES = 2**19
 _BLOCK_WORDS = 128
-# Periodic text has the same seed at every turn, of which one in so many words is enough.
+# Periodic text has the same seed at every turn, and the first and last in so many words cover all.
 _REPEAT_WORDS = 12
 
 
@@ -119,10 +127,38 @@ def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
     return store(map_batches(ready, align, f"{_PAIR_SCHEMA}, {ranges}").distinct())
 
 
+def _shared_places(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per document, the ``starts`` of all the phrases of ``seed_words`` that another has too."""
+    schema = "doc_id long, version int, phrase long, start int"
+    phrases = map_batches(texts, partial(_phrases, length=rules.seed_words), schema)
+    counts = phrases.groupBy("phrase").agg(
+        F.count("*").alias("places"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
+    )
+    shared = store(counts.where("is_shared").drop("is_shared"))
+    lookup = Lookup(shared, ["phrase"], "inner", unique=True, row_counts="places")
+    return store(
+        hot_key_join(phrases, lookup)
+        .repartition(shuffle_partitions(texts.sparkSession), *_DOCUMENT)
+        .groupBy(_DOCUMENT)
+        .agg(F.collect_list("start").alias("starts"))
+    )
+
+
+def _phrases(batches: Batches, length: int) -> Iterator[list]:
+    for batch in in_slices(batches, "text", _SLICE_BYTES):
+        texts = Texts.of(batch["text"]).lower()
+        words = texts.words()
+        hashes, row_of = texts.word_hashes(words), owners(words.offsets)
+        chosen = np.flatnonzero(np.arange(len(hashes)) + length <= words.offsets[1:][row_of])
+        rows, phrases = row_of[chosen], hash_rows(windows_at(hashes, chosen, length))
+        yield [*batch.select(_DOCUMENT).take(rows).columns, phrases, chosen - words.offsets[rows]]
+
+
 def _matches(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Every seed that an earlier document has too, with its place in the earliest."""
     schema = "doc_id long, version int, seed long, start int, length int, is_first boolean"
-    seeds = store(map_batches(texts, partial(_sow, rules=rules), schema))
+    sharing = texts.join(_shared_places(texts, rules).hint("shuffle_hash"), _DOCUMENT)
+    seeds = store(map_batches(sharing, partial(_sow, rules=rules), schema))
     place = F.shiftleft(F.col("version").cast("long"), 32) + F.col("start")
     origins = (
         seeds.where("is_first")
@@ -152,11 +188,18 @@ def _sow(batches: Batches, rules: PassageRules) -> Iterator[list]:
         words = texts.words()
         hashes, row_of = texts.word_hashes(words), owners(words.offsets)
         words_left = words.offsets[1:][row_of] - np.arange(len(hashes))
-        for length, chosen in _seed_places(hashes, words_left, rules):
+        shared = np.zeros(len(hashes), bool)
+        first_words = words.offsets[pc.list_parent_indices(batch["starts"]).to_numpy()]
+        shared[first_words + batch["starts"].flatten().to_numpy()] = True
+        for length, chosen in _seed_places(hashes, words_left, shared, rules):
             rows, seeds = row_of[chosen], hash_rows(windows_at(hashes, chosen, length))
             starts = chosen - words.offsets[rows]
             order = np.lexsort([seeds, rows])
-            kept = order[run_starts(rows[order], seeds[order], starts[order] // _REPEAT_WORDS)]
+            stretches = starts[order] // min(_REPEAT_WORDS, rules.min_words)
+            is_border = np.zeros(len(order), bool)
+            firsts = run_starts(rows[order], seeds[order], stretches)
+            is_border[firsts] = is_border[firsts - 1] = True
+            kept = order[is_border]
             is_first = np.zeros(len(kept), bool)
             is_first[run_starts(rows[kept], seeds[kept])] = True
             documents = batch.select(_DOCUMENT).take(rows[kept]).columns
@@ -164,7 +207,7 @@ def _sow(batches: Batches, rules: PassageRules) -> Iterator[list]:
 
 
 def _seed_places(
-    hashes: np.ndarray, words_left: np.ndarray, rules: PassageRules
+    hashes: np.ndarray, words_left: np.ndarray, shared: np.ndarray, rules: PassageRules
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For the short, the long and the whole seeds: their length, and the words they start at."""
     short, long, whole = rules.seed_words, rules.min_words // 2 + 1, rules.min_words
@@ -175,9 +218,13 @@ def _seed_places(
         chosen = window_minima(ranks, choices)
         chosen = chosen[words_left[: len(chosen)] >= length + choices - 1]
         yield length, chosen[run_starts(chosen)]
-    chosen = window_minima(ranks, whole - short + 1)
-    leading = np.flatnonzero(chosen == np.arange(len(chosen)))
-    yield whole, leading[words_left[leading] >= whole]
+    yield whole, _wholly_shared(np.flatnonzero(words_left >= whole), shared, whole - short + 1)
+
+
+def _wholly_shared(starts: np.ndarray, shared: np.ndarray, phrases: int) -> np.ndarray:
+    """The starts of so many shared phrases in a row; no other window can have a copy."""
+    so_far = offsets_of(shared)
+    return starts[so_far[starts + phrases] - so_far[starts] == phrases]
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:

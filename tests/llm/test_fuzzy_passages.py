@@ -103,5 +103,21 @@ def test_only_the_first_document_keeps_a_passage(spark):
     assert keeps_extra_columns(rows)
 
 
+def test_earlier_holders_of_its_parts_do_not_hide_an_exact_passage(spark):
+    choose, texts, expected = random.Random(11), [], []
+    for length in [50, 55, 60, 70] * 10:
+        words = prose(choose, length).split()
+        for part in (words[:49], words[-49:]):
+            texts.append(" ".join([prose(choose, 60), *part, prose(choose, 60)]))
+        texts += [" ".join(words)] * 2
+        expected.append((len(texts) - 1, len(texts) - 2, 0, length, 0, length, 0))
+    assert_same_rows(find_passages(documents(spark, enumerate(texts))).collect(), expected)
+
+
+def test_periodic_text_is_cut_to_its_last_turn(spark):
+    rows = remove_passages(documents(spark, [(1, "la " * 50), (2, "la " * 55)])).collect()
+    assert {row.doc_id: row.n_removed_words for row in rows} == {1: 0, 2: 55}
+
+
 def test_an_empty_table(spark):
     assert remove_passages(documents(spark, [])).collect() == []
