@@ -2,12 +2,16 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import count, pairwise, product
 from typing import NamedTuple
 
+import numpy as np
+
 # An alignment is given up once it has this many edits more than its length allows.
 _SLACK_EDITS = 4
 _ROUNDING = 1e-9
+# Beyond one edit for each equal word, the end of a passage cannot be told from chance.
+_END_ALLOWANCE = 0.5 + _ROUNDING
 
 
 class Match(NamedTuple):
@@ -138,6 +142,45 @@ def align_chain(
         yield closed(passage)
 
 
+def stretched(
+    words: Sequence[int], source: Sequence[int], passage: Passage, min_identity: float
+) -> Passage:
+    """The longest passage around one, which spends its spare edits on ends that have more."""
+    allowance = 1 - min_identity + _ROUNDING
+    start, end, source_start, source_end, edits = passage
+    origin = len(words) - start, len(source) - source_start
+    heads = _extensions(words[::-1], source[::-1], origin, _END_ALLOWANCE)
+    tails = _extensions(words, source, (end, source_end), _END_ALLOWANCE)
+    for head, tail in product(heads, tails):
+        borders = start - head[0], end + tail[0], source_start - head[1], source_end + tail[1]
+        longer = Passage(*borders, edits + head[2] + tail[2])
+        length = longer.end - longer.start
+        if length > passage.end - passage.start and longer.edits <= allowance * length:
+            passage = longer
+    return passage
+
+
+def could_extend(
+    flanks: np.ndarray, source_flanks: np.ndarray, min_words: int, min_identity: float
+) -> np.ndarray:
+    """For each two rows of words beside a match, whether a passage could run through them.
+
+    That takes a common subsequence of all the words but one per edit. The edits are all that a
+    passage of ``min_words`` may have, or all that an extension survives if those are more. 0 stands
+    for no word, and words that share a code can only turn a no into a yes.
+    """
+    rows, width = flanks.shape
+    allowance = 1 - min_identity + _ROUNDING
+    edits = int(max(allowance * min_words, allowance * (width - 1) + _SLACK_EDITS + 1))
+    source = np.ascontiguousarray(source_flanks.T)
+    common = np.zeros((width + 1, rows), np.min_scalar_type(width))
+    for word in np.ascontiguousarray(flanks.T):
+        np.maximum(common[1:], common[:-1] + ((source == word) & (word != 0)), out=common[1:])
+        for shorter, longer in pairwise(common):
+            np.maximum(shorter, longer, out=longer)
+    return common[-1] >= max(width - edits, 0)
+
+
 def edit_distance(one: Sequence[int], other: Sequence[int], limit: float) -> int | None:
     """The fewest words to insert, delete or replace, or None if that is more than the limit."""
     for edits, furthest in _wavefronts(one, other, (0, 0)):
@@ -151,17 +194,27 @@ def _extension(
     one: Sequence[int], other: Sequence[int], origin: tuple[int, int], allowance: float
 ) -> tuple[int, int, int]:
     """The words of each side, and the edits, of the best alignment that starts at the origin."""
-    best, best_score = (0, 0, 0), 0.0
+    *_, best = _extensions(one, other, origin, allowance)
+    return best
+
+
+def _extensions(
+    one: Sequence[int], other: Sequence[int], origin: tuple[int, int], allowance: float
+) -> Iterator[tuple[int, int, int]]:
+    """Ever better alignments from the origin, beginning with the empty one."""
+    yield 0, 0, 0
+    best_score = 0.0
     for edits, furthest in _wavefronts(one, other, origin):
         for diagonal, reach in list(furthest.items()):
             lengths = reach - origin[0], reach + diagonal - origin[1]
             score = allowance * min(lengths) - edits
             if score > best_score:
-                best, best_score = (*lengths, edits), score
+                best_score = score
+                yield *lengths, edits
             elif score < best_score - _SLACK_EDITS:
                 del furthest[diagonal]
         if not furthest:
-            return best
+            return
 
 
 def _wavefronts(

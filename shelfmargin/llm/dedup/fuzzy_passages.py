@@ -1,11 +1,12 @@
 """Passages that a document has copied from an earlier one, exactly or with edits.
 
-1. *Seeds* are word k-mers that are chosen as minimizers. Short ones survive edits. Long ones are
-   certain to lie in every exact passage, and stay distinctive in a corpus so large that most short
-   phrases occur somewhere by chance. Every window of a passage's length that can have a copy is a
-   seed too, so an exact passage meets a true source whichever documents hold parts of it.
+1. *Seeds* are word k-mers. Short ones survive edits, and all that two documents share are used.
+   Long ones are minimizers, and stay distinctive in a corpus so large that most short phrases occur
+   somewhere by chance. Every window of a passage's length that can have a copy is a seed too, so an
+   exact passage meets a true source whichever documents hold parts of it.
 2. Each seed is joined with its first occurrence only, so a passage in a million documents makes a
-   million matches rather than all their pairs.
+   million matches rather than all their pairs. A short seed brings a byte for each word on its
+   flanks, which shows without the texts where there are too many edits for a passage.
 3. A document's matches are chained per source, in the order of both, with a cost for gaps.
 4. Only the blocks of words around each chain are fetched from the texts, and aligned.
 
@@ -18,6 +19,7 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from shelfmargin.llm.base.texts import (
     window_minima,
     windows_at,
 )
-from shelfmargin.llm.dedup.chaining import Match, align_chain, best_chains
+from shelfmargin.llm.dedup.chaining import Match, align_chain, best_chains, could_extend, stretched
 from shelfmargin.llm.dedup.spans import merge_spans, outside_spans
 from shelfmargin.operators.skew import Lookup, hot_key_join
 from shelfmargin.session import shuffle_partitions
@@ -62,6 +64,11 @@ class PassageRules:
         if not (0 < self.min_identity <= 1 and 1 <= self.seed_words <= self.min_words // 2):
             raise ValueError("Seeds must fit twice into a passage, and the identity be a share")
 
+    @property
+    def flank_words(self) -> int:
+        """A passage goes on for so many words on at least one side of a short seed."""
+        return (self.min_words - self.seed_words + 1) // 2
+
 
 def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row per passage of ``doc_id`` that ``source_id``, a smaller id, has as well.
@@ -128,13 +135,14 @@ def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _shared_places(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, the ``starts`` of all the phrases of ``seed_words`` that another has too."""
+    """Per document, the ``starts`` of all the phrases of ``seed_words`` that occur elsewhere."""
+    count = partial(_phrase_counts, length=rules.seed_words)
+    # Most phrases occur once, so summing them further before the shuffle would only fill memory.
+    counts = map_batches(texts, count, "phrase long, places long").repartition("phrase")
+    totals = counts.groupBy("phrase").agg(F.sum("places").alias("places"))
+    shared = store(totals.where(F.col("places") > 1))
     schema = "doc_id long, version int, phrase long, start int"
     phrases = map_batches(texts, partial(_phrases, length=rules.seed_words), schema)
-    counts = phrases.groupBy("phrase").agg(
-        F.count("*").alias("places"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
-    )
-    shared = store(counts.where("is_shared").drop("is_shared"))
     lookup = Lookup(shared, ["phrase"], "inner", unique=True, row_counts="places")
     return store(
         hot_key_join(phrases, lookup)
@@ -154,34 +162,47 @@ def _phrases(batches: Batches, length: int) -> Iterator[list]:
         yield [*batch.select(_DOCUMENT).take(rows).columns, phrases, chosen - words.offsets[rows]]
 
 
+def _phrase_counts(batches: Batches, length: int) -> Iterator[list]:
+    for *_, phrases, _ in _phrases(batches, length):
+        yield list(np.unique(phrases, return_counts=True))
+
+
 def _matches(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every seed that an earlier document has too, with its place in the earliest."""
-    schema = "doc_id long, version int, seed long, start int, length int, is_first boolean"
+    """Every seed that may lie in a passage of its earliest holder, with its place there."""
+    schema = (
+        "doc_id long, version int, seed long, start int, length int, is_first boolean, "
+        "flanks binary"
+    )
     sharing = texts.join(_shared_places(texts, rules).hint("shuffle_hash"), _DOCUMENT)
     seeds = store(map_batches(sharing, partial(_sow, rules=rules), schema))
-    place = F.shiftleft(F.col("version").cast("long"), 32) + F.col("start")
-    origins = (
+    place = F.struct(*_DOCUMENT, "start", "flanks")
+    shared = store(
         seeds.where("is_first")
         .groupBy("seed")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by(place, "doc_id").alias("place"),
-            F.count("*").alias("holders"),
-        )
+        .agg(F.min(place).alias("place"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+        .select("seed", "holders", "place.*")
+        .toDF("seed", "holders", *_SOURCE, "source_start", "source_flanks")
     )
-    shared = store(origins.where(F.col("holders") > 1))
     origin = Lookup(shared, ["seed"], "inner", unique=True, row_counts="holders")
-    joined = hot_key_join(seeds, origin)
-    return joined.where(F.col("source_id") < F.col("doc_id")).select(
-        *_DOCUMENT,
-        "source_id",
-        F.shiftright("place", 32).cast("int").alias("source_version"),
-        "start",
-        F.pmod("place", F.lit(2**32)).cast("int").alias("source_start"),
-        "length",
+    joined = hot_key_join(seeds, origin).where(F.col("source_id") < F.col("doc_id"))
+    return map_batches(
+        joined.select(*_DOCUMENT, *_SOURCE, *Match._fields, "flanks", "source_flanks"),
+        partial(_extensible, rules=rules),
+        f"{_PAIR_SCHEMA}, start int, source_start int, length int",
     )
 
 
+def _extensible(batches: Batches, rules: PassageRules) -> Iterator[list]:
+    sides = ["flanks", "source_flanks"]
+    for batch in filter(len, batches):
+        flanks = (Texts.of(batch[side]).codes.reshape(-1, rules.flank_words) for side in sides)
+        open_sides = could_extend(*flanks, rules.min_words, rules.min_identity)
+        kept = batch["length"].to_numpy() > rules.seed_words
+        kept[~kept] = open_sides.reshape(-1, 2).any(axis=1)
+        yield batch.drop_columns(sides).filter(kept).columns
+
+
 def _sow(batches: Batches, rules: PassageRules) -> Iterator[list]:
     for batch in in_slices(batches, "text", _SLICE_BYTES):
         texts = Texts.of(batch["text"]).lower()
@@ -203,7 +224,23 @@ def _sow(batches: Batches, rules: PassageRules) -> Iterator[list]:
             is_first = np.zeros(len(kept), bool)
             is_first[run_starts(rows[kept], seeds[kept])] = True
             documents = batch.select(_DOCUMENT).take(rows[kept]).columns
-            yield [*documents, seeds[kept], starts[kept], np.full(len(kept), length), is_first]
+            lengths, flanks = np.full(len(kept), length), pa.nulls(len(kept), pa.binary())
+            if length == rules.seed_words:
+                flanks = _flanks(hashes, row_of, chosen[kept], rules)
+            yield [*documents, seeds[kept], starts[kept], lengths, is_first, flanks]
+
+
+def _flanks(
+    hashes: np.ndarray, row_of: np.ndarray, chosen: np.ndarray, rules: PassageRules
+) -> pa.Array:
+    """A byte for each word before and after each short seed, with 0 beyond its text's ends."""
+    width = rules.flank_words
+    places = np.arange(len(hashes)) + width * (row_of + 1)
+    codes = np.zeros(places.max(initial=0) + 1 + width, np.uint8)
+    codes[places] = hashes % 255 + 1
+    starts = np.add.outer(places[chosen], [-width, rules.seed_words]).ravel()
+    content = pa.py_buffer(windows_at(codes, starts, width).tobytes())
+    return pa.Array.from_buffers(pa.binary(2 * width), len(chosen), [None, content]).cast("binary")
 
 
 def _seed_places(
@@ -214,10 +251,11 @@ def _seed_places(
     ranks = hashes
     for following in range(1, short):
         ranks = ranks[:-1] * GOLDEN + hashes[following:]
-    for length, choices in ((short, max(whole // 4, 1)), (long, whole - long + 1)):
-        chosen = window_minima(ranks, choices)
-        chosen = chosen[words_left[: len(chosen)] >= length + choices - 1]
-        yield length, chosen[run_starts(chosen)]
+    # The edits that a passage may have can leave a single short seed, so none can be spared.
+    yield short, np.flatnonzero(shared)
+    chosen = window_minima(ranks, whole - long + 1)
+    chosen = chosen[words_left[: len(chosen)] >= whole]
+    yield long, _wholly_shared(chosen[run_starts(chosen)], shared, long - short + 1)
     yield whole, _wholly_shared(np.flatnonzero(words_left >= whole), shared, whole - short + 1)
 
 
@@ -228,7 +266,7 @@ def _wholly_shared(starts: np.ndarray, shared: np.ndarray, phrases: int) -> np.n
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """A numbered ``chain`` for every run of matches that is more than one short seed."""
+    """A numbered ``chain`` for every run of matches, be it a single short seed."""
     pair = [*_DOCUMENT, *_SOURCE]
     lists = (
         matches.repartition(shuffle_partitions(matches.sparkSession), *pair)
@@ -248,9 +286,8 @@ def _chain(batches: Batches, rules: PassageRules) -> Iterator[list]:
         rows, chains = [], []
         for row, (first, end) in enumerate(pairwise([*run_starts(pairs), len(pairs)])):
             for chain in best_chains(matches[first:end], rules.gap_cost):
-                if len(chain) > 1 or chain[0].length > rules.seed_words:
-                    rows.append(row)
-                    chains.append([tuple(match) for match in chain])
+                rows.append(row)
+                chains.append([tuple(match) for match in chain])
         yield [*batch.drop_columns("matches").take(np.array(rows, int)).columns, chains]
 
 
@@ -316,6 +353,8 @@ def _align(batches: Batches, rules: PassageRules) -> Iterator[list]:
                 for match in matches.as_py()
             ]
             for passage in align_chain(words, source, chain, rules.min_identity):
+                if passage.end - passage.start < rules.min_words:
+                    passage = stretched(words, source, passage, rules.min_identity)
                 if passage.end - passage.start >= rules.min_words:
                     rows.append(row)
                     found.append(np.add(passage, [shift, shift, source_shift, source_shift, 0]))

@@ -119,5 +119,25 @@ def test_periodic_text_is_cut_to_its_last_turn(spark):
     assert {row.doc_id: row.n_removed_words for row in rows} == {1: 0, 2: 55}
 
 
+def test_short_passages_with_dense_edits_are_found_even_from_a_lone_seed(spark):
+    choose, texts, expected = random.Random(12), [], []
+    lone_seed_first, lone_seed_last = range(5, 60, 5), range(4, 55, 5)
+    for places in [range(5, 60, 10), range(7, 60, 8), lone_seed_first, lone_seed_last] * 15:
+        words = prose(choose, 60).split()
+        # The edits are made up for the test.
+        copy = [f"edit{at}" if at in places else word for at, word in enumerate(words)]
+        texts += [" ".join(words), f"{prose(choose, 30)} {' '.join(copy)} {prose(choose, 30)}"]
+        expected.append((len(texts) - 1, len(texts) - 2, 30, 90, 0, 60, len(places)))
+    assert_same_rows(find_passages(documents(spark, enumerate(texts))).collect(), expected)
+
+
+def test_edits_near_its_ends_do_not_make_a_passage_too_short(spark):
+    words = prose(random.Random(13), 50).split()
+    # The edits are made up for the test.
+    copy = [f"edit{at}" if at in (1, 3, 25, 46, 48) else word for at, word in enumerate(words)]
+    found = find_passages(documents(spark, enumerate(map(" ".join, [words, copy])))).collect()
+    assert_same_rows(found, [(1, 0, 0, 50, 0, 50, 5)])
+
+
 def test_an_empty_table(spark):
     assert remove_passages(documents(spark, [])).collect() == []
