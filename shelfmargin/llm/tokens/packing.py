@@ -6,13 +6,15 @@ can take it under all three limits, that it fills best (Panigrahy and others, "H
 Vector Bin Packing", 2011).
 
 Pieces are hashed into shards of about 2,000, which are packed independently after a single
-shuffle. Each shard is a fair sample of the lengths, and wastes about half a sequence.
+shuffle. Each shard is a fair sample of the lengths, and leaves about half a sequence empty. So the
+pieces of all shards' least-filled sequences are pooled and packed again, until they fit into one
+shard or that saves no sequence.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import Literal
 
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmargin.llm.base.rows import doc_id, unwrap, whole_text, wrap
+from shelfmargin.llm.base.steps import store_measuring
 from shelfmargin.llm.base.tasks import Batches, in_slices, in_whole_groups, map_batches, run_starts
 from shelfmargin.llm.base.texts import counting_up, offsets_of, owners
 from shelfmargin.llm.tokens.encoding import TokenIds, encoder_for, share_tokenizer
@@ -30,6 +33,8 @@ from shelfmargin.session import shuffle_partitions
 
 _SLICE_BYTES = 2**22
 _SHARD_PIECES = 2_000
+# A shard hands on about so many pieces, which makes each pass a fraction of the one before.
+_LOOSE_PIECES = _SHARD_PIECES // 4
 _SEQUENCES_PER_PARTITION = 2**40
 
 
@@ -112,18 +117,43 @@ def pack_pieces(
     repeated ones too, and other columns are kept unless a result has their name. Ties are placed
     by id and piece. A length that is null or fits no empty sequence is an error.
     """
-    length = F.col("length").cast("long")
-    scatter = F.xxhash64("doc_id", "piece", length, F.spark_partition_id())
-    shards = max(math.ceil(document_count / _SHARD_PIECES), 1)
+    rows = wrap(pieces, length=F.col("length").cast("long"))
+    settled = []
+    packed, counts = _pack_shards(rows, document_count, limits, earlier_passes=0)
+    while counts["loose_shards"] > 1:
+        loose = packed.where("is_loose").select(rows.columns)
+        repacked, after = _pack_shards(loose, counts["loose_pieces"], limits, len(settled) + 1)
+        if after["sequences"] >= counts["loose_sequences"]:
+            break
+        settled.append(packed.where(~F.col("is_loose")))
+        packed, counts = repacked, after
+    return unwrap(reduce(DataFrame.union, [*settled, packed]), "sequence_id", "offset")
+
+
+def _pack_shards(
+    rows: DataFrame, piece_count: int, limits: SequenceLimits, earlier_passes: int
+) -> tuple[DataFrame, dict[str, int]]:
+    """One stored pass and its counts. A piece ``is_loose`` if its sequence is worth repacking."""
+    scatter = F.xxhash64("row.doc_id", "row.piece", "length", F.spark_partition_id())
+    scatter = F.xxhash64(scatter, F.lit(earlier_passes)) if earlier_passes else scatter
+    shards = max(math.ceil(piece_count / _SHARD_PIECES), 1)
     # A full piece needs no company, so it gets a negative number instead of a shard's.
-    shard = F.when(length == limits.tokens, scatter.bitwiseOR(-(2**63)))
-    dealt = wrap(pieces, shard=shard.otherwise(F.pmod(scatter, F.lit(shards))), length=length)
-    partitions = shuffle_partitions(pieces.sparkSession)
+    shard = F.when(F.col("length") == limits.tokens, scatter.bitwiseOR(-(2**63)))
+    dealt = rows.withColumn("shard", shard.otherwise(F.pmod(scatter, F.lit(shards))))
+    partitions = shuffle_partitions(rows.sparkSession)
     in_order = dealt.repartitionById(partitions, F.pmod("shard", F.lit(partitions)).cast("int"))
     in_order = in_order.sortWithinPartitions("shard", F.desc("length"), "row.doc_id", "row.piece")
-    places = StructType.fromDDL("sequence_id long, offset long")
-    schema = StructType([dealt.schema["row"], *places])
-    return unwrap(map_batches(in_order, partial(_pack, limits=limits), schema), *places.names)
+    places = "length long, sequence_id long, offset long, is_loose boolean, is_emptiest boolean"
+    schema = StructType([dealt.schema["row"], *StructType.fromDDL(places)])
+    pack = partial(_pack, limits=limits, earlier_partitions=earlier_passes * partitions)
+    opens = F.col("offset") == 0
+    return store_measuring(
+        map_batches(in_order, pack, schema),
+        sequences=F.count_if(opens),
+        loose_pieces=F.count_if("is_loose"),
+        loose_sequences=F.count_if(opens & F.col("is_loose")),
+        loose_shards=F.count_if(opens & F.col("is_emptiest")),
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -163,14 +193,22 @@ def best_fit(lengths: np.ndarray, limits: SequenceLimits) -> tuple[np.ndarray, n
     return sequences, offsets
 
 
-def _pack(batches: Batches, limits: SequenceLimits) -> Iterator[list]:
-    next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
+def _least_filled(sequences: np.ndarray, lengths: np.ndarray, tokens: int) -> np.ndarray:
+    """The part-filled sequences that a shard hands on, the emptiest first."""
+    fills, sizes = np.bincount(sequences, lengths), np.bincount(sequences)
+    order = np.argsort(fills, kind="stable")
+    return order[(fills[order] < tokens) & (offsets_of(sizes[order])[:-1] < _LOOSE_PIECES)]
+
+
+def _pack(batches: Batches, limits: SequenceLimits, earlier_partitions: int) -> Iterator[list]:
+    next_id = (earlier_partitions + TaskContext.get().partitionId()) * _SEQUENCES_PER_PARTITION
     for batch in in_whole_groups(batches, "shard"):
         shards, lengths = batch["shard"].to_numpy(), batch["length"].fill_null(0).to_numpy()
         if lengths.min() < 1 or lengths.max() > limits.longest_piece:
             raise ValueError(f"Pieces must have from 1 to {limits.longest_piece} tokens")
         full = np.searchsorted(shards, 0)
         sequences, offsets = next_id + np.arange(len(batch)), np.zeros(len(batch), np.int64)
+        is_loose, is_emptiest = np.zeros((2, len(batch)), bool)
         next_id += full
         for start, end in pairwise([*(full + run_starts(shards[full:])), len(batch)]):
             # Equal rows hash alike and can swell a shard, which is then packed in equal parts.
@@ -179,5 +217,9 @@ def _pack(batches: Batches, limits: SequenceLimits) -> Iterator[list]:
                 numbers, offsets[part] = best_fit(lengths[part], limits)
                 sequences[part] = next_id + numbers
                 next_id += numbers.max() + 1
+                loose = _least_filled(numbers, lengths[part], limits.tokens)
+                is_loose[part] = np.isin(numbers, loose)
+                is_emptiest[part] = np.isin(numbers, loose[:1])
         order = np.lexsort([offsets, sequences])
-        yield [batch["row"].take(order), sequences[order], offsets[order]]
+        columns = lengths, sequences, offsets, is_loose, is_emptiest
+        yield [batch["row"].take(order), *(column[order] for column in columns)]

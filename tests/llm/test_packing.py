@@ -84,5 +84,13 @@ def test_limits_hold_across_shards_and_for_equal_rows(spark):
         pack_pieces(pieces, 1, SequenceLimits(tokens=100, attention=100)).collect()
 
 
+@pytest.mark.parametrize("count, shards", [(40, 16), (9000, 300)])
+def test_part_filled_sequences_of_different_shards_are_merged(spark, count, shards):
+    pieces = spark.range(count).selectExpr("id AS doc_id", "0 AS piece", "5L AS length")
+    rows = pack_pieces(pieces, shards * packing._SHARD_PIECES, SequenceLimits(100)).collect()
+    assert_same_rows([row[:3] for row in rows], pieces.collect())
+    assert len(gapless_sequences(rows, 100)) == count * 5 // 100
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(TOKENIZER), 0).collect() == []
