@@ -160,6 +160,114 @@ def stretched(
     return passage
 
 
+def long_passages(
+    words: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Match],
+    min_words: int,
+    min_identity: float,
+) -> Iterator[Passage]:
+    """The passages along a chain that have ``min_words``, or can be stretched to that."""
+    for passage in align_chain(words, source, chain, min_identity):
+        if passage.end - passage.start < min_words:
+            passage = stretched(words, source, passage, min_identity)
+        if passage.end - passage.start >= min_words:
+            yield passage
+
+
+def chain_through(
+    words: np.ndarray, source: np.ndarray, seed_words: int, min_words: int, min_identity: float
+) -> list[Match]:
+    """The matches of a passage through the seed in the middle of two excerpts, if there is one.
+
+    0 stands for no word.
+    """
+    equal = (words[:, None] == source) & (source != 0)
+    size = len(words) - seed_words + 1
+    middle, seeds = size // 2, np.zeros((size + 2, size + 2), bool)
+    seeds[1:-1, 1:-1] = np.all([equal[n : n + size, n : n + size] for n in range(seed_words)], 0)
+    firsts = np.divmod(np.flatnonzero(seeds[1:-1, 1:-1] & ~seeds[:-2, :-2]), size)
+    shifts = int((words != 0).argmax()), int((source != 0).argmax())
+    matches, anchor = [], []
+    for start, source_start in np.transpose(firsts).tolist():
+        length = int(seeds[start + 1 :, source_start + 1 :].diagonal().argmin()) + seed_words - 1
+        matches.append(Match(start - shifts[0], source_start - shifts[1], length))
+        if start == source_start and start <= middle < start + length:
+            anchor = matches[-1:]
+    texts = words[words != 0].tolist(), source[source != 0].tolist()
+    chains = [chain for chain in best_chains(matches, 0) if set(anchor) < set(chain)]
+    for chain in [*chains, anchor] if anchor else []:
+        for passage in long_passages(*texts, chain, min_words, min_identity):
+            inside = [
+                match
+                for match in chain
+                if passage.start <= match.start < passage.end
+                and passage.source_start <= match.source_start < passage.source_end
+            ]
+            if anchor[0] in inside:
+                return [Match(at + shifts[0], to + shifts[1], length) for at, to, length in inside]
+    return []
+
+
+def flank_edits(
+    flanks: np.ndarray, own: np.ndarray, other: np.ndarray, min_identity: float
+) -> np.ndarray:
+    """For pairs of columns of words beside a seed, the fewest edits of the first 0, 1, 2… words.
+
+    It is -1 where no passage can end: after an end that is less than half equal, or after more
+    edits than an alignment survives. 0 stands for no word.
+    """
+    width, allowance = len(flanks), 1 - min_identity + _ROUNDING
+    small = np.min_scalar_type(-width - 2)
+    edits = np.full((width + 1, len(own)), -1, small)
+    edits[0] = 0
+    alive, best = np.arange(len(own)), np.zeros(len(own), np.int32)
+    # Edits are kept less the source words passed, which makes skipping those a running minimum.
+    costs, source = {0: np.zeros(len(own), small)}, {}
+    for taken in range(1, width + 1):
+        limit = int(allowance * taken + 2 * _SLACK_EDITS / min_identity)
+        low, high = max(taken - limit, 1), min(taken + limit, width)
+        word = flanks[taken - 1].take(own)
+        row = {low - 1: costs[low - 1] + 1}
+        fewest = np.full(len(own), taken, small)
+        for at in range(low, high + 1):
+            if at not in source:
+                source[at], costs[at] = flanks[at - 1].take(other), costs[at - 1]
+            cost = np.minimum(costs[at - 1] - (source[at] == word).view(np.int8), costs[at] + 1)
+            row[at] = np.minimum(cost, row[at - 1], out=cost)
+            np.minimum(fewest, cost + at, out=fewest)
+        costs, score = row, taken - 2 * fewest.astype(np.int32)
+        going = (fewest <= limit) & (word != 0)
+        ends = np.flatnonzero(going & (score >= best - 1))
+        edits[taken, alive[ends]] = fewest[ends]
+        np.maximum(best, score, out=best)
+        if not going.any():
+            break
+        if 4 * np.count_nonzero(going) < len(going):
+            kept = np.flatnonzero(going)
+            alive, best, own, other = alive[kept], best[kept], own[kept], other[kept]
+            costs = {at: cost[kept] for at, cost in costs.items()}
+            source = {at: source[at][kept] for at in range(low, high + 1)}
+    return edits
+
+
+def long_enough(
+    before: np.ndarray, after: np.ndarray, seed_words: int, min_words: int, min_identity: float
+) -> np.ndarray:
+    """The pairs whose :func:`flank_edits` on the two sides of a seed leave room for a passage."""
+    allowance, needed = 1 - min_identity + _ROUNDING, min_words - seed_words
+    taken = np.arange(len(before), dtype=np.min_scalar_type(2 * len(before)))[:, None]
+    reach = sum(((edits >= 0) * taken).max(axis=0) for edits in (before, after))
+    pairs = np.flatnonzero(reach >= needed)
+
+    def spare(edits: np.ndarray) -> np.ndarray:
+        scores = np.where(edits >= 0, allowance * taken - edits, -np.inf)
+        return np.maximum.accumulate(scores[::-1])[::-1][: needed + 1]
+
+    both = spare(before[:, pairs]) + spare(after[:, pairs])[::-1]
+    return pairs[both.max(axis=0) + allowance * seed_words >= 0]
+
+
 def could_extend(
     flanks: np.ndarray, source_flanks: np.ndarray, min_words: int, min_identity: float
 ) -> np.ndarray:

@@ -4,11 +4,13 @@
    Long ones are minimizers, and stay distinctive in a corpus so large that most short phrases occur
    somewhere by chance. Every window of a passage's length that can have a copy is a seed too, so an
    exact passage meets a true source whichever documents hold parts of it.
-2. Each seed is joined with its first occurrence only, so a passage in a million documents makes a
+2. Each seed is joined with its first occurrence, so a passage in a million documents makes a
    million matches rather than all their pairs. A short seed brings a byte for each word on its
    flanks, which shows without the texts where there are too many edits for a passage.
 3. A document's matches are chained per source, in the order of both, with a cost for gaps.
 4. Only the blocks of words around each chain are fetched from the texts, and aligned.
+5. A first holder may have only a part of a passage. So short seeds that no passage covers then meet
+   all earlier holders (see :mod:`~shelfmargin.llm.dedup.later_holders`), and 3 and 4 are repeated.
 
 Words are parted by ASCII white space, compared with A to Z in lower case, and counted from 0.
 """
@@ -36,7 +38,8 @@ from shelfmargin.llm.base.texts import (
     window_minima,
     windows_at,
 )
-from shelfmargin.llm.dedup.chaining import Match, align_chain, best_chains, could_extend, stretched
+from shelfmargin.llm.dedup.chaining import Match, best_chains, could_extend, long_passages
+from shelfmargin.llm.dedup.later_holders import later_matches
 from shelfmargin.llm.dedup.spans import merge_spans, outside_spans
 from shelfmargin.operators.skew import Lookup, hot_key_join
 from shelfmargin.session import shuffle_partitions
@@ -120,8 +123,16 @@ def _version() -> Column:
 
 def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
     texts = documents.select(doc_id(), _version(), whole_text()).where(F.col("doc_id").isNotNull())
-    chains = store(_chains(_matches(texts, rules), rules))
-    partitions = shuffle_partitions(documents.sparkSession)
+    sharing = texts.join(_shared_places(texts, rules).hint("shuffle_hash"), _DOCUMENT)
+    found = _aligned(_matches(sharing, rules), texts, rules)
+    covered = merge_spans(found.select(*_DOCUMENT, "start", "end"), _DOCUMENT)
+    later = later_matches(sharing, covered, rules.seed_words, rules.min_words, rules.min_identity)
+    return store(found.union(_aligned(later, texts, rules)).distinct())
+
+
+def _aligned(matches: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    chains = store(_chains(matches, rules))
+    partitions = shuffle_partitions(texts.sparkSession)
     excerpts = (
         _blocks_around(chains, texts, margin=rules.min_words * 2)
         .repartition(partitions, "chain")
@@ -167,13 +178,12 @@ def _phrase_counts(batches: Batches, length: int) -> Iterator[list]:
         yield list(np.unique(phrases, return_counts=True))
 
 
-def _matches(texts: DataFrame, rules: PassageRules) -> DataFrame:
+def _matches(sharing: DataFrame, rules: PassageRules) -> DataFrame:
     """Every seed that may lie in a passage of its earliest holder, with its place there."""
     schema = (
         "doc_id long, version int, seed long, start int, length int, is_first boolean, "
         "flanks binary"
     )
-    sharing = texts.join(_shared_places(texts, rules).hint("shuffle_hash"), _DOCUMENT)
     seeds = store(map_batches(sharing, partial(_sow, rules=rules), schema))
     place = F.struct(*_DOCUMENT, "start", "flanks")
     shared = store(
@@ -352,12 +362,9 @@ def _align(batches: Batches, rules: PassageRules) -> Iterator[list]:
                 Match(match["start"] - shift, match["source_start"] - source_shift, match["length"])
                 for match in matches.as_py()
             ]
-            for passage in align_chain(words, source, chain, rules.min_identity):
-                if passage.end - passage.start < rules.min_words:
-                    passage = stretched(words, source, passage, rules.min_identity)
-                if passage.end - passage.start >= rules.min_words:
-                    rows.append(row)
-                    found.append(np.add(passage, [shift, shift, source_shift, source_shift, 0]))
+            for passage in long_passages(words, source, chain, rules.min_words, rules.min_identity):
+                rows.append(row)
+                found.append(np.add(passage, [shift, shift, source_shift, source_shift, 0]))
         pairs = batch.select([*_DOCUMENT, *_SOURCE]).take(np.array(rows, int))
         yield [*pairs.columns, *np.transpose(found)]
 

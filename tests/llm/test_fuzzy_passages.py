@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfmargin.llm.dedup import later_holders
 from shelfmargin.llm.dedup.chaining import Match, align_chain, chain_scores, edit_distance
 from shelfmargin.llm.dedup.fuzzy_passages import find_passages, remove_passages
 from tests.llm.corpus import documents, keeps_extra_columns, prose
@@ -114,6 +115,24 @@ def test_earlier_holders_of_its_parts_do_not_hide_an_exact_passage(spark):
     assert_same_rows(find_passages(documents(spark, enumerate(texts))).collect(), expected)
 
 
+@pytest.mark.parametrize("in_tiles", [False, True])
+def test_earlier_holders_of_its_parts_do_not_hide_an_edited_passage(spark, monkeypatch, in_tiles):
+    if in_tiles:
+        monkeypatch.setattr(later_holders, "_SLICE_PLACES", 2)
+    choose, texts, expected = random.Random(14), [], []
+    for holders in [1, 2, 7] * 3:
+        words = prose(choose, 60).split()
+        for part in [words[:45], words[-45:]] * holders:
+            texts.append(" ".join([prose(choose, 60), *part, prose(choose, 60)]))
+        # The edits are made up for the test.
+        copy = [f"edit{at}" if at % 8 == 7 else word for at, word in enumerate(words)]
+        source = len(texts)
+        texts += [" ".join(words), " ".join(words), " ".join([prose(choose, 130), *copy])]
+        expected.append((source + 1, source, 0, 60, 0, 60, 0))
+        expected.append((source + 2, source, 130, 190, 0, 60, 7))
+    assert_same_rows(find_passages(documents(spark, enumerate(texts))).collect(), expected)
+
+
 def test_periodic_text_is_cut_to_its_last_turn(spark):
     rows = remove_passages(documents(spark, [(1, "la " * 50), (2, "la " * 55)])).collect()
     assert {row.doc_id: row.n_removed_words for row in rows} == {1: 0, 2: 55}
