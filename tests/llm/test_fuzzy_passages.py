@@ -1,11 +1,21 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfmargin.llm.dedup import later_holders
-from shelfmargin.llm.dedup.chaining import Match, align_chain, chain_scores, edit_distance
+from shelfmargin.llm.base import parcels, steps
+from shelfmargin.llm.dedup import later_holders, shared_phrases
+from shelfmargin.llm.dedup.chaining import (
+    Match,
+    align_chain,
+    chain_scores,
+    could_be_long,
+    edit_distance,
+    flank_edits,
+    long_enough,
+)
 from shelfmargin.llm.dedup.fuzzy_passages import find_passages, remove_passages
 from tests.llm.corpus import documents, keeps_extra_columns, prose
 from tests.support import assert_same_rows
@@ -158,5 +168,56 @@ def test_edits_near_its_ends_do_not_make_a_passage_too_short(spark):
     assert_same_rows(found, [(1, 0, 0, 50, 0, 50, 5)])
 
 
+def test_phrases_that_are_shared_by_chance_are_not_stored_one_by_one(spark, monkeypatch):
+    counts, materialize = [], steps.materialize
+
+    def counting(rows):
+        stored = materialize(rows)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(steps, "materialize", counting)
+    choose = random.Random(15)
+    phrases = [prose(choose, 5) for _ in range(30)]
+    texts = [" ".join(f"{phrase} {prose(choose, 40)}" for phrase in phrases) for _ in range(40)]
+    assert find_passages(documents(spark, enumerate(texts))).collect() == []
+    assert max(counts) <= len(texts)
+
+
+def test_turns_and_crowded_phrases_do_not_change_the_passages(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "_LEAST_TURN_BYTES", 1)
+    monkeypatch.setattr(shared_phrases, "_CROWDED_PLACES", 8)
+    choose = random.Random(16)
+    words = prose(choose, 60).split()
+    # The edits are made up for the test.
+    copy = [f"edit{at}" if at % 8 == 7 else word for at, word in enumerate(words)]
+    texts = [words[:45], words[-45:], *[words] * 40, copy, [prose(choose, 12_000)]]
+    found = find_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    copies = [(doc_id, 2, 0, 60, 0, 60, 0) for doc_id in range(3, 42)]
+    assert_same_rows(found, [*copies, (42, 2, 0, 60, 0, 60, 7)])
+
+
+@pytest.mark.parametrize("min_words, min_identity", [(50, 0.8), (30, 0.9), (64, 0.7)])
+def test_cheap_filters_keep_every_pair_with_room_for_a_passage(min_words, min_identity):
+    choose, count, width = np.random.default_rng(17), 1500, 2 * min_words
+
+    def altered(flank):
+        chances = np.where(np.arange(width) < choose.integers(width), choose.uniform(0, 0.5), 1)
+        flank = np.where(choose.random(width) < chances, choose.integers(1, 256, width), flank)
+        return np.resize(np.repeat(flank, choose.choice(3, width, p=[0.02, 0.96, 0.02])), width)
+
+    originals = choose.integers(1, 256, (2, count, width))
+    sides = [np.array([*side, *map(altered, side)], np.uint8).T for side in originals]
+    ids, rules = np.arange(2 * count), (5, min_words, min_identity)
+    pairs = ids[count:], ids[:count]
+    wanted = set(long_enough(*(flank_edits(side, *pairs, min_identity) for side in sides), *rules))
+    assert set() < wanted <= set(could_be_long(sides, *rules)(*pairs)[1]) < set(pairs[1])
+    flanks = np.stack([sides[0][::-1].T, sides[1].T], axis=1)
+    places = dict(doc_id=ids, tile=ids % count, before=ids, is_open=ids >= 0, is_edge=ids < 0)
+    places = parcels.take({**places, "flanks": flanks}, np.append(ids, pairs[1]))
+    sifted = later_holders._with_partners(places, (min_words - 4) // 2, min_identity)
+    assert wanted <= set(sifted["tile"]) < set(pairs[1])
+
+
 def test_an_empty_table(spark):
     assert remove_passages(documents(spark, [])).collect() == []
