@@ -12,6 +12,9 @@ windows with one anchor form a *segment*.
 An anchor can have too many different segments, as at the edges of a very common passage. One of
 each is then cut again with longer anchors. The longest is the window itself, which no different
 window shares.
+
+A passage of short words can be long in words and still short in bytes. Such passages are found by
+the same steps, over strings in which every word is a code of four bytes.
 """
 
 from collections.abc import Iterator
@@ -22,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmargin.llm.base.parcels import as_binary
 from shelfmargin.llm.base.rows import doc_id, unwrap, whole_text, wrap
-from shelfmargin.llm.base.steps import store, store_measuring
+from shelfmargin.llm.base.steps import store, store_measuring, store_result
 from shelfmargin.llm.base.tasks import (
     Batches,
     in_slices,
@@ -54,11 +58,17 @@ _DOCUMENT = ["id_hash", "text_hash"]
 _SLICE_BYTES = 2**22
 _WINDOWS_AT_ONCE = 2**16
 _SHARD_BYTES = 2**18
+_CODE_BYTES = 4
 # Periodic text has the same anchor all along, and is cut into segments of about this many windows.
 _PERIODIC_WINDOWS = 1024
 
 
-def find_repeats(documents: DataFrame, min_bytes: int = 400, max_variants: int = 512) -> DataFrame:
+def find_repeats(
+    documents: DataFrame,
+    min_bytes: int = 400,
+    max_variants: int = 512,
+    min_words: int | None = None,
+) -> DataFrame:
     """Add the byte ``spans`` of ``text`` that are repeated, and the ``kept_bytes`` outside them.
 
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts anywhere else: in
@@ -66,34 +76,83 @@ def find_repeats(documents: DataFrame, min_bytes: int = 400, max_variants: int =
     ``max_variants`` bounds the segments that one anchor brings to a shard, and so a task's memory;
     it has no effect on the result.
 
+    With ``min_words``, ``word_spans`` are added as well: the words, counted from 0, that lie in a
+    repeated run of so many, however few bytes it has. Words are parted by ASCII white space and
+    compared by a 32-bit hash. ``spans`` and ``kept_bytes`` do not depend on them.
+
     Every row gives one row, and other columns are kept unless a result has their name. A null text
     is empty. Ids may be null or repeated, and a repeated row is a copy like any other.
     """
-    marked = _with_spans(documents, min_bytes, max_variants)
-    kept = F.coalesce(_cut(_kept_bytes, "binary"), _bytes_of(F.col("row.text")))
-    return unwrap(marked, spans=F.coalesce("spans", F.array()), kept_bytes=kept)
+    marked = _with_spans(documents, min_bytes, max_variants, min_words)
+    kept = F.coalesce(_cut(_kept_bytes, "binary", "spans"), _bytes_of(F.col("row.text")))
+    spans = {name: F.coalesce(name, F.array()) for name in _span_columns(min_words)}
+    return unwrap(marked, **spans, kept_bytes=kept)
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, max_variants: int = 512
+    documents: DataFrame,
+    min_bytes: int = 400,
+    max_variants: int = 512,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut the spans of :func:`find_repeats` out of ``text``, and drop rows that lose all of it.
 
+    With ``min_words``, the word spans go too. Both kinds are judged on the input.
+
     A character that a span covers in part goes as a whole, so the text stays valid UTF-8. Texts
     without repeats, null and empty ones too, and all other columns stay as they are.
     """
-    marked = _with_spans(documents, min_bytes, max_variants)
-    cut = computed_once(marked.select("row", _cut(_kept_text, "string").alias("rest")))
+    marked = _with_spans(documents, min_bytes, max_variants, min_words)
+    rest = _cut(_kept_text, "string", *_span_columns(min_words))
+    cut = computed_once(marked.select("row", rest.alias("rest")))
     left = cut.where(~F.col("rest").eqNullSafe(""))
     return unwrap(left, text=F.coalesce("rest", "row.text"))
 
 
-def _with_spans(documents: DataFrame, min_bytes: int, max_variants: int) -> DataFrame:
-    """The wrapped rows with their ``spans``, which are null where there are none."""
+def _span_columns(min_words: int | None) -> list[str]:
+    return ["spans"] if min_words is None else ["spans", "word_spans"]
+
+
+def _with_spans(
+    documents: DataFrame, min_bytes: int, max_variants: int, min_words: int | None
+) -> DataFrame:
+    """The wrapped rows with their spans of each kind, which are null where there are none."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     key = {"id_hash": F.xxhash64(doc_id()), "text_hash": F.xxhash64(whole_text())}
     strings = wrap(documents, **key, start=F.lit(0), bytes=_bytes_of(F.col("text"))).drop("row")
+    spark = documents.sparkSession
+    spans = store_result(spark, partial(_byte_spans, strings, min_bytes, max_variants))
+    if min_words is not None:
+        passages = store_result(spark, partial(_word_spans, strings, min_words, max_variants))
+        spans = store(spans.join(passages, _DOCUMENT, "full"))
+    return wrap(documents, **key).join(spans.hint("shuffle_hash"), _DOCUMENT, "left")
+
+
+def _word_spans(strings: DataFrame, min_words: int, max_variants: int) -> DataFrame:
+    coded = store(map_batches(strings, _code_words, strings.schema))
+    spans = _byte_spans(coded, _CODE_BYTES * min_words, max_variants)
+    # A repeat can begin or end inside the code of a word that is no part of it.
+    ranges = spans.select(*_DOCUMENT, F.inline("spans")).select(
+        *_DOCUMENT,
+        F.ceil(F.col("start") / _CODE_BYTES).cast("int").alias("start"),
+        F.floor(F.col("end") / _CODE_BYTES).cast("int").alias("end"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return ranges.groupBy(_DOCUMENT).agg(in_order.alias("word_spans"))
+
+
+def _code_words(batches: Batches) -> Iterator[list]:
+    for batch in in_slices(batches, "bytes", _SHARD_BYTES):
+        texts = Texts.of(batch["bytes"])
+        words = texts.words()
+        codes = texts.word_hashes(words).astype(f"<u{_CODE_BYTES}")
+        yield [*batch.drop_columns("bytes").columns, as_binary(codes, words.offsets)]
+
+
+def _byte_spans(strings: DataFrame, min_bytes: int, max_variants: int) -> DataFrame:
     segments = _sharded_segments(strings, min_bytes, max_variants)
     repeats = store(_sort_shards(segments, min_bytes))
     found = hot_key_join(
@@ -105,8 +164,7 @@ def _with_spans(documents: DataFrame, min_bytes: int, max_variants: int) -> Data
         (F.col("start") + F.col("range")[0]).alias("start"),
         (F.col("start") + F.col("range")[1]).alias("end"),
     )
-    spans = store(merge_spans(ranges, _DOCUMENT))
-    return wrap(documents, **key).join(spans.hint("shuffle_hash"), _DOCUMENT, "left")
+    return merge_spans(ranges, _DOCUMENT)
 
 
 def _sharded_segments(strings: DataFrame, min_bytes: int, max_variants: int) -> DataFrame:
@@ -264,17 +322,30 @@ def _bytes_of(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def _cut(function, return_type: str) -> Column:
+def _cut(function, return_type: str, *spans: str) -> Column:
     """Apply a function to the bytes and span borders of rows that have spans; else give null."""
-    content = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))
-    return map_values(function, return_type, content, "spans.start", "spans.end")
+    content = F.when(F.coalesce(*spans).isNotNull(), F.col("row.text").cast("binary"))
+    borders = [f"{name}.{border}" for name in spans for border in ("start", "end")]
+    return map_values(function, return_type, content, *borders)
 
 
 def _kept_bytes(data: bytes | None, starts: list[int], ends: list[int]) -> bytes | None:
     return None if data is None else b"".join(outside_spans(data, starts, ends))
 
 
-def _kept_text(data: bytes | None, starts: list[int], ends: list[int]) -> str | None:
+def _kept_text(
+    data: bytes | None,
+    starts: list[int] | None,
+    ends: list[int] | None,
+    word_starts: list[int] | None = None,
+    word_ends: list[int] | None = None,
+) -> str | None:
     if data is None:
         return None
+    if word_starts is not None:
+        words = Texts(data, np.array([0, len(data)])).words()
+        starts, ends = ([], []) if starts is None else (starts, ends)
+        # Sorted each on their own, the borders of overlapping spans leave the same gaps.
+        starts = sorted([*starts, *words.starts[word_starts]])
+        ends = sorted([*ends, *words.ends[np.subtract(word_ends, 1)]])
     return "".join(piece.decode(errors="ignore") for piece in outside_spans(data, starts, ends))

@@ -131,3 +131,20 @@ def test_removal_keeps_text_valid_and_drops_what_is_emptied(spark):
 
 def test_an_empty_table(spark):
     assert find_repeats(documents(spark, [])).collect() == []
+
+
+def test_repeated_runs_of_words_are_found_as_by_brute_force(spark):
+    choose, length = random.Random(21), 9
+    texts = [" ".join(choose.choices(["a", "bé", "cc"], k=choose.randrange(90))) for _ in range(40)]
+    rows, expected = [*enumerate(texts), (None, None), (0, texts[0])], []
+    words = [(text or "").split() for _, text in rows]
+    runs = [[tuple(own[at : at + length]) for at in range(len(own) - length + 1)] for own in words]
+    counts = Counter(run for own in runs for run in own)
+    for (doc_id, _, kept), own in zip(by_brute_force(rows, 400), runs):
+        starts = [at for at, run in enumerate(own) if counts[run] > 1]
+        expected.append((doc_id, kept, sorted({at + n for at in starts for n in range(length)})))
+    actual = [
+        (row.doc_id, row.kept_bytes, [at for span in row.word_spans for at in range(*span)])
+        for row in find_repeats(documents(spark, rows), min_words=length).collect()
+    ]
+    assert_same_rows(actual, expected)
