@@ -20,7 +20,7 @@ from shelfmargin.llm.base.steps import store
 from shelfmargin.llm.dedup.exact_repeats import remove_repeats
 from shelfmargin.llm.dedup.simhash import drop_near_copies
 from shelfmargin.llm.filters.toxicity import CATEGORY_SEEDS, drop_toxic, train_toxicity
-from shelfmargin.llm.queries import read_table, tokenizer_file
+from shelfmargin.llm.queries import PASSAGE_WORDS, read_table, tokenizer_file
 from shelfmargin.llm.tokens.packing import SequenceLimits, pack_documents
 from shelfmargin.session import build_session
 from shelfmargin.sources.files import FileSystem
@@ -45,11 +45,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and count ``n_chars`` anew.
+    """Cut out every string of 400 bytes, and every passage of over 50 words, that occurs twice.
 
-    A row that loses all its text goes. Null and empty texts stay, and ids play no part.
+    ``n_chars`` is counted anew, and a row that loses all its text goes. Null and empty texts stay,
+    and ids play no part.
     """
-    cut = remove_repeats(docs, min_bytes=400)
+    cut = remove_repeats(docs, min_bytes=400, min_words=PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))

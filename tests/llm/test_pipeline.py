@@ -48,6 +48,15 @@ def test_every_stage_takes_effect(spark, tmp_path, texts):
     )
 
 
+def test_repeated_passages_of_over_fifty_words_go_however_few_bytes_they_have(spark, tmp_path):
+    passage, line = " ".join(f"é{n}" for n in range(51)), " ".join(f"w{n}" for n in range(50))
+    kept = [(3, f"five {line} six"), (4, f"seven {line} eight")]
+    rows = [(1, f"one {passage} two"), (2, f"three\n{passage}\nfour"), (5, passage), *kept]
+    cut = corpus_pipeline.without_repeated_strings(spark, documents(spark, rows), str(tmp_path))
+    expected = [(1, "one  two"), (2, "three\n\nfour"), *kept]
+    assert_same_rows(cut.select("doc_id", "text").collect(), expected)
+
+
 def test_empty_tables(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
