@@ -1,12 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfmargin.llm.base import parcels, steps
-from shelfmargin.llm.dedup import later_holders, shared_phrases
+from shelfmargin.llm.dedup import chaining, later_holders, shared_phrases
 from shelfmargin.llm.dedup.chaining import (
     Match,
     align_chain,
@@ -219,5 +220,68 @@ def test_cheap_filters_keep_every_pair_with_room_for_a_passage(min_words, min_id
     assert wanted <= set(sifted["tile"]) < set(pairs[1])
 
 
+@pytest.fixture
+def stored_counts(monkeypatch):
+    counts, materialize = [], steps.materialize
+
+    def counting(rows):
+        stored = materialize(rows)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(steps, "materialize", counting)
+    return counts
+
+
+def test_the_phrases_of_a_copied_text_are_not_stored_one_by_one(spark, stored_counts):
+    text = prose(random.Random(18), 2000)
+    found = find_passages(documents(spark, enumerate([text] * 3))).collect()
+    assert_same_rows(found, [(doc_id, 0, 0, 2000, 0, 2000, 0) for doc_id in (1, 2)])
+    assert max(stored_counts) < 500
+
+
+def test_the_turns_of_a_repeated_word_are_not_stored_one_by_one(spark, stored_counts):
+    choose = random.Random(19)
+    # The stuttering texts are made up for the test.
+    texts = [f"{prose(choose, 60)} {'zzz ' * 30}{prose(choose, 60)}" for _ in range(40)]
+    assert find_passages(documents(spark, enumerate(texts))).collect() == []
+    assert max(stored_counts) <= 5 * len(texts)
+
+
+def test_runs_that_follow_the_same_words_are_compared_at_every_offset(spark):
+    line = prose(random.Random(20), 13)
+    # The stuttering texts are made up for the test.
+    texts = [f"{line} {'zzz ' * 14}", "zzz " * 37, f"{line} {'zzz ' * 33}", f"{line} {'zzz ' * 37}"]
+    rows = remove_passages(documents(spark, enumerate(texts))).collect()
+    cut = {row.doc_id: (row.source_ids, row.n_removed_words) for row in rows if row.source_ids}
+    assert cut == {3: ([2], 50)}
+
+
+def test_runs_of_different_words_and_the_ends_of_texts_do_not_count_as_equal():
+    runs = np.repeat(np.arange(1, 11, dtype=np.uint8).reshape(5, 2), 20, axis=0)
+    for sides in ([runs, runs], [np.zeros_like(runs)] * 2):
+        assert could_be_long(sides, 5, 50, 0.8)(np.array([1]), np.array([0])).size == 0
+
+
+def test_the_turns_of_a_long_run_are_aligned_once(monkeypatch):
+    calls, rows = [], []
+    monkeypatch.setattr(later_holders, "chain_through", lambda *pair: calls.append(pair))
+    for doc_id, length in enumerate([49, 2000]):
+        words = np.pad(np.full(length, 7, "<u4"), 100)
+        for start in range(length - 4):
+            place = dict(doc_id=doc_id, version=0, start=start, size=1, tile=0)
+            marks = dict(before=7 if start else 2**32, is_open=True, is_edge=start == 0)
+            rows.append(dict(**place, **marks, is_holder=True, words=words[start:][:205].tobytes()))
+    assert list(later_holders._compare([pa.RecordBatch.from_pylist(rows)], 5, 50, 0.8)) == []
+    assert 0 < len(calls) < 300
+
+
+@given(*[st.lists(st.integers(0, 9), max_size=40)] * 2, st.sampled_from([0.2, 0.5]))
+def test_no_extension_ends_where_its_bound_rules_that_out(one, other, share):
+    rules = one, other, (0, 0), share + 1e-9
+    ends = {own for own, _, _ in chaining._extensions(*rules)}
+    assert ends <= {0, *chaining._possible_ends(*rules)}
+
+
 def test_an_empty_table(spark):
     assert remove_passages(documents(spark, [])).collect() == []
