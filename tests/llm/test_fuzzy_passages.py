@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfmargin.llm.base import parcels, steps
-from shelfmargin.llm.dedup import chaining, later_holders, shared_phrases
+from shelfmargin.llm.dedup import chaining, fuzzy_passages, later_holders, shared_phrases
 from shelfmargin.llm.dedup.chaining import (
     Match,
     align_chain,
@@ -283,5 +283,90 @@ def test_no_extension_ends_where_its_bound_rules_that_out(one, other, share):
     assert ends <= {0, *chaining._possible_ends(*rules)}
 
 
+def test_the_phrases_of_a_crowded_passage_are_not_stored_one_by_one(
+    spark, monkeypatch, stored_counts
+):
+    monkeypatch.setattr(shared_phrases, "_CROWDED_PLACES", 8)
+    texts = [prose(random.Random(21), 60)] * 600
+    found = find_passages(documents(spark, enumerate(texts))).collect()
+    assert_same_rows(found, [(doc_id, 0, 0, 60, 0, 60, 0) for doc_id in range(1, 600)])
+    assert max(stored_counts) <= 2 * len(texts)
+
+
+def test_holders_of_a_common_line_reach_the_tiles_only_with_room_for_a_passage(spark, monkeypatch):
+    counts, tiles = [], later_holders._tiles
+
+    def counting(places):
+        counts.append(places.count())
+        return tiles(places)
+
+    monkeypatch.setattr(later_holders, "_tiles", counting)
+    choose = random.Random(22)
+    line = prose(choose, 15)
+    texts = [f"{prose(choose, 60)} {line} {prose(choose, 60)}" for _ in range(600)]
+    assert find_passages(documents(spark, enumerate(texts))).collect() == []
+    assert counts[0] < len(texts) / 2
+
+
+def test_places_inside_one_line_share_tiles_only_with_the_others(spark, monkeypatch):
+    monkeypatch.setattr(later_holders, "_SLICE_PLACES", 4)
+    before = {doc_id: doc_id if doc_id in (7, 50) else 1 for doc_id in range(100)}
+    rows = [(doc_id, 0, 5, 9, 1, word, True, doc_id == 80) for doc_id, word in before.items()]
+    places = spark.createDataFrame(rows, later_holders._PLACE_SCHEMA)
+    counted = places.join(later_holders._open_seeds(places), "seed")
+    on_grid = counted.select(*places.columns, *later_holders._on_grid())
+    dealt = later_holders._tiles(on_grid).collect()
+    met = [
+        (own.doc_id, other.doc_id)
+        for own in dealt
+        for other in dealt
+        if own.tile == other.tile and own.is_open and other.is_holder
+    ]
+    wanted = [(own, other) for own in before for other in before if {own, other} & {7, 50, 80}]
+    assert sorted(met) == wanted
+    assert len(dealt) < 4 * len(rows)
+
+
+def test_lone_matches_are_aligned_one_by_one_only_where_edits_could_pay(monkeypatch):
+    choose, rows, expected, calls = np.random.default_rng(23), [], [], []
+    for doc_id in range(600):
+        words, source = choose.integers(0, choose.choice([5, 10**6]), (2, 128), "<u4")
+        start, end = choose.integers(0, 61), choose.integers(65, 129)
+        is_copied = choose.random(128) < choose.choice([0, 0, 0, 0.7])
+        is_copied[start:end] = True
+        source = np.where(is_copied, words, source)[: choose.integers(end, 129)]
+        match = Match(60, 60, 5)
+        passages = chaining.long_passages(words.tolist(), source.tolist(), [match], 50, 0.8)
+        expected += [(doc_id, 0, -1, 0, *passage) for passage in passages]
+        sides = [(False, words), (True, source)]
+        blocks = [dict(in_source=flag, block=0, words=side.tobytes()) for flag, side in sides]
+        pair = dict(doc_id=doc_id, version=0, source_id=-1, source_version=0)
+        rows.append(dict(**pair, blocks=blocks, matches=[match._asdict()]))
+
+    def counting(*arguments):
+        calls.append(arguments)
+        return chaining.long_passages(*arguments)
+
+    monkeypatch.setattr(fuzzy_passages, "long_passages", counting)
+    batch = pa.RecordBatch.from_pylist(rows)
+    (columns,) = fuzzy_passages._align([batch], fuzzy_passages.PassageRules())
+    assert sorted(zip(*(column.tolist() for column in columns))) == expected
+    assert len(calls) < 0.6 * len(rows)
+
+
+@given(MATCHES.filter(len))
+def test_scoring_matches_together_gives_the_same_chains(matches):
+    matches = sorted(matches)
+    assert chaining._scores_with_free_gaps(np.array(matches)) == chain_scores(matches, 0)
+
+
+@given(st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1)))
+def test_equal_hashes_have_one_representative(values):
+    hashes = np.array(values, np.int64)
+    chosen = parcels.representatives(hashes)
+    assert hashes[chosen].tolist() == values
+    assert len(set(chosen)) == len(set(values))
+
+
 def test_an_empty_table(spark):
     assert remove_passages(documents(spark, [])).collect() == []
