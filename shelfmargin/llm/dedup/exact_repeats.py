op3: shuffle the segments of rare anchors once, beside their neighbours

Symptom: Finding exact repeats shuffled 3,981 MB for 0.51 GB of documents.
Evidence: Segment bytes crossed two shuffles, one to merge copies and one to reach their shard (1,323 MB), and overlapping neighbours were scattered, so the overlap did not compress.
Fix: Segments of rare anchors go straight to a shard named after a stretch of text that holds them, and copies are merged there. Only common anchors are merged first and looked at for crowding.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1281 -> 1421 s, shuffle 4.13 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.91 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 7886 -> 6874 s, shuffle 48.31 -> 32.59 GB, spill 0.00 -> 0.00 GB, read 50.98 -> 50.65 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 0.6 GB of input CPU 921 -> 1128 s, shuffle 1.31 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.81 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -5,10 +5,14 @@ piece of it that is chosen by content alone, so equal windows have equal anchors
 windows with one anchor form a *segment*.
 
 1. Anchors are counted. A segment whose anchor occurs once can hold no repeat and goes no further.
-2. The other segments are dealt to shards by anchor, equal ones once with their number of copies.
+2. The other segments of an anchor meet in one shard, where equal ones are kept once and counted.
 3. Each shard builds a suffix array. Suffixes that share a window's length with a neighbour are the
    repeats. Hashes only route the bytes; the bytes themselves are compared.
 
+Neighbouring segments overlap by almost a window. So a rare anchor's segments go to its *home*, one
+of the stretches of text that it occurs in. The anchors of a copied passage mostly choose the same
+home, their segments travel side by side, and the shuffle's compression takes out the overlap.
+
 An anchor can have too many different segments, as at the edges of a very common passage. One of
 each is then cut again with longer anchors. The longest is the window itself, which no different
 window shares.
@@ -61,6 +65,9 @@ _SHARD_BYTES = 2**18
 _CODE_BYTES = 4
 # Periodic text has the same anchor all along, and is cut into segments of about this many windows.
 _PERIODIC_WINDOWS = 1024
+# A home gets at most _RARE_COUNT segments for each anchor in its stretch, whatever the corpus.
+_RARE_COUNT = 16
+_STRETCH_BYTES = 2**12
 
 
 def find_repeats(
@@ -172,7 +179,7 @@ def _sharded_segments(strings: DataFrame, min_bytes: int, max_variants: int) ->
     lengths = sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 25, min_bytes})
     settled = []
     for anchor_bytes in lengths:
-        segments, most = _shared_segments(strings, min_bytes, anchor_bytes)
+        segments, most = _shared_segments(strings, min_bytes, anchor_bytes, max_variants)
         may_be_crowded = most > max_variants and anchor_bytes < min_bytes
         crowded = _crowded_anchors(segments, max_variants) if may_be_crowded else None
         if crowded is None or crowded.isEmpty():
@@ -187,19 +194,24 @@ def _sharded_segments(strings: DataFrame, min_bytes: int, max_variants: int) ->
 
 
 def _shared_segments(
-    strings: DataFrame, min_bytes: int, anchor_bytes: int
+    strings: DataFrame, min_bytes: int, anchor_bytes: int, max_variants: int
 ) -> tuple[DataFrame, int]:
-    """The segments whose anchor occurs more than once, and the count of the commonest anchor."""
+    """The segments whose anchor occurs more than once, and the count of the commonest anchor.
+
+    ``home`` is null unless the anchor is rare, and a rare anchor cannot be crowded.
+    """
     place = [*_DOCUMENT, "start"]
     cut = partial(_cut_segments, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
     schema = "id_hash long, text_hash long, start int, anchor long, skip int, size int, times int"
     anchors = store(map_batches(strings, cut, schema))
-    counts = anchors.groupBy("anchor").agg(F.sum("times").alias("count"))
+    count, stretch = F.sum("times"), F.hash(*place, F.floor(F.col("skip") / _STRETCH_BYTES))
+    home = F.when(count <= min(_RARE_COUNT, max_variants), F.min(stretch))
+    counts = anchors.groupBy("anchor").agg(count.alias("count"), home.alias("home"))
     shared, found = store_measuring(counts.where(F.col("count") > 1), most=F.max("count"))
     wanted = store(
         hot_key_join(anchors, Lookup(shared, ["anchor"], "inner", unique=True, row_counts="count"))
         .groupBy(place)
-        .agg(F.collect_set(F.struct("skip", "size", "anchor")).alias("wanted"))
+        .agg(F.collect_set(F.struct("skip", "size", "anchor", "home")).alias("wanted"))
     )
     cuts = strings.join(wanted.hint("shuffle_hash"), place).select(
         *place, "bytes", F.inline(F.sort_array("wanted"))
@@ -209,6 +221,7 @@ def _shared_segments(
         *_DOCUMENT,
         (F.col("start") + F.col("skip")).alias("start"),
         "anchor",
+        "home",
         content.alias("bytes"),
         F.concat(F.col("anchor").cast("string").cast("binary"), content).alias("digest"),
     )
@@ -217,7 +230,8 @@ def _shared_segments(
 
 
 def _crowded_anchors(segments: DataFrame, max_variants: int) -> DataFrame:
-    variants = segments.groupBy("anchor").agg(F.count_distinct("digest").alias("variants"))
+    common = segments.where(F.col("home").isNull())
+    variants = common.groupBy("anchor").agg(F.count_distinct("digest").alias("variants"))
     return store(variants.where(F.col("variants") > max_variants))
 
 
@@ -280,11 +294,27 @@ def _anchor_hashes(codes: np.ndarray, positions: np.ndarray, anchor_bytes: int)
 
 def _sort_shards(segments: DataFrame, min_bytes: int) -> DataFrame:
     """The ``digest``, ``copies`` and repeated ``ranges`` of each distinct segment that has any."""
-    distinct = segments.groupBy("anchor", "digest", "bytes").agg(F.count("*").alias("copies"))
-    shards = distinct.repartition(shuffle_partitions(segments.sparkSession), "anchor")
     search = partial(_search_shards, min_bytes=min_bytes)
     schema = "digest binary, copies long, ranges array<array<int>>"
-    return map_batches(shards.sortWithinPartitions("anchor"), search, schema)
+    return map_batches(_dealt_segments(segments).sortWithinPartitions("anchor"), search, schema)
+
+
+def _dealt_segments(segments: DataFrame) -> DataFrame:
+    """Each distinct segment with its ``copies``, in one partition with the others of its anchor.
+
+    Only a common anchor's copies could overload a task, so only they are merged beforehand.
+    """
+    is_rare, variant = F.col("home").isNotNull(), ["anchor", "digest", "bytes"]
+    rare = segments.where(is_rare).select(*variant, "home", F.lit(1).alias("copies"))
+    common = segments.where(~is_rare).groupBy(variant).agg(F.count("*").alias("copies"))
+    # A repeat arrives with its copy, so it takes twice the partitions to keep their size.
+    partitions = 2 * shuffle_partitions(segments.sparkSession)
+    return (
+        rare.unionByName(common.withColumn("home", F.hash("anchor")))
+        .repartition(partitions, "home")
+        .groupBy("anchor", "home", "bytes")
+        .agg(F.first("digest").alias("digest"), F.sum("copies").alias("copies"))
+    )
 
 
 def _search_shards(batches: Batches, min_bytes: int) -> Iterator[list]:

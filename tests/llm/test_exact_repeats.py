@@ -6,6 +6,7 @@ from os.path import commonprefix
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfmargin.llm.dedup import exact_repeats
 from shelfmargin.llm.dedup.exact_repeats import find_repeats, remove_repeats
@@ -119,6 +120,39 @@ def test_an_anchor_with_most_segments_is_split_on_its_way_to_being_cut_again(spa
     assert ["anchor", "variants"] in split
 
 
+@pytest.fixture
+def searched(monkeypatch):
+    """The segments that reach the suffix arrays, each with its partition."""
+    segments, map_batches = [], exact_repeats.map_batches
+
+    def recording(rows, work, schema):
+        if "copies" in rows.columns:
+            segments.extend(rows.withColumn("partition", F.spark_partition_id()).collect())
+        return map_batches(rows, work, schema)
+
+    monkeypatch.setattr(exact_repeats, "map_batches", recording)
+    return segments
+
+
+def test_the_segments_of_a_rarely_copied_passage_travel_together(spark, searched):
+    passage = random.Random(8).randbytes(1500).hex()
+    assert_like_brute_force(spark, [(1, f"<{passage}>"), (2, f"[{passage}]")], 400)
+    assert len({segment.anchor for segment in searched}) > 10
+    assert len({segment.partition for segment in searched}) == 1
+
+
+def test_rare_and_common_copies_are_searched_once_whatever_their_ids(spark, searched):
+    choose, rows = random.Random(9), [(None, None), (1, None), (1, "")]
+    counts = [2, exact_repeats._RARE_COUNT, exact_repeats._RARE_COUNT + 1, 200]
+    for count in counts:
+        passage = choose.randbytes(1500).hex()
+        rows += [(choose.choice([None, 1, number]), passage) for number in range(count)]
+    assert_like_brute_force(spark, rows, 400)
+    assert len({bytes(segment.digest) for segment in searched}) == len(searched)
+    assert {segment.copies for segment in searched} == set(counts)
+    assert len({segment.partition for segment in searched if segment.copies == 200}) > 1
+
+
 def test_removal_keeps_text_valid_and_drops_what_is_emptied(spark):
     shared = "0123456789"
     rows = [(1, f"aé{shared}äb"), (2, f"c©{shared}öd"), (3, shared), (4, None), (5, ""), (6, "own")]
