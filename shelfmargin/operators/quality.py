duplicate_row_counts: count repeats and re-sent rows from one shuffle

Symptom: The report shuffled 745 MB for 0.07 GB of source tables.
Evidence: Each table was grouped with and then without its load time. Most rows are unique, so both shuffles carried nearly all of them: 222 and 232 MB for the sales alone.
Fix: Rows are shuffled once by content and sorted by load time, which gives both counts. A pass over row hashes first finds hot contents; those keep the two combining steps, so they never pile up in one task.
Effect: at 1 GB of input CPU 1201 -> 1184 s, shuffle 8.03 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.11 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 738 -> 516 MB; at 6 GB of input CPU 5898 -> 4305 s, shuffle 48.36 -> 29.49 GB, spill 7.18 -> 0.00 GB, read 8.83 -> 12.76 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 1040 -> 856 MB; with hot keys, at 1 GB of input CPU 1308 -> 1322 s, shuffle 8.32 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.16 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 738 -> 623 MB.

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmargin.functions.numbers import count_or_zero
+from shelfmargin.operators.skew import may_be_hot
 from shelfmargin.schemas import MONEY_SUM, MONEY_WIDE, quoted
 
 _TYPE_FAMILIES = (
@@ -69,21 +70,24 @@ def missing_in_row(rows: DataFrame) -> Column:
 
 
 def duplicate_counts(rows: DataFrame, load_time: str | None = None) -> DataFrame:
-    """One row that counts exact repeats, and rows sent again under another load time."""
-    versions = rows.groupBy(rows.columns).agg(F.count("*").alias("_rows"))
+    """One row that counts exact repeats, and rows sent again under another load time.
+
+    Most rows are unique, so grouping them with and without their load time would shuffle the table
+    twice. That is done only for hot contents, which would overload the task that sorts them.
+    """
     if load_time in rows.columns:
         content = [name for name in rows.columns if name != load_time]
-        versions = versions.groupBy(content).agg(
-            F.sum("_rows").alias("_rows"), F.count("*").alias("_versions")
-        )
+        is_hot = may_be_hot(rows, content)
+        usual = _counted_by_sorting(rows.where(~is_hot), content, load_time)
+        counts = usual.unionByName(_counted_by_grouping(rows.where(is_hot), content))
     else:
-        versions = versions.withColumn("_versions", F.lit(1))
+        counts = _versions(rows).withColumns({"_versions": F.lit(1), "_contents": F.lit(1)})
     total, distinct = count_or_zero(F.sum("_rows")), count_or_zero(F.sum("_versions"))
-    return versions.agg(
+    return counts.agg(
         total.alias("row_count"),
         distinct.alias("distinct_rows"),
         (total - distinct).alias("duplicate_rows"),
-        (distinct - F.count("*")).alias("resent_rows"),
+        (distinct - count_or_zero(F.sum("_contents"))).alias("resent_rows"),
     )
 
 
@@ -117,6 +121,29 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _versions(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with the number of ``_rows`` that equal it."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("_rows"))
+
+
+def _counted_by_sorting(rows: DataFrame, content: list[str], load_time: str) -> DataFrame:
+    """What each row adds to the counts; a version or a content counts at its first row."""
+    loads = Window.partitionBy(content).orderBy(load_time)
+    place = F.row_number().over(loads)
+    return rows.select(
+        F.lit(1).alias("_rows"),
+        (place == F.rank().over(loads)).cast("int").alias("_versions"),
+        (place == 1).cast("int").alias("_contents"),
+    )
+
+
+def _counted_by_grouping(rows: DataFrame, content: list[str]) -> DataFrame:
+    """What each content adds to the counts. Both steps combine before their shuffle."""
+    contents = _versions(rows).groupBy(content)
+    counts = contents.agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_versions"))
+    return counts.select("_rows", "_versions", F.least("_versions", F.lit(1)).alias("_contents"))
+
+
 def _value(field: T.StructField) -> Column:
     """The column, with NaN counted as missing."""
     column = F.col(quoted(field.name))

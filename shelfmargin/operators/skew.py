@@ -85,6 +85,19 @@ def hot_key_join(rows: DataFrame, *lookups: Lookup, store: bool = False) -> Data
     return joined
 
 
+def may_be_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for each key with over half a partition's rows, and for few others.
+
+    It takes a pass over ``rows``. They are counted in a few hash cells per shuffle partition, so
+    that pass shuffles little even if all keys differ.
+    """
+    cell_count = 2 * _SALTS_PER_SHARE * shuffle_partitions(rows.sparkSession)
+    cell = F.pmod(F.xxhash64(F.struct(*keys)), F.lit(cell_count))
+    cells = rows.select(cell.alias("cell"))
+    hot = _hot_keys(cells, Lookup(cells.distinct(), ["cell"], unique=True))
+    return F.lit(False) if hot is None else cell.isin([row.cell for row in hot.collect()])
+
+
 def arrange_by_key(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Sort by the keys into even partitions; a hot key runs on over neighbouring ones."""
     return rows.withColumn("_scatter", _scatter(rows)).orderBy(*keys, "_scatter").drop("_scatter")
