op3: sort the overlap of neighbouring segments only once

Symptom: With neighbouring segments in one shard, the two suffix array stages had grown to 157 and 87 task seconds on 0.51 GB of documents.
Evidence: Neighbours overlap by almost a window, so a shard sorted the same bytes several times and had to resolve the ties between them.
Fix: A shard puts its segments in text order, and one that ends as the next begins runs on into it. Every window still goes through the suffix array.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1281 -> 1421 s, shuffle 4.13 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.91 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 7886 -> 6874 s, shuffle 48.31 -> 32.59 GB, spill 0.00 -> 0.00 GB, read 50.98 -> 50.65 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 0.6 GB of input CPU 921 -> 1128 s, shuffle 1.31 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.81 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -11,7 +11,8 @@ windows with one anchor form a *segment*.
 
 Neighbouring segments overlap by almost a window. So a rare anchor's segments go to its *home*, one
 of the stretches of text that it occurs in. The anchors of a copied passage mostly choose the same
-home, their segments travel side by side, and the shuffle's compression takes out the overlap.
+home, their segments travel side by side, and the shuffle's compression takes out the overlap. The
+shard's suffix array holds the overlap only once, too.
 
 An anchor can have too many different segments, as at the edges of a very common passage. One of
 each is then cut again with longer anchors. The longest is the window itself, which no different
@@ -23,9 +24,11 @@ the same steps, over strings in which every word is a code of four bytes.
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -296,30 +299,33 @@ def _sort_shards(segments: DataFrame, min_bytes: int) -> DataFrame:
     """The ``digest``, ``copies`` and repeated ``ranges`` of each distinct segment that has any."""
     search = partial(_search_shards, min_bytes=min_bytes)
     schema = "digest binary, copies long, ranges array<array<int>>"
-    return map_batches(_dealt_segments(segments).sortWithinPartitions("anchor"), search, schema)
+    return map_batches(_dealt_segments(segments).sortWithinPartitions("home"), search, schema)
 
 
 def _dealt_segments(segments: DataFrame) -> DataFrame:
-    """Each distinct segment with its ``copies``, in one partition with the others of its anchor.
+    """Each distinct segment with its ``copies``, dealt by home. A rare one names one of its places.
 
     Only a common anchor's copies could overload a task, so only they are merged beforehand.
     """
     is_rare, variant = F.col("home").isNotNull(), ["anchor", "digest", "bytes"]
-    rare = segments.where(is_rare).select(*variant, "home", F.lit(1).alias("copies"))
+    place = F.struct("text_hash", "start").alias("place")
+    rare = segments.where(is_rare).select(*variant, "home", place, F.lit(1).alias("copies"))
     common = segments.where(~is_rare).groupBy(variant).agg(F.count("*").alias("copies"))
     # A repeat arrives with its copy, so it takes twice the partitions to keep their size.
     partitions = 2 * shuffle_partitions(segments.sparkSession)
     return (
-        rare.unionByName(common.withColumn("home", F.hash("anchor")))
+        rare.unionByName(common.withColumn("home", F.hash("anchor")), allowMissingColumns=True)
         .repartition(partitions, "home")
-        .groupBy("anchor", "home", "bytes")
-        .agg(F.first("digest").alias("digest"), F.sum("copies").alias("copies"))
+        .groupBy("home", *variant)
+        .agg(F.sum("copies").alias("copies"), F.min("place").alias("place"))
+        .select("home", *variant, "copies", "place.*")
     )
 
 
 def _search_shards(batches: Batches, min_bytes: int) -> Iterator[list]:
-    for shard in in_whole_groups(in_slices(batches, "bytes", _SHARD_BYTES), "anchor"):
-        texts = Texts.of(shard["bytes"])
+    for homes in in_whole_groups(in_slices(batches, "bytes", _SHARD_BYTES), "home"):
+        shard = homes.sort_by([("text_hash", "ascending"), ("start", "ascending")])
+        texts = _overlaid(shard["bytes"].to_pylist(), min_bytes - 1)
         segment_of = owners(texts.offsets)
         windows = _repeated_windows(shard, texts, segment_of, min_bytes)
         heads = run_starts(windows - np.arange(len(windows)), segment_of[windows])
@@ -331,6 +337,12 @@ def _search_shards(batches: Batches, min_bytes: int) -> Iterator[list]:
         yield [*shard.select(["digest", "copies"]).take(rows[firsts]).columns, grouped]
 
 
+def _overlaid(segments: list[bytes], overlap: int) -> Texts:
+    """The segments in a row; one that ends as the next one begins runs on into that one."""
+    heads = [this.removesuffix(following[:overlap]) for this, following in pairwise(segments)]
+    return Texts.of(pa.array([*heads, segments[-1]]))
+
+
 def _repeated_windows(
     shard: pa.RecordBatch, texts: Texts, segment_of: np.ndarray, min_bytes: int
 ) -> np.ndarray:
@@ -339,7 +351,8 @@ def _repeated_windows(
     Windows are counted per anchor, because one occurrence can be in segments of different anchors.
     """
     suffixes = SuffixArray(texts.data, min_bytes)
-    is_window = suffixes.order + min_bytes <= texts.offsets[1:][segment_of[suffixes.order]]
+    ends = texts.offsets[:-1] + pc.binary_length(shard["bytes"]).to_numpy()
+    is_window = suffixes.order + min_bytes <= ends[segment_of[suffixes.order]]
     windows = suffixes.order[is_window]
     contents = offsets_of(suffixes.adjacent_prefixes() < min_bytes)[is_window]
     segments, anchors = segment_of[windows], shard["anchor"].dictionary_encode().indices.to_numpy()

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import groupby, pairwise
 from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -141,6 +142,21 @@ def test_the_segments_of_a_rarely_copied_passage_travel_together(spark, searched
     assert len({segment.partition for segment in searched}) == 1
 
 
+def test_the_overlap_of_neighbouring_segments_is_sorted_once(spark, searched, monkeypatch):
+    passage, sizes = random.Random(8).randbytes(1500).hex(), []
+    assert_like_brute_force(spark, [(1, passage), (None, passage), (1, None)], 400)
+
+    def measuring(data, depth):
+        sizes.append(len(data))
+        return SuffixArray(data, depth)
+
+    monkeypatch.setattr(exact_repeats, "SuffixArray", measuring)
+    shard = pa.RecordBatch.from_pylist([segment.asDict() for segment in searched])
+    [(digests, _, _)] = exact_repeats._search_shards([shard], 400)
+    assert len(digests) == len(searched)
+    assert sizes == [len(passage)]
+
+
 def test_rare_and_common_copies_are_searched_once_whatever_their_ids(spark, searched):
     choose, rows = random.Random(9), [(None, None), (1, None), (1, "")]
     counts = [2, exact_repeats._RARE_COUNT, exact_repeats._RARE_COUNT + 1, 200]
