op3: shuffle the texts once for both byte and word repeats

Symptom: Finding exact repeats still shuffled 3,159 MB for 0.51 GB of documents.
Evidence: To cut out segments, the corpus was shuffled as bytes (566 MB) and again as word codes (474 MB), and the lists of wanted segments were shuffled twice each.
Fix: The anchors of both kinds are counted first, and one join brings each text to both lists. Only texts with a wanted segment are stored, in place of the word codes of all texts.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1281 -> 1421 s, shuffle 4.13 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.91 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 7886 -> 6874 s, shuffle 48.31 -> 32.59 GB, spill 0.00 -> 0.00 GB, read 50.98 -> 50.65 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 0.6 GB of input CPU 921 -> 1128 s, shuffle 1.31 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.81 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -19,7 +19,8 @@ each is then cut again with longer anchors. The longest is the window itself, wh
 window shares.
 
 A passage of short words can be long in words and still short in bytes. Such passages are found by
-the same steps, over strings in which every word is a code of four bytes.
+the same steps, over strings in which every word is a code of four bytes. The anchors of both kinds
+are counted first, so that one shuffle brings each text to all the segments that are wanted of it.
 """
 
 from collections.abc import Iterator
@@ -56,12 +57,14 @@ from shelfmargin.llm.base.texts import (
 )
 from shelfmargin.llm.dedup.spans import merge_spans, outside_spans
 from shelfmargin.llm.dedup.suffix_array import SuffixArray
-from shelfmargin.operators.combining import computed_once
+from shelfmargin.operators.combining import computed_once, union_labelled
 from shelfmargin.operators.skew import Lookup, hot_key_join
 from shelfmargin.session import shuffle_partitions
 
 # Rows with the same id and text are the same document as far as their spans go.
 _DOCUMENT = ["id_hash", "text_hash"]
+_PLACE = [*_DOCUMENT, "start"]
+_CUT = ["skip", "size", "anchor", "home"]
 _SLICE_BYTES = 2**22
 _WINDOWS_AT_ONCE = 2**16
 _SHARD_BYTES = 2**18
@@ -134,16 +137,32 @@ def _with_spans(
     key = {"id_hash": F.xxhash64(doc_id()), "text_hash": F.xxhash64(whole_text())}
     strings = wrap(documents, **key, start=F.lit(0), bytes=_bytes_of(F.col("text"))).drop("row")
     spark = documents.sparkSession
-    spans = store_result(spark, partial(_byte_spans, strings, min_bytes, max_variants))
-    if min_words is not None:
-        passages = store_result(spark, partial(_word_spans, strings, min_words, max_variants))
-        spans = store(spans.join(passages, _DOCUMENT, "full"))
+    spans = store_result(spark, partial(_all_spans, strings, min_bytes, max_variants, min_words))
     return wrap(documents, **key).join(spans.hint("shuffle_hash"), _DOCUMENT, "left")
 
 
-def _word_spans(strings: DataFrame, min_words: int, max_variants: int) -> DataFrame:
-    coded = store(map_batches(strings, _code_words, strings.schema))
-    spans = _byte_spans(coded, _CODE_BYTES * min_words, max_variants)
+def _all_spans(
+    strings: DataFrame, min_bytes: int, max_variants: int, min_words: int | None
+) -> DataFrame:
+    def shared(length: int, in_words: bool) -> tuple[DataFrame, int]:
+        return _shared_segments(strings, length, _anchor_lengths(length)[0], max_variants, in_words)
+
+    wanted, most = shared(min_bytes, in_words=False)
+    if min_words is None:
+        holders = _holders(strings, _DOCUMENT, wanted=wanted)
+        return _byte_spans(holders, most, min_bytes, max_variants)
+    wanted_words, word_most = shared(_CODE_BYTES * min_words, in_words=True)
+    holders = store(_holders(strings, _DOCUMENT, wanted=wanted, wanted_words=wanted_words))
+    stored = partial(store_result, strings.sparkSession)
+    spans = stored(partial(_byte_spans, holders, most, min_bytes, max_variants))
+    passages = stored(partial(_word_spans, holders, word_most, min_words, max_variants))
+    return spans.join(passages, _DOCUMENT, "full")
+
+
+def _word_spans(holders: DataFrame, most: int, min_words: int, max_variants: int) -> DataFrame:
+    texts = holders.select(*_PLACE, F.col("wanted_words").alias("wanted"), "bytes")
+    coded = map_batches(texts, _code_words, texts.schema)
+    spans = _byte_spans(coded, most, _CODE_BYTES * min_words, max_variants)
     # A repeat can begin or end inside the code of a word that is no part of it.
     ranges = spans.select(*_DOCUMENT, F.inline("spans")).select(
         *_DOCUMENT,
@@ -162,8 +181,8 @@ def _code_words(batches: Batches) -> Iterator[list]:
         yield [*batch.drop_columns("bytes").columns, as_binary(codes, words.offsets)]
 
 
-def _byte_spans(strings: DataFrame, min_bytes: int, max_variants: int) -> DataFrame:
-    segments = _sharded_segments(strings, min_bytes, max_variants)
+def _byte_spans(holders: DataFrame, most: int, min_bytes: int, max_variants: int) -> DataFrame:
+    segments = _sharded_segments(holders, most, min_bytes, max_variants)
     repeats = store(_sort_shards(segments, min_bytes))
     found = hot_key_join(
         segments.select(*_DOCUMENT, "start", "digest"),
@@ -177,48 +196,72 @@ def _byte_spans(strings: DataFrame, min_bytes: int, max_variants: int) -> DataFr
     return merge_spans(ranges, _DOCUMENT)
 
 
-def _sharded_segments(strings: DataFrame, min_bytes: int, max_variants: int) -> DataFrame:
-    """Segments that hold every repeated window, with at most ``max_variants`` to an anchor."""
-    lengths = sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 25, min_bytes})
-    settled = []
-    for anchor_bytes in lengths:
-        segments, most = _shared_segments(strings, min_bytes, anchor_bytes, max_variants)
-        may_be_crowded = most > max_variants and anchor_bytes < min_bytes
-        crowded = _crowded_anchors(segments, max_variants) if may_be_crowded else None
+def _anchor_lengths(min_bytes: int) -> list[int]:
+    return sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 25, min_bytes})
+
+
+def _sharded_segments(
+    holders: DataFrame, most: int, min_bytes: int, max_variants: int
+) -> DataFrame:
+    """Segments that hold every repeated window, with at most ``max_variants`` to an anchor.
+
+    ``holders`` and the commonest anchor's count, ``most``, are those for the shortest anchors.
+    """
+    segments, settled = _cut_out(holders), []
+    for anchor_bytes in _anchor_lengths(min_bytes)[1:]:
+        crowded = _crowded_anchors(segments, max_variants) if most > max_variants else None
         if crowded is None or crowded.isEmpty():
-            return reduce(DataFrame.unionByName, settled, segments)
+            break
         marked = hot_key_join(segments, Lookup(crowded, ["anchor"], unique=True))
         is_crowded = F.col("variants").isNotNull()
         # Dealt by its content, a segment still meets its copies. One of them goes on to be cut.
         anchor = F.when(is_crowded, F.xxhash64("digest")).otherwise(F.col("anchor"))
         settled.append(marked.withColumn("anchor", anchor).drop("variants"))
         variants = marked.where(is_crowded).dropDuplicates(["digest"])
-        strings = store(variants.select(*_DOCUMENT, "start", "bytes"))
+        strings = store(variants.select(*_PLACE, "bytes"))
+        wanted, most = _shared_segments(strings, min_bytes, anchor_bytes, max_variants)
+        segments = _cut_out(_holders(strings, _PLACE, wanted=wanted))
+    return reduce(DataFrame.unionByName, settled, segments)
 
 
 def _shared_segments(
-    strings: DataFrame, min_bytes: int, anchor_bytes: int, max_variants: int
+    strings: DataFrame, min_bytes: int, anchor_bytes: int, max_variants: int, in_words: bool = False
 ) -> tuple[DataFrame, int]:
-    """The segments whose anchor occurs more than once, and the count of the commonest anchor.
+    """Where the segments lie whose anchor occurs more than once, and the commonest anchor's count.
 
     ``home`` is null unless the anchor is rare, and a rare anchor cannot be crowded.
     """
-    place = [*_DOCUMENT, "start"]
-    cut = partial(_cut_segments, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
+    cutter = _cut_word_segments if in_words else _cut_segments
+    cut = partial(cutter, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
     schema = "id_hash long, text_hash long, start int, anchor long, skip int, size int, times int"
     anchors = store(map_batches(strings, cut, schema))
-    count, stretch = F.sum("times"), F.hash(*place, F.floor(F.col("skip") / _STRETCH_BYTES))
+    count, stretch = F.sum("times"), F.hash(*_PLACE, F.floor(F.col("skip") / _STRETCH_BYTES))
     home = F.when(count <= min(_RARE_COUNT, max_variants), F.min(stretch))
     counts = anchors.groupBy("anchor").agg(count.alias("count"), home.alias("home"))
     shared, found = store_measuring(counts.where(F.col("count") > 1), most=F.max("count"))
-    wanted = store(
-        hot_key_join(anchors, Lookup(shared, ["anchor"], "inner", unique=True, row_counts="count"))
-        .groupBy(place)
-        .agg(F.collect_set(F.struct("skip", "size", "anchor", "home")).alias("wanted"))
-    )
-    cuts = strings.join(wanted.hint("shuffle_hash"), place).select(
-        *place, "bytes", F.inline(F.sort_array("wanted"))
-    )
+    lookup = Lookup(shared, ["anchor"], "inner", unique=True, row_counts="count")
+    return store(hot_key_join(anchors, lookup).select(*_PLACE, *_CUT)), found["most"] or 0
+
+
+def _holders(strings: DataFrame, key: list[str], **kinds: DataFrame) -> DataFrame:
+    """The strings that hold any :func:`_shared_segments`, listed in a column for each kind."""
+    cuts = [
+        F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.struct(_CUT)))).alias(kind)
+        for kind in kinds
+    ]
+    # With an array for each field, the lists take half the room in the join's hash table.
+    fields = [F.struct(_cut_fields(kind)).alias(kind) for kind in kinds]
+    lists = union_labelled(kinds, "kind").groupBy(key).agg(*cuts).select(*key, *fields)
+    return strings.join(lists.hint("shuffle_hash"), key)
+
+
+def _cut_fields(column: str) -> list[Column]:
+    return [F.col(column)[name].alias(name) for name in _CUT]
+
+
+def _cut_out(holders: DataFrame) -> DataFrame:
+    """The segments that are listed in the holders' column ``wanted``, with their bytes."""
+    cuts = holders.select(*_PLACE, "bytes", F.inline(F.arrays_zip(*_cut_fields("wanted"))))
     content = F.substring("bytes", F.col("skip") + 1, F.col("size"))
     segments = cuts.select(
         *_DOCUMENT,
@@ -229,7 +272,7 @@ def _shared_segments(
         F.concat(F.col("anchor").cast("string").cast("binary"), content).alias("digest"),
     )
     digest = F.substring(F.unhex(F.sha2("digest", 256)), 1, 16)
-    return store(segments.withColumn("digest", digest)), found["most"] or 0
+    return store(segments.withColumn("digest", digest))
 
 
 def _crowded_anchors(segments: DataFrame, max_variants: int) -> DataFrame:
@@ -238,6 +281,11 @@ def _crowded_anchors(segments: DataFrame, max_variants: int) -> DataFrame:
     return store(variants.where(F.col("variants") > max_variants))
 
 
+def _cut_word_segments(batches: Batches, min_bytes: int, anchor_bytes: int) -> Iterator[list]:
+    coded = (pa.record_batch(columns, [*_PLACE, "bytes"]) for columns in _code_words(batches))
+    return _cut_segments(coded, min_bytes, anchor_bytes)
+
+
 def _cut_segments(batches: Batches, min_bytes: int, anchor_bytes: int) -> Iterator[list]:
     """Each segment's anchor, its place in its string, and how often the anchor is chosen in it."""
     # Equal windows that overlap by half are periodic, and make one segment with those between.
@@ -259,7 +307,7 @@ def _cut_segments(batches: Batches, min_bytes: int, anchor_bytes: int) -> Iterat
         heads = run_starts(rows, anchors, np.cumsum(is_apart), skips // _PERIODIC_WINDOWS)
         times = np.diff(heads, append=len(rows))
         sizes = ends[heads + times - 1] - firsts[heads]
-        places = batch.select([*_DOCUMENT, "start"]).take(rows[heads])
+        places = batch.select(_PLACE).take(rows[heads])
         yield [*places.columns, anchors[heads], skips[heads], sizes, times]
 
 

@@ -181,6 +181,7 @@ def test_removal_keeps_text_valid_and_drops_what_is_emptied(spark):
 
 def test_an_empty_table(spark):
     assert find_repeats(documents(spark, [])).collect() == []
+    assert find_repeats(documents(spark, []), min_words=9).collect() == []
 
 
 def test_repeated_runs_of_words_are_found_as_by_brute_force(spark):
@@ -198,3 +199,24 @@ def test_repeated_runs_of_words_are_found_as_by_brute_force(spark):
         for row in find_repeats(documents(spark, rows), min_words=length).collect()
     ]
     assert_same_rows(actual, expected)
+
+
+def test_bytes_and_words_share_one_shuffle_of_the_texts(spark, monkeypatch):
+    plans, store = [], exact_repeats.store
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr(exact_repeats, "store", recording)
+    long_word, letters = random.Random(5).randbytes(200).hex(), "a b c d e f g h i"
+    rows = [(1, long_word), (1, long_word), (None, letters), (2, letters.replace(" ", "\t"))]
+    rows += [(3, "nothing here occurs twice"), (None, None), (1, "")]
+    found = find_repeats(documents(spark, rows), min_words=9).collect()
+    actual = [
+        (row.doc_id, row.text, list(map(tuple, row.spans)), list(map(tuple, row.word_spans)))
+        for row in found
+    ]
+    spans = [([(0, 400)], [])] * 2 + [([], [(0, 9)])] * 2 + [([], [])] * 3
+    assert_same_rows(actual, [(*row, *kinds) for row, kinds in zip(rows, spans)])
+    assert sum("ShuffledHashJoin" in plan for plan in plans) == 1
